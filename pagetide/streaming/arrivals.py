@@ -1,0 +1,57 @@
+"""Removes repeated hits from the stream and bounds the state that this takes, without losing any other hit.
+
+Files are expected in order of `received_ts`, give or take `DELIVERY_SLACK`. Nothing is assumed of `event_ts`,
+which comes from the visitor's clock.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pagetide.functions.times import interval, to_instant
+
+DELIVERY_SLACK = timedelta(hours=6)
+# Jobs that work by event time take hits that arrive up to this long after they happened.
+MAX_LATENESS = timedelta(hours=24)
+
+
+def duration(length: timedelta) -> str:
+    """A length of time in the form that watermarks and windows take."""
+    return f"{int(length.total_seconds())} seconds"
+
+
+def is_too_late() -> Column:
+    """Whether a hit arrived more than `MAX_LATENESS` after it happened."""
+    return F.col("received_ts") > F.col("event_ts") + interval(MAX_LATENESS)
+
+
+def unique_hits(hits: DataFrame, *columns: Column | str) -> DataFrame:
+    """`event_id` and the given columns, once per hit, however long after its event the hit arrives.
+
+    The watermark follows arrival time. Copies share theirs, so a copy is either found in the state or behind the watermark.
+    """
+    return (
+        hits.select("event_id", *columns, to_instant(F.col("received_ts")).alias("arrival"))
+        .withWatermark("arrival", duration(DELIVERY_SLACK))
+        .dropDuplicates(["event_id", "arrival"])
+        .drop("arrival")
+    )
+
+
+def timely_hits(hits: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """`event_id`, the given columns and a watermarked `event_time`, once per hit that meets `condition` and isn't too late.
+
+    One visitor whose clock runs ahead would drag an event-time watermark along and get everybody else dropped. So a
+    second watermark follows arrival time on a branch that lets no row through, and Spark goes by the earlier of the two.
+    """
+
+    def watermarked(rows: DataFrame, timestamp: str, *kept: Column | str) -> DataFrame:
+        timed = rows.select(*kept, to_instant(F.col(timestamp)).alias("event_time"))
+        return timed.withWatermark("event_time", duration(MAX_LATENESS + DELIVERY_SLACK))
+
+    events = watermarked(hits.where(condition & ~is_too_late()), "event_ts", "event_id", *columns)
+    clock = watermarked(hits, "received_ts").where(F.col("event_time").isNull())
+    return events.unionByName(clock, allowMissingColumns=True).dropDuplicates(["event_id", "event_time"])
