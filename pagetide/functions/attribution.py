@@ -44,6 +44,7 @@ class Scope(NamedTuple):
 
 SESSION = Scope("session_source", "session_medium", "session_channel")
 CONVERSION = Scope("conv_source", "conv_medium", "conv_channel")
+PLAIN = Scope("source", "medium", "channel")
 
 
 @cache
@@ -89,4 +90,6 @@ def corrected_channel(scope: Scope = SESSION) -> Column:
 
 def is_assigned(channel: Column) -> Column:
     """Whether a channel is one that the dashboard shows."""
-    return channel.isNotNull() & (channel != UNASSIGNED)
+    # Spark pushes this test into the scan with a copy of the correction for every mention of `channel`. A separate
+    # null test would add one, and make the generated method too long for the JVM to compile.
+    return F.coalesce(channel, F.lit(UNASSIGNED)) != UNASSIGNED

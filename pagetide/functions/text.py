@@ -25,9 +25,8 @@ def _contains(text: Column, pattern: str) -> Column:
     pieces = pattern.split(".")
     if len(pieces) == 1:
         return text.contains(pattern)
-    # Two byte searches settle nearly every row; only the rest pays for a regular expression.
-    wildcard = "(?s)" + ".".join(map(re.escape, pieces))
-    return text.contains(pattern) | (text.contains(max(pieces, key=len)) & text.rlike(wildcard))
+    # A byte search rules out most rows, and only the rest pay for a regular expression.
+    return text.contains(max(pieces, key=len)) & text.rlike("(?s)" + ".".join(map(re.escape, pieces)))
 
 
 def folded(text: Column) -> Column:

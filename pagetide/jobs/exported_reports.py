@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.attribution import CONVERSION, SESSION
 from pagetide.operators import exports, star_schema
+from pagetide.operators.exports import REPORT_SCOPES
 from pagetide.operators.ordering import with_position
 from pagetide.session import concurrently
 from pagetide.settings import Site
@@ -15,9 +15,6 @@ from pagetide.sources.dataset import Dataset
 from pagetide.sources.partitioned import PartitionedTable, days_of
 from pagetide.sources.warehouse import Warehouse
 
-# The reports that are pulled repeatedly, with the columns that hold their origin.
-PULLED_REPORTS = {"session": SESSION, "conversion": CONVERSION}
-
 
 class ExportStore:
     """A folder with the current rows of the session, conversion and engagement reports."""
@@ -30,7 +27,7 @@ class ExportStore:
         return PartitionedTable(self.spark, f"{self._folder}/{report}", schemas.TABLES[f"{report}_export"])
 
     def current(self, report: str) -> DataFrame:
-        """The current rows of one of `PULLED_REPORTS`."""
+        """The current rows of one of `REPORT_SCOPES`."""
         return self._table(report).read()
 
     def merge_pulls(self, report: str, pulls: DataFrame) -> None:
@@ -38,7 +35,7 @@ class ExportStore:
         table = self._table(report)
         days = table.partitions_of(pulls)
         if days:
-            table.overwrite(exports.current_rows(table.read(days).unionByName(pulls), PULLED_REPORTS[report]))
+            table.overwrite(exports.current_rows(table.read(days).unionByName(pulls), REPORT_SCOPES[report]))
 
     def engagement(self) -> DataFrame:
         """The accepted rows of the engagement report."""
@@ -59,7 +56,7 @@ class ExportStore:
 
     def import_all(self, data: Dataset) -> None:
         """Take in all three reports of a folder of inputs."""
-        concurrently(self.spark, lambda report: self.merge_pulls(report, data.table(f"{report}_export")), PULLED_REPORTS)
+        concurrently(self.spark, lambda report: self.merge_pulls(report, data.table(f"{report}_export")), REPORT_SCOPES)
         self.import_engagement_lines(data.table("engagement_lines"))
 
 

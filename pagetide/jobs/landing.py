@@ -29,7 +29,8 @@ class HitStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._store = PartitionedTable(spark, f"{folder}/hits", schemas.HITS)
+        # A session's hits repeat most of their values, so side by side they compress and pre-aggregate well.
+        self._store = PartitionedTable(spark, f"{folder}/hits", schemas.HITS, sort_by=["session_id", "event_ts"])
         self._quarantine = PartitionedTable(spark, f"{folder}/undated_hits", schemas.HITS)
 
     def land(self, hits: DataFrame) -> None:

@@ -16,44 +16,59 @@ from pagetide.operators.sessions import page_moves
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
-# The model keeps this many onward pages for each page.
-NEIGHBOURS = 10
+# The size of the model: this many onward pages for each page.
+NEIGHBOURS = 5
 # Added to a page's readers, so that a move made by one of very few readers isn't taken for a habit.
 SHRINKAGE = 20
+# Scores are whole billionths, so that their sums don't depend on the order of adding.
+_SCALE = 1e9
 
 
 def _neighbours(views: DataFrame, pages: Lookup, site: Site) -> Lookup:
     """Each page's most common onward pages, with the `pull` of each: the moves there per reader of the page."""
-    moves = page_moves(views, site).where(F.col("from_page") != F.col("to_page")).groupBy("from_page", "to_page").count()
+    moves = page_moves(views, site).where("from_page != to_page").groupBy("from_page", "to_page").count()
     common = top_per_group(moves, ["from_page"], [F.desc("count"), "to_page"], NEIGHBOURS)
     sources = pages.select(F.col("page_title").alias("from_page"), "page", "readers")
     targets = pages.select(F.col("page_title").alias("to_page"), F.col("page").alias("onward"))
     numbered = targets.attach(sources.attach(common, "from_page"), "to_page")
-    return Lookup.of(numbered.select("page", "onward", (F.col("count") / (F.col("readers") + SHRINKAGE)).alias("pull")))
+    pull = _SCALE * F.col("count") / (F.col("readers") + SHRINKAGE)
+    return Lookup.of(numbered.select("page", "onward", pull.alias("pull")))
+
+
+def _unread_offers(reads: DataFrame, users: DataFrame, neighbours: Lookup, count: int) -> DataFrame:
+    """The unread pages worth scoring for each user, with their mean `pull` from the pages that the user read.
+
+    Pages are numbered by popularity, so the first n + `count` are sure to fill the list of a user who read n.
+    The work therefore grows with the pages read, not with users times pages.
+    """
+    mean_pull = F.floor(F.col("pull") / F.col("pages_read")).alias("pull")
+    pulled = neighbours.attach(reads.join(users, "user_id"), "page")
+    offers = [
+        pulled.select("user_id", F.col("onward").alias("page"), mean_pull),
+        users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("pages_read") + count)).alias("page")),
+        reads.withColumn("read", F.lit(True)),
+    ]
+    merged = stack(offers).groupBy("user_id", "page").agg(F.sum("pull").alias("pull"), F.bool_or("read").alias("read"))
+    return merged.where(F.col("read").isNull()).drop("read").fillna(0, ["pull"])
 
 
 def page_recommendations(hits: DataFrame, site: Site, learn_until: date, count: int = 5) -> DataFrame:
     """The `count` best unread pages for every user who viewed a page before `learn_until`, or all that remain.
 
-    A page scores the mean pull towards it from the pages that the user read, plus the share of all users who read it.
-    Pages are numbered by popularity, so the first n + `count` of them are sure to fill the list of a user who read n.
-    The work therefore grows with the pages read, not with users times pages.
+    A page scores its mean pull from the pages that the user read, plus the share of all users who read it.
     """
     is_past = F.col("event_ts") < midnight(learn_until)
     views = hits.where(is_view() & is_content_page(site) & F.col("user_id").isNotNull() & is_past)
     titles_read = scratch.save(views.select("user_id", stripped_title(site)).distinct())
     popularity = titles_read.groupBy("page_title").agg(F.count("*").alias("readers"))
     pages = Lookup.of(with_position(popularity, F.desc("readers"), "page_title").withColumnRenamed("position", "page"))
-    reads = pages.select("page_title", "page").attach(titles_read, "page_title").drop("page_title")
-    users, user_count = scratch.save_and_measure(reads.groupBy("user_id").agg(F.count("*").alias("pages_read")), F.count("*"))
+    titles = pages.select("page_title", "page")
+    reads = titles.attach(titles_read, "page_title").drop("page_title")
+    by_user = titles_read.groupBy("user_id").agg(F.count("*").alias("pages_read"))
+    users, user_count = scratch.save_and_measure(by_user, F.count("*"))
 
-    pulled = _neighbours(views, pages, site).attach(reads.join(users, "user_id"), "page")
-    offers = [
-        pulled.select("user_id", F.col("onward").alias("page"), (F.col("pull") / F.col("pages_read")).alias("pull")),
-        users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("pages_read") + count)).alias("page")),
-        reads.withColumn("read", F.lit(True)),
-    ]
-    unread = stack(offers).groupBy("user_id", "page").agg(F.sum("pull").alias("pull"), F.count("read").alias("read")).where("read = 0")
-    score = F.coalesce("pull", F.lit(0.0)) + F.col("readers") / max(user_count, 1)
-    best = top_per_group(pages.attach(unread, "page"), ["user_id"], [F.round(score, 12).desc(), "page"], count)
-    return best.select("user_id", "position", "page_title")
+    offers = _unread_offers(reads, users, _neighbours(views, pages, site), count)
+    score = F.col("pull") + F.floor(F.col("readers") * (_SCALE / max(user_count, 1)))
+    scored = pages.select("page", "readers").attach(offers, "page").select("user_id", "page", score.alias("score"))
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "page"], count)
+    return titles.attach(best, "page").select("user_id", "position", "page_title")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.attribution import CONVERSION, SESSION, Scope, corrected_channel
+from pagetide.functions.attribution import CONVERSION, PLAIN, SESSION, Scope, corrected_channel
 from pagetide.operators import traffic
 from pagetide.operators.joins import stack
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.reports import PAGE_DAY
 from pagetide.settings import Site
 
+# The reports that are pulled repeatedly, with the columns that hold their origin.
+REPORT_SCOPES = {"session": SESSION, "conversion": CONVERSION}
 ENGAGEMENT_FIGURES = ("page_views", "total_users", "engagement_seconds")
 
 _NOT_DATA = r"\A(?:\z|#|pageTitle,date,)"
@@ -21,6 +24,14 @@ _DATA_LINE = r'\A(?:"(?:[^"]++|"")*+"|[^",]*+),[0-9]{8}(?:,[0-9]{1,18}){3}\z'
 _EARLIEST_DATE = date(1900, 1, 1)
 
 
+def stack_scopes(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The named reports as one table, with the name in `scope` and the origin in `source`, `medium` and `channel`."""
+    return stack(
+        rows.select(F.lit(name).alias("scope"), "*").withColumnsRenamed(dict(zip(REPORT_SCOPES[name], PLAIN)))
+        for name, rows in reports.items()
+    )
+
+
 def current_rows(pulls: DataFrame, scope: Scope) -> DataFrame:
     """The latest version of each report row, by time of pull and then order of delivery."""
     dimensions = [*PAGE_DAY, *scope, "page_referrer"]
@@ -60,13 +71,18 @@ def parse_engagement_lines(lines: DataFrame) -> DataFrame:
     return typed.join(last, "line_id", "left").withColumn("status", status).drop("_last")
 
 
-def exported_traffic(sessions: DataFrame, conversions: DataFrame, engagement: DataFrame, site: Site) -> DataFrame:
-    """The dashboard's long table, made from the current rows of the three exported reports. Null measures count 0."""
+def exported_acquisition(sessions: DataFrame, conversions: DataFrame, site: Site) -> DataFrame:
+    """The acquisition report, made from the current rows of the two exported reports. Null measures count 0."""
 
     def tallies(rows: DataFrame, scope: Scope, *measures: str) -> DataFrame:
-        amounts = (F.coalesce(F.col(name), F.lit(0)).alias(name) for name in measures)
-        return rows.dropna(subset=PAGE_DAY).select(*PAGE_DAY, corrected_channel(scope), *amounts)
+        return rows.dropna(subset=PAGE_DAY).select(*PAGE_DAY, corrected_channel(scope), *measures).fillna(0)
 
-    by_channel = [tallies(sessions, SESSION, "sessions"), tallies(conversions, CONVERSION, "downloads", "form_submissions")]
-    daily_metrics = traffic.page_metrics(engagement.select(*PAGE_DAY, *ENGAGEMENT_FIGURES), site)
-    return traffic.all_traffic(traffic.acquisition(stack(by_channel), site), daily_metrics)
+    visits = tallies(sessions, SESSION, "sessions")
+    goals = tallies(conversions, CONVERSION, "downloads", "form_submissions")
+    return traffic.acquisition(stack([visits, goals]), site)
+
+
+def exported_traffic(sessions: DataFrame, conversions: DataFrame, engagement: DataFrame, site: Site) -> DataFrame:
+    """The dashboard's long table, made from the current rows of the three exported reports."""
+    acquired = exported_acquisition(sessions, conversions, site)
+    return traffic.all_traffic(acquired, traffic.page_metrics(engagement, site))

@@ -16,7 +16,7 @@ from pagetide.functions.attribution import UNASSIGNED
 from pagetide.functions.events import is_named
 from pagetide.functions.times import interval, time_slot
 from pagetide.operators import metrics
-from pagetide.operators.joins import stack
+from pagetide.operators.joins import Lookup, stack
 from pagetide.operators.ordering import with_next, with_running_totals
 from pagetide.operators.reports import report, sum_by
 from pagetide.operators.sessions import session_outline
@@ -37,7 +37,8 @@ _SHARE = "decimal(28,15)"
 
 
 def _user_sessions(hits: DataFrame, site: Site) -> DataFrame:
-    return session_outline(hits, site).where(F.col("user_id").isNotNull())
+    outline = session_outline(hits, site).where(F.col("user_id").isNotNull())
+    return outline.select("user_id", "started_ts", "session_id", "channel", "converted")
 
 
 def _number_touches(sessions: DataFrame, conversions: DataFrame, lookback: timedelta) -> tuple[DataFrame, DataFrame]:
@@ -107,9 +108,11 @@ def multi_touch_attribution(hits: DataFrame, site: Site, lookback: timedelta = L
     if not site.goals:
         raise ValueError(f"{site.host} has no goals to attribute.")
     dimensions = ["user_id", F.col("event_name").alias("goal"), "event_ts"]
-    conversions = report(hits.where(is_named(*site.goals)), dimensions, [metrics.count("conversions")])
+    conversions = scratch.save(report(hits.where(is_named(*site.goals)), dimensions, [metrics.count("conversions")]))
     known = F.col("user_id").isNotNull()
-    sessions, spans = _number_touches(_user_sessions(hits, site), conversions.where(known), lookback)
+    converters = Lookup.of(conversions.select("user_id").distinct())
+    their_sessions = converters.restrict(_user_sessions(hits, site), "user_id")
+    sessions, spans = _number_touches(their_sessions, conversions.where(known), lookback)
 
     touched = F.col("first") <= F.col("last")
     untouched = stack([conversions.where(~known), spans.where(~touched)]).select(
@@ -122,8 +125,7 @@ def multi_touch_attribution(hits: DataFrame, site: Site, lookback: timedelta = L
 
 def _journey_steps(hits: DataFrame, site: Site) -> DataFrame:
     """Each user's sessions up to their first conversion, with the channel they moved `to` next; null at the end."""
-    channel = F.coalesce("channel", F.lit(UNASSIGNED)).alias("channel")
-    sessions = scratch.save(_user_sessions(hits, site).select("user_id", "started_ts", "session_id", channel, "converted"))
+    sessions = scratch.save(_user_sessions(hits, site).fillna(UNASSIGNED, ["channel"]))
     slot, order = time_slot(F.col("started_ts"), HISTORY_SLOT), ["started_ts", "session_id"]
     converted = F.col("converted").cast("long")
     journeys = with_running_totals(sessions, "user_id", slot, order, {"so_far": converted}).where(F.col("so_far") == converted)

@@ -13,16 +13,18 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.attribution import SESSION
+from pagetide.functions.attribution import CONVERSION, SESSION
 from pagetide.functions.events import is_dated
 from pagetide.functions.text import any_of
 from pagetide.functions.times import DateRange
 from pagetide.operators import metrics
 from pagetide.operators.joins import Lookup
 from pagetide.operators.metrics import Metric
+from pagetide.settings import Site
 
 PAGE_DAY = ("page_title", "event_date")
 SESSION_ORIGIN = (*PAGE_DAY, SESSION.source, SESSION.medium, "page_referrer", SESSION.channel)
+CONVERSION_ORIGIN = (*PAGE_DAY, CONVERSION.source, CONVERSION.medium, "page_referrer", CONVERSION.channel)
 
 _UNIQUE = "pagetide.unique"
 
@@ -81,3 +83,8 @@ def session_source_report(hits: DataFrame, dates: DateRange | None = None, title
     """Sessions and views by page, day and uncorrected origin. A session counts in every row that it touches."""
     measured = [metrics.sessions(), metrics.page_views()]
     return report(hits.where(is_dated()), SESSION_ORIGIN, measured, dates=dates, titles=titles)
+
+
+def conversion_source_report(hits: DataFrame, site: Site) -> DataFrame:
+    """Form submissions and downloads by page, day and the uncorrected origin that conversions are credited to."""
+    return report(hits.where(is_dated()), CONVERSION_ORIGIN, [metrics.form_submissions(site), metrics.downloads(site)])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.attribution import (
@@ -42,11 +42,6 @@ def _for_site(rows: DataFrame, site: Site) -> DataFrame:
     return rows.withColumn("site", F.lit(site.host))
 
 
-def with_plain_origin(rows: DataFrame, scope: Scope) -> DataFrame:
-    """Rename a scope's columns to `source`, `medium` and `channel`, so that both scopes can be stacked."""
-    return rows.withColumnsRenamed(dict(zip(scope, Scope._fields)))
-
-
 def correct_traffic(rows: DataFrame, scope: Scope, site: Site) -> DataFrame:
     """Hits or report rows with the title stripped and a corrected `source`, `medium` and `channel` added."""
     return rows.withColumns(
@@ -132,6 +127,11 @@ def with_channel_count(paired: DataFrame, labels: Sequence[str] = ()) -> DataFra
     return paired.withColumn("channel_count", F.count("*").over(Window.partitionBy(*labels, *PAGE_DAY, "measure_type")))
 
 
+def allocated_views() -> Column:
+    """A row's equal share of its page-day's views, rounded half to even to two decimals."""
+    return F.bround(F.col("page_views") / F.col("channel_count"), 2)
+
+
 def all_traffic(acquired: DataFrame, daily_metrics: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """The dashboard's long table: one row per page, day, channel and measure.
 
@@ -139,8 +139,8 @@ def all_traffic(acquired: DataFrame, daily_metrics: DataFrame, labels: Sequence[
     `measure_type` and must not be summed across several. Users and engagement are repeated, not split.
     """
     paired = with_page_metrics(active_measures(unpivot_measures(acquired)), daily_metrics, labels)
-    share = F.bround(F.col("page_views") / F.col("channel_count"), 2)
-    return with_channel_count(paired, labels).withColumns({"page_views": share, "uid": page_day_key()}).drop("channel_count")
+    counted = with_channel_count(paired, labels)
+    return counted.withColumns({"page_views": allocated_views(), "uid": page_day_key()}).drop("channel_count")
 
 
 def page_list(catalog: DataFrame) -> DataFrame:

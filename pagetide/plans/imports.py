@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.attribution import PLAIN
 from pagetide.functions.times import DateRange, midnight
 from pagetide.jobs import exported_reports, landing
-from pagetide.jobs.exported_reports import PULLED_REPORTS, ExportStore
+from pagetide.jobs.exported_reports import ExportStore
 from pagetide.operators import traffic
-from pagetide.operators.joins import stack
+from pagetide.operators.exports import REPORT_SCOPES, stack_scopes
 from pagetide.session import concurrently
 from pagetide.sources import csv_files, schemas, scratch
 from pagetide.sources.dataset import Dataset
@@ -21,10 +21,6 @@ LANDED_MONTH = DateRange(date(2024, 2, 1), date(2024, 2, 29))
 SECOND_MERGE_FROM = date(2023, 7, 10)
 
 
-def _by_scope(rows_of: Callable[[str], DataFrame]) -> DataFrame:
-    return stack(rows_of(report).select(F.lit(report).alias("scope"), "*") for report in PULLED_REPORTS)
-
-
 def land_hits(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_MONTH) -> DataFrame:
     """Store all hits by day, each once, and sum up what the store holds for a range of days."""
     store = landing.HitStore(spark, scratch.new_path(spark, "landing"))
@@ -57,8 +53,8 @@ def import_engagement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def correct_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the exported session and conversion reports with its attribution corrected."""
     data = Dataset(spark, data_dir)
-    corrected = _by_scope(lambda report: traffic.correct_traffic(data.table(f"{report}_export"), PULLED_REPORTS[report], data.site))
-    return corrected.select("scope", "row_id", "page_title", "source", "medium", "channel")
+    reported = stack_scopes({report: data.table(f"{report}_export") for report in REPORT_SCOPES})
+    return traffic.correct_traffic(reported, PLAIN, data.site).select("scope", "row_id", "page_title", *PLAIN)
 
 
 def merge_report_pulls(spark: SparkSession, data_dir: str, second_merge_from: date = SECOND_MERGE_FROM) -> DataFrame:
@@ -69,9 +65,9 @@ def merge_report_pulls(spark: SparkSession, data_dir: str, second_merge_from: da
     def merge_in_two(report: str) -> DataFrame:
         for part in (~is_later, is_later):
             store.merge_pulls(report, data.table(f"{report}_export").where(part))
-        return traffic.with_plain_origin(store.current(report), PULLED_REPORTS[report])
+        return store.current(report)
 
-    return _by_scope(concurrently(spark, merge_in_two, PULLED_REPORTS).get)
+    return stack_scopes(concurrently(spark, merge_in_two, REPORT_SCOPES))
 
 
 def load_exported_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,2 @@
-WITH titles AS (SELECT page_title FROM $page_catalog),
-visits AS (
-    SELECT page, event_date, channel, sum(sessions)::BIGINT AS sessions
-    FROM $corrected_session_report JOIN titles USING (page_title)
-    GROUP BY ALL
-), goals AS (
-    SELECT page, event_date, channel, count(*) FILTER (event_name = 'downloadThankYou') AS downloads,
-        count(*) FILTER (event_name = 'emailFormSubmit') AS form_submissions
-    FROM $hits_by_conversion_origin JOIN titles USING (page_title)
-    GROUP BY ALL
-)
-SELECT v.page AS page_title, v.event_date, v.channel, sessions, downloads, form_submissions, 'example.org' AS site
-FROM visits AS v
-LEFT JOIN goals AS g ON v.page = g.page AND v.event_date = g.event_date AND v.channel IS NOT DISTINCT FROM g.channel
+WITH hits AS (SELECT * FROM hits SEMI JOIN $page_catalog USING (page_title))
+SELECT * FROM $join_sessions_conversions

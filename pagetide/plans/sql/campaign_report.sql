@@ -24,7 +24,7 @@ WITH titles AS (
     FROM $regions_by_raw_title JOIN titles USING (page_title)
     UNION ALL
     SELECT campaign, 'media_referrals', replace(page_title, ' - Example', ''), event_date, sessions
-    FROM $outlets_by_raw_title JOIN titles USING (page_title)
+    FROM $agg_referrals_having JOIN titles USING (page_title)
 )
 SELECT campaign, report, page AS page_title, count(*) AS row_count, count(DISTINCT event_date) AS days, sum(measure) AS total
 FROM report_rows

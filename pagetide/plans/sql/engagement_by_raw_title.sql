@@ -1,4 +1,4 @@
-SELECT page_title, page, event_date, count(*) FILTER (is_view) AS page_views, count(DISTINCT user_id) AS total_users,
-    sum(seconds) / nullif(count(DISTINCT user_id), 0) AS engagement_duration
-FROM $dated_hits
-GROUP BY ALL
+SELECT *, replace(page_title, ' - Example', '') AS page, floor(engagement_duration / 60)::BIGINT AS whole_minutes,
+    printf('%d:%02d', whole_minutes, round_even(engagement_duration - 60 * whole_minutes, 0)::INT)
+        AS avg_engagement_duration
+FROM $engagement_per_user

@@ -1,2 +1,2 @@
-WITH hits AS (SELECT * FROM hits WHERE event_date BETWEEN (SELECT max(date_added) FROM traffic_all) AND DATE '2024-03-09')
+WITH hits AS $scan_date_range
 SELECT * EXCLUDE (measure), DATE '2024-03-10' AS date_added FROM $loaded_facts

@@ -1,6 +1,6 @@
 WITH tags AS (
     SELECT DISTINCT page_url, lower(trim(unnest(regexp_extract_all(metadata, '"([^"]*)"', 1)), ' ')) AS keyword
-    FROM $page_schema_metadata JOIN $schema_blocks USING (page_url)
+    FROM $page_schema_metadata JOIN $html_schema_block USING (page_url)
     WHERE contains(block, 'keywords":[')
 )
 SELECT keyword, count(DISTINCT page_url) AS pages, count(*) FILTER (is_view) AS page_views,

@@ -1,14 +1,5 @@
-WITH uncorrected AS (
-    SELECT * REPLACE (replace(page_title, ' - Example', '') AS page_title) FROM $merge_report_pulls WHERE event_date IS NOT NULL
-), current_rows AS $corrected,
-acquired AS (
-    SELECT *
-    FROM (SELECT page_title, event_date, channel, sum(sessions) AS sessions FROM current_rows WHERE scope = 'session' GROUP BY ALL)
-    LEFT JOIN (
-        SELECT page_title, event_date, channel, sum(downloads) AS downloads, sum(form_submissions) AS form_submissions
-        FROM current_rows WHERE scope = 'conversion' GROUP BY ALL
-    ) USING (page_title, event_date, channel)
-), daily AS (
+WITH acquired AS $exported_acquisition,
+daily AS (
     SELECT replace(page_title, ' - Example', '') AS page_title, event_date, page_views, total_users,
         engagement_seconds / nullif(total_users, 0) AS engagement_duration
     FROM $import_engagement_lines

@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (raw_title, fetched)
-FROM $described_pages
+FROM $join_page_snapshots
 QUALIFY row_number() OVER (PARTITION BY page_title ORDER BY page_views DESC, page_url) = 1

@@ -1,2 +1,2 @@
-WITH acquired AS (SELECT DISTINCT site, page_title FROM $page_catalog UNION ALL BY NAME SELECT * FROM $acquisition)
+WITH acquired AS $union_fill
 SELECT * FROM $long_measures

@@ -1,7 +1,3 @@
-SELECT page AS page_title, event_date, daily.page_views, total_users, engagement_duration,
-    floor(engagement_duration / 60)::BIGINT || ':'
-        || lpad(round_even(engagement_duration - 60 * floor(engagement_duration / 60), 0)::INT::VARCHAR, 2, '0')
-        AS avg_engagement_duration,
+SELECT page AS page_title, event_date, daily.page_views, total_users, engagement_duration, avg_engagement_duration,
     page_type, icon
-FROM $engagement_by_raw_title AS daily
-JOIN $page_catalog USING (page_title)
+FROM $engagement_by_raw_title AS daily JOIN $page_catalog USING (page_title)

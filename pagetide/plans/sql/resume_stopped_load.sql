@@ -1,4 +1,4 @@
-WITH hits AS (SELECT * FROM hits WHERE event_date BETWEEN (SELECT max(date_added) FROM traffic_all) AND DATE '2024-03-09'),
+WITH hits AS $scan_date_range,
 facts AS (
     SELECT fact, date_added, page_id, measure FROM $stored_facts
     WHERE event_date NOT BETWEEN (SELECT max(date_added) FROM traffic_all) AND DATE '2024-03-09'

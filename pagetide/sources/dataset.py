@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.functions.events import is_dated
 from pagetide.settings import Site, configured_sites
 from pagetide.sources import schemas, scratch
 from pagetide.sources.warehouse import ParquetWarehouse
@@ -43,6 +44,11 @@ class Dataset:
         """The tracked events, repeats included."""
         return self.table("hits")
 
+    @property
+    def dated_hits(self) -> DataFrame:
+        """The tracked events that belong to a reporting day."""
+        return self.hits.where(is_dated())
+
     @cached_property
     def snapshots(self) -> DataFrame:
         """The stored fetch of each URL."""

@@ -30,7 +30,7 @@ def days_of(rows: DataFrame, column: str = "event_date") -> set[date | None]:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet folder divided by one column, usually the day.
+    """A Parquet folder divided by one column, usually the day, with each file sorted by `sort_by`.
 
     Stored rows are changed by replacing whole partitions, which Spark stages first and swaps in when the job commits.
     A failed or repeated change therefore never leaves rows twice, and other partitions are neither read nor written.
@@ -40,6 +40,7 @@ class PartitionedTable:
     path: str
     schema: StructType
     column: str = "event_date"
+    sort_by: Sequence[str] = ()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or the given partitions without even listing the others' files."""
@@ -88,7 +89,8 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one among tasks.
-        return rows.select(*self.schema.names).hint("rebalance", self.column).write.partitionBy(self.column)
+        balanced = rows.select(*self.schema.names).hint("rebalance", self.column)
+        return balanced.sortWithinPartitions(self.column, *self.sort_by).write.partitionBy(self.column)
 
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.column}={_NULL_PARTITION if partition is None else partition}"

@@ -90,6 +90,7 @@ FACTS = {
         page_views=DOUBLE,
     ),
 }
+STAR_SCHEMA = ("dim_pages", *FACTS)
 # The fact whose latest `date_added` is the warehouse's mark. A load writes it last.
 MARK_FACT = "traffic_all"
 # The column by which each fact is reconciled.

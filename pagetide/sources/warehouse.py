@@ -55,7 +55,10 @@ class ParquetWarehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.tables = {name: PartitionedTable(spark, f"{folder}/{name}", schema) for name, schema in schemas.FACTS.items()}
+        self.tables = {
+            name: PartitionedTable(spark, f"{folder}/{name}", schema, sort_by=["page_id"])
+            for name, schema in schemas.FACTS.items()
+        }
         blocked = StructType([*schemas.DIM_PAGES, StructField("id_block", schemas.LONG)])
         self._dimension = PartitionedTable(spark, f"{folder}/dim_pages", blocked, "id_block")
         self._journal = f"{folder}/_journal"

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from pagetide.functions.events import is_named, is_view
 from pagetide.functions.times import interval, seconds_between, time_slot
@@ -16,7 +17,7 @@ from pagetide.sources import files
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from pagetide.streaming.arrivals import duration, is_too_late, timely_hits
-from pagetide.streaming.job import StreamJob, appending
+from pagetide.streaming.job import StreamJob, appending, stream_session
 
 
 def _has_user() -> Column:
@@ -82,40 +83,38 @@ class UserVisits(StreamJob):
     """Groups each user's hits into visits. A hit that arrives out of order can join two visits into one.
 
     A visit is appended to the table of closed visits once no hit can change it any more. Until then it lives in
-    the query's state, from which `catch_up` writes it to a table of open visits.
+    the query's state, from where `result` writes it to the table of open visits.
     """
 
     IDLE_TIME = timedelta(minutes=30)
-    _COLUMNS = schema(
-        user_id=LONG, started_ts=TIMESTAMP, ended_ts=TIMESTAMP, hit_count=LONG, page_views=LONG, engagement_seconds=LONG, day=DATE
-    )
+    _FIGURES = schema(started_ts=TIMESTAMP, ended_ts=TIMESTAMP, hit_count=LONG, page_views=LONG, engagement_seconds=LONG)
 
     @property
     def _closed(self) -> PartitionedTable:
-        return self.table("closed_visits", self._COLUMNS, "day")
-
-    @property
-    def _open(self) -> PartitionedTable:
-        return self.table("open_visits", self._COLUMNS, "day")
+        return self.table("closed_visits", StructType([*schema(user_id=LONG), *self._FIGURES, *schema(day=DATE)]), "day")
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
         measured = [metrics.count("hit_count"), metrics.page_views(), metrics.engagement_seconds()]
+        span = [F.min("event_ts").alias("started_ts"), F.max("event_ts").alias("ended_ts")]
         visits = (
             timely_hits(hits, _has_user(), "user_id", "event_ts", "event_name", "engagement_seconds")
             .groupBy("user_id", F.session_window("event_time", duration(self.IDLE_TIME)))
-            .agg(F.min("event_ts").alias("started_ts"), F.max("event_ts").alias("ended_ts"), *(metric.aggregate() for metric in measured))
+            .agg(*span, *(metric.aggregate() for metric in measured))
         )
         return {"visits": appending(visits.withColumn("day", F.to_date("started_ts")), self._closed)}
 
-    def catch_up(self, hits: DataFrame) -> None:
-        super().catch_up(hits)
-        progress = self.progress_folder("visits")
-        if files.names_in(self.spark, f"{progress}/commits"):
-            state = hits.sparkSession.read.format("statestore").load(progress)
-            # The state holds the grouping columns and then one buffer per aggregate, in the order of the query.
-            visits = state.select("value.*").drop("session_window").toDF(*self._COLUMNS.names[:-1])
-            visits.withColumn("day", F.to_date("started_ts")).write.parquet(self._open.path, "overwrite")
+    def _open_visits(self) -> DataFrame:
+        state = stream_session(self.spark).read.format("statestore").load(self.progress_folder("visits"))
+        # A state value holds the grouping columns and then one unnamed buffer per aggregate, in the query's order.
+        grouping = state.schema["value"].dataType.fields[: -len(self._FIGURES)]
+        named = state.select(F.col("value").cast(StructType([*grouping, *self._FIGURES])))
+        return named.select("value.*").drop("session_window")
 
     def result(self) -> DataFrame:
-        """All visits as of the last `catch_up`, open ones included."""
-        return self._closed.read().unionByName(self._open.read()).drop("day")
+        """All visits, open ones included. Call it while the job is stopped, so that both parts are of one batch."""
+        closed = self._closed.read().drop("day")
+        if not files.names_in(self.spark, f"{self.progress_folder('visits')}/commits"):
+            return closed
+        path = f"{self.folder}/open_visits"
+        self._open_visits().write.parquet(path, "overwrite")
+        return closed.unionByName(self.spark.read.schema(closed.schema).parquet(path))

@@ -27,19 +27,22 @@ STREAM_OPTIONS = {
 }
 
 
-def hit_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The hits in the Parquet files that arrive in a folder, oldest file first.
-
-    The stream belongs to a session of its own, so that its settings leave the caller's session as it is.
-    """
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with the settings that the streams need, which leaves the original as it is."""
     session = spark.newSession()
     for key, value in {**STREAM_OPTIONS, **spark.conf.getAll}.items():
         if key in STREAM_OPTIONS or session.conf.isModifiable(key):
             session.conf.set(key, value)
     # `arrivals.timely_hits` would lose hits under any other policy.
     session.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
+    return session
+
+
+def hit_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """The hits in the Parquet files that arrive in a folder, oldest file first."""
     files.make_folder(spark, inbox)
-    return session.readStream.schema(schemas.HITS).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
+    reader = stream_session(spark).readStream.schema(schemas.HITS)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
 
 
 class StreamJob(ABC):

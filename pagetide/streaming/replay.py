@@ -25,7 +25,8 @@ def replay(job: StreamJob, hits: DataFrame, batches: int = 3) -> DataFrame:
     The job is stopped after every delivery and restarted from its saved progress for the next.
     """
     inbox = f"{job.folder}/inbox"
+    stream = hit_stream(job.spark, inbox)
     for delivery in deliveries(hits, batches):
         delivery.write.parquet(inbox, "append")
-        job.catch_up(hit_stream(job.spark, inbox))
+        job.catch_up(stream)
     return job.result()
