@@ -1,3 +1 @@
 """Statistical models of pages, sessions, users and channels, fitted and applied on Spark."""
-
-SEED = 7

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 from pagetide.functions import html, page_schema
 from pagetide.functions.times import midnight
 from pagetide.functions.urls import page_url
-from pagetide.models import SEED
 from pagetide.models.classifier import with_probability
+from pagetide.models.clustering import with_cluster
 from pagetide.operators import metrics, pages
 from pagetide.operators.joins import Lookup
 from pagetide.operators.ordering import leading, top_per_group
@@ -65,15 +64,15 @@ def page_themes(snapshots: DataFrame, site: Site, theme_count: int) -> DataFrame
     """The rows of `page_words` that have any, each with a `theme`: its k-means cluster by TF-IDF of the text."""
     texts, count = scratch.save_and_measure(page_words(snapshots, site), F.count_if(F.size("words") > 0))
     texts = texts.where(F.size("words") > 0)
-    if count < 2:
+    if not count:
         return texts.withColumn("theme", F.lit(0))
     steps = [
         _word_counts(),
         IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=theme_count, seed=SEED, predictionCol="theme"),
     ]
-    return scratch.save(Pipeline(stages=steps).fit(texts).transform(texts).select(*texts.columns, "theme"))
+    points = scratch.save(Pipeline(stages=steps).fit(texts).transform(texts).select(*texts.columns, "features"))
+    return scratch.save(with_cluster(points, theme_count, "theme").drop("features"))
 
 
 def _telling_words(themed: DataFrame) -> DataFrame:

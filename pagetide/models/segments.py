@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.models import SEED
+from pagetide.models.clustering import with_cluster
 from pagetide.operators import metrics
 from pagetide.operators.metrics import Metric
 from pagetide.operators.reports import report
-from pagetide.session import concurrently
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
 HABITS = ("page_views", "sessions", "engagement_seconds", "conversions")
-# k-means can settle in a poor optimum, so the best of several starts is kept.
-STARTS = 3
 
 
 def user_habits(hits: DataFrame, site: Site) -> DataFrame:
@@ -32,20 +28,9 @@ def audience_segments(hits: DataFrame, site: Site, segment_count: int = 5) -> Da
 
     Habits are compared by their standardised logarithms, so that no unit and no single heavy user decides the split.
     """
-    users, count = scratch.save_and_measure(user_habits(hits, site), F.count("*"))
-    if not count:
-        return users.withColumn("segment", F.lit(0))
-
-    moments = users.agg(*(F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in HABITS)).first()
-    scaled = [(F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(HABITS, moments)]
+    users = scratch.save(user_habits(hits, site))
+    logs = [F.log1p(name) for name in HABITS]
+    moments = users.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    def fit(seed: int):
-        return KMeans(k=segment_count, seed=seed, maxIter=40, tol=0.01).fit(points)
-
-    fitted = concurrently(hits.sparkSession, fit, range(SEED, SEED + STARTS))
-    model = min(fitted.values(), key=lambda candidate: candidate.summary.trainingCost)
-    activity = [centre.sum() for centre in model.clusterCenters()]
-    by_activity = sorted(range(len(activity)), key=activity.__getitem__)
-    segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
-    return model.transform(points).select(*users.columns, segment.cast("int").alias("segment"))
+    return with_cluster(points, segment_count, "segment").drop("features")

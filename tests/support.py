@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -12,7 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagetide.sources import schemas
@@ -56,6 +57,16 @@ def hit(after: timedelta = timedelta(), delay: timedelta = timedelta(seconds=1),
     }
 
 
+def views(number: int, **fields: object) -> list[dict]:
+    """That many hits that differ only in their id."""
+    return [hit(**fields) for _ in range(number)]
+
+
+def snapshot(url: str, html: str | None = None, redirect_url: str | None = None, **fields: object) -> dict:
+    """A stored fetch."""
+    return {"page_url": url, "html": html, "redirect_url": redirect_url, "fetched_ts": MONDAY_NOON, **fields}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows as the input table of this name. Fields that a row leaves out are null."""
     columns = schemas.TABLES[name]
@@ -117,3 +128,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     got, wanted = ([(field.name, str(field.type)) for field in result.schema] for result in (actual, expected))
     assert got == wanted, f"got columns {got}, expected {wanted}"
     assert_same_rows(*(zip(*result.to_pydict().values()) for result in (actual, expected)))
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string") -> dict:
+    """The result of a column expression for each of the values."""
+    frame = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return dict(frame.select("value", expression(F.col("value")).alias("result")).collect())
