@@ -7,13 +7,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pagetide.jobs import campaigns, exported_reports, landing, load, maintenance
 from pagetide.plans import named_queries
 from pagetide.session import build_session
 from pagetide.settings import SETTINGS_KEY
-from pagetide.sources import csv_files, schemas
+from pagetide.sources import csv_files, schemas, scratch
 from pagetide.sources.database import URL_VARIABLE, Connection, DatabaseWarehouse
 from pagetide.sources.dataset import Dataset, Inputs
 from pagetide.sources.warehouse import ParquetWarehouse, Warehouse, read_facts
@@ -87,7 +87,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _campaigns(spark: SparkSession, args: Namespace) -> None:
     """Write the traffic reports for the pages of each campaign."""
-    campaigns.write_campaign_reports(_inputs(spark, args), Dataset(spark, args.data).table("campaign_pages"), args.output)
+    listed_pages = Dataset(spark, args.data).table("campaign_pages")
+    campaigns.write_campaign_reports(_inputs(spark, args), listed_pages, args.output)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +119,11 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     maintenance.repair_facts(_parquet_warehouse(spark, args))
 
 
+def _merge_pages(spark: SparkSession, args: Namespace) -> None:
+    """Merge the pages that are stored under several ids."""
+    maintenance.merge_duplicate_pages(_parquet_warehouse(spark, args))
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Update stored content types and media outlets from the current HTML and outlet list."""
     data, warehouse = Dataset(spark, args.data), _parquet_warehouse(spark, args)
@@ -156,6 +162,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]]
     "load-exports": (_load_exports, ["--data", "--warehouse", "--output"]),
     "export": (_export, ["--warehouse", "--output"]),
     "repair": (_repair, ["--warehouse"]),
+    "merge-pages": (_merge_pages, ["--warehouse"]),
     "refresh": (_refresh, ["--data", "--warehouse"]),
     "stream": (_stream, ["job", "--data", "--inbox", "--output", "--every"]),
     "query": (_query, ["name", "--data", "--save"]),
@@ -190,3 +197,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, args)
     except load.MissingStartError as error:
         raise SystemExit(str(error)) from error
+    finally:
+        scratch.release(spark)

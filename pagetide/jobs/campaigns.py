@@ -33,5 +33,9 @@ def write_campaign_reports(inputs: Inputs, campaign_pages: DataFrame, folder: st
     return (
         stack(concurrently(spark, write, reports).values())
         .groupBy("campaign", "report", "page_title")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("event_date").alias("days"), F.sum("measure").alias("total"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_date").alias("days"),
+            F.sum("measure").alias("total"),
+        )
     )

@@ -61,12 +61,12 @@ class ExportStore:
 
 
 def write_sorted_report(rows: DataFrame, folder: str) -> DataFrame:
-    """Write report rows by title and then order of delivery, with their `position`, and return them read back.
+    """Write report rows to a new folder by title and order of delivery, with their `position`, and read them back.
 
     Each file holds a consecutive range, so reading the files in name order gives the sorted report.
     """
     ordered = with_position(rows, F.asc_nulls_last("page_title"), "row_id")
-    ordered.write.parquet(folder, "overwrite")
+    ordered.write.parquet(folder)
     return rows.sparkSession.read.schema(ordered.schema).parquet(folder)
 
 

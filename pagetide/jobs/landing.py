@@ -53,17 +53,6 @@ class HitStore:
         return self._quarantine.read()
 
 
-def delivery_summary(hits: DataFrame) -> DataFrame:
-    """What arrived for each day and event name, and how much of it late."""
-    measured = [
-        metrics.count("hit_count"),
-        metrics.distinct("users", F.col("user_id")),
-        metrics.engagement_seconds(),
-        metrics.count("late_hits", arrived_late()),
-    ]
-    return report(hits, ["event_date", "event_name"], measured)
-
-
 class DailyPageFigures:
     """A stored table of views and users by page and day."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import DateRange
 from pagetide.operators import star_schema
+from pagetide.operators.joins import Lookup
 from pagetide.operators.site_reports import SiteReports
 from pagetide.session import concurrently
 from pagetide.settings import Site
@@ -38,7 +39,7 @@ def next_window(warehouse: Warehouse, run_date: date) -> DateRange:
     """The days from the warehouse's mark to the day before `run_date`."""
     mark = warehouse.mark()
     if mark is None:
-        raise MissingStartError(f"{schemas.MARK_FACT} is empty, so there is no mark. Run a backfill with a start date first.")
+        raise MissingStartError(f"{schemas.MARK_FACT} is empty, so there is no mark. Run a backfill first.")
     return DateRange(mark, run_date - timedelta(days=1))
 
 
@@ -55,15 +56,22 @@ def append_new_pages(warehouse: Warehouse, catalog: DataFrame, site: Site) -> in
 def prepare_facts(
     inputs: Inputs, warehouse: Warehouse, window: DateRange, run_date: date, names: Iterable[str] = FACT_REPORTS
 ) -> dict[str, DataFrame]:
-    """Add the window's new pages to the warehouse, read their ids back, and compute the named facts in scratch space."""
+    """Add the window's new pages to the warehouse, read their ids back, and return the named facts, ready to write.
+
+    The reports are computed into scratch space while the dimension is being extended, since only their last step
+    needs the ids.
+    """
     reports = SiteReports(inputs, window)
-    append_new_pages(warehouse, reports.catalog.rows, inputs.site)
-    ids = star_schema.page_ids(warehouse.pages())
 
-    def compute(name: str) -> DataFrame:
-        return scratch.save(star_schema.fact_rows(name, FACT_REPORTS[name](reports), ids, run_date))
+    def prepare(table: str) -> DataFrame | Lookup:
+        if table in FACT_REPORTS:
+            return scratch.save(star_schema.stored_columns(table, FACT_REPORTS[table](reports)))
+        append_new_pages(warehouse, reports.catalog.rows, inputs.site)
+        return star_schema.page_ids(warehouse.pages())
 
-    return concurrently(warehouse.spark, compute, names)
+    prepared = concurrently(warehouse.spark, prepare, ["dim_pages", *names])
+    ids = prepared.pop("dim_pages")
+    return {name: star_schema.fact_rows(name, rows, ids, run_date) for name, rows in prepared.items()}
 
 
 def write_facts(warehouse: Warehouse, facts: dict[str, DataFrame], days: Collection[date]) -> None:
@@ -75,7 +83,9 @@ def write_facts(warehouse: Warehouse, facts: dict[str, DataFrame], days: Collect
     log.info("Wrote %s for %d days", ", ".join(facts), len(days))
 
 
-def incremental_load(inputs: Inputs, warehouse: Warehouse, run_date: date, export_folder: str | None = None) -> DateRange:
+def incremental_load(
+    inputs: Inputs, warehouse: Warehouse, run_date: date, export_folder: str | None = None
+) -> DateRange:
     """Bring the warehouse up to the day before `run_date`, and return the window that was loaded.
 
     An empty window changes nothing, so the job may be started twice on one day. After a failure, starting it

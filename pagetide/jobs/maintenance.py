@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators import star_schema, upkeep
-from pagetide.operators.joins import stack
+from pagetide.operators.joins import Lookup, stack
 from pagetide.session import concurrently
 from pagetide.settings import Site
 from pagetide.sources import csv_files, schemas, scratch
@@ -32,7 +32,7 @@ def repair_facts(warehouse: ParquetWarehouse) -> DataFrame:
         days = scratch.save(before.join(kept, "event_date", "left"))
         faulty = table.partitions_of(days.where(~F.col("rows_before").eqNullSafe(F.col("rows_kept"))))
         if faulty:
-            table.replace(faulty, scratch.save(upkeep.repaired_fact(table.read(faulty), mark)))
+            table.replace(scratch.save(upkeep.repaired_fact(table.read(faulty), mark)), faulty)
 
         after = table.read().groupBy("event_date").agg(
             F.count("*").alias("rows_after"),
@@ -45,6 +45,23 @@ def repair_facts(warehouse: ParquetWarehouse) -> DataFrame:
     return stack(concurrently(warehouse.spark, repair, schemas.FACTS).values())
 
 
+def merge_duplicate_pages(warehouse: ParquetWarehouse) -> None:
+    """Leave each title under one id, since every load writes a page's traffic once for each id that it has.
+
+    The facts are moved first, so a stop on the way orphans no row and the next start finishes the work.
+    """
+    shared_ids = Lookup.of(upkeep.shared_title_ids(warehouse.pages()))
+
+    def move_rows(name: str) -> None:
+        table = warehouse.tables[name]
+        days = table.partitions_of(shared_ids.restrict(table.read(), "page_id"))
+        if days:
+            table.replace(scratch.save(upkeep.with_merged_pages(table.read(days), shared_ids)))
+
+    concurrently(warehouse.spark, move_rows, schemas.FACTS)
+    warehouse.retire_pages(shared_ids.rows.where("page_id != kept_id"))
+
+
 def refresh_pages(warehouse: ParquetWarehouse, snapshots: DataFrame, site: Site) -> DataFrame:
     """Update outdated content types, and return the stored dimension with each page's former type and `action`."""
     revised = scratch.save(upkeep.revised_pages(warehouse.pages(), snapshots, site))
@@ -58,5 +75,5 @@ def reclassify_media(warehouse: ParquetWarehouse, outlets: DataFrame) -> DataFra
     revised = scratch.save(upkeep.revised_media(table.read(), outlets))
     outdated = table.partitions_of(revised.where(F.col("action") == "updated"))
     if outdated:
-        table.overwrite(revised.where(table.within(outdated)))
+        table.replace(revised.where(table.within(outdated)))
     return revised

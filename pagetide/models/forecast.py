@@ -19,12 +19,14 @@ MIN_TREND_DAYS = 28
 def _fit_and_predict(series: DataFrame, test_from: date, with_trend: bool) -> DataFrame:
     """Add `forecast_sessions` to gap-free daily series. All channels are fitted at once, by windows over their days."""
     channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", F.dayofweek("event_date"))
-    seen, day = F.when(F.col("event_date") < test_from, F.col("actual_sessions")), F.datediff("event_date", F.lit(test_from))
+    day = F.datediff("event_date", F.lit(test_from))
+    seen = F.when(day < 0, F.col("actual_sessions"))
     pattern = F.coalesce(F.try_divide(F.avg(seen).over(weekday), F.avg(seen).over(channel)), F.lit(1.0))
     level = F.try_divide(seen, F.col("pattern"))
     trend = F.regr_intercept(level, day).over(channel) + F.regr_slope(level, day).over(channel) * day
     expected = F.coalesce(F.when(F.lit(with_trend), trend), F.avg(level).over(channel))
-    return series.withColumn("pattern", pattern).withColumn("forecast_sessions", F.greatest(expected * F.col("pattern"), F.lit(0.0)))
+    forecast = F.greatest(expected * F.col("pattern"), F.lit(0.0))
+    return series.withColumn("pattern", pattern).withColumn("forecast_sessions", forecast)
 
 
 def channel_forecast(traffic_all: DataFrame, horizon_days: int = 14) -> DataFrame:

@@ -29,7 +29,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]++"
 
 def page_words(snapshots: DataFrame, site: Site) -> DataFrame:
     """The lower-cased `words` of each stored page's whole visible text, beside the program and type it declares."""
-    described = pages.with_schema_metadata(pages.fetched(snapshots), site).withColumn("text", html.body_text(F.col("html")))
+    with_text = pages.fetched(snapshots).withColumn("text", html.body_text(F.col("html")))
+    described = pages.with_schema_metadata(with_text, site)
     words = F.regexp_extract_all(F.lower(html.decode_entities(F.col("text"))), F.lit(_WORD), 0)
     return described.select("page_url", "fetched_ts", "program", "page_type", words.alias("words"))
 
@@ -45,11 +46,13 @@ def page_type_model(snapshots: DataFrame, site: Site, test_from: date) -> DataFr
     held out as the `test` split, and pages that declare no type are `unlabelled`.
     """
     known_type = F.nullif(F.col("page_type"), F.lit(page_schema.OTHER_TYPE))
-    split = F.when(known_type.isNull(), "unlabelled").when(F.col("fetched_ts") < midnight(test_from), "train").otherwise("test")
+    is_early = F.col("fetched_ts") < midnight(test_from)
+    split = F.when(known_type.isNull(), "unlabelled").when(is_early, "train").otherwise("test")
     labelled = scratch.save(page_words(snapshots, site)).withColumns(
         {"split": split, "known_type": known_type, "label": (known_type == "Report").cast("double")}
     )
-    featured = Normalizer(inputCol="counts", outputCol="features").transform(_word_counts().setBinary(True).transform(labelled))
+    words_used = _word_counts().setBinary(True).transform(labelled)
+    featured = Normalizer(inputCol="counts", outputCol="features").transform(words_used)
     scored = with_probability(featured, featured.where(F.col("split") == "train"), penalty=0.1)
     return scored.select(
         "page_url",
@@ -88,7 +91,7 @@ def content_topics(snapshots: DataFrame, hits: DataFrame, site: Site, theme_coun
     """One row per theme found in the pages' text: its telling words, its pages and the traffic that they draw.
 
     `main_program` is the program that most of the theme's pages declare. A low `main_program_share` marks a theme
-    that cuts across programs, or one that the pages' metadata misses.
+    that cuts across programs, and `undeclared_pages` are those that only their text ties to the theme.
     """
     themed = page_themes(snapshots, site, theme_count)
     declared = F.max(F.when(F.col("program").isNotNull(), F.col("count")).otherwise(0))
@@ -96,7 +99,9 @@ def content_topics(snapshots: DataFrame, hits: DataFrame, site: Site, theme_coun
         F.sum("count").alias("pages"),
         leading("program", "count").alias("main_program"),
         (declared / F.sum("count")).alias("main_program_share"),
+        F.sum(F.when(F.col("program").isNull(), F.col("count"))).alias("undeclared_pages"),
     )
     visits = Lookup.of(themed.select("page_url", "theme")).attach(hits.select("*", page_url()), "page_url")
     measured = [metrics.page_views(), metrics.total_users(), metrics.engagement_seconds(), metrics.conversions(site)]
-    return _telling_words(themed).join(programs, "theme").join(report(visits, ["theme"], measured), "theme", "left").fillna(0)
+    traffic = report(visits, ["theme"], measured)
+    return _telling_words(themed).join(programs, "theme").join(traffic, "theme", "left").fillna(0)

@@ -8,7 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.attribution import corrected_channel, corrected_medium, corrected_source
+from pagetide.functions.attribution import SESSION, corrected_channel, corrected_medium, corrected_source
 from pagetide.functions.events import hit_order
 from pagetide.functions.times import midnight
 from pagetide.functions.titles import stripped_title
@@ -20,7 +20,7 @@ from pagetide.sources import scratch
 
 FEATURE_BUCKETS = 1 << 16
 
-_FIRST_HIT = ("device", "country", "page_title", "full_page_url", "page_referrer", "session_source", "session_medium", "session_channel")
+_FIRST_HIT = ("device", "country", "page_title", "full_page_url", "page_referrer", *SESSION)
 
 
 def _signals(site: Site) -> dict[str, Column]:
@@ -48,7 +48,9 @@ def conversion_propensity(hits: DataFrame, site: Site, score_from: date) -> Data
             "session_id", "converted", "started_ts", *(value.alias(name) for name, value in signals.items())
         )
     )
-    featured = FeatureHasher(inputCols=list(signals), outputCol="features", numFeatures=FEATURE_BUCKETS).transform(sessions)
+    hasher = FeatureHasher(inputCols=list(signals), outputCol="features", numFeatures=FEATURE_BUCKETS)
+    featured = hasher.transform(sessions)
     is_past = F.col("started_ts") < midnight(score_from)
     training = featured.where(is_past).withColumn("label", F.col("converted").cast("double"))
-    return with_probability(featured.where(~is_past), training, penalty=20).select("session_id", "converted", "probability")
+    scored = with_probability(featured.where(~is_past), training, penalty=20)
+    return scored.select("session_id", "converted", "probability")

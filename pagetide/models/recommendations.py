@@ -28,8 +28,8 @@ def _neighbours(views: DataFrame, pages: Lookup, site: Site) -> Lookup:
     """Each page's most common onward pages, with the `pull` of each: the moves there per reader of the page."""
     moves = page_moves(views, site).where("from_page != to_page").groupBy("from_page", "to_page").count()
     common = top_per_group(moves, ["from_page"], [F.desc("count"), "to_page"], NEIGHBOURS)
-    sources = pages.select(F.col("page_title").alias("from_page"), "page", "readers")
-    targets = pages.select(F.col("page_title").alias("to_page"), F.col("page").alias("onward"))
+    sources = pages.select("page", "readers", from_page="page_title")
+    targets = pages.select(to_page="page_title", onward="page")
     numbered = targets.attach(sources.attach(common, "from_page"), "to_page")
     pull = _SCALE * F.col("count") / (F.col("readers") + SHRINKAGE)
     return Lookup.of(numbered.select("page", "onward", pull.alias("pull")))

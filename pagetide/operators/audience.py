@@ -6,7 +6,7 @@ reduced to one row per user and day or week first; a window over one user is thu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.attribution import corrected_channel
@@ -59,9 +59,15 @@ def sitewide_metrics(hits: DataFrame, site: Site) -> DataFrame:
     dated, keys = hits.where(is_dated()), ["period", "period_start"]
 
     def by_period(daily: DataFrame) -> DataFrame:
-        return daily.select("*", periods(day=F.col("event_date"), week=week_start(), month=F.trunc("event_date", "month")))
-
-    additive = [metrics.page_views(), metrics.engaged_views(site), metrics.engagement_seconds(), metrics.conversions(site)]
+        spans = periods(day=F.col("event_date"), week=week_start(), month=F.trunc("event_date", "month"))
+        return daily.select("*", spans)
+
+    additive = [
+        metrics.page_views(),
+        metrics.engaged_views(site),
+        metrics.engagement_seconds(),
+        metrics.conversions(site),
+    ]
     session_days = dated.select("event_date", "session_id").distinct()
     is_first_day = F.col("event_date") == F.min("event_date").over(Window.partitionBy("user_id"))
     user_days = _of_known_users(hits).select("event_date", "user_id").distinct().withColumn("is_new", is_first_day)
@@ -93,7 +99,7 @@ def geography_rollup(hits: DataFrame) -> DataFrame:
     by_user = report(views, [*place, "user_id"], [metrics.page_views()])
     level = F.when(F.grouping("country") == 1, "world").when(F.grouping("region") == 1, "country").otherwise("region")
     levels = by_user.groupingSets([place, place[:2], place[:1]], *place).agg(
-        level.alias("geo_level"), F.sum("page_views").alias("page_views"), F.count_distinct("user_id").alias("total_users")
+        level.alias("geo_level"), F.sum("page_views").alias("page_views"), metrics.total_users().aggregate()
     )
     siblings = Window.partitionBy("month", "geo_level", F.when(F.col("geo_level") == "region", F.col("country")))
     share = (F.col("page_views") / F.sum("page_views").over(siblings)).alias("view_share")
@@ -108,7 +114,7 @@ def retention_cohorts(hits: DataFrame) -> DataFrame:
         .groupBy("user_id", week_start())
         .agg(opening_hit.alias("opening"))
         .withColumn("first", F.min("opening").over(Window.partitionBy("user_id")))
-        .select("week_start", F.trunc("first.event_date", "week").alias("cohort_week"), F.col("first.channel").alias("first_channel"))
+        .withColumns({"cohort_week": week_start("first.event_date"), "first_channel": F.col("first.channel")})
     )
     cohort = ["cohort_week", "first_channel"]
     weeks_later = (F.datediff("week_start", "cohort_week") / 7).cast("int").alias("weeks_later")

@@ -1,8 +1,8 @@
 """Finds the pages that are read in the same sessions, exactly, however long some sessions are.
 
-Short sessions are paired up directly, which costs a bounded number of rows per page read. Long sessions, which
-could span the whole site, are never paired up. Instead, pages are put in classes by the long sessions they occur in.
-What two pages share through long sessions then depends only on their classes, so of each class only the few pages
+The pages of a short session are paired directly, which costs a bounded number of rows per page read. Those of a long
+session, which could span the whole site, are not. Instead, pages are put in classes by the long sessions they occur
+in. What two pages share through long sessions then depends only on their classes, so of each class only the few pages
 with the smallest audience can be anybody's best match on that ground alone.
 """
 
@@ -19,19 +19,19 @@ from pagetide.operators.reports import sum_by
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
-SHORT_SESSION_PAGES = 200
+SHORT_SESSION_PAGES = 128
 
 
 def _shared_in_short_sessions(reads: DataFrame) -> DataFrame:
-    """The sessions that `page` and `other` share, in both directions."""
+    """How many of the sessions `page` and `other` have `shared`, in both directions."""
     return (
         reads.groupBy("session_id")
         .agg(F.sort_array(F.collect_list("page")).alias("pages"))
         .select("pages", F.posexplode("pages").alias("at", "page"))
         .select("page", F.explode(F.slice("pages", 1, F.col("at"))).alias("other"))
         .groupBy("page", "other")
-        .agg(F.count("*").alias("shared_sessions"))
-        .select(F.stack(F.lit(2), "page", "other", "other", "page").alias("page", "other"), "shared_sessions")
+        .agg(F.count("*").alias("shared"))
+        .select(F.stack(F.lit(2), "page", "other", "other", "page").alias("page", "other"), "shared")
     )
 
 
@@ -42,41 +42,56 @@ def _classify(long_reads: DataFrame) -> DataFrame:
     return long_reads.groupBy("page", "page_title", "audience").agg(fingerprint.alias("class"))
 
 
-def _class_leaders_as_candidates(members: DataFrame, class_sessions: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Pair every page with the leaders of each class that it may share `min_shared` long sessions with.
+def _meeting_classes(class_sessions: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs of a `class` and an `other_class` that may share `min_shared` long sessions.
 
     Classes that share that many also share one outside their own `min_shared - 1` longest, so those are left out.
     """
     longest = top_per_group(class_sessions, ["class"], [F.desc("length"), "session_id"], min_shared - 1)
     rest = scratch.save(class_sessions.join(longest, ["class", "session_id"], "left_anti").drop("length"))
-    meeting = salted_join(rest, rest.withColumnRenamed("class", "other_class"), ["session_id"]).drop("session_id").distinct()
+    met = salted_join(rest, rest.withColumnRenamed("class", "other_class"), ["session_id"])
+    return met.drop("session_id").distinct()
+
+
+def _candidates_by_class(members: DataFrame, meeting: DataFrame, count: int) -> DataFrame:
+    """Every page paired with the leaders of each class that its own meets."""
     # One leader more than is asked for, since a page is no match for itself.
     leaders = top_per_group(members, ["class"], ["audience", "page_title"], count + 1)
-    offered = meeting.join(leaders.select(F.col("class").alias("other_class"), F.col("page").alias("other")), "other_class")
+    offered = meeting.join(leaders.select("class", "page").toDF("other_class", "other"), "other_class")
     paired = Lookup.of(offered.select("class", "other")).attach(members.select("page", "class"), "class")
-    return paired.where("page != other").select("page", "other", F.lit(0).alias("shared_sessions"))
+    return paired.where("page != other").select("page", "other", F.lit(0).alias("shared"))
 
 
-def _with_long_sessions(short_pairs: DataFrame, long_reads: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Add the pairs that could make a top list by long sessions alone, and count long sessions into every pair."""
-    members = Lookup.of(_classify(long_reads))
-    classes = members.select("page", "class")
-    class_sessions = Lookup.of(classes.attach(long_reads, "page").select("class", "session_id", "length").distinct())
-    candidates = stack([short_pairs, _class_leaders_as_candidates(members.rows, class_sessions.rows, count, min_shared)])
-
-    pairs = classes.attach(sum_by(candidates, ["page", "other"], "shared_sessions"), "page", how="left")
-    pairs = classes.select(F.col("page").alias("other"), F.col("class").alias("other_class")).attach(pairs, "other", how="left")
+def _add_long_sessions(pairs: DataFrame, members: Lookup, class_sessions: Lookup) -> DataFrame:
+    """Add to what each pair has `shared` the long sessions that the classes of its pages have in common."""
+    pairs = members.select("page", "class").attach(pairs, "page", how="left")
+    pairs = members.select(other="page", other_class="class").attach(pairs, "other", how="left")
     # Classes sort by their number of sessions, so the sessions of the smaller one are looked up in the larger.
     ordered = F.sort_array(F.array("class", "other_class"))
-    pairs = scratch.save(pairs.select("page", "other", "shared_sessions", ordered[0].alias("smaller"), ordered[1].alias("larger")))
-
-    def sessions_of(column: str) -> Lookup:
-        return class_sessions.select(F.col("class").alias(column), "session_id")
+    pairs = scratch.save(pairs.withColumns({"smaller": ordered[0], "larger": ordered[1]}).drop("class", "other_class"))
 
-    probes = sessions_of("smaller").attach(pairs.select("smaller", "larger").distinct(), "smaller")
-    overlaps = sessions_of("larger").restrict(probes, "larger", "session_id").groupBy("smaller", "larger").count()
+    smaller, larger = (class_sessions.select("session_id", **{side: "class"}) for side in ("smaller", "larger"))
+    probes = smaller.attach(pairs.select("smaller", "larger").distinct(), "smaller")
+    overlaps = larger.restrict(probes, "larger", "session_id").groupBy("smaller", "larger").count()
     counted = Lookup.of(overlaps).attach(pairs, "smaller", "larger", how="left")
-    return counted.select("page", "other", (F.col("shared_sessions") + F.coalesce("count", F.lit(0))).alias("shared_sessions"))
+    return counted.select("page", "other", (F.col("shared") + F.zeroifnull("count")).alias("shared"))
+
+
+def _shared_sessions(reads: DataFrame, count: int, min_shared: int, short_session_pages: int) -> DataFrame:
+    """The exact number of sessions `shared` by every pair of pages that can make a list of the best `count`."""
+    lengths = reads.groupBy("session_id").agg(F.count("*").alias("length"))
+    long_sessions = Lookup.of(lengths.where(F.col("length") > short_session_pages))
+    short_pairs = _shared_in_short_sessions(long_sessions.attach(reads, "session_id", how="left_anti"))
+    if not long_sessions.size_bytes:
+        return short_pairs
+
+    long_reads = scratch.save(long_sessions.attach(reads, "session_id"))
+    members = Lookup.of(_classify(long_reads))
+    classified = members.select("page", "class").attach(long_reads, "page")
+    class_sessions = Lookup.of(classified.select("class", "session_id", "length").distinct())
+    long_only = _candidates_by_class(members.rows, _meeting_classes(class_sessions.rows, min_shared), count)
+    candidates = sum_by(stack([short_pairs, long_only]), ["page", "other"], "shared")
+    return _add_long_sessions(candidates, members, class_sessions)
 
 
 def related_pages(
@@ -89,22 +104,14 @@ def related_pages(
     """
     viewed = hits.where(is_view() & is_content_page(site) & F.col("session_id").isNotNull())
     titles_read = scratch.save(viewed.select("session_id", stripped_title(site)).distinct())
-    audiences = titles_read.groupBy("page_title").agg(F.count("*").alias("audience")).where(F.col("audience") >= min_shared)
-    pages = Lookup.of(audiences.withColumn("page", F.monotonically_increasing_id()))
-    reads = pages.attach(titles_read, "page_title")
-    lengths = reads.groupBy("session_id").agg(F.count("*").alias("length"))
-    long_sessions = Lookup.of(lengths.where(F.col("length") > short_session_pages))
-
-    pairs = _shared_in_short_sessions(long_sessions.attach(reads, "session_id", how="left_anti"))
-    if long_sessions.size_bytes:
-        pairs = _with_long_sessions(pairs, scratch.save(long_sessions.attach(reads, "session_id")), count, min_shared)
-
-    others = pages.select(
-        F.col("page").alias("other"), F.col("page_title").alias("related_title"), F.col("audience").alias("other_audience")
-    )
-    shared = F.col("shared_sessions")
-    scored = others.attach(pages.attach(pairs.where(shared >= min_shared), "page"), "other").withColumn(
-        "similarity", shared / (F.col("audience") + F.col("other_audience") - shared)
-    )
+    audiences = titles_read.groupBy("page_title").agg(F.count("*").alias("audience"))
+    numbered = audiences.where(F.col("audience") >= min_shared).withColumn("page", F.monotonically_increasing_id())
+    pages = Lookup.of(numbered)
+    others = pages.select(other="page", related_title="page_title", other_audience="audience")
+
+    shared = F.col("shared")
+    pairs = _shared_sessions(pages.attach(titles_read, "page_title"), count, min_shared, short_session_pages)
+    described = others.attach(pages.attach(pairs.where(shared >= min_shared), "page"), "other")
+    scored = described.withColumn("similarity", shared / (F.col("audience") + F.col("other_audience") - shared))
     best = top_per_group(scored, ["page_title"], [F.desc("similarity"), shared.desc(), "related_title"], count)
-    return best.select("page_title", "position", "related_title", "shared_sessions", "similarity")
+    return best.select("page_title", "position", "related_title", shared.alias("shared_sessions"), "similarity")

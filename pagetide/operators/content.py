@@ -41,7 +41,8 @@ def _views_over(first_day: int, last_day: int) -> Column:
 def _with_progress(views: DataFrame, order: str) -> DataFrame:
     """Add a page's views `so_far` along `order`, and its `total`."""
     page = Window.partitionBy("page_title")
-    return views.withColumns({"so_far": F.sum("page_views").over(page.orderBy(order)), "total": F.sum("page_views").over(page)})
+    summed = F.sum("page_views")
+    return views.withColumns({"so_far": summed.over(page.orderBy(order)), "total": summed.over(page)})
 
 
 def _reaching(tenths: int, order: str) -> Column:
@@ -106,8 +107,8 @@ def content_lifetime(hits: DataFrame, site: Site) -> DataFrame:
 
 def media_coverage_lift(hits: DataFrame, outlets: DataFrame, site: Site) -> DataFrame:
     """A page's views in the week before and the week from its biggest day of media referrals."""
-    listed = Lookup.of(outlets.select("session_source", F.lit(True).alias("listed")).distinct())
-    views = listed.attach(_titled_views(hits), "session_source", how="left")
+    sources = Lookup.of(outlets.select("session_source").distinct())
+    views = sources.flag(_titled_views(hits), "session_source", "listed")
     outlet = F.when(F.col("listed") & (F.col("session_medium") == REFERRAL), F.col("session_source")).alias("outlet")
     daily = report(views, [stripped_title(site), "event_date", outlet], [metrics.page_views()]).groupBy(*PAGE_DAY).agg(
         F.sum("page_views").alias("page_views"),
@@ -133,7 +134,8 @@ def weekly_top_pages(hits: DataFrame, site: Site, count: int = 10) -> DataFrame:
     """
     chart, entry = ["week_start", "channel"], ["week_start", "channel", "page_title"]
     views = hits.where(is_view() & is_dated() & is_content_page(site))
-    weekly = scratch.save(report(views, [week_start(), corrected_channel(), stripped_title(site)], [metrics.page_views()]))
+    dimensions = [week_start(), corrected_channel(), stripped_title(site)]
+    weekly = scratch.save(report(views, dimensions, [metrics.page_views()]))
     leaders = Lookup.of(top_per_group(weekly, chart, [F.desc("page_views"), "page_title"], count))
 
     week_before = weekly.withColumn("week_start", F.date_add("week_start", WEEK_DAYS))

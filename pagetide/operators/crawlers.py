@@ -21,7 +21,7 @@ class CrawlerSigns:
     """What tells a crawler from a keen reader.
 
     Attributes:
-        min_views: Fewer views than this are too few to judge a session or user by.
+        min_views: A session or user with fewer views than this is never flagged.
         max_seconds_per_view: Engagement per view below which nobody is reading.
         max_seconds_between_views: Mean time from view to view below which a session moves too fast for a person.
         min_flagged_share: Share of a user's views in flagged sessions from which the user is flagged too.
@@ -34,31 +34,27 @@ class CrawlerSigns:
 
 
 class CrawlerAudit:
-    """Judges all sessions and users once. A hit counts as automated if its session or its user is flagged."""
+    """Assesses all sessions and users once. A hit counts as automated if its session or its user is flagged."""
 
     def __init__(self, hits: DataFrame, site: Site, signs: CrawlerSigns = CrawlerSigns()):
         self._signs = signs
         seconds = F.greatest("engagement_seconds", F.lit(0)).cast("double").alias("seconds")
         activity = scratch.save(
-            each_once(hits, "session_id", "user_id", stripped_title(site), "event_ts", is_view().alias("is_view"), seconds)
+            each_once(hits, "session_id", "user_id", stripped_title(site), "event_ts", "event_name", seconds)
             .groupBy("session_id", "user_id", "page_title")
             .agg(
-                F.count_if("is_view").alias("views"),
+                F.count_if(is_view()).alias("views"),
                 F.sum("seconds").alias("seconds"),
                 F.min("event_ts").alias("first_ts"),
                 F.max("event_ts").alias("last_ts"),
             )
         )
-        self._sessions = Lookup.of(self._judge_sessions(activity))
-        activity = self._marked(activity, self._sessions, "session_id", "in_flagged_session")
-        self._users = Lookup.of(self._judge_users(activity))
-        self._activity = self._marked(activity, self._users, "user_id", "of_flagged_user")
+        self._sessions = Lookup.of(self._assess_sessions(activity))
+        activity = self._sessions.flag(activity, "session_id", "in_flagged_session")
+        self._users = Lookup.of(self._assess_users(activity))
+        self._activity = self._users.flag(activity, "user_id", "of_flagged_user")
 
-    @staticmethod
-    def _marked(activity: DataFrame, flagged: Lookup, key: str, flag: str) -> DataFrame:
-        return flagged.select(key, F.lit(True).alias(flag)).attach(activity, key, how="left").fillna(False, [flag])
-
-    def _judge(self, activity: DataFrame, key: str, other_reason: Column) -> DataFrame:
+    def _assess(self, activity: DataFrame, key: str, other_reason: Column) -> DataFrame:
         views, seconds_per_view = F.sum("views"), F.try_divide(F.sum("seconds"), F.sum("views"))
         reason = F.when(seconds_per_view < self._signs.max_seconds_per_view, "no_engagement").otherwise(other_reason)
         return (
@@ -68,13 +64,13 @@ class CrawlerAudit:
             .where(F.col("reason").isNotNull() & (F.col("page_views") >= self._signs.min_views))
         )
 
-    def _judge_sessions(self, activity: DataFrame) -> DataFrame:
+    def _assess_sessions(self, activity: DataFrame) -> DataFrame:
         pace = F.try_divide(seconds_between(F.min("first_ts"), F.max("last_ts")), F.sum("views") - 1)
-        return self._judge(activity, "session_id", F.when(pace < self._signs.max_seconds_between_views, "too_fast"))
+        return self._assess(activity, "session_id", F.when(pace < self._signs.max_seconds_between_views, "too_fast"))
 
-    def _judge_users(self, activity: DataFrame) -> DataFrame:
+    def _assess_users(self, activity: DataFrame) -> DataFrame:
         share = F.try_divide(F.sum(F.when(F.col("in_flagged_session"), F.col("views"))), F.sum("views"))
-        return self._judge(activity, "user_id", F.when(share >= self._signs.min_flagged_share, "flagged_sessions"))
+        return self._assess(activity, "user_id", F.when(share >= self._signs.min_flagged_share, "flagged_sessions"))
 
     def sessions(self) -> DataFrame:
         """The flagged sessions, each with its reason, views and engagement per view."""

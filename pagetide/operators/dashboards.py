@@ -27,10 +27,12 @@ def channel_dashboard(dimension: DataFrame, traffic_all: DataFrame) -> DataFrame
         *(_sum_of(measure).alias(measure) for measure in MEASURE_TYPES),
         _sum_of("sessions", "page_views").alias("page_views"),
     )
-    types = dimension.select("page_id", F.when(F.col("page_type") != "", F.col("page_type")).otherwise("Other").alias("type"))
+    shown_type = F.when(F.col("page_type") != "", F.col("page_type")).otherwise("Other")
+    types = dimension.select("page_id", shown_type.alias("type"))
     keys = ["year_month", F.coalesce("type", F.lit("Unknown")).alias("page_type"), "channel"]
     totals = sum_by(by_page.join(types, "page_id", "left"), keys, *MEASURE_TYPES, "page_views")
-    return totals.withColumn("conversion_rate", F.try_divide(F.col("downloads") + F.col("form_submissions"), "sessions"))
+    conversions = F.col("downloads") + F.col("form_submissions")
+    return totals.withColumn("conversion_rate", F.try_divide(conversions, "sessions"))
 
 
 def _total_and_leader(fact: DataFrame, measure: str, label: str, total: str, leader: str) -> DataFrame:
@@ -43,11 +45,14 @@ def page_scorecard(dimension: DataFrame, facts: Mapping[str, DataFrame]) -> Data
     summaries = [
         facts["traffic_all"].groupBy("page_id").agg(*(_sum_of(name).alias(name) for name in ("sessions", "downloads"))),
         _total_and_leader(facts["traffic_social"], "sessions", "source", "social_sessions", "top_social_source"),
-        _total_and_leader(facts["traffic_geography"], "region_page_views", "country", "region_page_views", "top_country"),
+        _total_and_leader(
+            facts["traffic_geography"], "region_page_views", "country", "region_page_views", "top_country"
+        ),
         _total_and_leader(facts["referrals_media"], "sessions", "media", "media_sessions", "top_media"),
     ]
     card = dimension.select("page_id", "page_title")
     for summary in summaries:
         card = card.join(summary, "page_id", "left")
     totals = ["sessions", "downloads", "social_sessions", "region_page_views", "media_sessions"]
-    return card.fillna(0, totals).select("page_id", "page_title", *totals, "top_social_source", "top_country", "top_media")
+    leaders = ["top_social_source", "top_country", "top_media"]
+    return card.fillna(0, totals).select("page_id", "page_title", *totals, *leaders)

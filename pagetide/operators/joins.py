@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from pagetide.sources import scratch
 
@@ -34,10 +34,11 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each key's left rows over `SALTS` tasks.
 
-    The salt is a hash of the row and not a random number, so a retried task sends every row the same way.
+    The salt comes from the row and its partition, which also separates identical rows. Unlike a random number,
+    it is the same when a lost task is run again.
     """
-    spread = ["event_id"] if "event_id" in left.columns else left.columns
-    left = left.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
+    identity = ["event_id"] if "event_id" in left.columns else left.columns
+    left = left.withColumn("_salt", F.pmod(F.hash(*identity, F.spark_partition_id()), F.lit(SALTS)))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return _join(left, right, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
@@ -46,6 +47,12 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
     return join_matching_nulls(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
 
 
+def _bytes_of(field: StructField) -> Column:
+    """Aggregate: an upper estimate of the memory that a column takes, uncompressed."""
+    text = F.sum(F.octet_length(field.name)) if isinstance(field.dataType, StringType) else F.lit(0)
+    return (F.count("*") * _FIELD_BYTES + F.zeroifnull(text)).alias(field.name)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A flat table of measured size that is joined to far larger ones.
@@ -54,18 +61,24 @@ class Lookup:
     """
 
     rows: DataFrame
-    size_bytes: int
+    column_bytes: Mapping[str, int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        """Compute `rows` once, measuring them on the way."""
-        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-        row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0).cast("long"))
-        return cls(*scratch.save_and_measure(rows, F.sum(row_bytes + _FIELD_BYTES * len(rows.columns))))
+        """Compute `rows` once, and measure them."""
+        saved = scratch.save(rows)
+        return cls(saved, saved.agg(*map(_bytes_of, saved.schema)).first().asDict())
 
-    def select(self, *columns: Column | str) -> Lookup:
-        """The lookup with fewer or renamed columns, for which the measured size still holds."""
-        return replace(self, rows=self.rows.select(*columns))
+    @property
+    def size_bytes(self) -> int:
+        """The measured size, which is 0 without rows."""
+        return sum(self.column_bytes.values())
+
+    def select(self, *columns: str, **renamed: str) -> Lookup:
+        """The lookup with only some columns. `new="old"` keeps a column under another name."""
+        sources = {**dict(zip(columns, columns)), **renamed}
+        rows = self.rows.select(*sources.values()).toDF(*sources)
+        return Lookup(rows, {name: self.column_bytes[source] for name, source in sources.items()})
 
     def attach(self, large: DataFrame, *keys: str, how: str = "inner", match_nulls: bool = False) -> DataFrame:
         """`large` joined with the lookup's rows."""
@@ -76,3 +89,9 @@ class Lookup:
     def restrict(self, large: DataFrame, *keys: str) -> DataFrame:
         """The rows of `large` whose keys the lookup holds. A null key matches nothing."""
         return self.select(*keys).attach(large, *keys, how="left_semi")
+
+    def flag(self, large: DataFrame, key: str, name: str) -> DataFrame:
+        """`large` with a column `name` that says whether the lookup holds the row's key, which must be unique in it."""
+        keys = self.select(key)
+        marked = replace(keys, rows=keys.rows.withColumn(name, F.lit(True)))
+        return marked.attach(large, key, how="left").fillna(False, [name])

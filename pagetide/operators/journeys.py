@@ -42,23 +42,20 @@ def _user_sessions(hits: DataFrame, site: Site) -> DataFrame:
 
 
 def _number_touches(sessions: DataFrame, conversions: DataFrame, lookback: timedelta) -> tuple[DataFrame, DataFrame]:
-    """Give each user's sessions a `number` in time order, and each conversion the numbers of its `first` and `last` touch.
+    """Give each user's sessions a `number` in time order, and each conversion those of its `first` and `last` touch.
 
-    Both ends of a conversion's lookback are put on the user's timeline, where a running count of sessions reads them off.
+    Both ends of a conversion's lookback go on the user's timeline, where a running count of sessions reads them off.
     """
     opens, starts, closes = range(3)
     at, kind = F.col("at"), F.col("kind")
-    timeline = stack(
-        [
-            sessions.select("user_id", "session_id", "channel", F.col("started_ts").alias("at"), F.lit(starts).alias("kind")),
-            conversions.withColumns({"at": F.col("event_ts") - interval(lookback), "kind": F.lit(opens)}),
-            conversions.withColumns({"at": F.col("event_ts"), "kind": F.lit(closes)}),
-        ]
-    )
+    entries = [
+        conversions.withColumns({"at": F.col("event_ts") - interval(lookback), "kind": F.lit(opens)}),
+        sessions.withColumnRenamed("started_ts", "at").withColumn("kind", F.lit(starts)).drop("converted"),
+        conversions.withColumns({"at": F.col("event_ts"), "kind": F.lit(closes)}),
+    ]
+    timeline, order = scratch.save(stack(entries)), [at, kind, "session_id"]
     totals = {"number": (kind == starts).cast("long")}
-    counted = scratch.save(
-        with_running_totals(scratch.save(timeline), "user_id", time_slot(at, HISTORY_SLOT), [at, kind, "session_id"], totals)
-    )
+    counted = scratch.save(with_running_totals(timeline, "user_id", time_slot(at, HISTORY_SLOT), order, totals))
     spans = counted.where(kind != starts).groupBy(*conversions.columns).agg(
         (F.min("number") + 1).alias("first"), F.max("number").alias("last")
     )
@@ -128,7 +125,8 @@ def _journey_steps(hits: DataFrame, site: Site) -> DataFrame:
     sessions = scratch.save(_user_sessions(hits, site).fillna(UNASSIGNED, ["channel"]))
     slot, order = time_slot(F.col("started_ts"), HISTORY_SLOT), ["started_ts", "session_id"]
     converted = F.col("converted").cast("long")
-    journeys = with_running_totals(sessions, "user_id", slot, order, {"so_far": converted}).where(F.col("so_far") == converted)
+    counted = with_running_totals(sessions, "user_id", slot, order, {"conversions_so_far": converted})
+    journeys = counted.where(F.col("conversions_so_far") == converted)
     steps = with_next(journeys, "user_id", slot, order, "channel")
     return steps.select("user_id", "channel", F.col("next.channel").alias("to"), "converted")
 
@@ -172,4 +170,5 @@ def markov_channel_attribution(hits: DataFrame, site: Site) -> DataFrame:
         return channels.withColumns(dict.fromkeys(["removal_effect", "credited_users"], F.lit(None).cast("double")))
     effects = _removal_effects(moves)
     effect = F.create_map(*(F.lit(value) for pair in effects.items() for value in pair))[F.col("channel")]
-    return channels.withColumns({"removal_effect": effect, "credited_users": effect * (successes / sum(effects.values()))})
+    credited = effect * (successes / sum(effects.values()))
+    return channels.withColumns({"removal_effect": effect, "credited_users": credited})

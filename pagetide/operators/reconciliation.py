@@ -49,10 +49,10 @@ def traffic_coverage(hits: DataFrame, snapshots: DataFrame, site: Site) -> DataF
     views = scratch.save(report(hits.where(is_view() & is_dated()), ["event_date", *page], [metrics.page_views()]))
     seeds = pages.page_seeds(pages.keep_eligible(sum_by(views, page, "page_views"), site), site)
     described = Lookup.of(pages.describe_pages(seeds, snapshots, site))
-    eligible = described.select(F.col("raw_title").alias("page_title"), "page_url", "fetched")
-    catalogued = Lookup.of(described.rows.select("page_title", F.lit(True).alias("catalogued")).distinct())
+    eligible = described.select("page_url", "fetched", page_title="raw_title")
+    catalogued = Lookup.of(described.rows.select("page_title").distinct())
 
-    judged = catalogued.attach(views.select("*", urls.page_url()), "page_title", how="left")
+    judged = catalogued.flag(views.select("*", urls.page_url()), "page_title", "catalogued")
     judged = eligible.attach(judged, "page_title", "page_url", how="left")
     outcome = (
         F.when(F.col("catalogued"), "reported")
@@ -64,7 +64,8 @@ def traffic_coverage(hits: DataFrame, snapshots: DataFrame, site: Site) -> DataF
         .otherwise("title_differs")
     )
     daily = sum_by(judged, ["event_date", outcome.alias("outcome")], "page_views")
-    return daily.withColumn("view_share", F.col("page_views") / F.sum("page_views").over(Window.partitionBy("event_date")))
+    of_the_day = F.sum("page_views").over(Window.partitionBy("event_date"))
+    return daily.withColumn("view_share", F.col("page_views") / of_the_day)
 
 
 def title_mismatches(hits: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def title_mismatches(hits: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def referral_categories(hits: DataFrame, outlets: DataFrame, site: Site) -> DataFrame:
-    """Daily views by the kind of referrer: `none`, `own`, `social`, `email`, `media` with its type, `search`, `other`."""
+    """Daily views by kind of referrer: `none`, `own`, `social`, `email`, `media` with its type, `search` or `other`."""
     media_hosts = outlets.groupBy(folded(F.col("session_source")).alias("host")).agg(
         F.min(F.nullif(F.col("media_type"), F.lit(""))).alias("listed_type"), F.lit(True).alias("listed")
     )
@@ -109,7 +110,7 @@ def referral_categories(hits: DataFrame, outlets: DataFrame, site: Site) -> Data
 
 
 def unlisted_referrers(hits: DataFrame, outlets: DataFrame, site: Site) -> DataFrame:
-    """Referring sources that the outlet list lacks. `nearly_listed` ones differ from a listed source only in case or spaces."""
+    """Referring sources that the outlet list lacks. A `nearly_listed` one is there but for case or outer spaces."""
     source = F.col("session_source")
     referred = hits.where(
         is_dated() & (F.col("session_medium") == REFERRAL) & (corrected_medium() == REFERRAL) & (source != site.host)

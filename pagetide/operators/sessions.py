@@ -78,7 +78,8 @@ def signup_funnel(hits: DataFrame, site: Site) -> DataFrame:
     last_submit = F.max(F.when(is_named(site.form_goal), hit_order())).alias("last_submit")
 
     # A session completes the funnel if any start lies between its first view and its last submission.
-    spans = _in_sessions(hits).where(is_view() | is_named(site.form_goal)).groupBy("session_id").agg(first_view, last_submit)
+    ends = _in_sessions(hits).where(is_view() | is_named(site.form_goal))
+    spans = ends.groupBy("session_id").agg(first_view, last_submit)
     starts = _in_sessions(hits).where(is_named(FORM_START)).select("session_id", "event_ts", "event_id").distinct()
     completed = (
         salted_join(starts, spans.where(F.col("first_view") < F.col("last_submit")), ["session_id"])

@@ -32,15 +32,16 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     def parents(links: DataFrame) -> DataFrame:
         return scratch.save(links.groupBy("high").agg(F.min("low").alias("parent")))
 
+    high, low = F.col("high"), F.col("low")
+    to_parent = low == F.col("parent")
     edges, moved = scratch.save_and_measure(edges, F.count("*"))
     while moved:
         lifted = edges.join(parents(edges).withColumnRenamed("high", "low"), "low", "left").select(
             "high", F.coalesce("parent", "low").alias("low"), F.col("parent").isNotNull().alias("moved")
         )
-        to_parent = F.col("low") == F.col("parent")
         merged = (
             lifted.join(parents(lifted), "high")
-            .groupBy(F.when(to_parent, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("parent").alias("low"))
+            .groupBy(F.when(to_parent, high).otherwise(low).alias("high"), F.col("parent").alias("low"))
             .agg(F.bool_or(F.col("moved") | ~to_parent).alias("moved"))
         )
         edges, moved = scratch.save_and_measure(merged, F.count_if("moved"))
@@ -62,7 +63,8 @@ def page_identity_groups(hits: DataFrame, site: Site) -> DataFrame:
     titles = stack([links.drop("url"), owned]).groupBy("page_title").agg(
         F.count("urls").alias("urls"), F.sum("page_views").alias("page_views")
     )
-    members = scratch.save(titles.join(roots, "page_title", "left").withColumn("group_title", F.coalesce("low", "page_title")))
+    group_title = F.coalesce("low", "page_title")
+    members = scratch.save(titles.join(roots, "page_title", "left").withColumn("group_title", group_title))
     groups = members.groupBy("group_title").agg(
         F.count("*").alias("group_titles"), F.sum("urls").alias("group_urls"), F.sum("page_views").alias("group_views")
     )
@@ -70,7 +72,7 @@ def page_identity_groups(hits: DataFrame, site: Site) -> DataFrame:
 
 
 def resolve_redirects(snapshots: DataFrame) -> DataFrame:
-    """Where each stored URL's redirects end, after how many hops, and the `outcome`: `page`, `failed`, `missing` or `loop`.
+    """Where each stored URL's redirects end, after how many hops, and how: as `page`, `failed`, `missing` or `loop`.
 
     Every iteration jumps to where the current target has got to, doubling the distance covered. Once an iteration
     settles nothing, all that is left runs in circles.
@@ -100,6 +102,13 @@ def resolve_redirects(snapshots: DataFrame) -> DataFrame:
     return stack([*settled, latest.where(outcome.isNotNull()), loops]).withColumn("hops", F.col("hops").cast("int"))
 
 
+def with_final_urls(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """`pages` with each `page_url` whose redirects lead to a stored page replaced by that page's."""
+    reached = resolve_redirects(snapshots).where(F.col("outcome") == "page").select("page_url", "final_url")
+    followed = pages.join(reached, "page_url", "left").withColumn("page_url", F.coalesce("final_url", "page_url"))
+    return followed.select(*pages.columns)
+
+
 def page_rank(links: DataFrame, nodes: DataFrame, node_count: int, iterations: int) -> DataFrame:
     """Add `link_rank` to `nodes`, which are keyed by `node`. `links` lead from `source` to `target` with a `share`.
 
@@ -114,7 +123,8 @@ def page_rank(links: DataFrame, nodes: DataFrame, node_count: int, iterations: i
     try:
         for _ in range(iterations):
             flows = links.join(received.withColumnRenamed("node", "source"), "source", "left")
-            summed = flows.groupBy(F.col("target").alias("node")).agg((DAMPING * F.sum(rank * F.col("share"))).alias("received"))
+            inflow = (DAMPING * F.sum(rank * F.col("share"))).alias("received")
+            summed = flows.groupBy(F.col("target").alias("node")).agg(inflow)
             received, passed_on = scratch.save_and_measure(summed, F.sum("received"))
             rank = F.coalesce("received", F.lit(0.0)) + (1 - passed_on) * even_share
     finally:
@@ -127,7 +137,9 @@ def internal_link_rank(snapshots: DataFrame, iterations: int = 20) -> DataFrame:
     own_url = F.col("page_url")
     targets = F.transform(html.link_hrefs(F.col("html")), lambda href: urls.link_target(href, own_url))
     parsed = fetched(snapshots).select(
-        own_url, F.monotonically_increasing_id().alias("node"), F.array_except(targets, F.array(own_url)).alias("targets")
+        own_url,
+        F.monotonically_increasing_id().alias("node"),
+        F.array_except(targets, F.array(own_url)).alias("targets"),
     )
     pages, page_count = scratch.save_and_measure(parsed, F.count("*"))
     nodes = Lookup.of(pages.select("page_url", "node"))
@@ -136,9 +148,9 @@ def internal_link_rank(snapshots: DataFrame, iterations: int = 20) -> DataFrame:
 
     inward = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_links"))
     outward = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("out_links"))
-    shared = links.join(outward.withColumnRenamed("node", "source"), "source").withColumn("share", 1 / F.col("out_links"))
+    shares = outward.select(F.col("node").alias("source"), (1 / F.col("out_links")).alias("share"))
     return (
-        page_rank(shared.drop("out_links"), nodes.rows, page_count, iterations)
+        page_rank(links.join(shares, "source"), nodes.rows, page_count, iterations)
         .join(inward, "node", "left")
         .join(outward, "node", "left")
         .fillna(0, ["in_links", "out_links"])

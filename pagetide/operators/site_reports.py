@@ -12,6 +12,7 @@ from pagetide.functions.times import DateRange, minutes_and_seconds
 from pagetide.operators import pages, traffic
 from pagetide.operators.joins import Lookup, stack
 from pagetide.operators.reports import PAGE_DAY, sum_by
+from pagetide.operators.site_graph import with_final_urls
 from pagetide.session import concurrently
 from pagetide.settings import Site
 from pagetide.sources.dataset import Inputs
@@ -19,6 +20,14 @@ from pagetide.sources.dataset import Inputs
 _PAGE_FIGURES = ("total_users", "engagement_duration", "avg_engagement_duration", "page_type", "icon")
 
 
+def site_catalog(hits: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
+    """The pages that are eligible by `hits`, described from their snapshots, one row per title."""
+    seeds = pages.eligible_pages(hits, site)
+    if site.follow_redirects:
+        seeds = with_final_urls(seeds, snapshots)
+    return pages.page_catalog(seeds, snapshots, site)
+
+
 class SiteReports:
     """Catalogs a site's pages once and makes each report for them on request.
 
@@ -29,7 +38,7 @@ class SiteReports:
     def __init__(self, inputs: Inputs, dates: DateRange | None = None):
         hits = inputs.hits.where(is_dated() if dates is None else dates.covers())
         self.site = inputs.site
-        self.catalog = Lookup.of(pages.page_catalog(pages.eligible_pages(hits, self.site), inputs.snapshots, self.site))
+        self.catalog = Lookup.of(site_catalog(hits, inputs.snapshots, self.site))
         self.hits = self.catalog.restrict(hits, "page_title")
         self._outlets = inputs.outlets
 

@@ -23,14 +23,15 @@ OVERLAP_PRECISION = 18
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
-# Summaries of a whole table are first merged in this many groups, so that no task merges one per partition.
-MERGE_GROUPS = 64
+# A whole table is summarised in this many groups, so that no task has to merge a sketch from every partition.
+SUMMARY_GROUPS = 256
 
 
 def daily_reach_summaries(hits: DataFrame, site: Site) -> DataFrame:
     """One HyperLogLog sketch of the `users` of each page and day."""
     known = hits.dropna(subset=[*PAGE_DAY, "user_id"])
-    return known.groupBy(stripped_title(site), "event_date").agg(F.hll_sketch_agg("user_id", REACH_PRECISION).alias("users"))
+    users = F.hll_sketch_agg("user_id", REACH_PRECISION).alias("users")
+    return known.groupBy(stripped_title(site), "event_date").agg(users)
 
 
 def page_reach(summaries: DataFrame) -> DataFrame:
@@ -57,20 +58,22 @@ def engagement_quantiles(hits: DataFrame) -> DataFrame:
 def top_referrers(hits: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every referrer with at least `min_share` of the referred views, and none with less than half of that.
 
-    A frequent-items sketch of m counters errs by at most 3.5 / m of all views. It is sized to keep that below a
-    quarter of `min_share`, and estimates are cut off halfway between the two bounds.
+    The views are summarised in a fixed number of groups, each by a frequent-items sketch, and the estimates are
+    added up. With m counters a referrer is misjudged or overlooked by less than 6 / m of the views. The sketches
+    are sized to make that a quarter of `min_share`, and the list is cut off halfway between the two bounds.
     """
-    counters, most_reported = F.lit(math.ceil(16 / min_share)), F.lit(math.ceil(2 / min_share))
+    counters = F.lit(math.ceil(24 / min_share))
     views = each_once(hits.where(is_view() & (F.col("page_referrer") != "")), "page_referrer")
-    partial = views.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(
-        F.call_function("approx_top_k_accumulate", F.col("page_referrer"), counters).alias("sketch"), F.count("*").alias("views")
+    summaries = views.groupBy((F.spark_partition_id() % SUMMARY_GROUPS).alias("group")).agg(
+        F.call_function("approx_top_k", F.col("page_referrer"), counters, counters).alias("estimates"),
+        F.count("*").alias("views"),
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"), F.sum("views").alias("total_views")
-    )
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    return merged.select(F.inline(estimates).alias("page_referrer", "approx_views"), "total_views").where(
-        F.col("approx_views") >= 0.75 * min_share * F.col("total_views")
+    summaries, total = scratch.save_and_measure(summaries, F.sum("views"))
+    return (
+        summaries.select(F.inline("estimates").alias("page_referrer", "estimate"))
+        .groupBy("page_referrer")
+        .agg(F.sum("estimate").alias("approx_views"), F.lit(total).cast("long").alias("total_views"))
+        .where(F.col("approx_views") >= 0.75 * min_share * total)
     )
 
 

@@ -20,9 +20,9 @@ from pagetide.sources import scratch
 MIN_SIMILARITY = Fraction(4, 5)
 
 
-def _words(title: str, site: Site) -> Column:
-    text = F.replace(F.lower(title), F.lit(site.title_suffix.lower()), F.lit(""))
-    return F.sort_array(F.array_remove(F.array_distinct(F.split(text, " ")), "")).alias("words")
+def _words(site: Site) -> Column:
+    text = F.replace(F.lower("page_title"), F.lit(site.title_suffix.lower()), F.lit(""))
+    return F.sort_array(F.array_remove(F.array_distinct(F.split(text, " ")), ""))
 
 
 def _times(count: Column, ratio: Fraction) -> Column:
@@ -30,9 +30,16 @@ def _times(count: Column, ratio: Fraction) -> Column:
     return count * ratio.numerator / ratio.denominator
 
 
+def _sides(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those of unknown and of stored titles, with `columns` prefixed by the side's name."""
+    unknown = rows.where(~F.col("stored")).withColumnsRenamed({name: f"unknown_{name}" for name in columns})
+    stored = rows.where(F.col("stored")).withColumnsRenamed({name: f"stored_{name}" for name in columns})
+    return unknown.drop("stored"), stored.drop("stored")
+
+
 def _meeting_points(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each set and each size that a partner could have, the rare words of which it must share one."""
-    words = word_sets.select("set_id", "stored", F.explode("words").alias("word"))
+    words = word_sets.select("set", "stored", F.explode("words").alias("word"))
     frequencies = Lookup.of(words.groupBy("word").agg(F.count("*").alias("frequency")))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"]
     size, partner_size, stored = F.size("words"), F.col("partner_size"), F.col("stored")
@@ -40,11 +47,11 @@ def _meeting_points(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
     must_share = F.ceil(_times(size + partner_size, threshold / (1 + threshold)))
     return (
         frequencies.attach(words, "word")
-        .groupBy("set_id", "stored")
+        .groupBy("set", "stored")
         .agg(rarest_first.alias("words"))
         .withColumn("partner_size", F.explode(partner_sizes))
         .select(
-            "set_id",
+            "set",
             "stored",
             F.when(stored, size).otherwise(partner_size).alias("stored_size"),
             F.when(stored, partner_size).otherwise(size).alias("unknown_size"),
@@ -53,37 +60,45 @@ def _meeting_points(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def near_title_matches(hits: DataFrame, dimension: DataFrame, site: Site, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
+def _similar_sets(word_sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of `unknown_words` and `stored_words` that reach the threshold, with their `similarity`."""
+    numbered = scratch.save(word_sets.withColumn("set", F.monotonically_increasing_id()))
+    unknown_points, stored_points = _sides(scratch.save(_meeting_points(numbered, threshold)), "set")
+    met = Lookup.of(stored_points).attach(unknown_points, "word", "stored_size", "unknown_size")
+
+    unknown_sets, stored_sets = _sides(numbered, "set", "words")
+    shared = F.size(F.array_intersect("unknown_words", "stored_words"))
+    either = F.size(F.array_union("unknown_words", "stored_words"))
+    return (
+        met.select("unknown_set", "stored_set")
+        .distinct()
+        .join(unknown_sets, "unknown_set")
+        .join(stored_sets, "stored_set")
+        .where(shared >= _times(either, threshold))
+        .select("unknown_words", "stored_words", (shared / either).alias("similarity"))
+    )
+
+
+def near_title_matches(
+    hits: DataFrame, dimension: DataFrame, site: Site, threshold: Fraction = MIN_SIMILARITY
+) -> DataFrame:
     """Every pair of a visited title that the dimension lacks and a stored page whose words are similar enough.
 
     Similarity is the number of shared words over the number of all words of both, ignoring case and spacing.
+    Titles with the same words are matched once, however many spellings or ids they have.
     """
     visited = hits.select(stripped_title(site)).dropna().distinct()
-    unknown = visited.join(dimension.select("page_title").distinct(), "page_title", "left_anti")
+    lacking = visited.join(dimension.select("page_title").distinct(), "page_title", "left_anti")
     titles = scratch.save(
-        stack([dimension.select("page_id", "page_title"), unknown])
-        .select("*", F.col("page_id").isNotNull().alias("stored"), _words("page_title", site))
+        stack([dimension.select("page_id", "page_title"), lacking])
+        .withColumns({"stored": F.col("page_id").isNotNull(), "words": _words(site)})
+        .withColumnRenamed("page_title", "title")
         .where(F.size("words") > 0)
     )
-    # Titles with the same words are matched once, however many spellings or ids they have.
-    word_sets = scratch.save(titles.select("stored", "words").distinct().withColumn("set_id", F.monotonically_increasing_id()))
-    points = scratch.save(_meeting_points(word_sets, threshold))
-
-    def side(rows: DataFrame, name: str, **renamed: str) -> DataFrame:
-        return rows.where(F.col("stored") == (name == "stored")).drop("stored").withColumnsRenamed(renamed)
-
-    candidates = (
-        Lookup.of(side(points, "stored", set_id="stored_id"))
-        .attach(side(points, "unknown", set_id="unknown_id"), "word", "stored_size", "unknown_size")
-        .select("unknown_id", "stored_id")
-        .distinct()
-    )
-    shared, either = (F.size(combine("unknown_words", "stored_words")) for combine in (F.array_intersect, F.array_union))
+    unknown, stored = _sides(titles, "title", "words")
     return (
-        candidates.join(side(word_sets, "unknown", set_id="unknown_id", words="unknown_words"), "unknown_id")
-        .join(side(word_sets, "stored", set_id="stored_id", words="stored_words"), "stored_id")
-        .where(shared >= _times(either, threshold))
-        .join(side(titles.drop("page_id"), "unknown", page_title="unknown_title", words="unknown_words"), "unknown_words")
-        .join(side(titles, "stored", page_title="stored_title", words="stored_words"), "stored_words")
-        .select("unknown_title", "page_id", "stored_title", (shared / either).alias("similarity"))
+        _similar_sets(titles.select("stored", "words").distinct(), threshold)
+        .join(unknown.drop("page_id"), "unknown_words")
+        .join(stored, "stored_words")
+        .select("unknown_title", "page_id", "stored_title", "similarity")
     )

@@ -87,7 +87,7 @@ def conversion_tallies(hits: DataFrame, site: Site) -> DataFrame:
 
 
 def channel_tallies(hits: DataFrame, site: Site) -> DataFrame:
-    """Session and conversion tallies stacked, each null in the other's measures. Without goals there are only sessions."""
+    """Session and conversion tallies stacked, each null in the other's measures. Without goals only the former."""
     if site.download_goal or site.form_goal:
         return stack([session_tallies(hits), conversion_tallies(hits, site)])
     untracked = F.lit(None).cast("long")

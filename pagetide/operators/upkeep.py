@@ -33,9 +33,8 @@ def _repeats_by_page(name: str, fact: DataFrame) -> DataFrame:
 
 def _page_ambiguity(dimension: DataFrame) -> DataFrame:
     """Every page id, and whether its title is stored under another id as well."""
-    shared = dimension.groupBy("page_title").agg((F.count("page_title") > 1).alias("ambiguous")).where("ambiguous")
-    flagged = Lookup.of(shared).attach(dimension.select("page_id", "page_title"), "page_title", how="left")
-    return flagged.select("page_id", F.col("ambiguous").isNotNull().alias("ambiguous"))
+    shared_titles = Lookup.of(dimension.groupBy("page_title").count().where("count > 1"))
+    return shared_titles.flag(dimension.select("page_id", "page_title"), "page_title", "ambiguous").drop("page_title")
 
 
 def warehouse_audit(dimension: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,28 +80,38 @@ def repaired_fact(fact: DataFrame, mark: date | None) -> DataFrame:
     return finished.groupBy(*_content(fact)).agg(F.max("date_added").alias("date_added"))
 
 
-def _revised(rows: DataFrame, columns: tuple[str, ...], otherwise: str) -> DataFrame:
-    """Take `columns` from the struct `current` where there is one, and say in `action` what that did to each row."""
-    current = F.col("current")
-    differs = any_of(~current[name].eqNullSafe(F.col(name)) for name in columns)
-    action = F.when(current.isNull(), otherwise).when(differs, "updated").otherwise("unchanged")
-    values = {name: F.when(current.isNull(), F.col(name)).otherwise(current[name]) for name in columns}
-    return rows.withColumns({**values, "action": action}).drop("current")
+def shared_title_ids(dimension: DataFrame) -> DataFrame:
+    """Every `page_id` whose title is stored more than once, with the title's smallest id as `kept_id`."""
+    by_title = dimension.groupBy("page_title").agg(F.min("page_id").alias("kept_id"), F.count("*").alias("ids"))
+    return Lookup.of(by_title.where("ids > 1")).attach(dimension, "page_title").select("page_id", "kept_id")
+
+
+def with_merged_pages(fact: DataFrame, shared_ids: Lookup) -> DataFrame:
+    """A fact with the rows of pages stored twice moved to the kept id. Rows that a load wrote for both count once."""
+    moved = shared_ids.attach(fact, "page_id").withColumn("page_id", F.col("kept_id")).drop("kept_id").distinct()
+    return shared_ids.attach(fact, "page_id", how="left_anti").unionByName(moved)
+
+
+def _revised(rows: DataFrame, current: DataFrame, key: str, unmatched: str) -> DataFrame:
+    """Give each row the other columns of the `current` row with its key, and say in `action` what that did to it."""
+    columns = current.drop(key).columns
+    entries = current.select(key, F.lit(True).alias("found"), *(F.col(name).alias(f"new_{name}") for name in columns))
+    missing = F.col("found").isNull()
+    differs = any_of(~F.col(f"new_{name}").eqNullSafe(F.col(name)) for name in columns)
+    action = F.when(missing, unmatched).when(differs, "updated").otherwise("unchanged")
+    values = {name: F.when(missing, F.col(name)).otherwise(F.col(f"new_{name}")) for name in columns}
+    joined = Lookup.of(entries).attach(rows, key, how="left")
+    return joined.withColumns({**values, "action": action}).select(*rows.columns, "action")
 
 
 def revised_pages(dimension: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
     """The dimension with the type and icon that each page's HTML now gives, the type before, and the `action`."""
-    columns = ("page_type", "icon")
-    current = Lookup.of(page_schema_metadata(snapshots, site).select("page_url", *columns))
-    stored = dimension.withColumn("old_page_type", F.col("page_type"))
-    joined = current.select("page_url", F.struct(*columns).alias("current")).attach(stored, "page_url", how="left")
-    return _revised(joined, columns, otherwise="not_fetched").select(*stored.columns, "action")
+    current = page_schema_metadata(snapshots, site).select("page_url", "page_type", "icon")
+    return _revised(dimension.withColumn("old_page_type", F.col("page_type")), current, "page_url", "not_fetched")
 
 
 def revised_media(referrals_media: DataFrame, outlets: DataFrame) -> DataFrame:
     """The media fact with each source's current outlet, the first listed in sort order, and the `action`."""
     first = top_per_group(outlets, ["session_source"], [F.asc_nulls_last(name) for name in OUTLET_COLUMNS], 1)
-    entries = Lookup.of(first.select(F.col("session_source").alias("source"), *OUTLET_COLUMNS))
-    current = entries.select("source", F.struct(*OUTLET_COLUMNS).alias("current"))
-    joined = current.attach(referrals_media, "source", how="left")
-    return _revised(joined, OUTLET_COLUMNS, otherwise="unlisted").select(*referrals_media.columns, "action")
+    current = first.select(F.col("session_source").alias("source"), *OUTLET_COLUMNS)
+    return _revised(referrals_media, current, "source", "unlisted")

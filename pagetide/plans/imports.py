@@ -11,7 +11,7 @@ from pagetide.functions.attribution import PLAIN
 from pagetide.functions.times import DateRange, midnight
 from pagetide.jobs import exported_reports, landing
 from pagetide.jobs.exported_reports import ExportStore
-from pagetide.operators import traffic
+from pagetide.operators import delivery, traffic
 from pagetide.operators.exports import REPORT_SCOPES, stack_scopes
 from pagetide.session import concurrently
 from pagetide.sources import csv_files, schemas, scratch
@@ -25,7 +25,7 @@ def land_hits(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_MONT
     """Store all hits by day, each once, and sum up what the store holds for a range of days."""
     store = landing.HitStore(spark, scratch.new_path(spark, "landing"))
     store.land(Dataset(spark, data_dir).hits)
-    return landing.delivery_summary(store.read(dates))
+    return delivery.delivery_summary(store.read(dates))
 
 
 def restate_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def restate_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_referral_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlet list after a round trip through a CSV sheet, with how often each source is listed."""
+    """The outlet list saved as a CSV sheet and imported again, with how often each source is listed."""
     sheet = scratch.new_path(spark, "referral_sites")
     csv_files.write_csv(Dataset(spark, data_dir).outlets, sheet)
     return traffic.with_source_rows(csv_files.read_outlet_sheet(spark, sheet))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.operators import reconciliation, title_matching
+from pagetide.operators import delivery, reconciliation, title_matching
 from pagetide.sources.dataset import Dataset
 
 
+def hit_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's hits came repeated, late, early or incomplete."""
+    return delivery.delivery_faults(Dataset(spark, data_dir).hits)
+
+
 def attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that correction moves from each reported channel to each corrected one."""
     return reconciliation.attribution_shift(Dataset(spark, data_dir).hits)

@@ -1,5 +1,6 @@
 WITH titles AS (
-    SELECT DISTINCT campaign, title AS page_title FROM campaign_pages JOIN $html_titles USING (page_url) WHERE campaign IS NOT NULL
+    SELECT DISTINCT campaign, title AS page_title FROM campaign_pages JOIN $html_titles USING (page_url)
+    WHERE campaign IS NOT NULL
 ), origins AS (
     SELECT * FROM $corrected_session_report JOIN titles USING (page_title)
 ), acquired AS (
@@ -26,6 +27,7 @@ WITH titles AS (
     SELECT campaign, 'media_referrals', replace(page_title, ' - Example', ''), event_date, sessions
     FROM $agg_referrals_having JOIN titles USING (page_title)
 )
-SELECT campaign, report, page AS page_title, count(*) AS row_count, count(DISTINCT event_date) AS days, sum(measure) AS total
+SELECT campaign, report, page AS page_title, count(*) AS row_count, count(DISTINCT event_date) AS days,
+    sum(measure) AS total
 FROM report_rows
 GROUP BY ALL

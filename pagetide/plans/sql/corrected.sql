@@ -1,7 +1,8 @@
 -- The attribution rules, applied one after the other to the enclosing statement's table `uncorrected`.
 WITH mail AS (
     SELECT * REPLACE (
-        if(source LIKE '%mail_google_com%' OR medium LIKE '%web-email%' OR medium LIKE '%sf%' OR medium LIKE '%outlook%',
+        if(source LIKE '%mail_google_com%' OR medium LIKE '%web-email%' OR medium LIKE '%sf%'
+            OR medium LIKE '%outlook%',
            'email', medium) AS medium)
     FROM uncorrected
 ), networks AS (
@@ -14,7 +15,8 @@ WITH mail AS (
 ), social AS (
     SELECT * REPLACE (
         if(source IN ('linkedin', 'facebook', 'twitter') OR source LIKE '%instagram%'
-           OR medium LIKE '%twitter%' OR medium LIKE '%fbdvby%' OR page_referrer LIKE '%/t_co/%', 'social', medium) AS medium,
+           OR medium LIKE '%twitter%' OR medium LIKE '%fbdvby%' OR page_referrer LIKE '%/t_co/%', 'social', medium)
+               AS medium,
         if(page_referrer LIKE '%/t_co/%', 'twitter', source) AS source)
     FROM networks
 )

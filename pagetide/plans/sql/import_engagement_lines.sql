@@ -12,6 +12,7 @@ WITH lines AS (
 )
 SELECT line_id,
     CASE WHEN skipped THEN 'skipped' WHEN event_date IS NULL THEN 'rejected'
-         WHEN line_id = max(line_id) OVER (PARTITION BY page_title, event_date) THEN 'accepted' ELSE 'replaced' END AS status,
+         WHEN line_id = max(line_id) OVER (PARTITION BY page_title, event_date) THEN 'accepted'
+             ELSE 'replaced' END AS status,
     page_title, event_date, page_views, total_users, engagement_seconds
 FROM lines LEFT JOIN valid USING (line_id)

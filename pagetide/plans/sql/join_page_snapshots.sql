@@ -1,5 +1,2 @@
-SELECT if(fetched, title, page_title) AS page_title, page_url, site, page_views, program, if(fetched, metadata, '') AS metadata,
-    coalesce(page_type, '') AS page_type, coalesce(icon, 5) AS icon, raw_title, coalesce(fetched, false) AS fetched
-FROM $eligible_pages
-LEFT JOIN $html_titles USING (page_url)
-LEFT JOIN $page_schema_metadata USING (page_url)
+WITH seeds AS $eligible_pages
+SELECT * FROM $described_seeds

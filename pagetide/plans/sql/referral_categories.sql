@@ -1,9 +1,11 @@
 WITH views AS (
-    SELECT event_date, medium, regexp_replace(lower(regexp_extract(page_referrer, '://([^/?#:]*)', 1)), '^www\.', '') AS host
+    SELECT event_date, medium,
+        regexp_replace(lower(regexp_extract(page_referrer, '://([^/?#:]*)', 1)), '^www\.', '') AS host
     FROM $hits_by_session_origin
     WHERE is_view AND event_date IS NOT NULL
 ), listed AS (
-    SELECT lower(trim(session_source, ' ')) AS listed_host, min(nullif(media_type, '')) AS listed_type FROM referral_sites GROUP BY 1
+    SELECT lower(trim(session_source, ' ')) AS listed_host, min(nullif(media_type, '')) AS listed_type
+    FROM referral_sites GROUP BY 1
 ), sorted AS (
     SELECT event_date, listed_type,
         CASE WHEN coalesce(host, '') = '' THEN 'none' WHEN host = 'example.org' THEN 'own'

@@ -9,7 +9,8 @@ WITH reads AS (
     HAVING count(*) >= 3
 )
 SELECT page_title,
-    (row_number() OVER (PARTITION BY page_title ORDER BY similarity DESC, shared_sessions DESC, related_title))::INT AS position,
+    (row_number() OVER (PARTITION BY page_title ORDER BY similarity DESC, shared_sessions DESC, related_title))::INT
+        AS position,
     related_title, shared_sessions, similarity
 FROM pairs
 QUALIFY position <= 5

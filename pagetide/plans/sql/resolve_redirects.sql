@@ -8,4 +8,5 @@ WITH RECURSIVE reachable(origin, url) AS (
     FROM reachable LEFT JOIN page_snapshots ON url = page_url
     QUALIFY redirect_url IS NULL
 )
-SELECT page_url, coalesce(outcome, 'loop') AS outcome, final_url, hops FROM page_snapshots LEFT JOIN ends ON page_url = origin
+SELECT page_url, coalesce(outcome, 'loop') AS outcome, final_url, hops
+FROM page_snapshots LEFT JOIN ends ON page_url = origin

@@ -6,6 +6,7 @@ WITH steps AS (
 )
 SELECT channel, device, count(*) AS sessions, count(*) FILTER (path LIKE '%page_view%') AS viewed,
     count(*) FILTER (path LIKE '%page_view%form_start%') AS started,
-    count(*) FILTER (path LIKE '%page_view%form_start%emailFormSubmit%') AS submitted, submitted / nullif(started, 0) AS completion_rate
+    count(*) FILTER (path LIKE '%page_view%form_start%emailFormSubmit%') AS submitted,
+    submitted / nullif(started, 0) AS completion_rate
 FROM $session_summary LEFT JOIN steps USING (session_id)
 GROUP BY channel, device

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) + INTERVAL 30 MINUTE AS starts_visit
+    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) + INTERVAL 30 MINUTE
+        AS starts_visit
     FROM $timely_hits
     WHERE user_id IS NOT NULL
 )

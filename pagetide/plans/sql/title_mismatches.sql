@@ -4,7 +4,8 @@ WITH views AS (
     WHERE is_view AND fetched AND page_title IS NOT NULL
     GROUP BY ALL
 )
-SELECT page_url, html_title, sum(views)::BIGINT AS page_views, (sum(views) FILTER (differs))::BIGINT AS mismatched_views,
+SELECT page_url, html_title, sum(views)::BIGINT AS page_views,
+    (sum(views) FILTER (differs))::BIGINT AS mismatched_views,
     first(page_title ORDER BY views DESC, page_title) FILTER (differs) AS top_other_title
 FROM views
 GROUP BY ALL

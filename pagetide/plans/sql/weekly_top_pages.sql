@@ -7,5 +7,6 @@ WITH ranked AS (
 )
 SELECT a.week_start, a.channel, a.position, a.page AS page_title, a.page_views, b.position AS previous_position
 FROM ranked AS a
-LEFT JOIN ranked AS b ON a.week_start = b.week_start + 7 AND a.channel IS NOT DISTINCT FROM b.channel AND a.page = b.page
+LEFT JOIN ranked AS b
+    ON a.week_start = b.week_start + 7 AND a.channel IS NOT DISTINCT FROM b.channel AND a.page = b.page
 WHERE a.position <= 10

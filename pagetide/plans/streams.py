@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.functions.attribution import PLAIN
 from pagetide.sources import scratch
 from pagetide.sources.dataset import Dataset
 from pagetide.streaming.behaviour import UserVisits, ViewToGoal
@@ -21,7 +22,7 @@ def _trial(job: type[StreamJob], data: Dataset, *side_tables: DataFrame) -> Data
 def stream_corrected_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit once, with corrected attribution, as the stream stored or quarantined it."""
     stored = _trial(CorrectedHits, Dataset(spark, data_dir))
-    return stored.select("event_id", "event_date", "event_name", "page_title", "source", "medium", "channel", "quarantined")
+    return stored.select("event_id", "event_date", "event_name", "page_title", *PLAIN, "quarantined")
 
 
 def stream_page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

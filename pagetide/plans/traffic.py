@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.jobs.campaigns import write_campaign_reports
@@ -32,7 +34,13 @@ def page_schema_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible pages as their HTML describes them, one row per title."""
     data = Dataset(spark, data_dir)
-    return pages.page_catalog(pages.eligible_pages(data.hits, data.site), data.snapshots, data.site)
+    return site_reports.site_catalog(data.hits, data.snapshots, data.site)
+
+
+def page_catalog_via_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog as a live fetch would find it, with each moved URL described by the page it leads to."""
+    data = Dataset(spark, data_dir)
+    return site_reports.site_catalog(data.hits, data.snapshots, replace(data.site, follow_redirects=True))
 
 
 def session_source_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pagetide.jobs import maintenance
 from pagetide.operators import dashboards, star_schema, upkeep
 from pagetide.sources import csv_files, schemas, scratch
 from pagetide.sources.dataset import Dataset
+from pagetide.sources.warehouse import read_facts
 
 
 def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,13 @@ def repair_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair_facts(Dataset(spark, data_dir).warehouse_copy(*schemas.FACTS))
 
 
+def merge_duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's control totals after titles stored under several ids were merged."""
+    warehouse = Dataset(spark, data_dir).warehouse_copy(*schemas.STAR_SCHEMA)
+    maintenance.merge_duplicate_pages(warehouse)
+    return star_schema.inventory(warehouse.pages(), read_facts(warehouse))
+
+
 def refresh_page_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page dimension after its content types were updated from the current HTML."""
     data = Dataset(spark, data_dir)

@@ -17,6 +17,7 @@ MAX_CONCURRENT_JOBS = 8
 DEFAULT_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs a further shuffle.

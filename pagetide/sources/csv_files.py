@@ -24,9 +24,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write `rows` in place of the folder's content. Null becomes an empty cell and empty text becomes `""`."""
-    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder, mode="overwrite", lineSep="\n")
+def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write `rows` with a header in every file. Null becomes an empty cell and empty text becomes `""`."""
+    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder, mode=mode, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,7 +54,7 @@ def read_outlet_sheet(spark: SparkSession, path: str) -> DataFrame:
 def write_bundle(facts: Mapping[str, DataFrame], folder: str) -> None:
     """Export each fact to a folder of its name, replacing that fact's previous export."""
     spark = next(iter(facts.values())).sparkSession
-    concurrently(spark, lambda name: write_csv(facts[name], f"{folder}/{name}"), facts)
+    concurrently(spark, lambda name: write_csv(facts[name], f"{folder}/{name}", "overwrite"), facts)
 
 
 def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.functions.events import is_dated
 from pagetide.settings import Site, configured_sites
-from pagetide.sources import schemas, scratch
+from pagetide.sources import files, schemas, scratch
 from pagetide.sources.warehouse import ParquetWarehouse
 
 
@@ -24,7 +24,10 @@ class Inputs:
 
 
 class Dataset:
-    """Reads `<folder>/<table>.parquet`, a file or a folder of files, with the table's declared schema."""
+    """Reads Parquet tables by name, each with its declared schema.
+
+    A table is the file or folder `<name>.parquet`, or the folder `<name>`, as in a warehouse or a store of hits.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -32,7 +35,10 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables that `schemas.TABLES` names."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        schema, path = schemas.TABLES[name], f"{self.folder}/{name}"
+        if files.exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(f"{path}.parquet")
 
     @cached_property
     def site(self) -> Site:

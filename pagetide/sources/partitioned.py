@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from pagetide.sources import files
 
 Partition = date | int | None
 
+# Up to this many rows, a partition is not worth splitting among tasks.
+SMALL_PARTITION_ROWS = 100_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -54,7 +57,7 @@ class PartitionedTable:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that `rows` belong to. That is one value for each folder, however many rows there are."""
+        """The partitions that `rows` belong to."""
         return days_of(rows, self.column)
 
     def within(self, partitions: Collection[Partition]) -> Column:
@@ -64,22 +67,25 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
-        self._writer(rows).parquet(self.path, "append")
+        self._write(self._rebalanced(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` has rows for."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-
-    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make `rows` the whole content of `partitions`, emptying those it has no rows for. `rows` is read twice."""
-        stored = self._stored(partitions)
-        emptied = stored - self.partitions_of(rows) if stored else set()
-        nothing = no_rows(self.spark, self.schema).drop(self.column)
-        concurrently(self.spark, lambda partition: nothing.write.parquet(self._folder(partition), "overwrite"), emptied)
-        self.overwrite(rows)
+        self._write(self._rebalanced(rows), "overwrite")
+
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        """Like `overwrite`, and empty those of `partitions` that `rows` has no rows for. `rows` is read twice."""
+        sizes = dict(rows.groupBy(self.column).count().collect())
+        concurrently(self.spark, self._empty, self._stored(set(partitions) - sizes.keys()))
+        if sizes and max(sizes.values()) <= SMALL_PARTITION_ROWS:
+            # Rebalancing goes by bytes, and would leave one task to open all these small files in turn.
+            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+            self._write(rows.repartition(tasks, self.column), "overwrite")
+        else:
+            self.overwrite(rows)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store `changes` in place of the rows with the same keys, null matching null. `changes` is read several times."""
+        """Store `changes` in place of the rows with the same keys, null matching null. `changes` is read repeatedly."""
         touched = self.partitions_of(changes)
         if not touched:
             return
@@ -87,14 +93,19 @@ class PartitionedTable:
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
         self.overwrite(stored.join(changed, same_key, "left_anti").unionByName(changes.select(*self.schema.names)))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.column)
-        return balanced.sortWithinPartitions(self.column, *self.sort_by).write.partitionBy(self.column)
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """`rows` arranged so that a small partition becomes one file and a large one is split among tasks."""
+        return rows.hint("rebalance", self.column)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        ordered = rows.select(*self.schema.names).sortWithinPartitions(self.column, *self.sort_by)
+        ordered.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path, mode)
+
+    def _empty(self, partition: Partition) -> None:
+        no_rows(self.spark, self.schema).drop(self.column).write.parquet(self._folder(partition), "overwrite")
 
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.column}={_NULL_PARTITION if partition is None else partition}"
 
-    def _stored(self, partitions: Collection[Partition]) -> set[Partition]:
-        folders = {f"{self.path}/{name}" for name in files.names_in(self.spark, self.path)}
-        return {partition for partition in partitions if self._folder(partition) in folders}
+    def _stored(self, partitions: Collection[Partition]) -> list[Partition]:
+        return [partition for partition in partitions if files.exists(self.spark, self._folder(partition))]

@@ -10,8 +10,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from pagetide.sources import files
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_OWN_FOLDER_NAME = f"pagetide-{uuid4().hex}"
 _choosing_folder = threading.Lock()
 
 
@@ -37,8 +40,18 @@ def _temporary_folder(master: str) -> str:
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet. All paths of one application lie in one folder, named after its id."""
-    return f"{shared_folder(spark)}/pagetide-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """A path that nothing has used yet, inside a folder that belongs to this process alone."""
+    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_OWN_FOLDER_NAME}"
+
+
+def release(spark: SparkSession) -> None:
+    """Remove the folder that this process made for itself. DataFrames that rest on saved tables end with it."""
+    file_system, location = files.locate(spark, _own_folder(spark))
+    file_system.delete(location, True)
 
 
 def save(rows: DataFrame) -> DataFrame:

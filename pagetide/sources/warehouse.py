@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pagetide.session import concurrently
-from pagetide.sources import files, schemas
+from pagetide.sources import files, schemas, scratch
 from pagetide.sources.partitioned import PartitionedTable
 
 PAGES_PER_BLOCK = 1_000_000
@@ -70,7 +70,7 @@ class ParquetWarehouse:
             if name == "dim_pages":
                 self._dimension.overwrite(_with_id_block(tables[name]))
             else:
-                self.tables[name].overwrite(tables[name])
+                self.tables[name].replace(tables[name])
 
         concurrently(self.spark, store, tables)
         return self
@@ -100,11 +100,17 @@ class ParquetWarehouse:
         """Store `rows` in place of the dimension's rows with the same ids."""
         self._dimension.upsert(_with_id_block(rows), ["page_id"])
 
+    def retire_pages(self, ids: DataFrame) -> None:
+        """Take the rows with the given `page_id` values out of the dimension."""
+        blocks = self._dimension.partitions_of(_with_id_block(ids))
+        remaining = self._dimension.read(blocks).join(ids, "page_id", "left_anti")
+        self._dimension.replace(scratch.save(remaining), blocks)
+
     def fact(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         return self.tables[name].read(days)
 
     def write_fact(self, name: str, rows: DataFrame, days: Collection[date]) -> None:
-        self.tables[name].replace(days, rows)
+        self.tables[name].replace(rows, days)
 
 
 def _with_id_block(pages: DataFrame) -> DataFrame:

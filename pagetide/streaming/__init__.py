@@ -1 +1 @@
-"""Jobs that keep tables current from a live stream of hits. Their results don't depend on batch boundaries or restarts."""
+"""Jobs that keep tables current from a live stream of hits, whatever the batch boundaries and restarts."""

@@ -31,7 +31,7 @@ def is_too_late() -> Column:
 def unique_hits(hits: DataFrame, *columns: Column | str) -> DataFrame:
     """`event_id` and the given columns, once per hit, however long after its event the hit arrives.
 
-    The watermark follows arrival time. Copies share theirs, so a copy is either found in the state or behind the watermark.
+    The watermark follows arrival time, which copies share. So a copy is either in the state or behind the watermark.
     """
     return (
         hits.select("event_id", *columns, to_instant(F.col("received_ts")).alias("arrival"))
@@ -42,10 +42,10 @@ def unique_hits(hits: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def timely_hits(hits: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
-    """`event_id`, the given columns and a watermarked `event_time`, once per hit that meets `condition` and isn't too late.
+    """`event_id`, the given columns and a watermarked `event_time`, once per timely hit that meets `condition`.
 
     One visitor whose clock runs ahead would drag an event-time watermark along and get everybody else dropped. So a
-    second watermark follows arrival time on a branch that lets no row through, and Spark goes by the earlier of the two.
+    second watermark follows arrival time on a branch that lets no row through, and Spark goes by the earlier one.
     """
 
     def watermarked(rows: DataFrame, timestamp: str, *kept: Column | str) -> DataFrame:

@@ -28,12 +28,14 @@ class ViewToGoal(StreamJob):
     """Links each conversion to the pages that its user viewed in the half hour before, whichever hit arrives first."""
 
     LOOKBACK = timedelta(minutes=30)
-    # One user's views of one half hour are spread over this many tasks. Goals are few, so they are the side that is copied.
+    # One user's views of one half hour are spread over this many tasks, and the far fewer goals are copied to each.
     SHARDS = 4
 
     @property
     def _links(self) -> PartitionedTable:
-        columns = schema(goal_event_id=LONG, goal=TEXT, view_event_id=LONG, viewed_title=TEXT, seconds_before=DOUBLE, day=DATE)
+        columns = schema(
+            goal_event_id=LONG, goal=TEXT, view_event_id=LONG, viewed_title=TEXT, seconds_before=DOUBLE, day=DATE
+        )
         return self.table("links", columns, "day")
 
     def _pairs(self, hits: DataFrame, is_goal: Column) -> DataFrame:
@@ -87,11 +89,14 @@ class UserVisits(StreamJob):
     """
 
     IDLE_TIME = timedelta(minutes=30)
-    _FIGURES = schema(started_ts=TIMESTAMP, ended_ts=TIMESTAMP, hit_count=LONG, page_views=LONG, engagement_seconds=LONG)
+    _FIGURES = schema(
+        started_ts=TIMESTAMP, ended_ts=TIMESTAMP, hit_count=LONG, page_views=LONG, engagement_seconds=LONG
+    )
 
     @property
     def _closed(self) -> PartitionedTable:
-        return self.table("closed_visits", StructType([*schema(user_id=LONG), *self._FIGURES, *schema(day=DATE)]), "day")
+        columns = StructType([*schema(user_id=LONG), *self._FIGURES, *schema(day=DATE)])
+        return self.table("closed_visits", columns, "day")
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
         measured = [metrics.count("hit_count"), metrics.page_views(), metrics.engagement_seconds()]

@@ -18,7 +18,9 @@ MAX_BYTES_PER_BATCH = 64 * 1024**3
 # Settings for the streams' own session, each unless the caller's session has set it.
 STREAM_OPTIONS = {
     # State lives on disk, where it can outgrow memory, and only its changes are uploaded after a batch.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A hot user's hits are merged into visits before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -92,7 +94,8 @@ class StreamJob(ABC):
 
 def appending(rows: DataFrame, table: PartitionedTable) -> DataStreamWriter:
     """Append a stream to a table. Readers see each batch exactly once, through the file sink's log."""
-    return rows.select(*table.schema.names).writeStream.format("parquet").option("path", table.path).partitionBy(table.column)
+    writer = rows.select(*table.schema.names).writeStream
+    return writer.format("parquet").option("path", table.path).partitionBy(table.column)
 
 
 def upserting(totals: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> DataStreamWriter:

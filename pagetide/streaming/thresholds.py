@@ -35,7 +35,8 @@ def reaching_threshold(hits: DataFrame, keys: Sequence[str], member: str, thresh
 
     def earliest_per_group(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            yield chunk.sort_values("arrival").drop_duplicates([*keys, "member"]).groupby(keys, sort=False).head(threshold)
+            first_arrivals = chunk.sort_values("arrival").drop_duplicates([*keys, "member"])
+            yield first_arrivals.groupby(keys, sort=False).head(threshold)
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         done, members, arrivals = state.get if state.exists else (False, [], [])
@@ -68,11 +69,13 @@ class MediaAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, site: Site, outlets: DataFrame):
         super().__init__(spark, folder, site)
-        self._names = Lookup.of(outlets.groupBy(F.col("session_source").alias("source")).agg(F.min("media").alias("media")))
+        names = outlets.groupBy(F.col("session_source").alias("source")).agg(F.min("media").alias("media"))
+        self._names = Lookup.of(names)
 
     @property
     def _alerts(self) -> PartitionedTable:
-        return self.table("alerts", schema(page_title=TEXT, event_date=DATE, source=TEXT, media=TEXT, alert_ts=TIMESTAMP))
+        columns = schema(page_title=TEXT, event_date=DATE, source=TEXT, media=TEXT, alert_ts=TIMESTAMP)
+        return self.table("alerts", columns)
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
         referred = hits.where(F.col("session_medium") == REFERRAL).withColumns(
@@ -80,29 +83,31 @@ class MediaAlerts(StreamJob):
         )
         listed = self._names.restrict(referred, "source")
         reached = reaching_threshold(listed, [*PAGE_DAY, "source"], "session_id", self.site.min_referral_sessions)
-        return {"alerts": appending(self._names.attach(reached, "source").withColumnRenamed("reached_ts", "alert_ts"), self._alerts)}
+        alerts = self._names.attach(reached, "source").withColumnRenamed("reached_ts", "alert_ts")
+        return {"alerts": appending(alerts, self._alerts)}
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
 class PageDiscovery(StreamJob):
-    """Announces each title and URL when it reaches the site's view threshold, and whether the dimension lacks the page."""
+    """Announces each title and URL that reaches the site's view threshold, and whether the dimension lacks the page."""
 
     def __init__(self, spark: SparkSession, folder: str, site: Site, dimension: DataFrame):
         super().__init__(spark, folder, site)
-        self._known = Lookup.of(dimension.select("page_title", F.lit(True).alias("known")).distinct())
+        self._known = Lookup.of(dimension.select("page_title").distinct())
 
     @property
     def _announcements(self) -> PartitionedTable:
-        return self.table("pages", schema(raw_title=TEXT, page_url=TEXT, reached_ts=TIMESTAMP, is_new=BOOLEAN, day=DATE), "day")
+        columns = schema(raw_title=TEXT, page_url=TEXT, reached_ts=TIMESTAMP, is_new=BOOLEAN, day=DATE)
+        return self.table("pages", columns, "day")
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
         views = hits.where(is_view() & is_dated() & is_site_page(self.site))
         pairs = views.withColumns({"raw_title": F.col("page_title"), "page_url": page_url()})
         reached = reaching_threshold(pairs, ["raw_title", "page_url"], "event_id", self.site.min_page_views)
-        checked = self._known.attach(reached.select("*", stripped_title(self.site, "raw_title")), "page_title", how="left")
-        announced = checked.withColumns({"is_new": F.col("known").isNull(), "day": F.to_date("reached_ts")})
+        checked = self._known.flag(reached.select("*", stripped_title(self.site, "raw_title")), "page_title", "known")
+        announced = checked.withColumns({"is_new": ~F.col("known"), "day": F.to_date("reached_ts")})
         return {"pages": appending(announced, self._announcements)}
 
     def result(self) -> DataFrame:

@@ -29,7 +29,9 @@ class PageMetrics(StreamJob):
 
     @property
     def _daily(self) -> PartitionedTable:
-        columns = schema(page_title=TEXT, event_date=DATE, page_views=LONG, total_users=LONG, engagement_duration=DOUBLE)
+        columns = schema(
+            page_title=TEXT, event_date=DATE, page_views=LONG, total_users=LONG, engagement_duration=DOUBLE
+        )
         return self.table("page_metrics", columns)
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
@@ -37,7 +39,9 @@ class PageMetrics(StreamJob):
         new_hits = unique_hits(titled, *PAGE_DAY, "event_name", "engagement_seconds")
         new_users = titled.select(*PAGE_DAY, "user_id").dropna().dropDuplicates()
         totals = stack([new_hits, new_users]).groupBy(*PAGE_DAY).agg(
-            metrics.page_views().aggregate(), F.count("user_id").alias("total_users"), metrics.engagement_seconds().aggregate()
+            metrics.page_views().aggregate(),
+            F.count("user_id").alias("total_users"),
+            metrics.engagement_seconds().aggregate(),
         )
         return {"page_metrics": upserting(totals.select("*", metrics.engagement_duration()), self._daily, PAGE_DAY)}
 
@@ -50,7 +54,9 @@ class ChannelTraffic(StreamJob):
 
     @property
     def _hourly(self) -> PartitionedTable:
-        columns = schema(hour_start=TIMESTAMP, channel=TEXT, hit_count=LONG, page_views=LONG, conversions=LONG, day=DATE)
+        columns = schema(
+            hour_start=TIMESTAMP, channel=TEXT, hit_count=LONG, page_views=LONG, conversions=LONG, day=DATE
+        )
         return self.table("hourly", columns, "day")
 
     @property
@@ -87,7 +93,8 @@ class TrendingPages(StreamJob):
 
     @property
     def _counts(self) -> PartitionedTable:
-        return self.table("window_views", schema(window_start=TIMESTAMP, page_title=TEXT, page_views=LONG, day=DATE), "day")
+        columns = schema(window_start=TIMESTAMP, page_title=TEXT, page_views=LONG, day=DATE)
+        return self.table("window_views", columns, "day")
 
     def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
         counts = (
@@ -101,5 +108,6 @@ class TrendingPages(StreamJob):
 
     def result(self) -> DataFrame:
         """The most viewed pages of every window, unfinished windows included."""
-        top = top_per_group(self._counts.read(), ["window_start"], [F.desc("page_views"), "page_title"], self.LIST_LENGTH)
+        most_viewed_first = [F.desc("page_views"), "page_title"]
+        top = top_per_group(self._counts.read(), ["window_start"], most_viewed_first, self.LIST_LENGTH)
         return top.select("window_start", "position", "page_title", "page_views")

@@ -60,15 +60,15 @@ OUTLETS = [
 ]
 
 
-def _page(title: str, script: str, links: str = "") -> str:
+def _page(title: str, script: str) -> str:
     scripts = f"<script>schema.org</script><!-- <script>schema.org</script> --><script>schema-org {script}</script>"
-    return f"<html><head>{title}</head><body><svg><title>Logo</title></svg>{scripts}<p>Some text</p>{links}</body>"
+    return f"<html><head>{title}</head><body><svg><title>Logo</title></svg>{scripts}<p>Some text</p></body>"
 
 
 SNAPSHOTS = [
     (
         "http://example.org/",
-        _page("<title>Home - Example</title>", '"articleSection":"A","keywords":[" Report","a, b",""]', '<a href="/qa">'),
+        _page("<title>Home - Example</title>", '"articleSection":"A","keywords":[" Report","a, b",""]'),
         None,
     ),
     (
@@ -79,7 +79,8 @@ SNAPSHOTS = [
     ("http://exampleXorg/both", _page("<title>Left - Example Right - Example</title>", 'keywords":["REPORT"'), None),
     ("http://example.org/headless", _page("", '"articleSection":["A"]'), "http://example.org/old"),
     ("http://atlas.example/map", "<title>Map - Atlas</title>", None),
-    ("http://www.example.org/?a=1", None, None),
+    ("http://www.example.org/?a=1", None, "http://example.org/qa"),
+    ("http://example.org/gone", None, None),
     ("http://example.org/old", None, "http://example.org/"),
     ("http://example.org/self", None, "http://example.org/self"),
     ("http://example.org/lost", "", "http://nowhere.test/"),
@@ -123,7 +124,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
     def moment(day: date) -> datetime:
         minutes = random.choice([0, 0, 30, 30, 31, 60, 150, 180, 1439])
-        return datetime(day.year, day.month, day.day) + timedelta(minutes=minutes, microseconds=random.choice([0, 0, 1]))
+        since_midnight = timedelta(minutes=minutes, microseconds=random.choice([0, 0, 1]))
+        return datetime(day.year, day.month, day.day) + since_midnight
 
     def origin() -> tuple:
         return some(SOURCES), some(MEDIUMS), some(CHANNELS)
@@ -138,7 +140,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
             *(some([-70, 0, 1, 9, 10, 59, 60, 10**12]), some([title]), some([url]), some(REFERRERS)),
             *origin(),
             *origin(),
-            *(some(["N", "N", "N", ""]), some(["Coast", "Coast", "(not set)"]), some(["Port"]), some(["desktop", "mobile"])),
+            *(some(["N", "N", "N", ""]), some(["Coast", "Coast", "(not set)"]), some(["Port"])),
+            some(["desktop", "mobile"]),
         )
 
     def fact(*columns: list) -> list[tuple]:
@@ -156,7 +159,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         def row(row_id: int) -> tuple:
             source, medium, channel = some(SOURCES[5:10]), some(MEDIUMS[6:10]), some(CHANNELS[:4])
             page_day = some([title for title, _ in PAGES[:17]]), some(OLD_DAYS[:2])
-            return row_id, moment(random.choice(OLD_DAYS)), *page_day, source, medium, some([""]), channel, *map(some, measures)
+            pulled = moment(random.choice(OLD_DAYS))
+            return row_id, pulled, *page_day, source, medium, some([""]), channel, *map(some, measures)
 
         return [row(row_id) for row_id in range(300)]
 

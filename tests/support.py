@@ -130,7 +130,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(*(zip(*result.to_pydict().values()) for result in (actual, expected)))
 
 
-def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string") -> dict:
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> dict:
     """The result of a column expression for each of the values."""
     frame = spark.createDataFrame([(value,) for value in values], f"value {kind}")
     return dict(frame.select("value", expression(F.col("value")).alias("result")).collect())

@@ -35,7 +35,8 @@ def correct_rule_by_rule(source, medium, referrer, channel):
 
     if has(source, "mail.google.com") or has(medium, "web-email|sf|outlook"):
         medium = "email"
-    for network, pattern in [("linkedin", "linkedin|lnkd.in"), ("facebook", "facebook"), ("twitter", "dlvr.it|twitter")]:
+    networks = {"linkedin": "linkedin|lnkd.in", "facebook": "facebook", "twitter": "dlvr.it|twitter"}
+    for network, pattern in networks.items():
         source = network if has(source, pattern) else source
     if source == "t.co" or has(referrer, "/t.co/"):
         source = "twitter"

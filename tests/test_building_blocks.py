@@ -19,14 +19,15 @@ from tests.support import hit, rows_of, table
 @pytest.fixture(scope="module")
 def skewed(spark):
     random = Random(3)
-    rows = [(random.choice(["hot", "hot", f"k{number % 40}"]), number, random.choice([None, -1, 5])) for number in range(600)]
+    keys = [random.choice(["hot", "hot", f"k{number % 40}"]) for number in range(600)]
+    rows = [(key, number, random.choice([None, -1, 5])) for number, key in enumerate(keys)]
     return scratch.save(spark.createDataFrame(rows, "key string, number long, amount long"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_joins_alike_whether_broadcast_or_salted(spark, skewed, how):
     small = Lookup.of(spark.createDataFrame([(5, "a"), (5, "b"), (None, "c"), (7, None)], "amount long, label string"))
-    for lookup in (small, replace(small, size_bytes=joins.BROADCAST_BYTES + 1)):
+    for lookup in (small, replace(small, column_bytes={"label": joins.BROADCAST_BYTES + 1})):
         plain = skewed.join(small.rows, "amount", how)
         null_safe = skewed.join(small.rows, skewed.amount.eqNullSafe(small.rows.amount), how).drop("amount")
         assert rows_of(lookup.attach(skewed, "amount", how=how), *plain.columns) == rows_of(plain)
@@ -64,7 +65,8 @@ def test_a_report_counts_copies_once_and_keeps_zero_rows(spark):
 
 
 def test_a_report_can_be_limited_to_days_and_titles(spark):
-    hits = table(spark, "hits", [hit(timedelta(days), page_title=title) for days in range(4) for title in ("A", "a", None)])
+    daily = [hit(timedelta(days), page_title=title) for days in range(4) for title in ("A", "a", None)]
+    hits = table(spark, "hits", daily)
     titles = Lookup.of(spark.createDataFrame([("A",), ("A",), (None,)], "page_title string"))
     dates = DateRange(date(2024, 2, 6), date(2024, 2, 7))
     assert rows_of(report(hits, ["page_title"], [metrics.page_views()], dates=dates, titles=titles)) == [("A", 2)]

@@ -32,7 +32,7 @@ def run(spark, tmp_path, monkeypatch):
     write_tables(tmp_path / "data", hits=hits * 2, page_snapshots=stored)
     (tmp_path / "sites.toml").write_text(SETTINGS)
     monkeypatch.setattr(cli, "build_session", session_with)
-    yield lambda line: cli.main([word.replace("@", str(tmp_path)) for word in f"--settings @/sites.toml {line}".split()])
+    yield lambda line: cli.main(f"--settings @/sites.toml {line}".replace("@", str(tmp_path)).split())
     spark.conf.unset(SETTINGS_KEY)
 
 

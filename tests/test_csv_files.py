@@ -16,9 +16,9 @@ AWKWARD_TEXTS = [
 
 def test_every_value_comes_back_unchanged(spark, tmp_path):
     rows = [(-1, date(2024, 2, 29), text, text, 0.1 + 0.2, 2**63 - 1, 1e-300, None, None) for text in AWKWARD_TEXTS]
-    stored = table(spark, "traffic_all", rows)
-    csv_files.write_csv(stored, str(tmp_path))
-    assert rows_of(csv_files.read_csv(spark, str(tmp_path), stored.schema)) == rows_of(stored)
+    stored, folder = table(spark, "traffic_all", rows), str(tmp_path / "export")
+    csv_files.write_csv(stored, folder)
+    assert rows_of(csv_files.read_csv(spark, folder, stored.schema)) == rows_of(stored)
 
 
 def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
@@ -30,7 +30,8 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
 
 
 def test_a_sheet_is_read_by_its_header(spark, tmp_path):
-    lines = ["\ufeffmedia_subtype,notes,media_type,session_source,media", '"","a,\nb",News, a.test,#A', ",only a note,,,"]
+    header = "\ufeffmedia_subtype,notes,media_type,session_source,media"
+    lines = [header, '"","a,\nb",News, a.test,#A', ",only a note,,,"]
     (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
     assert rows_of(csv_files.read_outlet_sheet(spark, str(tmp_path / "sheet.csv"))) == [("#A", " a.test", "News", None)]
 

@@ -27,14 +27,14 @@ class PowerCut(Exception):
 def inputs(spark, site, tmp_path_factory):
     """Traffic for all four facts: on the page Zebra from Monday to Wednesday, and on the page Ant from Tuesday."""
     origin = {"session_source": "twitter", "session_medium": "referral"}
-    hits = [
-        hit(timedelta(day), session_id=f"s{number}", page_title=f"{page} - Example", full_page_url=f"example.org/{page}", **origin)
-        for page, days in {"Zebra": [0, 1, 2], "Ant": [1, 2]}.items()
-        for day in days
-        for number in range(5)
-    ]
-    snapshots = [snapshot(f"http://example.org/{page}", f"<title>{page} - Example</title>") for page in ("Zebra", "Ant")]
-    folder = write_tables(tmp_path_factory.mktemp("inputs"), hits=hits, page_snapshots=snapshots, referral_sites=[("T", "twitter")])
+    pages = {"Zebra": [0, 1, 2], "Ant": [1, 2]}
+    hits, snapshots = [], []
+    for page, days in pages.items():
+        where = {"page_title": f"{page} - Example", "full_page_url": f"example.org/{page}"}
+        hits += [hit(timedelta(day), session_id=f"s{number}", **where, **origin) for day in days for number in range(5)]
+        snapshots.append(snapshot(f"http://example.org/{page}", f"<title>{page} - Example</title>"))
+    tables = {"hits": hits, "page_snapshots": snapshots, "referral_sites": [("T", "twitter")]}
+    folder = write_tables(tmp_path_factory.mktemp("inputs"), **tables)
     return replace(Dataset(spark, folder).inputs, site=replace(site, min_page_views=5))
 
 
@@ -132,7 +132,8 @@ def test_a_stopped_database_load_appends_each_fact_once(inputs, first_load, rela
     relational.append_pages(first_load["dim_pages"])
     load.write_facts(relational, {name: first_load[name] for name in schemas.FACTS}, [MONDAY])
     window = load.next_window(relational, THURSDAY)
-    load.write_facts(relational, load.prepare_facts(inputs, relational, window, THURSDAY, ["traffic_social"]), window.days)
+    first_facts = load.prepare_facts(inputs, relational, window, THURSDAY, ["traffic_social"])
+    load.write_facts(relational, first_facts, window.days)
 
     load.incremental_load(inputs, relational, THURSDAY)
     assert_holds_all_three_days(relational)

@@ -120,7 +120,8 @@ def test_the_forecast_ignores_test_days_and_days_never_loaded(spark):
 
     history = [sessions(offset, 10.0 if offset % 7 < 5 else 2.0) for offset in range(56) if not 10 <= offset < 20]
     held_out = [sessions(69, 1_000.0), sessions(69, 5.0, "New")]
-    predicted = forecast.channel_forecast(table(spark, "traffic_all", history + held_out)).orderBy("event_date").toPandas()
+    stored = table(spark, "traffic_all", history + held_out)
+    predicted = forecast.channel_forecast(stored).orderBy("event_date").toPandas()
     assert list(predicted.forecast_sessions) == pytest.approx(([10] * 5 + [2] * 2) * 2)
     assert list(predicted.actual_sessions) == [0] * 13 + [1_000]
 
@@ -137,7 +138,8 @@ def test_recommendations_foresee_later_reading(spark):
 
     fresh = {user: (later[user] - read[user]) & set(popular) for user in read.index.intersection(later.index)}
     most_popular = {user: set([page for page in popular if page not in read[user]][:5]) for user in fresh}
-    foreseen, by_popularity = (sum(bool(lists[user] & fresh[user]) for user in fresh) for lists in (suggested, most_popular))
+    foreseen = sum(bool(suggested[user] & pages) for user, pages in fresh.items())
+    by_popularity = sum(bool(most_popular[user] & pages) for user, pages in fresh.items())
     assert foreseen >= by_popularity / 2 > 0
     assert any(suggested[user] != most_popular[user] for user in fresh)
 

@@ -15,7 +15,7 @@ def best_of_all_pairs(reads):
     for session, page in reads:
         audiences[page].add(session)
     for page, own in audiences.items():
-        scores = [(-len(own & theirs) / len(own | theirs), -len(own & theirs), other) for other, theirs in audiences.items()]
+        scores = [(-len(own & its) / len(own | its), -len(own & its), other) for other, its in audiences.items()]
         best = sorted(score for score in scores if -score[1] >= 3 and score[2] != page)[:5]
         for position, (similarity, shared, other) in enumerate(best, 1):
             yield page, position, other, -shared, -similarity

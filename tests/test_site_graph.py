@@ -21,7 +21,7 @@ def test_a_long_chain_and_a_hub_each_become_one_group(spark, site):
 def test_redirects_end_where_a_walk_does(spark):
     random = Random(2)
     targets = {f"c{number}": f"c{number + 1}" for number in range(130)} | {"c130": None}
-    targets |= {f"r{number}": random.choice([None, *(f"r{random.randrange(70)}" for _ in range(9))]) for number in range(60)}
+    targets |= {f"r{number}": f"r{random.randrange(70)}" if number % 10 else None for number in range(60)}
     targets |= {"into": "ring0", **{f"ring{number}": f"ring{(number + 1) % 4}" for number in range(4)}, "failed": None}
 
     def walk(url):

@@ -71,7 +71,8 @@ def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, site, fol
     def referral(session, minutes):
         return hit(delay=minutes * MINUTE, session_id=session, session_source="a.test", session_medium="referral")
 
-    job = MediaAlerts(spark, folder, site, table(spark, "referral_sites", [(name, "a.test") for name in (None, "B", "A")]))
+    outlets = table(spark, "referral_sites", [(name, "a.test") for name in (None, "B", "A")])
+    job = MediaAlerts(spark, folder, site, outlets)
     assert deliver(job, referral("a", 1), referral("a", 2), referral("b", 3), referral(None, 3)).isEmpty()
     alert = [("Home", MONDAY_NOON.date(), "a.test", "A", MONDAY_NOON + 5 * MINUTE)]
     assert rows_of(deliver(job, referral("d", 6), referral("c", 7), referral("c", 5), referral("b", 4))) == alert

@@ -6,13 +6,15 @@ from datetime import date
 from pagetide.operators import pages, traffic
 from pagetide.operators.site_reports import SiteReports
 from pagetide.sources.dataset import Inputs
+from pagetide.sources.schemas import ENGAGEMENT_REPORT
 from tests.support import hit, rows_of, snapshot, table, views
 
 HOME = snapshot("http://example.org/", "<title>Home - Example</title>")
 
 
 def reports_for(spark, site, hits, snapshots=(HOME,), outlets=()):
-    tables = table(spark, "hits", hits), table(spark, "page_snapshots", snapshots), table(spark, "referral_sites", outlets)
+    given = {"hits": hits, "page_snapshots": snapshots, "referral_sites": outlets}
+    tables = (table(spark, name, rows) for name, rows in given.items())
     return SiteReports(Inputs(*tables, replace(site, min_page_views=1)))
 
 
@@ -32,7 +34,8 @@ def test_a_page_needs_a_hundred_distinct_dated_views(spark, site):
 
 
 def test_the_catalog_keeps_the_busiest_url_and_failed_fetches(spark, site):
-    hits = [hit(), *views(2, full_page_url="example.org/b"), hit(page_title="Gone - Example", full_page_url="example.org/g")]
+    unfetched = hit(page_title="Gone - Example", full_page_url="example.org/g")
+    hits = [hit(), *views(2, full_page_url="example.org/b"), unfetched]
     snapshots = [HOME, snapshot("http://example.org/b", HOME["html"])]
     assert rows_of(reports_for(spark, site, hits, snapshots).catalog.rows) == [
         ("Gone", "http://example.org/g", "example.org", 1, None, "", "", 5),
@@ -51,7 +54,7 @@ def test_views_are_spread_equally_over_the_active_channels_of_each_measure(spark
     ]
     columns = ["page_title", "event_date", "channel", *traffic.MEASURE_TYPES]
     tallies = spark.createDataFrame([(*page_day, *row) for row in channels], columns)
-    engagement = spark.createDataFrame([(*page_day, 100, 8, 500)], [*columns[:2], "page_views", "total_users", "engagement_seconds"])
+    engagement = spark.createDataFrame([(*page_day, 100, 8, 500)], ENGAGEMENT_REPORT)
     long_table = traffic.all_traffic(traffic.acquisition(tallies, site), traffic.page_metrics(engagement, site))
     assert rows_of(long_table, "measure_type", "channel", "measure_count", "page_views") == [
         ("Downloads", "Direct", 1, 50),
