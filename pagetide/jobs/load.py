@@ -22,6 +22,7 @@ from pagetide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+BACKFILL_PART_DAYS = 45
 # The report that feeds each fact.
 FACT_REPORTS = {
     "referrals_media": SiteReports.media_referrals,
@@ -54,19 +55,18 @@ def append_new_pages(warehouse: Warehouse, catalog: DataFrame, site: Site) -> in
 
 
 def prepare_facts(
-    inputs: Inputs, warehouse: Warehouse, window: DateRange, run_date: date, names: Iterable[str] = FACT_REPORTS
+    reports: SiteReports, warehouse: Warehouse, run_date: date, names: Iterable[str] = FACT_REPORTS
 ) -> dict[str, DataFrame]:
-    """Add the window's new pages to the warehouse, read their ids back, and return the named facts, ready to write.
+    """Add the catalog's new pages to the warehouse, read their ids back, and return the named facts, ready to write.
 
     The reports are computed into scratch space while the dimension is being extended, since only their last step
     needs the ids.
     """
-    reports = SiteReports(inputs, window)
 
     def prepare(table: str) -> DataFrame | Lookup:
         if table in FACT_REPORTS:
             return scratch.save(star_schema.stored_columns(table, FACT_REPORTS[table](reports)))
-        append_new_pages(warehouse, reports.catalog.rows, inputs.site)
+        append_new_pages(warehouse, reports.catalog.rows, reports.site)
         return star_schema.page_ids(warehouse.pages())
 
     prepared = concurrently(warehouse.spark, prepare, ["dim_pages", *names])
@@ -98,7 +98,7 @@ def incremental_load(
     if not window.days:
         log.info("The warehouse is up to date for %s", run_date)
         return window
-    facts = prepare_facts(inputs, warehouse, window, run_date)
+    facts = prepare_facts(SiteReports(inputs, window), warehouse, run_date)
     with warehouse.holding_mark(window.start):
         write_facts(warehouse, facts, window.days)
         if export_folder is not None:
@@ -106,10 +106,13 @@ def incremental_load(
     return window
 
 
-def backfill(inputs: Inputs, warehouse: Warehouse, start: date | None, end: date) -> None:
+def backfill(
+    inputs: Inputs, warehouse: Warehouse, start: date | None, end: date, days_per_part: int = BACKFILL_PART_DAYS
+) -> None:
     """Load the days from `start` to `end`, into an empty warehouse or a gap in its history.
 
-    Pages are chosen once, over the whole range. Days that an earlier attempt completed are not written again.
+    Pages are chosen once, over the whole range. The facts are then computed and written part by part, which bounds
+    both the size of a shuffle and the work that a failure costs: days that are complete are not loaded again.
     The rows are dated as if loaded on the day after `end`, which is where the next incremental load takes over.
 
     Raises:
@@ -121,6 +124,7 @@ def backfill(inputs: Inputs, warehouse: Warehouse, start: date | None, end: date
     remaining = sorted(set(window.days) - days_of(warehouse.fact(schemas.MARK_FACT, window.days)))
     if not remaining:
         return
-    facts = prepare_facts(inputs, warehouse, window, end + timedelta(days=1))
-    is_remaining = F.col("event_date").isin(remaining)
-    write_facts(warehouse, {name: rows.where(is_remaining) for name, rows in facts.items()}, remaining)
+    reports = SiteReports(inputs, window)
+    for first in range(0, len(remaining), days_per_part):
+        days = remaining[first : first + days_per_part]
+        write_facts(warehouse, prepare_facts(reports.on_days(days), warehouse, end + timedelta(days=1)), days)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +42,15 @@ class SiteReports:
         self.site = inputs.site
         self.catalog = Lookup.of(site_catalog(hits, inputs.snapshots, self.site))
         self.hits = self.catalog.restrict(hits, "page_title")
+        self._all_hits = hits
         self._outlets = inputs.outlets
 
+    def on_days(self, days: list[date]) -> SiteReports:
+        """The reports for some of the days, with the catalog still that of all."""
+        part = copy(self)
+        part.hits = self.catalog.restrict(self._all_hits.where(F.col("event_date").isin(days)), "page_title")
+        return part
+
     def page_metrics(self) -> DataFrame:
         """Daily views, users and engagement time of each page, with its content type."""
         engagement = traffic.with_page_attributes(traffic.engagement_report(self.hits), self.catalog)

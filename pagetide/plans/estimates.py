@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.jobs.reach import ReachStore
 from pagetide.operators import sketches
 from pagetide.sources import scratch
 from pagetide.sources.dataset import Dataset
@@ -11,8 +12,9 @@ from pagetide.sources.dataset import Dataset
 
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's users per week, per month and overall, estimated from stored daily summaries."""
-    data = Dataset(spark, data_dir)
-    return sketches.page_reach(scratch.save(sketches.daily_reach_summaries(data.hits, data.site)))
+    data, store = Dataset(spark, data_dir), ReachStore(spark, scratch.new_path(spark, "reach"))
+    store.summarise(data.hits, data.site)
+    return store.page_reach()
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

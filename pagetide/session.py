@@ -31,6 +31,11 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run `action` for every item at once, so that one job's last tasks don't leave the cluster idle.
 

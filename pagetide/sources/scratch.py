@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from pagetide.session import is_local
 from pagetide.sources import files
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError(f"Set {CHECKPOINT_KEY} to a folder that every executor of the cluster can reach.")
     folder = tempfile.mkdtemp(prefix="pagetide-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -17,7 +17,7 @@ from pagetide.sources import files
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from pagetide.streaming.arrivals import duration, is_too_late, timely_hits
-from pagetide.streaming.job import StreamJob, appending, stream_session
+from pagetide.streaming.job import StreamJob, appending
 
 
 def _has_user() -> Column:
@@ -109,7 +109,7 @@ class UserVisits(StreamJob):
         return {"visits": appending(visits.withColumn("day", F.to_date("started_ts")), self._closed)}
 
     def _open_visits(self) -> DataFrame:
-        state = stream_session(self.spark).read.format("statestore").load(self.progress_folder("visits"))
+        state = self.spark.read.format("statestore").load(self.progress_folder("visits"))
         # A state value holds the grouping columns and then one unnamed buffer per aggregate, in the query's order.
         grouping = state.schema["value"].dataType.fields[: -len(self._FIGURES)]
         named = state.select(F.col("value").cast(StructType([*grouping, *self._FIGURES])))

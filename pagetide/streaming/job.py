@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pagetide.session import is_local
 from pagetide.settings import Site
 from pagetide.sources import files, schemas
 from pagetide.sources.partitioned import PartitionedTable
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
-# Settings for the streams' own session, each unless the caller's session has set it.
+# Settings for the streams, each unless the session has set it.
 STREAM_OPTIONS = {
     # State lives on disk, where it can outgrow memory, and only its changes are uploaded after a batch.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,22 +31,29 @@ STREAM_OPTIONS = {
 }
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with the settings that the streams need, which leaves the original as it is."""
-    session = spark.newSession()
-    for key, value in {**STREAM_OPTIONS, **spark.conf.getAll}.items():
-        if key in STREAM_OPTIONS or session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    # `arrivals.timely_hits` would lose hits under any other policy.
-    session.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
-    return session
+@contextmanager
+def _stream_options(spark: SparkSession) -> Iterator[None]:
+    """Apply the options for the length of the block. A query keeps those that it was started with."""
+    if spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
+        raise ValueError("The streams would lose hits unless spark.sql.streaming.multipleWatermarkPolicy is 'min'.")
+    options, context = dict(STREAM_OPTIONS), spark.sparkContext
+    if is_local(context.master):
+        # Spark never merges a stream's partitions, and each has a state store of its own.
+        options["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = options.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def hit_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The hits in the Parquet files that arrive in a folder, oldest file first."""
     files.make_folder(spark, inbox)
-    reader = stream_session(spark).readStream.schema(schemas.HITS)
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
+    return spark.readStream.schema(schemas.HITS).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
 
 
 class StreamJob(ABC):
@@ -68,10 +77,12 @@ class StreamJob(ABC):
 
     def start(self, hits: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start all queries with a trigger such as `processingTime="1 minute"`."""
-        return [
-            writer.option("checkpointLocation", self.progress_folder(name)).trigger(**trigger).start()
-            for name, writer in self.writers(hits).items()
-        ]
+        writers = self.writers(hits)
+        with _stream_options(self.spark):
+            return [
+                writer.option("checkpointLocation", self.progress_folder(name)).trigger(**trigger).start()
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self, hits: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from pagetide.functions.attribution import REFERRAL
 from pagetide.functions.events import is_dated, is_view
@@ -31,12 +30,11 @@ def reaching_threshold(hits: DataFrame, keys: Sequence[str], member: str, thresh
     A group's state is its members so far, which are fewer than `threshold`, and then only the fact that it is done.
     Every chunk of input is first cut down to each group's earliest members, so a hot group is shuffled in small part.
     """
-    keys = list(keys)
 
     def earliest_per_group(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            first_arrivals = chunk.sort_values("arrival").drop_duplicates([*keys, "member"])
-            yield first_arrivals.groupby(keys, sort=False).head(threshold)
+            first_arrivals = chunk.sort_values("arrival").drop_duplicates(["group", "member"])
+            yield first_arrivals.groupby("group", sort=False).head(threshold)
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         done, members, arrivals = state.get if state.exists else (False, [], [])
@@ -48,20 +46,25 @@ def reaching_threshold(hits: DataFrame, keys: Sequence[str], member: str, thresh
                 seen = dict(sorted(seen.items(), key=lambda entry: entry[1])[:threshold])
         if len(seen) == threshold:
             state.update((True, [], []))
-            yield pd.DataFrame([(*key, max(seen.values()))], columns=[*keys, "arrival"])
+            yield pd.DataFrame({"group": key, "arrival": [max(seen.values())]})
         elif not done:
             state.update((False, list(seen), list(seen.values())))
 
-    arrival = F.unix_micros(to_instant(F.col("received_ts"))).alias("arrival")
-    rows = hits.select(*keys, F.col(member).cast("string").alias("member"), arrival).dropna()
-    reached = rows.mapInPandas(earliest_per_group, rows.schema).groupBy(*keys).applyInPandasWithState(
+    # The keys travel as one text, because Python's cost per group grows with the number of columns.
+    rows = hits.dropna(subset=[*keys, member]).select(
+        F.to_json(F.struct(*keys)).alias("group"),
+        F.col(member).cast("string").alias("member"),
+        F.unix_micros(to_instant(F.col("received_ts"))).alias("arrival"),
+    )
+    reached = rows.mapInPandas(earliest_per_group, rows.schema).groupBy("group").applyInPandasWithState(
         track,
-        outputStructType=StructType([*rows.select(*keys).schema, *schema(arrival=LONG)]),
+        outputStructType=schema(group=TEXT, arrival=LONG),
         stateStructType="done boolean, members array<string>, arrivals array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return reached.select(*keys, from_instant(F.timestamp_micros("arrival")).alias("reached_ts"))
+    unpacked = reached.withColumn("group", F.from_json("group", hits.select(*keys).schema))
+    return unpacked.select("group.*", from_instant(F.timestamp_micros("arrival")).alias("reached_ts"))
 
 
 class MediaAlerts(StreamJob):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import DateRange
 from pagetide.jobs import load
+from pagetide.operators.site_reports import SiteReports
 from pagetide.operators.star_schema import stack_facts
 from pagetide.sources import csv_files, database, schemas
 from pagetide.sources.database import Connection, DatabaseWarehouse, embedded_database
@@ -117,6 +118,14 @@ def test_a_stopped_backfill_writes_only_the_missing_days(inputs, warehouse, monk
     assert complete.items() <= stored_files(tmp_path).items()
 
 
+def test_a_backfill_in_parts_applies_the_view_threshold_to_the_whole_range(spark, inputs, tmp_path):
+    warehouse, strict = ParquetWarehouse(spark, str(tmp_path)), replace(inputs.site, min_page_views=15)
+    load.backfill(replace(inputs, site=strict), warehouse, MONDAY, WEDNESDAY, days_per_part=2)
+    assert rows_of(warehouse.pages(), "page_id", "page_title") == [(1, "Zebra")]
+    for rows in read_facts(warehouse).values():
+        assert rows_of(rows, "event_date") == [(MONDAY,), (TUESDAY,), (WEDNESDAY,)]
+
+
 def test_leftovers_go_even_from_days_without_new_rows(spark, warehouse):
     warehouse.write_fact("traffic_social", table(spark, "traffic_social", [(1, TUESDAY)]), [MONDAY, TUESDAY])
     assert days_of(warehouse.fact("traffic_social")) == {TUESDAY}
@@ -132,7 +141,7 @@ def test_a_stopped_database_load_appends_each_fact_once(inputs, first_load, rela
     relational.append_pages(first_load["dim_pages"])
     load.write_facts(relational, {name: first_load[name] for name in schemas.FACTS}, [MONDAY])
     window = load.next_window(relational, THURSDAY)
-    first_facts = load.prepare_facts(inputs, relational, window, THURSDAY, ["traffic_social"])
+    first_facts = load.prepare_facts(SiteReports(inputs, window), relational, THURSDAY, ["traffic_social"])
     load.write_facts(relational, first_facts, window.days)
 
     load.incremental_load(inputs, relational, THURSDAY)
