@@ -20,6 +20,10 @@ DEFAULT_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most aggregations here have nearly as many groups as rows, so a small first-level hash map only adds a probe.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A load generates more classes than the default cache holds, and an evicted one has to warm up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "2g",
         # Hundreds of tiny queries never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Clocks there change on 2024-03-10, so any dependence on the session's zone shows up in the results.
