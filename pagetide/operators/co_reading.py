@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.events import is_view
 from pagetide.functions.titles import is_content_page, stripped_title
-from pagetide.operators.joins import Lookup, salted_join, stack
+from pagetide.operators.joins import Lookup, stack
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.reports import sum_by
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
-SHORT_SESSION_PAGES = 128
+SHORT_SESSION_PAGES = 200
 
 
 def _shared_in_short_sessions(reads: DataFrame) -> DataFrame:
@@ -35,63 +35,73 @@ def _shared_in_short_sessions(reads: DataFrame) -> DataFrame:
     )
 
 
-def _classify(long_reads: DataFrame) -> DataFrame:
-    """Each page's `class`: its number of long sessions, then a 128-bit fingerprint of which they are."""
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "session_id"))) for seed in (1, 2))
-    fingerprint = F.concat_ws("-", F.lpad(F.hex(F.count("*")), 16, "0"), *halves)
-    return long_reads.groupBy("page", "page_title", "audience").agg(fingerprint.alias("class"))
+def _classify(reads: DataFrame) -> DataFrame:
+    """Each page's `class`: the first page with the same sessions, which a 128-bit fingerprint recognises."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), "session_id")).alias(name) for name in ("high", "low")]
+    prints = scratch.save(reads.groupBy("page", "page_title", "audience").agg(*halves))
+    firsts = Lookup.of(prints.groupBy("high", "low").agg(F.min("page").alias("class")))
+    return firsts.attach(prints, "high", "low").drop("high", "low")
 
 
-def _meeting_classes(class_sessions: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs of a `class` and an `other_class` that may share `min_shared` long sessions.
+class _LongSessions:
+    """What pages have in common through long sessions, worked out between classes of pages.
 
-    Classes that share that many also share one outside their own `min_shared - 1` longest, so those are left out.
+    Two classes that share `min_shared` sessions share one outside their own `min_shared - 1` longest. So classes
+    are brought together only by the rest of their sessions, and the longest are looked up for the pairs that matter.
     """
-    longest = top_per_group(class_sessions, ["class"], [F.desc("length"), "session_id"], min_shared - 1)
-    rest = scratch.save(class_sessions.join(longest, ["class", "session_id"], "left_anti").drop("length"))
-    met = salted_join(rest, rest.withColumnRenamed("class", "other_class"), ["session_id"])
-    return met.drop("session_id").distinct()
 
-
-def _candidates_by_class(members: DataFrame, meeting: DataFrame, count: int) -> DataFrame:
-    """Every page paired with the leaders of each class that its own meets."""
-    # One leader more than is asked for, since a page is no match for itself.
-    leaders = top_per_group(members, ["class"], ["audience", "page_title"], count + 1)
-    offered = meeting.join(leaders.select("class", "page").toDF("other_class", "other"), "other_class")
-    paired = Lookup.of(offered.select("class", "other")).attach(members.select("page", "class"), "class")
-    return paired.where("page != other").select("page", "other", F.lit(0).alias("shared"))
-
-
-def _add_long_sessions(pairs: DataFrame, members: Lookup, class_sessions: Lookup) -> DataFrame:
-    """Add to what each pair has `shared` the long sessions that the classes of its pages have in common."""
-    pairs = members.select("page", "class").attach(pairs, "page", how="left")
-    pairs = members.select(other="page", other_class="class").attach(pairs, "other", how="left")
-    # Classes sort by their number of sessions, so the sessions of the smaller one are looked up in the larger.
-    ordered = F.sort_array(F.array("class", "other_class"))
-    pairs = scratch.save(pairs.withColumns({"smaller": ordered[0], "larger": ordered[1]}).drop("class", "other_class"))
-
-    smaller, larger = (class_sessions.select("session_id", **{side: "class"}) for side in ("smaller", "larger"))
-    probes = smaller.attach(pairs.select("smaller", "larger").distinct(), "smaller")
-    overlaps = larger.restrict(probes, "larger", "session_id").groupBy("smaller", "larger").count()
-    counted = Lookup.of(overlaps).attach(pairs, "smaller", "larger", how="left")
-    return counted.select("page", "other", (F.col("shared") + F.zeroifnull("count")).alias("shared"))
+    def __init__(self, reads: DataFrame, min_shared: int):
+        self._members = Lookup.of(_classify(reads))
+        classified = self._members.select("page", "class").attach(reads, "page")
+        self._sessions = Lookup.of(classified.select("class", "session_id", "length").distinct())
+        longest = top_per_group(self._sessions.rows, ["class"], [F.desc("length"), "session_id"], min_shared - 1)
+        self._longest = Lookup.of(longest.select("class", "session_id"))
+        self._rest = Lookup.of(self._sessions.rows.drop("length").subtract(self._longest.rows))
+        # This join yields far more than it reads, so its tasks can't be sized by their input.
+        tasks = int(reads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        met = self._of_other(self._rest).attach(self._rest.rows.repartition(tasks, "class"), "session_id")
+        self._meetings = scratch.save(met.groupBy("class", "other_class").count())
+
+    @staticmethod
+    def _of_other(sessions: Lookup) -> Lookup:
+        return sessions.select("session_id", other_class="class")
+
+    def candidates(self, count: int) -> DataFrame:
+        """Every `page` with each `other` that could be among its best `count` by long sessions alone."""
+        # One leader more than is asked for, since a page is no match for itself.
+        leaders = top_per_group(self._members.rows, ["class"], ["audience", "page_title"], count + 1)
+        others = Lookup.of(leaders.select("class", "page").toDF("other_class", "other"))
+        paired = self._members.select("page", "class").attach(others.attach(self._meetings, "other_class"), "class")
+        return paired.where("page != other").select("page", "other")
+
+    def added_to(self, pairs: DataFrame) -> DataFrame:
+        """`pairs` with their common long sessions counted into `shared`."""
+        pairs = self._members.select("page", "class").attach(pairs, "page", how="left")
+        pairs = scratch.save(self._members.select(other="page", other_class="class").attach(pairs, "other", how="left"))
+        both = ["class", "other_class"]
+        wanted = pairs.select(*both).dropna().distinct()
+        own_longest = self._longest.attach(wanted, "class")
+        others_longest = self._of_other(self._longest).attach(wanted, "other_class")
+        common = [
+            self._meetings,
+            self._of_other(self._sessions).restrict(own_longest, "other_class", "session_id"),
+            self._rest.restrict(others_longest, "class", "session_id"),
+        ]
+        overlaps = scratch.save(sum_by(stack(common).fillna(1, ["count"]), both, "count"))
+        counted = pairs.join(overlaps, both, "left")
+        return counted.select("page", "other", (F.zeroifnull("shared") + F.zeroifnull("count")).alias("shared"))
 
 
 def _shared_sessions(reads: DataFrame, count: int, min_shared: int, short_session_pages: int) -> DataFrame:
     """The exact number of sessions `shared` by every pair of pages that can make a list of the best `count`."""
     lengths = reads.groupBy("session_id").agg(F.count("*").alias("length"))
-    long_sessions = Lookup.of(lengths.where(F.col("length") > short_session_pages))
-    short_pairs = _shared_in_short_sessions(long_sessions.attach(reads, "session_id", how="left_anti"))
-    if not long_sessions.size_bytes:
+    too_long = Lookup.of(lengths.where(F.col("length") > short_session_pages))
+    short_pairs = _shared_in_short_sessions(too_long.attach(reads, "session_id", how="left_anti"))
+    if not too_long.size_bytes:
         return short_pairs
-
-    long_reads = scratch.save(long_sessions.attach(reads, "session_id"))
-    members = Lookup.of(_classify(long_reads))
-    classified = members.select("page", "class").attach(long_reads, "page")
-    class_sessions = Lookup.of(classified.select("class", "session_id", "length").distinct())
-    long_only = _candidates_by_class(members.rows, _meeting_classes(class_sessions.rows, min_shared), count)
-    candidates = sum_by(stack([short_pairs, long_only]), ["page", "other"], "shared")
-    return _add_long_sessions(candidates, members, class_sessions)
+    long_sessions = _LongSessions(scratch.save(too_long.attach(reads, "session_id")), min_shared)
+    pairs = sum_by(stack([short_pairs, long_sessions.candidates(count)]), ["page", "other"], "shared")
+    return long_sessions.added_to(pairs)
 
 
 def related_pages(
