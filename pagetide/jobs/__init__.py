@@ -1 +1 @@
-"""Batch jobs that change stored tables. Each can be run again after a failure without losing or doubling rows."""
+"""Batch jobs that change stored tables. Running one again after a failure never loses or doubles a row."""

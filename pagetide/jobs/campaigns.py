@@ -20,12 +20,12 @@ REPORT_MEASURES = {
 
 
 def write_campaign_reports(inputs: Inputs, campaign_pages: DataFrame, folder: str) -> DataFrame:
-    """Write each report to a Parquet folder of its name, and return what they hold by campaign and page."""
+    """Write each report to a new Parquet folder of its name, and return what they hold by campaign and page."""
     spark = inputs.hits.sparkSession
     reports = campaign_reports(inputs, campaign_pages)
 
     def write(name: str) -> DataFrame:
-        reports[name].write.parquet(f"{folder}/{name}", "overwrite")
+        reports[name].write.parquet(f"{folder}/{name}")
         written = spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
         measure = F.col(REPORT_MEASURES[name]).cast("double").alias("measure")
         return written.select("campaign", F.lit(name).alias("report"), "page_title", "event_date", measure)

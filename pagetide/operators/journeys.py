@@ -71,8 +71,8 @@ def _credit_sessions(sessions: DataFrame, spans: DataFrame, goals: tuple[str, ..
     count, zero = F.col("conversions"), F.lit(0).cast("long")
     share = (count / (F.col("last") - F.col("first") + 1)).cast(_SHARE)
 
-    def entry(number: Column, *credits: Column) -> Column:
-        return F.struct(number.alias("number"), *(credit.alias(name) for credit, name in zip(credits, _CREDITS)))
+    def entry(number: Column, *amounts: Column) -> Column:
+        return F.struct(number.alias("number"), *(amount.alias(name) for amount, name in zip(amounts, _CREDITS)))
 
     entries = F.array(
         entry(F.col("first"), count, zero, share),
@@ -115,8 +115,8 @@ def multi_touch_attribution(hits: DataFrame, site: Site, lookback: timedelta = L
     untouched = stack([conversions.where(~known), spans.where(~touched)]).select(
         "goal", F.lit(NO_TOUCH).alias("channel"), *(F.col("conversions").alias(credit) for credit in _CREDITS)
     )
-    credits = stack([_credit_sessions(sessions, spans.where(touched), site.goals), untouched])
-    totals = sum_by(credits, ["goal", "channel"], *_CREDITS).fillna(0)
+    credited = stack([_credit_sessions(sessions, spans.where(touched), site.goals), untouched])
+    totals = sum_by(credited, ["goal", "channel"], *_CREDITS).fillna(0)
     return totals.withColumn("linear_credit", F.col("linear_credit").cast("double"))
 
 

@@ -21,6 +21,7 @@ from pagetide.operators import metrics, pages, traffic
 from pagetide.operators.joins import Lookup
 from pagetide.operators.ordering import leading
 from pagetide.operators.reports import PAGE_DAY, report, session_source_report, sum_by
+from pagetide.operators.site_reports import catalog_of
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
@@ -50,7 +51,8 @@ def traffic_coverage(hits: DataFrame, snapshots: DataFrame, site: Site) -> DataF
     seeds = pages.page_seeds(pages.keep_eligible(sum_by(views, page, "page_views"), site), site)
     described = Lookup.of(pages.describe_pages(seeds, snapshots, site))
     eligible = described.select("page_url", "fetched", page_title="raw_title")
-    catalogued = Lookup.of(described.rows.select("page_title").distinct())
+    catalog = catalog_of(seeds, snapshots, site) if site.follow_redirects else described.rows
+    catalogued = Lookup.of(catalog.select("page_title").distinct())
 
     judged = catalogued.flag(views.select("*", urls.page_url()), "page_title", "catalogued")
     judged = eligible.attach(judged, "page_title", "page_url", how="left")

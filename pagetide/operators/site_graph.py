@@ -117,7 +117,7 @@ def page_rank(links: DataFrame, nodes: DataFrame, node_count: int, iterations: i
     """
     # Held by source, the links stay where they are and each iteration moves only the ranks.
     links = links.repartition("source").sortWithinPartitions("source").persist()
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    received = nodes.select("node", F.lit(0.0).alias("received")).where(F.lit(False))
     even_share = 1 / max(node_count, 1)
     rank = F.lit(even_share)
     try:

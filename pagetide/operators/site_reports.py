@@ -22,12 +22,14 @@ from pagetide.sources.dataset import Inputs
 _PAGE_FIGURES = ("total_users", "engagement_duration", "avg_engagement_duration", "page_type", "icon")
 
 
+def catalog_of(seeds: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
+    """The given pages described from their snapshots, or from those they redirect to if the site says so."""
+    return pages.page_catalog(with_final_urls(seeds, snapshots) if site.follow_redirects else seeds, snapshots, site)
+
+
 def site_catalog(hits: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
-    """The pages that are eligible by `hits`, described from their snapshots, one row per title."""
-    seeds = pages.eligible_pages(hits, site)
-    if site.follow_redirects:
-        seeds = with_final_urls(seeds, snapshots)
-    return pages.page_catalog(seeds, snapshots, site)
+    """The catalog of the pages that are eligible by `hits`, one row per title."""
+    return catalog_of(pages.eligible_pages(hits, site), snapshots, site)
 
 
 class SiteReports:

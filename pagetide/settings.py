@@ -25,7 +25,7 @@ class Site:
         people_path: Path of the staff pages, which are not content.
         not_found_title: Title of the error page, without the suffix.
         schema_block: Which of a page's schema scripts describes the page, counting from 1.
-        follow_redirects: Whether a URL that redirects is described by the page it leads to.
+        follow_redirects: Whether the catalog describes a URL that redirects by the page it leads to.
         min_page_views: Views a title and URL need within one load to be catalogued.
         min_region_views: Views a region needs on one page and day to be reported.
         min_referral_sessions: Sessions an outlet needs on one page and day to be reported.

@@ -23,7 +23,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).where(F.lit(False))
 
 
 def days_of(rows: DataFrame, column: str = "event_date") -> set[date | None]:

@@ -7,6 +7,7 @@ import pytest
 from pagetide import cli
 from pagetide.settings import SETTINGS_KEY
 from pagetide.sources.csv_files import read_bundle
+from pagetide.sources.dataset import Dataset
 from tests.support import hit, rows_of, snapshot, write_tables
 
 SETTINGS = """
@@ -29,7 +30,15 @@ def run(spark, tmp_path, monkeypatch):
     page = {"page_title": "Boots | Shop", "full_page_url": "shop.test/boots"}
     hits = [hit(**page), hit(timedelta(1), **page), hit(timedelta(1), event_name="brochure", **page)]
     stored = [snapshot("http://shop.test/boots", "<title>Boots | Shop</title>")]
-    write_tables(tmp_path / "data", hits=hits * 2, page_snapshots=stored)
+    old_traffic = [(number, date(2024, 1, 1), "Direct", "Sessions", 1, 1, 1, 1, date(2024, 1, 2)) for number in (1, 2)]
+    write_tables(
+        tmp_path / "data",
+        hits=hits * 2,
+        page_snapshots=stored,
+        campaign_pages=[("Winter", "http://shop.test/boots")],
+        dim_pages=[(page_id, "Boots", "http://shop.test/boots", "Report", 1) for page_id in (1, 2)],
+        traffic_all=old_traffic * 2,
+    )
     (tmp_path / "sites.toml").write_text(SETTINGS)
     monkeypatch.setattr(cli, "build_session", session_with)
     yield lambda line: cli.main(f"--settings @/sites.toml {line}".replace("@", str(tmp_path)).split())
@@ -49,6 +58,27 @@ def test_from_raw_hits_to_an_exported_load(spark, run, tmp_path):
     assert rows_of(exported, "event_date", "measure_type", "measure_count", "page_views") == expected
 
 
+def test_an_adopted_warehouse_is_tidied_up(spark, run, tmp_path):
+    for command in ("adopt --data @/data", "repair", "merge-pages", "refresh --data @/data"):
+        run(f"{command} --warehouse @/warehouse")
+    warehouse = Dataset(spark, str(tmp_path / "warehouse"))
+    assert rows_of(warehouse.pages, "page_id", "page_type") == [(1, "")]
+    assert rows_of(warehouse.table("traffic_all"), "page_id") == [(1,)]
+
+
+def test_campaign_reports_carry_their_campaign(spark, run, tmp_path):
+    run("campaigns --data @/data --output @/campaigns")
+    written = spark.read.parquet(str(tmp_path / "campaigns" / "all_traffic"))
+    assert rows_of(written, "campaign", "page_title") == [("Winter", "Boots")] * 3
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, run, tmp_path):
+    Dataset(spark, str(tmp_path / "data")).hits.write.parquet(str(tmp_path / "inbox"))
+    run("stream page-metrics --data @/data --inbox @/inbox --output @/live")
+    stored = spark.read.parquet(str(tmp_path / "live" / "page_metrics"))
+    assert rows_of(stored, "page_title", "page_views") == [("Boots", 1)] * 2
+
+
 def test_named_queries_can_be_listed_and_saved(spark, run, tmp_path, capsys):
     run("list")
     assert "monthly_views" in capsys.readouterr().out
