@@ -17,7 +17,7 @@ from pagetide.models.clustering import with_cluster
 from pagetide.operators import metrics, pages
 from pagetide.operators.joins import Lookup
 from pagetide.operators.ordering import leading, top_per_group
-from pagetide.operators.reports import report
+from pagetide.operators.reports import each_once, report
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
@@ -101,7 +101,8 @@ def content_topics(snapshots: DataFrame, hits: DataFrame, site: Site, theme_coun
         (declared / F.sum("count")).alias("main_program_share"),
         F.sum(F.when(F.col("program").isNull(), F.col("count"))).alias("undeclared_pages"),
     )
-    visits = Lookup.of(themed.select("page_url", "theme")).attach(hits.select("*", page_url()), "page_url")
+    unique = each_once(hits, page_url(), "user_id", "event_name", "engagement_seconds")
+    visits = Lookup.of(themed.select("page_url", "theme")).attach(unique, "page_url")
     measured = [metrics.page_views(), metrics.total_users(), metrics.engagement_seconds(), metrics.conversions(site)]
     traffic = report(visits, ["theme"], measured)
     return _telling_words(themed).join(programs, "theme").join(traffic, "theme", "left").fillna(0)

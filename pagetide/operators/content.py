@@ -14,7 +14,7 @@ from pagetide.functions.urls import page_url
 from pagetide.operators import metrics, pages
 from pagetide.operators.joins import Lookup, join_matching_nulls
 from pagetide.operators.ordering import leading, top_per_group
-from pagetide.operators.reports import PAGE_DAY, report
+from pagetide.operators.reports import PAGE_DAY, each_once, report
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
@@ -155,7 +155,7 @@ def weekly_top_pages(hits: DataFrame, site: Site, count: int = 10) -> DataFrame:
 def program_performance(hits: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
     """Weekly pages, views, users, downloads and engagement by the program and type that the pages' HTML names."""
     described = Lookup.of(pages.page_schema_metadata(snapshots, site).select("page_url", "program", "page_type"))
-    visits = described.attach(hits.where(is_dated()).select("*", page_url()), "page_url")
+    dated = each_once(hits.where(is_dated()), page_url(), week_start(), "user_id", "event_name", "engagement_seconds")
     measured = [
         metrics.distinct("pages", F.col("page_url")),
         metrics.page_views(),
@@ -163,7 +163,7 @@ def program_performance(hits: DataFrame, snapshots: DataFrame, site: Site) -> Da
         metrics.downloads(site),
         metrics.engagement_seconds(),
     ]
-    weekly = report(visits, [week_start(), "program", "page_type"], measured)
+    weekly = report(described.attach(dated, "page_url"), ["week_start", "program", "page_type"], measured)
     return weekly.select("*", metrics.engagement_duration()).drop("engagement_seconds")
 
 

@@ -41,7 +41,7 @@ def _are_unique(hits: DataFrame) -> bool:
 def each_once(hits: DataFrame, *columns: Column | str) -> DataFrame:
     """`event_id` and the given columns, one row per hit however often it was delivered."""
     rows = hits.select("event_id", *columns)
-    return rows if _are_unique(hits) else rows.distinct()
+    return rows if _are_unique(hits) else declare_unique(rows.distinct())
 
 
 def report(

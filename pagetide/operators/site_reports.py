@@ -40,31 +40,33 @@ class SiteReports:
     """
 
     def __init__(self, inputs: Inputs, dates: DateRange | None = None):
-        hits = inputs.hits.where(is_dated() if dates is None else dates.covers())
-        self.site = inputs.site
-        self.catalog = Lookup.of(site_catalog(hits, inputs.snapshots, self.site))
-        self.hits = self.catalog.restrict(hits, "page_title")
-        self._all_hits = hits
+        self._hits = inputs.hits.where(is_dated() if dates is None else dates.covers())
         self._outlets = inputs.outlets
+        self.site = inputs.site
+        self.catalog = Lookup.of(site_catalog(self._hits, inputs.snapshots, self.site))
+
+    def _catalogued(self, rows: DataFrame) -> DataFrame:
+        # Spark moves this join down to the scan if the catalog is broadcast. If not, hits are reduced before it.
+        return self.catalog.restrict(rows, "page_title")
 
     def on_days(self, days: list[date]) -> SiteReports:
         """The reports for some of the days, with the catalog still that of all."""
         part = copy(self)
-        part.hits = self.catalog.restrict(self._all_hits.where(F.col("event_date").isin(days)), "page_title")
+        part._hits = self._hits.where(F.col("event_date").isin(days))
         return part
 
     def page_metrics(self) -> DataFrame:
         """Daily views, users and engagement time of each page, with its content type."""
-        engagement = traffic.with_page_attributes(traffic.engagement_report(self.hits), self.catalog)
+        engagement = self._catalogued(traffic.engagement_report(self._hits))
         return (
-            traffic.page_metrics(engagement, self.site)
+            traffic.page_metrics(traffic.with_page_attributes(engagement, self.catalog), self.site)
             .withColumn("avg_engagement_duration", minutes_and_seconds(F.col("engagement_duration")))
             .select(*PAGE_DAY, "page_views", *_PAGE_FIGURES)
         )
 
     def acquisition(self) -> DataFrame:
         """Daily sessions, downloads and form submissions of each page by corrected channel."""
-        return traffic.acquisition(traffic.channel_tallies(self.hits, self.site), self.site)
+        return traffic.acquisition(self._catalogued(traffic.channel_tallies(self._hits, self.site)), self.site)
 
     def all_traffic(self) -> DataFrame:
         """One row per page, day, channel and measure, with the page's views spread over its channels."""
@@ -74,16 +76,18 @@ class SiteReports:
 
     def social_traffic(self) -> DataFrame:
         """Daily sessions and views that each social source brought to each page."""
-        return traffic.social_traffic(traffic.social_tallies(self.hits), self.site)
+        return traffic.social_traffic(self._catalogued(traffic.social_tallies(self._hits)), self.site)
 
     def geography_traffic(self) -> DataFrame:
         """Daily views of each page by region and country."""
-        return traffic.publish(traffic.region_report(self.hits, self.site), self.site)
+        by_region = traffic.region_report(self._catalogued(traffic.region_tallies(self._hits)), self.site)
+        return traffic.geography_traffic(by_region, self.site)
 
     def media_referrals(self) -> DataFrame:
         """Daily sessions that listed media outlets referred to each page."""
-        outlets = traffic.outlet_lookup(self._outlets)
-        return traffic.publish(traffic.outlet_report(self.hits, outlets, self.site), self.site)
+        referrals = self._catalogued(traffic.referral_report(self._hits))
+        by_outlet = traffic.outlet_report(referrals, traffic.outlet_lookup(self._outlets), self.site)
+        return traffic.media_referrals(by_outlet, self.site)
 
 
 def multi_site_acquisition(inputs: Inputs, sites: tuple[Site, ...]) -> DataFrame:
@@ -106,19 +110,23 @@ def campaign_reports(inputs: Inputs, campaign_pages: DataFrame) -> dict[str, Dat
     """
     site, labels = inputs.site, ["campaign"]
     titles = Lookup.of(campaign_titles(campaign_pages, inputs.snapshots))
-    hits = titles.restrict(inputs.hits.where(is_dated()), "page_title")
+    hits = inputs.hits.where(is_dated())
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return titles.restrict(rows, "page_title")
 
     def per_campaign(rows: DataFrame) -> DataFrame:
         return titles.attach(rows, "page_title")
 
-    channels = sum_by(traffic.channel_tallies(hits, site), [*PAGE_DAY, "channel"], *traffic.MEASURE_TYPES)
-    networks = sum_by(traffic.social_tallies(hits), [*PAGE_DAY, "source"], "sessions", "page_views")
-    outlets = traffic.outlet_report(hits, traffic.outlet_lookup(inputs.outlets), site)
+    engagement = listed(traffic.engagement_report(hits))
+    channels = sum_by(listed(traffic.channel_tallies(hits, site)), [*PAGE_DAY, "channel"], *traffic.MEASURE_TYPES)
+    networks = sum_by(listed(traffic.social_tallies(hits)), [*PAGE_DAY, "source"], "sessions", "page_views")
+    regions = traffic.region_report(listed(traffic.region_tallies(hits)), site)
+    outlets = traffic.outlet_report(listed(traffic.referral_report(hits)), traffic.outlet_lookup(inputs.outlets), site)
     acquired = traffic.acquisition(per_campaign(channels), site, labels)
-    daily_metrics = traffic.page_metrics(per_campaign(traffic.engagement_report(hits)), site)
     return {
-        "all_traffic": traffic.all_traffic(acquired, daily_metrics, labels),
+        "all_traffic": traffic.all_traffic(acquired, traffic.page_metrics(per_campaign(engagement), site), labels),
         "social_traffic": traffic.social_traffic(per_campaign(networks), site, labels),
-        "geography_traffic": traffic.publish(per_campaign(traffic.region_report(hits, site)), site),
-        "media_referrals": traffic.publish(per_campaign(outlets), site),
+        "geography_traffic": traffic.geography_traffic(per_campaign(regions), site),
+        "media_referrals": traffic.media_referrals(per_campaign(outlets), site),
     }

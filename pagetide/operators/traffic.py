@@ -30,7 +30,7 @@ from pagetide.functions.titles import page_day_key, stripped_title
 from pagetide.functions.urls import secure_host
 from pagetide.operators import metrics
 from pagetide.operators.joins import Lookup, join_matching_nulls, stack
-from pagetide.operators.reports import PAGE_DAY, SESSION_ORIGIN, report, session_source_report, sum_by
+from pagetide.operators.reports import PAGE_DAY, SESSION_ORIGIN, each_once, report, session_source_report, sum_by
 from pagetide.settings import Site
 
 # The measures of the acquisition report, with the names that the dashboard shows for them.
@@ -42,6 +42,10 @@ def _for_site(rows: DataFrame, site: Site) -> DataFrame:
     return rows.withColumn("site", F.lit(site.host))
 
 
+def _stripped_for_site(rows: DataFrame, site: Site) -> DataFrame:
+    return _for_site(rows.withColumn("page_title", stripped_title(site)), site)
+
+
 def correct_traffic(rows: DataFrame, scope: Scope, site: Site) -> DataFrame:
     """Hits or report rows with the title stripped and a corrected `source`, `medium` and `channel` added."""
     return rows.withColumns(
@@ -165,12 +169,22 @@ def social_traffic(tallies: DataFrame, site: Site, labels: Sequence[str] = ()) -
     return _for_site(sum_by(tallies, keys, "sessions", "page_views"), site)
 
 
-def region_report(hits: DataFrame, site: Site) -> DataFrame:
+def region_tallies(hits: DataFrame) -> DataFrame:
+    """Rows that add up to the views of each raw title, day, region and country."""
+    return each_once(hits.where(is_view()), *PAGE_DAY, "region", "country").withColumn("region_page_views", F.lit(1))
+
+
+def region_report(tallies: DataFrame, site: Site) -> DataFrame:
     """Views by raw title, day, region and country, for the places that reach the site's threshold."""
-    views = report(hits.where(is_view()), [*PAGE_DAY, "region", "country"], [metrics.count("region_page_views")])
+    views = sum_by(tallies, [*PAGE_DAY, "region", "country"], "region_page_views")
     return views.where(F.col("region_page_views") >= site.min_region_views)
 
 
+def geography_traffic(by_region: DataFrame, site: Site) -> DataFrame:
+    """Finish a region report by stripping the title."""
+    return _stripped_for_site(by_region, site)
+
+
 def referral_report(hits: DataFrame) -> DataFrame:
     """Sessions by raw title, day, source and referrer for the traffic that was reported as a referral."""
     referred = hits.where(F.col("session_medium") == REFERRAL)
@@ -199,13 +213,13 @@ def with_outlets(referrals: DataFrame, outlets: Lookup) -> DataFrame:
     return listed.withColumn("sessions", F.col("sessions") * F.col("listings")).drop("listings")
 
 
-def outlet_report(hits: DataFrame, outlets: Lookup, site: Site) -> DataFrame:
-    """Sessions by raw title, day, source and media outlet, where they reach the site's threshold."""
-    listed = with_outlets(without_self_referrals(referral_report(hits), site), outlets)
+def outlet_report(referrals: DataFrame, outlets: Lookup, site: Site) -> DataFrame:
+    """A referral report's outside sessions by raw title, day, source and outlet, where they reach the threshold."""
+    listed = with_outlets(without_self_referrals(referrals, site), outlets)
     totals = sum_by(listed, [*PAGE_DAY, F.col("session_source").alias("source"), *OUTLET_COLUMNS], "sessions")
     return totals.where(F.col("sessions") >= site.min_referral_sessions)
 
 
-def publish(rows: DataFrame, site: Site) -> DataFrame:
-    """Finish a region or outlet report: strip the title, without regrouping, and name the site."""
-    return _for_site(rows.withColumn("page_title", stripped_title(site)), site)
+def media_referrals(by_outlet: DataFrame, site: Site) -> DataFrame:
+    """Finish an outlet report by stripping the title."""
+    return _stripped_for_site(by_outlet, site)

@@ -270,7 +270,7 @@ def agg_social_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_region_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions with enough views, by raw title and day."""
     data = Dataset(spark, data_dir)
-    return traffic.region_report(data.dated_hits, data.site)
+    return traffic.region_report(traffic.region_tallies(data.dated_hits), data.site)
 
 
 def referrer_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +299,8 @@ def join_media_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_referrals_having(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlets with enough sessions, by raw title and day."""
     data = Dataset(spark, data_dir)
-    return traffic.outlet_report(data.dated_hits, traffic.outlet_lookup(data.outlets), data.site)
+    referrals = traffic.referral_report(data.dated_hits)
+    return traffic.outlet_report(referrals, traffic.outlet_lookup(data.outlets), data.site)
 
 
 # Writing the star schema

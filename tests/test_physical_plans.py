@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -50,6 +51,12 @@ def test_a_report_reads_only_its_days_and_stays_in_compiled_jvm_code(february, e
     assert 0 < max(sizes) < MAX_COMPILED_METHOD_BYTES
 
 
+@pytest.mark.parametrize("fact", FACT_REPORTS)
+def test_a_broadcast_catalog_thins_hits_out_before_their_first_shuffle(february, explain, fact):
+    steps = re.findall(r"LeftSemi|- Exchange|FileScan parquet \[event", explain(FACT_REPORTS[fact](february), "simple"))
+    assert {above for above, step in pairwise(steps) if step.startswith("FileScan")} == {"LeftSemi"}
+
+
 def test_html_is_never_shuffled_or_broadcast(inputs, explain):
     plan = explain(pages.page_catalog(pages.eligible_pages(inputs.hits, inputs.site), inputs.snapshots, inputs.site))
     exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)

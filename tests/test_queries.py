@@ -39,6 +39,8 @@ def test_on_sample_tables(spark, name):
     assert_query_is_as_stated(spark, name, sample_folder("sf0.01"))
 
 
-@pytest.mark.parametrize("name", ["campaign_report", "traffic_coverage", "weekly_top_pages", "reclassify_media_facts"])
+@pytest.mark.parametrize(
+    "name", ["all_traffic", "campaign_report", "traffic_coverage", "weekly_top_pages", "reclassify_media_facts"]
+)
 def test_with_lookups_too_large_to_broadcast(spark, awkward, nothing_fits_a_broadcast, name):
     assert_query_is_as_stated(spark, name, awkward)
