@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from pagetide.sources import scratch
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 16
+SIEVE_WORDS = 1 << 20
 _FIELD_BYTES = 16
 
 
@@ -30,19 +32,48 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads each key's left rows over `SALTS` tasks.
+    """An inner, left, semi or anti join that spreads the left rows of each hot key over as many tasks as they fill.
 
-    The salt comes from the row and its partition, which also separates identical rows. Unlike a random number,
-    it is the same when a lost task is run again.
+    A key is hot if it alone holds more than a task's share of `left`, and only the right rows of such keys are
+    copied. Finding them takes a pass over `left`, unless `counted_in` names a column of `right` with each key's
+    number of left rows. The salt comes from the row and its partition, which also separates identical rows. Unlike
+    a random number, it is the same when a lost task is run again.
     """
+    key_hash = F.xxhash64(*(F.col(key).cast(left.schema[key].dataType) for key in keys))
+    counts = right.select(key_hash, counted_in) if counted_in else left.groupBy(key_hash).count()
+    hot = _hot_keys(counts.toDF("key_hash", "rows"))
+    if hot is None:
+        return _join(left, right, keys, how, match_nulls)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    salts = F.coalesce("_salts", F.lit(1))
     identity = ["event_id"] if "event_id" in left.columns else left.columns
-    left = left.withColumn("_salt", F.pmod(F.hash(*identity, F.spark_partition_id()), F.lit(SALTS)))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    left = salted(left, F.pmod(F.hash(*identity, F.spark_partition_id()), salts))
+    right = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(left, right, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
+    """The keys above one task's share of the rows, with the tasks that each fills. There are fewer than tasks."""
+    spark, everything = counts.sparkSession, Observation()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    largest = counts.observe(everything, F.sum("rows").alias("rows")).orderBy(F.desc("rows")).limit(tasks).collect()
+    share = ceil(everything.get["rows"] / tasks) if largest else 0
+    hot = [{"_hot_key": key, "_salts": ceil(rows / share)} for key, rows in largest if rows > share]
+    listed = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hot_key: bigint, _salts: int>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed)) if hot else None
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     return join_matching_nulls(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)
 
@@ -66,8 +97,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         """Compute `rows` once, and measure them."""
-        saved = scratch.save(rows)
-        return cls(saved, saved.agg(*map(_bytes_of, saved.schema)).first().asDict())
+        return cls(*scratch.save_and_observe(rows, *map(_bytes_of, rows.schema)))
 
     @property
     def size_bytes(self) -> int:
@@ -95,3 +125,42 @@ class Lookup:
         keys = self.select(key)
         marked = replace(keys, rows=keys.rows.withColumn(name, F.lit(True)))
         return marked.attach(large, key, how="left").fillna(False, [name])
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter that sets wide rows aside where they lie, before an exact join has to shuffle them.
+
+    It is a table of at most `SIEVE_WORDS` 64-bit words, so it can be broadcast however many keys it holds. A held
+    key always passes. Of the others, one in a thousand passes at two million keys and one in 30 at eight million.
+    """
+
+    words: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Sieve:
+        """The filter that holds every `key` of `rows`."""
+        word, bits = _place_in_sieve(key)
+        return cls(scratch.save(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+
+    def passing(self, large: DataFrame, key: str) -> DataFrame:
+        """The rows of `large` whose key may be held."""
+        return self._sift(large, key, passes=True)
+
+    def stopped(self, large: DataFrame, key: str) -> DataFrame:
+        """The rows of `large` whose key is certainly not held."""
+        return self._sift(large, key, passes=False)
+
+    def _sift(self, large: DataFrame, key: str, passes: bool) -> DataFrame:
+        word, bits = _place_in_sieve(key)
+        # A semi join would be pushed below the key's projection, and compute the key once for every bit.
+        probed = large.join(F.broadcast(self.words), word == F.col("_word"), "left")
+        held = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+        return probed.where(held if passes else ~held).drop(*self.words.columns)
+
+
+def _place_in_sieve(key: str) -> tuple[Column, Column]:
+    """The word that a key belongs to, and the four bits that it sets there. A shift counts modulo 64."""
+    hashed = f"xxhash64(`{key}`)"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start})))" for start in (40, 46, 52, 58))
+    return F.pmod(F.expr(hashed), F.lit(SIEVE_WORDS)), F.expr(bits)

@@ -8,7 +8,7 @@ import tempfile
 import threading
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pagetide.session import is_local
 from pagetide.sources import files
@@ -63,10 +63,17 @@ def save(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def save_and_observe(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, float]]:
+    """Like `save`, and evaluate named numeric aggregates while the rows are written. They are 0 without rows."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *measures))
+    return saved, {name: value or 0 for name, value in observation.get.items()}
+
+
 def save_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Like `save`, and evaluate one numeric aggregate over the saved rows. It is 0 if there are none."""
-    saved = save(rows)
-    return saved, saved.agg(measure).first()[0] or 0
+    """`save_and_observe` for one aggregate."""
+    saved, measured = save_and_observe(rows, measure.alias("measure"))
+    return saved, measured["measure"]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
