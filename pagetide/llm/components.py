@@ -1,0 +1,34 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pagetide.operators.joins import salted_join
+from pagetide.sources import scratch
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every `node` that two-column `edges` connect to a smaller one, with the smallest such node as its `root`.
+
+    Edges point from the greater node to the smaller. Each pass moves every edge one step further down, which halves
+    long paths, and joins up the targets of a node that has several. The edges never grow in number, and are saved
+    after every pass. They stop moving when they form stars.
+    """
+    edges = scratch.save(_downwards(edges, *map(F.col, edges.columns)).distinct())
+    while True:
+        lowest = scratch.save(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+        onward = salted_join(edges, lowest.toDF("root", "onward"), ["root"], "left")
+        is_lowest = F.col("root") == F.col("lowest")
+        steps, moving = scratch.save_and_measure(
+            onward.join(lowest, "node"), F.count_if(~is_lowest | F.col("onward").isNotNull())
+        )
+        if not moving:
+            return edges
+        source = F.when(is_lowest, F.col("node")).otherwise(F.col("lowest"))
+        edges = scratch.save(_downwards(steps, source, F.coalesce("onward", "root")).distinct())
+
+
+def _downwards(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    return rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))

@@ -1,0 +1,151 @@
+"""The work inside one task of the band join: comparing the members of bounded tiles.
+
+A bucket is cut into parts, and a tile is the meeting of two of them, `low` and `high`, or of one with itself. Rows
+arrive sorted by tile and then by their own `part`. Pairs exist only here, as array indices, a slab at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Takes the signatures and two arrays of row numbers, and returns the pairs among them that are worth verifying.
+Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+TILE = ("bucket", "low", "high")
+# The low bits of a bucket say which band it belongs to.
+BAND_BITS = 8
+_PAIRS_PER_SLAB = 1 << 16
+_SHINGLES_PER_SLAB = 1 << 13
+
+
+@dataclass(frozen=True)
+class TileComparison:
+    """Finds the pairs in each tile whose Jaccard similarity reaches `threshold`."""
+
+    threshold: float
+    band_rows: int
+    screen: Screen
+
+    def shortlist(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From signatures alone: each `node`, once for every chunk of its bucket in which it has a likely partner."""
+        for rows in _whole_tiles(batches):
+            chunks = rows["chunk"].to_numpy()
+            span = int(chunks.max()) + 1
+            meetings = [
+                np.unique(np.append(left * span + chunks[right], right * span + chunks[left]))
+                for left, right in self._candidates(rows)
+            ]
+            members, others = np.divmod(np.unique(np.concatenate(meetings)), span)
+            yield rows.select(["bucket", "node", "chunk"]).take(members).append_column("other", pa.array(others))
+
+    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From whole shingle sets: each linked `document` of a tile, its `links` there, and its component's `root`."""
+        for rows in _whole_tiles(batches):
+            left, right = map(np.concatenate, zip(*self._candidates(rows)))
+            sizes, copies = rows["size"].to_numpy(), rows["copies"].to_numpy()
+            common = _common_shingles(rows, left, right)
+            linked = common / (sizes[left] + sizes[right] - common) >= self.threshold
+            ends, partners = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
+
+            links = np.zeros(len(rows), np.int64)
+            np.add.at(links, ends, copies[partners])
+            roots = _first_connected(pc.sort_indices(rows["document"].field("doc_id")).to_numpy(), ends, partners)
+            found = {"document": rows["document"], "root": rows["document"].take(roots), "links": links}
+            yield pa.record_batch(found).filter(links > 0)
+
+    def _candidates(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that pass the screen. A pair that shares several bands belongs to the first, and comes up once."""
+        signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        bands = signatures.shape[1] // self.band_rows
+        padded = np.zeros((len(rows), bands, 8), np.uint8)
+        padded[:, :, : self.band_rows] = signatures[:, : bands * self.band_rows].reshape(len(rows), bands, -1)
+        band_keys = padded.view(np.uint64)[:, :, 0]
+        own_band, sizes = rows["bucket"].to_numpy() % (1 << BAND_BITS), rows["size"].to_numpy()
+
+        for left, right in _pairs(rows):
+            comparable = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= self.threshold
+            left, right = self.screen(signatures, left[comparable], right[comparable])
+            owned = (band_keys[left] == band_keys[right]).argmax(axis=1) == own_band[left]
+            yield left[owned], right[owned]
+
+
+def _run_bounds(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """Where each run of rows that agree in `columns` begins, and where the last one ends."""
+    changes = np.any([values[1:] != values[:-1] for values in (rows[name].to_numpy() for name in columns)], axis=0)
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])
+
+
+def _run_ends(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """For each row, where its run ends."""
+    bounds = _run_bounds(rows, columns)
+    return np.repeat(bounds[1:], np.diff(bounds))
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end where a tile ends."""
+    held = None
+    for batch in filter(len, batches):
+        rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        last_tile = _run_bounds(rows, TILE)[-2]
+        held = rows.slice(last_tile)
+        if last_tile:
+            yield rows.slice(0, last_tile)
+    if held is not None:
+        yield held
+
+
+def _pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row with the later rows of its tile, or only with those of the other part if there are two."""
+    one_part = rows["low"].to_numpy() == rows["high"].to_numpy()
+    first_partner = np.where(one_part, np.arange(len(rows)) + 1, _run_ends(rows, [*TILE, "part"]))
+    partners = _run_ends(rows, TILE) - first_partner
+    earlier_pairs = np.cumsum(partners) - partners
+    slab_starts = np.unique(earlier_pairs // _PAIRS_PER_SLAB, return_index=True)[1]
+    for start, end in pairwise([*slab_starts, len(rows)]):
+        left = np.repeat(np.arange(start, end), partners[start:end])
+        yield left, first_partner[left] + np.arange(len(left)) + earlier_pairs[start] - earlier_pairs[left]
+
+
+def _common_shingles(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact size of each pair's intersection. `left` ascends."""
+    common = np.zeros(len(left), np.int64)
+    bounds, shingles = _run_bounds(rows, TILE), rows["shingles"]
+    for (start, end), (first, last) in zip(pairwise(bounds), pairwise(np.searchsorted(left, bounds))):
+        overlaps = _overlaps([np.frombuffer(packed.as_buffer(), np.uint64) for packed in shingles[start:end]])
+        common[first:last] = overlaps[left[first:last] - start, right[first:last] - start]
+    return common
+
+
+def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many shingles any two different sets share, as products of their incidence matrix, a slab at a time."""
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order]
+    repeats = np.append(False, values[1:] == values[:-1])
+    shared = repeats | np.append(repeats[1:], False)
+    columns, owners = np.cumsum(~repeats[shared]) - 1, owners[shared]
+
+    overlaps = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_SLAB):
+        start, end = np.searchsorted(columns, [first, first + _SHINGLES_PER_SLAB])
+        incidence = np.zeros((len(sets), columns[end - 1] - first + 1), np.float32)
+        incidence[owners[start:end], columns[start:end] - first] = 1
+        overlaps += (incidence @ incidence.T).astype(np.int64)
+    return overlaps
+
+
+def _first_connected(order: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """For each row, the row that comes first in `order` among those that links connect it to."""
+    places = np.argsort(order)
+    while True:
+        lowered = places.copy()
+        np.minimum.at(lowered, ends, places[partners])
+        if np.array_equal(lowered, places):
+            return order[places]
+        places = lowered[order[lowered]]
