@@ -35,7 +35,7 @@ class ExportStore:
         table = self._table(report)
         days = table.partitions_of(pulls)
         if days:
-            table.overwrite(exports.current_rows(table.read(days).unionByName(pulls), REPORT_SCOPES[report]))
+            table.rewrite(exports.current_rows(table.read(days).unionByName(pulls), REPORT_SCOPES[report]))
 
     def engagement(self) -> DataFrame:
         """The accepted rows of the engagement report."""

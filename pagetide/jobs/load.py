@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from datetime import date, timedelta
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import DateRange
-from pagetide.operators import star_schema
+from pagetide.operators import star_schema, upkeep
 from pagetide.operators.joins import Lookup
 from pagetide.operators.site_reports import SiteReports
 from pagetide.session import concurrently
@@ -36,6 +38,10 @@ class MissingStartError(ValueError):
     """A load doesn't know which day to begin with."""
 
 
+class SkippedDaysError(ValueError):
+    """A load would move the mark past days that were never loaded."""
+
+
 def next_window(warehouse: Warehouse, run_date: date) -> DateRange:
     """The days from the warehouse's mark to the day before `run_date`."""
     mark = warehouse.mark()
@@ -46,10 +52,10 @@ def next_window(warehouse: Warehouse, run_date: date) -> DateRange:
 
 def append_new_pages(warehouse: Warehouse, catalog: DataFrame, site: Site) -> int:
     """Add the catalog's unknown titles to the dimension under fresh ids, and return their number."""
-    stored = warehouse.pages()
-    unknown, count = scratch.save_and_measure(star_schema.unknown_pages(catalog, stored, site), F.count("*"))
+    unknown = star_schema.unknown_pages(catalog, warehouse.pages(), site)
+    unknown, count = scratch.save_and_measure(unknown, F.count("*"))
     if count:
-        warehouse.append_pages(star_schema.with_fresh_ids(unknown, stored))
+        warehouse.append_pages(star_schema.with_fresh_ids(unknown, warehouse.greatest_id()))
     log.info("Added %d pages", count)
     return count
 
@@ -63,15 +69,20 @@ def prepare_facts(
     needs the ids.
     """
 
-    def prepare(table: str) -> DataFrame | Lookup:
-        if table in FACT_REPORTS:
-            return scratch.save(star_schema.stored_columns(table, FACT_REPORTS[table](reports)))
+    def extend_dimension() -> Lookup:
         append_new_pages(warehouse, reports.catalog.rows, reports.site)
         return star_schema.page_ids(warehouse.pages())
 
-    prepared = concurrently(warehouse.spark, prepare, ["dim_pages", *names])
-    ids = prepared.pop("dim_pages")
-    return {name: star_schema.fact_rows(name, rows, ids, run_date) for name, rows in prepared.items()}
+    def make_reports() -> dict[str, DataFrame]:
+        shared = reports.sharing_work()
+
+        def make(name: str) -> DataFrame:
+            return scratch.save(star_schema.stored_columns(name, FACT_REPORTS[name](shared)))
+
+        return concurrently(warehouse.spark, make, names)
+
+    ids, made = concurrently(warehouse.spark, call, [extend_dimension, make_reports]).values()
+    return {name: star_schema.fact_rows(name, rows, ids, run_date) for name, rows in made.items()}
 
 
 def write_facts(warehouse: Warehouse, facts: dict[str, DataFrame], days: Collection[date]) -> None:
@@ -117,14 +128,35 @@ def backfill(
 
     Raises:
         MissingStartError: `start` is None.
+        SkippedDaysError: `start` is after the mark.
     """
     if start is None:
         raise MissingStartError("A backfill needs a start date.")
-    window = DateRange(start, end)
+    mark, window = warehouse.mark() or start, DateRange(start, end)
+    if start > mark:
+        raise SkippedDaysError(f"The days from {mark} on are not loaded yet, so a backfill can't start on {start}.")
     remaining = sorted(set(window.days) - days_of(warehouse.fact(schemas.MARK_FACT, window.days)))
-    if not remaining:
-        return
-    reports = SiteReports(inputs, window)
-    for first in range(0, len(remaining), days_per_part):
-        days = remaining[first : first + days_per_part]
-        write_facts(warehouse, prepare_facts(reports.on_days(days), warehouse, end + timedelta(days=1)), days)
+    reports = SiteReports(inputs, window) if remaining else None
+    with warehouse.holding_mark(mark) if end >= mark else nullcontext():
+        for first in range(0, len(remaining), days_per_part):
+            days = remaining[first : first + days_per_part]
+            write_facts(warehouse, prepare_facts(reports.on_days(days), warehouse, end + timedelta(days=1)), days)
+
+
+def fill_gaps(archive: Inputs, warehouse: Warehouse) -> None:
+    """Load every run of days that `traffic_all` lacks from archived hits, oldest first.
+
+    Each run is a load of its own, with its own choice of pages. Stored rows never change: a fact gains rows only on
+    days where it has none. They are dated no later than the mark, so the next scheduled load covers the same days.
+    """
+    mark, archived_days = warehouse.mark(), days_of(archive.hits)
+    gaps = upkeep.missing_load_days({schemas.MARK_FACT: warehouse.fact(schemas.MARK_FACT)})
+    for start, end in sorted(gaps.select("first_date", "last_date").collect()):
+        window = DateRange(start, end)
+        if archived_days.isdisjoint(window.days):
+            continue
+        facts = prepare_facts(SiteReports(archive, window), warehouse, min(end + timedelta(days=1), mark))
+        for name in sorted(facts, key=lambda fact: fact == schemas.MARK_FACT):
+            free_days = sorted(set(window.days) - days_of(warehouse.fact(name, window.days)))
+            warehouse.write_fact(name, facts[name].where(F.col("event_date").isin(free_days)), free_days)
+        log.info("Filled the gap from %s to %s", start, end)

@@ -32,7 +32,7 @@ def repair_facts(warehouse: ParquetWarehouse) -> DataFrame:
         days = scratch.save(before.join(kept, "event_date", "left"))
         faulty = table.partitions_of(days.where(~F.col("rows_before").eqNullSafe(F.col("rows_kept"))))
         if faulty:
-            table.replace(scratch.save(upkeep.repaired_fact(table.read(faulty), mark)), faulty)
+            table.rewrite(upkeep.repaired_fact(table.read(faulty), mark), faulty)
 
         after = table.read().groupBy("event_date").agg(
             F.count("*").alias("rows_after"),
@@ -56,7 +56,7 @@ def merge_duplicate_pages(warehouse: ParquetWarehouse) -> None:
         table = warehouse.tables[name]
         days = table.partitions_of(shared_ids.restrict(table.read(), "page_id"))
         if days:
-            table.replace(scratch.save(upkeep.with_merged_pages(table.read(days), shared_ids)))
+            table.rewrite(upkeep.with_merged_pages(table.read(days), shared_ids))
 
     concurrently(warehouse.spark, move_rows, schemas.FACTS)
     warehouse.retire_pages(shared_ids.rows.where("page_id != kept_id"))
@@ -75,5 +75,5 @@ def reclassify_media(warehouse: ParquetWarehouse, outlets: DataFrame) -> DataFra
     revised = scratch.save(upkeep.revised_media(table.read(), outlets))
     outdated = table.partitions_of(revised.where(F.col("action") == "updated"))
     if outdated:
-        table.replace(revised.where(table.within(outdated)))
+        table.rewrite(revised.where(table.within(outdated)))
     return revised

@@ -10,7 +10,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from pagetide.sources import scratch
 
@@ -80,13 +80,13 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
 
 def _bytes_of(field: StructField) -> Column:
     """Aggregate: an upper estimate of the memory that a column takes, uncompressed."""
-    text = F.sum(F.octet_length(field.name)) if isinstance(field.dataType, StringType) else F.lit(0)
-    return (F.count("*") * _FIELD_BYTES + F.zeroifnull(text)).alias(field.name)
+    contents = {StringType: f"octet_length(`{field.name}`)", ArrayType: f"array_size(`{field.name}`) * {_FIELD_BYTES}"}
+    return F.expr(f"sum({_FIELD_BYTES}L + coalesce({contents.get(type(field.dataType), 0)}, 0))").alias(field.name)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A flat table of measured size that is joined to far larger ones.
+    """A table of measured size that is joined to far larger ones. Its columns are flat, or arrays of numbers.
 
     Up to `BROADCAST_BYTES` it is broadcast, and the large side isn't shuffled at all. Beyond that the join is salted.
     """
@@ -120,6 +120,12 @@ class Lookup:
         """The rows of `large` whose keys the lookup holds. A null key matches nothing."""
         return self.select(*keys).attach(large, *keys, how="left_semi")
 
+    def thin_out(self, wide: DataFrame, key: str) -> DataFrame:
+        """Like `restrict`, for rows too wide to shuffle. A lookup too large to broadcast lets some others through."""
+        if self.column_bytes[key] <= BROADCAST_BYTES:
+            return self.restrict(wide, key)
+        return Sieve.of(self.rows, key).passing(wide, key)
+
     def flag(self, large: DataFrame, key: str, name: str) -> DataFrame:
         """`large` with a column `name` that says whether the lookup holds the row's key, which must be unique in it."""
         keys = self.select(key)

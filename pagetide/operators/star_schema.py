@@ -28,9 +28,8 @@ def unknown_pages(catalog: DataFrame, dimension: DataFrame, site: Site) -> DataF
     return unknown.select("page_title", "page_url", "page_type", "icon")
 
 
-def with_fresh_ids(new_pages: DataFrame, dimension: DataFrame) -> DataFrame:
-    """`new_pages` as dimension rows, numbered by title from just above the greatest stored id."""
-    greatest = dimension.agg(F.max("page_id")).first()[0] or 0
+def with_fresh_ids(new_pages: DataFrame, greatest: int) -> DataFrame:
+    """`new_pages` as dimension rows, numbered by title from just above the `greatest` id so far."""
     numbered = with_position(new_pages, "page_title").withColumn("page_id", F.col("position") + greatest)
     return numbered.select(*schemas.DIM_PAGES.names)
 
@@ -93,9 +92,9 @@ def control_totals(facts: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     return fact_measures(facts).groupBy("fact", *keys).agg(*_row_counts(), F.sum("measure").alias("total"))
 
 
-def inventory(dimension: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
-    """The control totals of every stored load, and one row for the dimension."""
-    loads = control_totals(facts, "date_added").withColumnRenamed("fact", "table_name")
+def inventory(dimension: DataFrame, facts: Mapping[str, DataFrame], by: str = "date_added") -> DataFrame:
+    """The control totals of every stored load, or of every `event_date`, and one row for the dimension."""
+    loads = control_totals(facts, by).withColumnRenamed("fact", "table_name")
     return stack([loads, dimension.agg(F.lit("dim_pages").alias("table_name"), *_row_counts())])
 
 

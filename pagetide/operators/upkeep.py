@@ -87,8 +87,20 @@ def shared_title_ids(dimension: DataFrame) -> DataFrame:
 
 
 def with_merged_pages(fact: DataFrame, shared_ids: Lookup) -> DataFrame:
-    """A fact with the rows of pages stored twice moved to the kept id. Rows that a load wrote for both count once."""
-    moved = shared_ids.attach(fact, "page_id").withColumn("page_id", F.col("kept_id")).drop("kept_id").distinct()
+    """A fact with the rows of pages stored twice moved to the kept id. Rows that a load wrote for both count once.
+
+    One id can rightly have equal rows, so each row stays as often as the id that has it most often.
+    """
+    figures = fact.drop("page_id").columns
+    moved = (
+        shared_ids.attach(fact, "page_id")
+        .groupBy("kept_id", *fact.columns)
+        .count()
+        .groupBy(F.col("kept_id").alias("page_id"), *figures)
+        .agg(F.max("count").alias("count"))
+        .withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
+        .drop("count")
+    )
     return shared_ids.attach(fact, "page_id", how="left_anti").unionByName(moved)
 
 
@@ -106,7 +118,8 @@ def _revised(rows: DataFrame, current: DataFrame, key: str, unmatched: str) -> D
 
 def revised_pages(dimension: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
     """The dimension with the type and icon that each page's HTML now gives, the type before, and the `action`."""
-    current = page_schema_metadata(snapshots, site).select("page_url", "page_type", "icon")
+    wanted = Lookup.of(dimension.select("page_url")).thin_out(snapshots, "page_url")
+    current = page_schema_metadata(wanted, site).select("page_url", "page_type", "icon")
     return _revised(dimension.withColumn("old_page_type", F.col("page_type")), current, "page_url", "not_fetched")
 
 

@@ -80,7 +80,12 @@ class Dataset:
         """The inputs of a load for the primary site."""
         return Inputs(self.hits, self.snapshots, self.outlets, self.site)
 
+    @property
+    def archive(self) -> Inputs:
+        """The same with the old hits that were kept for filling gaps."""
+        return Inputs(self.table("archived_hits"), self.snapshots, self.outlets, self.site)
+
     def warehouse_copy(self, *tables: str) -> ParquetWarehouse:
-        """A warehouse in scratch space that holds a copy of the named tables, for a job to be tried out on."""
-        warehouse = ParquetWarehouse(self.spark, scratch.new_path(self.spark, "warehouse"))
-        return warehouse.import_tables({name: self.table(name) for name in tables})
+        """A warehouse in scratch space that starts out as the named tables, for a job to be tried out on."""
+        originals = {name: self.table(name) for name in tables}
+        return ParquetWarehouse(self.spark, scratch.new_path(self.spark, "warehouse"), originals)

@@ -36,3 +36,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def publish(spark: SparkSession, written: str, target: str, modified: int) -> None:
+    """Move a finished file to where readers look for it, dated `modified` seconds after the epoch."""
+    file_system, location = locate(spark, written)
+    file_system.setTimes(location, modified * 1000, -1)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {written} to {target}.")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from pagetide.session import concurrently
 from pagetide.sources import files
@@ -23,8 +24,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).where(F.lit(False))
+    columns = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.range(0).selectExpr(*columns).where("false")
 
 
 def days_of(rows: DataFrame, column: str = "event_date") -> set[date | None]:
@@ -36,8 +37,8 @@ def days_of(rows: DataFrame, column: str = "event_date") -> set[date | None]:
 class PartitionedTable:
     """A Parquet folder divided by one column, usually the day, with each file sorted by `sort_by`.
 
-    Stored rows are changed by replacing whole partitions, which Spark stages first and swaps in when the job commits.
-    A failed or repeated change therefore never leaves rows twice, and other partitions are neither read nor written.
+    Stored rows are changed by replacing whole partitions, so a failed or repeated change never leaves rows twice, and
+    other partitions are neither read nor written. Only one job may write to a table at a time.
     """
 
     spark: SparkSession
@@ -48,42 +49,61 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or the given partitions without even listing the others' files."""
-        if partitions is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            folders = [self._folder(partition) for partition in self._stored(partitions)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        rows = self._read_files(partitions)
+        for stage in self._unfinished_rewrites():
+            staged = self._staged(stage) if partitions is None else self._staged(stage).where(self.within(partitions))
+            rows = rows.where(~self.within(self._listed_in(stage))).unionByName(staged)
+        return rows
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that have been written to the folder, even if they are empty now."""
+        return self._listed_in(self.path).union(*map(self._listed_in, self._unfinished_rewrites()))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to."""
         return days_of(rows, self.column)
 
     def within(self, partitions: Collection[Partition]) -> Column:
-        """A filter for the rows that belong to the given partitions."""
-        listed = F.col(self.column).isin([partition for partition in partitions if partition is not None])
-        return listed | F.col(self.column).isNull() if None in partitions else listed
+        """A filter for the rows that belong to the given partitions. It is never null."""
+        column, kind = F.col(self.column), self.schema[self.column].dataType.simpleString()
+        values = ", ".join(f"{kind}('{partition}')" for partition in partitions if partition is not None)
+        listed = column.isNotNull() & F.expr(f"`{self.column}` IN ({values})" if values else "false")
+        return listed | column.isNull() if None in partitions else listed
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
+        self._finish_rewrites()
         self._write(self._rebalanced(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace each partition that `rows` has rows for."""
+        """Replace each partition that `rows` has rows for. After a crash, the same rows must be written again."""
+        self._finish_rewrites()
         self._write(self._rebalanced(rows), "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Like `overwrite`, and empty those of `partitions` that `rows` has no rows for. `rows` is read twice."""
-        sizes = dict(rows.groupBy(self.column).count().collect())
-        concurrently(self.spark, self._empty, self._stored(set(partitions) - sizes.keys()))
-        if sizes and max(sizes.values()) <= SMALL_PARTITION_ROWS:
-            # Rebalancing goes by bytes, and would leave one task to open all these small files in turn.
-            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
-            self._write(rows.repartition(tasks, self.column), "overwrite")
-        else:
-            self.overwrite(rows)
+        self._finish_rewrites()
+        self._swap_in(rows, self._sizes(rows), partitions)
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+        """Like `replace`, for rows that are made from the stored ones and so can't be made again after a crash.
+
+        They are staged inside the table's folder, and a file `ready` then decides the change. From there on readers
+        take the partitions concerned from the stage, and if the swap is cut short, the next writer finishes it.
+        """
+        self._finish_rewrites()
+        stage = f"{self.path}/_rewrites/{uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(f"{stage}/rows")
+        staged = self._staged(stage)
+        sizes = self._sizes(staged)
+        for partition in {*sizes, *partitions}:
+            files.make_folder(self.spark, f"{stage}/{self._name(partition)}")
+        files.touch(self.spark, f"{stage}/ready")
+        self._swap_in(staged, sizes, partitions)
+
+        for made_here in (f"{stage}/ready", stage):
+            file_system, location = files.locate(self.spark, made_here)
+            file_system.delete(location, True)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store `changes` in place of the rows with the same keys, null matching null. `changes` is read repeatedly."""
@@ -92,7 +112,42 @@ class PartitionedTable:
             return
         stored, changed = self.read(touched).alias("stored"), changes.alias("changed")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-        self.overwrite(stored.join(changed, same_key, "left_anti").unionByName(changes.select(*self.schema.names)))
+        self.rewrite(stored.join(changed, same_key, "left_anti").unionByName(changes.select(*self.schema.names)))
+
+    def _read_files(self, partitions: Collection[Partition] | None) -> DataFrame:
+        stored = self._listed_in(self.path)
+        wanted = stored if partitions is None else stored.intersection(partitions)
+        if not wanted:
+            return no_rows(self.spark, self.schema)
+        folders = [self.path] if wanted == stored else map(self._folder, wanted)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _unfinished_rewrites(self) -> list[str]:
+        stages = (f"{self.path}/_rewrites/{name}" for name in files.names_in(self.spark, f"{self.path}/_rewrites"))
+        return [stage for stage in stages if {"ready", "done"} & {*files.names_in(self.spark, stage)} == {"ready"}]
+
+    def _finish_rewrites(self) -> None:
+        """Complete what a stopped job had decided. Its stage is marked `done`, and left for its owner to remove."""
+        for stage in self._unfinished_rewrites():
+            staged = self._staged(stage)
+            self._swap_in(staged, self._sizes(staged), self._listed_in(stage))
+            files.touch(self.spark, f"{stage}/done")
+
+    def _staged(self, stage: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
+
+    def _sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        return dict(rows.groupBy(self.column).count().collect())
+
+    def _swap_in(self, rows: DataFrame, sizes: dict[Partition, int], partitions: Collection[Partition]) -> None:
+        self._empty(set(partitions) - sizes.keys())
+        if max(sizes.values(), default=0) > SMALL_PARTITION_ROWS:
+            self._write(self._rebalanced(rows), "overwrite")
+        else:
+            # Rebalancing goes by bytes, and would leave one task to open all these small files in turn.
+            tasks = max(min(len(sizes), self.spark.sparkContext.defaultParallelism), 1)
+            self._write(rows.repartition(tasks, self.column), "overwrite")
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """`rows` arranged so that a small partition becomes one file and a large one is split among tasks."""
@@ -102,11 +157,40 @@ class PartitionedTable:
         ordered = rows.select(*self.schema.names).sortWithinPartitions(self.column, *self.sort_by)
         ordered.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path, mode)
 
-    def _empty(self, partition: Partition) -> None:
-        no_rows(self.spark, self.schema).drop(self.column).write.parquet(self._folder(partition), "overwrite")
+    def _empty(self, partitions: set[Partition]) -> None:
+        def write_nothing(partition: Partition) -> None:
+            no_rows(self.spark, self.schema).drop(self.column).write.parquet(self._folder(partition), "overwrite")
+
+        concurrently(self.spark, write_nothing, partitions and partitions & self._listed_in(self.path))
+
+    def _name(self, partition: Partition) -> str:
+        return f"{self.column}={_NULL_PARTITION if partition is None else partition}"
 
     def _folder(self, partition: Partition) -> str:
-        return f"{self.path}/{self.column}={_NULL_PARTITION if partition is None else partition}"
+        return f"{self.path}/{self._name(partition)}"
+
+    def _listed_in(self, folder: str) -> set[Partition]:
+        parse = date.fromisoformat if isinstance(self.schema[self.column].dataType, DateType) else int
+        names = (name.partition("=") for name in files.names_in(self.spark, folder))
+        return {None if text == _NULL_PARTITION else parse(text) for column, _, text in names if column == self.column}
 
-    def _stored(self, partitions: Collection[Partition]) -> list[Partition]:
-        return [partition for partition in partitions if files.exists(self.spark, self._folder(partition))]
+
+@dataclass(frozen=True)
+class CopyOnWriteTable(PartitionedTable):
+    """A table that starts out as the rows of `original`, and stores only the partitions that change."""
+
+    original: DataFrame = field(kw_only=True)
+
+    def append(self, rows: DataFrame) -> None:
+        untouched = self.partitions_of(rows) - self.partitions()
+        super().append(self.original.where(self.within(untouched)).unionByName(rows.select(*self.schema.names)))
+
+    def _read_files(self, partitions: Collection[Partition] | None) -> DataFrame:
+        changed = self._listed_in(self.path)
+        untouched = ~self.within(changed) if partitions is None else self.within(set(partitions) - changed)
+        return super()._read_files(partitions).unionByName(self.original.where(untouched))
+
+    def _empty(self, partitions: set[Partition]) -> None:
+        super()._empty(partitions)
+        for partition in partitions:
+            files.make_folder(self.spark, self._folder(partition))

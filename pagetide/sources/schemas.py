@@ -103,6 +103,7 @@ FACT_MEASURES = {
 
 TABLES = {
     "hits": HITS,
+    "archived_hits": HITS,
     "page_snapshots": PAGE_SNAPSHOTS,
     "referral_sites": REFERRAL_SITES,
     "campaign_pages": CAMPAIGN_PAGES,

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pagetide.session import concurrently
-from pagetide.sources import files, schemas, scratch
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources import files, schemas
+from pagetide.sources.partitioned import CopyOnWriteTable, PartitionedTable
 
 PAGES_PER_BLOCK = 1_000_000
 
@@ -32,6 +32,9 @@ class Warehouse(Protocol):
     def pages(self) -> DataFrame:
         """The page dimension as it is now."""
 
+    def greatest_id(self) -> int:
+        """The greatest page id that was ever stored, or 0 before the first."""
+
     def append_pages(self, rows: DataFrame) -> None:
         """Add rows to the page dimension."""
 
@@ -51,17 +54,21 @@ class ParquetWarehouse:
     """A `Warehouse` of Parquet folders. Facts are divided by day, the dimension by blocks of ids.
 
     Writing a fact replaces the days concerned, which also removes whatever a stopped load left there.
+    A trial warehouse starts out as the `originals`, tables given by name, and stores only what a job changes in them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, originals: Mapping[str, DataFrame] | None = None):
+        def table(name: str, *layout: object) -> PartitionedTable:
+            if name not in (originals or {}):
+                return PartitionedTable(spark, f"{folder}/{name}", *layout)
+            original = _with_id_block(originals[name]) if name == "dim_pages" else originals[name]
+            return CopyOnWriteTable(spark, f"{folder}/{name}", *layout, original=original)
+
         self.spark = spark
-        self.tables = {
-            name: PartitionedTable(spark, f"{folder}/{name}", schema, sort_by=["page_id"])
-            for name, schema in schemas.FACTS.items()
-        }
+        self.tables = {name: table(name, schema, "event_date", ["page_id"]) for name, schema in schemas.FACTS.items()}
         blocked = StructType([*schemas.DIM_PAGES, StructField("id_block", schemas.LONG)])
-        self._dimension = PartitionedTable(spark, f"{folder}/dim_pages", blocked, "id_block")
-        self._journal = f"{folder}/_journal"
+        self._dimension = table("dim_pages", blocked, "id_block")
+        self._journal, self._issued_ids = f"{folder}/_journal", f"{folder}/_issued_ids"
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> ParquetWarehouse:
         """Fill a new warehouse with existing tables, given by name: `dim_pages` and any of the facts."""
@@ -77,7 +84,14 @@ class ParquetWarehouse:
 
     def mark(self) -> date | None:
         _, held, day = max(files.names_in(self.spark, self._journal), default="").partition("_hold_")
-        return date.fromisoformat(day) if held else self.fact(schemas.MARK_FACT).agg(F.max("date_added")).first()[0]
+        if held:
+            return date.fromisoformat(day)
+        table, latest = self.tables[schemas.MARK_FACT], F.max("date_added")
+        newest_day = max(table.partitions() - {None}, default=None)
+        at_least = newest_day and table.read([newest_day]).agg(latest).first()[0]
+        # The newest day nearly always has the answer. Parquet's statistics then rule the others out unread.
+        later = table.read().where(F.col("date_added") > at_least) if at_least else table.read()
+        return later.agg(latest).first()[0] or at_least
 
     @contextmanager
     def holding_mark(self, mark: date) -> Iterator[None]:
@@ -93,6 +107,10 @@ class ParquetWarehouse:
     def pages(self) -> DataFrame:
         return self._dimension.read().drop("id_block")
 
+    def greatest_id(self) -> int:
+        stored = self.pages().agg(F.max("page_id")).first()[0] or 0
+        return max([stored, *map(int, files.names_in(self.spark, self._issued_ids))])
+
     def append_pages(self, rows: DataFrame) -> None:
         self._dimension.append(_with_id_block(rows))
 
@@ -101,10 +119,10 @@ class ParquetWarehouse:
         self._dimension.upsert(_with_id_block(rows), ["page_id"])
 
     def retire_pages(self, ids: DataFrame) -> None:
-        """Take the rows with the given `page_id` values out of the dimension."""
+        """Take the rows with the given `page_id` values out of the dimension. Their ids are never given out again."""
+        files.touch(self.spark, f"{self._issued_ids}/{self.greatest_id()}")
         blocks = self._dimension.partitions_of(_with_id_block(ids))
-        remaining = self._dimension.read(blocks).join(ids, "page_id", "left_anti")
-        self._dimension.replace(scratch.save(remaining), blocks)
+        self._dimension.rewrite(self._dimension.read(blocks).join(ids, "page_id", "left_anti"), blocks)
 
     def fact(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         return self.tables[name].read(days)

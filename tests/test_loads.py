@@ -126,6 +126,55 @@ def test_a_backfill_in_parts_applies_the_view_threshold_to_the_whole_range(spark
         assert rows_of(rows, "event_date") == [(MONDAY,), (TUESDAY,), (WEDNESDAY,)]
 
 
+def test_a_backfill_never_moves_the_mark_past_days_that_are_not_loaded(inputs, warehouse, monkeypatch):
+    with pytest.raises(load.SkippedDaysError, match=str(TUESDAY)):
+        load.backfill(inputs, warehouse, WEDNESDAY, WEDNESDAY)
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        cut_power_after_first_day_of_last_fact(patch, warehouse)
+        load.backfill(inputs, warehouse, TUESDAY, WEDNESDAY, days_per_part=1)
+    assert warehouse.mark() == TUESDAY
+
+
+def test_gaps_are_filled_one_by_one_without_touching_stored_rows_or_the_mark(spark, inputs, tmp_path):
+    loaded = [MONDAY - timedelta(3), MONDAY - timedelta(1), TUESDAY, THURSDAY]
+    stored = {
+        "dim_pages": [(7, "Zebra")],
+        "traffic_all": [(7, day, "Direct", "Sessions", 1, 1, 1, 1, THURSDAY) for day in loaded],
+        "traffic_social": [(7, WEDNESDAY, "kept", 1, 1, THURSDAY)],
+    }
+    warehouse = ParquetWarehouse(
+        spark, str(tmp_path), {name: table(spark, name, rows) for name, rows in stored.items()}
+    )
+    load.fill_gaps(replace(inputs, site=replace(inputs.site, min_page_views=6)), warehouse)
+    assert days_of(warehouse.fact("traffic_all")) == set(loaded)
+
+    for _ in range(2):
+        load.fill_gaps(inputs, warehouse)
+        assert rows_of(warehouse.pages(), "page_id", "page_title") == [(7, "Zebra"), (8, "Ant")]
+        assert warehouse.mark() == THURSDAY
+        page_days = {name: rows_of(rows, "page_id", "event_date") for name, rows in read_facts(warehouse).items()}
+        filled = [(7, MONDAY), (7, WEDNESDAY), (8, WEDNESDAY)]
+        assert page_days["traffic_geography"] == page_days["referrals_media"] == filled
+        assert page_days["traffic_all"] == sorted(filled + [(7, day) for day in loaded])
+        assert rows_of(warehouse.fact("traffic_social"), "event_date", "source") == [
+            (MONDAY, "twitter"),
+            (WEDNESDAY, "kept"),
+        ]
+
+
+def test_a_trial_load_stores_only_its_own_days(spark, inputs, first_load, tmp_path):
+    trial = ParquetWarehouse(spark, str(tmp_path), first_load)
+    load.incremental_load(inputs, trial, THURSDAY)
+    assert_holds_all_three_days(trial)
+    assert not any(str(MONDAY) in str(path) for path in stored_files(tmp_path))
+
+
+def test_the_mark_is_found_on_an_older_day_too(spark, warehouse):
+    restated = (1, MONDAY - timedelta(9), "Direct", "Sessions", 1, 1, 1, 1, THURSDAY)
+    warehouse.write_fact("traffic_all", table(spark, "traffic_all", [restated]), [])
+    assert warehouse.mark() == THURSDAY
+
+
 def test_leftovers_go_even_from_days_without_new_rows(spark, warehouse):
     warehouse.write_fact("traffic_social", table(spark, "traffic_social", [(1, TUESDAY)]), [MONDAY, TUESDAY])
     assert days_of(warehouse.fact("traffic_social")) == {TUESDAY}
