@@ -1,37 +1,33 @@
-"""Corrects the source, medium and channel of email and social traffic, which trackers misfile as referrals.
+"""Corrects the source, medium and channel of traffic that trackers misfile, by a site's ordered rules.
 
-The correction is a precedence list. A known social network wins over everything, paid or not; then come
-signs of email; then campaign mediums that stand for social posts. Anything else stays as reported.
+Each rule sees the results of those before it. Written as nested conditions, that would double the expression with
+every rule. But rules only assign constants, so all that earlier rules can have done to a row is one of a few states.
+A few rules at a time therefore become a small table, from the state and the outcome of their tests on the reported
+values to the next state, and every test appears once.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, reduce
+from itertools import product
+from operator import eq, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagetide.functions.text import has
-
-# The texts that give traffic away, matched by `has`. Of two networks the earlier one wins.
-NETWORK_SOURCES = {
-    "linkedin": ("linkedin", "lnkd.in"),
-    "facebook": ("facebook",),
-    "twitter": ("dlvr.it", "twitter"),
-    "instagram": ("instagram",),
-}
-NETWORK_REFERRERS = {"twitter": ("/t.co/",)}
-EMAIL_SOURCES = ("mail.google.com",)
-EMAIL_MEDIUMS = ("web-email", "sf", "outlook")
-SOCIAL_MEDIUMS = ("twitter", "fbdvby")
-# Hosts so short that only an exact match counts.
-NETWORK_SHORT_HOSTS = {"twitter": ("t.co",)}
-# The channel that a corrected medium implies.
-MEDIUM_CHANNELS = {"social": "Organic Social", "email": "Email"}
+from pagetide.functions.text import contains, text_has
+from pagetide.rules import HAS, MISSING, Condition, Rule
+from pagetide.settings import Site
 
+SOCIAL, EMAIL, REFERRAL = "social", "email", "referral"
 UNASSIGNED = "Unassigned"
-REFERRAL = "referral"
+
+# The fields that rules have assigned so far, with their values.
+_State = frozenset[tuple[str, str | None]]
+# A table that has outgrown this takes in no further rule.
+_TABLE_ENTRIES = 128
 
 
 class Scope(NamedTuple):
@@ -47,45 +43,19 @@ CONVERSION = Scope("conv_source", "conv_medium", "conv_channel")
 PLAIN = Scope("source", "medium", "channel")
 
 
-@cache
-def _network(scope: Scope) -> Column:
-    """The social network that the referrer or, failing that, the source points to; else null."""
-    source, referrer = F.col(scope.source), F.col("page_referrer")
-    by_referrer = [F.when(has(referrer, *signs), name) for name, signs in NETWORK_REFERRERS.items()]
-    by_source = [
-        F.when(has(source, *signs) | source.isin(*NETWORK_SHORT_HOSTS.get(name, ())), name)
-        for name, signs in NETWORK_SOURCES.items()
-    ]
-    return F.coalesce(*by_referrer, *by_source)
+def corrected_source(site: Site, scope: Scope = SESSION) -> Column:
+    """The source after the site's rules. By default, all hosts of a social network are folded into its name."""
+    return _corrected("source", site.rules, scope).alias("source")
 
 
-@cache
-def _recognised_medium(scope: Scope) -> Column:
-    """`social` or `email` where the traffic is one of the two; else null."""
-    source, medium = F.col(scope.source), F.col(scope.medium)
-    return (
-        F.when(_network(scope).isNotNull(), "social")
-        .when(has(source, *EMAIL_SOURCES) | has(medium, *EMAIL_MEDIUMS), "email")
-        .when(has(medium, *SOCIAL_MEDIUMS), "social")
-        .when(medium.isin(*MEDIUM_CHANNELS), medium)
-    )
-
+def corrected_medium(site: Site, scope: Scope = SESSION) -> Column:
+    """The medium after the site's rules. By default, it becomes `social` or `email` for traffic that is so."""
+    return _corrected("medium", site.rules, scope).alias("medium")
 
-def corrected_source(scope: Scope = SESSION) -> Column:
-    """The source, with all hosts of a social network folded into its name."""
-    return F.coalesce(_network(scope), F.col(scope.source)).alias("source")
 
-
-def corrected_medium(scope: Scope = SESSION) -> Column:
-    """The medium, which becomes `social` or `email` where the traffic is recognised as such."""
-    return F.coalesce(_recognised_medium(scope), F.col(scope.medium)).alias("medium")
-
-
-def corrected_channel(scope: Scope = SESSION) -> Column:
-    """The channel that the corrected medium implies, else the reported one. No medium means no channel."""
-    channels = F.create_map(*(F.lit(text) for pair in MEDIUM_CHANNELS.items() for text in pair))
-    reported = F.when(F.col(scope.medium).isNotNull(), F.col(scope.channel))
-    return F.coalesce(F.try_element_at(channels, _recognised_medium(scope)), reported).alias("channel")
+def corrected_channel(site: Site, scope: Scope = SESSION) -> Column:
+    """The channel after the site's rules. By default, it follows a corrected medium, and is null without a medium."""
+    return _corrected("channel", site.rules, scope).alias("channel")
 
 
 def is_assigned(channel: Column) -> Column:
@@ -93,3 +63,64 @@ def is_assigned(channel: Column) -> Column:
     # Spark pushes this test into the scan with a copy of the correction for every mention of `channel`. A separate
     # null test would add one, and make the generated method too long for the JVM to compile.
     return F.coalesce(channel, F.lit(UNASSIGNED)) != UNASSIGNED
+
+
+@cache
+def _corrected(field: str, rules: tuple[Rule, ...], scope: Scope) -> Column:
+    reported = {name: F.col(column) for name, column in {**scope._asdict(), "referrer": "page_referrer"}.items()}
+    # `place` is a row's index into `following`, which holds the state that the rules so far have left it in.
+    following: list[_State] = [frozenset()]
+    place = F.lit(0)
+    for rule in _bearing_on(field, rules):
+        if len(following) > _TABLE_ENTRIES:
+            states = list(dict.fromkeys(following))
+            place, following = _looked_up(place, [states.index(state) for state in following]), states
+        for bit, condition in enumerate(reversed(rule.conditions)):
+            met = _test_column(condition, reported[condition.field])
+            place += F.call_function("if", met, F.lit(len(following) << bit), F.lit(0))
+        outcomes = product([False, True], repeat=len(rule.conditions))
+        following = [_after(rule, state, outcome) for outcome in outcomes for state in following]
+
+    assigned = [dict(state) for state in following]
+    constants = list(dict.fromkeys(values[field] for values in assigned if field in values))
+    choices = [constants.index(values[field]) + 2 if field in values else 1 for values in assigned]
+    return F.elt(_looked_up(place, choices), reported[field], *(F.lit(value).cast("string") for value in constants))
+
+
+def _bearing_on(field: str, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules that change the field, or change what a later such rule tests."""
+    needed, kept = {field}, []
+    for rule in reversed(rules):
+        if needed & dict(rule.effects).keys():
+            needed |= {condition.field for condition in rule.conditions}
+            kept.append(rule)
+    return kept[::-1]
+
+
+def _after(rule: Rule, state: _State, as_reported: Sequence[bool]) -> _State:
+    """The state that a rule leaves, given how its conditions come out on the reported values."""
+    values = dict(state)
+    met = [
+        _test_value(condition, values[condition.field]) if condition.field in values else outcome
+        for condition, outcome in zip(rule.conditions, as_reported)
+    ]
+    applies = all(met) if rule.needs_all else any(met)
+    return frozenset((values | dict(rule.effects)).items()) if applies else state
+
+
+def _test_column(condition: Condition, column: Column) -> Column:
+    """True where the condition is met, and false or null elsewhere."""
+    if condition.kind == MISSING:
+        return column.isNull()
+    test = contains if condition.kind == HAS else eq
+    return reduce(or_, (test(column, text) for text in condition.texts))
+
+
+def _test_value(condition: Condition, value: str | None) -> bool:
+    if condition.kind == MISSING:
+        return value is None
+    return text_has(value, *condition.texts) if condition.kind == HAS else value in condition.texts
+
+
+def _looked_up(index: Column, table: list[int]) -> Column:
+    return F.get(F.from_json(F.lit(str(table)), "array<int>"), index)

@@ -18,15 +18,25 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def has(text: Column, *patterns: str) -> Column:
     """Whether `text` contains one of the patterns. Case matters, a dot is any one character, null has nothing."""
-    return any_of(_contains(text, pattern) for pattern in patterns)
+    return any_of(contains(text, pattern) for pattern in patterns)
 
 
-def _contains(text: Column, pattern: str) -> Column:
+def text_has(text: str | None, *patterns: str) -> bool:
+    """`has` for a single known text."""
+    return text is not None and any(re.search(_as_regex(pattern), text) for pattern in patterns)
+
+
+def contains(text: Column, pattern: str) -> Column:
+    """`has` for one pattern, except that it is null for null."""
     pieces = pattern.split(".")
     if len(pieces) == 1:
         return text.contains(pattern)
     # A byte search rules out most rows, and only the rest pay for a regular expression.
-    return text.contains(max(pieces, key=len)) & text.rlike("(?s)" + ".".join(map(re.escape, pieces)))
+    return text.contains(max(pieces, key=len)) & text.rlike(_as_regex(pattern))
+
+
+def _as_regex(pattern: str) -> str:
+    return "(?s)" + ".".join(map(re.escape, pattern.split(".")))
 
 
 def folded(text: Column) -> Column:

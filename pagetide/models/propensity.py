@@ -28,9 +28,9 @@ def _signals(site: Site) -> dict[str, Column]:
     return {
         "device": F.col("device"),
         "country": F.col("country"),
-        "channel": corrected_channel(),
-        "medium": corrected_medium(),
-        "source": corrected_source(),
+        "channel": corrected_channel(site),
+        "medium": corrected_medium(site),
+        "source": corrected_source(site),
         "page": stripped_title(site),
         "section": F.substring_index(without_query(F.col("full_page_url")), "/", 2),
     }

@@ -106,9 +106,9 @@ def geography_rollup(hits: DataFrame) -> DataFrame:
     return levels.select(year_month("month"), "geo_level", "country", "region", "page_views", "total_users", share)
 
 
-def retention_cohorts(hits: DataFrame) -> DataFrame:
+def retention_cohorts(hits: DataFrame, site: Site) -> DataFrame:
     """How many of each week's new users are active in later weeks, by the corrected channel of their first hit."""
-    opening_hit = F.min(F.struct("event_date", "event_ts", "event_id", corrected_channel()))
+    opening_hit = F.min(F.struct("event_date", "event_ts", "event_id", corrected_channel(site)))
     user_weeks = (
         _of_known_users(hits)
         .groupBy("user_id", week_start())

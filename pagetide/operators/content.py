@@ -59,7 +59,8 @@ def engaged_views(hits: DataFrame, site: Site) -> DataFrame:
 
 def goal_conversions(hits: DataFrame, site: Site) -> DataFrame:
     """Conversions and converting users by page, day, corrected channel and each of the site's goals."""
-    dimensions = [stripped_title(site), "event_date", corrected_channel(CONVERSION), F.col("event_name").alias("goal")]
+    goal = F.col("event_name").alias("goal")
+    dimensions = [stripped_title(site), "event_date", corrected_channel(site, CONVERSION), goal]
     measured = [metrics.count("conversions"), metrics.distinct("converting_users", F.col("user_id"))]
     return report(hits.where(is_dated() & is_named(*site.goals)), dimensions, measured)
 
@@ -134,7 +135,7 @@ def weekly_top_pages(hits: DataFrame, site: Site, count: int = 10) -> DataFrame:
     """
     chart, entry = ["week_start", "channel"], ["week_start", "channel", "page_title"]
     views = hits.where(is_view() & is_dated() & is_content_page(site))
-    dimensions = [week_start(), corrected_channel(), stripped_title(site)]
+    dimensions = [week_start(), corrected_channel(site), stripped_title(site)]
     weekly = scratch.save(report(views, dimensions, [metrics.page_views()]))
     leaders = Lookup.of(top_per_group(weekly, chart, [F.desc("page_views"), "page_title"], count))
 

@@ -75,7 +75,7 @@ def exported_acquisition(sessions: DataFrame, conversions: DataFrame, site: Site
     """The acquisition report, made from the current rows of the two exported reports. Null measures count 0."""
 
     def tallies(rows: DataFrame, scope: Scope, *measures: str) -> DataFrame:
-        return rows.dropna(subset=PAGE_DAY).select(*PAGE_DAY, corrected_channel(scope), *measures).fillna(0)
+        return rows.dropna(subset=PAGE_DAY).select(*PAGE_DAY, corrected_channel(site, scope), *measures).fillna(0)
 
     visits = tallies(sessions, SESSION, "sessions")
     goals = tallies(conversions, CONVERSION, "downloads", "form_submissions")

@@ -9,7 +9,8 @@ from pagetide.functions import html, page_schema, urls
 from pagetide.functions.events import is_dated, is_view
 from pagetide.functions.titles import has_real_title, stripped_title
 from pagetide.operators import metrics
-from pagetide.operators.ordering import top_per_group
+from pagetide.operators.joins import Lookup
+from pagetide.operators.ordering import leading, top_per_group
 from pagetide.operators.reports import report
 from pagetide.settings import Site
 
@@ -47,6 +48,13 @@ def eligible_pages(hits: DataFrame, site: Site) -> DataFrame:
     return page_seeds(keep_eligible(views_by_page(hits), site), site)
 
 
+def daily_titles(hits: DataFrame, site: Site) -> DataFrame:
+    """The stripped title under which each content URL was most viewed each day, ties going to the smallest."""
+    views = hits.where(is_view() & is_dated() & is_site_page(site))
+    by_title = report(views, [urls.page_url(), "event_date", stripped_title(site)], [metrics.page_views()])
+    return by_title.groupBy("page_url", "event_date").agg(leading("page_title", "page_views").alias("page_title"))
+
+
 def fetched(snapshots: DataFrame) -> DataFrame:
     """The snapshots whose fetch gave a page."""
     return snapshots.where(F.col("html").isNotNull())
@@ -87,10 +95,11 @@ def page_schema_metadata(snapshots: DataFrame, site: Site) -> DataFrame:
 def describe_pages(seeds: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
     """Give each seed the title and metadata of its snapshot. Without HTML it keeps its stripped title.
 
-    The HTML is read where it lies and only the few extracted fields are joined, so no page body is shuffled.
+    Only the seeds' HTML is parsed, where it lies, and only the few extracted fields are joined.
     """
-    described = with_schema_metadata(_with_title(fetched(snapshots)), site)
-    joined = seeds.join(described.select("page_url", "fetched", "title", *SCHEMA_COLUMNS), "page_url", "left")
+    wanted = Lookup.of(seeds)
+    described = with_schema_metadata(_with_title(wanted.thin_out(fetched(snapshots), "page_url")), site)
+    joined = wanted.rows.join(described.select("page_url", "fetched", "title", *SCHEMA_COLUMNS), "page_url", "left")
     return joined.select(
         F.when(F.col("fetched"), F.col("title")).otherwise(F.col("page_title")).alias("page_title"),
         "page_url",

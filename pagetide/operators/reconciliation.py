@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions import urls
 from pagetide.functions.attribution import (
-    MEDIUM_CHANNELS,
+    EMAIL,
+    PLAIN,
     REFERRAL,
     SESSION,
+    SOCIAL,
     corrected_channel,
     corrected_medium,
+    corrected_source,
     is_assigned,
 )
 from pagetide.functions.events import is_dated, is_named, is_view
@@ -22,23 +27,35 @@ from pagetide.operators.joins import Lookup
 from pagetide.operators.ordering import leading
 from pagetide.operators.reports import PAGE_DAY, report, session_source_report, sum_by
 from pagetide.operators.site_reports import catalog_of
-from pagetide.settings import Site
+from pagetide.settings import DEFAULT_RULES, Site
 from pagetide.sources import scratch
 
 
-def attribution_shift(hits: DataFrame) -> DataFrame:
+def attribution_shift(hits: DataFrame, site: Site) -> DataFrame:
     """The sessions and views that correction moves from each reported channel to each corrected one."""
-    pair = [F.col(SESSION.channel).alias("reported_channel"), corrected_channel().alias("corrected_channel")]
+    pair = [F.col(SESSION.channel).alias("reported_channel"), corrected_channel(site).alias("corrected_channel")]
     moved = sum_by(session_source_report(hits), pair, "sessions", "page_views")
     reported = F.sum("sessions").over(Window.partitionBy("reported_channel"))
     return moved.withColumn("session_share", F.try_divide("sessions", reported))
 
 
+def rule_changes(hits: DataFrame, site: Site) -> DataFrame:
+    """Traffic by reported and corrected origin, with the sessions that the default rules would correct otherwise."""
+    origins = sum_by(session_source_report(hits), [*SESSION, "page_referrer"], "sessions", "page_views")
+    own, default = (
+        F.struct(corrected_source(ruled), corrected_medium(ruled), corrected_channel(ruled))
+        for ruled in (site, replace(site, rules=DEFAULT_RULES))
+    )
+    changed = F.when(F.col("own") != default, F.col("sessions")).otherwise(0).alias("changed_sessions")
+    corrected = origins.withColumn("own", own).select("*", "own.*", changed)
+    return sum_by(corrected, [*SESSION, *PLAIN], "sessions", "page_views", "changed_sessions")
+
+
 def lost_conversions(hits: DataFrame, site: Site) -> DataFrame:
     """Daily conversions by channel and `fate`: `kept`, or lost as `unassigned` or for having `no_session` to join."""
     titled = hits.dropna(subset=PAGE_DAY).withColumn("page_title", stripped_title(site))
     converted = traffic.conversion_tallies(titled.where(is_named(site.download_goal, site.form_goal)), site)
-    visited = titled.select(*PAGE_DAY, corrected_channel(SESSION)).distinct().withColumn("visited", F.lit(True))
+    visited = titled.select(*PAGE_DAY, corrected_channel(site, SESSION)).distinct().withColumn("visited", F.lit(True))
     fate = F.when(~is_assigned(F.col("channel")), "unassigned").when(F.col("visited"), "kept").otherwise("no_session")
     joined = converted.join(visited, [*PAGE_DAY, "channel"], "left")
     return sum_by(joined, ["event_date", "channel", fate.alias("fate")], "downloads", "form_submissions")
@@ -95,13 +112,13 @@ def referral_categories(hits: DataFrame, outlets: DataFrame, site: Site) -> Data
     media_hosts = outlets.groupBy(folded(F.col("session_source")).alias("host")).agg(
         F.min(F.nullif(F.col("media_type"), F.lit(""))).alias("listed_type"), F.lit(True).alias("listed")
     )
-    origin = ["event_date", urls.bare_host(F.col("page_referrer")).alias("host"), corrected_medium()]
+    origin = ["event_date", urls.bare_host(F.col("page_referrer")).alias("host"), corrected_medium(site)]
     views = report(hits.where(is_view() & is_dated()), origin, [metrics.page_views()])
     host, medium = F.col("host"), F.col("medium")
     category = (
         F.when(host.isNull() | (host == ""), "none")
         .when(host == site.host, "own")
-        .when(medium.isin(*MEDIUM_CHANNELS), medium)
+        .when(medium.isin(SOCIAL, EMAIL), medium)
         .when(F.col("listed"), "media")
         .when(medium == "organic", "search")
         .otherwise("other")
@@ -114,9 +131,8 @@ def referral_categories(hits: DataFrame, outlets: DataFrame, site: Site) -> Data
 def unlisted_referrers(hits: DataFrame, outlets: DataFrame, site: Site) -> DataFrame:
     """Referring sources that the outlet list lacks. A `nearly_listed` one is there but for case or outer spaces."""
     source = F.col("session_source")
-    referred = hits.where(
-        is_dated() & (F.col("session_medium") == REFERRAL) & (corrected_medium() == REFERRAL) & (source != site.host)
-    )
+    stays_referral = (F.col("session_medium") == REFERRAL) & (corrected_medium(site) == REFERRAL)
+    referred = hits.where(is_dated() & stays_referral & (source != site.host))
     touches = report(referred, [source, "session_id", stripped_title(site), "event_date"], [metrics.page_views()])
     sources = touches.groupBy(source).agg(
         F.count_distinct("session_id").alias("sessions"),

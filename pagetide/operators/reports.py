@@ -38,6 +38,11 @@ def _are_unique(hits: DataFrame) -> bool:
     return hits.schema["event_id"].metadata.get(_UNIQUE, False)
 
 
+def hit_identity(hits: DataFrame) -> Column:
+    """What the copies of a hit have in common. It is null for hits that are known to have none."""
+    return F.lit(None).cast("long") if _are_unique(hits) else F.col("event_id")
+
+
 def each_once(hits: DataFrame, *columns: Column | str) -> DataFrame:
     """`event_id` and the given columns, one row per hit however often it was delivered."""
     rows = hits.select("event_id", *columns)

@@ -15,6 +15,7 @@ from pagetide.operators import pages, traffic
 from pagetide.operators.joins import Lookup, stack
 from pagetide.operators.reports import PAGE_DAY, sum_by
 from pagetide.operators.site_graph import with_final_urls
+from pagetide.operators.tallies import Tallies
 from pagetide.session import concurrently
 from pagetide.settings import Site
 from pagetide.sources.dataset import Inputs
@@ -40,33 +41,38 @@ class SiteReports:
     """
 
     def __init__(self, inputs: Inputs, dates: DateRange | None = None):
-        self._hits = inputs.hits.where(is_dated() if dates is None else dates.covers())
+        hits = inputs.hits.where(is_dated() if dates is None else dates.covers())
         self._outlets = inputs.outlets
         self.site = inputs.site
-        self.catalog = Lookup.of(site_catalog(self._hits, inputs.snapshots, self.site))
+        self.catalog = Lookup.of(site_catalog(hits, inputs.snapshots, self.site))
+        self._tallies = _tallies_of(hits, self.catalog, self.site)
 
-    def _catalogued(self, rows: DataFrame) -> DataFrame:
-        # Spark moves this join down to the scan if the catalog is broadcast. If not, hits are reduced before it.
-        return self.catalog.restrict(rows, "page_title")
+    def _from(self, tallies: Tallies) -> SiteReports:
+        other = copy(self)
+        other._tallies = tallies
+        return other
 
     def on_days(self, days: list[date]) -> SiteReports:
         """The reports for some of the days, with the catalog still that of all."""
-        part = copy(self)
-        part._hits = self._hits.where(F.col("event_date").isin(days))
-        return part
+        hits = self._tallies.hits.where(F.col("event_date").isin(days))
+        return self._from(_tallies_of(hits, self.catalog, self.site))
+
+    def sharing_work(self) -> SiteReports:
+        """The same reports, with the hits counted now and once for all of them."""
+        return self._from(self._tallies.shared())
 
     def page_metrics(self) -> DataFrame:
         """Daily views, users and engagement time of each page, with its content type."""
-        engagement = self._catalogued(traffic.engagement_report(self._hits))
+        described = traffic.with_page_attributes(self._tallies.engagement(), self.catalog)
         return (
-            traffic.page_metrics(traffic.with_page_attributes(engagement, self.catalog), self.site)
+            traffic.page_metrics(described, self.site)
             .withColumn("avg_engagement_duration", minutes_and_seconds(F.col("engagement_duration")))
             .select(*PAGE_DAY, "page_views", *_PAGE_FIGURES)
         )
 
     def acquisition(self) -> DataFrame:
         """Daily sessions, downloads and form submissions of each page by corrected channel."""
-        return traffic.acquisition(self._catalogued(traffic.channel_tallies(self._hits, self.site)), self.site)
+        return traffic.acquisition(self._tallies.channels(), self.site)
 
     def all_traffic(self) -> DataFrame:
         """One row per page, day, channel and measure, with the page's views spread over its channels."""
@@ -76,20 +82,22 @@ class SiteReports:
 
     def social_traffic(self) -> DataFrame:
         """Daily sessions and views that each social source brought to each page."""
-        return traffic.social_traffic(self._catalogued(traffic.social_tallies(self._hits)), self.site)
+        return traffic.social_traffic(self._tallies.social(), self.site)
 
     def geography_traffic(self) -> DataFrame:
         """Daily views of each page by region and country."""
-        by_region = traffic.region_report(self._catalogued(traffic.region_tallies(self._hits)), self.site)
-        return traffic.geography_traffic(by_region, self.site)
+        return traffic.geography_traffic(traffic.region_report(self._tallies.regions(), self.site), self.site)
 
     def media_referrals(self) -> DataFrame:
         """Daily sessions that listed media outlets referred to each page."""
-        referrals = self._catalogued(traffic.referral_report(self._hits))
-        by_outlet = traffic.outlet_report(referrals, traffic.outlet_lookup(self._outlets), self.site)
+        by_outlet = traffic.outlet_report(self._tallies.referrals(), traffic.outlet_lookup(self._outlets), self.site)
         return traffic.media_referrals(by_outlet, self.site)
 
 
+def _tallies_of(hits: DataFrame, titles: Lookup, site: Site) -> Tallies:
+    return Tallies(hits, site, lambda rows: titles.restrict(rows, "page_title"))
+
+
 def multi_site_acquisition(inputs: Inputs, sites: tuple[Site, ...]) -> DataFrame:
     """The acquisition reports of several sites. Each has its own catalog, so no site affects another."""
     reports = concurrently(inputs.hits.sparkSession, lambda site: SiteReports(replace(inputs, site=site)), sites)
@@ -99,8 +107,9 @@ def multi_site_acquisition(inputs: Inputs, sites: tuple[Site, ...]) -> DataFrame
 
 def campaign_titles(campaign_pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The distinct HTML titles of each campaign's URLs."""
-    titles = pages.html_titles(snapshots).select("page_url", F.col("title").alias("page_title"))
-    return campaign_pages.distinct().join(titles, "page_url").select("campaign", "page_title").dropna().distinct()
+    listed = Lookup.of(campaign_pages.distinct())
+    titles = pages.html_titles(listed.thin_out(snapshots, "page_url")).withColumnRenamed("title", "page_title")
+    return listed.rows.join(titles, "page_url").select("campaign", "page_title").dropna().distinct()
 
 
 def campaign_reports(inputs: Inputs, campaign_pages: DataFrame) -> dict[str, DataFrame]:
@@ -110,19 +119,16 @@ def campaign_reports(inputs: Inputs, campaign_pages: DataFrame) -> dict[str, Dat
     """
     site, labels = inputs.site, ["campaign"]
     titles = Lookup.of(campaign_titles(campaign_pages, inputs.snapshots))
-    hits = inputs.hits.where(is_dated())
-
-    def listed(rows: DataFrame) -> DataFrame:
-        return titles.restrict(rows, "page_title")
+    tallies = _tallies_of(inputs.hits.where(is_dated()), titles, site).shared()
 
     def per_campaign(rows: DataFrame) -> DataFrame:
         return titles.attach(rows, "page_title")
 
-    engagement = listed(traffic.engagement_report(hits))
-    channels = sum_by(listed(traffic.channel_tallies(hits, site)), [*PAGE_DAY, "channel"], *traffic.MEASURE_TYPES)
-    networks = sum_by(listed(traffic.social_tallies(hits)), [*PAGE_DAY, "source"], "sessions", "page_views")
-    regions = traffic.region_report(listed(traffic.region_tallies(hits)), site)
-    outlets = traffic.outlet_report(listed(traffic.referral_report(hits)), traffic.outlet_lookup(inputs.outlets), site)
+    engagement = tallies.engagement()
+    channels = sum_by(tallies.channels(), [*PAGE_DAY, "channel"], *traffic.MEASURE_TYPES)
+    networks = sum_by(tallies.social(), [*PAGE_DAY, "source"], "sessions", "page_views")
+    regions = traffic.region_report(tallies.regions(), site)
+    outlets = traffic.outlet_report(tallies.referrals(), traffic.outlet_lookup(inputs.outlets), site)
     acquired = traffic.acquisition(per_campaign(channels), site, labels)
     return {
         "all_traffic": traffic.all_traffic(acquired, traffic.page_metrics(per_campaign(engagement), site), labels),

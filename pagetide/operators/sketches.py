@@ -77,12 +77,12 @@ def top_referrers(hits: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def channel_overlap(hits: DataFrame) -> DataFrame:
+def channel_overlap(hits: DataFrame, site: Site) -> DataFrame:
     """The estimated users of either and of both, for every two corrected channels.
 
     Users are never shuffled: each channel's audience is one theta sketch, and only the sketches are combined.
     """
-    known = hits.where(F.col("user_id").isNotNull()).groupBy(corrected_channel())
+    known = hits.where(F.col("user_id").isNotNull()).groupBy(corrected_channel(site))
     audiences = scratch.save(known.agg(F.theta_sketch_agg("user_id", OVERLAP_PRECISION).alias("users")))
     numbered = scratch.save(with_position(audiences.dropna(), "channel"))
     first = numbered.toDF("channel_a", "users_a", "position")

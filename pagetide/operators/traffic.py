@@ -19,6 +19,7 @@ from pagetide.functions.attribution import (
     CONVERSION,
     REFERRAL,
     SESSION,
+    SOCIAL,
     Scope,
     corrected_channel,
     corrected_medium,
@@ -51,9 +52,9 @@ def correct_traffic(rows: DataFrame, scope: Scope, site: Site) -> DataFrame:
     return rows.withColumns(
         {
             "page_title": stripped_title(site),
-            "source": corrected_source(scope),
-            "medium": corrected_medium(scope),
-            "channel": corrected_channel(scope),
+            "source": corrected_source(site, scope),
+            "medium": corrected_medium(site, scope),
+            "channel": corrected_channel(site, scope),
         }
     )
 
@@ -74,28 +75,34 @@ def page_metrics(engagement: DataFrame, site: Site) -> DataFrame:
     return engagement.withColumns(finished).withColumnRenamed("engagement_seconds", "engagement_duration")
 
 
-def session_tallies(hits: DataFrame) -> DataFrame:
+def session_tallies(hits: DataFrame, site: Site) -> DataFrame:
     """Rows that add up to the sessions of each raw title, day and corrected channel.
 
     A session counts once for every origin and referrer it is seen with, as it does in exported session reports.
     """
     seen = hits.select(*SESSION_ORIGIN, "session_id").distinct()
     counted = F.col("session_id").isNotNull().cast("long")
-    return seen.select(*PAGE_DAY, corrected_channel(SESSION), counted.alias("sessions"))
+    return seen.select(*PAGE_DAY, corrected_channel(site, SESSION), counted.alias("sessions"))
 
 
 def conversion_tallies(hits: DataFrame, site: Site) -> DataFrame:
     """Downloads and form submissions by raw title, day and the corrected channel that conversions are credited to."""
     measured = [metrics.downloads(site), metrics.form_submissions(site)]
-    return report(hits, [*PAGE_DAY, corrected_channel(CONVERSION)], measured)
+    return report(hits, [*PAGE_DAY, corrected_channel(site, CONVERSION)], measured)
 
 
 def channel_tallies(hits: DataFrame, site: Site) -> DataFrame:
     """Session and conversion tallies stacked, each null in the other's measures. Without goals only the former."""
     if site.download_goal or site.form_goal:
-        return stack([session_tallies(hits), conversion_tallies(hits, site)])
+        return stack([session_tallies(hits, site), conversion_tallies(hits, site)])
     untracked = F.lit(None).cast("long")
-    return session_tallies(hits).withColumns({"downloads": untracked, "form_submissions": untracked})
+    return session_tallies(hits, site).withColumns({"downloads": untracked, "form_submissions": untracked})
+
+
+def channel_totals(tallies: DataFrame, site: Site, labels: Sequence[str] = ()) -> DataFrame:
+    """The measures that the tallies have, summed by stripped title, day and channel."""
+    measures = (name for name in MEASURE_TYPES if name in tallies.columns)
+    return sum_by(tallies, [*labels, stripped_title(site), "event_date", "channel"], *measures)
 
 
 def acquisition(tallies: DataFrame, site: Site, labels: Sequence[str] = ()) -> DataFrame:
@@ -104,8 +111,7 @@ def acquisition(tallies: DataFrame, site: Site, labels: Sequence[str] = ()) -> D
     One aggregation of the stacked tallies does the work of a left join: a channel without conversion tallies
     has null conversions, and a channel without session tallies is dropped together with its conversions.
     """
-    totals = sum_by(tallies, [*labels, stripped_title(site), "event_date", "channel"], *MEASURE_TYPES)
-    return _for_site(totals.where(F.col("sessions").isNotNull()), site)
+    return _for_site(channel_totals(tallies, site, labels).where(F.col("sessions").isNotNull()), site)
 
 
 def unpivot_measures(wide: DataFrame) -> DataFrame:
@@ -157,10 +163,10 @@ def page_measure_sheet(catalog: DataFrame, acquired: DataFrame) -> DataFrame:
     return unpivot_measures(stack([page_list(catalog), acquired]))
 
 
-def social_tallies(hits: DataFrame) -> DataFrame:
+def social_tallies(hits: DataFrame, site: Site) -> DataFrame:
     """Rows that add up to the social sessions and views of each raw title, day and corrected source."""
-    social = session_source_report(hits.where(corrected_medium() == "social"))
-    return social.select(*PAGE_DAY, corrected_source(), "sessions", "page_views")
+    social = session_source_report(hits.where(corrected_medium(site) == SOCIAL))
+    return social.select(*PAGE_DAY, corrected_source(site), "sessions", "page_views")
 
 
 def social_traffic(tallies: DataFrame, site: Site, labels: Sequence[str] = ()) -> DataFrame:

@@ -37,7 +37,8 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new users come back, by the channel that first brought them."""
-    return audience.retention_cohorts(Dataset(spark, data_dir).hits)
+    data = Dataset(spark, data_dir)
+    return audience.retention_cohorts(data.hits, data.site)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,4 +29,5 @@ def approx_top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated users that each two corrected channels have in common."""
-    return sketches.channel_overlap(Dataset(spark, data_dir).hits)
+    data = Dataset(spark, data_dir)
+    return sketches.channel_overlap(data.hits, data.site)

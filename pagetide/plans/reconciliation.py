@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.operators import delivery, reconciliation, title_matching
+from pagetide.settings import configured_sites
 from pagetide.sources.dataset import Dataset
 
 
@@ -15,7 +16,14 @@ def hit_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that correction moves from each reported channel to each corrected one."""
-    return reconciliation.attribution_shift(Dataset(spark, data_dir).hits)
+    data = Dataset(spark, data_dir)
+    return reconciliation.attribution_shift(data.hits, data.site)
+
+
+def configured_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the attribution rules in the settings, or else an example publisher's, change against the default ones."""
+    site = configured_sites(spark, example="example_own_rules.toml")[0]
+    return reconciliation.rule_changes(Dataset(spark, data_dir).hits, site)
 
 
 def lost_conversions(spark: SparkSession, data_dir: str) -> DataFrame:

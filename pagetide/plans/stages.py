@@ -5,6 +5,7 @@ Steps that don't need the catalog run over every title, so they also show the tr
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pagetide.operators.reports import PAGE_DAY
 from pagetide.operators.site_reports import SiteReports
 from pagetide.plans import loads
 from pagetide.plans.loads import RUN_DATE
+from pagetide.settings import Site
 from pagetide.sources import csv_files, schemas, scratch
 from pagetide.sources.dataset import Dataset
 from pagetide.sources.partitioned import days_of
@@ -121,28 +123,29 @@ def agg_distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 # Correcting attribution
 
 
-def _origins(spark: SparkSession, data_dir: str, corrected: Column) -> DataFrame:
-    return Dataset(spark, data_dir).hits.select(*SESSION, "page_referrer").distinct().select("*", corrected)
+def _origins(spark: SparkSession, data_dir: str, corrected: Callable[[Site], Column]) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return data.hits.select(*SESSION, "page_referrer").distinct().select("*", corrected(data.site))
 
 
 def attribute_email_medium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported origins that count as email."""
-    return _origins(spark, data_dir, attribution.corrected_medium()).where(F.col("medium") == "email")
+    return _origins(spark, data_dir, attribution.corrected_medium).where(F.col("medium") == "email")
 
 
 def attribute_social_medium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported origins that count as social."""
-    return _origins(spark, data_dir, attribution.corrected_medium()).where(F.col("medium") == "social")
+    return _origins(spark, data_dir, attribution.corrected_medium).where(F.col("medium") == "social")
 
 
 def attribute_social_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported origin with its corrected source."""
-    return _origins(spark, data_dir, attribution.corrected_source())
+    return _origins(spark, data_dir, attribution.corrected_source)
 
 
 def attribute_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported origin with its corrected channel."""
-    return _origins(spark, data_dir, attribution.corrected_channel())
+    return _origins(spark, data_dir, attribution.corrected_channel)
 
 
 def project_attribution_scope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,15 +197,15 @@ def agg_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions by raw title, day and corrected channel."""
-    tallies = traffic.session_tallies(Dataset(spark, data_dir).dated_hits)
-    return reports.sum_by(tallies, [*PAGE_DAY, "channel"], "sessions")
+    """Sessions by stripped title, day and corrected channel."""
+    data = Dataset(spark, data_dir)
+    return traffic.channel_totals(traffic.session_tallies(data.dated_hits, data.site), data.site)
 
 
 def agg_channel_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downloads and form submissions by raw title, day and corrected channel."""
+    """Downloads and form submissions by stripped title, day and corrected channel."""
     data = Dataset(spark, data_dir)
-    return traffic.conversion_tallies(data.dated_hits, data.site)
+    return traffic.channel_totals(traffic.conversion_tallies(data.dated_hits, data.site), data.site)
 
 
 def join_sessions_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +262,8 @@ def clean_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_medium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the session report that count as social, under their corrected source."""
-    return traffic.social_tallies(Dataset(spark, data_dir).hits)
+    data = Dataset(spark, data_dir)
+    return traffic.social_tallies(data.hits, data.site)
 
 
 def agg_social_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,7 +335,7 @@ def join_resolve_page_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_fact_tables(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows of all four facts for the pages that are stored already, made without writing anything."""
     data = Dataset(spark, data_dir)
-    site, ids = SiteReports(data.inputs), star_schema.page_ids(data.pages)
+    site, ids = SiteReports(data.inputs).sharing_work(), star_schema.page_ids(data.pages)
     facts = {name: star_schema.fact_rows(name, make(site), ids, run_date) for name, make in load.FACT_REPORTS.items()}
     return star_schema.stack_facts(facts)
 

@@ -1,4 +1,4 @@
-"""What differs from one web site to the next: names, goals and reporting thresholds."""
+"""What differs from one web site to the next: names, goals, attribution rules and reporting thresholds."""
 
 from __future__ import annotations
 
@@ -9,9 +9,18 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from pagetide.rules import Rule, parse_rules
+
 SETTINGS_KEY = "spark.pagetide.settings"
 
 
+def _packaged(name: str) -> str:
+    return (resources.files(__package__) / name).read_text(encoding="utf-8")
+
+
+DEFAULT_RULES = parse_rules(tomllib.loads(_packaged("default_rules.toml"))["attribution"])
+
+
 @dataclass(frozen=True)
 class Site:
     """One tracked site.
@@ -30,6 +39,7 @@ class Site:
         min_region_views: Views a region needs on one page and day to be reported.
         min_referral_sessions: Sessions an outlet needs on one page and day to be reported.
         engaged_seconds: Engagement time from which a view counts as engaged.
+        rules: What corrects attribution. The `[[attribution]]` tables of a settings file apply to all its sites.
     """
 
     host: str
@@ -45,6 +55,7 @@ class Site:
     min_region_views: int = 5
     min_referral_sessions: int = 3
     engaged_seconds: int = 10
+    rules: tuple[Rule, ...] = DEFAULT_RULES
 
     @property
     def goals(self) -> tuple[str, ...]:
@@ -55,14 +66,17 @@ class Site:
 
 def parse_sites(toml_text: str) -> tuple[Site, ...]:
     """The sites of a settings file, primary site first."""
-    entries = tomllib.loads(toml_text).get("sites")
+    settings = tomllib.loads(toml_text)
+    entries = settings.get("sites")
     if not entries:
         raise ValueError("The settings name no site: add at least one [[sites]] table.")
-    return tuple(Site(**{**entry, "other_goals": tuple(entry.get("other_goals", ()))}) for entry in entries)
+    rules = parse_rules(settings.get("attribution", [])) or DEFAULT_RULES
+    return tuple(
+        Site(**{**entry, "other_goals": tuple(entry.get("other_goals", ()))}, rules=rules) for entry in entries
+    )
 
 
-def configured_sites(spark: SparkSession) -> tuple[Site, ...]:
-    """The sites of the file named in `spark.pagetide.settings`, or else the packaged example."""
+def configured_sites(spark: SparkSession, example: str = "example_sites.toml") -> tuple[Site, ...]:
+    """The sites of the file named in `spark.pagetide.settings`, or else those of a packaged example."""
     path = spark.conf.get(SETTINGS_KEY, None)
-    file = Path(path) if path else resources.files(__package__) / "example_sites.toml"
-    return parse_sites(file.read_text(encoding="utf-8"))
+    return parse_sites(Path(path).read_text(encoding="utf-8") if path else _packaged(example))

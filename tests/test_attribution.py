@@ -3,7 +3,12 @@
 import re
 from itertools import product
 
+import pytest
+
 from pagetide.functions.attribution import PLAIN, corrected_channel, corrected_medium, corrected_source
+from pagetide.settings import parse_sites
+
+SITE = '[[sites]]\nhost = "shop.test"\ntitle_suffix = ""\n'
 
 # Source, medium, referrer and channel as reported, then source, medium and channel as corrected.
 WORKED_EXAMPLES = {
@@ -23,9 +28,10 @@ WORKED_EXAMPLES = {
 }
 
 
-def correct(spark, origins):
+def correct(spark, site, origins):
     frame = spark.createDataFrame(origins, "source string, medium string, page_referrer string, channel string")
-    rows = frame.select("*", corrected_source(PLAIN), corrected_medium(PLAIN), corrected_channel(PLAIN)).collect()
+    corrections = (corrected(site, PLAIN) for corrected in (corrected_source, corrected_medium, corrected_channel))
+    rows = frame.select("*", *corrections).collect()
     return {tuple(row[:4]): tuple(row[4:]) for row in rows}
 
 
@@ -47,13 +53,44 @@ def correct_rule_by_rule(source, medium, referrer, channel):
     return source, medium, {"social": "Organic Social", "email": "Email", None: None}.get(medium, channel)
 
 
-def test_worked_examples(spark):
-    assert correct(spark, list(WORKED_EXAMPLES)) == WORKED_EXAMPLES
+def test_worked_examples(spark, site):
+    assert correct(spark, site, list(WORKED_EXAMPLES)) == WORKED_EXAMPLES
 
 
-def test_precedence_equals_applying_the_rules_in_turn(spark):
+def test_the_tables_equal_applying_the_rules_in_turn(spark, site):
     hosts = ["", "mail🌱google\ncom", "linkedin", "lnkd-in", "facebook", "dlvr.it", "twitter", "t.co", "instagram"]
     sources = [None, "tXco", *("".join(pair) for pair in product(hosts, repeat=2))]
     mediums = [None, "", "sf", "outlook-twitter", "web-email", "twitter", "fbdvby", "social", "email", "Email"]
     origins = list(product(sources, mediums, [None, "https://t_co/", "https://t.com/"], [None, "Direct"]))
-    assert correct(spark, origins) == {origin: correct_rule_by_rule(*origin) for origin in origins}
+    assert correct(spark, site, origins) == {origin: correct_rule_by_rule(*origin) for origin in origins}
+
+
+def test_each_of_many_own_rules_sees_what_the_earlier_ones_did(spark):
+    rules = [f'any = {{ source_is = "{step}" }}\nset = {{ source = "{step + 1}" }}' for step in range(40)]
+    rules += [
+        'all = { source_has = "4.", channel_is = "Paid" }\nclear = ["medium"]',
+        'any = { medium_missing = true, referrer_is = "x" }\nset = { channel = "Lost", source = "0" }',
+    ]
+    site = parse_sites("\n[[attribution]]\n".join([SITE, *rules]))[0]
+    examples = {
+        ("3", "cpc", None, "Paid"): ("0", None, "Lost"),
+        ("39", "cpc", None, None): ("40", "cpc", None),
+        ("t.co", "sf", "", "Paid"): ("t.co", "sf", "Paid"),
+        (None, "sf", "x", None): ("0", "sf", "Lost"),
+    }
+    assert correct(spark, site, list(examples)) == examples
+
+
+@pytest.mark.parametrize(
+    ("rule", "complaint"),
+    [
+        ('set = { source = "a" }', "either 'any' or 'all'"),
+        ('any = { source_like = "a" }\nset = { source = "a" }', "unknown test 'source_like'"),
+        ('any = { source_is = 3 }\nset = { source = "a" }', "neither a text nor a list"),
+        ('any = { source_is = "a" }\nset = { referrer = "a" }', "must set or clear"),
+        ('any = { source_is = "a" }\nthen = { source = "a" }', "unknown key 'then'"),
+    ],
+)
+def test_an_invalid_rule_is_refused_when_the_settings_are_read(rule, complaint):
+    with pytest.raises(ValueError, match=f"rule 1 is invalid: .*{complaint}"):
+        parse_sites(f"{SITE}[[attribution]]\n{rule}")

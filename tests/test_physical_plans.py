@@ -8,20 +8,27 @@ from itertools import pairwise
 import pytest
 
 from pagetide.functions.times import DateRange
-from pagetide.jobs.load import FACT_REPORTS
-from pagetide.operators import pages
+from pagetide.jobs.load import FACT_REPORTS, prepare_facts
+from pagetide.operators import joins, pages, upkeep
 from pagetide.operators.reports import declare_unique
-from pagetide.operators.site_reports import SiteReports
+from pagetide.operators.site_reports import SiteReports, campaign_titles, site_catalog
+from pagetide.sources import scratch
 from pagetide.sources.dataset import Dataset
 from tests.awkward_tables import write_awkward_tables
+from tests.support import rows_of
 
 # The JVM leaves longer methods to its interpreter.
 MAX_COMPILED_METHOD_BYTES = 8_000
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, tmp_path_factory):
-    return Dataset(spark, write_awkward_tables(tmp_path_factory.mktemp("plans"))).inputs
+def data(spark, tmp_path_factory):
+    return Dataset(spark, write_awkward_tables(tmp_path_factory.mktemp("plans")))
+
+
+@pytest.fixture(scope="module")
+def inputs(data):
+    return data.inputs
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +45,14 @@ def explain(spark, capsys):
     return plan_of
 
 
+@pytest.fixture
+def saved(monkeypatch):
+    """Every DataFrame that is saved to scratch space during the test."""
+    frames, save = [], scratch.save
+    monkeypatch.setattr(scratch, "save", lambda rows: frames.append(rows) or save(rows))
+    return frames
+
+
 @pytest.mark.parametrize("fact", FACT_REPORTS)
 def test_a_report_reads_only_its_days_and_stays_in_compiled_jvm_code(february, explain, fact):
     report = FACT_REPORTS[fact](february)
@@ -57,10 +72,44 @@ def test_a_broadcast_catalog_thins_hits_out_before_their_first_shuffle(february,
     assert {above for above, step in pairwise(steps) if step.startswith("FileScan")} == {"LeftSemi"}
 
 
-def test_html_is_never_shuffled_or_broadcast(inputs, explain):
-    plan = explain(pages.page_catalog(pages.eligible_pages(inputs.hits, inputs.site), inputs.snapshots, inputs.site))
-    exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
-    assert exchanged and not any("html" in columns for columns in exchanged)
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_html_is_thinned_out_before_it_is_parsed_and_never_moved(data, explain, saved, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    results = [
+        site_catalog(data.hits, data.snapshots, data.site),
+        campaign_titles(data.table("campaign_pages"), data.snapshots),
+        upkeep.revised_pages(data.pages, data.snapshots, data.site),
+    ]
+    parsing = [frame for frame in results + saved if "page_snapshots" in explain(frame)]
+    assert len(parsing) == len(results)
+    for frame in parsing:
+        steps = re.findall(
+            r"regexp_extract|BroadcastHashJoin|FileScan parquet \[page_url#\d+,html", explain(frame, "simple")
+        )
+        assert [above for above, step in pairwise(steps) if step.startswith("FileScan")] == ["BroadcastHashJoin"]
+        exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", explain(frame))
+        assert exchanged and not any("html" in columns for columns in exchanged)
+
+
+def test_a_load_scans_the_hits_three_times_in_compiled_code(data, explain, saved):
+    facts = prepare_facts(SiteReports(data.inputs), data.warehouse_copy("dim_pages"), date(2024, 3, 11))
+    scans = {frame: explain(frame).count("hits.parquet") for frame in [*saved, *facts.values()]}
+    assert sum(scans.values()) == 3
+    for frame in filter(scans.get, scans):
+        frame.collect()
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", explain(frame, "codegen"))]
+        assert 0 < max(sizes) < MAX_COMPILED_METHOD_BYTES
+
+
+@pytest.mark.parametrize("unique", [False, True])
+def test_shared_tallies_give_the_same_reports(inputs, unique):
+    without_goals = replace(inputs.site, download_goal=None, form_goal=None)
+    alone = SiteReports(
+        replace(inputs, hits=declare_unique(inputs.hits.distinct()), site=without_goals) if unique else inputs
+    )
+    together = alone.sharing_work()
+    for report in (*FACT_REPORTS.values(), SiteReports.acquisition):
+        assert rows_of(report(together)) == rows_of(report(alone)) != []
 
 
 def test_unique_hits_save_a_shuffle(inputs, explain):

@@ -53,7 +53,7 @@ def test_frequent_referrers_stand_out_of_a_long_tail(spark):
 def test_overlap_covers_every_pair_of_channels(spark):
     channel = "CASE WHEN id < 600000 THEN 'A' WHEN id < 1200000 THEN 'B' WHEN id = 1200000 THEN 'C' END"
     hits = many_hits(spark, 1_200_002, session_channel=channel, user_id="if(id < 600000, id, id - 300000)")
-    found = rows_of(sketches.channel_overlap(hits))
+    found = rows_of(sketches.channel_overlap(hits, site))
     assert [row[:2] for row in found] == [("A", "B"), ("A", "C"), ("B", "C")]
     assert [row[2] for row in found] == approx([900_000, 600_001, 600_001], rel=0.05)
     assert [row[3] for row in found] == approx([300_000, 0, 0], abs=6_000)

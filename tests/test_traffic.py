@@ -5,9 +5,10 @@ from datetime import date
 
 from pagetide.operators import pages, traffic
 from pagetide.operators.site_reports import SiteReports
+from pagetide.plans import stages
 from pagetide.sources.dataset import Inputs
 from pagetide.sources.schemas import ENGAGEMENT_REPORT
-from tests.support import hit, rows_of, snapshot, table, views
+from tests.support import hit, rows_of, snapshot, table, views, write_tables
 
 HOME = snapshot("http://example.org/", "<title>Home - Example</title>")
 
@@ -108,3 +109,11 @@ def test_an_outlet_needs_three_sessions_from_outside(spark, site):
     outlets = [("Few", "few.test"), ("Split", "split.test"), ("Twice", "twice.test"), ("Twice", "twice.test")]
     referrals = reports_for(spark, site, hits, outlets=outlets).media_referrals()
     assert rows_of(referrals, "media", "sessions") == [("Split", 3), ("Twice", 4)]
+
+
+def test_channel_totals_merge_titles_that_are_equal_once_stripped(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, hits=[hit(page_title=title, event_name="downloadThankYou") for title in ("A", "A - Example")]
+    )
+    assert rows_of(stages.agg_channel_sessions(spark, folder), "page_title", "sessions") == [("A", 2)]
+    assert rows_of(stages.agg_channel_conversions(spark, folder), "page_title", "downloads") == [("A", 2)]
