@@ -12,19 +12,20 @@ from pagetide.operators.traffic import MEASURE_TYPES
 from pagetide.sources import scratch
 from pagetide.sources.partitioned import days_of
 
-# With less history than this, a trend would only extrapolate noise.
-MIN_TREND_DAYS = 28
+# The trend of a short history is mostly noise. A ridge penalty halves the slope that is fitted on this many days,
+# and fades with the cube of their number.
+HALF_TREND_DAYS = 28
 
 
-def _fit_and_predict(series: DataFrame, test_from: date, with_trend: bool) -> DataFrame:
+def _fit_and_predict(series: DataFrame, test_from: date) -> DataFrame:
     """Add `forecast_sessions` to gap-free daily series. All channels are fitted at once, by windows over their days."""
     channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", F.dayofweek("event_date"))
     day = F.datediff("event_date", F.lit(test_from))
     seen = F.when(day < 0, F.col("actual_sessions"))
     pattern = F.coalesce(F.try_divide(F.avg(seen).over(weekday), F.avg(seen).over(channel)), F.lit(1.0))
     level = F.try_divide(seen, F.col("pattern"))
-    trend = F.regr_intercept(level, day).over(channel) + F.regr_slope(level, day).over(channel) * day
-    expected = F.coalesce(F.when(F.lit(with_trend), trend), F.avg(level).over(channel))
+    slope = F.regr_sxy(level, day).over(channel) / (F.regr_sxx(level, day).over(channel) + HALF_TREND_DAYS**3 / 12)
+    expected = F.avg(level).over(channel) + slope * (day - F.regr_avgx(level, day).over(channel))
     forecast = F.greatest(expected * F.col("pattern"), F.lit(0.0))
     return series.withColumn("pattern", pattern).withColumn("forecast_sessions", forecast)
 
@@ -49,5 +50,5 @@ def channel_forecast(traffic_all: DataFrame, horizon_days: int = 14) -> DataFram
         .join(daily, ["channel", "event_date"], "left")
         .fillna(0.0)
     )
-    forecast = _fit_and_predict(series, test.start, with_trend=len(training_days) >= MIN_TREND_DAYS)
+    forecast = _fit_and_predict(series, test.start)
     return forecast.where(test.covers()).select("channel", "event_date", "actual_sessions", "forecast_sessions")

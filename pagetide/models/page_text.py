@@ -23,6 +23,8 @@ from pagetide.sources import scratch
 
 WORD_BUCKETS = 1 << 15
 WORDS_PER_THEME = 8
+# A word belongs to a program if its pages use it at least this many times as often as those of any other program.
+PROGRAM_WORD_LIFT = 2
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
@@ -63,10 +65,29 @@ def page_type_model(snapshots: DataFrame, site: Site, test_from: date) -> DataFr
     )
 
 
+def _program_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """The words that set one declared program apart from all others. A site with a single program has none."""
+    sizes = texts.where(F.col("program").isNotNull()).groupBy("program").agg(F.count("*").alias("pages"))
+    sizes, programs = scratch.save_and_measure(sizes, F.count("*"))
+    counts = Lookup.of(sizes).attach(uses.groupBy("word", "program").count(), "program")
+    shares = counts.withColumn("share", F.col("count") / F.col("pages"))
+    leading_two = top_per_group(shares, ["word"], [F.desc("share")], 2)
+    first, second = (F.zeroifnull(F.max(F.when(F.col("position") == place, F.col("share")))) for place in (1, 2))
+    judged = leading_two.groupBy("word").agg((first >= PROGRAM_WORD_LIFT * second).alias("telling"))
+    return judged.where(F.col("telling") & F.lit(programs > 1)).select("word")
+
+
+def _beyond_programs(texts: DataFrame) -> DataFrame:
+    """Each page with its distinct `words` other than `_program_words`, by which it would only join its own program."""
+    uses = texts.select("page_url", "program", F.explode(F.array_distinct("words")).alias("word"))
+    general = Lookup.of(_program_words(texts, uses)).attach(uses, "word", how="left_anti")
+    return general.groupBy("page_url", "program").agg(F.collect_list("word").alias("words"))
+
+
 def page_themes(snapshots: DataFrame, site: Site, theme_count: int) -> DataFrame:
-    """The rows of `page_words` that have any, each with a `theme`: its k-means cluster by TF-IDF of the text."""
-    texts, count = scratch.save_and_measure(page_words(snapshots, site), F.count_if(F.size("words") > 0))
-    texts = texts.where(F.size("words") > 0)
+    """The pages that have words beyond those of a program, each with a `theme`: its k-means cluster by these words."""
+    texts = _beyond_programs(scratch.save(page_words(snapshots, site)))
+    texts, count = scratch.save_and_measure(texts.sortWithinPartitions("page_url"), F.count("*"))
     if not count:
         return texts.withColumn("theme", F.lit(0))
     steps = [

@@ -1,74 +1,75 @@
-"""Suggests unread pages to each user, from where other readers went next and from what is popular."""
+"""Suggests unread pages to each user, from what like-minded readers read and from what is popular.
+
+A user's peers are all users whose latest view was of the same page. The model holds, for every such group, all pages
+that any of its members read, so it is no larger than the reads themselves and nothing has to be cut from it.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.events import is_view
+from pagetide.functions.events import hit_order, is_view
 from pagetide.functions.times import midnight
 from pagetide.functions.titles import is_content_page, stripped_title
-from pagetide.operators.joins import Lookup, stack
+from pagetide.operators.joins import Lookup, salted_join, stack
 from pagetide.operators.ordering import top_per_group, with_position
-from pagetide.operators.sessions import page_moves
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
-# The size of the model: this many onward pages for each page.
-NEIGHBOURS = 5
-# Added to a page's readers, so that a move made by one of very few readers isn't taken for a habit.
-SHRINKAGE = 20
-# Scores are whole billionths, so that their sums don't depend on the order of adding.
-_SCALE = 1e9
-
-
-def _neighbours(views: DataFrame, pages: Lookup, site: Site) -> Lookup:
-    """Each page's most common onward pages, with the `pull` of each: the moves there per reader of the page."""
-    moves = page_moves(views, site).where("from_page != to_page").groupBy("from_page", "to_page").count()
-    common = top_per_group(moves, ["from_page"], [F.desc("count"), "to_page"], NEIGHBOURS)
-    sources = pages.select("page", "readers", from_page="page_title")
-    targets = pages.select(to_page="page_title", onward="page")
-    numbered = targets.attach(sources.attach(common, "from_page"), "to_page")
-    pull = _SCALE * F.col("count") / (F.col("readers") + SHRINKAGE)
-    return Lookup.of(numbered.select("page", "onward", pull.alias("pull")))
-
-
-def _unread_offers(reads: DataFrame, users: DataFrame, neighbours: Lookup, count: int) -> DataFrame:
-    """The unread pages worth scoring for each user, with their mean `pull` from the pages that the user read.
-
-    Pages are numbered by popularity, so the first n + `count` are sure to fill the list of a user who read n.
-    The work therefore grows with the pages read, not with users times pages.
-    """
-    mean_pull = F.floor(F.col("pull") / F.col("pages_read")).alias("pull")
-    pulled = neighbours.attach(reads.join(users, "user_id"), "page")
-    offers = [
-        pulled.select("user_id", F.col("onward").alias("page"), mean_pull),
-        users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("pages_read") + count)).alias("page")),
-        reads.withColumn("read", F.lit(True)),
-    ]
-    merged = stack(offers).groupBy("user_id", "page").agg(F.sum("pull").alias("pull"), F.bool_or("read").alias("read"))
-    return merged.where(F.col("read").isNull()).drop("read").fillna(0, ["pull"])
+# Every group counts this many average readers among its members, so that a small one leans on general popularity.
+SHRINKAGE = 50
 
 
 def page_recommendations(hits: DataFrame, site: Site, learn_until: date, count: int = 5) -> DataFrame:
     """The `count` best unread pages for every user who viewed a page before `learn_until`, or all that remain.
 
-    A page scores its mean pull from the pages that the user read, plus the share of all users who read it.
+    A page scores the number of the user's peers who read it, plus `SHRINKAGE` times the share of all users who did.
     """
     is_past = F.col("event_ts") < midnight(learn_until)
     views = hits.where(is_view() & is_content_page(site) & F.col("user_id").isNotNull() & is_past)
-    titles_read = scratch.save(views.select("user_id", stripped_title(site)).distinct())
+    titles_read = scratch.save(views.groupBy("user_id", stripped_title(site)).agg(F.max(hit_order()).alias("latest")))
     popularity = titles_read.groupBy("page_title").agg(F.count("*").alias("readers"))
     pages = Lookup.of(with_position(popularity, F.desc("readers"), "page_title").withColumnRenamed("position", "page"))
-    titles = pages.select("page_title", "page")
-    reads = titles.attach(titles_read, "page_title").drop("page_title")
-    by_user = titles_read.groupBy("user_id").agg(F.count("*").alias("pages_read"))
+    reads = pages.attach(titles_read, "page_title")
+    by_user = reads.groupBy("user_id").agg(
+        F.max_by("page", "latest").alias("group"), (F.count("*") + count).alias("reach")
+    )
     users, user_count = scratch.save_and_measure(by_user, F.count("*"))
+    score = (F.zeroifnull("peers") + F.col("readers") * (SHRINKAGE / max(user_count, 1))).alias("score")
 
-    offers = _unread_offers(reads, users, _neighbours(views, pages, site), count)
-    score = F.col("pull") + F.floor(F.col("readers") * (_SCALE / max(user_count, 1)))
-    scored = pages.select("page", "readers").attach(offers, "page").select("user_id", "page", score.alias("score"))
+    offers = _unread_offers(reads, users, _rankings(reads, users, score))
+    scored = pages.select("page", "readers").attach(offers, "page").select("user_id", "page", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "page"], count)
-    return titles.attach(best, "page").select("user_id", "position", "page_title")
+    return pages.select("page", "page_title").attach(best, "page").select("user_id", "position", "page_title")
+
+
+def _rankings(reads: DataFrame, users: DataFrame, score: Column) -> Lookup:
+    """The pages of each `group` with the `peers` who read them, at consecutive `position`s from the best on."""
+    grouped = salted_join(reads.select("user_id", "page", "readers"), users, ["user_id"])
+    counted = grouped.groupBy("group", "page", "readers").agg(F.count("*").alias("peers"))
+    ranked = with_position(counted.select("*", score), "group", F.desc("score"), "page")
+    return Lookup.of(ranked.drop("readers", "score"))
+
+
+def _unread_offers(reads: DataFrame, users: DataFrame, rankings: Lookup) -> DataFrame:
+    """The unread pages worth scoring for each user, with the `peers` who read them where that matters.
+
+    A user's `reach` is the pages they read plus those to suggest. That many from the top of their group's ranking,
+    and of all pages by popularity, are sure to include their best. So the work grows with reads, not users × pages.
+    """
+    ends = [F.min("position").alias("first"), F.max("position").alias("last")]
+    spans = Lookup.of(rankings.rows.groupBy("group").agg(*ends))
+    top = F.explode(F.sequence("first", F.least(F.col("first") + F.col("reach") - 1, F.col("last"))))
+    by_peers = spans.attach(users, "group").select("user_id", top.alias("position"))
+    offers = [
+        rankings.select("position", "page", "peers").attach(by_peers, "position"),
+        users.select("user_id", F.explode(F.sequence(F.lit(1), "reach")).alias("page")),
+        reads.select("user_id", "page", F.lit(True).alias("read")),
+    ]
+    merged = stack(offers).groupBy("user_id", "page").agg(
+        F.max("peers").alias("peers"), F.bool_or("read").alias("read")
+    )
+    return merged.where(F.col("read").isNull()).drop("read")

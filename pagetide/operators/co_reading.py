@@ -1,25 +1,81 @@
 """Finds the pages that are read in the same sessions, exactly, however long some sessions are.
 
-The pages of a short session are paired directly, which costs a bounded number of rows per page read. Those of a long
-session, which could span the whole site, are not. Instead, pages are put in classes by the long sessions they occur
-in. What two pages share through long sessions then depends only on their classes, so of each class only the few pages
-with the smallest audience can be anybody's best match on that ground alone.
+The pages of a short session are paired directly. Those of a long session, which could span the whole site, never are:
+each page lists its long sessions, and what two pages share there is the overlap of their lists. A page's best matches
+from short sessions set a bar. Only a page that could clear it by long sessions alone searches these, and each search
+keeps just its best few, so no pair of a long session ever becomes a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.events import is_view
 from pagetide.functions.titles import is_content_page, stripped_title
-from pagetide.operators.joins import Lookup, stack
-from pagetide.operators.ordering import top_per_group
-from pagetide.operators.reports import sum_by
+from pagetide.operators.joins import Lookup, salted_join, stack
+from pagetide.operators.ordering import top_per_group, with_position
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
 SHORT_SESSION_PAGES = 200
+# A long session is searched in blocks of about this many pages.
+PAGES_PER_BLOCK = 2_000
+
+_SCORES = ("similarity", "shared")
+
+
+def related_pages(
+    hits: DataFrame, site: Site, count: int = 5, min_shared: int = 3, short_session_pages: int = SHORT_SESSION_PAGES
+) -> DataFrame:
+    """For each page, the `count` pages whose audiences of sessions are most like its own.
+
+    Similarity is the shared sessions over the sessions of either page, among pairs that share `min_shared` or more.
+    `short_session_pages` only decides how a session is processed and has no effect on the result.
+    """
+    viewed = hits.where(is_view() & is_content_page(site) & F.col("session_id").isNotNull())
+    titles_read = scratch.save(viewed.select("session_id", stripped_title(site)).distinct())
+    audiences = titles_read.groupBy("page_title").agg(F.count("*").alias("audience"))
+    numbered = with_position(audiences.where(F.col("audience") >= min_shared), "page_title")
+    titles = Lookup.of(numbered.withColumnRenamed("position", "page"))
+    reads = titles.select("page_title", "page").attach(titles_read, "page_title")
+
+    long_sessions = _long_sessions(reads, short_session_pages)
+    lists = long_sessions.attach(reads, "session_id").groupBy("page").agg(F.collect_list("session").alias("sessions"))
+    in_order = F.sort_array(F.coalesce("sessions", F.array())).alias("sessions")
+    pages = Lookup.of(titles.rows.join(lists, "page", "left").select("page", "audience", in_order))
+
+    short_pairs = _shared_in_short_sessions(long_sessions.attach(reads, "session_id", how="left_anti"))
+    best = _best(_scored(short_pairs, pages).where(F.col("shared") >= min_shared), count)
+    if long_sessions.size_bytes:
+        best = scratch.save(best)
+        found = stack([best, _searched(pages.rows, best, count, min_shared)])
+        # A search sees only the long sessions of a pair, so where short ones found it too, they have the whole count.
+        best = _best(found.groupBy("page", "other").agg(*(F.max(name).alias(name) for name in _SCORES)), count)
+
+    named = titles.select(other="page", related_title="page_title").attach(titles.attach(best, "page"), "other")
+    shared = F.col("shared").alias("shared_sessions")
+    return named.select("page_title", "position", "related_title", shared, "similarity")
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    """Pages are numbered by title, so the smaller number wins a tie."""
+    return top_per_group(scored.select("page", "other", *_SCORES), ["page"], [*map(F.desc, _SCORES), "other"], count)
+
+
+def _similarity(shared: Column, other_audience: Column) -> Column:
+    return shared / (F.col("audience") + other_audience - shared)
+
+
+def _long_sessions(reads: DataFrame, short_session_pages: int) -> Lookup:
+    """The long sessions, numbered as `session` from the longest down.
+
+    The n-th longest counts as long only if it has at least n pages. So no page's list exceeds the square root of all
+    reads, and a great many sessions of a few hundred pages are paired directly, which is cheaper for them.
+    """
+    lengths = reads.groupBy("session_id").count().where(F.col("count") > short_session_pages)
+    ranked = with_position(lengths, F.desc("count"), "session_id").where(F.col("position") <= F.col("count"))
+    return Lookup.of(ranked.select("session_id", F.col("position").cast("int").alias("session")))
 
 
 def _shared_in_short_sessions(reads: DataFrame) -> DataFrame:
@@ -35,93 +91,50 @@ def _shared_in_short_sessions(reads: DataFrame) -> DataFrame:
     )
 
 
-def _classify(reads: DataFrame) -> DataFrame:
-    """Each page's `class`: the first page with the same sessions, which a 128-bit fingerprint recognises."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(name), "session_id")).alias(name) for name in ("high", "low")]
-    prints = scratch.save(reads.groupBy("page", "page_title", "audience").agg(*halves))
-    firsts = Lookup.of(prints.groupBy("high", "low").agg(F.min("page").alias("class")))
-    return firsts.attach(prints, "high", "low").drop("high", "low")
+def _scored(pairs: DataFrame, pages: Lookup) -> DataFrame:
+    """`pairs` with their common long sessions counted into `shared`, and their `similarity`."""
+    others = pages.select(other="page", other_audience="audience", other_sessions="sessions")
+    described = others.attach(pages.attach(pairs, "page"), "other")
+    counted = described.withColumn("shared", F.col("shared") + F.size(F.array_intersect("sessions", "other_sessions")))
+    return counted.withColumn("similarity", _similarity(F.col("shared"), F.col("other_audience")))
 
 
-class _LongSessions:
-    """What pages have in common through long sessions, worked out between classes of pages.
+def _by_session(pages: DataFrame, needed: Column) -> DataFrame:
+    """Each page under all its long sessions but the `needed - 1` longest, which two that share `needed` can spare."""
+    return pages.withColumn("session", F.explode(F.slice("sessions", needed.cast("int"), F.size("sessions"))))
 
-    Two classes that share `min_shared` sessions share one outside their own `min_shared - 1` longest. So classes
-    are brought together only by the rest of their sessions, and the longest are looked up for the pairs that matter.
-    """
 
-    def __init__(self, reads: DataFrame, min_shared: int):
-        self._members = Lookup.of(_classify(reads))
-        classified = self._members.select("page", "class").attach(reads, "page")
-        self._sessions = Lookup.of(classified.select("class", "session_id", "length").distinct())
-        longest = top_per_group(self._sessions.rows, ["class"], [F.desc("length"), "session_id"], min_shared - 1)
-        self._longest = Lookup.of(longest.select("class", "session_id"))
-        self._rest = Lookup.of(self._sessions.rows.drop("length").subtract(self._longest.rows))
-        # This join yields far more than it reads, so its tasks can't be sized by their input.
-        tasks = int(reads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        met = self._of_other(self._rest).attach(self._rest.rows.repartition(tasks, "class"), "session_id")
-        self._meetings = scratch.save(met.groupBy("class", "other_class").count())
-
-    @staticmethod
-    def _of_other(sessions: Lookup) -> Lookup:
-        return sessions.select("session_id", other_class="class")
-
-    def candidates(self, count: int) -> DataFrame:
-        """Every `page` with each `other` that could be among its best `count` by long sessions alone."""
-        # One leader more than is asked for, since a page is no match for itself.
-        leaders = top_per_group(self._members.rows, ["class"], ["audience", "page_title"], count + 1)
-        others = Lookup.of(leaders.select("class", "page").toDF("other_class", "other"))
-        paired = self._members.select("page", "class").attach(others.attach(self._meetings, "other_class"), "class")
-        return paired.where("page != other").select("page", "other")
-
-    def added_to(self, pairs: DataFrame) -> DataFrame:
-        """`pairs` with their common long sessions counted into `shared`."""
-        pairs = self._members.select("page", "class").attach(pairs, "page", how="left")
-        pairs = scratch.save(self._members.select(other="page", other_class="class").attach(pairs, "other", how="left"))
-        both = ["class", "other_class"]
-        wanted = pairs.select(*both).dropna().distinct()
-        own_longest = self._longest.attach(wanted, "class")
-        others_longest = self._of_other(self._longest).attach(wanted, "other_class")
-        common = [
-            self._meetings,
-            self._of_other(self._sessions).restrict(own_longest, "other_class", "session_id"),
-            self._rest.restrict(others_longest, "class", "session_id"),
-        ]
-        overlaps = scratch.save(sum_by(stack(common).fillna(1, ["count"]), both, "count"))
-        counted = pairs.join(overlaps, both, "left")
-        return counted.select("page", "other", (F.zeroifnull("shared") + F.zeroifnull("count")).alias("shared"))
-
-
-def _shared_sessions(reads: DataFrame, count: int, min_shared: int, short_session_pages: int) -> DataFrame:
-    """The exact number of sessions `shared` by every pair of pages that can make a list of the best `count`."""
-    lengths = reads.groupBy("session_id").agg(F.count("*").alias("length"))
-    too_long = Lookup.of(lengths.where(F.col("length") > short_session_pages))
-    short_pairs = _shared_in_short_sessions(too_long.attach(reads, "session_id", how="left_anti"))
-    if not too_long.size_bytes:
-        return short_pairs
-    long_sessions = _LongSessions(scratch.save(too_long.attach(reads, "session_id")), min_shared)
-    pairs = sum_by(stack([short_pairs, long_sessions.candidates(count)]), ["page", "other"], "shared")
-    return long_sessions.added_to(pairs)
+def _searched(pages: DataFrame, best: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Scored by long sessions alone, the pairs that may belong among the `best` so far."""
+    pages = pages.where(F.size("sessions") >= min_shared)
+    # Of pages with the same list, only those with the smallest audiences can be a best match. One may be the seeker.
+    leaders = top_per_group(pages, ["sessions"], ["audience", "page"], count + 1)
+    targets = scratch.save(_by_session(leaders, F.lit(min_shared)))
+    sizes = Lookup.of(targets.groupBy("session").agg(F.ceil(F.count("*") / PAGES_PER_BLOCK).alias("blocks")))
+    blocks = (
+        sizes.attach(targets, "session")
+        .groupBy("session", F.pmod(F.xxhash64("page"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("page", "audience", "sessions")).alias("targets"))
+    )
 
+    bars = best.where(F.col("position") == count).select("page", F.col("similarity").alias("bar"))
+    needed = F.greatest(F.floor(F.col("bar") * F.col("audience")), F.lit(min_shared))
+    seekers = sizes.attach(_by_session(pages.join(bars, "page", "left").fillna(0.0, ["bar"]), needed), "session")
+    searches = seekers.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
-def related_pages(
-    hits: DataFrame, site: Site, count: int = 5, min_shared: int = 3, short_session_pages: int = SHORT_SESSION_PAGES
-) -> DataFrame:
-    """For each page, the `count` pages whose audiences of sessions are most like its own.
+    def could_match(target: Column) -> Column:
+        at_most = F.least(F.size("sessions"), F.size(target["sessions"]))
+        return (target["page"] != F.col("page")) & (_similarity(at_most, target["audience"]) >= F.col("bar"))
 
-    Similarity is the shared sessions over the sessions of either page, among pairs that share `min_shared` or more.
-    `short_session_pages` only decides how a session is processed and has no effect on the result.
-    """
-    viewed = hits.where(is_view() & is_content_page(site) & F.col("session_id").isNotNull())
-    titles_read = scratch.save(viewed.select("session_id", stripped_title(site)).distinct())
-    audiences = titles_read.groupBy("page_title").agg(F.count("*").alias("audience"))
-    numbered = audiences.where(F.col("audience") >= min_shared).withColumn("page", F.monotonically_increasing_id())
-    pages = Lookup.of(numbered)
-    others = pages.select(other="page", related_title="page_title", other_audience="audience")
-
-    shared = F.col("shared")
-    pairs = _shared_sessions(pages.attach(titles_read, "page_title"), count, min_shared, short_session_pages)
-    described = others.attach(pages.attach(pairs.where(shared >= min_shared), "page"), "other")
-    scored = described.withColumn("similarity", shared / (F.col("audience") + F.col("other_audience") - shared))
-    best = top_per_group(scored, ["page_title"], [F.desc("similarity"), shared.desc(), "related_title"], count)
-    return best.select("page_title", "position", "related_title", shared.alias("shared_sessions"), "similarity")
+    def overlap(target: Column) -> Column:
+        return target.withField("shared", F.size(F.array_intersect("sessions", target["sessions"])).cast("long"))
+
+    def score(target: Column) -> Column:
+        similarity = _similarity(target["shared"], target["audience"]).alias("similarity")
+        return F.struct(similarity, target["shared"].alias("shared"), (-target["page"]).alias("earliness"))
+
+    overlaps = F.transform(F.filter("targets", could_match), overlap)
+    scores = F.transform(F.filter(overlaps, lambda target: target["shared"] >= min_shared), score)
+    matches = F.inline_outer(F.slice(F.sort_array(scores, asc=False), 1, count))
+    found = salted_join(searches, blocks, ["session", "block"]).select("page", matches).dropna()
+    return found.select("page", (-F.col("earliness")).alias("other"), *_SCORES)

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.attribution import UNASSIGNED
 from pagetide.functions.events import is_named
-from pagetide.functions.times import interval, time_slot
+from pagetide.functions.times import interval
 from pagetide.operators import metrics
 from pagetide.operators.joins import Lookup, stack
-from pagetide.operators.ordering import with_next, with_running_totals
+from pagetide.operators.markov_chains import later_visits
+from pagetide.operators.ordering import in_blocks, with_next, with_position, with_running_totals
 from pagetide.operators.reports import report, sum_by
 from pagetide.operators.sessions import session_outline
 from pagetide.settings import Site
@@ -25,11 +25,8 @@ from pagetide.sources import scratch
 
 NO_TOUCH = "(none)"
 LOOKBACK = timedelta(days=30)
-# The pieces in which a user's history is sorted.
-HISTORY_SLOT = timedelta(hours=1)
+# The pieces in which a user's numbered sessions are summed.
 SESSIONS_PER_BLOCK = 10_000
-# The chain's equations are solved in one piece, which is sensible for channels but not for, say, sources.
-MAX_CHAIN_CHANNELS = 1_000
 
 _CREDITS = ("first_touch", "last_touch", "linear_credit")
 # Shares are fixed-point, so that what a conversion adds and later takes off cancels exactly.
@@ -53,9 +50,9 @@ def _number_touches(sessions: DataFrame, conversions: DataFrame, lookback: timed
         sessions.withColumnRenamed("started_ts", "at").withColumn("kind", F.lit(starts)).drop("converted"),
         conversions.withColumns({"at": F.col("event_ts"), "kind": F.lit(closes)}),
     ]
-    timeline, order = scratch.save(stack(entries)), [at, kind, "session_id"]
-    totals = {"number": (kind == starts).cast("long")}
-    counted = scratch.save(with_running_totals(timeline, "user_id", time_slot(at, HISTORY_SLOT), order, totals))
+    order, totals = [at, kind, "session_id"], {"number": (kind == starts).cast("long")}
+    timeline = in_blocks(stack(entries), "user_id", order)
+    counted = scratch.save(with_running_totals(timeline, "user_id", F.col("block"), order, totals))
     spans = counted.where(kind != starts).groupBy(*conversions.columns).agg(
         (F.min("number") + 1).alias("first"), F.max("number").alias("last")
     )
@@ -122,53 +119,51 @@ def multi_touch_attribution(hits: DataFrame, site: Site, lookback: timedelta = L
 
 def _journey_steps(hits: DataFrame, site: Site) -> DataFrame:
     """Each user's sessions up to their first conversion, with the channel they moved `to` next; null at the end."""
-    sessions = scratch.save(_user_sessions(hits, site).fillna(UNASSIGNED, ["channel"]))
-    slot, order = time_slot(F.col("started_ts"), HISTORY_SLOT), ["started_ts", "session_id"]
+    block, order = F.col("block"), ["started_ts", "session_id"]
+    sessions = in_blocks(_user_sessions(hits, site).fillna(UNASSIGNED, ["channel"]), "user_id", order)
     converted = F.col("converted").cast("long")
-    counted = with_running_totals(sessions, "user_id", slot, order, {"conversions_so_far": converted})
+    counted = with_running_totals(sessions, "user_id", block, order, {"conversions_so_far": converted})
     journeys = counted.where(F.col("conversions_so_far") == converted)
-    steps = with_next(journeys, "user_id", slot, order, "channel")
+    steps = with_next(journeys, "user_id", block, order, "channel")
     return steps.select("user_id", "channel", F.col("next.channel").alias("to"), "converted")
 
 
-def _removal_effects(moves: list[Row]) -> dict[str, float]:
-    """Solve the absorbing chain given by counted moves, which must include a success.
+def _successes_through(channels: Lookup, steps: DataFrame, channel_count: int) -> DataFrame:
+    """For each channel's `state`, the successes that are `lost` without it: those of all walks that pass through it.
 
-    Removing a channel loses the successes of all walks that pass through it: the chance of reaching it, times the
-    chance of success from there. Both follow from one inverse, the chain's fundamental matrix.
+    That is the number of walks that reach the channel, times the chance of success from there. A chain of observed
+    shares expects exactly the visits that were observed, and each walk that arrives pays one visit and its returns.
     """
-    index = {channel: position for position, channel in enumerate(sorted({move.channel for move in moves}))}
-    between, visits, successes = np.zeros((len(index), len(index))), np.zeros(len(index)), np.zeros(len(index))
-    for move in moves:
-        visits[index[move.channel]] += move.moves
-        successes[index[move.channel]] += move.successes
-        if move.to is not None:
-            between[index[move.channel], index[move.to]] = move.moves
-    # A visit that no move leads to is the start of a journey.
-    starts = visits - between.sum(axis=0)
-    expected_visits = np.linalg.inv(np.eye(len(index)) - between / visits[:, None])
-    success_from = expected_visits @ (successes / visits)
-    reached = starts @ expected_visits / expected_visits.diagonal()
-    return dict(zip(index, (reached * success_from / (starts @ success_from)).clip(0, 1).tolist()))
+    origins, targets = channels.select("channel", "steps", origin="state"), channels.select("state", to="channel")
+    moves = targets.attach(origins.attach(steps.groupBy("channel", "to").count(), "channel"), "to")
+    chances = moves.select("origin", "state", (F.col("count") / F.col("steps")).alias("chance"))
+    present = channels.rows.select(F.col("state").alias("origin"), "state", F.lit(1.0).alias("visits"))
+    expected = stack([present, later_visits(chances, channel_count)])
+    visits = channels.select("state", "steps", "successes").attach(expected, "state")
+
+    own = F.col("origin") == F.col("state")
+    arrivals = F.max(F.when(own, F.col("steps"))) / F.sum(F.when(own, F.col("visits")))
+    success_chance = F.sum(F.col("visits") * F.col("successes") / F.col("steps"))
+    return visits.groupBy("origin").agg((arrivals * success_chance).alias("lost")).withColumnRenamed("origin", "state")
 
 
 def markov_channel_attribution(hits: DataFrame, site: Site) -> DataFrame:
     """Each channel's journeys, the share of conversion lost without it, and the converting users credited to it.
 
-    Spark counts the moves of all journeys. Only the table of moves between channels is collected and solved.
+    Channels are free text, so there may be any number. Without a conversion, the last two figures are null.
     """
-    steps = scratch.save(_journey_steps(hits, site))
-    by_channel = steps.groupBy("channel").agg(F.count_distinct("user_id").alias("journeys"))
-    channels, channel_count = scratch.save_and_measure(by_channel, F.count("*"))
-    if channel_count > MAX_CHAIN_CHANNELS:
-        raise ValueError(f"The hits name {channel_count} channels; group them into at most {MAX_CHAIN_CHANNELS}.")
-
-    counts = (F.count("*").alias("moves"), F.count_if("converted").alias("successes"))
-    moves = steps.groupBy("channel", "to").agg(*counts).collect()
-    successes = sum(move.successes for move in moves)
-    if not successes:
-        return channels.withColumns(dict.fromkeys(["removal_effect", "credited_users"], F.lit(None).cast("double")))
-    effects = _removal_effects(moves)
-    effect = F.create_map(*(F.lit(value) for pair in effects.items() for value in pair))[F.col("channel")]
-    credited = effect * (successes / sum(effects.values()))
-    return channels.withColumns({"removal_effect": effect, "credited_users": credited})
+    steps, successes = scratch.save_and_measure(_journey_steps(hits, site), F.count_if("converted"))
+    counted = steps.groupBy("channel").agg(
+        F.count_distinct("user_id").alias("journeys"),
+        F.count("*").alias("steps"),
+        F.count_if("converted").alias("successes"),
+    )
+    counted, channel_count = scratch.save_and_measure(counted, F.count("*"))
+    channels = Lookup.of(with_position(counted, "channel").withColumn("state", F.col("position") - 1))
+    losses, all_losses = scratch.save_and_measure(_successes_through(channels, steps, channel_count), F.sum("lost"))
+    return channels.rows.join(losses, "state").select(
+        "channel",
+        "journeys",
+        F.try_divide(F.least("lost", F.lit(successes)), F.lit(successes)).alias("removal_effect"),
+        F.try_divide(F.col("lost") * successes, F.lit(all_losses)).alias("credited_users"),
+    )

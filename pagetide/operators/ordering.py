@@ -38,6 +38,14 @@ def leading(value: str, weight: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]
 
 
+def in_blocks(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """`rows`, saved with a `block` that never decreases along each key's `order`.
+
+    Blocks are cut at sampled rows, so they are about equally large however the rows crowd on one key or one moment.
+    """
+    return scratch.save(rows.repartitionByRange(key, *order).withColumn("block", F.spark_partition_id()))
+
+
 def with_running_totals(
     rows: DataFrame, key: str, block: Column, order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:

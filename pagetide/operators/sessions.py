@@ -6,24 +6,19 @@ First and last hits are found by minimum and maximum, which Spark reduces before
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.attribution import corrected_channel
 from pagetide.functions.events import FORM_START, hit_order, is_named, is_view
-from pagetide.functions.times import seconds_between, time_slot
+from pagetide.functions.times import seconds_between
 from pagetide.functions.titles import stripped_title
 from pagetide.operators import metrics
 from pagetide.operators.joins import salted_join
-from pagetide.operators.ordering import with_next
+from pagetide.operators.ordering import in_blocks, with_next
 from pagetide.operators.reports import each_once, report
 from pagetide.settings import Site
 
-# The pieces in which a long session is sorted.
-SESSION_SLOT = timedelta(minutes=10)
-
 
 def _in_sessions(hits: DataFrame) -> DataFrame:
     return hits.where(F.col("session_id").isNotNull())
@@ -36,7 +31,7 @@ def session_outline(hits: DataFrame, site: Site, *extra: Column) -> DataFrame:
     aggregates. Columns that the caller doesn't use are never computed.
     """
     viewed = F.when(is_view(), hit_order(stripped_title(site)))
-    opening = F.min(hit_order("device", corrected_channel()))
+    opening = F.min(hit_order("device", corrected_channel(site)))
     return _in_sessions(hits).groupBy("session_id").agg(
         F.min(F.when(F.col("user_id").isNotNull(), hit_order("user_id")))["user_id"].alias("user_id"),
         F.min("event_ts").alias("started_ts"),
@@ -104,9 +99,9 @@ def signup_funnel(hits: DataFrame, site: Site) -> DataFrame:
 def page_moves(views: DataFrame, site: Site) -> DataFrame:
     """One row per titled view in a session: its page, the next view's page, and the seconds between them."""
     titled = _in_sessions(views).where(is_view() & F.col("page_title").isNotNull())
-    steps = each_once(titled, "session_id", "event_ts", stripped_title(site))
-    slot = time_slot(F.col("event_ts"), SESSION_SLOT)
-    return with_next(steps, "session_id", slot, ["event_ts", "event_id"], "page_title", "event_ts").select(
+    order = ["event_ts", "event_id"]
+    steps = in_blocks(each_once(titled, "session_id", "event_ts", stripped_title(site)), "session_id", order)
+    return with_next(steps, "session_id", F.col("block"), order, "page_title", "event_ts").select(
         F.col("page_title").alias("from_page"),
         F.col("next.page_title").alias("to_page"),
         seconds_between(F.col("event_ts"), F.col("next.event_ts")).alias("seconds"),

@@ -1,7 +1,7 @@
 """The site as a graph: renamed pages, redirects and internal links.
 
 Each iteration ends in a table in scratch space, so plans stay short and a lost executor costs one iteration at most.
-Joins run between such tables, which is the shape in which Spark's adaptive execution splits a hub's rows among tasks.
+A hub's rows are spread over tasks by salted joins.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pagetide.functions import html, urls
 from pagetide.functions.events import is_view
 from pagetide.functions.titles import PLACEHOLDERS, is_content_page, stripped_title
 from pagetide.operators import metrics
-from pagetide.operators.joins import Lookup, stack
+from pagetide.operators.components import smallest_connected
+from pagetide.operators.joins import Lookup, salted_join, stack
 from pagetide.operators.pages import fetched
 from pagetide.operators.reports import report
 from pagetide.settings import Site
@@ -22,32 +23,6 @@ from pagetide.sources import scratch
 DAMPING = 0.85
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
-    """Rewire edges from a `high` to a smaller `low` node until every node points at the smallest of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The edges never grow in number, and a chain's length shrinks geometrically.
-    """
-
-    def parents(links: DataFrame) -> DataFrame:
-        return scratch.save(links.groupBy("high").agg(F.min("low").alias("parent")))
-
-    high, low = F.col("high"), F.col("low")
-    to_parent = low == F.col("parent")
-    edges, moved = scratch.save_and_measure(edges, F.count("*"))
-    while moved:
-        lifted = edges.join(parents(edges).withColumnRenamed("high", "low"), "low", "left").select(
-            "high", F.coalesce("parent", "low").alias("low"), F.col("parent").isNotNull().alias("moved")
-        )
-        merged = (
-            lifted.join(parents(lifted), "high")
-            .groupBy(F.when(to_parent, high).otherwise(low).alias("high"), F.col("parent").alias("low"))
-            .agg(F.bool_or(F.col("moved") | ~to_parent).alias("moved"))
-        )
-        edges, moved = scratch.save_and_measure(merged, F.count_if("moved"))
-    return edges.select("high", "low")
-
-
 def page_identity_groups(hits: DataFrame, site: Site) -> DataFrame:
     """Each title's group, made of all titles and URLs that views connect it with, through chains of any length."""
     address = urls.without_query(F.col("full_page_url"))
@@ -56,19 +31,20 @@ def page_identity_groups(hits: DataFrame, site: Site) -> DataFrame:
 
     # Each URL is folded into its smallest title, which leaves edges only where a URL has several.
     owners = scratch.save(links.groupBy("url").agg(F.min("page_title").alias("low")))
-    edges = links.join(owners, "url").select(F.col("page_title").alias("high"), "low").where("high > low").distinct()
-    roots = smallest_connected(edges).withColumnRenamed("high", "page_title")
+    edges = salted_join(links, owners, ["url"]).select("page_title", "low")
+    roots = smallest_connected(edges).withColumnRenamed("node", "page_title")
 
     owned = owners.select(F.col("low").alias("page_title"), F.lit(1).alias("urls"))
     titles = stack([links.drop("url"), owned]).groupBy("page_title").agg(
         F.count("urls").alias("urls"), F.sum("page_views").alias("page_views")
     )
-    group_title = F.coalesce("low", "page_title")
+    group_title = F.coalesce("root", "page_title")
     members = scratch.save(titles.join(roots, "page_title", "left").withColumn("group_title", group_title))
     groups = members.groupBy("group_title").agg(
         F.count("*").alias("group_titles"), F.sum("urls").alias("group_urls"), F.sum("page_views").alias("group_views")
     )
-    return members.join(scratch.save(groups), "group_title").select("page_title", *groups.columns)
+    described = salted_join(members, scratch.save(groups), ["group_title"], counted_in="group_titles")
+    return described.select("page_title", *groups.columns)
 
 
 def resolve_redirects(snapshots: DataFrame) -> DataFrame:
@@ -89,7 +65,7 @@ def resolve_redirects(snapshots: DataFrame) -> DataFrame:
     while pending not in (0, pending_before):
         onward = stack([*settled, latest]).select(F.col("page_url").alias("final_url"), F.struct("*").alias("onward"))
         settled.append(latest.where(outcome.isNotNull()))
-        jumped = latest.where(outcome.isNull()).join(onward, "final_url", "left").select(
+        jumped = salted_join(latest.where(outcome.isNull()), onward, ["final_url"], "left").select(
             "page_url",
             F.when(F.col("onward").isNull(), "missing").otherwise(F.col("onward.outcome")).alias("outcome"),
             F.coalesce("onward.final_url", "final_url").alias("final_url"),

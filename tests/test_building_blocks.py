@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import DateRange
 from pagetide.operators import joins, metrics, ordering
-from pagetide.operators.joins import Lookup
+from pagetide.operators.components import smallest_connected
+from pagetide.operators.joins import Lookup, Sieve
 from pagetide.operators.reports import declare_unique, report
 from pagetide.sources import scratch
 from tests.support import hit, rows_of, table
@@ -34,6 +35,28 @@ def test_a_lookup_joins_alike_whether_broadcast_or_salted(spark, skewed, how):
         assert rows_of(lookup.attach(skewed, "amount", how=how, match_nulls=True).drop("amount")) == rows_of(null_safe)
 
 
+def test_only_hot_keys_are_salted_and_in_proportion(spark):
+    counts = spark.createDataFrame(
+        [(1, 400), (2, 101), (3, 100), *((key, 1) for key in range(4, 203))], "key_hash long, rows long"
+    )
+    assert rows_of(joins._hot_keys(counts)) == [(1, 4), (2, 2)]
+    assert joins._hot_keys(counts.where("rows = 1")) is None and joins._hot_keys(counts.limit(0)) is None
+
+
+def test_a_sieve_passes_every_key_that_it_holds_even_when_crowded(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 128)
+    numbers = spark.range(10_000)
+    sieve = Sieve.of(numbers.where("id < 1000"), "id")
+    passing, stopped = ({row.id for row in sift(numbers, "id").collect()} for sift in (sieve.passing, sieve.stopped))
+    assert set(range(1_000)) < passing == set(range(10_000)) - stopped and len(passing) < 1_500
+
+
+def test_a_burst_on_one_key_and_moment_is_cut_into_even_blocks(spark, uncoalesced):
+    burst = spark.range(8_000).withColumns({"key": F.lit("hot"), "moment": F.lit(0)})
+    sizes = [size for _, size in rows_of(ordering.in_blocks(burst, "key", ["moment", "id"]).groupBy("block").count())]
+    assert len(sizes) == 8 and max(sizes) < 1_500
+
+
 def test_a_lookup_is_measured_by_its_uncompressed_text(spark):
     repetitive = spark.range(1_000).select(F.repeat(F.lit("é"), 500).alias("text"))
     assert Lookup.of(repetitive).size_bytes >= 1_000_000
@@ -55,6 +78,17 @@ def test_running_totals_and_neighbours_cross_blocks(skewed):
     assert rows_of(linked, "number", "next.number") == rows_of(plain, "number", "to")
 
 
+def test_components_of_long_paths_and_hubs(spark):
+    shuffled = Random(3).sample(range(100, 160), 60)
+    edges = [
+        *zip(shuffled, shuffled[1:]),
+        *((node, node + 1) for node in range(40)),
+        *((299, node) for node in range(200, 300)),
+    ]
+    roots = smallest_connected(spark.createDataFrame(edges, "one long, other long"))
+    assert rows_of(roots) == [(node, node // 100 * 100) for node in [*range(1, 41), *range(101, 160), *range(201, 300)]]
+
+
 def test_a_report_counts_copies_once_and_keeps_zero_rows(spark):
     view, idle = hit(), hit(page_title=None, event_name="scroll", engagement_seconds=None, user_id=None)
     hits = table(spark, "hits", [view, view, hit(engagement_seconds=-3), hit(user_id=2, event_name="scroll"), idle])

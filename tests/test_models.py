@@ -60,6 +60,22 @@ def test_planted_themes_are_found_with_their_traffic(spark, site):
     }
 
 
+def test_themes_that_cut_across_programs_are_found(spark, site):
+    def page(program, theme, number):
+        jargon = " ".join(f"{program}{word}" for word in range(12))
+        script = f'<script>schema.org "articleSection":"{program}"</script>' * 2
+        return snapshot(f"http://{program}/{theme}/{number}", f"<body>{script}the {jargon} {theme}")
+
+    programs = {"loans grants": ["grid", "farms"], "jobs training": ["grid", "farms", "ships", "homes"]}
+    stored = [page(program, theme, number) for theme, own in programs.items() for program in own for number in range(5)]
+    found = page_text.content_topics(
+        table(spark, "page_snapshots", stored), table(spark, "hits", []), site, 2
+    ).collect()
+    loans = [row for row in found if set(row.top_words.split()[:2]) == {"loans", "grants"}]
+    assert [(row.pages, row.main_program_share) for row in loans] == [(10, 0.5)]
+    assert sorted(row.main_program_share for row in found) == [0.25, 0.5]
+
+
 @pytest.mark.samples
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_propensity_ranks_later_sessions_and_is_calibrated(spark, scale):
@@ -126,6 +142,15 @@ def test_the_forecast_ignores_test_days_and_days_never_loaded(spark):
     assert list(predicted.actual_sessions) == [0] * 13 + [1_000]
 
 
+@pytest.mark.parametrize(("days", "followed"), [(1, 0), (27, 0.47), (28, 0.5), (29, 0.53), (140, 0.99)])
+def test_the_forecast_follows_more_of_a_trend_the_longer_it_has_lasted(spark, days, followed):
+    rising = [(1, date(2024, 1, 1) + timedelta(day), "Direct", "Sessions", 1_000.0 + day) for day in range(days + 14)]
+    predicted = rows_of(
+        forecast.channel_forecast(table(spark, "traffic_all", rising)), "event_date", "forecast_sessions"
+    )
+    assert (predicted[7][1] - predicted[0][1]) / 7 == pytest.approx(followed, abs=0.04)
+
+
 @pytest.mark.samples
 def test_recommendations_foresee_later_reading(spark):
     folder = sample_folder("sf0.01")

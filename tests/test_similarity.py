@@ -5,8 +5,10 @@ from random import Random
 
 import pytest
 
+from pagetide.operators import co_reading
 from pagetide.operators.co_reading import related_pages
 from pagetide.operators.title_matching import near_title_matches
+from pagetide.sources import scratch
 from tests.support import assert_same_rows, hit, rows_of, table
 
 
@@ -37,6 +39,20 @@ def test_related_pages_do_not_depend_on_which_sessions_count_as_long(spark, site
     assert_same_rows(rows_of(related), best_of_all_pairs(reads))
 
 
+def test_many_different_long_sessions_are_searched_without_saving_their_pairs(spark, site, monkeypatch):
+    random, pages = Random(7), [f"p{number:03}" for number in range(500)]
+    reads = [(f"s{number}", page) for number in range(20) for page in random.sample(pages, 250)]
+    hits = table(spark, "hits", [hit(session_id=session, page_title=page) for session, page in reads])
+    searched, found = co_reading._searched, []
+    monkeypatch.setattr(co_reading, "PAGES_PER_BLOCK", 200)
+    monkeypatch.setattr(
+        co_reading, "_searched", lambda *given: found.append(scratch.save(searched(*given))) or found[0]
+    )
+
+    assert_same_rows(rows_of(related_pages(hits, site)), best_of_all_pairs(reads))
+    assert found[0].count() <= 2 * 5 * len(reads)
+
+
 def test_every_near_title_is_found(spark, site):
     random, vocabulary = Random(5), [*"abcdefghijklmn", "é", "水,"]
 
