@@ -61,17 +61,12 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def time_slot(timestamp: Column, width: timedelta) -> Column:
     """The number of the slot that a timestamp falls in when time is cut into slots of equal width."""
-    return F.floor((timestamp - midnight(EPOCH)).cast("long") / width.total_seconds())
+    return F.floor(F.floor(seconds_between(midnight(EPOCH), timestamp)) / width.total_seconds())
 
 
-def to_instant(timestamp: Column) -> Column:
-    """A UTC timestamp without zone as the zoned type that watermarks need."""
-    return F.timestamp_seconds(seconds_between(midnight(EPOCH), timestamp))
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of `to_instant`."""
-    return midnight(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+def slot_start(timestamp: Column, width: timedelta) -> Column:
+    """When the `time_slot` of a timestamp begins."""
+    return midnight(EPOCH) + time_slot(timestamp, width) * interval(width)
 
 
 def minutes_and_seconds(seconds: Column) -> Column:

@@ -4,122 +4,132 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pagetide.functions.events import is_named, is_view
 from pagetide.functions.times import interval, seconds_between, time_slot
 from pagetide.operators import metrics
-from pagetide.operators.joins import stack
-from pagetide.sources import files
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.operators.joins import salted_join, stack
+from pagetide.sources.partitioned import PartitionedTable, days_of
 from pagetide.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
-from pagetide.streaming.arrivals import duration, is_too_late, timely_hits
-from pagetide.streaming.job import StreamJob, appending
+from pagetide.streaming.job import StreamJob, is_too_late
+from pagetide.streaming.state import BATCH, Log
 
 
-def _has_user() -> Column:
-    return F.col("user_id").isNotNull()
+def _timely_with_user(hits: DataFrame) -> DataFrame:
+    return hits.where(F.col("user_id").isNotNull() & ~is_too_late())
 
 
 class ViewToGoal(StreamJob):
-    """Links each conversion to the pages that its user viewed in the half hour before, whichever hit arrives first."""
+    """Links each conversion to the pages that its user viewed in the half hour before, whichever hit arrives first.
+
+    A pair is appended by the batch that brings the later of its two hits. Every goal is also appended on its own.
+    """
 
     LOOKBACK = timedelta(minutes=30)
-    # One user's views of one half hour are spread over this many tasks, and the far fewer goals are copied to each.
-    SHARDS = 4
 
     @property
-    def _links(self) -> PartitionedTable:
+    def _events(self) -> Log:
+        columns = schema(event_id=LONG, user_id=LONG, event_ts=TIMESTAMP, event_name=TEXT, page_title=TEXT, day=DATE)
+        return Log(self.table("views_and_goals", columns))
+
+    @property
+    def _links(self) -> Log:
         columns = schema(
             goal_event_id=LONG, goal=TEXT, view_event_id=LONG, viewed_title=TEXT, seconds_before=DOUBLE, day=DATE
         )
-        return self.table("links", columns, "day")
-
-    def _pairs(self, hits: DataFrame, is_goal: Column) -> DataFrame:
-        slot = time_slot(F.col("event_ts"), self.LOOKBACK)
-        goals = (
-            timely_hits(hits, is_goal, "user_id", "event_ts", "event_name")
-            .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-            .withColumn("shard", F.explode(F.lit(list(range(self.SHARDS)))))
+        return Log(self.table("links", columns))
+
+    def process(self, hits: DataFrame, batch: int) -> None:
+        wanted = _timely_with_user(hits).where(is_view() | is_named(*self.site.goals))
+        columns = ["user_id", "event_ts", "event_name", "page_title", F.to_date("event_ts").alias("day")]
+        reach = (F.to_date(F.col("event_ts") + interval(shift)) for shift in (-self.LOOKBACK, self.LOOKBACK))
+        with self.unseen(wanted, batch, *columns) as new:
+            old = self._events.before(batch, days_of(new.select(F.explode(F.array(*reach)).alias("day")), "day"))
+            pairs = [self._pairs(views=stack([old, new]), goals=new), self._pairs(views=new, goals=old)]
+            self._links.add(stack([*pairs, self._goals(new)]), batch)
+            self._events.add(new, batch)
+
+    def _goals(self, events: DataFrame) -> DataFrame:
+        goals = events.where(is_named(*self.site.goals)).select("event_id", "event_name", "event_ts", "user_id", "day")
+        return goals.toDF("goal_event_id", "goal", "goal_ts", "user_id", "day")
+
+    def _pairs(self, views: DataFrame, goals: DataFrame) -> DataFrame:
+        """A goal meets its user's views of two half hours. A hot user's are spread over as many tasks as they fill."""
+        viewed, reached = F.col("event_ts"), F.col("goal_ts")
+        slot = time_slot(reached, self.LOOKBACK)
+        goals = self._goals(goals).withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        views = views.where(is_view()).select(
+            F.col("event_id").alias("view_event_id"),
+            F.col("page_title").alias("viewed_title"),
+            "user_id",
+            viewed,
+            time_slot(viewed, self.LOOKBACK).alias("slot"),
         )
-        views = timely_hits(hits, is_view() & _has_user(), "user_id", "event_ts", "page_title").withColumns(
-            {"slot": slot, "shard": F.pmod(F.hash("event_id"), F.lit(self.SHARDS))}
-        )
-        together = [F.col(f"goal.{key}") == F.col(f"view.{key}") for key in ("user_id", "slot", "shard")]
-        reached = F.col("goal.event_time")
-        before = F.col("view.event_time").between(reached - interval(self.LOOKBACK), reached)
-        return goals.alias("goal").join(views.alias("view"), [*together, before])
-
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
-        """Pairs are appended as they form, and so is every goal on its own.
-
-        An outer join would hold back a goal without views until no late view can come, which takes over a day.
-        """
-        is_goal = is_named(*self.site.goals) & _has_user()
-        goal = [
-            F.col("goal.event_id").alias("goal_event_id"),
-            F.col("goal.event_name").alias("goal"),
-            F.to_date("goal.event_ts").alias("day"),
-        ]
-        pairs = self._pairs(hits, is_goal).select(
-            *goal,
-            F.col("view.event_id").alias("view_event_id"),
-            F.col("view.page_title").alias("viewed_title"),
-            seconds_between(F.col("view.event_ts"), F.col("goal.event_ts")).cast("double").alias("seconds_before"),
-        )
-        alone = hits.where(is_goal & ~is_too_late()).alias("goal").select(*goal)
-        return {"links": appending(stack([pairs, alone]), self._links)}
+        met = salted_join(views, goals, ["user_id", "slot"])
+        paired = met.where(viewed.between(reached - interval(self.LOOKBACK), reached))
+        return paired.withColumn("seconds_before", seconds_between(viewed, reached).cast("double"))
 
     def result(self) -> DataFrame:
         """Every pair of a goal and a view, and one row without a view for each goal that has none so far."""
         links = self._links.read().drop("day")
         pairs = links.where(F.col("view_event_id").isNotNull())
-        goals = links.where(F.col("view_event_id").isNull()).distinct()
+        goals = links.where(F.col("view_event_id").isNull())
         return pairs.unionByName(goals.join(pairs.select("goal_event_id").distinct(), "goal_event_id", "left_anti"))
 
 
 class UserVisits(StreamJob):
     """Groups each user's hits into visits. A hit that arrives out of order can join two visits into one.
 
-    A visit is appended to the table of closed visits once no hit can change it any more. Until then it lives in
-    the query's state, from where `result` writes it to the table of open visits.
+    All visits, open or not, are in one table, divided by the day on which they ended. A batch rewrites only the days
+    from its earliest hit on, since no visit that ended before can change.
     """
 
     IDLE_TIME = timedelta(minutes=30)
-    _FIGURES = schema(
-        started_ts=TIMESTAMP, ended_ts=TIMESTAMP, hit_count=LONG, page_views=LONG, engagement_seconds=LONG
-    )
+    _SUMS = schema(hit_count=LONG, page_views=LONG, engagement_seconds=LONG)
 
     @property
-    def _closed(self) -> PartitionedTable:
-        columns = StructType([*schema(user_id=LONG), *self._FIGURES, *schema(day=DATE)])
-        return self.table("closed_visits", columns, "day")
+    def _visits(self) -> PartitionedTable:
+        span = schema(user_id=LONG, started_ts=TIMESTAMP, ended_ts=TIMESTAMP)
+        return self.table("visits", StructType([*span, *self._SUMS, *schema(day=DATE)]))
 
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
+    def process(self, hits: DataFrame, batch: int) -> None:
         measured = [metrics.count("hit_count"), metrics.page_views(), metrics.engagement_seconds()]
-        span = [F.min("event_ts").alias("started_ts"), F.max("event_ts").alias("ended_ts")]
-        visits = (
-            timely_hits(hits, _has_user(), "user_id", "event_ts", "event_name", "engagement_seconds")
-            .groupBy("user_id", F.session_window("event_time", duration(self.IDLE_TIME)))
-            .agg(*span, *(metric.aggregate() for metric in measured))
+        columns = ["user_id", "event_ts", "event_name", "engagement_seconds"]
+        with self.unseen(_timely_with_user(hits), batch, *columns) as new_hits:
+            first_day = new_hits.agg(F.to_date(F.min("event_ts") - interval(self.IDLE_TIME))).first()[0]
+            if first_day is None:
+                return
+            # No visit ends within a slot as long as the idle time, so even a crawler comes down to 48 rows a day.
+            stretches = new_hits.groupBy("user_id", time_slot(F.col("event_ts"), self.IDLE_TIME).alias("slot")).agg(
+                F.min("event_ts").alias("started_ts"),
+                F.max("event_ts").alias("ended_ts"),
+                *(metric.aggregate() for metric in measured),
+            )
+            days = [day for day in self._visits.partitions() if day >= first_day]
+            self._visits.rewrite(self._merged(stack([self._visits.read(days), stretches]), batch), days)
+
+    def _merged(self, stretches: DataFrame, batch: int) -> DataFrame:
+        """Join stored visits and new stretches up. A user whose visits bear the batch's stamp has had it already."""
+        user = Window.partitionBy("user_id")
+        in_time = user.orderBy("started_ts", "ended_ts")
+        active_until = F.max("ended_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            stretches.withColumn("replayed", F.max(BATCH).over(user).eqNullSafe(batch))
+            .where(F.col(BATCH).isNotNull() | ~F.col("replayed"))
+            .withColumn("after_pause", F.col("started_ts") > active_until + interval(self.IDLE_TIME))
+            .withColumn("visit", F.count_if("after_pause").over(in_time))
+            .groupBy("user_id", "visit")
+            .agg(
+                F.min("started_ts").alias("started_ts"),
+                F.max("ended_ts").alias("ended_ts"),
+                *(F.sum(name).alias(name) for name in self._SUMS.names),
+            )
+            .withColumns({"day": F.to_date("ended_ts"), BATCH: F.lit(batch).cast(LONG)})
         )
-        return {"visits": appending(visits.withColumn("day", F.to_date("started_ts")), self._closed)}
-
-    def _open_visits(self) -> DataFrame:
-        state = self.spark.read.format("statestore").load(self.progress_folder("visits"))
-        # A state value holds the grouping columns and then one unnamed buffer per aggregate, in the query's order.
-        grouping = state.schema["value"].dataType.fields[: -len(self._FIGURES)]
-        named = state.select(F.col("value").cast(StructType([*grouping, *self._FIGURES])))
-        return named.select("value.*").drop("session_window")
 
     def result(self) -> DataFrame:
-        """All visits, open ones included. Call it while the job is stopped, so that both parts are of one batch."""
-        closed = self._closed.read().drop("day")
-        if not files.names_in(self.spark, f"{self.progress_folder('visits')}/commits"):
-            return closed
-        path = f"{self.folder}/open_visits"
-        self._open_visits().write.parquet(path, "overwrite")
-        return closed.unionByName(self.spark.read.schema(closed.schema).parquet(path))
+        """All visits, open ones included."""
+        return self._visits.read().drop("day", BATCH)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pagetide.functions.attribution import SESSION
@@ -12,8 +11,8 @@ from pagetide.functions.events import is_dated
 from pagetide.operators.joins import stack
 from pagetide.operators.traffic import correct_traffic
 from pagetide.sources.schemas import DATE, HITS, TEXT, schema
-from pagetide.streaming.arrivals import unique_hits
-from pagetide.streaming.job import StreamJob, appending
+from pagetide.streaming.job import StreamJob
+from pagetide.streaming.state import Log
 
 CORRECTED_HITS = StructType([*HITS, *schema(source=TEXT, medium=TEXT, channel=TEXT)])
 QUARANTINED_HITS = StructType([*CORRECTED_HITS, *schema(received_date=DATE)])
@@ -22,18 +21,21 @@ QUARANTINED_HITS = StructType([*CORRECTED_HITS, *schema(received_date=DATE)])
 class CorrectedHits(StreamJob):
     """Appends hits to a store divided by day, however late they are. Undated hits go to a quarantine."""
 
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
-        def corrected(rows: DataFrame) -> DataFrame:
-            return correct_traffic(unique_hits(rows, *rows.drop("event_id").columns), SESSION, self.site)
+    @property
+    def _store(self) -> Log:
+        return Log(self.table("store", CORRECTED_HITS, "event_date"))
 
-        undated = corrected(hits.where(~is_dated())).withColumn("received_date", F.to_date("received_ts"))
-        return {
-            "store": appending(corrected(hits.where(is_dated())), self.table("store", CORRECTED_HITS)),
-            "quarantine": appending(undated, self.table("quarantine", QUARANTINED_HITS, "received_date")),
-        }
+    @property
+    def _quarantine(self) -> Log:
+        return Log(self.table("quarantine", QUARANTINED_HITS, "received_date"))
+
+    def process(self, hits: DataFrame, batch: int) -> None:
+        with self.unseen(hits, batch, *hits.drop("event_id").columns) as new_hits:
+            corrected = correct_traffic(new_hits, SESSION, self.site)
+            self._store.add(corrected.where(is_dated()), batch)
+            self._quarantine.add(corrected.where(~is_dated()), batch)
 
     def result(self) -> DataFrame:
         """The hits of both tables, with `quarantined` telling them apart."""
-        stored = self.table("store", CORRECTED_HITS).read()
-        undated = self.table("quarantine", QUARANTINED_HITS, "received_date").read().drop("received_date")
+        stored, undated = self._store.read(), self._quarantine.read().drop("received_date")
         return stack([stored.withColumn("quarantined", F.lit(False)), undated.withColumn("quarantined", F.lit(True))])

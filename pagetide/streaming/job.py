@@ -1,65 +1,54 @@
-"""What all streaming jobs share: their source, their folder, and how they are started."""
+"""What all streaming jobs share: their source, their folder, the removal of copies, and how they are started."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pagetide.session import is_local
+from pagetide.functions.times import interval, time_slot
 from pagetide.settings import Site
-from pagetide.sources import files, schemas
+from pagetide.sources import files
 from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.schemas import DATE, HITS, LONG, schema
+from pagetide.streaming.state import Log, stamped_table
 
+# This bounds the work that a failure costs. No result depends on it.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
+# Jobs that work by event time take hits that arrive up to this long after they happened.
+MAX_LATENESS = timedelta(hours=24)
 
-# Settings for the streams, each unless the session has set it.
-STREAM_OPTIONS = {
-    # State lives on disk, where it can outgrow memory, and only its changes are uploaded after a batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in state, which only progress reports show, costs a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A hot user's hits are merged into visits before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # No result here waits for a watermark, so a batch without data would only evict state a little sooner.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+
+def hit_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """The hits in the Parquet files that arrive in a folder, oldest file first."""
+    files.make_folder(spark, inbox)
+    # Left to itself, Spark would ignore a file that is a week older than the newest.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(HITS).parquet(inbox)
+
+
+def is_too_late() -> Column:
+    """Whether a hit arrived more than `MAX_LATENESS` after it happened."""
+    return F.col("received_ts") > F.col("event_ts") + interval(MAX_LATENESS)
 
 
 @contextmanager
-def _stream_options(spark: SparkSession) -> Iterator[None]:
-    """Apply the options for the length of the block. A query keeps those that it was started with."""
-    if spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
-        raise ValueError("The streams would lose hits unless spark.sql.streaming.multipleWatermarkPolicy is 'min'.")
-    options, context = dict(STREAM_OPTIONS), spark.sparkContext
-    if is_local(context.master):
-        # Spark never merges a stream's partitions, and each has a state store of its own.
-        options["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = options.keys() - spark.conf.getAll.keys()
-    for key in unset:
-        spark.conf.set(key, options[key])
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. What a lost executor held is computed again."""
     try:
-        yield
+        yield rows.persist()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def hit_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The hits in the Parquet files that arrive in a folder, oldest file first."""
-    files.make_folder(spark, inbox)
-    return spark.readStream.schema(schemas.HITS).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(inbox)
+        rows.unpersist()
 
 
 class StreamJob(ABC):
-    """Queries over the stream of hits that keep their tables and their progress in one folder.
+    """A query over the stream of hits that keeps its tables and its progress in one folder.
 
     A job that is started again on the same folder carries on where it stopped.
     """
@@ -70,58 +59,41 @@ class StreamJob(ABC):
         self.site = site
 
     @abstractmethod
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, ready to start."""
+    def process(self, hits: DataFrame, batch: int) -> None:
+        """Bring the job's tables up to date with one batch. After a failure it is called with that batch again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, hits: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start all queries with a trigger such as `processingTime="1 minute"`."""
-        writers = self.writers(hits)
-        with _stream_options(self.spark):
-            return [
-                writer.option("checkpointLocation", self.progress_folder(name)).trigger(**trigger).start()
-                for name, writer in writers.items()
-            ]
+    def start(self, hits: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start the job with a trigger such as `processingTime="5 minutes"`."""
+        writer = hits.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, hits: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        queries = self.start(hits, availableNow=True)
+        query = self.start(hits, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-    def progress_folder(self, name: str) -> str:
-        """Where a query keeps its offsets and state."""
-        return f"{self.folder}/progress/{name}"
-
-    def table(self, name: str, schema: StructType, day: str = "event_date") -> PartitionedTable:
-        """One of the job's tables, divided by the column `day`."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, day)
-
-
-def appending(rows: DataFrame, table: PartitionedTable) -> DataStreamWriter:
-    """Append a stream to a table. Readers see each batch exactly once, through the file sink's log."""
-    writer = rows.select(*table.schema.names).writeStream
-    return writer.format("parquet").option("path", table.path).partitionBy(table.column)
-
-
-def upserting(totals: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation.
-
-    Each batch delivers the new totals of the groups it changed, not their increments, so a replayed batch is harmless.
-    """
-
-    def merge(changes: DataFrame, _batch_id: int) -> None:
-        changes.persist()
-        try:
-            table.upsert(changes, keys)
-        finally:
-            changes.unpersist()
-
-    return totals.writeStream.outputMode("update").foreachBatch(merge)
+            query.stop()
+
+    def table(self, name: str, columns: StructType, divided_by: str = "day") -> PartitionedTable:
+        """One of the job's stamped tables."""
+        return stamped_table(self.spark, f"{self.folder}/{name}", columns, divided_by)
+
+    @contextmanager
+    def unseen(self, hits: DataFrame, batch: int, *columns: Column | str) -> Iterator[DataFrame]:
+        """`event_id` and the given columns, once for each hit of a batch that no earlier batch had.
+
+        Copies share their `received_ts`, so only the stored ids from the batch's own span of arrival times are read.
+        """
+        seen = Log(self.table("seen_hits", schema(event_id=LONG, second=LONG, received_date=DATE), "received_date"))
+        second = time_slot(F.col("received_ts"), timedelta(seconds=1)).alias("second")
+        arrived = hits.select("event_id", second, F.to_date("received_ts").alias("received_date"), *columns)
+        days, first, last = arrived.agg(F.collect_set("received_date"), F.min("second"), F.max("second")).first()
+        earlier = seen.before(batch, days).where(F.col("second").between(first, last)).select("event_id")
+        with held(arrived.distinct().join(earlier, "event_id", "left_anti")) as new_hits:
+            yield new_hits
+            seen.add(new_hits, batch)

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import time
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.streaming.job import StreamJob, hit_stream
+from pagetide.sources import files
+from pagetide.streaming.job import MAX_BYTES_PER_BATCH, StreamJob, hit_stream
 
 
-def deliveries(hits: DataFrame, count: int) -> list[DataFrame]:
-    """All hits, cut by `received_ts` into `count` consecutive parts of about equal size."""
-    arrival = F.col("received_ts")
-    fractions = [part / count for part in range(count)]
-    starts = hits.agg(F.percentile_approx(arrival, fractions, 100).cast("array<string>")).first()[0] or []
-    reached = [F.lit(True), *(arrival >= F.lit(start).cast("timestamp_ntz") for start in starts[1:]), F.lit(False)]
-    return [hits.where(begun & ~ended) for begun, ended in pairwise(reached)]
+def replay(
+    job: StreamJob, hits: DataFrame, deliveries: int = 3, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """Deliver `hits` to the job's inbox in order of `received_ts`, and return the job's result.
 
-
-def replay(job: StreamJob, hits: DataFrame, batches: int = 3) -> DataFrame:
-    """Deliver `hits` to the job's inbox in several batches, and return the job's result.
-
-    The job is stopped after every delivery and restarted from its saved progress for the next.
+    The job is stopped after every delivery and restarted from its saved progress for the next. Spark takes files by
+    their time of modification, so each gets its own, and the order holds wherever a delivery is cut into batches.
     """
-    inbox = f"{job.folder}/inbox"
-    stream = hit_stream(job.spark, inbox)
-    for delivery in deliveries(hits, batches):
-        delivery.write.parquet(inbox, "append")
+    inbox, outbox = f"{job.folder}/inbox", f"{job.folder}/outbox-{uuid4().hex}"
+    names = _write_in_order(hits, outbox, max(deliveries, len(hits.inputFiles())))
+    stream, began = hit_stream(job.spark, inbox, max_bytes_per_batch), int(time.time()) - len(names)
+    for delivery in range(deliveries):
+        for number in range(len(names) * delivery // deliveries, len(names) * (delivery + 1) // deliveries):
+            files.publish(job.spark, f"{outbox}/{names[number]}", f"{inbox}/{names[number]}", began + number)
         job.catch_up(stream)
     return job.result()
+
+
+def _write_in_order(hits: DataFrame, folder: str, count: int) -> list[str]:
+    """Write consecutive ranges of `received_ts` as files, and list them in order. One instant may fill several."""
+    ranged = hits.withColumn("origin", F.spark_partition_id()).repartitionByRange(count, "received_ts", "origin")
+    ranged.drop("origin").write.parquet(folder)
+    written = (name for name in files.names_in(hits.sparkSession, folder) if name.endswith(".parquet"))
+    return sorted(written, key=lambda name: (len(name), name))

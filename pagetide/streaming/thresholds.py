@@ -2,116 +2,123 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from abc import abstractmethod
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from pagetide.functions.attribution import REFERRAL
 from pagetide.functions.events import is_dated, is_view
-from pagetide.functions.times import from_instant, to_instant
+from pagetide.functions.times import EPOCH
 from pagetide.functions.titles import stripped_title
 from pagetide.functions.urls import page_url
 from pagetide.operators.joins import Lookup
+from pagetide.operators.ordering import top_per_group
 from pagetide.operators.pages import is_site_page
-from pagetide.operators.reports import PAGE_DAY
 from pagetide.settings import Site
-from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIMESTAMP, schema
-from pagetide.streaming.job import StreamJob, appending
+from pagetide.sources.partitioned import days_of
+from pagetide.sources.schemas import BOOLEAN, DATE, TEXT, TIMESTAMP, schema
+from pagetide.streaming.job import StreamJob, held
+from pagetide.streaming.state import Log
 
 
-def reaching_threshold(hits: DataFrame, keys: Sequence[str], member: str, threshold: int) -> DataFrame:
-    """One row per group of non-null `keys`, with `reached_ts`: when its `threshold`-th distinct `member` arrived.
+class ThresholdJob(StreamJob):
+    """Announces each group once, with the `reached_ts` at which its `threshold`-th distinct member arrived.
 
-    A group's state is its members so far, which are fewer than `threshold`, and then only the fact that it is done.
-    Every chunk of input is first cut down to each group's earliest members, so a hot group is shuffled in small part.
+    Members are stored only until their group is announced, and a batch is cut down to each group's earliest members
+    before these meet in one task. An announcement stands, even if a file with earlier members is delivered after it.
     """
 
-    def earliest_per_group(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            first_arrivals = chunk.sort_values("arrival").drop_duplicates(["group", "member"])
-            yield first_arrivals.groupby("group", sort=False).head(threshold)
-
-    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        done, members, arrivals = state.get if state.exists else (False, [], [])
-        seen = dict(zip(members, arrivals))
-        for chunk in chunks:
-            if not done:
-                for name, arrival in zip(chunk["member"].tolist(), chunk["arrival"].tolist()):
-                    seen[name] = min(arrival, seen.get(name, arrival))
-                seen = dict(sorted(seen.items(), key=lambda entry: entry[1])[:threshold])
-        if len(seen) == threshold:
-            state.update((True, [], []))
-            yield pd.DataFrame({"group": key, "arrival": [max(seen.values())]})
-        elif not done:
-            state.update((False, list(seen), list(seen.values())))
-
-    # The keys travel as one text, because Python's cost per group grows with the number of columns.
-    rows = hits.dropna(subset=[*keys, member]).select(
-        F.to_json(F.struct(*keys)).alias("group"),
-        F.col(member).cast("string").alias("member"),
-        F.unix_micros(to_instant(F.col("received_ts"))).alias("arrival"),
-    )
-    reached = rows.mapInPandas(earliest_per_group, rows.schema).groupBy("group").applyInPandasWithState(
-        track,
-        outputStructType=schema(group=TEXT, arrival=LONG),
-        stateStructType="done boolean, members array<string>, arrivals array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    unpacked = reached.withColumn("group", F.from_json("group", hits.select(*keys).schema))
-    return unpacked.select("group.*", from_instant(F.timestamp_micros("arrival")).alias("reached_ts"))
-
-
-class MediaAlerts(StreamJob):
+    # The columns that name a group, among them the `event_date` that it is counted for.
+    GROUP: StructType
+    # What `described` adds to an announcement.
+    DETAILS: StructType
+    threshold: int
+
+    @abstractmethod
+    def members(self, hits: DataFrame) -> DataFrame:
+        """The hits that count, with the columns of `GROUP`, a textual `member`, and `received_ts`."""
+
+    @abstractmethod
+    def described(self, reached: DataFrame) -> DataFrame:
+        """Groups with their `DETAILS`."""
+
+    @property
+    def _waiting(self) -> Log:
+        columns = StructType([*self.GROUP, *schema(member=TEXT, received_ts=TIMESTAMP)])
+        return Log(self.table("members", columns, "event_date"))
+
+    @property
+    def _announced(self) -> Log:
+        columns = StructType([*self.GROUP, *schema(reached_ts=TIMESTAMP), *self.DETAILS])
+        return Log(self.table("announced", columns, "event_date"))
+
+    def process(self, hits: DataFrame, batch: int) -> None:
+        keys = self.GROUP.names
+        arrived = self.members(hits).dropna(subset=[*keys, "member"])
+        days = days_of(arrived)
+        unannounced = self._earliest(arrived).join(self._announced.before(batch, days), keys, "left_anti")
+        with held(unannounced.drop("position")) as new:
+            old = self._waiting.before(batch, days).join(new.select(*keys), keys, "left_semi")
+            reached = self._earliest(old.unionByName(new)).where(F.col("position") == self.threshold)
+            self._announced.add(self.described(reached.withColumnRenamed("received_ts", "reached_ts")), batch)
+            self._waiting.add(new, batch)
+
+    def _earliest(self, members: DataFrame) -> DataFrame:
+        arrivals = members.groupBy(*self.GROUP.names, "member").agg(F.min("received_ts").alias("received_ts"))
+        return top_per_group(arrivals, self.GROUP.names, ["received_ts", "member"], self.threshold)
+
+
+class MediaAlerts(ThresholdJob):
     """Raises one alert when a listed source has sent a page the site's minimum of referral sessions on one day."""
 
+    GROUP = schema(page_title=TEXT, event_date=DATE, source=TEXT)
+    DETAILS = schema(media=TEXT)
+
     def __init__(self, spark: SparkSession, folder: str, site: Site, outlets: DataFrame):
         super().__init__(spark, folder, site)
+        self.threshold = site.min_referral_sessions
         names = outlets.groupBy(F.col("session_source").alias("source")).agg(F.min("media").alias("media"))
         self._names = Lookup.of(names)
 
-    @property
-    def _alerts(self) -> PartitionedTable:
-        columns = schema(page_title=TEXT, event_date=DATE, source=TEXT, media=TEXT, alert_ts=TIMESTAMP)
-        return self.table("alerts", columns)
-
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
+    def members(self, hits: DataFrame) -> DataFrame:
         referred = hits.where(F.col("session_medium") == REFERRAL).withColumns(
-            {"page_title": stripped_title(self.site), "source": F.col("session_source")}
+            {"page_title": stripped_title(self.site), "source": F.col("session_source"), "member": F.col("session_id")}
         )
-        listed = self._names.restrict(referred, "source")
-        reached = reaching_threshold(listed, [*PAGE_DAY, "source"], "session_id", self.site.min_referral_sessions)
-        alerts = self._names.attach(reached, "source").withColumnRenamed("reached_ts", "alert_ts")
-        return {"alerts": appending(alerts, self._alerts)}
+        return self._names.restrict(referred, "source")
+
+    def described(self, reached: DataFrame) -> DataFrame:
+        return self._names.attach(reached, "source")
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._announced.read().select(*self.GROUP.names, "media", F.col("reached_ts").alias("alert_ts"))
 
 
-class PageDiscovery(StreamJob):
+class PageDiscovery(ThresholdJob):
     """Announces each title and URL that reaches the site's view threshold, and whether the dimension lacks the page."""
 
+    GROUP = schema(raw_title=TEXT, page_url=TEXT, event_date=DATE)
+    DETAILS = schema(is_new=BOOLEAN)
+
     def __init__(self, spark: SparkSession, folder: str, site: Site, dimension: DataFrame):
         super().__init__(spark, folder, site)
+        self.threshold = site.min_page_views
         self._known = Lookup.of(dimension.select("page_title").distinct())
 
-    @property
-    def _announcements(self) -> PartitionedTable:
-        columns = schema(raw_title=TEXT, page_url=TEXT, reached_ts=TIMESTAMP, is_new=BOOLEAN, day=DATE)
-        return self.table("pages", columns, "day")
-
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
-        views = hits.where(is_view() & is_dated() & is_site_page(self.site))
-        pairs = views.withColumns({"raw_title": F.col("page_title"), "page_url": page_url()})
-        reached = reaching_threshold(pairs, ["raw_title", "page_url"], "event_id", self.site.min_page_views)
+    def members(self, hits: DataFrame) -> DataFrame:
+        """Views count from the start of the stream, so all are counted for one and the same date."""
+        return hits.where(is_view() & is_dated() & is_site_page(self.site)).select(
+            F.col("page_title").alias("raw_title"),
+            page_url(),
+            F.lit(EPOCH).alias("event_date"),
+            F.col("event_id").cast("string").alias("member"),
+            "received_ts",
+        )
+
+    def described(self, reached: DataFrame) -> DataFrame:
         checked = self._known.flag(reached.select("*", stripped_title(self.site, "raw_title")), "page_title", "known")
-        announced = checked.withColumns({"is_new": ~F.col("known"), "day": F.to_date("reached_ts")})
-        return {"pages": appending(announced, self._announcements)}
+        return checked.withColumn("is_new", ~F.col("known"))
 
     def result(self) -> DataFrame:
-        return self._announcements.read().drop("day")
+        return self._announced.read().drop("event_date")

@@ -2,84 +2,88 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pagetide.functions.attribution import corrected_channel
 from pagetide.functions.events import is_view
-from pagetide.functions.times import from_instant
+from pagetide.functions.times import interval, slot_start
 from pagetide.functions.titles import is_content_page, stripped_title
 from pagetide.operators import metrics
 from pagetide.operators.joins import stack
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.reports import PAGE_DAY
-from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.schemas import DATE, DOUBLE, HITS, LONG, TEXT, TIMESTAMP, schema
-from pagetide.streaming.arrivals import is_too_late, timely_hits, unique_hits
-from pagetide.streaming.job import StreamJob, appending, upserting
+from pagetide.streaming.job import StreamJob, held, is_too_late
+from pagetide.streaming.state import Log, Totals
 
 
 class PageMetrics(StreamJob):
     """Keeps each page's daily views, exact users and engagement current.
 
-    A hit may be any number of days late, so the users seen on each page and day are remembered for good.
+    A hit may be any number of days late, so the users seen on each page and day are remembered for good. Each day is
+    stored in `BUCKETS` parts by title, and a few late hits rewrite only their own.
     """
 
+    BUCKETS = 8
+
+    @property
+    def _daily(self) -> Totals:
+        sums = schema(page_views=LONG, total_users=LONG, engagement_seconds=LONG)
+        columns = [*schema(page_title=TEXT, event_date=DATE), *sums, *schema(engagement_duration=DOUBLE, bucket=LONG)]
+        table = self.table("page_metrics", StructType(columns), "bucket")
+        return Totals(table, PAGE_DAY, sums.names, [metrics.engagement_duration()])
+
     @property
-    def _daily(self) -> PartitionedTable:
-        columns = schema(
-            page_title=TEXT, event_date=DATE, page_views=LONG, total_users=LONG, engagement_duration=DOUBLE
-        )
-        return self.table("page_metrics", columns)
-
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
-        titled = hits.dropna(subset=PAGE_DAY).withColumn("page_title", stripped_title(self.site))
-        new_hits = unique_hits(titled, *PAGE_DAY, "event_name", "engagement_seconds")
-        new_users = titled.select(*PAGE_DAY, "user_id").dropna().dropDuplicates()
-        totals = stack([new_hits, new_users]).groupBy(*PAGE_DAY).agg(
-            metrics.page_views().aggregate(),
-            F.count("user_id").alias("total_users"),
-            metrics.engagement_seconds().aggregate(),
-        )
-        return {"page_metrics": upserting(totals.select("*", metrics.engagement_duration()), self._daily, PAGE_DAY)}
+    def _users(self) -> Log:
+        return Log(self.table("page_users", schema(page_title=TEXT, event_date=DATE, user_id=LONG), "event_date"))
+
+    def process(self, hits: DataFrame, batch: int) -> None:
+        columns = [stripped_title(self.site), "event_date", "user_id", "event_name", "engagement_seconds"]
+        with self.unseen(hits.dropna(subset=PAGE_DAY), batch, *columns) as new_hits:
+            visitors = new_hits.select(*PAGE_DAY, "user_id").dropna().distinct()
+            known = self._users.before(batch, self._users.table.partitions_of(new_hits))
+            with held(visitors.join(known, visitors.columns, "left_anti")) as new_users:
+                amounts = {metric.name: metric.value for metric in (metrics.page_views(), metrics.engagement_seconds())}
+                both = stack([new_hits.withColumns(amounts), new_users.withColumn("total_users", F.lit(1))])
+                bucket = F.unix_date("event_date") * self.BUCKETS + F.pmod(F.xxhash64("page_title"), self.BUCKETS)
+                self._daily.add(both.withColumn("bucket", bucket), batch)
+                self._users.add(new_users, batch)
 
     def result(self) -> DataFrame:
-        return self._daily.read()
+        return self._daily.read().drop("engagement_seconds")
 
 
 class ChannelTraffic(StreamJob):
     """Keeps hourly hits, views and conversions per corrected channel, and sets aside the hits that come too late."""
 
     @property
-    def _hourly(self) -> PartitionedTable:
-        columns = schema(
-            hour_start=TIMESTAMP, channel=TEXT, hit_count=LONG, page_views=LONG, conversions=LONG, day=DATE
-        )
-        return self.table("hourly", columns, "day")
+    def _hourly(self) -> Totals:
+        keys = schema(hour_start=TIMESTAMP, channel=TEXT)
+        sums = schema(hit_count=LONG, page_views=LONG, conversions=LONG)
+        return Totals(self.table("hourly", StructType([*keys, *sums, *schema(day=DATE)])), keys.names, sums.names)
 
     @property
-    def _too_late(self) -> PartitionedTable:
-        return self.table("too_late", StructType([*HITS, *schema(received_date=DATE)]), "received_date")
+    def _too_late(self) -> Log:
+        return Log(self.table("too_late", StructType([*HITS, *schema(received_date=DATE)]), "received_date"))
 
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
+    def process(self, hits: DataFrame, batch: int) -> None:
         measured = [metrics.count("hit_count"), metrics.page_views(), metrics.conversions(self.site)]
-        hourly = (
-            timely_hits(hits, F.lit(True), "event_name", corrected_channel())
-            .groupBy(F.window("event_time", "1 hour"), "channel")
-            .agg(*(metric.aggregate() for metric in measured))
-            .withColumn("hour_start", from_instant(F.col("window.start")))
-            .withColumn("day", F.to_date("hour_start"))
-        )
-        late = unique_hits(hits.where(is_too_late()), *hits.drop("event_id").columns)
-        return {
-            "hourly": upserting(hourly, self._hourly, ["hour_start", "channel"]),
-            "too_late": appending(late.withColumn("received_date", F.to_date("received_ts")), self._too_late),
-        }
+        with self.unseen(hits, batch, *hits.drop("event_id").columns) as new_hits:
+            amounts = new_hits.where(~is_too_late()).select(
+                F.to_date("event_ts").alias("day"),
+                slot_start(F.col("event_ts"), timedelta(hours=1)).alias("hour_start"),
+                corrected_channel(self.site),
+                *(metric.value.alias(metric.name) for metric in measured),
+            )
+            self._hourly.add(amounts, batch)
+            self._too_late.add(new_hits.where(is_too_late()), batch)
 
     def result(self) -> DataFrame:
-        return self._hourly.read().drop("day")
+        return self._hourly.read()
 
     def set_aside(self) -> DataFrame:
         """The hits that came too late to be counted."""
@@ -89,22 +93,22 @@ class ChannelTraffic(StreamJob):
 class TrendingPages(StreamJob):
     """Keeps each page's views in 24-hour windows that start every six hours."""
 
+    WINDOW, STEP = timedelta(hours=24), timedelta(hours=6)
     LIST_LENGTH = 5
 
     @property
-    def _counts(self) -> PartitionedTable:
+    def _counts(self) -> Totals:
         columns = schema(window_start=TIMESTAMP, page_title=TEXT, page_views=LONG, day=DATE)
-        return self.table("window_views", columns, "day")
-
-    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
-        counts = (
-            timely_hits(hits, is_view() & is_content_page(self.site), stripped_title(self.site))
-            .groupBy(F.window("event_time", "24 hours", "6 hours"), "page_title")
-            .agg(F.count("*").alias("page_views"))
-            .withColumn("window_start", from_instant(F.col("window.start")))
-            .withColumn("day", F.to_date("window_start"))
-        )
-        return {"window_views": upserting(counts, self._counts, ["window_start", "page_title"])}
+        return Totals(self.table("window_views", columns), ["window_start", "page_title"], ["page_views"])
+
+    def process(self, hits: DataFrame, batch: int) -> None:
+        views = hits.where(is_view() & is_content_page(self.site) & ~is_too_late())
+        step = slot_start(F.col("event_ts"), self.STEP).alias("step")
+        starts = (F.col("step") - interval(back * self.STEP) for back in range(self.WINDOW // self.STEP))
+        with self.unseen(views, batch, stripped_title(self.site), step) as new_views:
+            by_step = new_views.groupBy("page_title", "step").agg(F.count("*").alias("page_views"))
+            by_window = by_step.withColumn("window_start", F.explode(F.array(*starts)))
+            self._counts.add(by_window.withColumn("day", F.to_date("window_start")), batch)
 
     def result(self) -> DataFrame:
         """The most viewed pages of every window, unfinished windows included."""

@@ -1,6 +1,6 @@
 """Titles, URLs, times and settings."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -42,10 +42,10 @@ def test_seconds_are_rounded_half_to_even_without_carry(spark):
     assert evaluate(spark, times.minutes_and_seconds, expected, "double") == expected
 
 
-def test_instants_keep_times_that_the_session_zone_skips(spark):
+def test_slots_keep_times_that_the_session_zone_skips(spark):
     moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999999)]
-    returned = evaluate(spark, lambda value: times.from_instant(times.to_instant(value)), moments, "timestamp_ntz")
-    assert returned == dict(zip(moments, moments))
+    returned = evaluate(spark, lambda value: times.slot_start(value, timedelta(hours=1)), moments, "timestamp_ntz")
+    assert returned == dict(zip(moments, [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]))
 
 
 def test_a_date_range_includes_both_ends():

@@ -1,20 +1,35 @@
-"""Streaming jobs across batch boundaries, restarts and replayed batches."""
+"""Streaming jobs across batch boundaries, restarts, replayed batches and files that come out of order."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.plans import sql
+from pagetide.sources import scratch
+from pagetide.sources.dataset import Dataset
 from pagetide.streaming.behaviour import UserVisits, ViewToGoal
 from pagetide.streaming.corrected_hits import CorrectedHits
-from pagetide.streaming.job import STREAM_OPTIONS, hit_stream
+from pagetide.streaming.job import hit_stream
+from pagetide.streaming.replay import replay
 from pagetide.streaming.thresholds import MediaAlerts, PageDiscovery
-from pagetide.streaming.totals import ChannelTraffic, PageMetrics
-from tests.support import MONDAY_NOON, hit, rows_of, table
+from pagetide.streaming.totals import ChannelTraffic, PageMetrics, TrendingPages
+from tests.awkward_tables import write_awkward_tables
+from tests.support import MONDAY_NOON, assert_same_table, hit, rows_of, sql_result, table
 
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
+JOBS = {
+    "stream_corrected_hits": (CorrectedHits, []),
+    "stream_page_metrics": (PageMetrics, []),
+    "stream_channel_traffic": (ChannelTraffic, []),
+    "stream_trending_pages": (TrendingPages, []),
+    "stream_view_to_goal": (ViewToGoal, []),
+    "stream_user_visits": (UserVisits, []),
+    "stream_media_alerts": (MediaAlerts, ["referral_sites"]),
+    "stream_page_discovery": (PageDiscovery, ["dim_pages"]),
+}
 
 
 @pytest.fixture
@@ -22,6 +37,11 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return Dataset(spark, write_awkward_tables(tmp_path_factory.mktemp("streams")))
+
+
 def deliver(job, *hits):
     """Put hits in the job's inbox, run it until it has caught up, and return its result."""
     inbox = f"{job.folder}/inbox"
@@ -30,6 +50,23 @@ def deliver(job, *hits):
     return job.result()
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_unordered_files_in_tiny_batches_with_one_replayed_give_the_stated_result(spark, awkward, folder, name):
+    job_type, side_tables = JOBS[name]
+    job, batches = job_type(spark, folder, awkward.site, *map(awkward.table, side_tables)), []
+
+    def process_second_batch_twice(hits, batch):
+        for _ in range(2 if batch == 1 else 1):
+            job_type.process(job, hits, batch)
+            batches.append(batch)
+
+    job.process = process_second_batch_twice
+    result = replay(job, scratch.save(awkward.hits.repartition(4)), deliveries=1, max_bytes_per_batch=1)
+    expected = sql_result(sql.statement(name), awkward.folder)
+    assert batches == [0, 1, 1, 2, 3]
+    assert_same_table(result.select(*expected.column_names).toArrow(), expected)
+
+
 def test_a_copy_in_a_later_batch_is_not_stored_again(spark, site, folder):
     job, dated, undated = CorrectedHits(spark, folder, site), hit(session_source="t.co"), hit(event_date=None)
     very_late = hit(-400 * DAY, delay=401 * DAY)
@@ -41,23 +78,41 @@ def test_a_copy_in_a_later_batch_is_not_stored_again(spark, site, folder):
         (very_late["event_id"], "Direct", False),
     ]
     assert (Path(folder) / "store" / "event_date=2024-02-05").is_dir()
-    assert not STREAM_OPTIONS.keys() & spark.conf.getAll.keys()
+
+
+def test_a_file_that_turns_up_a_month_late_still_counts(spark, site, folder):
+    job, first, inbox = ChannelTraffic(spark, folder, site), hit(), Path(folder) / "inbox"
+    deliver(job, first, hit(30 * DAY))
+    known = set(inbox.glob("*.parquet"))
+    table(spark, "hits", [first, hit()]).coalesce(1).write.parquet(str(inbox), "append")
+    for straggler in set(inbox.glob("*.parquet")) - known:
+        os.utime(straggler, (0, straggler.stat().st_mtime - (30 * DAY).total_seconds()))
+    job.catch_up(hit_stream(spark, str(inbox)))
+    assert rows_of(job.result(), "hour_start", "hit_count") == [(MONDAY_NOON, 2), (MONDAY_NOON + 30 * DAY, 1)]
 
 
 def test_a_batch_that_fails_after_its_write_is_replayed_harmlessly(spark, site, folder, monkeypatch):
-    job, first, upsert = PageMetrics(spark, folder, site), hit(), PartitionedTable.upsert
+    job, first, process = PageMetrics(spark, folder, site), hit(), PageMetrics.process
 
-    def upsert_and_fail(*arguments):
-        upsert(*arguments)
+    def process_and_fail(*arguments):
+        process(*arguments)
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-        patch.setattr(PartitionedTable, "upsert", upsert_and_fail)
+        patch.setattr(PageMetrics, "process", process_and_fail)
         deliver(job, first, hit(page_title="Calm", user_id=None))
     metrics = deliver(job, first, hit(delay=9 * DAY)).drop("event_date")
     assert rows_of(metrics) == [("Calm", 1, 0, None), ("Home", 2, 1, 20)]
 
 
+def test_a_late_hit_rewrites_one_part_of_its_day(spark, site, folder):
+    job, stored = PageMetrics(spark, folder, site), Path(folder) / "page_metrics"
+    deliver(job, *(hit(page_title=f"Page {number}") for number in range(100)))
+    before = set(stored.rglob("*.parquet"))
+    deliver(job, hit(delay=9 * DAY))
+    assert (len(before), len(before - set(stored.rglob("*.parquet")))) == (PageMetrics.BUCKETS, 1)
+
+
 def test_a_clock_that_runs_ahead_gets_nobody_dropped(spark, site, folder):
     job, too_late = ChannelTraffic(spark, folder, site), hit(delay=DAY + timedelta(microseconds=1))
     deliver(job, hit(), hit(365 * DAY, delay=-365 * DAY))
@@ -67,6 +122,17 @@ def test_a_clock_that_runs_ahead_gets_nobody_dropped(spark, site, folder):
     assert rows_of(job.set_aside(), "event_id") == [(too_late["event_id"],)]
 
 
+def test_a_window_holds_its_start_but_not_its_end_and_ties_go_to_the_smallest_title(spark, site, folder):
+    ignored = [hit(page_title=title) for title in (None, "(not set)", "Page not found")] + [hit(delay=2 * DAY)]
+    views = [hit(page_title=title) for title in "ZZEDCBA"] + [hit(-timedelta(microseconds=1), page_title="Y")]
+    charts = {-24: "Y", -18: "ZABCD", -12: "ZABCD", -6: "ZABCD", 0: "ZABCD"}
+    assert rows_of(deliver(TrendingPages(spark, folder, site), *ignored, *views, *views)) == [
+        (MONDAY_NOON + hours * HOUR, position, title, 2 if title == "Z" else 1)
+        for hours, titles in charts.items()
+        for position, title in enumerate(titles, 1)
+    ]
+
+
 def test_an_alert_is_raised_once_in_the_batch_that_completes_it(spark, site, folder):
     def referral(session, minutes):
         return hit(delay=minutes * MINUTE, session_id=session, session_source="a.test", session_medium="referral")
@@ -95,11 +161,12 @@ def test_a_view_that_arrives_after_its_goal_is_linked(spark, site, folder):
 
 def test_a_late_hit_joins_two_open_visits(spark, site, folder):
     job = UserVisits(spark, folder, site)
+    assert deliver(job, hit(user_id=None)).isEmpty()
     assert rows_of(deliver(job, hit(), hit(HOUR)), "hit_count") == [(1,), (1,)]
-    deliver(job, hit(30 * MINUTE, delay=DAY), hit(9 * DAY))
-    visits = deliver(job, hit(9 * DAY + MINUTE))
+    deliver(job, hit(9 * DAY))
+    visits = deliver(job, hit(30 * MINUTE, delay=DAY), hit(9 * DAY + MINUTE))
     assert rows_of(visits, "started_ts", "ended_ts", "hit_count", "engagement_seconds") == [
         (MONDAY_NOON, MONDAY_NOON + HOUR, 3, 30),
         (MONDAY_NOON + 9 * DAY, MONDAY_NOON + 9 * DAY + MINUTE, 2, 20),
     ]
-    assert spark.read.parquet(f"{folder}/open_visits").count() == 1
+    assert spark.read.parquet(f"{folder}/visits").count() == 2
