@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from pagetide.jobs import campaigns, exported_reports, landing, load, maintenance
+from pagetide.jobs import campaigns, exported_reports, landing, load, maintenance, title_history
 from pagetide.plans import named_queries
 from pagetide.session import build_session
 from pagetide.settings import SETTINGS_KEY
@@ -45,7 +45,7 @@ OPTIONS = {
     "--export": {"help": "also export the loaded facts to this folder"},
     "--output": {"required": True, "help": "folder to write to"},
     "--inbox": {"required": True, "help": "folder in which Parquet files of hits arrive"},
-    "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
     "--save": {"help": "write the result to this new Parquet folder (default: show its first rows)"},
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a name that 'list' shows"},
@@ -85,6 +85,17 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     load.backfill(_inputs(spark, args), _warehouse(spark, args), args.start, args.end)
 
 
+def _fill_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Load the days that were never loaded from archived hits."""
+    load.fill_gaps(Dataset(spark, args.data).archive, _warehouse(spark, args))
+
+
+def _titles(spark: SparkSession, args: Namespace) -> None:
+    """Merge whole days of hits into the history of each URL's title."""
+    data = Dataset(spark, args.data)
+    title_history.TitleHistory(spark, args.output, data.site).merge(data.hits)
+
+
 def _campaigns(spark: SparkSession, args: Namespace) -> None:
     """Write the traffic reports for the pages of each campaign."""
     listed_pages = Dataset(spark, args.data).table("campaign_pages")
@@ -137,8 +148,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job = job_type(spark, args.output, data.site, *map(data.table, side_tables))
     hits = hit_stream(spark, args.inbox)
     if args.every:
-        job.start(hits, processingTime=args.every)
-        hits.sparkSession.streams.awaitAnyTermination()
+        job.start(hits, processingTime=args.every).awaitTermination()
     else:
         job.catch_up(hits)
 
@@ -156,6 +166,8 @@ _HIT_INPUTS = ["--data", "--landed", "--outlet-sheet"]
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]] = {
     "load": (_load, [*_HIT_INPUTS, "--warehouse", "--run-date", "--export"]),
     "backfill": (_backfill, [*_HIT_INPUTS, "--warehouse", "--start", "--end"]),
+    "fill-gaps": (_fill_gaps, ["--data", "--warehouse"]),
+    "titles": (_titles, ["--data", "--output"]),
     "campaigns": (_campaigns, [*_HIT_INPUTS, "--output"]),
     "land": (_land, ["--data", "--output"]),
     "adopt": (_adopt, ["--data", "--warehouse"]),
@@ -195,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, _ = COMMANDS[args.command]
     try:
         run(spark, args)
-    except load.MissingStartError as error:
+    except (load.MissingStartError, load.SkippedDaysError) as error:
         raise SystemExit(str(error)) from error
     finally:
         scratch.release(spark)

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagetide.jobs.title_history import TitleHistory
 from pagetide.operators import co_reading, content, site_graph
+from pagetide.sources import scratch
 from pagetide.sources.dataset import Dataset
 
+HISTORY_MERGED_FROM = date(2024, 2, 19)
+
 
 def engaged_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and rate of engaged views by page and day."""
@@ -74,6 +81,15 @@ def page_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_graph.page_identity_groups(data.hits, data.site)
 
 
+def page_title_history(spark: SparkSession, data_dir: str, merge_from: date = HISTORY_MERGED_FROM) -> DataFrame:
+    """Store each URL's titles up to a day, merge the later days in, and return the dated versions."""
+    data = Dataset(spark, data_dir)
+    history = TitleHistory(spark, scratch.new_path(spark, "titles"), data.site)
+    history.merge(data.hits.where(F.col("event_date") < merge_from))
+    history.merge(data.hits.where(F.col("event_date") >= merge_from))
+    return history.read()
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each stored URL's redirects end, loops and dead ends included."""
     return site_graph.resolve_redirects(Dataset(spark, data_dir).snapshots)

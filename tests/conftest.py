@@ -10,6 +10,7 @@ import pytest
 from pagetide.operators import joins
 from pagetide.session import build_session
 from pagetide.settings import configured_sites
+from tests.support import table
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,12 @@ def site(spark):
     return configured_sites(spark)[0]
 
 
+@pytest.fixture
+def twice(spark):
+    """Makes a table in which every hit was delivered twice."""
+    return lambda *hits: table(spark, "hits", hits * 2)
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
