@@ -1,4 +1,4 @@
-"""A page as a table of nodes: its block elements, with the runs of visible text as leaves."""
+"""A page as a table of nodes: its body and block elements, with the runs of visible text as leaves."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ _KINDS = {
     **dict.fromkeys("h2 h3 h4 h5 h6".split(), HEADING),
     **dict.fromkeys("dd dl dt li ol ul".split(), LIST),
     **dict.fromkeys(
-        "address article aside body center details dialog div fieldset footer form header hgroup legend main menu nav "
+        "address article aside center details dialog div fieldset footer form header hgroup legend main menu nav "
         "search section summary".split(),
         CONTAINER,
     ),
@@ -34,26 +34,40 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in tags, classes, ids and roles that speak for main text, and those that speak against it.
-CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
-CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer form gdpr header "
-    "legal login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo rail "
-    "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe tags teaser toolbar topbar trending widget".split()
+# Words in tags, classes, ids and roles that speak for main text, and those that speak against it. The stems count
+# even inside a longer word, as in `commentlist`.
+CONTENT_WORDS = ("body", "main", "post", "prose", "story", "text")
+CONTENT_STEMS = ("article", "content", "entry")
+CLUTTER_WORDS = tuple(
+    "ad adbox ads adsense adslot adunit alert aside dialog foot form legal meta nav notice pager rail search share "
+    "side tags topnav".split()
 )
+CLUTTER_STEMS = tuple(
+    "advert banner breadcrumb byline comment complementary consent contentinfo cookie copyright discussion disqus "
+    "footer gdpr header login masthead menu modal navbar navigation newsletter pagination popup promo recommend "
+    "related replies reply respond responses sharing sidebar signup social sponsor subscribe teaser toolbar topbar "
+    "trending widget".split()
+)
+_CONTENT = re.compile(f"^(?:{'|'.join(CONTENT_WORDS)})$|{'|'.join(CONTENT_STEMS)}")
+_CLUTTER = re.compile(f"^(?:{'|'.join(CLUTTER_WORDS)})$|{'|'.join(CLUTTER_STEMS)}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+def _count_hints(names: str) -> tuple[int, int]:
+    """How many words of an element's names speak for main text, and how many against."""
+    words = set(map(str.lower, _WORD.findall(names)))
+    clutter = {word for word in words if _CLUTTER.search(word)}
+    return sum(bool(_CONTENT.search(word)) for word in words - clutter), len(clutter)
+
+
 class Node(NamedTuple):
     """One row of a page's table. Nodes are in page order, and name each other by row number."""
 
     parent: int
     depth: int
     kind: int
-    # Nodes with the same tag and class have the same number here.
+    # Nodes with the same tag and class have the same number here. It is 0 where the two say nothing.
     style: int = 0
     content_words: int = 0
     clutter_words: int = 0
@@ -73,7 +87,10 @@ class _Open(NamedTuple):
 
 
 class PageReader(HTMLParser):
-    """Reads one page into `nodes`, and into `texts` by row number. Unclosed and stray tags are tolerated."""
+    """Reads one page into `nodes`, and into `texts` by row number. Unclosed and stray tags are tolerated.
+
+    A line break is white space, but an empty line ends a text.
+    """
 
     def __init__(self, html: str):
         super().__init__()
@@ -82,9 +99,11 @@ class PageReader(HTMLParser):
         self._open = [_Open("", 0, unseen=False, link=False)]
         self._open_tags: Counter[str] = Counter()
         self._block_tags = {0: ""}
-        self._styles: dict[tuple[str, str | None], int] = {}
+        self._styles: dict[tuple[str, str | None], int] = {("div", None): 0, ("td", None): 0}
+        self._hints: dict[str, tuple[int, int]] = {}
         self._run: list[str] = []
         self._link_characters = 0
+        self._line_is_blank = True
         # As in a browser, a marked section is a comment. The base class may raise on one.
         self.feed(html.replace("<![", "<!-["))
         self.close()
@@ -92,36 +111,40 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            if tag == "hr":
+            if tag == "hr" or tag == "br" and self._line_is_blank:
                 self._end_run()
             elif tag == "br":
                 self._run.append(" ")
+                self._line_is_blank = True
+            return
+        if tag in ("html", "body"):
             return
         if tag in _KINDS:
             self._end_implied(tag)
         outer, attributes = self._open[-1], dict(attrs)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        unseen = outer.unseen or tag in _UNSEEN or (bool(hidden) and tag not in ("html", "body"))
+        unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
         names = " ".join([tag, *(value for name, value in attrs if value and name in ("class", "id", "role"))])
-        words = set(map(str.lower, _WORD.findall(names)))
-        clutter, block, link = len(words & CLUTTER_WORDS), outer.block, outer.link
+        if names not in self._hints:
+            self._hints[names] = _count_hints(names)
+        (content, clutter), block, link = self._hints[names], outer.block, outer.link
 
         # A custom element is a block where its name marks it as clutter.
         if (tag in _KINDS or "-" in tag and clutter) and not unseen:
             self._end_run()
-            style = self._styles.setdefault((tag, attributes.get("class")), len(self._styles) + 1)
+            style = self._styles.setdefault((tag, attributes.get("class")), len(self._styles))
             landmark = not {tag, attributes.get("role")}.isdisjoint(("article", "main"))
             depth, kind = self.nodes[block].depth + 1, _KINDS.get(tag, CONTAINER)
-            self.nodes.append(Node(block, depth, kind, style, len(words & CONTENT_WORDS), clutter, landmark))
+            self.nodes.append(Node(block, depth, kind, style, content, clutter, landmark))
             block = len(self.nodes) - 1
             self._block_tags[block] = tag
-        elif tag != "html":
+        else:
             link = link or "href" in attributes or tag == "label" or clutter > 0
         self._open.append(_Open(tag, block, unseen, link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in ("body", "html") or not self._open_tags.get(tag):
+        if not self._open_tags.get(tag):
             return
         while True:
             if self._open[-1].block != self._open[-2].block:
@@ -135,6 +158,7 @@ class PageReader(HTMLParser):
         inside = self._open[-1]
         if not inside.unseen:
             self._run.append(data)
+            self._line_is_blank = self._line_is_blank and data.isspace()
             self._link_characters += len(data) if inside.link else 0
 
     def _end_implied(self, tag: str) -> None:

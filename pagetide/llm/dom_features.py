@@ -64,7 +64,8 @@ def node_features(forest: Forest) -> np.ndarray:
     has_title = forest.subtree_sum(nodes.kind == TITLE) > 0
     has_landmark = forest.subtree_sum(nodes.landmark) > 0
 
-    tags = [nodes.kind == TEXT, *(nodes.kind[element] == kind for kind in (CONTAINER, CELL, PARAGRAPH, TITLE, HEADING, LIST))]
+    element_kinds = (CONTAINER, CELL, PARAGRAPH, TITLE, HEADING, LIST)
+    tags = [nodes.kind == TEXT, *(nodes.kind[element] == kind for kind in element_kinds)]
     densities = [
         characters,
         _ratio(links, characters),
@@ -82,6 +83,7 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(links, characters)[box],
         _ratio(prose, prose[root])[box],
         texts[box],
+        np.bincount(forest.parent, nodes.kind == CONTAINER, len(root))[forest.parent[box]],
         has_title[box],
     ]
     clutter, content = forest.nearest(nodes.clutter_words > 0), forest.nearest(nodes.content_words > 0)
@@ -103,8 +105,10 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.column_stack([*tags, *densities, *siblings, *attributes, *places]).astype(np.float32)
 
 
-def _core(forest: Forest, box: np.ndarray, shunned: np.ndarray, in_content: np.ndarray, has_title: np.ndarray) -> np.ndarray:
-    """For each node, the container that directly holds the most promising prose of its page: a point to measure from."""
+def _core(
+    forest: Forest, box: np.ndarray, shunned: np.ndarray, in_content: np.ndarray, has_title: np.ndarray
+) -> np.ndarray:
+    """For each node, the point to measure from: the container that directly holds its page's most promising prose."""
     nodes = forest.nodes
     promise = (nodes.characters - nodes.link_characters) * np.where(shunned, 0.001, 1) * np.where(in_content, 3, 1)
     promise *= np.where(forest.nearest(nodes.landmark > 0) != forest.root, 10, 1)
@@ -124,8 +128,12 @@ def _places(forest: Forest, core: np.ndarray, box: np.ndarray, has_title: np.nda
         forest.holds(index, core),
         index < core,
         box == core,
-        (nodes.style[box] == nodes.style[core]) & (parent[box] == parent[core]),
+        parent[box] == parent[core],
+        (nodes.style[box] == nodes.style[core]) & (nodes.style[core] > 0),
+        has_title[core],
+        has_title[forest.root],
+        shared_ancestor >= forest.nearest(has_title)[core],
         nodes.depth[core] - nodes.depth[shared_ancestor],
         nodes.depth - nodes.depth[shared_ancestor],
-        *(forest.holds(scope, index) & (nodes.depth[scope] > 1) for scope in scopes),
+        *(forest.holds(scope, index) & (scope != forest.root) for scope in scopes),
     ]

@@ -6,9 +6,10 @@ semantic tags, with class names, or not at all, so that the model must also lear
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
-from pagetide.llm.dom import CLUTTER_WORDS
+from pagetide.llm.dom import CLUTTER_STEMS, CLUTTER_WORDS
 
 # For each part of a page: its semantic tags, and the class names that sites give it.
 _MARKUP = {
@@ -39,19 +40,23 @@ def example_page(number: int) -> tuple[str, str]:
 
 
 class _Layout:
+    """Draws one page. Each method gives the HTML of a part, and `main_text` gathers the article's blocks in order."""
+
     def __init__(self, random: Random):
         self.random = random
-        self.naming = random.choice(["tags", "tags", "classes", "classes", "mixed", "none"])
+        self.naming = random.choice(["tags", "tags", "classes", "classes", "mixed", "none", "none"])
+        self.has_classes = self.chance(0.6)
         self.paragraph_tag = random.choice(["p"] * 7 + ["div"])
+        self.paragraph_frame = random.choice(["{}"] * 11 + ['<div class="block">{}</div>'])
         self.main_text: list[str] = []
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
-    def several(self, make, most: int, least: int = 1) -> str:
+    def several(self, make: Callable[[], str], most: int, least: int = 1) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
 
-    def some_of(self, probability: float, *makers) -> str:
+    def some_of(self, probability: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in self.random.sample(makers, len(makers)) if self.chance(probability))
 
     def words(self, least: int, most: int, stops: float = 0.12) -> str:
@@ -64,7 +69,7 @@ class _Layout:
         naming = self.random.choice(["tags", "classes", "none"]) if self.naming == "mixed" else self.naming
         tag = self.random.choice(tags) if naming == "tags" else "div"
         if naming == "none" and not named:
-            label = f' class="c{self.random.randint(1, 60)}"' * self.chance(0.7)
+            label = f' class="c{list(_MARKUP).index(name)}"' * self.has_classes
         else:
             telling = tag not in ("div", "section", "p") and self.chance(0.7)
             label = "" if telling else f' class="{self.random.choice(classes)}"'
@@ -97,27 +102,33 @@ class _Layout:
         return self.part("related", self.caption() + self.links(10))
 
     def sidebar(self) -> str:
-        return self.part("sidebar", self.caption() + self.several(self.blurb, 2, 0) + self.some_of(0.6, self.related, self.form))
+        about = self.caption() + self.several(self.blurb, 2, 0)
+        return self.part("sidebar", about + self.some_of(0.5, self.related, self.form))
 
     def aside(self, name: str, named: bool = False) -> str:
-        return self.part(name, f"{self.words(2, 45)} {self.link() * self.chance(0.5)}", named)
+        text = f"{self.words(2, 45)} {self.link() * self.chance(0.4)}"
+        as_paragraph = self.naming in ("classes", "none") and self.chance(0.5)
+        return self.part(name, f"<p>{text}</p>" if as_paragraph else text, named)
 
     def inset(self) -> str:
         """Clutter amid the article, which only its name gives away."""
         if self.chance(0.5):
             return self.aside(self.random.choice(_NAMED_IN_ANY_CASE), named=True)
-        return f'<div class="{self.random.choice(sorted(CLUTTER_WORDS))}">{self.caption()}{self.blurb()}</div>'
+        return f'<div class="{self.random.choice(CLUTTER_WORDS + CLUTTER_STEMS)}">{self.caption()}{self.blurb()}</div>'
 
     def form(self) -> str:
         fields = f"{self.blurb(25) * self.chance(0.6)}<label>{self.words(1, 3)}</label><input><button>go</button>"
         return self.part("form", f"<form>{fields}</form>") if self.chance(0.4) else f"<form>{fields}</form>"
 
     def comment(self) -> str:
-        author = f"<div>{self.link(2) if self.chance(0.5) else self.words(1, 4, stops=0)}</div>" * self.chance(0.8)
-        return self.part("comment", author + self.several(lambda: self.blurb(120), 2) + self.link(1) * self.chance(0.4))
+        author = self.random.choice(["<div>{}</div>", "<p>{}</p>", "<b>{}</b> ", ""])
+        author = author.format(self.link(2) if self.chance(0.3) else self.words(1, 4, stops=0))
+        opinion = self.several(lambda: f"<p>{self.words(8, 160)}</p>", 2)
+        return self.part("comment", author + opinion + self.link(1) * self.chance(0.3))
 
     def comments(self, named: bool = False) -> str:
-        return self.part("comments", self.caption() + self.several(self.comment, 6) + self.some_of(0.3, self.form), named)
+        thread = self.caption() + self.several(self.comment, 6)
+        return self.part("comments", thread + self.some_of(0.3, self.form), named)
 
     def footer(self) -> str:
         return self.part("footer", self.blurb(40) + self.some_of(0.4, self.links, self.blurb))
@@ -132,7 +143,8 @@ class _Layout:
         return f"<{tag}>{inner}</{tag}>"
 
     def paragraph(self) -> str:
-        return self.block(self.paragraph_tag, 1 if self.chance(0.25) else 15, 160, stops=0.12 * self.chance(0.9))
+        least, stops = 1 if self.chance(0.25) else 15, 0.12 * self.chance(0.9)
+        return self.paragraph_frame.format(self.block(self.paragraph_tag, least, 160, stops))
 
     def row(self) -> str:
         return f"<tr>{self.several(lambda: self.block('td', 1, 6), 3, 2)}</tr>"
@@ -154,14 +166,16 @@ class _Layout:
     def section(self) -> str:
         heading = self.block("h2", 1, 8, stops=0) if self.chance(0.6) else ""
         inner = heading + self.several(self.passage, 4)
-        return f"<section>{inner}</section>" if self.naming == "tags" else f'<div class="part">{inner}</div>'
+        label = f' class="part{self.random.randint(0, 2)}"' * self.has_classes
+        return f"<section>{inner}</section>" if self.naming == "tags" else f"<div{label}>{inner}</div>"
 
     def article(self) -> str:
         title = self.block("h1" if self.chance(0.9) else "h2", 1, 10, stops=0.05) if self.chance(0.85) else ""
-        if self.chance(0.15):
+        if self.chance(0.3):
             title = self.part("heading", title + self.aside("byline", named=True) * self.chance(0.5))
         if self.chance(0.2):
-            body = self.several(self.passage, 2, 0) + self.several(lambda: self.section() + self.some_of(0.2, self.inset), 4, 2)
+            body = self.several(self.passage, 2, 0)
+            body += self.several(lambda: self.section() + self.some_of(0.2, self.inset), 4, 2)
         else:
             body = self.several(self.passage, self.random.choice([1, 4, 8, 16]))
         body = self.part("body", body) if self.chance(0.3) else body

@@ -54,11 +54,9 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, siz
 
 
 def _hashed(docs: DataFrame, size: Column | None, *carried: Column) -> DataFrame:
-    hashed = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text"))), 64 - _HASH_BITS)
     size = F.octet_length(whole_text()) if size is None else F.greatest(size, F.lit(0))
-    return docs.select(
-        "doc_id", F.shiftrightunsigned(hashed, 64 - _HASH_BITS).alias("hash"), size.cast("long").alias("bytes"), *carried
-    )
+    return docs.select("doc_id", hashed.alias("hash"), size.cast("long").alias("bytes"), *carried)
 
 
 def _prefix(column: str, depth: Column | int) -> Column:
@@ -69,7 +67,8 @@ def _placed(rows: DataFrame, max_bytes: int) -> DataFrame:
     """`rows` with the fields and the name of their shard, looked up in one directory after the other."""
     placed = rows.withColumn("found", F.lit(None))
     for directory in _directories(rows.select("hash", "bytes"), max_bytes):
-        probed = directory.entries.attach(placed.withColumn("entry", _prefix("hash", directory.depth)), "entry", how="left")
+        addressed = placed.withColumn("entry", _prefix("hash", directory.depth))
+        probed = directory.entries.attach(addressed, "entry", how="left")
         here = F.when(F.col("depth").isNotNull(), F.struct(*_SHARD_FIELDS))
         placed = probed.select(*rows.columns, F.coalesce("found", here).alias("found"))
     name = F.concat(F.lit("b"), F.lpad(F.bin("prefix"), F.col("depth"), "0"))
@@ -77,7 +76,7 @@ def _placed(rows: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _directories(rows: DataFrame, max_bytes: int) -> list[_Directory]:
-    """Deepen the directory until every bucket fits. Each further one holds only the buckets that were still too large."""
+    """Deepen the directory until every bucket fits. Each further one holds only what was still too large."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1.")
     directories, depth = [], 0
@@ -96,7 +95,7 @@ def _directories(rows: DataFrame, max_bytes: int) -> list[_Directory]:
 
 
 def _entries(rows: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """Every occupied prefix of `depth` bits with its shard: the first bucket on its path that needs no further split."""
+    """Every occupied prefix of `depth` bits with its shard: the first bucket on its path that needs no split."""
     entries = rows.groupBy(_prefix("hash", depth).alias("entry")).agg(
         F.count("*").alias("entry_rows"),
         F.sum("bytes").alias("entry_bytes"),

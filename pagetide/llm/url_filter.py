@@ -56,7 +56,8 @@ class UrlModel:
     def with_block_chance(self, urls: DataFrame) -> DataFrame:
         """Rows of `url`, `host` and `path` with their `block_chance`."""
         described, names = _with_features(urls, self.suffix_counts, F.lit(None))
-        return described.select(*urls.columns, (1 / (1 + F.exp(-self.trees.log_odds_column(names)))).alias("block_chance"))
+        chance = 1 / (1 + F.exp(-self.trees.log_odds_column(names)))
+        return described.select(*urls.columns, chance.alias("block_chance"))
 
 
 def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, trees: int = 30, depth: int = 3) -> UrlModel:
