@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 # Odd multipliers of the SplitMix64 generator, which spread every input bit over the whole word.
 _ROLL, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _HALF = np.uint64(32)
 # So many shingles are permuted at once, which keeps the work in the processor's cache for a text of any length.
-_SLAB = 256
+_SLAB = 1024
 
 
 class MinHasher:
     """Hashes shingles of `shingle_words` words under `permutations` universal hash functions.
 
-    Each function is x → a·x + b modulo 2⁶⁴ with a random odd a. That permutes the 64-bit shingle hashes, and its high
-    bits are a multiply-shift hash. Two signatures agree in a position with the Jaccard similarity of their texts.
+    Each function is x → a·x + b modulo 2³² with a random odd a: a permutation, whose high bits are a multiply-shift
+    hash. The chance that two signatures agree in a position is the Jaccard similarity of their texts.
     """
 
     def __init__(self, permutations: int = 128, shingle_words: int = 5, seed: int = 0):
         if permutations < 1 or shingle_words < 1:
             raise ValueError("MinHash needs at least one permutation and one word per shingle.")
         self.permutations, self.shingle_words = permutations, shingle_words
-        drawn = np.array([xxh3_64_intdigest(b"%d" % index, seed) for index in range(2 * permutations)], np.uint64)
-        self._factors, self._offsets = drawn[0::2, None] | np.uint64(1), drawn[1::2, None]
+        drawn = np.array([xxh32_intdigest(b"%d" % index, seed) for index in range(2 * permutations)], np.uint32)
+        self._factors, self._offsets = drawn[0::2, None] | np.uint32(1), drawn[1::2, None]
 
     def shingles(self, text: str) -> np.ndarray:
         """The distinct 64-bit hashes of a text's runs of words, ascending.
@@ -41,10 +41,10 @@ class MinHasher:
         return runs[np.append(True, runs[1:] != runs[:-1])]
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """The high 32 bits of the least shingle under each permutation."""
-        least = np.full(self.permutations, np.iinfo(np.uint64).max, np.uint64)
-        for start in range(0, len(shingles), _SLAB):
-            permuted = self._factors * shingles[start : start + _SLAB]
+        """The least shingle under each permutation, scrambled so that any of its 32 bits tells shingles apart."""
+        keys, least = (shingles >> _HALF).astype(np.uint32), np.full(self.permutations, 2**32 - 1, np.uint32)
+        for start in range(0, len(keys), _SLAB):
+            permuted = self._factors * keys[start : start + _SLAB]
             permuted += self._offsets
             np.minimum(least, permuted.min(axis=1), out=least)
-        return (least >> _HALF).astype(np.uint32).view(np.int32)
+        return (least.astype(np.uint64) * _MIX >> _HALF).astype(np.uint32).view(np.int32)
