@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pagetide.llm.components import connected_components
-from pagetide.llm.documents import identity, per_text
+from pagetide.llm.documents import identity, per_text, with_rows
 from pagetide.llm.minhash import MinHasher
 from pagetide.llm.tiles import BAND_BITS, TILE, TileComparison
-from pagetide.operators.joins import Sieve, salted_join
+from pagetide.operators.components import smallest_connected
+from pagetide.operators.joins import Lookup, Sieve, salted_join, stack
 from pagetide.sources import scratch
 
 # Shingle sets are verified in chunks of about this size. Signatures are small, so they are screened in larger blocks.
@@ -30,35 +30,38 @@ CHUNKS_PER_BLOCK = 8
 _SKETCH = pa.struct({"set_hash": pa.binary(), "size": pa.int64(), "signature": pa.binary()})
 
 
-def similarity_classes(docs: DataFrame, hasher: MinHasher, comparison: TileComparison) -> DataFrame:
-    """For every row its `doc_id`, `class_id`, `n_links`, whether it is its class's `representative`, and its `document`.
+def similarity_classes(docs: DataFrame, comparison: TileComparison) -> DataFrame:
+    """For every row its `doc_id`, `class_id`, `n_links`, whether it is the `representative`, and its `document`.
 
     Two rows are linked if the comparison finds them similar or they have the same shingles. A class is all that links
     connect, and is named after its smallest id. `n_links` counts the other rows that a row is linked to directly.
     """
-    bands = hasher.permutations // max(comparison.band_rows, 1)
+    bands = comparison.hasher.permutations // max(comparison.band_rows, 1)
     if not (0 < comparison.threshold <= 1 and 1 <= comparison.band_rows <= 8 and 1 <= bands <= 1 << BAND_BITS):
         raise ValueError("The threshold must lie in (0, 1], with 1 to 256 bands of 1 to 8 signature values each.")
-    sketches = scratch.save(_sketches(docs, hasher))
+    sketches = scratch.save(_sketches(docs, comparison.hasher))
     sets = scratch.save(
         sketches.groupBy(*_SKETCH.names)
         .agg(F.min("document").alias("document"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     shortlist = scratch.save(_screened(_bucket_members(sets, bands, comparison.band_rows), sets, comparison))
-    links = scratch.save(_verified(shortlist, _shingle_sets(docs, sets, shortlist, hasher), comparison))
-
-    roots = connected_components(links.select("document", "root")).toDF("document", "root")
-    totals = links.groupBy("document").agg(F.sum("links").alias("links"))
-    classes = sets.join(totals, "document", "left").join(roots, "document", "left")
-    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    classes = classes.select("set_hash", "copies", F.coalesce("root", "document").alias("root"), n_links)
-    members = sketches.select("document", "set_hash")
-    return salted_join(members, scratch.save(classes), ["set_hash"], counted_in="copies").select(
+    links = scratch.save(_verified(shortlist, docs, comparison))
+    roots = smallest_connected(links.select("document", "root")).withColumnRenamed("node", "document")
+
+    known = stack([sets.select("document", "set_hash", "copies"), links.select("document", "links"), roots])
+    classes = known.groupBy("document").agg(
+        F.max("set_hash").alias("set_hash"),
+        F.coalesce(F.min("root"), "document").alias("root"),
+        (F.zeroifnull(F.sum("links")) + F.max("copies") - 1).alias("n_links"),
+    )
+    linked = classes.where(F.col("n_links") > 0).drop("document")
+    root = F.coalesce("root", "document")
+    return salted_join(sketches.select("document", "set_hash"), linked, ["set_hash"], "left").select(
         "document.doc_id",
-        F.col("root.doc_id").alias("class_id"),
-        "n_links",
-        (F.col("document") == F.col("root")).alias("representative"),
+        root["doc_id"].alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+        (F.col("document") == root).alias("representative"),
         "document",
     )
 
@@ -82,35 +85,27 @@ def _bucket_members(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
     members = sets.selectExpr("node", "size", f"explode(array({keys})) AS bucket")
     chunks = F.ceil(F.greatest(F.count("*") / CHUNK_DOCUMENTS, F.sum("size") / CHUNK_SHINGLES))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), chunks.alias("chunks"))
-    shared = scratch.save(buckets.where(F.col("members") > 1))
-    met = salted_join(members.drop("size"), shared, ["bucket"], counted_in="members")
+    met = Lookup.of(buckets.where(F.col("members") > 1).drop("members")).attach(members.drop("size"), "bucket")
     return met.select("bucket", "node", "chunks", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
 
 
-def _in_tiles(rows: DataFrame, part: Column, other: Column) -> DataFrame:
+def _in_tiles(rows: DataFrame, part: Column) -> DataFrame:
     """Bring each row, which lies in `part` of its bucket, to the tile where that meets the `other` part."""
-    tiled = rows.withColumns({"part": part, "low": F.least(part, other), "high": F.greatest(part, other)})
+    tiled = rows.withColumns({"part": part, "low": F.least(part, "other"), "high": F.greatest(part, "other")})
     # A tile's work is not in proportion to its bytes, so Spark must not merge partitions that look small.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return tiled.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "part")
 
 
 def _screened(members: DataFrame, sets: DataFrame, comparison: TileComparison) -> DataFrame:
-    signed = members.join(sets.select("node", "size", "signature"), "node")
+    signed = members.join(sets.drop("set_hash"), "node").drop("node")
     meetings = signed.withColumn("other", F.expr(f"explode(sequence(0, (chunks - 1) div {CHUNKS_PER_BLOCK}))"))
-    tiles = _in_tiles(meetings, F.expr(f"chunk div {CHUNKS_PER_BLOCK}"), F.col("other")).drop("chunks", "other")
-    return tiles.mapInArrow(comparison.shortlist, "bucket long, node long, chunk long, other long")
-
-
-def _shingle_sets(docs: DataFrame, sets: DataFrame, shortlist: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The shortlisted `sets` with their `shingles`, made anew from the texts."""
-    wanted = scratch.save(sets.drop("set_hash").join(shortlist.select("node").distinct(), "node"))
-    texts = Sieve.of(wanted, "document").passing(docs.select(identity(), "text"), "document")
-    shingles = per_text(lambda text: hasher.shingles(text).tobytes(), pa.binary())("text")
-    return texts.dropDuplicates(["document"]).join(wanted, "document").withColumn("shingles", shingles).drop("text")
+    tiles = _in_tiles(meetings.drop("chunks"), F.expr(f"chunk div {CHUNKS_PER_BLOCK}"))
+    return tiles.mapInArrow(comparison.shortlist, tiles.schema).drop("part", "low", "high")
 
 
-def _verified(shortlist: DataFrame, shingle_sets: DataFrame, comparison: TileComparison) -> DataFrame:
-    tiles = _in_tiles(shortlist.join(shingle_sets, "node"), F.col("chunk"), F.col("other")).drop("node", "chunk", "other")
+def _verified(shortlist: DataFrame, docs: DataFrame, comparison: TileComparison) -> DataFrame:
+    texts = Sieve.of(shortlist, "document").passing(docs.select(identity(), "text"), "document")
+    tiles = _in_tiles(with_rows(shortlist, texts), F.col("chunk"))
     document = tiles.schema["document"].dataType.simpleString()
     return tiles.mapInArrow(comparison.verify, f"document {document}, root {document}, links long")

@@ -39,9 +39,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def with_rows(decisions: DataFrame, docs: DataFrame, document: Column) -> DataFrame:
-    """Each decision with one `row` of its `document`, which is the `identity` that the decisions were made under."""
-    return docs.select(document, whole_row()).dropDuplicates(["document"]).join(decisions, "document")
+def with_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each decision with one of the `rows` that have its `document`."""
+    # Equal types spare the join a cast, and with it a second shuffle of the texts.
+    rows = rows.withColumn("document", F.col("document").cast(decisions.schema["document"].dataType))
+    return rows.dropDuplicates(["document"]).join(decisions, "document")
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:

@@ -30,7 +30,9 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(F.array_remove(F.zip_with(one, other, lambda left, right: left == right), False)) / F.size(one)
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8, hasher: MinHasher | None = None, band_rows: int = 5) -> DataFrame:
+def near_copies(
+    docs: DataFrame, threshold: float = 0.8, hasher: MinHasher | None = None, band_rows: int = 5
+) -> DataFrame:
     """For every row its `doc_id`, `class_id` and `n_links`, as `similarity_classes` defines them.
 
     Rows are linked if their fingerprints agree in a band of `band_rows` values and their exact Jaccard similarity is
@@ -45,5 +47,5 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, hasher: MinHasher | Non
         plausible = (signatures[left] == signatures[right]).sum(axis=1) >= needed
         return left[plausible], right[plausible]
 
-    classes = similarity_classes(docs, hasher, TileComparison(threshold, band_rows, alike))
+    classes = similarity_classes(docs, TileComparison(hasher, threshold, band_rows, alike))
     return classes.select("doc_id", "class_id", "n_links")

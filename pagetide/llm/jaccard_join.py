@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pagetide.llm.band_join import similarity_classes
-from pagetide.llm.documents import identity, with_rows
+from pagetide.llm.documents import identity, whole_row, with_rows
 from pagetide.llm.minhash import MinHasher
 from pagetide.llm.tiles import TileComparison
 
@@ -73,10 +73,10 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-6
 ) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, that of the smallest id, with all its columns."""
-    classes = _classes(docs, threshold, shingle_words, tolerance)
-    return with_rows(classes.where("representative").select("document").distinct(), docs, identity()).select("row.*")
+    kept = _classes(docs, threshold, shingle_words, tolerance).where("representative").select("document").distinct()
+    return with_rows(kept, docs.select(identity(), whole_row())).select("row.*")
 
 
 def _classes(docs: DataFrame, threshold: float, shingle_words: int, tolerance: float) -> DataFrame:
-    screen = BayesianScreen(threshold, tolerance, PERMUTATIONS)
-    return similarity_classes(docs, MinHasher(PERMUTATIONS, shingle_words), TileComparison(threshold, BAND_ROWS, screen))
+    hasher, screen = MinHasher(PERMUTATIONS, shingle_words), BayesianScreen(threshold, tolerance, PERMUTATIONS)
+    return similarity_classes(docs, TileComparison(hasher, threshold, BAND_ROWS, screen))

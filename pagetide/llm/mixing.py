@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.documents import identity, with_rows, word_count
+from pagetide.llm.documents import identity, whole_row, with_rows, word_count
 from pagetide.operators.joins import Lookup, join_matching_nulls
 from pagetide.operators.ordering import with_position, with_running_totals
 from pagetide.sources import scratch
@@ -79,7 +79,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: every row of `docs` as often as its `plan_mix` says. Copies keep their `doc_id`."""
     taken = plan.where(F.col("copies") > 0).select("document", "copies")
-    rows = with_rows(taken, docs, identity("source"))
+    rows = with_rows(taken, docs.select(identity("source"), whole_row()))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -116,7 +116,8 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     level = 0.0
     while True:
         exhausted = F.col("weight") * level >= limit
-        given, weight_left = sources.agg(F.sum(F.when(exhausted, limit)), F.sum(F.when(~exhausted, F.col("weight")))).first()
+        sums = [F.sum(F.when(exhausted, limit)), F.sum(F.when(~exhausted, F.col("weight")))]
+        given, weight_left = sources.agg(*sums).first()
         raised = (total * budget - (given or 0)) / weight_left if weight_left else level
         if raised <= level:
             return sources.withColumn("target", F.least(F.col("weight") * level, limit))

@@ -14,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pagetide.llm.documents import each_text
+from pagetide.llm.minhash import MinHasher
+
 # Takes the signatures and two arrays of row numbers, and returns the pairs among them that are worth verifying.
 Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -28,12 +31,13 @@ _SHINGLES_PER_SLAB = 1 << 13
 class TileComparison:
     """Finds the pairs in each tile whose Jaccard similarity reaches `threshold`."""
 
+    hasher: MinHasher
     threshold: float
     band_rows: int
     screen: Screen
 
     def shortlist(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From signatures alone: each `node`, once for every chunk of its bucket in which it has a likely partner."""
+        """From signatures alone: each row, once for every `other` chunk in which it has a likely partner."""
         for rows in _whole_tiles(batches):
             chunks = rows["chunk"].to_numpy()
             span = int(chunks.max()) + 1
@@ -42,14 +46,14 @@ class TileComparison:
                 for left, right in self._candidates(rows)
             ]
             members, others = np.divmod(np.unique(np.concatenate(meetings)), span)
-            yield rows.select(["bucket", "node", "chunk"]).take(members).append_column("other", pa.array(others))
+            yield rows.take(members).set_column(rows.schema.get_field_index("other"), "other", pa.array(others))
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From whole shingle sets: each linked `document` of a tile, its `links` there, and its component's `root`."""
+        """From whole texts: each linked `document` of a tile, its `links` there, and its component's `root`."""
         for rows in _whole_tiles(batches):
             left, right = map(np.concatenate, zip(*self._candidates(rows)))
             sizes, copies = rows["size"].to_numpy(), rows["copies"].to_numpy()
-            common = _common_shingles(rows, left, right)
+            common = _common_shingles(rows, left, right, self.hasher)
             linked = common / (sizes[left] + sizes[right] - common) >= self.threshold
             ends, partners = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
 
@@ -112,12 +116,12 @@ def _pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield left, first_partner[left] + np.arange(len(left)) + earlier_pairs[start] - earlier_pairs[left]
 
 
-def _common_shingles(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _common_shingles(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, hasher: MinHasher) -> np.ndarray:
     """The exact size of each pair's intersection. `left` ascends."""
     common = np.zeros(len(left), np.int64)
-    bounds, shingles = _run_bounds(rows, TILE), rows["shingles"]
+    bounds, texts = _run_bounds(rows, TILE), rows["text"]
     for (start, end), (first, last) in zip(pairwise(bounds), pairwise(np.searchsorted(left, bounds))):
-        overlaps = _overlaps([np.frombuffer(packed.as_buffer(), np.uint64) for packed in shingles[start:end]])
+        overlaps = _overlaps([hasher.shingles(text) for text in each_text(texts[start:end])])
         common[first:last] = overlaps[left[first:last] - start, right[first:last] - start]
     return common
 
