@@ -9,19 +9,21 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections import deque
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.documents import each_text
-
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _ROOT, _NO_LINK = 0, -1
-_REMEMBERED_WORDS = 1 << 18
+# Words are read side by side, a step at a time. The rare word of more bytes than this is quicker to read by itself.
+_SIDE_BY_SIDE_BYTES = 64
+# A move is keyed by its state and byte. The end of a word is one more symbol, for which no state has a move.
+_SYMBOL_BITS, _END = 9, 256
 
 
 def read_vocabulary(path: str | os.PathLike | None = None) -> list[bytes]:
@@ -56,7 +58,9 @@ class LongestMatchAutomaton:
                     children.append({})
             complete.add(state)
 
-        self.moves = {state << 8 | byte: child for state, found in enumerate(children) for byte, child in found.items()}
+        self.moves = {
+            state << _SYMBOL_BITS | byte: child for state, found in enumerate(children) for byte, child in found.items()
+        }
         self.failure = [_NO_LINK] * len(children)
         self.popped = [0] * len(children)
         waiting = deque([_ROOT])
@@ -66,13 +70,16 @@ class LongestMatchAutomaton:
                 self.failure[state], self.popped[state] = (_ROOT, 1) if state in complete else self._fail(parent, byte)
                 waiting.append(state)
 
+        keys, targets = zip(*sorted(self.moves.items()), (len(children) << _SYMBOL_BITS, _NO_LINK))
+        self._arrays = tuple(map(np.array, (keys, targets, self.failure, self.popped)))
+
     def _fail(self, state: int, byte: int) -> tuple[int, int]:
         """Follow failure links until `byte` can be read. Gives the state after it and the pieces popped on the way."""
         popped = 0
         while True:
             popped += self.popped[state]
             state = self.failure[state]
-            following = _NO_LINK if state == _NO_LINK else self.moves.get(state << 8 | byte)
+            following = _NO_LINK if state == _NO_LINK else self.moves.get(state << _SYMBOL_BITS | byte)
             if following is not None:
                 return following, popped
 
@@ -81,7 +88,7 @@ class LongestMatchAutomaton:
         move, failure, popped = self.moves.get, self.failure, self.popped
         state, pieces = _ROOT, 0
         for byte in b" " + word:
-            while (following := move(state << 8 | byte)) is None:
+            while (following := move(state << _SYMBOL_BITS | byte)) is None:
                 pieces += popped[state]
                 if (state := failure[state]) == _NO_LINK:
                     return 1
@@ -92,17 +99,41 @@ class LongestMatchAutomaton:
                 return 1
         return pieces
 
+    def count_all(self, words: pa.Array) -> np.ndarray:
+        """`count` for an array of words, with 0 for an empty one."""
+        keys, targets, failure, popped = self._arrays
+        lengths = pc.binary_length(words).to_numpy()
+        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_buffer()
+        symbols, ends = np.frombuffer(b" %b " % spaced, np.uint8).astype(np.int16), np.cumsum(lengths + 1)
+        counts = np.zeros(len(words), np.int64)
+        for word in np.flatnonzero(lengths > _SIDE_BY_SIDE_BYTES):
+            counts[word] = self.count(words[word].as_py().encode())
+
+        reading = np.flatnonzero((lengths > 0) & (lengths <= _SIDE_BY_SIDE_BYTES))
+        places, states = (ends - lengths - 1)[reading], np.full(len(reading), _ROOT)
+        while len(reading):
+            wanted = states << _SYMBOL_BITS | np.where(places < ends[reading], symbols[places], _END)
+            found = np.searchsorted(keys, wanted)
+            moved = keys[found] == wanted
+            counts[reading] += popped[states] * ~moved
+            places, states = places + moved, np.where(moved, targets[found], failure[states])
+            counts[reading[states == _NO_LINK]] = 1
+            unfinished = (states > _ROOT) | (states == _ROOT) & (places < ends[reading])
+            reading, places, states = reading[unfinished], places[unfinished], states[unfinished]
+        return counts
+
 
 def token_count(vocabulary: Iterable[bytes], text: Column | str = "text") -> Column:
     """The number of word pieces in a whole text, which is 0 if it is null or blank. Words may have any length."""
-    # Spark broadcasts it with the function. Its size depends on the vocabulary alone: 1 to 2 MB for 50,000 pieces.
+    # Spark broadcasts it with the function. Its size depends on the vocabulary alone: 4 MB for 50,000 pieces.
     automaton = LongestMatchAutomaton(vocabulary)
 
     @F.arrow_udf("long")
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = lru_cache(_REMEMBERED_WORDS)(automaton.count)
-        for texts in batches:
-            yield pa.array([sum(map(count, text.encode().split())) for text in each_text(texts)], pa.int64())
+    def count_pieces(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        distinct = words.flatten().dictionary_encode()
+        so_far = np.append(0, np.cumsum(automaton.count_all(distinct.dictionary)[distinct.indices.to_numpy()]))
+        return pa.array(np.diff(so_far[words.offsets.to_numpy()]))
 
     return count_pieces(text)
 
