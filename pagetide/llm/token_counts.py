@@ -10,6 +10,7 @@ import os
 from base64 import b64decode
 from collections import deque
 from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,8 @@ _ROOT, _NO_LINK = 0, -1
 _SIDE_BY_SIDE_BYTES = 64
 # A move is keyed by its state and byte. The end of a word is one more symbol, for which no state has a move.
 _SYMBOL_BITS, _END = 9, 256
+# Splitting takes about ten times the memory of the text, so only this much text is split at once.
+_SLAB_BYTES = 1 << 20
 
 
 def read_vocabulary(path: str | os.PathLike | None = None) -> list[bytes]:
@@ -107,7 +110,7 @@ class LongestMatchAutomaton:
         symbols, ends = np.frombuffer(b" %b " % spaced, np.uint8).astype(np.int16), np.cumsum(lengths + 1)
         counts = np.zeros(len(words), np.int64)
         for word in np.flatnonzero(lengths > _SIDE_BY_SIDE_BYTES):
-            counts[word] = self.count(words[word].as_py().encode())
+            counts[word] = self.count(words[word].as_buffer().to_pybytes())
 
         reading = np.flatnonzero((lengths > 0) & (lengths <= _SIDE_BY_SIDE_BYTES))
         places, states = (ends - lengths - 1)[reading], np.full(len(reading), _ROOT)
@@ -128,12 +131,17 @@ def token_count(vocabulary: Iterable[bytes], text: Column | str = "text") -> Col
     # Spark broadcasts it with the function. Its size depends on the vocabulary alone: 4 MB for 50,000 pieces.
     automaton = LongestMatchAutomaton(vocabulary)
 
-    @F.arrow_udf("long")
-    def count_pieces(texts: pa.Array) -> pa.Array:
+    def count_slab(texts: pa.Array) -> np.ndarray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
         distinct = words.flatten().dictionary_encode()
         so_far = np.append(0, np.cumsum(automaton.count_all(distinct.dictionary)[distinct.indices.to_numpy()]))
-        return pa.array(np.diff(so_far[words.offsets.to_numpy()]))
+        return np.diff(so_far[words.offsets.to_numpy()])
+
+    @F.arrow_udf("long")
+    def count_pieces(texts: pa.Array) -> pa.Array:
+        slabs = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _SLAB_BYTES
+        bounds = [0, *np.flatnonzero(np.diff(slabs)) + 1, len(texts)]
+        return pa.array(np.concatenate([count_slab(texts[start:end]) for start, end in pairwise(bounds)]))
 
     return count_pieces(text)
 
