@@ -47,8 +47,8 @@ def with_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:
-    """The strings of a batch one at a time, with null as empty."""
-    return (text.as_py() or "" for text in texts)
+    """The strings of a batch one at a time, with null as empty and bytes that aren't UTF-8 replaced."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.binary()))
 
 
 def per_text(function: Callable[[str], Any], result: pa.DataType) -> Callable[[Column | str], Column]:

@@ -51,6 +51,7 @@ CLUTTER_STEMS = tuple(
 _CONTENT = re.compile(f"^(?:{'|'.join(CONTENT_WORDS)})$|{'|'.join(CONTENT_STEMS)}")
 _CLUTTER = re.compile(f"^(?:{'|'.join(CLUTTER_WORDS)})$|{'|'.join(CLUTTER_STEMS)}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -104,8 +105,8 @@ class PageReader(HTMLParser):
         self._run: list[str] = []
         self._link_characters = 0
         self._line_is_blank = True
-        # As in a browser, a marked section is a comment. The base class may raise on one.
-        self.feed(html.replace("<![", "<!-["))
+        # The base class may raise on two things that a browser takes for a comment and a replacement character.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
         self.close()
         self._end_run()
 

@@ -25,6 +25,11 @@ def fingerprint(text: Column | str = "text", hasher: MinHasher | None = None) ->
     return per_text(lambda whole: hasher.signature(hasher.shingles(whole)), pa.list_(pa.int32()))(text)
 
 
+def as_text(column: str) -> Column:
+    """A column of fingerprints with each as one string, for formats that have no arrays."""
+    return F.concat_ws(",", F.col(column).cast("array<string>"))
+
+
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of positions in which two fingerprints agree: an estimate of their texts' Jaccard similarity."""
     return F.size(F.array_remove(F.zip_with(one, other, lambda left, right: left == right), False)) / F.size(one)

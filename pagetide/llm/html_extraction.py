@@ -18,6 +18,8 @@ from pagetide.llm.documents import each_text
 from pagetide.llm.dom import PageReader
 from pagetide.llm.dom_features import Forest, node_features
 from pagetide.llm.page_layouts import example_page
+from pagetide.llm.sampling import bounded_sample
+from pagetide.sources import scratch
 
 BLOCK_SEPARATOR = "\n\n"
 # Pages are scored together until they have this many nodes.
@@ -52,7 +54,8 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 60_000, trees: int = 48,
                 yield pa.record_batch({"example": [example.tobytes() for example in examples]})
 
     nodes = labelled.select("html", "text").mapInArrow(label_nodes, "example binary")
-    sample = [row.example for row in nodes.orderBy(F.xxhash64("example")).limit(max_nodes).collect()]
+    nodes, node_count = scratch.save_and_measure(nodes, F.count("*"))
+    sample = [row.example for row in bounded_sample(nodes, node_count, "example", max_nodes).collect()]
     if not sample:
         return BoostedTrees(prior=0.0, trees=[])
     examples = np.frombuffer(b"".join(sample), np.float32).reshape(len(sample), -1)

@@ -186,7 +186,7 @@ class _Layout:
             return self.some_of(0.3, lambda: self.aside("advert"), lambda: self.aside("notice"))
 
         top = self.some_of(0.7, self.header, self.menu, strays)
-        article = self.article()
+        article = "" if self.naming in ("tags", "classes") and self.chance(0.08) else self.article()
         middle = self.part("article", article) if self.naming == "none" or self.chance(0.9) else article
         middle += self.some_of(0.35, self.comments, self.related, self.form, strays)
         middle = self.part("main", middle) if self.chance(0.4) else middle

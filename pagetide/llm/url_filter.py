@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.boosting import BoostedTrees, fit_trees
+from pagetide.llm.sampling import bounded_sample
 from pagetide.operators.joins import Lookup
 from pagetide.sources import scratch
 
@@ -67,10 +68,11 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, trees: int =
     The URLs are split in two halves, and each learns from the statistics of the other, so none sees its own label.
     """
     known = labelled.where(F.col("blocked").isNotNull()).groupBy("url").agg(F.max("blocked").alias("blocked"))
-    known = scratch.save(_with_parts(known).withColumn("half", F.pmod(F.hash("url"), F.lit(2))))
+    halved = _with_parts(known).withColumn("half", F.pmod(F.hash("url"), F.lit(2)))
+    known, known_count = scratch.save_and_measure(halved, F.count("*"))
     counts = {kind: Lookup.of(_count_labels(known, kind)) for kind in _SUFFIXES}
 
-    sample = known.orderBy(F.xxhash64("url"), "url").limit(max_examples)
+    sample = bounded_sample(known, known_count, "url", max_examples)
     described, names = _with_features(sample, counts, F.col("half"))
     examples = np.array(sorted(described.select("blocked", *names).collect()), float).reshape(-1, len(names) + 1)
     return UrlModel(fit_trees(examples[:, 1:], examples[:, 0], trees, depth), counts)
