@@ -6,9 +6,8 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -65,11 +64,10 @@ def salted_join(
 
 def _hot_keys(counts: DataFrame) -> DataFrame | None:
     """The keys above one task's share of the rows, with the tasks that each fills. There are fewer than tasks."""
-    spark, everything = counts.sparkSession, Observation()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    largest = counts.observe(everything, F.sum("rows").alias("rows")).orderBy(F.desc("rows")).limit(tasks).collect()
-    share = ceil(everything.get["rows"] / tasks) if largest else 0
-    hot = [{"_hot_key": key, "_salts": ceil(rows / share)} for key, rows in largest if rows > share]
+    spark = counts.sparkSession
+    share = counts.agg(F.ceil(F.sum("rows") / int(spark.conf.get("spark.sql.shuffle.partitions")))).scalar()
+    filled = counts.select(F.col("key_hash").alias("_hot_key"), F.ceil(F.col("rows") / share).alias("_salts"))
+    hot = [row.asDict() for row in filled.where(F.col("_salts") > 1).collect()]
     listed = F.from_json(F.lit(json.dumps(hot)), "array<struct<_hot_key: bigint, _salts: int>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed)) if hot else None
 

@@ -61,6 +61,10 @@ class SiteReports:
         """The same reports, with the hits counted now and once for all of them."""
         return self._from(self._tallies.shared())
 
+    def sharing_work_by_channel(self) -> SiteReports:
+        """Like `sharing_work`, but only for the two reports that `all_traffic` is made of."""
+        return self._from(self._tallies.shared_by_channel())
+
     def page_metrics(self) -> DataFrame:
         """Daily views, users and engagement time of each page, with its content type."""
         described = traffic.with_page_attributes(self._tallies.engagement(), self.catalog)

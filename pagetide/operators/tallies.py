@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,8 @@ from pagetide.session import concurrently
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
+_SOCIAL = ("social", "source")
+
 
 @dataclass(frozen=True)
 class Tallies:
@@ -58,20 +60,23 @@ class Tallies:
         """Referral sessions by source and referrer."""
         return self.listed(traffic.referral_report(self.hits))
 
-    def shared(self) -> SharedTallies:
-        """The same figures from two scans in all, saved for several reports to read."""
+    def shared_by_channel(self) -> Tallies:
+        """The same, with engagement and conversions saved from one scan and one removal of copies."""
+        sessions = sum_by(traffic.session_tallies(self.hits, self.site), [*PAGE_DAY, "channel"], "sessions")
+        counts = sessions.withColumn("apart", F.lit(False)), count_activity(self.hits, self.site)
+        return _SharedByChannel(self.hits, self.site, self.listed, *self._saved(*counts))
 
-        def save(count: Callable[[DataFrame, Site], DataFrame]) -> DataFrame:
-            return scratch.save(self.listed(count(self.hits, self.site)))
+    def shared(self) -> Tallies:
+        """The same, with every kind saved from two scans in all."""
+        activity = count_activity(_with_social_source(self.hits, self.site), self.site, *_SOCIAL, "region", "country")
+        return _Shared(self.hits, self.site, self.listed, *self._saved(count_sessions(self.hits, self.site), activity))
 
-        saved = concurrently(self.hits.sparkSession, save, [count_sessions, count_activity])
-        return SharedTallies(self.hits, self.site, self.listed, *saved.values())
+    def _saved(self, *counts: DataFrame) -> Iterable[DataFrame]:
+        return concurrently(self.hits.sparkSession, lambda rows: scratch.save(self.listed(rows)), counts).values()
 
 
 @dataclass(frozen=True)
-class SharedTallies(Tallies):
-    """`Tallies` that are read from the results of `count_sessions` and `count_activity`."""
-
+class _SharedByChannel(Tallies):
     sessions: DataFrame
     activity: DataFrame
 
@@ -84,6 +89,11 @@ class SharedTallies(Tallies):
         conversions = self.activity.where(tracked).select(*PAGE_DAY, "channel", "downloads", "form_submissions")
         return stack([visits, conversions])
 
+    def shared_by_channel(self) -> Tallies:
+        return self
+
+
+class _Shared(_SharedByChannel):
     def social(self) -> DataFrame:
         both = stack([self.sessions, self.activity]).where(F.col("social"))
         return both.select(*PAGE_DAY, "source", "sessions", "page_views")
@@ -95,7 +105,7 @@ class SharedTallies(Tallies):
     def referrals(self) -> DataFrame:
         return self.sessions.where("apart").select(*PAGE_DAY, SESSION.source, "page_referrer", "sessions")
 
-    def shared(self) -> SharedTallies:
+    def shared(self) -> Tallies:
         return self
 
 
@@ -104,34 +114,33 @@ def count_sessions(hits: DataFrame, site: Site) -> DataFrame:
     twice = _also_apart(hits.select(*SESSION_ORIGIN, "session_id"), F.col(SESSION.medium) == REFERRAL)
     seen = _blanked(twice, only_together=[SESSION.channel], only_apart=[]).distinct()
     labelled = _with_social_source(seen.select("*", corrected_channel(site)), site)
-    counted = _blanked(labelled, ["channel", "social", "source"], only_apart=[SESSION.source, "page_referrer"])
-    labels = [*PAGE_DAY, "apart", "channel", "social", "source", SESSION.source, "page_referrer"]
+    counted = _blanked(labelled, ["channel", *_SOCIAL], only_apart=[SESSION.source, "page_referrer"])
+    labels = [*PAGE_DAY, "apart", "channel", *_SOCIAL, SESSION.source, "page_referrer"]
     return counted.groupBy(*labels).agg(F.count("session_id").alias("sessions"))
 
 
-def count_activity(hits: DataFrame, site: Site) -> DataFrame:
-    """What hits add up to by credited channel, social source and place, with users counted `apart`.
+def count_activity(hits: DataFrame, site: Site, *labels: str) -> DataFrame:
+    """What hits add up to by credited channel and further `labels`, with users counted `apart`.
 
     One shuffle removes both the copies of hits and the repeats of users.
     """
     goals = [metrics.downloads(site), metrics.form_submissions(site)]
-    summed = [metrics.page_views(), metrics.engagement_seconds(), *goals]
-    labels, measures = ["channel", "social", "source", "region", "country"], [metric.name for metric in summed]
-    rows = _with_social_source(hits, site).select(
+    amounts = {metric.name: metric.value for metric in [metrics.page_views(), metrics.engagement_seconds(), *goals]}
+    rows = hits.select(
         *PAGE_DAY,
         corrected_channel(site, CONVERSION),
-        *labels[1:],
-        *(metric.value.alias(metric.name) for metric in summed),
+        *labels,
+        *(amount.alias(name) for name, amount in amounts.items()),
         "user_id",
-        F.when(any_of(metric.value != 0 for metric in summed), hit_identity(hits)).alias("hit"),
+        F.when(any_of(amount != 0 for amount in amounts.values()), hit_identity(hits)).alias("hit"),
     )
-    twice = _blanked(_also_apart(rows, F.col("user_id").isNotNull()), [*labels, *measures, "hit"], ["user_id"])
+    twice = _also_apart(rows, F.col("user_id").isNotNull())
+    alike = _blanked(twice, ["channel", *labels, *amounts, "hit"], ["user_id"]).groupBy(*twice.columns).count()
     # Copies share a `hit`, and count once. Rows without one have no copies, or nothing to add.
-    once = twice.groupBy(*PAGE_DAY, "apart", *labels, "user_id", "hit").agg(
-        *(F.when(F.col("hit").isNull(), F.sum(name)).otherwise(F.max(name)).alias(name) for name in measures)
+    times = F.when(F.col("hit").isNull(), F.col("count")).otherwise(1)
+    return alike.groupBy(*PAGE_DAY, "apart", "channel", *labels).agg(
+        *(F.sum(F.col(name) * times).alias(name) for name in amounts), F.count("user_id").alias("total_users")
     )
-    counted = once.withColumn("total_users", F.col("apart").cast("long"))
-    return sum_by(counted, [*PAGE_DAY, "apart", *labels], *measures, "total_users")
 
 
 def _with_social_source(rows: DataFrame, site: Site) -> DataFrame:

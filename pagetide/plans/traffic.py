@@ -60,7 +60,7 @@ def acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's long table: one row per page, day, channel and measure."""
-    return SiteReports(Dataset(spark, data_dir).inputs).all_traffic()
+    return SiteReports(Dataset(spark, data_dir).inputs).sharing_work_by_channel().all_traffic()
 
 
 def social_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pagetide.jobs.load import FACT_REPORTS, prepare_facts
 from pagetide.operators import joins, pages, upkeep
 from pagetide.operators.reports import declare_unique
 from pagetide.operators.site_reports import SiteReports, campaign_titles, site_catalog
+from pagetide.plans import traffic
 from pagetide.sources import scratch
 from pagetide.sources.dataset import Dataset
 from tests.awkward_tables import write_awkward_tables
@@ -101,6 +102,11 @@ def test_a_load_scans_the_hits_three_times_in_compiled_code(data, explain, saved
         assert 0 < max(sizes) < MAX_COMPILED_METHOD_BYTES
 
 
+def test_the_long_table_scans_the_hits_three_times_with_its_catalog(spark, data, explain, saved):
+    result = traffic.all_traffic(spark, data.folder)
+    assert sum(explain(frame).count("hits.parquet") for frame in [*saved, result]) == 3
+
+
 @pytest.mark.parametrize("unique", [False, True])
 def test_shared_tallies_give_the_same_reports(inputs, unique):
     without_goals = replace(inputs.site, download_goal=None, form_goal=None)

@@ -4,7 +4,7 @@ import pytest
 
 from pagetide.plans import loads, named_queries, sql, stages, streams
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_table, sample_folder, sql_result
+from tests.support import assert_same_rows, assert_same_table, rows_of, sample_folder, sql_result
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if sql.has_statement(name)]
@@ -39,6 +39,26 @@ def test_on_sample_tables(spark, name):
     assert_query_is_as_stated(spark, name, sample_folder("sf0.01"))
 
 
+@pytest.mark.samples
+def test_each_gap_is_filled_as_a_load_of_its_own_would_fill_it(spark):
+    folder = sample_folder("sf0.01")
+    totals = "SELECT fact, event_date, count(*), count(DISTINCT page_id), sum(measure) FROM ({}) GROUP BY ALL"
+
+    def rows(statement):
+        return list(zip(*sql_result(statement, folder).to_pydict().values()))
+
+    days, new_titles = {row[:2]: row for row in rows(totals.format(sql.statement("stored_facts")))}, set()
+    for _, first, last, *_ in rows(f"FROM ({sql.statement('missing_load_days')}) WHERE fact = 'traffic_all'"):
+        window = f"WITH hits AS (FROM archived_hits WHERE event_date BETWEEN '{first}' AND '{last}') "
+        days = {row[:2]: row for row in rows(window + totals.format(sql.statement("loaded_facts")))} | days
+        new_titles.update(rows(f"{window} SELECT page_title FROM ({sql.statement('join_anti_new_pages')})"))
+    [(pages, mark)] = rows("SELECT count(*), (SELECT max(date_added) FROM traffic_all) FROM dim_pages")
+    dimension = ("dim_pages", None, pages + len(new_titles), pages + len(new_titles), None)
+    expected = [(*row, mark) for row in [dimension, *days.values()]]
+    assert new_titles
+    assert_same_rows(rows_of(loads.backfill_missing_days(spark, folder)), expected)
+
+
 @pytest.mark.parametrize(
     "name", ["all_traffic", "campaign_report", "traffic_coverage", "weekly_top_pages", "reclassify_media_facts"]
 )
