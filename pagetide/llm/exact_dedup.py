@@ -1,20 +1,24 @@
 """Exact de-duplication by a 128-bit hash, confirmed byte by byte. Only built-in DataFrame functions are used.
 
 Hashes are counted first. A document whose hash occurs once is settled where it lies; only the others are shuffled,
-and grouped by hash and bytes together, so that a collision can't merge different texts.
+and grouped by hash and bytes together, so that a collision can't merge different texts. Large groups are reduced
+before they are shuffled, and their members are spread over as many tasks as they fill.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.llm.documents import WHITE_SPACE, whole_row, whole_text
-from pagetide.operators.joins import Sieve, salted_join
+from pagetide.operators.joins import Sieve, salted_join, stack
 from pagetide.sources import scratch
 
+# Up to this many rows of one hash meet in one task. No result depends on it.
+SMALL_GROUP_ROWS = 100
+
 
 def without_white_space() -> Column:
     """The text with all white space deleted, under which copies that differ only in layout are equal."""
@@ -49,32 +53,49 @@ def _marked(docs: DataFrame, content: Column | None, preference: Column | None,
         (F.lit(0) if preference is None else preference).alias("preference"),
         *carried,
     ).withColumn("hash", content_hash(F.col("content")))
-    repeated = Sieve.of(hashed.groupBy("hash").count().where(F.col("count") > 1), "hash")
+    counts = scratch.save(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    repeated, crowded = Sieve.of(counts, "hash"), Sieve.of(counts.where(F.col("count") > SMALL_GROUP_ROWS), "hash")
 
+    # A sieve treats all rows of a hash alike, so what it lets through by mistake only takes a longer way.
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    unique = repeated.stopped(hashed, "hash").withColumns(alone)
-    return unique.unionByName(_compared(repeated.passing(hashed, "hash")).select(*unique.columns))
+    suspects = repeated.passing(hashed, "hash")
+    return stack(
+        [
+            repeated.stopped(hashed, "hash").withColumns(alone),
+            _compared_in_one_task(crowded.stopped(suspects, "hash")),
+            _compared_across_tasks(crowded.passing(suspects, "hash")),
+        ]
+    )
 
 
-def _compared(suspects: DataFrame) -> DataFrame:
-    """The rows that may have copies, marked by comparing their bytes."""
-    # Once it is saved, the serial number is stable, and decides between rows that agree in everything else.
-    suspects = scratch.save(suspects.withColumn("serial", F.monotonically_increasing_id()))
-    order = F.struct(
-        F.isnull("preference").alias("unrated"),
-        (-F.col("preference")).alias("rank"),
-        F.isnull("doc_id").alias("unnamed"),
-        "doc_id",
-        "serial",
-    )
-    groups = scratch.save(
-        suspects.groupBy("hash", "content").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
+def _precedence(*further: str) -> Column:
+    """A struct that is smallest for the row that stays."""
+    preferred = [F.isnull("preference").alias("unrated"), (-F.col("preference")).alias("rank")]
+    return F.struct(*preferred, F.isnull("doc_id").alias("unnamed"), "doc_id", *further)
+
+
+def _compared_in_one_task(rows: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("hash", "content").orderBy(_precedence())
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "keep_id": F.first("doc_id").over(group),
+            "group_size": F.count("*").over(group),
+            "kept": F.row_number().over(in_order) == 1,
+        }
     )
-    members = suspects.select("hash", "content", "serial")
+
+
+def _compared_across_tasks(rows: DataFrame) -> DataFrame:
+    # Once it is saved, the serial number is stable, and decides between rows that agree in everything else.
+    rows = scratch.save(rows.withColumn("serial", F.monotonically_increasing_id()))
+    first = F.min(_precedence("serial")).alias("first")
+    groups = scratch.save(rows.groupBy("hash", "content").agg(first, F.count("*").alias("group_size")))
+    members = rows.select("hash", "content", "serial")
     marks = salted_join(members, groups, ["hash", "content"], counted_in="group_size").select(
         "serial",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
         (F.col("first.serial") == F.col("serial")).alias("kept"),
     )
-    return suspects.join(marks, "serial")
+    return rows.join(marks, "serial").drop("serial")
