@@ -25,7 +25,7 @@ from pagetide.sources import scratch
 # Shingle sets are verified in chunks of about this size. Signatures are small, so they are screened in larger blocks.
 CHUNK_DOCUMENTS = 128
 CHUNK_SHINGLES = 500_000
-CHUNKS_PER_BLOCK = 8
+CHUNKS_PER_BLOCK = 4
 
 _SKETCH = pa.struct({"set_hash": pa.binary(), "size": pa.int64(), "signature": pa.binary()})
 
