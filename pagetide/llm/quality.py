@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from operator import eq
 
 import numpy as np
@@ -149,21 +149,13 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, accepted: float = ACC
 
 def _moments(examples: DataFrame) -> dict[int, np.ndarray]:
     """Per label, the sum of x·xᵀ over its points x with a 1 in front, which holds their count, sum and products."""
-
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch["quality"].to_numpy()
-            points = np.insert(batch["point"].flatten().to_numpy().reshape(-1, _STATISTICS), 0, 1, axis=1)
-            for label in np.unique(labels).tolist():
-                own = points[labels == label]
-                yield pa.record_batch({"label": [int(label)], "sums": [(own.T @ own).ravel()]})
-
-    partial = examples.mapInArrow(sum_batches, "label long, sums array<double>")
-    cells = partial.select("label", F.posexplode("sums").alias("cell", "part")).groupBy("label", "cell").sum("part")
-    moments: dict[int, np.ndarray] = {}
-    for label, cell, total in cells.collect():
-        moments.setdefault(label, np.zeros((_STATISTICS + 1, _STATISTICS + 1))).flat[cell] = total
-    return moments
+    points = examples.withColumn("point", F.array_prepend("point", 1.0))
+    products = (F.sum(F.col("value") * F.col("point")[other]) for other in range(_STATISTICS + 1))
+    sums = points.select(
+        "*", F.posexplode_outer("point").alias("index", "value")
+    ).groupBy("quality", "index").agg(*products)
+    by_label = groupby(sorted(sums.collect()), key=lambda row: row.quality)
+    return {label: np.array([row[2:] for row in rows]) for label, rows in by_label}
 
 
 def _count_mean_covariance(moments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
