@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.sources import scratch
+
 UNINFORMED = 0.5
 
 
@@ -19,5 +21,9 @@ def with_probability(rows: DataFrame, training: DataFrame, penalty: float) -> Da
     count, labels = training.agg(F.count("*"), F.count_distinct("label")).first()
     if labels < 2:
         return rows.withColumn("probability", F.lit(UNINFORMED))
-    model = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=30, tol=1e-4).fit(training)
+    fitted = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=30, tol=1e-4).fit(training)
+    # A freshly fitted model holds on to the session, which Spark can't send to tasks once it has observed a metric.
+    path = scratch.new_path(rows.sparkSession, "model")
+    fitted.save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

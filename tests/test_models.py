@@ -4,10 +4,12 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from pagetide.models import forecast, page_text, propensity, recommendations, segments
+from pagetide.models import classifier, forecast, page_text, propensity, recommendations, segments
 from pagetide.plans import models, sql
+from pagetide.sources import scratch
 from tests.support import hit, rows_of, sample_folder, snapshot, sql_result, table
 
 TUESDAY = date(2024, 2, 6)
@@ -112,6 +114,15 @@ def test_segments_are_tight_and_users_are_nearest_their_own(spark):
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.95
 
 
+def test_a_classifier_works_in_a_session_that_has_observed_metrics(spark):
+    examples = spark.range(20).select(
+        array_to_vector(F.array("id")).alias("features"), F.expr("double(id > 9) AS label")
+    )
+    examples, _ = scratch.save_and_measure(examples, F.count("*"))
+    scored = classifier.with_probability(examples, examples, penalty=1)
+    assert all((row.probability > 0.5) == row.label for row in scored.collect())
+
+
 def test_equal_users_share_a_segment(spark, site):
     hits = [hit(user_id=user, engagement_seconds=seconds) for user, seconds in [(1, None), (2, -5), (None, 9)]]
     segmented = segments.audience_segments(table(spark, "hits", hits * 2), site)

@@ -50,7 +50,7 @@ def test_frequent_referrers_stand_out_of_a_long_tail(spark):
     assert {total for _, _, total in found} == {200_000}
 
 
-def test_overlap_covers_every_pair_of_channels(spark):
+def test_overlap_covers_every_pair_of_channels(spark, site):
     channel = "CASE WHEN id < 600000 THEN 'A' WHEN id < 1200000 THEN 'B' WHEN id = 1200000 THEN 'C' END"
     hits = many_hits(spark, 1_200_002, session_channel=channel, user_id="if(id < 600000, id, id - 300000)")
     found = rows_of(sketches.channel_overlap(hits, site))
