@@ -1,4 +1,4 @@
-"""The k-means clustering behind audience segments and content themes."""
+"""The k-means clustering behind audience segments."""
 
 from __future__ import annotations
 

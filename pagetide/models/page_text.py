@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from pagetide.functions import html, page_schema
 from pagetide.functions.times import midnight
 from pagetide.functions.urls import page_url
 from pagetide.models.classifier import with_probability
-from pagetide.models.clustering import with_cluster
 from pagetide.operators import metrics, pages
 from pagetide.operators.joins import Lookup
 from pagetide.operators.ordering import leading, top_per_group
@@ -65,10 +65,11 @@ def page_type_model(snapshots: DataFrame, site: Site, test_from: date) -> DataFr
     )
 
 
-def _program_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
+def _program_words(texts: DataFrame) -> DataFrame:
     """The words that set one declared program apart from all others. A site with a single program has none."""
     sizes = texts.where(F.col("program").isNotNull()).groupBy("program").agg(F.count("*").alias("pages"))
     sizes, programs = scratch.save_and_measure(sizes, F.count("*"))
+    uses = texts.select("program", F.explode(F.array_distinct("words")).alias("word"))
     counts = Lookup.of(sizes).attach(uses.groupBy("word", "program").count(), "program")
     shares = counts.withColumn("share", F.col("count") / F.col("pages"))
     leading_two = top_per_group(shares, ["word"], [F.desc("share")], 2)
@@ -78,14 +79,17 @@ def _program_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _beyond_programs(texts: DataFrame) -> DataFrame:
-    """Each page with its distinct `words` other than `_program_words`, by which it would only join its own program."""
-    uses = texts.select("page_url", "program", F.explode(F.array_distinct("words")).alias("word"))
-    general = Lookup.of(_program_words(texts, uses)).attach(uses, "word", how="left_anti")
+    """Each page with its `words` other than `_program_words`, by which it would only join its own program."""
+    uses = texts.select("page_url", "program", F.explode("words").alias("word"))
+    general = Lookup.of(_program_words(texts)).attach(uses, "word", how="left_anti")
     return general.groupBy("page_url", "program").agg(F.collect_list("word").alias("words"))
 
 
 def page_themes(snapshots: DataFrame, site: Site, theme_count: int) -> DataFrame:
-    """The pages that have words beyond those of a program, each with a `theme`: its k-means cluster by these words."""
+    """The pages that have words beyond those of a program, each with a `theme`: its cluster by TF-IDF of these words.
+
+    Clusters are found by repeated halving. Plain k-means starts from single pages, and on sparse text stays there.
+    """
     texts = _beyond_programs(scratch.save(page_words(snapshots, site)))
     texts, count = scratch.save_and_measure(texts.sortWithinPartitions("page_url"), F.count("*"))
     if not count:
@@ -96,19 +100,22 @@ def page_themes(snapshots: DataFrame, site: Site, theme_count: int) -> DataFrame
         Normalizer(inputCol="weights", outputCol="features"),
     ]
     points = scratch.save(Pipeline(stages=steps).fit(texts).transform(texts).select(*texts.columns, "features"))
-    return scratch.save(with_cluster(points, theme_count, "theme").drop("features"))
+    themes = BisectingKMeans(k=theme_count, seed=7, predictionCol="theme").fit(points)
+    return scratch.save(themes.transform(points).drop("features"))
 
 
 def _telling_words(themed: DataFrame) -> DataFrame:
     """Each theme's `top_words`: those that many of its pages use and few pages of other themes do."""
     uses = themed.select("theme", F.explode(F.array_distinct("words")).alias("word")).groupBy("theme", "word").count()
-    scored = uses.withColumn("score", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word")))
+    shares = Lookup.of(themed.groupBy("theme").agg((F.count("*") / max(themed.count(), 1)).alias("share")))
+    expected = F.col("share") * F.sum("count").over(Window.partitionBy("word"))
+    scored = shares.attach(uses, "theme").withColumn("score", F.col("count") * F.log(F.col("count") / expected))
     best = top_per_group(scored, ["theme"], [F.desc("score"), "word"], WORDS_PER_THEME)
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("top_words"))
 
 
-def content_topics(snapshots: DataFrame, hits: DataFrame, site: Site, theme_count: int = 12) -> DataFrame:
+def content_topics(snapshots: DataFrame, hits: DataFrame, site: Site, theme_count: int = 6) -> DataFrame:
     """One row per theme found in the pages' text: its telling words, its pages and the traffic that they draw.
 
     `main_program` is the program that most of the theme's pages declare. A low `main_program_share` marks a theme
