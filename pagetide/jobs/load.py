@@ -6,6 +6,7 @@ import logging
 from collections.abc import Collection, Iterable
 from contextlib import nullcontext
 from datetime import date, timedelta
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -110,10 +111,11 @@ def incremental_load(
         log.info("The warehouse is up to date for %s", run_date)
         return window
     facts = prepare_facts(SiteReports(inputs, window), warehouse, run_date)
+    writes = [partial(write_facts, warehouse, facts, window.days)]
+    if export_folder is not None:
+        writes.append(partial(csv_files.write_bundle, facts, export_folder))
     with warehouse.holding_mark(window.start):
-        write_facts(warehouse, facts, window.days)
-        if export_folder is not None:
-            csv_files.write_bundle(facts, export_folder)
+        concurrently(warehouse.spark, call, writes)
     return window
 
 

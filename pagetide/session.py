@@ -24,6 +24,8 @@ DEFAULT_OPTIONS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # A load generates more classes than the default cache holds, and an evicted one has to warm up again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Listing two months of day folders directly is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
