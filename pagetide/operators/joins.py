@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from pagetide.sources import scratch
 
@@ -78,7 +78,8 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
 
 def _bytes_of(field: StructField) -> Column:
     """Aggregate: an upper estimate of the memory that a column takes, uncompressed."""
-    contents = {StringType: f"octet_length(`{field.name}`)", ArrayType: f"array_size(`{field.name}`) * {_FIELD_BYTES}"}
+    octets, elements = f"octet_length(`{field.name}`)", f"array_size(`{field.name}`)"
+    contents = {StringType: octets, BinaryType: octets, ArrayType: f"{elements} * {_FIELD_BYTES}"}
     return F.expr(f"sum({_FIELD_BYTES}L + coalesce({contents.get(type(field.dataType), 0)}, 0))").alias(field.name)
 
 

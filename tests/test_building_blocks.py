@@ -57,8 +57,9 @@ def test_a_burst_on_one_key_and_moment_is_cut_into_even_blocks(spark, uncoalesce
     assert len(sizes) == 8 and max(sizes) < 1_500
 
 
-def test_a_lookup_is_measured_by_its_uncompressed_text(spark):
-    repetitive = spark.range(1_000).select(F.repeat(F.lit("é"), 500).alias("text"))
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_a_lookup_is_measured_by_its_uncompressed_text(spark, kind):
+    repetitive = spark.range(1_000).select(F.repeat(F.lit("é"), 500).cast(kind).alias("text"))
     assert Lookup.of(repetitive).size_bytes >= 1_000_000
 
 
