@@ -3,23 +3,27 @@
 1. Documents with the same shingles are reduced to one, so copies cost nothing further.
 2. Signatures are cut into bands, and those that agree in a band meet in a bucket. No bucket is ever capped: a large
    one is cut into parts of bounded size, and every two parts meet in a tile that any task can take.
-3. Tiles are screened on signatures. Only documents that still have a partner are read again and verified.
-4. A tile reports one row per linked document, never its pairs. These rows span the same components as all links do.
+3. In a large bucket, near copies of one central set form a core, whose members don't have to meet each other.
+4. Tiles are screened on signatures. Only documents that still have a partner are read again and verified.
+5. A tile reports one row per linked document, never its pairs. These rows span the same components as all links do.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pagetide.llm.documents import identity, per_text, with_rows
+from pagetide.llm.cores import find_cores
+from pagetide.llm.documents import identity, per_text, with_texts
 from pagetide.llm.minhash import MinHasher
 from pagetide.llm.tiles import BAND_BITS, TILE, TileComparison
 from pagetide.operators.components import smallest_connected
-from pagetide.operators.joins import Lookup, Sieve, salted_join, stack
+from pagetide.operators.joins import Lookup, salted_join, stack
 from pagetide.sources import scratch
 
 # Shingle sets are verified in chunks of about this size. Signatures are small, so they are screened in larger blocks.
@@ -30,11 +34,12 @@ CHUNKS_PER_BLOCK = 4
 _SKETCH = pa.struct({"set_hash": pa.binary(), "size": pa.int64(), "signature": pa.binary()})
 
 
-def similarity_classes(docs: DataFrame, comparison: TileComparison) -> DataFrame:
+def similarity_classes(docs: DataFrame, comparison: TileComparison, count_links: bool = True) -> DataFrame:
     """For every row its `doc_id`, `class_id`, `n_links`, whether it is the `representative`, and its `document`.
 
     Two rows are linked if the comparison finds them similar or they have the same shingles. A class is all that links
     connect, and is named after its smallest id. `n_links` counts the other rows that a row is linked to directly.
+    Without `count_links` that column is left out, and fewer pairs have to be compared.
     """
     bands = comparison.hasher.permutations // max(comparison.band_rows, 1)
     if not (0 < comparison.threshold <= 1 and 1 <= comparison.band_rows <= 8 and 1 <= bands <= 1 << BAND_BITS):
@@ -45,8 +50,10 @@ def similarity_classes(docs: DataFrame, comparison: TileComparison) -> DataFrame
         .agg(F.min("document").alias("document"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    shortlist = scratch.save(_screened(_bucket_members(sets, bands, comparison.band_rows), sets, comparison))
-    links = scratch.save(_verified(shortlist, docs, comparison))
+    # Sets that are linked to one pivot share its class. And since the Jaccard distance is a metric, those within half
+    # the greatest distance of it are all linked to each other.
+    closeness = (1 + comparison.threshold) / 2 if count_links else comparison.threshold
+    links = _links(_bucket_members(sets, bands, comparison.band_rows), sets, docs, comparison, closeness)
     roots = smallest_connected(links.select("document", "root")).withColumnRenamed("node", "document")
 
     known = stack([sets.select("document", "set_hash", "copies"), links.select("document", "links"), roots])
@@ -57,13 +64,30 @@ def similarity_classes(docs: DataFrame, comparison: TileComparison) -> DataFrame
     )
     linked = classes.where(F.col("n_links") > 0).drop("document")
     root = F.coalesce("root", "document")
-    return salted_join(sketches.select("document", "set_hash"), linked, ["set_hash"], "left").select(
+    classed = salted_join(sketches.select("document", "set_hash"), linked, ["set_hash"], "left").select(
         "document.doc_id",
         root["doc_id"].alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
         (F.col("document") == root).alias("representative"),
         "document",
     )
+    return classed if count_links else classed.drop("n_links")
+
+
+def _links(
+    members: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison, closeness: float
+) -> DataFrame:
+    """A row of `document`, `root` and `links` for every core and tile in which a set is linked to others."""
+    small, large = _shared_buckets(members)
+    chunked = _evenly_chunked(small.attach(members, "bucket"))
+    if not large.size_bytes:
+        return _compared(chunked, sets.withColumn("core", F.lit(None).cast("long")), docs, comparison)
+
+    crowded = scratch.save(large.attach(members, "bucket"))
+    cores = find_cores(crowded, sets, docs, comparison, closeness)
+    chunked = stack([chunked, _chunked_around_cores(crowded, cores)])
+    compared = _compared(chunked, sets.join(cores.select("node", "core"), "node", "left"), docs, comparison)
+    return stack([compared, cores.select(*compared.columns)])
 
 
 def _sketches(docs: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -77,16 +101,54 @@ def _sketches(docs: DataFrame, hasher: MinHasher) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Every `node` in each `bucket` that it shares with another, with its `chunk` among the bucket's `chunks`."""
+    """Every `node` in the `bucket` of each of its bands, with the `load` it puts on a chunk and a `ticket` for ties."""
     keys = ", ".join(
         f"shiftleft(xxhash64(substring(signature, {band * band_rows + 1}, {band_rows})), {BAND_BITS}) | {band}"
         for band in range(bands)
     )
-    members = sets.selectExpr("node", "size", f"explode(array({keys})) AS bucket")
-    chunks = F.ceil(F.greatest(F.count("*") / CHUNK_DOCUMENTS, F.sum("size") / CHUNK_SHINGLES))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), chunks.alias("chunks"))
-    met = Lookup.of(buckets.where(F.col("members") > 1).drop("members")).attach(members.drop("size"), "bucket")
-    return met.select("bucket", "node", "chunks", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
+    load = f"greatest(size, {CHUNK_SHINGLES // CHUNK_DOCUMENTS}) AS load"
+    return sets.selectExpr("node", load, "xxhash64(set_hash) AS ticket", f"explode(array({keys})) AS bucket")
+
+
+def _chunks_for(load: Column) -> Column:
+    return F.ceil(load / CHUNK_SHINGLES)
+
+
+def _chunk_among(chunks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), chunks)
+
+
+def _shared_buckets(members: DataFrame) -> tuple[Lookup, Lookup]:
+    """The `chunks` of each bucket with several members: of those that fit into one block, and of the crowded ones."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), _chunks_for(F.sum("load")).alias("chunks"))
+    shared, fits = Lookup.of(sizes.where(F.col("members") > 1).drop("members")), F.col("chunks") <= CHUNKS_PER_BLOCK
+    return replace(shared, rows=shared.rows.where(fits)), Lookup.of(shared.rows.where(~fits))
+
+
+def _evenly_chunked(members: DataFrame) -> DataFrame:
+    """Each member with its own `chunk`, and the number of `chunks` that it has to meet: all of its bucket."""
+    return members.select("bucket", "node", "chunks", _chunk_among("chunks").alias("chunk"))
+
+
+def _chunked_around_cores(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Like `_evenly_chunked`, but a bucket's largest core gets the last blocks and meets only the `outer` chunks."""
+    members = members.select("bucket", "node", "load").join(cores.select("node", "core"), "node", "left")
+    loads = members.groupBy("bucket", "core").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    layouts = loads.groupBy("bucket").agg(
+        largest["core"].alias("largest"),
+        _chunks_for(F.zeroifnull(largest["load"])).alias("inner"),
+        _chunks_for(F.sum("load") - F.zeroifnull(largest["load"])).alias("outer"),
+    )
+    unsettled = Lookup.of(layouts.where(F.col("outer") > 0)).attach(members, "bucket")
+    inside = F.col("core") == F.col("largest")
+    first_inner = F.ceil(F.col("outer") / CHUNKS_PER_BLOCK) * CHUNKS_PER_BLOCK
+    return unsettled.select(
+        "bucket",
+        "node",
+        F.when(inside, F.col("outer")).otherwise(first_inner + F.col("inner")).alias("chunks"),
+        F.when(inside, first_inner + _chunk_among("inner")).otherwise(_chunk_among("outer")).alias("chunk"),
+    )
 
 
 def _in_tiles(rows: DataFrame, part: Column) -> DataFrame:
@@ -97,6 +159,11 @@ def _in_tiles(rows: DataFrame, part: Column) -> DataFrame:
     return tiled.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "part")
 
 
+def _compared(members: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison) -> DataFrame:
+    shortlist = scratch.save(_screened(members, sets, comparison))
+    return scratch.save(_verified(shortlist, docs, comparison))
+
+
 def _screened(members: DataFrame, sets: DataFrame, comparison: TileComparison) -> DataFrame:
     signed = members.join(sets.drop("set_hash"), "node").drop("node")
     meetings = signed.withColumn("other", F.expr(f"explode(sequence(0, (chunks - 1) div {CHUNKS_PER_BLOCK}))"))
@@ -105,7 +172,6 @@ def _screened(members: DataFrame, sets: DataFrame, comparison: TileComparison) -
 
 
 def _verified(shortlist: DataFrame, docs: DataFrame, comparison: TileComparison) -> DataFrame:
-    texts = Sieve.of(shortlist, "document").passing(docs.select(identity(), "text"), "document")
-    tiles = _in_tiles(with_rows(shortlist, texts), F.col("chunk"))
+    tiles = _in_tiles(with_texts(shortlist, docs), F.col("chunk"))
     document = tiles.schema["document"].dataType.simpleString()
     return tiles.mapInArrow(comparison.verify, f"document {document}, root {document}, links long")

@@ -1,0 +1,88 @@
+"""Cores: large groups of near copies whose members need not be compared with each other.
+
+Every set in a crowded bucket is screened and verified against a single central set, its pivot, which takes linear
+time. The sets that are close enough to the same pivot form a core. A poor pivot costs time but never a link, since
+whatever stays outside a core is still compared with everything in its buckets.
+"""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pagetide.llm.documents import each_text, with_texts
+from pagetide.llm.minhash import MinHasher
+from pagetide.llm.tiles import TileComparison
+from pagetide.operators.joins import Lookup, salted_join
+from pagetide.sources import scratch
+
+
+def find_cores(
+    crowded: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison, closeness: float
+) -> DataFrame:
+    """The members of `crowded` buckets whose exact similarity to their pivot is `closeness` or more.
+
+    Returns each one's `node` and `document`, its `core`, the core's first document as `root`, and in `links` the
+    number of rows that the core's other sets stand for.
+    """
+    followers = scratch.save(_pivots(crowded).join(sets, "node"))
+    hopeful = _beside_pivot(followers, "signature").where(_passes_screen(comparison))
+    columns = ("node", "document", "copies", "core")
+    texts = scratch.save(with_texts(scratch.save(hopeful.select(*columns)), docs))
+    close = _beside_pivot(texts, "text").where(_similarity(comparison.hasher) >= closeness)
+    members = scratch.save(close.select(*columns))
+
+    cores = members.groupBy("core").agg(
+        F.min("document").alias("root"), F.sum("copies").alias("rows"), F.count("*").alias("sets")
+    )
+    placed = salted_join(members, cores, ["core"], counted_in="sets")
+    return scratch.save(placed.selectExpr("node", "document", "core", "root", "rows - copies AS links"))
+
+
+def _pivots(crowded: DataFrame) -> DataFrame:
+    """Each `node` with its pivot's node as `core`.
+
+    A bucket is led by the member whose buckets have the most votes, and a set follows the leader that its own buckets
+    give the most. Votes grow with the root of a bucket's size, so neither many small ones nor one huge one decide.
+    """
+    voting = crowded.withColumn("votes", F.ceil(F.sqrt("chunks")))
+    standing = voting.withColumn("standing", F.sum("votes").over(Window.partitionBy("node")))
+    candidate = F.struct("standing", "ticket", F.col("node").alias("leader"))
+    leaders = standing.groupBy("bucket").agg(F.max(candidate).alias("best")).select("bucket", "best.*")
+    ballots = Lookup.of(leaders).attach(voting.select("bucket", "node", "votes"), "bucket")
+    tallies = ballots.groupBy("node", "leader", "ticket").agg(F.sum("votes").alias("votes"))
+    return tallies.groupBy("node").agg(F.max_by("leader", F.struct("votes", "ticket")).alias("core"))
+
+
+def _beside_pivot(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose pivot follows itself, with its value of `column` as `pivot`."""
+    pivots = rows.where(F.col("node") == F.col("core")).select("core", F.col(column).alias("pivot"))
+    return Lookup.of(pivots).attach(rows, "core")
+
+
+def _passes_screen(comparison: TileComparison) -> Column:
+    @F.arrow_udf("boolean")
+    def passes_screen(own: pa.Array, pivots: pa.Array) -> pa.Array:
+        rows = np.arange(len(own))
+        hopeful, _ = comparison.screen(comparison.unpack(pa.concat_arrays([own, pivots])), rows, rows + len(own))
+        return pa.array(np.isin(rows, hopeful))
+
+    return passes_screen("signature", "pivot")
+
+
+def _similarity(hasher: MinHasher) -> Column:
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        own, central = map(hasher.shingles, each_text(texts)), map(lru_cache(hasher.shingles), each_text(pivots))
+        return pa.array(map(_jaccard, own, central), pa.float64())
+
+    return similarity("text", "pivot")
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common / (len(one) + len(other) - common)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from pagetide.operators.joins import Sieve
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -46,6 +48,11 @@ def with_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["document"]).join(decisions, "document")
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each `wanted` row with its document's `text`. Nearly all other texts are set aside before the shuffle."""
+    return with_rows(wanted, Sieve.of(wanted, "document").passing(docs.select(identity(), "text"), "document"))
+
+
 def each_text(texts: pa.Array) -> Iterator[str]:
     """The strings of a batch one at a time, with null as empty and bytes that aren't UTF-8 replaced."""
     return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.binary()))

@@ -66,17 +66,18 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
     A text of fewer than `shingle_words` words is linked only to texts of the same words. Null, empty and blank texts
     form one class. Repeated rows are linked to each other and get the same result.
     """
-    return _classes(docs, threshold, shingle_words, tolerance).drop("document")
+    return similarity_classes(docs, _comparison(threshold, shingle_words, tolerance)).drop("document")
 
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-6
 ) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, that of the smallest id, with all its columns."""
-    kept = _classes(docs, threshold, shingle_words, tolerance).where("representative").select("document").distinct()
+    classes = similarity_classes(docs, _comparison(threshold, shingle_words, tolerance), count_links=False)
+    kept = classes.where("representative").select("document").distinct()
     return with_rows(kept, docs.select(identity(), whole_row())).select("row.*")
 
 
-def _classes(docs: DataFrame, threshold: float, shingle_words: int, tolerance: float) -> DataFrame:
+def _comparison(threshold: float, shingle_words: int, tolerance: float) -> TileComparison:
     hasher, screen = MinHasher(PERMUTATIONS, shingle_words), BayesianScreen(threshold, tolerance, PERMUTATIONS)
-    return similarity_classes(docs, TileComparison(hasher, threshold, BAND_ROWS, screen))
+    return TileComparison(hasher, threshold, BAND_ROWS, screen)

@@ -23,6 +23,7 @@ Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.nda
 TILE = ("bucket", "low", "high")
 # The low bits of a bucket say which band it belongs to.
 BAND_BITS = 8
+_NO_CORE = -1
 _PAIRS_PER_SLAB = 1 << 16
 _SHINGLES_PER_SLAB = 1 << 13
 
@@ -63,9 +64,13 @@ class TileComparison:
             found = {"document": rows["document"], "root": rows["document"].take(roots), "links": links}
             yield pa.record_batch(found).filter(links > 0)
 
+    def unpack(self, signatures: pa.Array) -> np.ndarray:
+        """Signatures of one byte per value, as the rows of a matrix."""
+        return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, self.hasher.permutations)
+
     def _candidates(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs that pass the screen. A pair that shares several bands belongs to the first, and comes up once."""
-        signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        """The pairs that share no core and pass the screen. Each comes up once, in the first band that it shares."""
+        signatures, cores = self.unpack(rows["signature"]), rows["core"].fill_null(_NO_CORE).to_numpy()
         bands = signatures.shape[1] // self.band_rows
         padded = np.zeros((len(rows), bands, 8), np.uint8)
         padded[:, :, : self.band_rows] = signatures[:, : bands * self.band_rows].reshape(len(rows), bands, -1)
@@ -74,6 +79,7 @@ class TileComparison:
 
         for left, right in _pairs(rows):
             comparable = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= self.threshold
+            comparable &= (cores[left] != cores[right]) | (cores[left] == _NO_CORE)
             left, right = self.screen(signatures, left[comparable], right[comparable])
             owned = (band_keys[left] == band_keys[right]).argmax(axis=1) == own_band[left]
             yield left[owned], right[owned]

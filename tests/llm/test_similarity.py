@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from pagetide.llm import band_join, queries, sql
 from pagetide.llm.fingerprints import fingerprint, likeness, near_copies
-from pagetide.llm.jaccard_join import BayesianScreen, chances_of_reaching, drop_near_duplicates, jaccard_join
+from pagetide.llm.jaccard_join import (
+    BAND_ROWS,
+    PERMUTATIONS,
+    BayesianScreen,
+    chances_of_reaching,
+    drop_near_duplicates,
+    jaccard_join,
+)
 from pagetide.llm.minhash import MinHasher
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, frame, prose, sql_over_documents, with_changed_words, words_of
 from tests.support import assert_same_rows, assert_same_table, rows_of, sample_folder
@@ -64,6 +71,23 @@ def test_the_join_is_exact_however_buckets_are_cut(spark, corpus, monkeypatch, c
     assert joined == [(*row, row[0] == row[1]) for row in compare_all_pairs(corpus)]
 
 
+def test_dropping_around_cores_keeps_the_first_of_each_class(spark, corpus, monkeypatch):
+    monkeypatch.setattr(band_join, "CHUNK_DOCUMENTS", 3)
+    kept = rows_of(drop_near_duplicates(frame(spark, corpus)), "doc_id")
+    assert kept == sorted({(class_id,) for _, class_id, _ in compare_all_pairs(corpus)})
+
+
+def test_a_large_group_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
+    texts = [f"{prose(70, 200)} ending{number % 300}" for number in range(330)]
+    rows = list(enumerate([*texts, with_changed_words(texts[0], [20, 60, 100])]))
+    tiled, in_tiles = [], band_join._in_tiles
+    monkeypatch.setattr(band_join, "CHUNK_DOCUMENTS", 3)
+    monkeypatch.setattr(band_join, "_in_tiles", lambda members, part: tiled.append(members) or in_tiles(members, part))
+
+    assert rows_of(jaccard_join(frame(spark, rows)), *LINKS) == list(compare_all_pairs(rows))
+    assert sum(members.count() for members in tiled) < len(rows) * PERMUTATIONS // BAND_ROWS
+
+
 def test_fingerprint_bands_find_the_same_classes(spark, corpus):
     rows = corpus + [(None if doc_id is None else -doc_id - 1, text) for doc_id, text, _ in ODD_DOCUMENTS]
     assert_same_rows(rows_of(near_copies(frame(spark, rows))), compare_all_pairs(rows))
