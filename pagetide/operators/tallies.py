@@ -17,6 +17,7 @@ from pagetide.functions.attribution import (
     corrected_medium,
     corrected_source,
 )
+from pagetide.functions.events import is_view
 from pagetide.functions.text import any_of
 from pagetide.operators import metrics, traffic
 from pagetide.operators.joins import stack
@@ -25,8 +26,6 @@ from pagetide.session import concurrently
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
-_SOCIAL = ("social", "source")
-
 
 @dataclass(frozen=True)
 class Tallies:
@@ -68,7 +67,8 @@ class Tallies:
 
     def shared(self) -> Tallies:
         """The same, with every kind saved from two scans in all."""
-        activity = count_activity(_with_social_source(self.hits, self.site), self.site, *_SOCIAL, "region", "country")
+        places = {name: F.col(name) for name in ("region", "country")}
+        activity = count_activity(self.hits, self.site, social=_social_origin(self.site), **places)
         return _Shared(self.hits, self.site, self.listed, *self._saved(count_sessions(self.hits, self.site), activity))
 
     def _saved(self, *counts: DataFrame) -> Iterable[DataFrame]:
@@ -95,8 +95,8 @@ class _SharedByChannel(Tallies):
 
 class _Shared(_SharedByChannel):
     def social(self) -> DataFrame:
-        both = stack([self.sessions, self.activity]).where(F.col("social"))
-        return both.select(*PAGE_DAY, "source", "sessions", "page_views")
+        both = stack([self.sessions, self.activity]).where(F.col("social").isNotNull())
+        return both.select(*PAGE_DAY, "social.source", "sessions", F.zeroifnull("page_views").alias("page_views"))
 
     def regions(self) -> DataFrame:
         viewed = self.activity.where(F.col("page_views") > 0)
@@ -113,39 +113,36 @@ def count_sessions(hits: DataFrame, site: Site) -> DataFrame:
     """Sessions by corrected channel and social source. Referrals, whose grain has no channel, are counted `apart`."""
     twice = _also_apart(hits.select(*SESSION_ORIGIN, "session_id"), F.col(SESSION.medium) == REFERRAL)
     seen = _blanked(twice, only_together=[SESSION.channel], only_apart=[]).distinct()
-    labelled = _with_social_source(seen.select("*", corrected_channel(site)), site)
-    counted = _blanked(labelled, ["channel", *_SOCIAL], only_apart=[SESSION.source, "page_referrer"])
-    labels = [*PAGE_DAY, "apart", "channel", *_SOCIAL, SESSION.source, "page_referrer"]
+    labelled = seen.withColumns({"channel": corrected_channel(site), "social": _social_origin(site)})
+    counted = _blanked(labelled, ["channel", "social"], only_apart=[SESSION.source, "page_referrer"])
+    labels = [*PAGE_DAY, "apart", "channel", "social", SESSION.source, "page_referrer"]
     return counted.groupBy(*labels).agg(F.count("session_id").alias("sessions"))
 
 
-def count_activity(hits: DataFrame, site: Site, *labels: str) -> DataFrame:
-    """What hits add up to by credited channel and further `labels`, with users counted `apart`.
+def count_activity(hits: DataFrame, site: Site, **view_labels: Column) -> DataFrame:
+    """What hits add up to by credited channel, and views also by `view_labels`, with users counted `apart`.
 
     One shuffle removes both the copies of hits and the repeats of users.
     """
     goals = [metrics.downloads(site), metrics.form_submissions(site)]
     amounts = {metric.name: metric.value for metric in [metrics.page_views(), metrics.engagement_seconds(), *goals]}
-    rows = hits.select(
-        *PAGE_DAY,
-        corrected_channel(site, CONVERSION),
-        *labels,
-        *(amount.alias(name) for name, amount in amounts.items()),
-        "user_id",
-        F.when(any_of(amount != 0 for amount in amounts.values()), hit_identity(hits)).alias("hit"),
-    )
-    twice = _also_apart(rows, F.col("user_id").isNotNull())
-    alike = _blanked(twice, ["channel", *labels, *amounts, "hit"], ["user_id"]).groupBy(*twice.columns).count()
+    labels = {name: F.when(is_view(), label) for name, label in view_labels.items()}
+    labels["channel"] = corrected_channel(site, CONVERSION)
+    hit = F.when(any_of(amount != 0 for amount in amounts.values()), hit_identity(hits))
+    # Computed after the rows are doubled, these cost nothing in the rows where they are blanked.
+    computed = {**labels, **amounts, "hit": hit}
+    twice = _also_apart(hits, F.col("user_id").isNotNull()).withColumns(computed)
+    alike = _blanked(twice, list(computed), ["user_id"]).groupBy(*PAGE_DAY, "apart", *computed, "user_id").count()
     # Copies share a `hit`, and count once. Rows without one have no copies, or nothing to add.
     times = F.when(F.col("hit").isNull(), F.col("count")).otherwise(1)
-    return alike.groupBy(*PAGE_DAY, "apart", "channel", *labels).agg(
+    return alike.groupBy(*PAGE_DAY, "apart", *labels).agg(
         *(F.sum(F.col(name) * times).alias(name) for name in amounts), F.count("user_id").alias("total_users")
     )
 
 
-def _with_social_source(rows: DataFrame, site: Site) -> DataFrame:
-    marked = rows.withColumn("social", corrected_medium(site) == SOCIAL)
-    return marked.withColumn("source", F.when(F.col("social"), corrected_source(site)))
+def _social_origin(site: Site) -> Column:
+    """A struct with the corrected `source`, which may itself be null, for social traffic. Null for all other."""
+    return F.when(corrected_medium(site) == SOCIAL, F.struct(corrected_source(site)))
 
 
 def _also_apart(rows: DataFrame, condition: Column) -> DataFrame:
