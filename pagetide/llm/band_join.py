@@ -50,10 +50,7 @@ def similarity_classes(docs: DataFrame, comparison: TileComparison, count_links:
         .agg(F.min("document").alias("document"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    # Sets that are linked to one pivot share its class. And since the Jaccard distance is a metric, those within half
-    # the greatest distance of it are all linked to each other.
-    closeness = (1 + comparison.threshold) / 2 if count_links else comparison.threshold
-    links = _links(_bucket_members(sets, bands, comparison.band_rows), sets, docs, comparison, closeness)
+    links = _links(_bucket_members(sets, bands, comparison.band_rows), sets, docs, comparison, count_links)
     roots = smallest_connected(links.select("document", "root")).withColumnRenamed("node", "document")
 
     known = stack([sets.select("document", "set_hash", "copies"), links.select("document", "links"), roots])
@@ -75,7 +72,7 @@ def similarity_classes(docs: DataFrame, comparison: TileComparison, count_links:
 
 
 def _links(
-    members: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison, closeness: float
+    members: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison, count_links: bool
 ) -> DataFrame:
     """A row of `document`, `root` and `links` for every core and tile in which a set is linked to others."""
     small, large = _shared_buckets(members)
@@ -84,7 +81,7 @@ def _links(
         return _compared(chunked, sets.withColumn("core", F.lit(None).cast("long")), docs, comparison)
 
     crowded = scratch.save(large.attach(members, "bucket"))
-    cores = find_cores(crowded, sets, docs, comparison, closeness)
+    cores = find_cores(crowded, sets, docs, comparison, all_linked=count_links)
     chunked = stack([chunked, _chunked_around_cores(crowded, cores)])
     compared = _compared(chunked, sets.join(cores.select("node", "core"), "node", "left"), docs, comparison)
     return stack([compared, cores.select(*compared.columns)])

@@ -1,13 +1,13 @@
 """Cores: large groups of near copies whose members need not be compared with each other.
 
-Every set in a crowded bucket is screened and verified against a single central set, its pivot, which takes linear
-time. The sets that are close enough to the same pivot form a core. A poor pivot costs time but never a link, since
-whatever stays outside a core is still compared with everything in its buckets.
+Every set in a crowded bucket follows one pivot. A few of a pivot's followers elect a centre, against which all of them
+are verified in linear time, and those that are close enough to it form a core. A poor pivot or centre costs time but
+never a link, since whatever stays outside a core is still compared with everything in its buckets.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +18,31 @@ from pagetide.llm.documents import each_text, with_texts
 from pagetide.llm.minhash import MinHasher
 from pagetide.llm.tiles import TileComparison
 from pagetide.operators.joins import Lookup, salted_join
+from pagetide.operators.ordering import top_per_group
 from pagetide.sources import scratch
 
+# So many followers of a pivot meet in one task to elect its centre. No result depends on it.
+ELECTORS = 15
+
 
 def find_cores(
-    crowded: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison, closeness: float
+    crowded: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison, all_linked: bool
 ) -> DataFrame:
-    """The members of `crowded` buckets whose exact similarity to their pivot is `closeness` or more.
+    """The members of `crowded` buckets that are proved to be in one class or, if `all_linked`, linked pair by pair.
+
+    Sets that are linked to one member share its class. And since the Jaccard distance is a metric, those within half
+    the greatest distance of any centre, be it a member or not, are all linked to each other.
 
     Returns each one's `node` and `document`, its `core`, the core's first document as `root`, and in `links` the
     number of rows that the core's other sets stand for.
     """
     followers = scratch.save(_pivots(crowded).join(sets, "node"))
-    hopeful = _beside_pivot(followers, "signature").where(_passes_screen(comparison))
+    hopeful = _beside_pivot(followers).where(_passes_screen(comparison))
     columns = ("node", "document", "copies", "core")
     texts = scratch.save(with_texts(scratch.save(hopeful.select(*columns)), docs))
-    close = _beside_pivot(texts, "text").where(_similarity(comparison.hasher) >= closeness)
+    centres = Lookup.of(_centres(texts, comparison.hasher, must_be_member=not all_linked))
+    closeness = (1 + comparison.threshold) / 2 if all_linked else comparison.threshold
+    close = centres.attach(texts, "core").where(_similarity(comparison.hasher) >= closeness)
     members = scratch.save(close.select(*columns))
 
     cores = members.groupBy("core").agg(
@@ -58,9 +67,9 @@ def _pivots(crowded: DataFrame) -> DataFrame:
     return tallies.groupBy("node").agg(F.max_by("leader", F.struct("votes", "ticket")).alias("core"))
 
 
-def _beside_pivot(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose pivot follows itself, with its value of `column` as `pivot`."""
-    pivots = rows.where(F.col("node") == F.col("core")).select("core", F.col(column).alias("pivot"))
+def _beside_pivot(rows: DataFrame) -> DataFrame:
+    """The rows whose pivot follows itself, with its signature as `pivot`."""
+    pivots = rows.where(F.col("node") == F.col("core")).select("core", F.col("signature").alias("pivot"))
     return Lookup.of(pivots).attach(rows, "core")
 
 
@@ -74,13 +83,32 @@ def _passes_screen(comparison: TileComparison) -> Column:
     return passes_screen("signature", "pivot")
 
 
+def _centres(texts: DataFrame, hasher: MinHasher, must_be_member: bool) -> DataFrame:
+    """The `centre` of each `core`: the consensus of its electors' shingles, or the elector that is nearest to that."""
+
+    def elect(electors: pa.Table) -> pa.Table:
+        sets = [hasher.shingles(text) for text in each_text(electors["text"])]
+        agreed = consensus(sets)
+        centre = max(sets, key=lambda own: _jaccard(own, agreed)) if must_be_member else agreed
+        return pa.table({"core": electors["core"][:1], "centre": [centre.tobytes()]})
+
+    electors = top_per_group(texts, ["core"], [F.xxhash64("document"), "node"], ELECTORS)
+    return electors.select("core", "text").groupBy("core").applyInArrow(elect, "core long, centre binary")
+
+
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets hold. For edited copies these are the original's, even if it is lost."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def _similarity(hasher: MinHasher) -> Column:
     @F.arrow_udf("double")
-    def similarity(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        own, central = map(hasher.shingles, each_text(texts)), map(lru_cache(hasher.shingles), each_text(pivots))
-        return pa.array(map(_jaccard, own, central), pa.float64())
+    def similarity(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        central = (np.frombuffer(centre.as_py(), np.uint64) for centre in centres)
+        return pa.array(map(_jaccard, map(hasher.shingles, each_text(texts)), central), pa.float64())
 
-    return similarity("text", "pivot")
+    return similarity("text", "centre")
 
 
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:

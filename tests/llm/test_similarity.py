@@ -88,6 +88,26 @@ def test_a_large_group_of_near_copies_is_counted_without_meeting_itself(spark, m
     assert sum(members.count() for members in tiled) < len(rows) * PERMUTATIONS // BAND_ROWS
 
 
+@pytest.mark.parametrize("join", [jaccard_join, drop_near_duplicates])
+def test_edited_copies_of_a_lost_original_form_a_core(spark, monkeypatch, join):
+    rows = [(place, with_changed_words(prose(71, 120), [place])) for place in range(5, 115)]
+    found, find_cores = [], band_join.find_cores
+
+    def recording(*arguments, **named):
+        found.append(find_cores(*arguments, **named))
+        return found[-1]
+
+    monkeypatch.setattr(band_join, "CHUNK_DOCUMENTS", 3)
+    monkeypatch.setattr(band_join, "find_cores", recording)
+
+    result = join(frame(spark, rows))
+    if join is jaccard_join:
+        assert rows_of(result, *LINKS) == list(compare_all_pairs(rows))
+    else:
+        assert rows_of(result, "doc_id") == [(5,)]
+    assert found[0].count() == len(rows)
+
+
 def test_fingerprint_bands_find_the_same_classes(spark, corpus):
     rows = corpus + [(None if doc_id is None else -doc_id - 1, text) for doc_id, text, _ in ODD_DOCUMENTS]
     assert_same_rows(rows_of(near_copies(frame(spark, rows))), compare_all_pairs(rows))
