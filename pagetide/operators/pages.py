@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +62,28 @@ def fetched(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("html").isNotNull())
 
 
+@cache
+def _fields() -> dict[str, Column]:
+    """What is read from a page, each field from those before it. Building these takes hundreds of calls to the JVM."""
+    return {
+        "fetched": F.col("html").isNotNull(),
+        "encoded_title": html.head_title(F.col("html")),
+        "title": html.decode_entities(F.col("encoded_title")),
+        "program": page_schema.program(F.col("block")),
+        "metadata": page_schema.metadata(F.col("block")),
+        "page_type": page_schema.page_type(F.col("metadata")),
+        "icon": page_schema.icon(F.col("page_type")),
+    }
+
+
+def _with_fields(rows: DataFrame, *steps: list[str]) -> DataFrame:
+    for names in steps:
+        rows = rows.withColumns({name: _fields()[name] for name in names})
+    return rows
+
+
 def _with_title(snapshots: DataFrame) -> DataFrame:
-    page = F.col("html")
-    raw = snapshots.withColumns({"fetched": page.isNotNull(), "title": html.head_title(page)})
-    return raw.withColumn("title", html.decode_entities(F.col("title")))
+    return _with_fields(snapshots, ["fetched", "encoded_title"], ["title"])
 
 
 def with_schema_block(snapshots: DataFrame, site: Site) -> DataFrame:
@@ -73,13 +93,7 @@ def with_schema_block(snapshots: DataFrame, site: Site) -> DataFrame:
 
 def with_schema_metadata(snapshots: DataFrame, site: Site) -> DataFrame:
     """Add the `SCHEMA_COLUMNS` that the page's schema script gives."""
-    block = F.col("block")
-    return (
-        with_schema_block(snapshots, site)
-        .withColumns({"program": page_schema.program(block), "metadata": page_schema.metadata(block)})
-        .withColumn("page_type", page_schema.page_type(F.col("metadata")))
-        .withColumn("icon", page_schema.icon(F.col("page_type")))
-    )
+    return _with_fields(with_schema_block(snapshots, site), ["program", "metadata"], ["page_type"], ["icon"])
 
 
 def html_titles(snapshots: DataFrame) -> DataFrame:
