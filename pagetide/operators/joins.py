@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from pagetide.sources import scratch
 
@@ -78,14 +78,22 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
 
 def _bytes_of(field: StructField) -> Column:
     """Aggregate: an upper estimate of the memory that a column takes, uncompressed."""
-    octets, elements = f"octet_length(`{field.name}`)", f"array_size(`{field.name}`)"
-    contents = {StringType: octets, BinaryType: octets, ArrayType: f"{elements} * {_FIELD_BYTES}"}
-    return F.expr(f"sum({_FIELD_BYTES}L + coalesce({contents.get(type(field.dataType), 0)}, 0))").alias(field.name)
+    return F.sum(F.expr(_value_bytes(f"`{field.name}`", field.dataType))).alias(field.name)
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        contents = [_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        contents = [f"zeroifnull(array_size({value})) * {_FIELD_BYTES}L"]
+    else:
+        contents = [f"zeroifnull(octet_length({value}))"] if isinstance(kind, StringType | BinaryType) else []
+    return " + ".join([f"{_FIELD_BYTES}L", *contents])
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of measured size that is joined to far larger ones. Its columns are flat, or arrays of numbers.
+    """A table of measured size that is joined to far larger ones. It has no maps, and only arrays of numbers.
 
     Up to `BROADCAST_BYTES` it is broadcast, and the large side isn't shuffled at all. Beyond that the join is salted.
     """
