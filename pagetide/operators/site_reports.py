@@ -80,7 +80,8 @@ class SiteReports:
 
     def all_traffic(self) -> DataFrame:
         """One row per page, day, channel and measure, with the page's views spread over its channels."""
-        return traffic.all_traffic(self.acquisition(), self.page_metrics()).select(
+        acquired = traffic.acquisition(self._tallies.channels_by_page_day(), self.site)
+        return traffic.all_traffic(acquired, self.page_metrics()).select(
             "site", *PAGE_DAY, "channel", "measure_type", "measure_count", "uid", *_PAGE_FIGURES, "page_views"
         )
 

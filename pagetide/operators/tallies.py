@@ -19,6 +19,7 @@ from pagetide.functions.attribution import (
 )
 from pagetide.functions.events import is_view
 from pagetide.functions.text import any_of
+from pagetide.functions.titles import stripped_title
 from pagetide.operators import metrics, traffic
 from pagetide.operators.joins import stack
 from pagetide.operators.reports import PAGE_DAY, SESSION_ORIGIN, hit_identity, sum_by
@@ -47,6 +48,10 @@ class Tallies:
         """Sessions, downloads and form submissions by corrected channel."""
         return self.listed(traffic.channel_tallies(self.hits, self.site))
 
+    def channels_by_page_day(self) -> DataFrame:
+        """`channels`, partitioned by stripped title and day if they are summed so far that no page-day is hot."""
+        return self.channels()
+
     def social(self) -> DataFrame:
         """Social sessions and views by corrected source."""
         return self.listed(traffic.social_tallies(self.hits, self.site))
@@ -89,6 +94,9 @@ class _SharedByChannel(Tallies):
         conversions = self.activity.where(tracked).select(*PAGE_DAY, "channel", "downloads", "form_submissions")
         return stack([visits, conversions])
 
+    def channels_by_page_day(self) -> DataFrame:
+        return self.channels().repartition(stripped_title(self.site), "event_date")
+
     def shared_by_channel(self) -> Tallies:
         return self
 

@@ -117,8 +117,9 @@ def acquisition(tallies: DataFrame, site: Site, labels: Sequence[str] = ()) -> D
 def unpivot_measures(wide: DataFrame) -> DataFrame:
     """Three rows per acquisition row, one for each measure, nulls and zeros included."""
     keys = [name for name in wide.columns if name not in MEASURE_TYPES]
-    measures = [F.col(name).cast("double").alias(shown) for name, shown in MEASURE_TYPES.items()]
-    return wide.unpivot(keys, measures, "measure_type", "measure_count")
+    pairs = ", ".join(f"'{shown}', double({name})" for name, shown in MEASURE_TYPES.items())
+    # After `unpivot` Spark would no longer know how the rows are partitioned.
+    return wide.select(*keys, F.expr(f"stack({len(MEASURE_TYPES)}, {pairs}) AS (measure_type, measure_count)"))
 
 
 def active_measures(measures: DataFrame) -> DataFrame:

@@ -107,6 +107,21 @@ def test_the_long_table_scans_the_hits_three_times_with_its_catalog(spark, data,
     assert sum(explain(frame).count("hits.parquet") for frame in [*saved, result]) == 3
 
 
+def test_the_long_table_sums_joins_and_allocates_in_one_partitioning(spark, inputs, explain):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = explain(SiteReports(inputs).sharing_work_by_channel().all_traffic(), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = re.findall("Window|SortMergeJoin|Generate|Exchange|Union", plan)
+    assert steps[:5] == ["Window", "SortMergeJoin", "Generate", "Exchange", "Union"]
+
+
+def test_a_lookup_measures_the_fields_of_its_structs(spark):
+    nested = spark.range(10).selectExpr("struct(id, struct(repeat('x', 1000) AS text) AS inside) AS outside")
+    assert 10_000 < joins.Lookup.of(nested).size_bytes < 11_000
+
+
 @pytest.mark.parametrize("unique", [False, True])
 def test_shared_tallies_give_the_same_reports(inputs, unique):
     without_goals = replace(inputs.site, download_goal=None, form_goal=None)
