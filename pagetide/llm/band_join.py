@@ -39,7 +39,7 @@ def similarity_classes(docs: DataFrame, comparison: TileComparison, count_links:
 
     Two rows are linked if the comparison finds them similar or they have the same shingles. A class is all that links
     connect, and is named after its smallest id. `n_links` counts the other rows that a row is linked to directly.
-    Without `count_links` that column is left out, and fewer pairs have to be compared.
+    Without `count_links`, fewer pairs have to be compared, and `linked` only says whether there is any such row.
     """
     bands = comparison.hasher.permutations // max(comparison.band_rows, 1)
     if not (0 < comparison.threshold <= 1 and 1 <= comparison.band_rows <= 8 and 1 <= bands <= 1 << BAND_BITS):
@@ -68,7 +68,7 @@ def similarity_classes(docs: DataFrame, comparison: TileComparison, count_links:
         (F.col("document") == root).alias("representative"),
         "document",
     )
-    return classed if count_links else classed.drop("n_links")
+    return classed if count_links else classed.withColumn("linked", F.col("n_links") > 0).drop("n_links")
 
 
 def _links(

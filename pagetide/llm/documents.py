@@ -41,11 +41,11 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def with_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each decision with one of the `rows` that have its `document`."""
+def with_rows(decisions: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Each decision with one of the `rows` that have its `document`. A left join also keeps the undecided ones."""
     # Equal types spare the join a cast, and with it a second shuffle of the texts.
     rows = rows.withColumn("document", F.col("document").cast(decisions.schema["document"].dataType))
-    return rows.dropDuplicates(["document"]).join(decisions, "document")
+    return rows.dropDuplicates(["document"]).join(decisions, "document", how)
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:

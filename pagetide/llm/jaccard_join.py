@@ -12,11 +12,14 @@ from math import comb
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetide.llm.band_join import similarity_classes
 from pagetide.llm.documents import identity, whole_row, with_rows
 from pagetide.llm.minhash import MinHasher
 from pagetide.llm.tiles import TileComparison
+from pagetide.operators.joins import Sieve, stack
+from pagetide.sources import scratch
 
 PERMUTATIONS = 160
 BAND_ROWS = 5
@@ -72,10 +75,16 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-6
 ) -> DataFrame:
-    """Exactly one row of each class of `jaccard_join`, that of the smallest id, with all its columns."""
+    """Exactly one row of each class of `jaccard_join`, that of the smallest id, with all its columns.
+
+    Rows that a sieve shows to have no link are kept where they lie, and only the others are shuffled.
+    """
     classes = similarity_classes(docs, _comparison(threshold, shingle_words, tolerance), count_links=False)
-    kept = classes.where("representative").select("document").distinct()
-    return with_rows(kept, docs.select(identity(), whole_row())).select("row.*")
+    linked = scratch.save(classes.where("linked").select("document", "representative").distinct())
+    rows, sieve = docs.select(identity(), whole_row()), Sieve.of(linked, "document")
+    judged = with_rows(linked, sieve.passing(rows, "document"), "left")
+    kept = [sieve.stopped(rows, "document"), judged.where(F.coalesce("representative", F.lit(True)))]
+    return stack(part.select("row") for part in kept).select("row.*")
 
 
 def _comparison(threshold: float, shingle_words: int, tolerance: float) -> TileComparison:

@@ -17,6 +17,7 @@ from pagetide.llm.jaccard_join import (
     jaccard_join,
 )
 from pagetide.llm.minhash import MinHasher
+from pagetide.operators import joins
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, frame, prose, sql_over_documents, with_changed_words, words_of
 from tests.support import assert_same_rows, assert_same_table, rows_of, sample_folder
 
@@ -77,6 +78,12 @@ def test_dropping_around_cores_keeps_the_first_of_each_class(spark, corpus, monk
     assert kept == sorted({(class_id,) for _, class_id, _ in compare_all_pairs(corpus)})
 
 
+def test_unlinked_rows_stay_when_an_overfull_sieve_lets_them_through(spark, corpus, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    kept = rows_of(drop_near_duplicates(frame(spark, corpus)), "doc_id")
+    assert kept == sorted({(class_id,) for _, class_id, _ in compare_all_pairs(corpus)})
+
+
 def test_a_large_group_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
     texts = [f"{prose(70, 200)} ending{number % 300}" for number in range(330)]
     rows = list(enumerate([*texts, with_changed_words(texts[0], [20, 60, 100])]))
