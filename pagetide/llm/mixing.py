@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.documents import identity, whole_row, with_rows, word_count
-from pagetide.operators.joins import Lookup, join_matching_nulls
+from pagetide.operators.joins import Lookup, Sieve, join_matching_nulls
 from pagetide.operators.ordering import with_position, with_running_totals
 from pagetide.sources import scratch
 
 # Sizes within a class differ by less than a fifth, and no source has more than 256 classes.
 _CLASSES_PER_DOUBLING = 4
+_CLASS = ("source", "size_class")
 _RANDOM_BITS = 52
 
 
@@ -51,17 +52,7 @@ def plan_mix(
     Returns `doc_id`, `size`, `source_size`, `target`, `taken` (size times copies), `source`, `copies`, `inclusion`
     (the chance of the sampled copy) and `document`, by which `apply_mix` finds the row.
     """
-    if budget < 0 or max_copies < 1 or max_copies != int(max_copies):
-        raise ValueError("budget can't be negative, and max_copies must be a whole number of at least 1.")
-    sized = _sized(docs, word_count() if size is None else size, propensity)
-    classes = sized.groupBy("source", "size_class").agg(
-        F.count("*").alias("members"),
-        F.sum("size").alias("words"),
-        F.avg("propensity").alias("mean_propensity"),
-        (F.sum(F.col("size") * F.col("propensity")) / F.sum("propensity")).alias("words_per_draw"),
-    )
-    samples = Lookup.of(_sample_sizes(_with_targets(_by_source(classes, weights), budget, max_copies)))
-    ranked = _in_pareto_order(samples.attach(sized, "source", "size_class", match_nulls=True), seed)
+    ranked = _ranked(docs.select(*_measures(size, propensity)), weights, budget, max_copies, seed)
     copies = F.col("certain") + (F.col("rank") <= F.col("draws")).cast("int")
     return ranked.select(
         "document.doc_id",
@@ -78,24 +69,77 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: every row of `docs` as often as its `plan_mix` says. Copies keep their `doc_id`."""
-    taken = plan.where(F.col("copies") > 0).select("document", "copies")
-    rows = with_rows(taken, docs.select(identity("source"), whole_row()))
+    taken = scratch.save(plan.where(F.col("copies") > 0).select("document", "copies"))
+    wanted = Sieve.of(taken, "document").passing(docs.select(identity("source"), whole_row()), "document")
+    rows = with_rows(taken, wanted)
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _sized(docs: DataFrame, size: Column, propensity: Column | None) -> DataFrame:
-    """The only pass over the texts."""
-    size = F.greatest(size, F.lit(0)).cast("long").alias("size")
-    given = [] if propensity is None else [propensity.cast("double").alias("given")]
-    sized = scratch.save(docs.select(identity("source"), "source", size, *given))
-    chosen = F.col("given" if given else "size").cast("double")
-    return sized.select(
-        "document",
-        "source",
-        "size",
-        F.when((chosen > 0) & (chosen < float("inf")), chosen).otherwise(1.0).alias("propensity"),
-        F.coalesce(F.floor(F.log2("size") * _CLASSES_PER_DOUBLING), F.lit(-1)).alias("size_class"),
+def take_mix(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_copies: int = 3,
+    size: Column | None = None,
+    propensity: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows that `apply_mix` gives for the `plan_mix` of the same arguments, taken where they lie.
+
+    A sample is all that comes before the first row it leaves out. Only that cut is kept of each class, and every row
+    works out again which side it is on, so `size` and `propensity` must give the same value each time. Repeated rows
+    that a cut runs through can't tell, and are fetched by a join.
+    """
+    measures = _measures(size, propensity)
+    ranked = _ranked(docs.select(*measures), weights, budget, max_copies, seed)
+    drawn, at_cut = F.col("rank") <= F.col("draws"), F.col("rank").between(F.col("draws"), F.col("draws") + 1)
+    cuts = Lookup.of(
+        ranked.where(at_cut)
+        .groupBy(*_CLASS, "certain", "draws", "members", "mean_propensity")
+        .agg(F.max(F.when(drawn, F.col("place"))).alias("last"), F.min(F.when(~drawn, F.col("place"))).alias("cut"))
+    )
+    rows = _with_place(cuts.attach(_classed(docs.select(*measures, whole_row())), *_CLASS, match_nulls=True), seed)
+    copies = F.col("certain") + F.coalesce(F.col("place") < F.col("cut"), F.lit(True)).cast("int")
+    taken = rows.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
+
+    if cuts.rows.where(F.col("last") == F.col("cut")).isEmpty():
+        return taken
+    beside_cut = cuts.select(*_CLASS, "cut").attach(ranked.where(drawn), *_CLASS, match_nulls=True)
+    tied = beside_cut.where(F.col("place") == F.col("cut")).withColumn("copies", F.lit(1))
+    return taken.union(apply_mix(docs, tied))
+
+
+def _measures(size: Column | None, propensity: Column | None) -> list[Column]:
+    """All that is read from a document."""
+    size = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long").alias("size")
+    given = [] if propensity is None else [propensity.cast("double").alias("propensity")]
+    return [identity("source"), F.col("source"), size, *given]
+
+
+def _classed(measured: DataFrame) -> DataFrame:
+    chosen = F.col("propensity" if "propensity" in measured.columns else "size").cast("double")
+    return measured.withColumns(
+        {
+            "propensity": F.when((chosen > 0) & (chosen < float("inf")), chosen).otherwise(1.0),
+            "size_class": F.coalesce(F.floor(F.log2("size") * _CLASSES_PER_DOUBLING), F.lit(-1)),
+        }
+    )
+
+
+def _ranked(measured: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int) -> DataFrame:
+    """Every row with its source's target, its class's `certain` copies and `draws`, and its own `rank` there."""
+    if budget < 0 or max_copies < 1 or max_copies != int(max_copies):
+        raise ValueError("budget can't be negative, and max_copies must be a whole number of at least 1.")
+    sized = _classed(scratch.save(measured))
+    classes = sized.groupBy(*_CLASS).agg(
+        F.count("*").alias("members"),
+        F.sum("size").alias("words"),
+        F.avg("propensity").alias("mean_propensity"),
+        (F.sum(F.col("size") * F.col("propensity")) / F.sum("propensity")).alias("words_per_draw"),
     )
+    samples = Lookup.of(_sample_sizes(_with_targets(_by_source(classes, weights), budget, max_copies)))
+    placed = _with_place(samples.attach(sized, *_CLASS, match_nulls=True), seed).withColumn("sample", F.struct(*_CLASS))
+    return with_running_totals(placed, "sample", F.col("block"), ["place.pareto", "document"], {"rank": F.lit(1)})
 
 
 def _by_source(classes: DataFrame, weights: DataFrame) -> DataFrame:
@@ -153,15 +197,15 @@ def _odds(chance: Column) -> Column:
     return F.try_divide(chance, 1 - chance)
 
 
-def _in_pareto_order(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each row's `inclusion`, and its `rank` in its class by random odds over inclusion odds."""
+def _with_place(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each row's `inclusion`, its `place` in its class by random odds over inclusion odds, and its `block`."""
     random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 64 - _RANDOM_BITS) + 0.5) / 2.0**_RANDOM_BITS
     favour = F.col("propensity") / F.col("mean_propensity")
     inclusion = F.col("draws") * favour / (F.col("draws") * favour + (F.col("members") - F.col("draws")))
-    drawn = rows.withColumns({"inclusion": inclusion, "sample": F.struct("source", "size_class")})
-    pareto = F.try_divide(_odds(random), _odds(F.col("inclusion")))
+    pareto = F.try_divide(_odds(random), _odds(inclusion))
 
     # The same order, spread nearly evenly between 0 and 1, cuts a class of n rows into √n blocks that rank themselves.
     spread = random / (random + (1 - random) * favour)
-    block = F.floor(spread * F.sqrt("members"))
-    return with_running_totals(drawn, "sample", block, [pareto, "document"], {"rank": F.lit(1)})
+    # A class that gives none or all of its rows has no odds, but its places must still ascend with its blocks.
+    place = F.struct(F.coalesce(pareto, spread).alias("pareto"), "document")
+    return rows.withColumns({"inclusion": inclusion, "place": place, "block": F.floor(spread * F.sqrt("members"))})

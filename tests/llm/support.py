@@ -15,7 +15,7 @@ DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.st
 PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 # Names that the operators use for their own results and working columns.
 CLASHING = """row document content hash kept keep_id size copies score predicted rank bucket shard bytes depth start
-length node serial weight target class_id host path rule verdict n_tokens count _salt _word _block""".split()
+length node serial weight target class_id host path rule verdict n_tokens count place cut _salt _word _block""".split()
 
 
 def prose(seed: int, words: int = 120) -> str:

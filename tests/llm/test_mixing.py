@@ -1,13 +1,14 @@
 """A mix meets its targets with certain copies and a Pareto sample of fixed size."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagetide.llm import queries
-from pagetide.llm.mixing import apply_mix, cycling_weights, plan_mix
-from tests.llm.support import CLASHING, ODD_DOCUMENTS, frame, runs_python, words_of
+from pagetide.llm.mixing import apply_mix, cycling_weights, plan_mix, take_mix
+from tests.llm.support import CLASHING, ODD_DOCUMENTS, frame, prose, runs_python, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of, sample_folder
 
 
@@ -66,7 +67,33 @@ def test_odd_rows_are_planned_and_taken_whole(odd):
     assert_same_rows([(row.doc_id, len(words_of(row.text)), row.source) for row in rows], taken)
 
 
+def test_a_mix_is_taken_as_planned_without_shuffling_a_text(spark, capsys):
+    docs = frame(spark, [(number, prose(number, 5 + number % 40), "aab"[number % 3]) for number in range(600)])
+    options = {"budget": 1.3, "propensity": F.col("doc_id") % 5, "seed": 7}
+    mixed = take_mix(docs, weights(spark, a=1, b=2), **options)
+    planned = plan_mix(docs, weights(spark, a=1, b=2), **options).collect()
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter({row.doc_id: row.copies for row in planned})
+
+    mixed.explain()
+    assert not re.search(r"\bExchange", capsys.readouterr().out) and not runs_python(mixed)
+
+
+def test_a_source_without_draws_gives_only_its_certain_copies(spark):
+    docs = frame(spark, [(number, "three words here", "ab"[number % 2]) for number in range(800)])
+    taken = Counter(row.doc_id for row in take_mix(docs, weights(spark, a=1)).collect())
+    assert taken == dict.fromkeys(range(0, 800, 2), 2)
+
+
+def test_a_cut_may_run_through_repeated_rows_among_odd_ones(spark, odd):
+    docs = odd.unionByName(with_clashing_columns(frame(spark, [(77, prose(77, 200), "repeats")] * 100)))
+    shares = weights(spark, a=1, b=8, repeats=2)
+    mixed = rows_of(take_mix(docs, shares))
+    assert 0 < sum(row[0] == 77 for row in mixed) < 100
+    assert_same_rows(mixed, rows_of(apply_mix(docs, plan_mix(docs, shares))))
+
+
 def test_tables_without_rows_or_without_words(spark, empty):
+    assert take_mix(empty, cycling_weights(empty, (1, 2))).collect() == []
     assert plan_mix(empty, cycling_weights(empty, (1, 2))).collect() == []
     blank = plan_mix(frame(spark, [(1, None, "a")]), weights(spark, a=1))
     assert rows_of(blank, "doc_id", "size", "source_size", "target", "taken") == [(1, 0, 0, 0, 0)]
