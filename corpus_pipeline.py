@@ -32,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, so that the sources give words in proportion to their weights."""
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.cycling_weights(docs, queries.SOURCE_WEIGHTS)))
+    return mixing.take_mix(docs, mixing.cycling_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
