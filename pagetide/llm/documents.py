@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pagetide.operators.joins import Sieve
+from pagetide.operators.joins import Sieve, stack
+from pagetide.sources import scratch
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -53,6 +54,18 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return with_rows(wanted, Sieve.of(wanted, "document").passing(docs.select(identity(), "text"), "document"))
 
 
+def only_representatives(docs: DataFrame, linked: DataFrame) -> DataFrame:
+    """`docs` with one row of each `linked` document that is a `representative`, and none of the other linked ones.
+
+    Rows that a sieve shows not to be linked are kept where they lie, and only the others are shuffled.
+    """
+    linked = scratch.save(linked.select("document", "representative").distinct())
+    rows, sieve = docs.select(identity(), whole_row()), Sieve.of(linked, "document")
+    judged = with_rows(linked, sieve.passing(rows, "document"), "left")
+    kept = [sieve.stopped(rows, "document"), judged.where(F.coalesce("representative", F.lit(True)))]
+    return stack(part.select("row") for part in kept).select("row.*")
+
+
 def each_text(texts: pa.Array) -> Iterator[str]:
     """The strings of a batch one at a time, with null as empty and bytes that aren't UTF-8 replaced."""
     return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.binary()))

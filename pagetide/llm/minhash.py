@@ -12,6 +12,17 @@ _HALF = np.uint64(32)
 _SLAB = 1024
 
 
+def word_shingles(words: list[bytes], length: int) -> np.ndarray:
+    """The distinct 64-bit hashes of all runs of `length` words, ascending. Fewer words, or none, are one run."""
+    words = words + [b""] * (length - len(words))
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    runs = np.zeros(len(words) - length + 1, np.uint64)
+    for offset in range(length):
+        runs = runs * _ROLL + hashes[offset : offset + len(runs)]
+    runs = np.sort((runs ^ runs >> _HALF) * _MIX)
+    return runs[np.append(True, runs[1:] != runs[:-1])]
+
+
 class MinHasher:
     """Hashes shingles of `shingle_words` words under `permutations` universal hash functions.
 
@@ -31,14 +42,7 @@ class MinHasher:
 
         Words are lower-cased and split at ASCII white space. A text with too few words, or none, is one shingle.
         """
-        words = text.lower().encode().split()
-        words += [b""] * (self.shingle_words - len(words))
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        runs = np.zeros(len(words) - self.shingle_words + 1, np.uint64)
-        for offset in range(self.shingle_words):
-            runs = runs * _ROLL + hashes[offset : offset + len(runs)]
-        runs = np.sort((runs ^ runs >> _HALF) * _MIX)
-        return runs[np.append(True, runs[1:] != runs[:-1])]
+        return word_shingles(text.lower().encode().split(), self.shingle_words)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The least shingle under each permutation, scrambled so that any of its 32 bits tells shingles apart."""
