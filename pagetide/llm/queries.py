@@ -1,17 +1,21 @@
-"""Named queries. Each applies one operator to a whole table of a folder: `documents`, `pages` and `labels`."""
+"""Named queries. Each applies one operator to a whole table of a folder: `documents`, `pages` or `embeddings`."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.llm import exact_dedup, fingerprints, html_extraction, mixing, quality, url_filter
+from pagetide.llm import exact_dedup, fingerprints, html_extraction, mixing, quality, resampling, url_filter
 from pagetide.llm.documents import read_table, whole_text
 from pagetide.llm.jaccard_join import jaccard_join
+from pagetide.llm.near_dedup import NearDuplicates, mark_near_duplicates
 from pagetide.llm.packing import pack_batches
 from pagetide.llm.sharding import assign_shards
 from pagetide.llm.token_counts import count_tokens, read_vocabulary, token_count
 from pagetide.llm.url_filter import ALLOW, BLOCK, Rule
+from pagetide.llm.vector_codes import encode_vectors, fit_codebooks
+from pagetide.operators.joins import Lookup
+from pagetide.sources import scratch
 
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
@@ -90,3 +94,31 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     marked = exact_dedup.mark_exact_copies(docs, exact_dedup.without_white_space(), F.length(whole_text()))
     return marked.withColumn("text_sha256", F.sha2("content", 256)).drop("content")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How like the `benchmark` texts each document is, and its rank in a tenth of the corpus that is drawn by that."""
+    docs = read_table(spark, folder, "documents")
+    model = resampling.fit_importance(docs, read_table(spark, folder, "benchmark"))
+    return resampling.plan_resample(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four-byte code, with what is lost for the vector and for all vectors of its label."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    coded = scratch.save(encode_vectors(vectors, codebooks, "label"))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error"))
+    by_label = Lookup.of(coded.groupBy("label").agg(total.alias("label_error")))
+    return by_label.attach(coded, "label", match_nulls=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of near duplicates by four-word shingles, and whether it is the one that stays."""
+    return mark_near_duplicates(read_table(spark, folder, "documents"), NearDuplicates(shingle_words=4))

@@ -39,3 +39,32 @@ GROUP BY doc_id
 """
 
 FINGERPRINT_NEAR_COPIES = f"SELECT doc_id, class_id, n_links FROM ({SIMILAR_DOCUMENTS})"
+
+NEAR_DUPLICATE_COMPONENTS = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([words[start:start + 3] FOR start IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM words
+    WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT one.doc_id, other.doc_id AS partner, one.size
+    FROM sized AS one JOIN sized AS other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached AS (
+    FROM links
+    UNION
+    SELECT reached.doc_id, links.partner, reached.size FROM reached JOIN links ON reached.partner = links.doc_id
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, coalesce(min(partner), doc_id) AS component_id,
+    doc_id = component_id AS kept
+FROM documents LEFT JOIN reached USING (doc_id)
+GROUP BY doc_id
+"""
