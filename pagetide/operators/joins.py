@@ -146,15 +146,18 @@ class Sieve:
 
     It is a table of at most `SIEVE_WORDS` 64-bit words, so it can be broadcast however many keys it holds. A held
     key always passes. Of the others, one in a thousand passes at two million keys and one in 30 at eight million.
+    A filter so full that it would pass most of them has no `words`, and passes everything at no cost.
     """
 
-    words: DataFrame
+    words: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Sieve:
         """The filter that holds every `key` of `rows`."""
         word, bits = _place_in_sieve(key)
-        return cls(scratch.save(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+        filled = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        words, passed = scratch.save_and_measure(filled, F.sum((F.bit_count("_bits") / 64) ** 4))
+        return cls(words if passed < SIEVE_WORDS / 2 else None)
 
     def passing(self, large: DataFrame, key: str) -> DataFrame:
         """The rows of `large` whose key may be held."""
@@ -165,6 +168,8 @@ class Sieve:
         return self._sift(large, key, passes=False)
 
     def _sift(self, large: DataFrame, key: str, passes: bool) -> DataFrame:
+        if self.words is None:
+            return large.where(F.lit(passes))
         word, bits = _place_in_sieve(key)
         # A semi join would be pushed below the key's projection, and compute the key once for every bit.
         probed = large.join(F.broadcast(self.words), word == F.col("_word"), "left")
