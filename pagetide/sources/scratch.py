@@ -6,6 +6,9 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +18,7 @@ from pagetide.sources import files
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-_OWN_FOLDER_NAME = f"pagetide-{uuid4().hex}"
+_own_folder_name = ContextVar("own_folder_name", default=f"pagetide-{uuid4().hex}")
 _choosing_folder = threading.Lock()
 
 
@@ -46,7 +49,7 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 
 def _own_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/{_OWN_FOLDER_NAME}"
+    return f"{shared_folder(spark)}/{_own_folder_name.get()}"
 
 
 def release(spark: SparkSession) -> None:
@@ -55,6 +58,17 @@ def release(spark: SparkSession) -> None:
     file_system.delete(location, True)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread saves in the block when it ends, so that an endless stream doesn't pile tables up."""
+    outer = _own_folder_name.set(f"{_own_folder_name.get()}/block-{uuid4().hex}")
+    try:
+        yield
+    finally:
+        release(spark)
+        _own_folder_name.reset(outer)
+
+
 def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table and return that, free of its lineage and with its size known to Spark."""
     spark = rows.sparkSession
