@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import nullcontext
 from datetime import date, timedelta
-from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from pagetide.settings import Site
 from pagetide.sources import csv_files, schemas, scratch
 from pagetide.sources.dataset import Inputs
 from pagetide.sources.partitioned import days_of
-from pagetide.sources.warehouse import Warehouse
+from pagetide.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -96,26 +95,30 @@ def write_facts(warehouse: Warehouse, facts: dict[str, DataFrame], days: Collect
 
 
 def incremental_load(
-    inputs: Inputs, warehouse: Warehouse, run_date: date, export_folder: str | None = None
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_date: date,
+    export_folder: str | None = None,
+    before_write: Callable[[str], None] = csv_files.announce,
 ) -> DateRange:
     """Bring the warehouse up to the day before `run_date`, and return the window that was loaded.
 
-    An empty window changes nothing, so the job may be started twice on one day. After a failure, starting it
-    again is all that is needed.
+    The four facts, the mark and the export change together. A run that fails before that leaves them as they were,
+    though its new pages stay, and starting it again is all that is needed. An empty window loads nothing, so the job
+    may be started twice on one day. `before_write` hears of each step, as `Load` describes.
 
     Raises:
         MissingStartError: The warehouse has never been loaded.
     """
     window = next_window(warehouse, run_date)
-    if not window.days:
-        log.info("The warehouse is up to date for %s", run_date)
-        return window
-    facts = prepare_facts(SiteReports(inputs, window), warehouse, run_date)
-    writes = [partial(write_facts, warehouse, facts, window.days)]
-    if export_folder is not None:
-        writes.append(partial(csv_files.write_bundle, facts, export_folder))
-    with warehouse.holding_mark(window.start):
-        concurrently(warehouse.spark, call, writes)
+    if window.days:
+        facts = prepare_facts(SiteReports(inputs, window), warehouse, run_date)
+        warehouse.publish(Load(facts, window.days, export_folder, before_write))
+    else:
+        warehouse.finish_publishing()
+        if export_folder:
+            csv_files.finish_bundle(warehouse.spark, export_folder)
+    log.info("The warehouse is up to date for %s", run_date)
     return window
 
 
@@ -148,9 +151,11 @@ def backfill(
 def fill_gaps(archive: Inputs, warehouse: Warehouse) -> None:
     """Load every run of days that `traffic_all` lacks from archived hits, oldest first.
 
-    Each run is a load of its own, with its own choice of pages. Stored rows never change: a fact gains rows only on
-    days where it has none. They are dated no later than the mark, so the next scheduled load covers the same days.
+    Each run is a load of its own, with its own choice of pages, and is published whole or not at all. Stored rows never
+    change: a fact gains rows only on days where it has none. They are dated no later than the mark, so the next
+    scheduled load covers the same days.
     """
+    warehouse.finish_publishing()
     mark, archived_days = warehouse.mark(), days_of(archive.hits)
     gaps = upkeep.missing_load_days({schemas.MARK_FACT: warehouse.fact(schemas.MARK_FACT)})
     for start, end in sorted(gaps.select("first_date", "last_date").collect()):
@@ -158,7 +163,10 @@ def fill_gaps(archive: Inputs, warehouse: Warehouse) -> None:
         if archived_days.isdisjoint(window.days):
             continue
         facts = prepare_facts(SiteReports(archive, window), warehouse, min(end + timedelta(days=1), mark))
-        for name in sorted(facts, key=lambda fact: fact == schemas.MARK_FACT):
-            free_days = sorted(set(window.days) - days_of(warehouse.fact(name, window.days)))
-            warehouse.write_fact(name, facts[name].where(F.col("event_date").isin(free_days)), free_days)
+        warehouse.publish(Load({name: _on_free_days(warehouse, name, rows, window) for name, rows in facts.items()}))
         log.info("Filled the gap from %s to %s", start, end)
+
+
+def _on_free_days(warehouse: Warehouse, name: str, rows: DataFrame, window: DateRange) -> DataFrame:
+    free_days = set(window.days) - days_of(warehouse.fact(name, window.days))
+    return rows.where(F.col("event_date").isin(sorted(free_days)))

@@ -92,6 +92,19 @@ def control_totals(facts: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     return fact_measures(facts).groupBy("fact", *keys).agg(*_row_counts(), F.sum("measure").alias("total"))
 
 
+def extent(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each fact, even an empty one: its number of rows, last day and summed measure."""
+    return stack(
+        rows.agg(
+            F.lit(name).alias("fact"),
+            F.count("*").alias("row_count"),
+            F.max("event_date").alias("last_date"),
+            F.zeroifnull(F.sum(F.col(schemas.FACT_MEASURES[name]).cast("double"))).alias("total"),
+        )
+        for name, rows in facts.items()
+    )
+
+
 def inventory(dimension: DataFrame, facts: Mapping[str, DataFrame], by: str = "date_added") -> DataFrame:
     """The control totals of every stored load, or of every `event_date`, and one row for the dimension."""
     loads = control_totals(facts, by).withColumnRenamed("fact", "table_name")

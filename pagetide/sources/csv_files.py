@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from pagetide.session import concurrently
 from pagetide.sources import schemas
+from pagetide.sources.stages import Stage, decided_stages, finish_stages, new_stage
+
+log = logging.getLogger(__name__)
 
 # A file whose cells may hold line breaks can't be split among tasks, so files are kept short.
 ROWS_PER_FILE = 1_000_000
@@ -51,12 +56,42 @@ def read_outlet_sheet(spark: SparkSession, path: str) -> DataFrame:
     return read_sheet(spark, path, ["media", "session_source", "media_type", "media_subtype"])
 
 
+def announce(step: str) -> None:
+    """Log which table or part of an export is about to be written."""
+    log.info("Writing %s", step)
+
+
 def write_bundle(facts: Mapping[str, DataFrame], folder: str) -> None:
-    """Export each fact to a folder of its name, replacing that fact's previous export."""
-    spark = next(iter(facts.values())).sparkSession
-    concurrently(spark, lambda name: write_csv(facts[name], f"{folder}/{name}", "overwrite"), facts)
+    """Export the four facts, each to a folder of its name, replacing the previous export as one change."""
+    stage_bundle(facts, folder).complete()
+
+
+def stage_bundle(facts: Mapping[str, DataFrame], folder: str, before_write: Callable[[str], None] = announce) -> Stage:
+    """Prepare `write_bundle`, which changes nothing until the stage is decided. A step is named `export/<fact>`."""
+    spark, stage = facts[schemas.MARK_FACT].sparkSession, new_stage(folder)
+
+    def write(name: str) -> None:
+        before_write(f"export/{name}")
+        write_csv(facts[name], f"{stage}/{name}")
+
+    finish_bundle(spark, folder)
+    concurrently(spark, write, schemas.FACTS)
+    return Stage(spark, stage, partial(_copy_bundle, spark, folder, stage))
+
+
+def finish_bundle(spark: SparkSession, folder: str) -> None:
+    """Copy into place an export that a stopped job had decided."""
+    finish_stages(spark, folder, partial(_copy_bundle, spark, folder))
 
 
 def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four exported facts by name."""
-    return {name: read_csv(spark, f"{folder}/{name}", schema) for name, schema in schemas.FACTS.items()}
+    """The four exported facts by name, all from the same export."""
+    source = next(iter(decided_stages(spark, folder)), folder)
+    return {name: read_csv(spark, f"{source}/{name}", schema) for name, schema in schemas.FACTS.items()}
+
+
+def _copy_bundle(spark: SparkSession, folder: str, stage: str) -> None:
+    def copy(name: str) -> None:
+        write_csv(read_csv(spark, f"{stage}/{name}", schemas.FACTS[name]), f"{folder}/{name}", "overwrite")
+
+    concurrently(spark, copy, schemas.FACTS)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.functions.events import is_dated
 from pagetide.settings import Site, configured_sites
 from pagetide.sources import files, schemas, scratch
+from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.stages import decided_stages
 from pagetide.sources.warehouse import ParquetWarehouse
 
 
@@ -36,9 +38,17 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """One of the tables that `schemas.TABLES` names."""
         schema, path = schemas.TABLES[name], f"{self.folder}/{name}"
-        if files.exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
-        return self.spark.read.schema(schema).parquet(f"{path}.parquet")
+        if not files.exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(f"{path}.parquet")
+        if "event_date" in schema.names and decided_stages(self.spark, path):
+            return PartitionedTable(self.spark, path, schema).read()
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def create_views(self) -> None:
+        """Let the session's SQL read each table that the folder has by its name."""
+        found = {name.removesuffix(".parquet") for name in files.names_in(self.spark, self.folder)}
+        for name in found & schemas.TABLES.keys():
+            self.table(name).createOrReplaceTempView(name)
 
     @cached_property
     def site(self) -> Site:
@@ -55,6 +65,11 @@ class Dataset:
         """The tracked events that belong to a reporting day."""
         return self.hits.where(is_dated())
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """The tracked events and their retries. Only the latter have a `delivery_id`."""
+        return self.table("hit_retries").unionByName(self.hits, allowMissingColumns=True)
+
     @cached_property
     def snapshots(self) -> DataFrame:
         """The stored fetch of each URL."""
@@ -85,7 +100,7 @@ class Dataset:
         """The same with the old hits that were kept for filling gaps."""
         return Inputs(self.table("archived_hits"), self.snapshots, self.outlets, self.site)
 
-    def warehouse_copy(self, *tables: str) -> ParquetWarehouse:
-        """A warehouse in scratch space that starts out as the named tables, for a job to be tried out on."""
+    def warehouse_copy(self, *tables: str, folder: str | None = None) -> ParquetWarehouse:
+        """A warehouse that starts out as the named tables, for a job to be tried out on. By default it is a new one."""
         originals = {name: self.table(name) for name in tables}
-        return ParquetWarehouse(self.spark, scratch.new_path(self.spark, "warehouse"), originals)
+        return ParquetWarehouse(self.spark, folder or scratch.new_path(self.spark, "warehouse"), originals)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same to any process, with its file system and from the root."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)
@@ -38,6 +46,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file that holds one line of text."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(f"{line}\n".encode())
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """What `write_line` wrote, or None if it was cut short."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        line, ended, _ = bytes(stream.readAllBytes()).rpartition(b"\n")
+    return line.decode() if ended else None
+
+
 def publish(spark: SparkSession, written: str, target: str, modified: int) -> None:
     """Move a finished file to where readers look for it, dated `modified` seconds after the epoch."""
     file_system, location = locate(spark, written)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from uuid import uuid4
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from pagetide.session import concurrently
 from pagetide.sources import files
+from pagetide.sources.stages import Stage, decided_stages, finish_stages, new_stage
 
 Partition = date | int | None
 
@@ -49,15 +50,17 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or the given partitions without even listing the others' files."""
+        # A stage that is gone by now was copied in full, so stages are looked for before the files are listed.
+        stages = decided_stages(self.spark, self.path)
         rows = self._read_files(partitions)
-        for stage in self._unfinished_rewrites():
+        for stage in stages:
             staged = self._staged(stage) if partitions is None else self._staged(stage).where(self.within(partitions))
             rows = rows.where(~self.within(self._listed_in(stage))).unionByName(staged)
         return rows
 
     def partitions(self) -> set[Partition]:
         """The partitions that have been written to the folder, even if they are empty now."""
-        return self._listed_in(self.path).union(*map(self._listed_in, self._unfinished_rewrites()))
+        return self._listed_in(self.path).union(*map(self._listed_in, decided_stages(self.spark, self.path)))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to."""
@@ -72,38 +75,39 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
-        self._finish_rewrites()
+        self.finish_rewrites()
         self._write(self._rebalanced(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` has rows for. After a crash, the same rows must be written again."""
-        self._finish_rewrites()
+        self.finish_rewrites()
         self._write(self._rebalanced(rows), "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Like `overwrite`, and empty those of `partitions` that `rows` has no rows for. `rows` is read twice."""
-        self._finish_rewrites()
-        self._swap_in(rows, self._sizes(rows), partitions)
+        self.finish_rewrites()
+        self._count_and_swap_in(rows, partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Like `replace`, for rows that are made from the stored ones and so can't be made again after a crash.
-
-        They are staged inside the table's folder, and a file `ready` then decides the change. From there on readers
-        take the partitions concerned from the stage, and if the swap is cut short, the next writer finishes it.
-        """
-        self._finish_rewrites()
-        stage = f"{self.path}/_rewrites/{uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(f"{stage}/rows")
-        staged = self._staged(stage)
-        sizes = self._sizes(staged)
-        for partition in {*sizes, *partitions}:
-            files.make_folder(self.spark, f"{stage}/{self._name(partition)}")
-        files.touch(self.spark, f"{stage}/ready")
-        self._swap_in(staged, sizes, partitions)
-
-        for made_here in (f"{stage}/ready", stage):
-            file_system, location = files.locate(self.spark, made_here)
-            file_system.delete(location, True)
+        """Like `replace`, as one change. This suits rows that are made from stored ones, and can't be made again."""
+        self.stage(rows, partitions).complete()
+
+    def stage(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> Stage:
+        """Prepare a `rewrite`, which changes nothing until its stage is decided."""
+        self.finish_rewrites()
+        path, written = new_stage(self.path), Observation()
+        # Inside a struct, null is collected like any other partition.
+        sizes = F.collect_set(F.struct(self.column)).alias("filled"), F.count("*").alias("rows")
+        rows.select(*self.schema.names).observe(written, *sizes).write.parquet(f"{path}/rows")
+        filled = {partition for (partition,) in written.get["filled"]}
+        for partition in {*filled, *partitions}:
+            files.make_folder(self.spark, f"{path}/{self._name(partition)}")
+        are_small = written.get["rows"] <= SMALL_PARTITION_ROWS * min(len(filled), 10)
+        return Stage(self.spark, path, partial(self._swap_in, self._staged(path), are_small, {*partitions} - filled))
+
+    def finish_rewrites(self) -> None:
+        """Copy into place what a stopped job had decided. Every write begins with this."""
+        finish_stages(self.spark, self.path, lambda at: self._count_and_swap_in(self._staged(at), self._listed_in(at)))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store `changes` in place of the rows with the same keys, null matching null. `changes` is read repeatedly."""
@@ -123,31 +127,18 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _unfinished_rewrites(self) -> list[str]:
-        stages = (f"{self.path}/_rewrites/{name}" for name in files.names_in(self.spark, f"{self.path}/_rewrites"))
-        return [stage for stage in stages if {"ready", "done"} & {*files.names_in(self.spark, stage)} == {"ready"}]
-
-    def _finish_rewrites(self) -> None:
-        """Complete what a stopped job had decided. Its stage is marked `done`, and left for its owner to remove."""
-        for stage in self._unfinished_rewrites():
-            staged = self._staged(stage)
-            self._swap_in(staged, self._sizes(staged), self._listed_in(stage))
-            files.touch(self.spark, f"{stage}/done")
-
     def _staged(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
-    def _sizes(self, rows: DataFrame) -> dict[Partition, int]:
-        return dict(rows.groupBy(self.column).count().collect())
-
-    def _swap_in(self, rows: DataFrame, sizes: dict[Partition, int], partitions: Collection[Partition]) -> None:
-        self._empty(set(partitions) - sizes.keys())
-        if max(sizes.values(), default=0) > SMALL_PARTITION_ROWS:
-            self._write(self._rebalanced(rows), "overwrite")
-        else:
-            # Rebalancing goes by bytes, and would leave one task to open all these small files in turn.
-            tasks = max(min(len(sizes), self.spark.sparkContext.defaultParallelism), 1)
-            self._write(rows.repartition(tasks, self.column), "overwrite")
+    def _count_and_swap_in(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        sizes = dict(rows.groupBy(self.column).count().collect())
+        self._swap_in(rows, max(sizes.values(), default=0) <= SMALL_PARTITION_ROWS, {*partitions} - sizes.keys())
+
+    def _swap_in(self, rows: DataFrame, are_small: bool, emptied: set[Partition]) -> None:
+        self._empty(emptied)
+        # Rebalancing goes by bytes, and would leave one task to open the files of all small partitions in turn.
+        tasks = self.spark.sparkContext.defaultParallelism
+        self._write(rows.repartition(tasks, self.column) if are_small else self._rebalanced(rows), "overwrite")
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """`rows` arranged so that a small partition becomes one file and a large one is split among tasks."""

@@ -45,6 +45,7 @@ HITS = schema(
     city=TEXT,
     device=TEXT,
 )
+HIT_RETRIES = T.StructType([*schema(delivery_id=LONG), *HITS])
 PAGE_SNAPSHOTS = schema(page_url=TEXT, html=TEXT, http_status=INT, redirect_url=TEXT, fetched_ts=TIMESTAMP)
 REFERRAL_SITES = schema(media=TEXT, session_source=TEXT, media_type=TEXT, media_subtype=TEXT, notes=TEXT)
 CAMPAIGN_PAGES = schema(campaign=TEXT, page_url=TEXT)
@@ -104,6 +105,7 @@ FACT_MEASURES = {
 TABLES = {
     "hits": HITS,
     "archived_hits": HITS,
+    "hit_retries": HIT_RETRIES,
     "page_snapshots": PAGE_SNAPSHOTS,
     "referral_sites": REFERRAL_SITES,
     "campaign_pages": CAMPAIGN_PAGES,

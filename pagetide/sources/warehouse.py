@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pagetide.session import concurrently
-from pagetide.sources import files, schemas
+from pagetide.sources import csv_files, files, schemas
 from pagetide.sources.partitioned import CopyOnWriteTable, PartitionedTable
+from pagetide.sources.stages import Stage, decide_together
 
 PAGES_PER_BLOCK = 1_000_000
 
 
+@dataclass(frozen=True)
+class Load:
+    """What is published as one change: the four `facts` for some `days`, and their export if it has a folder.
+
+    `before_write` is called with the name of each fact, or `export/<fact>`, just before that is prepared.
+    """
+
+    facts: Mapping[str, DataFrame]
+    days: Collection[date] = ()
+    export_folder: str | None = None
+    before_write: Callable[[str], None] = csv_files.announce
+
+    def stage_export(self) -> Stage:
+        """Write the export where no reader looks yet."""
+        return csv_files.stage_bundle(self.facts, self.export_folder, self.before_write)
+
+
 class Warehouse(Protocol):
     """What a load needs of its target. Only one load may write to a warehouse at a time."""
 
@@ -44,10 +64,23 @@ class Warehouse(Protocol):
     def write_fact(self, name: str, rows: DataFrame, days: Collection[date]) -> None:
         """Store a fact's rows for `days` in such a way that doing it again doubles nothing."""
 
+    def publish(self, load: Load) -> None:
+        """Like `write_fact` for all facts of a load, so that readers find either all of them or none."""
+
+    def finish_publishing(self) -> None:
+        """Complete the work that a job left undone when it was stopped after its load had become visible."""
+
+    def version(self) -> object:
+        """A value that changes whenever a published load could make facts that are read in turn disagree."""
+
 
 def read_facts(warehouse: Warehouse, days: Collection[date] | None = None) -> dict[str, DataFrame]:
-    """All four facts by name."""
-    return concurrently(warehouse.spark, lambda name: warehouse.fact(name, days), schemas.FACTS)
+    """All four facts by name. They are looked up again if a load is published meanwhile."""
+    while True:
+        version = warehouse.version()
+        facts = concurrently(warehouse.spark, lambda name: warehouse.fact(name, days), schemas.FACTS)
+        if warehouse.version() == version:
+            return facts
 
 
 class ParquetWarehouse:
@@ -99,7 +132,7 @@ class ParquetWarehouse:
 
         So the old mark is noted as an empty file, and stays in force until a second file says that the block ended.
         """
-        number = len(files.names_in(self.spark, self._journal))
+        number = self.version()
         files.touch(self.spark, f"{self._journal}/{number:08d}_hold_{mark}")
         yield
         files.touch(self.spark, f"{self._journal}/{number + 1:08d}_release")
@@ -130,6 +163,32 @@ class ParquetWarehouse:
     def write_fact(self, name: str, rows: DataFrame, days: Collection[date]) -> None:
         self.tables[name].replace(rows, days)
 
+    def publish(self, load: Load) -> None:
+        """Facts and export are staged side by side, and one record in the journal decides them all.
+
+        That record also ends a hold on the mark. The fact that carries the mark is copied into place last, for the sake
+        of tools that read the folders as plain Parquet.
+        """
+
+        def stage(part: str) -> Stage:
+            if part not in load.facts:
+                return load.stage_export()
+            load.before_write(part)
+            return self.tables[part].stage(load.facts[part], load.days)
+
+        stages = concurrently(self.spark, stage, [*load.facts, "export"] if load.export_folder else load.facts)
+        decide_together(self.spark, stages.values(), f"{self._journal}/{self.version():08d}_commit_{uuid4().hex}")
+        last = stages.pop(schemas.MARK_FACT)
+        concurrently(self.spark, Stage.complete, stages.values())
+        last.complete()
+
+    def finish_publishing(self) -> None:
+        for table in self.tables.values():
+            table.finish_rewrites()
+
+    def version(self) -> int:
+        return len(files.names_in(self.spark, self._journal))
+
 
 def _with_id_block(pages: DataFrame) -> DataFrame:
     return pages.withColumn("id_block", F.floor(F.col("page_id") / PAGES_PER_BLOCK))

@@ -164,6 +164,16 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
         return [row(row_id) for row_id in range(300)]
 
+    def retry(delivery_id: int) -> tuple:
+        first = random.choice([hits[0], random.choice(hits), random_hit(9000 + delivery_id % 20)])
+        event_id, day, happened, _, *rest = random_hit(first[0])
+        return delivery_id, event_id, day, happened, first[3] + timedelta(random.choice([0, 0, 1, 9])), *rest
+
+    def archived_hit(event_id: int) -> tuple:
+        _, day, happened, received, user, *rest = random_hit(event_id)
+        age = timedelta(random.choice([20, 60]))
+        return event_id, day and day - age, happened - age, received - age, user and user * 2, *rest
+
     hits = [random_hit(event_id) for event_id in random.sample(range(-5000, 5000), 2500)]
     fetched = datetime(2024, 3, 1)
     return write_tables(
@@ -180,4 +190,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         session_export=export([0, 1, 5], [0, 2]),
         conversion_export=export([0.0, 0.25, 1.0], [0.0, 0.03125, 0.75]),
         engagement_lines=[(number, "report.csv", line) for number, line in enumerate(ENGAGEMENT_LINES)],
+        hit_retries=[retry(delivery_id) for delivery_id in range(400)],
+        archived_hits=[archived_hit(event_id) for event_id in range(300)] * 2,
     )

@@ -87,6 +87,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def stored_files(folder: Path | str) -> dict[Path, int]:
+    """Every Parquet file under a folder, with when it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return _sorted(tuple(row) for row in frame.select(*(columns or ["*"])).collect())

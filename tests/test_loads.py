@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pagetide.functions.times import DateRange
 from pagetide.jobs import load
 from pagetide.operators.site_reports import SiteReports
 from pagetide.operators.star_schema import stack_facts
-from pagetide.sources import csv_files, database, schemas
+from pagetide.sources import csv_files, database, files, schemas
 from pagetide.sources.database import Connection, DatabaseWarehouse, embedded_database
 from pagetide.sources.dataset import Dataset
-from pagetide.sources.partitioned import days_of
-from pagetide.sources.warehouse import ParquetWarehouse, read_facts
-from tests.support import hit, rows_of, snapshot, table, write_tables
+from pagetide.sources.partitioned import PartitionedTable, days_of
+from pagetide.sources.stages import decided_stages
+from pagetide.sources.warehouse import Load, ParquetWarehouse, read_facts
+from tests.support import hit, rows_of, snapshot, stored_files, table, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = DateRange(date(2024, 2, 5), date(2024, 2, 8)).days
 
@@ -72,8 +74,41 @@ def cut_power_after_first_day_of_last_fact(patch, warehouse):
     patch.setattr(warehouse, "write_fact", write_and_fail)
 
 
-def stored_files(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+def published(spark, folder):
+    """The mark, the stored days of each fact and its exported days, as a new reader finds them."""
+    warehouse, plain = ParquetWarehouse(spark, str(folder / "warehouse")), Dataset(spark, str(folder / "warehouse"))
+    places = read_facts(warehouse), plain.facts, csv_files.read_bundle(spark, str(folder / "export"))
+    stored, queried, exported = (set(rows_of(stack_facts(facts), "fact", "event_date")) for facts in places)
+    assert stored == queried
+    return warehouse.mark(), stored, exported
+
+
+def all_facts_on(*days):
+    return set(product(schemas.FACTS, days))
+
+
+OLD_LOAD = TUESDAY, all_facts_on(MONDAY), all_facts_on(MONDAY)
+NEW_LOAD = THURSDAY, all_facts_on(MONDAY, TUESDAY, WEDNESDAY), all_facts_on(TUESDAY, WEDNESDAY)
+
+
+def cutting_power_before(lost_step):
+    def before_write(step):
+        if step == lost_step:
+            raise PowerCut
+
+    return before_write
+
+
+def cut_power_in(patch, owner, name, when):
+    """Make a function fail whenever its arguments meet a condition."""
+    function = getattr(owner, name)
+
+    def fail_or_call(*arguments):
+        if when(*arguments):
+            raise PowerCut
+        return function(*arguments)
+
+    patch.setattr(owner, name, fail_or_call)
 
 
 def test_a_first_load_needs_a_start(spark, inputs, tmp_path):
@@ -97,16 +132,92 @@ def test_a_load_continues_from_the_mark_and_a_rerun_writes_nothing(spark, inputs
     assert rows_of(stack_facts(csv_files.read_bundle(spark, export))) == rows_of(loaded)
 
 
-def test_a_crash_within_the_last_write_leaves_the_mark(inputs, warehouse, monkeypatch):
+def test_whichever_write_fails_readers_find_the_old_facts_and_export(spark, inputs, warehouse, tmp_path, monkeypatch):
+    export, window = str(tmp_path / "export"), DateRange(TUESDAY, WEDNESDAY)
+    csv_files.write_bundle(read_facts(warehouse), export)
+    facts = load.prepare_facts(SiteReports(inputs, window), warehouse, THURSDAY)
+    monkeypatch.setattr(load, "prepare_facts", lambda *_: facts)
+    for step in [*schemas.FACTS, *(f"export/{name}" for name in schemas.FACTS)]:
+        with pytest.raises(PowerCut):
+            warehouse.publish(Load(facts, window.days, export, cutting_power_before(step)))
+        assert published(spark, tmp_path) == OLD_LOAD, step
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        cut_power_in(patch, files, "touch", lambda _, path: "_commit_" in path)
+        load.incremental_load(inputs, warehouse, THURSDAY, export)
+    assert published(spark, tmp_path) == OLD_LOAD
+
+    load.incremental_load(inputs, warehouse, THURSDAY, export)
+    assert published(spark, tmp_path) == NEW_LOAD
+    assert_holds_all_three_days(warehouse)
+
+
+@pytest.mark.parametrize(
+    "failing",
+    [
+        (files, "touch", lambda _, path: path.endswith("ready")),
+        (csv_files, "write_csv", lambda _, folder, *mode: folder.endswith("export/traffic_social")),
+        (PartitionedTable, "_write", lambda table, *_: table.path.endswith(schemas.MARK_FACT)),
+    ],
+    ids=["at once", "within the export", "in the last write"],
+)
+def test_after_the_commit_a_crash_leaves_the_new_load(spark, inputs, warehouse, tmp_path, monkeypatch, failing):
+    export = str(tmp_path / "export")
+    csv_files.write_bundle(read_facts(warehouse), export)
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        cut_power_in(patch, *failing)
+        load.incremental_load(inputs, warehouse, THURSDAY, export)
+    assert published(spark, tmp_path) == NEW_LOAD
+
+    assert load.incremental_load(inputs, warehouse, THURSDAY, export).days == []
+    assert not any(decided_stages(spark, path) for path in [export, *(one.path for one in warehouse.tables.values())])
+    assert published(spark, tmp_path) == NEW_LOAD
+    assert_holds_all_three_days(warehouse)
+
+
+def test_a_reader_that_a_load_overtakes_looks_again(spark, inputs, warehouse, tmp_path, monkeypatch):
+    reader, stale = ParquetWarehouse(spark, str(tmp_path / "warehouse")), [warehouse.fact("traffic_social")]
+
+    def fact(name, days):
+        if name == "traffic_social" and stale:
+            load.incremental_load(inputs, warehouse, THURSDAY)
+            return stale.pop()
+        return warehouse.fact(name, days)
+
+    monkeypatch.setattr(reader, "fact", fact)
+    assert set(rows_of(stack_facts(read_facts(reader)), "fact", "event_date")) == NEW_LOAD[1]
+
+
+def test_a_load_takes_over_from_a_backfill_that_crashed_within_its_last_write(inputs, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
         cut_power_after_first_day_of_last_fact(patch, warehouse)
-        load.incremental_load(inputs, warehouse, THURSDAY)
+        load.backfill(inputs, warehouse, TUESDAY, WEDNESDAY)
     assert warehouse.mark() == TUESDAY
 
     load.incremental_load(inputs, warehouse, THURSDAY)
     assert_holds_all_three_days(warehouse)
 
 
+def test_a_stopped_gap_fill_ends_like_an_unbroken_one(spark, inputs, tmp_path, monkeypatch):
+    loaded = [(7, day, "Direct", "Sessions", 1, 1, 1, 1, THURSDAY) for day in (MONDAY - timedelta(1), THURSDAY)]
+    warehouse = ParquetWarehouse(spark, str(tmp_path), {"traffic_all": table(spark, "traffic_all", loaded)})
+    # Only over all three days of the gap does a page reach this threshold.
+    archive, write = replace(inputs, site=replace(inputs.site, min_page_views=15)), PartitionedTable._write
+
+    def write_first_day_and_fail(self, rows, mode):
+        if not self.path.endswith(schemas.MARK_FACT):
+            return write(self, rows, mode)
+        write(self, rows.where(F.col("event_date") == MONDAY), mode)
+        raise PowerCut
+
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(PartitionedTable, "_write", write_first_day_and_fail)
+        load.fill_gaps(archive, warehouse)
+    load.fill_gaps(archive, warehouse)
+    filled = stack_facts(Dataset(spark, str(tmp_path)).facts)
+    assert rows_of(filled, "fact", "event_date") == sorted(all_facts_on(MONDAY, TUESDAY, WEDNESDAY))
+    assert not decided_stages(spark, warehouse.tables[schemas.MARK_FACT].path)
+
+
 def test_a_stopped_backfill_writes_only_the_missing_days(inputs, warehouse, monkeypatch, tmp_path):
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
         cut_power_after_first_day_of_last_fact(patch, warehouse)
@@ -199,6 +310,18 @@ def test_a_stopped_database_load_appends_each_fact_once(inputs, first_load, rela
         assert days_of(relational.fact("traffic_social", days)) == days
 
 
+def test_a_database_takes_all_facts_of_a_load_or_none(first_load, relational, tmp_path, monkeypatch):
+    facts, execute = {name: first_load[name] for name in schemas.FACTS}, relational._execute
+
+    def fail_after_inserts(*statements):
+        execute(*statements, *["NOT A STATEMENT"] * statements[0].startswith("INSERT"))
+
+    monkeypatch.setattr(relational, "_execute", fail_after_inserts)
+    with pytest.raises(Exception, match="Syntax error"):
+        relational.publish(Load(facts, [MONDAY], str(tmp_path)))
+    assert stack_facts(read_facts(relational)).isEmpty() and not (tmp_path / schemas.MARK_FACT).exists()
+
+
 def test_text_survives_the_database(spark, relational):
     titles = [None, "", "a", "A", "a ", "it's 水路 🌱\r\n", "long " * 20_000]
     stored = table(spark, "dim_pages", enumerate(titles))
