@@ -25,12 +25,14 @@ MAX_BYTES_PER_BATCH = 64 * 1024**3
 MAX_LATENESS = timedelta(hours=24)
 
 
-def hit_stream(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+def hit_stream(
+    spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH, columns: StructType = HITS
+) -> DataFrame:
     """The hits in the Parquet files that arrive in a folder, oldest file first."""
     files.make_folder(spark, inbox)
     # Left to itself, Spark would ignore a file that is a week older than the newest.
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
-    return reader.schema(HITS).parquet(inbox)
+    return reader.schema(columns).parquet(inbox)
 
 
 def is_too_late() -> Column:
@@ -53,6 +55,9 @@ class StreamJob(ABC):
     A job that is started again on the same folder carries on where it stopped.
     """
 
+    # The columns of the files that the job reads.
+    INPUT = HITS
+
     def __init__(self, spark: SparkSession, folder: str, site: Site):
         self.spark = spark
         self.folder = folder

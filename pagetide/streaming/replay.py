@@ -22,7 +22,7 @@ def replay(
     """
     inbox, outbox = f"{job.folder}/inbox", f"{job.folder}/outbox-{uuid4().hex}"
     names = _write_in_order(hits, outbox, max(deliveries, len(hits.inputFiles())))
-    stream, began = hit_stream(job.spark, inbox, max_bytes_per_batch), int(time.time()) - len(names)
+    stream, began = hit_stream(job.spark, inbox, max_bytes_per_batch, job.INPUT), int(time.time()) - len(names)
     for delivery in range(deliveries):
         for number in range(len(names) * delivery // deliveries, len(names) * (delivery + 1) // deliveries):
             files.publish(job.spark, f"{outbox}/{names[number]}", f"{inbox}/{names[number]}", began + number)
