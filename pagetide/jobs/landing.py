@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from pagetide.functions.events import arrived_late, is_dated
 from pagetide.functions.times import DateRange
 from pagetide.functions.titles import stripped_title
 from pagetide.operators import metrics
+from pagetide.operators.joins import stack
 from pagetide.operators.metrics import Metric
 from pagetide.operators.reports import PAGE_DAY, declare_unique, report
 from pagetide.session import concurrently
@@ -33,14 +37,17 @@ class HitStore:
         self._store = PartitionedTable(spark, f"{folder}/hits", schemas.HITS, sort_by=["session_id", "event_ts"])
         self._quarantine = PartitionedTable(spark, f"{folder}/undated_hits", schemas.HITS)
 
-    def land(self, hits: DataFrame) -> None:
-        """Add the hits that aren't stored yet. Stored files are never rewritten, and only their ids are read."""
+    def land(self, *feeds: DataFrame) -> None:
+        """Add the hits that aren't stored yet. Stored files are never rewritten, and only their ids are read.
+
+        Feeds that are landed together may number their hits independently, so copies are sought within each alone.
+        """
         targets = {True: self._store, False: self._quarantine}
 
         def append_unseen(dated: bool) -> None:
-            table, delivered = targets[dated], hits.where(is_dated() if dated else ~is_dated())
-            stored_ids = table.read(table.partitions_of(delivered)).select("event_id")
-            table.append(delivered.distinct().join(stored_ids, "event_id", "left_anti"))
+            table, delivered = targets[dated], [hits.where(is_dated() if dated else ~is_dated()) for hits in feeds]
+            stored_ids = table.read(table.partitions_of(stack(delivered))).select("event_id")
+            table.append(stack(hits.distinct() for hits in delivered).join(stored_ids, "event_id", "left_anti"))
 
         concurrently(self.spark, append_unseen, targets)
 
@@ -52,6 +59,18 @@ class HitStore:
         """The hits that came without a date."""
         return self._quarantine.read()
 
+    def everything(self) -> DataFrame:
+        """All hits, dated or not."""
+        return self._store.read().unionByName(self._quarantine.read())
+
+    def revise(self, days: Collection[date | None], revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the hits of some days, None standing for the quarantine, by what a function makes of them."""
+        for table, own_days in ((self._store, {*days} - {None}), (self._quarantine, {*days} & {None})):
+            if own_days:
+                table.rewrite(revised(table.read(own_days)), own_days)
+            else:
+                table.finish_rewrites()
+
 
 class DailyPageFigures:
     """A stored table of views and users by page and day."""

@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.attribution import PLAIN
 from pagetide.functions.times import DateRange, midnight
-from pagetide.jobs import exported_reports, landing
+from pagetide.jobs import exported_reports, landing, retention
 from pagetide.jobs.exported_reports import ExportStore
+from pagetide.jobs.retried_hits import MergedHitStore
 from pagetide.operators import delivery, traffic
 from pagetide.operators.exports import REPORT_SCOPES, stack_scopes
+from pagetide.operators.joins import stack
+from pagetide.operators.reports import sum_by
 from pagetide.session import concurrently
 from pagetide.sources import csv_files, schemas, scratch
 from pagetide.sources.dataset import Dataset
+from pagetide.streaming.replay import replay
+from pagetide.streaming.retried_hits import RetriedHits
 
 LANDED_MONTH = DateRange(date(2024, 2, 1), date(2024, 2, 29))
 SECOND_MERGE_FROM = date(2023, 7, 10)
+STREAMED_FROM = date(2024, 2, 21)
+EXPIRY_DATE = date(2024, 3, 10)
 
 
 def land_hits(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_MONTH) -> DataFrame:
@@ -28,6 +35,31 @@ def land_hits(spark: SparkSession, data_dir: str, dates: DateRange = LANDED_MONT
     return delivery.delivery_summary(store.read(dates))
 
 
+def merge_retried_hits(spark: SparkSession, data_dir: str, streamed_from: date = STREAMED_FROM) -> DataFrame:
+    """Merge the earlier deliveries of hits as a batch and the later ones as a stream, and return one row per hit."""
+    data, folder = Dataset(spark, data_dir), scratch.new_path(spark, "merged_hits")
+    is_earlier = F.col("received_ts") < midnight(streamed_from)
+    MergedHitStore(spark, folder).merge(data.deliveries.where(is_earlier))
+    return replay(RetriedHits(spark, folder, data.site), data.deliveries.where(~is_earlier))
+
+
+def expire_inactive_users(
+    spark: SparkSession, data_dir: str, run_date: date = EXPIRY_DATE, retention_days: int = retention.RETENTION_DAYS
+) -> DataFrame:
+    """Store current and archived hits, erase the ids of users who haven't come back, and compare each day."""
+    data, store = Dataset(spark, data_dir), landing.HitStore(spark, scratch.new_path(spark, "landing"))
+
+    def daily_counts(when: str) -> DataFrame:
+        ids = (F.count_distinct(f"{kind}_id").alias(f"{kind}s_{when}") for kind in ("user", "session"))
+        return store.everything().groupBy("event_date").agg(F.count("*").alias("hit_count"), *ids)
+
+    store.land(data.hits, data.table("archived_hits"))
+    before = scratch.save(daily_counts("before").drop("hit_count"))
+    changes = retention.expire_inactive_users(store, run_date, retention_days)
+    days = stack([before, changes, daily_counts("after")])
+    return sum_by(days, ["event_date"], *days.columns[1:]).fillna(0)
+
+
 def restate_late_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily page figures from the hits that came on time, merge the late ones in, and return what changed."""
     data = Dataset(spark, data_dir)
