@@ -1,16 +1,21 @@
-"""Keeps a daily summary of each page's users, from which its reach over any period can be estimated."""
+"""Keeps a daily summary of each page's users, from which its reach over any period can be estimated or counted."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
-from pagetide.operators import sketches
+from pagetide.functions.events import is_dated
+from pagetide.functions.times import DateRange
+from pagetide.operators import sketches, user_sets
 from pagetide.settings import Site
 from pagetide.sources.partitioned import PartitionedTable
-from pagetide.sources.schemas import DATE, TEXT, schema
+from pagetide.sources.schemas import DATE, LONG, TEXT, schema
 
 SUMMARIES = schema(page_title=TEXT, event_date=DATE, users=BinaryType())
+USER_SETS = schema(page_url=TEXT, event_date=DATE, word=LONG, bits=LONG)
 
 
 class ReachStore:
@@ -26,3 +31,23 @@ class ReachStore:
     def page_reach(self) -> DataFrame:
         """Each page's estimated users per week, per month and overall."""
         return sketches.page_reach(self._table.read())
+
+
+class ExactReachStore:
+    """One bitmap of users per URL and day, from which the users of any pages in any days are counted exactly."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = PartitionedTable(spark, folder, USER_SETS, sort_by=["page_url", "word"])
+
+    def add(self, hits: DataFrame) -> None:
+        """Merge the users of `hits` into their days. Late hits can be added by themselves, and any hit again."""
+        days = self._table.partitions_of(hits.where(is_dated()))
+        daily_sets = user_sets.daily_user_sets(hits)
+        if days & self._table.partitions():
+            daily_sets = user_sets.merged_sets(daily_sets.unionByName(self._table.read(days)))
+        self._table.rewrite(daily_sets)
+
+    def reach(self, page_sets: DataFrame, ranges: Sequence[DateRange], label: str = "campaign") -> DataFrame:
+        """The users of each set of pages in each range, as `user_sets.reach` gives them. Other days aren't read."""
+        days = {day for day in self._table.partitions() for span in ranges if span.start <= day <= span.end}
+        return user_sets.reach(self._table.read(days), page_sets, label, ranges)

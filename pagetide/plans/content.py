@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.times import DateRange
+from pagetide.jobs.reach import ExactReachStore
 from pagetide.jobs.title_history import TitleHistory
-from pagetide.operators import co_reading, content, site_graph
+from pagetide.operators import co_reading, content, renames, site_graph
 from pagetide.sources import scratch
 from pagetide.sources.dataset import Dataset
 
 HISTORY_MERGED_FROM = date(2024, 2, 19)
+REACH_RANGES = (
+    DateRange(date(2024, 1, 1), date(2024, 3, 31)),
+    DateRange(date(2024, 2, 7), date(2024, 2, 22)),
+    DateRange(date(2024, 2, 15), date(2024, 3, 5)),
+    DateRange(date(2024, 2, 29), date(2024, 2, 29)),
+)
 
 
 def engaged_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +99,21 @@ def page_title_history(spark: SparkSession, data_dir: str, merge_from: date = HI
     return history.read()
 
 
+def traffic_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each URL's daily traffic under the title it had that day, and under one page id that outlasts its renames."""
+    data = Dataset(spark, data_dir)
+    history = TitleHistory(spark, scratch.new_path(spark, "titles"), data.site)
+    history.merge(data.hits)
+    return renames.traffic_across_renames(data.hits, history.read(), data.pages)
+
+
+def exact_campaign_reach(spark: SparkSession, data_dir: str, ranges: Sequence[DateRange] = REACH_RANGES) -> DataFrame:
+    """The exact users of each campaign's pages, and of all pages, in ranges of days, from stored daily bitmaps."""
+    data, store = Dataset(spark, data_dir), ExactReachStore(spark, scratch.new_path(spark, "user_sets"))
+    store.add(data.hits)
+    return store.reach(data.table("campaign_pages"), ranges)
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each stored URL's redirects end, loops and dead ends included."""
     return site_graph.resolve_redirects(Dataset(spark, data_dir).snapshots)
