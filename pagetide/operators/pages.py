@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions import html, page_schema, urls
 from pagetide.functions.events import is_dated, is_view
+from pagetide.functions.json_members import member_texts, parsed_object
 from pagetide.functions.titles import has_real_title, stripped_title
 from pagetide.operators import metrics
 from pagetide.operators.joins import Lookup
@@ -106,6 +107,35 @@ def page_schema_metadata(snapshots: DataFrame, site: Site) -> DataFrame:
     return with_schema_metadata(fetched(snapshots), site).select("page_url", *SCHEMA_COLUMNS)
 
 
+def metadata_misreadings(snapshots: DataFrame, site: Site) -> DataFrame:
+    """Every fetched page's metadata as parsed JSON gives it, beside what the catalog's search of the text makes of it.
+
+    `status` is `none` without a schema script, `broken` if `parsed_object` refuses it, and otherwise `parsed`. Only
+    top-level members count. The type comes from the keywords or, without any, from `@type`. A parsed page `differs`
+    if its program or type isn't the catalog's. Each page is read where it lies, and nothing is shuffled.
+    """
+    by_text = with_schema_metadata(fetched(snapshots), site).select(
+        "page_url",
+        "block",
+        parsed_object(F.col("block")).alias("parsed"),
+        F.col("program").alias("text_program"),
+        F.col("page_type").alias("text_type"),
+    )
+    parsed = F.col("parsed")
+    by_json = by_text.withColumns(
+        {
+            "status": F.when(F.isnull("block"), "none").when(parsed.isNull(), "broken").otherwise("parsed"),
+            "program": F.get(member_texts(parsed, "articleSection"), 0),
+            "keywords": F.array_join(member_texts(parsed, "keywords"), "|"),
+            "types": F.array_join(member_texts(parsed, "@type"), "|"),
+        }
+    ).withColumn("keywords", F.nullif("keywords", F.lit("")))
+    typed = by_json.withColumn("page_type", page_schema.page_type(F.coalesce("keywords", "types")))
+    agrees = F.col("program").eqNullSafe(F.col("text_program")) & (F.col("page_type") == F.col("text_type"))
+    differs = ((F.col("status") == "parsed") & ~agrees).alias("differs")
+    return typed.select("page_url", "status", "program", "keywords", "page_type", "text_program", "text_type", differs)
+
+
 def describe_pages(seeds: DataFrame, snapshots: DataFrame, site: Site) -> DataFrame:
     """Give each seed the title and metadata of its snapshot. Without HTML it keeps its stripped title.
 

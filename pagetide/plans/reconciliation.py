@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.operators import delivery, reconciliation, title_matching
+from pagetide.operators import delivery, domains, pages, reconciliation, title_matching
 from pagetide.settings import configured_sites
 from pagetide.sources.dataset import Dataset
 
@@ -60,3 +60,15 @@ def unlisted_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referring sources that the list of media outlets lacks."""
     data = Dataset(spark, data_dir)
     return reconciliation.unlisted_referrers(data.hits, data.outlets, data.site)
+
+
+def media_subdomain_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's daily referrals, its subdomains included, and the sessions that exact matching loses."""
+    data = Dataset(spark, data_dir)
+    return domains.subdomain_referrals(data.hits, data.outlets, data.site)
+
+
+def metadata_misreadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's program and content type as its schema script states them in JSON, and as the catalog reads them."""
+    data = Dataset(spark, data_dir)
+    return pages.metadata_misreadings(data.snapshots, data.site)
