@@ -9,15 +9,14 @@ values to the next state, and every test appears once.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import cache
 from itertools import product
-from operator import eq, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagetide.functions.text import contains, text_has
+from pagetide.functions.text import contains_sql, sql_literal, text_has
 from pagetide.rules import HAS, MISSING, Condition, Rule
 from pagetide.settings import Site
 
@@ -67,24 +66,28 @@ def is_assigned(channel: Column) -> Column:
 
 @cache
 def _corrected(field: str, rules: tuple[Rule, ...], scope: Scope) -> Column:
-    reported = {name: F.col(column) for name, column in {**scope._asdict(), "referrer": "page_referrer"}.items()}
+    return F.expr(correction_sql(field, rules, scope))
+
+
+def correction_sql(field: str, rules: Sequence[Rule], scope: Scope) -> str:
+    """The field after the rules, as an SQL expression over the scope's columns and `page_referrer`."""
+    reported = {**scope._asdict(), "referrer": "page_referrer"}
     # `place` is a row's index into `following`, which holds the state that the rules so far have left it in.
     following: list[_State] = [frozenset()]
-    place = F.lit(0)
+    place = "0"
     for rule in _bearing_on(field, rules):
         if len(following) > _TABLE_ENTRIES:
             states = list(dict.fromkeys(following))
             place, following = _looked_up(place, [states.index(state) for state in following]), states
         for bit, condition in enumerate(reversed(rule.conditions)):
-            met = _test_column(condition, reported[condition.field])
-            place += F.call_function("if", met, F.lit(len(following) << bit), F.lit(0))
+            place += f" + if({_test_column(condition, reported[condition.field])}, {len(following) << bit}, 0)"
         outcomes = product([False, True], repeat=len(rule.conditions))
         following = [_after(rule, state, outcome) for outcome in outcomes for state in following]
 
     assigned = [dict(state) for state in following]
     constants = list(dict.fromkeys(values[field] for values in assigned if field in values))
     choices = [constants.index(values[field]) + 2 if field in values else 1 for values in assigned]
-    return F.elt(_looked_up(place, choices), reported[field], *(F.lit(value).cast("string") for value in constants))
+    return f"elt({', '.join([_looked_up(place, choices), reported[field], *map(sql_literal, constants)])})"
 
 
 def _bearing_on(field: str, rules: Sequence[Rule]) -> list[Rule]:
@@ -108,12 +111,13 @@ def _after(rule: Rule, state: _State, as_reported: Sequence[bool]) -> _State:
     return frozenset((values | dict(rule.effects)).items()) if applies else state
 
 
-def _test_column(condition: Condition, column: Column) -> Column:
+def _test_column(condition: Condition, column: str) -> str:
     """True where the condition is met, and false or null elsewhere."""
     if condition.kind == MISSING:
-        return column.isNull()
-    test = contains if condition.kind == HAS else eq
-    return reduce(or_, (test(column, text) for text in condition.texts))
+        return f"{column} IS NULL"
+    if condition.kind == HAS:
+        return " OR ".join(contains_sql(column, text) for text in condition.texts)
+    return f"{column} IN ({', '.join(map(sql_literal, condition.texts))})"
 
 
 def _test_value(condition: Condition, value: str | None) -> bool:
@@ -122,5 +126,5 @@ def _test_value(condition: Condition, value: str | None) -> bool:
     return text_has(value, *condition.texts) if condition.kind == HAS else value in condition.texts
 
 
-def _looked_up(index: Column, table: list[int]) -> Column:
-    return F.get(F.from_json(F.lit(str(table)), "array<int>"), index)
+def _looked_up(index: str, table: list[int]) -> str:
+    return f"get(from_json('{table}', 'array<int>'), {index})"

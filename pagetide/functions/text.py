@@ -35,6 +35,19 @@ def contains(text: Column, pattern: str) -> Column:
     return text.contains(max(pieces, key=len)) & text.rlike(_as_regex(pattern))
 
 
+def contains_sql(column: str, pattern: str) -> str:
+    """`contains` as an SQL expression."""
+    search = f"contains({column}, {sql_literal(max(pattern.split('.'), key=len))})"
+    return f"({search} AND {column} RLIKE {sql_literal(_as_regex(pattern))})" if "." in pattern else search
+
+
+def sql_literal(text: str | None) -> str:
+    """Any text as an SQL constant, whatever the session's settings for escapes and variables are."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    return f"CAST(X'{text.encode().hex()}' AS STRING)" if re.search(r"['\\$]", text) else f"'{text}'"
+
+
 def _as_regex(pattern: str) -> str:
     return "(?s)" + ".".join(map(re.escape, pattern.split(".")))
 
