@@ -10,28 +10,28 @@ from pyspark.sql.types import StructType
 
 from pagetide.functions.attribution import REFERRAL
 from pagetide.functions.events import is_dated, is_view
-from pagetide.functions.times import EPOCH
 from pagetide.functions.titles import stripped_title
 from pagetide.functions.urls import page_url
 from pagetide.operators.joins import Lookup
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.pages import is_site_page
 from pagetide.settings import Site
-from pagetide.sources.partitioned import days_of
-from pagetide.sources.schemas import BOOLEAN, DATE, TEXT, TIMESTAMP, schema
+from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIMESTAMP, schema
 from pagetide.streaming.job import StreamJob, held
-from pagetide.streaming.state import Log
 
 
 class ThresholdJob(StreamJob):
     """Announces each group once, with the `reached_ts` at which its `threshold`-th distinct member arrived.
 
-    Members are stored only until their group is announced, and a batch is cut down to each group's earliest members
-    before these meet in one task. An announcement stands, even if a file with earlier members is delivered after it.
+    The state holds only groups that are still waiting, so fewer than `threshold` members of each. A batch reads and
+    rewrites only the parts of it in which a waiting group gains a member, and is cut down to each group's earliest
+    members before these meet in one task. An announcement stands, even if earlier members are delivered after it.
     """
 
-    # The columns that name a group, among them the `event_date` that it is counted for.
+    # The columns that name a group, and the one among them that divides the state into parts.
     GROUP: StructType
+    DIVIDED_BY: str
     # What `described` adds to an announcement.
     DETAILS: StructType
     threshold: int
@@ -45,25 +45,29 @@ class ThresholdJob(StreamJob):
         """Groups with their `DETAILS`."""
 
     @property
-    def _waiting(self) -> Log:
+    def _waiting(self) -> PartitionedTable:
         columns = StructType([*self.GROUP, *schema(member=TEXT, received_ts=TIMESTAMP)])
-        return Log(self.table("members", columns, "event_date"))
+        return PartitionedTable(self.spark, f"{self.folder}/members", columns, self.DIVIDED_BY)
 
     @property
-    def _announced(self) -> Log:
+    def _announced(self) -> PartitionedTable:
         columns = StructType([*self.GROUP, *schema(reached_ts=TIMESTAMP), *self.DETAILS])
-        return Log(self.table("announced", columns, "event_date"))
+        return PartitionedTable(self.spark, f"{self.folder}/announced", columns, self.DIVIDED_BY)
 
     def process(self, hits: DataFrame, batch: int) -> None:
+        """Groups are announced before their members are let go, so a replay finds each in one table or the other."""
         keys = self.GROUP.names
         arrived = self.members(hits).dropna(subset=[*keys, "member"])
-        days = days_of(arrived)
-        unannounced = self._earliest(arrived).join(self._announced.before(batch, days), keys, "left_anti")
-        with held(unannounced.drop("position")) as new:
-            old = self._waiting.before(batch, days).join(new.select(*keys), keys, "left_semi")
-            reached = self._earliest(old.unionByName(new)).where(F.col("position") == self.threshold)
-            self._announced.add(self.described(reached.withColumnRenamed("received_ts", "reached_ts")), batch)
-            self._waiting.add(new, batch)
+        announced = self._announced.read(self._announced.partitions_of(arrived)).select(*keys)
+        with held(self._earliest(arrived).drop("position").join(announced, keys, "left_anti")) as new:
+            touched = self._waiting.partitions_of(new)
+            if not touched:
+                return
+            old = self._waiting.read(touched).join(announced, keys, "left_anti")
+            members = self._earliest(old.unionByName(new))
+            reached = members.where(F.col("position") == self.threshold)
+            self._announced.append(self.described(reached.withColumnRenamed("received_ts", "reached_ts")))
+            self._waiting.rewrite(members.join(self._announced.read(touched), keys, "left_anti"), touched)
 
     def _earliest(self, members: DataFrame) -> DataFrame:
         arrivals = members.groupBy(*self.GROUP.names, "member").agg(F.min("received_ts").alias("received_ts"))
@@ -74,6 +78,7 @@ class MediaAlerts(ThresholdJob):
     """Raises one alert when a listed source has sent a page the site's minimum of referral sessions on one day."""
 
     GROUP = schema(page_title=TEXT, event_date=DATE, source=TEXT)
+    DIVIDED_BY = "event_date"
     DETAILS = schema(media=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str, site: Site, outlets: DataFrame):
@@ -98,8 +103,11 @@ class MediaAlerts(ThresholdJob):
 class PageDiscovery(ThresholdJob):
     """Announces each title and URL that reaches the site's view threshold, and whether the dimension lacks the page."""
 
-    GROUP = schema(raw_title=TEXT, page_url=TEXT, event_date=DATE)
+    GROUP = schema(raw_title=TEXT, page_url=TEXT, bucket=LONG)
+    DIVIDED_BY = "bucket"
     DETAILS = schema(is_new=BOOLEAN)
+    # A job must keep the number that it began with.
+    BUCKETS = 32
 
     def __init__(self, spark: SparkSession, folder: str, site: Site, dimension: DataFrame):
         super().__init__(spark, folder, site)
@@ -107,11 +115,11 @@ class PageDiscovery(ThresholdJob):
         self._known = Lookup.of(dimension.select("page_title").distinct())
 
     def members(self, hits: DataFrame) -> DataFrame:
-        """Views count from the start of the stream, so all are counted for one and the same date."""
+        """Views count from the start of the stream, so their state is divided by page and not by day."""
         return hits.where(is_view() & is_dated() & is_site_page(self.site)).select(
             F.col("page_title").alias("raw_title"),
             page_url(),
-            F.lit(EPOCH).alias("event_date"),
+            F.pmod(F.xxhash64("page_title", "full_page_url"), F.lit(self.BUCKETS)).alias("bucket"),
             F.col("event_id").cast("string").alias("member"),
             "received_ts",
         )
@@ -121,4 +129,4 @@ class PageDiscovery(ThresholdJob):
         return checked.withColumn("is_new", ~F.col("known"))
 
     def result(self) -> DataFrame:
-        return self._announced.read().drop("event_date")
+        return self._announced.read().drop("bucket")

@@ -10,6 +10,7 @@ import pytest
 from pagetide.plans import sql
 from pagetide.sources import scratch
 from pagetide.sources.dataset import Dataset
+from pagetide.sources.partitioned import PartitionedTable
 from pagetide.streaming.behaviour import UserVisits, ViewToGoal
 from pagetide.streaming.corrected_hits import CorrectedHits
 from pagetide.streaming.job import hit_stream
@@ -17,7 +18,7 @@ from pagetide.streaming.replay import replay
 from pagetide.streaming.thresholds import MediaAlerts, PageDiscovery
 from pagetide.streaming.totals import ChannelTraffic, PageMetrics, TrendingPages
 from tests.awkward_tables import write_awkward_tables
-from tests.support import MONDAY_NOON, assert_same_table, hit, rows_of, sql_result, table
+from tests.support import MONDAY_NOON, assert_same_table, hit, rows_of, sql_result, stored_files, table
 
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 JOBS = {
@@ -152,6 +153,33 @@ def test_a_copy_does_not_bring_a_page_to_the_threshold(spark, site, folder):
     assert rows_of(announced) == [("Home - Example", "http://example.org/", MONDAY_NOON + DAY, True)]
 
 
+def test_discovery_keeps_only_waiting_pages_and_touches_only_their_buckets(spark, site, folder, monkeypatch):
+    job = PageDiscovery(spark, folder, replace(site, min_page_views=3), table(spark, "dim_pages", []))
+    deliver(job, *(hit(page_title=f"Page {number}") for number in range(200)), *(hit() for _ in range(50)))
+    before, buckets_read, read = stored_files(f"{folder}/members"), [], PartitionedTable.read
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "read", lambda self, parts: buckets_read.append(parts) or read(self, parts))
+        job.process(table(spark, "hits", [hit(page_title="Page 7"), hit(page_title="Page 7")]), 1)
+    after = stored_files(f"{folder}/members")
+    assert (len(set().union(*buckets_read)), len(before.keys() - after.keys()), len(after)) == (1, 1, len(before))
+
+    assert rows_of(job.result(), "raw_title") == [("Home - Example",), ("Page 7",)]
+    waiting = rows_of(spark.read.parquet(f"{folder}/members"), "raw_title")
+    assert waiting == sorted((f"Page {number}",) for number in range(200) if number != 7)
+
+
+def test_a_batch_that_fails_right_after_announcing_announces_nothing_twice(spark, site, folder, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    job = PageDiscovery(spark, folder, replace(site, min_page_views=2), table(spark, "dim_pages", []))
+    deliver(job, hit())
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(PartitionedTable, "rewrite", fail)
+        deliver(job, hit(), hit(page_title="Next"))
+    assert rows_of(deliver(job, hit(), hit(page_title="Next")), "raw_title") == [("Home - Example",), ("Next",)]
+
+
 def test_a_view_that_arrives_after_its_goal_is_linked(spark, site, folder):
     job = ViewToGoal(spark, folder, site)
     assert rows_of(deliver(job, hit(event_name="emailFormSubmit")), "seconds_before") == [(None,)]
