@@ -7,17 +7,22 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.jobs import campaigns, exported_reports, landing, load, maintenance, title_history
+from pagetide.functions.sql_functions import register_sql_functions
+from pagetide.functions.times import DateRange
+from pagetide.jobs import campaigns, exported_reports, landing, load, maintenance, retention, title_history
+from pagetide.jobs.reach import ExactReachStore
+from pagetide.jobs.retried_hits import MergedHitStore
 from pagetide.plans import named_queries
 from pagetide.session import build_session
 from pagetide.settings import SETTINGS_KEY
 from pagetide.sources import csv_files, schemas, scratch
+from pagetide.sources.catalog import BUCKETS, SqlTables
 from pagetide.sources.database import URL_VARIABLE, Connection, DatabaseWarehouse
 from pagetide.sources.dataset import Dataset, Inputs
 from pagetide.sources.warehouse import ParquetWarehouse, Warehouse, read_facts
-from pagetide.streaming import behaviour, corrected_hits, thresholds, totals
+from pagetide.streaming import behaviour, corrected_hits, retried_hits, thresholds, totals
 from pagetide.streaming.job import hit_stream
 
 DATABASE = "database"
@@ -25,6 +30,7 @@ DATABASE = "database"
 # Each streaming job, with the input tables that it needs besides the hits.
 STREAMS = {
     "corrected-hits": (corrected_hits.CorrectedHits, []),
+    "retried-hits": (retried_hits.RetriedHits, []),
     "page-metrics": (totals.PageMetrics, []),
     "channel-traffic": (totals.ChannelTraffic, []),
     "trending-pages": (totals.TrendingPages, []),
@@ -37,9 +43,9 @@ STREAMS = {
 OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--warehouse": {"required": True, "help": f"folder of the warehouse, or '{DATABASE}' for that in ${URL_VARIABLE}"},
-    "--landed": {"help": "read hits from this store, made by 'land', which spares the search for repeated hits"},
+    "--landed": {"help": "read hits from this store, made by 'land' or 'merge-retries', which holds each once"},
     "--outlet-sheet": {"help": "read the media outlets from this CSV file"},
-    "--run-date": {"type": date.fromisoformat, "help": "load up to the day before this one (default: today, UTC)"},
+    "--run-date": {"type": date.fromisoformat, "help": "the day that the job runs for (default: today, UTC)"},
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day to load"},
     "--end": {"type": date.fromisoformat, "required": True, "help": "last day to load"},
     "--export": {"help": "also export the loaded facts to this folder"},
@@ -47,6 +53,12 @@ OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which Parquet files of hits arrive"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
     "--save": {"help": "write the result to this new Parquet folder (default: show its first rows)"},
+    "--store": {"required": True, "help": "folder that an earlier command wrote"},
+    "--retention-days": {"type": int, "default": retention.RETENTION_DAYS, "help": "how long ids are kept"},
+    "--range": {"type": date.fromisoformat, "nargs": 2, "action": "append", "required": True, "help": "two days"},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "number of buckets in tables that are new"},
+    "--tables": {"help": "also name the tables that 'publish' wrote to this folder, as pagetide.<table>"},
+    "statement": {"help": "Spark SQL"},
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a name that 'list' shows"},
 }
@@ -74,10 +86,20 @@ def _parquet_warehouse(spark: SparkSession, args: Namespace) -> ParquetWarehouse
     return ParquetWarehouse(spark, args.warehouse)
 
 
+def _run_date(args: Namespace) -> date:
+    return args.run_date or datetime.now(UTC).date()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=60)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Bring the warehouse up to yesterday."""
-    run_date = args.run_date or datetime.now(UTC).date()
-    load.incremental_load(_inputs(spark, args), _warehouse(spark, args), run_date, args.export)
+    load.incremental_load(_inputs(spark, args), _warehouse(spark, args), _run_date(args), args.export)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +129,34 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     landing.HitStore(spark, args.output).land(Dataset(spark, args.data).hits)
 
 
+def _merge_retries(spark: SparkSession, args: Namespace) -> None:
+    """Merge hits and their retries into a store of one row per hit."""
+    MergedHitStore(spark, args.output).merge(Dataset(spark, args.data).deliveries)
+
+
+def _expire_users(spark: SparkSession, args: Namespace) -> None:
+    """Erase the ids of users who haven't come back from a store made by 'land'."""
+    retention.expire_inactive_users(landing.HitStore(spark, args.store), _run_date(args), args.retention_days)
+
+
+def _summarise_users(spark: SparkSession, args: Namespace) -> None:
+    """Add hits to a store of each URL's daily users."""
+    ExactReachStore(spark, args.output).add(Dataset(spark, args.data).hits)
+
+
+def _reach(spark: SparkSession, args: Namespace) -> None:
+    """Count each campaign's users in ranges of days, from a store made by 'summarise-users'."""
+    listed_pages, ranges = Dataset(spark, args.data).table("campaign_pages"), [DateRange(*days) for days in args.range]
+    _deliver(ExactReachStore(spark, args.store).reach(listed_pages, ranges), args)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Bring the warehouse's copy as bucketed SQL tables up to date."""
+    warehouse = _warehouse(spark, args)
+    tables = {"dim_pages": warehouse.pages(), **read_facts(warehouse)}
+    SqlTables(spark, args.output, buckets=args.buckets).update(tables)
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from an existing page dimension and its four facts."""
     data = Dataset(spark, args.data)
@@ -146,7 +196,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the hits that arrive in a folder."""
     data, (job_type, side_tables) = Dataset(spark, args.data), STREAMS[args.job]
     job = job_type(spark, args.output, data.site, *map(data.table, side_tables))
-    hits = hit_stream(spark, args.inbox)
+    hits = hit_stream(spark, args.inbox, columns=job.INPUT)
     if args.every:
         job.start(hits, processingTime=args.every).awaitTermination()
     else:
@@ -155,11 +205,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=60)
+    _deliver(named_queries()[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement over the folder's tables, with the site's rules as functions."""
+    data = Dataset(spark, args.data)
+    data.create_views()
+    register_sql_functions(spark, data.site)
+    if args.tables:
+        SqlTables(spark, args.tables).register()
+    _deliver(spark.sql(args.statement), args)
 
 
 _HIT_INPUTS = ["--data", "--landed", "--outlet-sheet"]
@@ -170,6 +226,11 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]]
     "titles": (_titles, ["--data", "--output"]),
     "campaigns": (_campaigns, [*_HIT_INPUTS, "--output"]),
     "land": (_land, ["--data", "--output"]),
+    "merge-retries": (_merge_retries, ["--data", "--output"]),
+    "expire-users": (_expire_users, ["--store", "--run-date", "--retention-days"]),
+    "summarise-users": (_summarise_users, ["--data", "--output"]),
+    "reach": (_reach, ["--data", "--store", "--range", "--save"]),
+    "publish": (_publish, ["--warehouse", "--output", "--buckets"]),
     "adopt": (_adopt, ["--data", "--warehouse"]),
     "load-exports": (_load_exports, ["--data", "--warehouse", "--output"]),
     "export": (_export, ["--warehouse", "--output"]),
@@ -178,6 +239,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]]
     "refresh": (_refresh, ["--data", "--warehouse"]),
     "stream": (_stream, ["job", "--data", "--inbox", "--output", "--every"]),
     "query": (_query, ["name", "--data", "--save"]),
+    "sql": (_sql, ["statement", "--data", "--tables", "--save"]),
 }
 
 

@@ -1,5 +1,6 @@
 """The command line, from raw hits to an exported load for a site with settings of its own."""
 
+import shlex
 from datetime import date, timedelta
 
 import pytest
@@ -41,7 +42,7 @@ def run(spark, tmp_path, monkeypatch):
     )
     (tmp_path / "sites.toml").write_text(SETTINGS)
     monkeypatch.setattr(cli, "build_session", session_with)
-    yield lambda line: cli.main(f"--settings @/sites.toml {line}".replace("@", str(tmp_path)).split())
+    yield lambda line: cli.main(shlex.split(f"--settings @/sites.toml {line}".replace("@", str(tmp_path))))
     spark.conf.unset(SETTINGS_KEY)
 
 
@@ -66,6 +67,27 @@ def test_an_adopted_warehouse_is_tidied_up(spark, run, tmp_path):
     assert rows_of(warehouse.table("traffic_all"), "page_id") == [(1,)]
 
 
+def test_merged_hits_are_loaded_published_and_queried_in_sql(spark, run, tmp_path):
+    run("merge-retries --data @/data --output @/merged")
+    run("backfill --data @/data --landed @/merged --warehouse @/warehouse --start 2024-02-05 --end 2024-02-05")
+    run("publish --warehouse @/warehouse --output @/tables --buckets 2")
+    facts = "pagetide.traffic_all JOIN pagetide.dim_pages USING (page_id)"
+    titles = "SELECT stripped_title(page_title) FROM hits"
+    run(f"sql 'SELECT * FROM {facts} WHERE page_title IN ({titles})' --data @/data --tables @/tables --save @/result")
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), "page_title", "page_views") == [("Boots", 1)]
+
+
+def test_users_are_counted_from_summaries_and_erased_when_they_expire(spark, run, tmp_path):
+    run("summarise-users --data @/data --output @/users")
+    run("reach --data @/data --store @/users --range 2024-02-01 2024-02-29 --save @/reach")
+    reach = spark.read.parquet(str(tmp_path / "reach"))
+    assert rows_of(reach, "campaign", "total_users", "summed_users") == [("Winter", 1, 2), (None, 1, 2)]
+
+    run("land --data @/data --output @/landed")
+    run("expire-users --store @/landed --run-date 2024-03-01 --retention-days 7")
+    assert rows_of(Dataset(spark, str(tmp_path / "landed")).hits, "user_id") == [(None,)] * 3
+
+
 def test_campaign_reports_carry_their_campaign(spark, run, tmp_path):
     run("campaigns --data @/data --output @/campaigns")
     written = spark.read.parquet(str(tmp_path / "campaigns" / "all_traffic"))
