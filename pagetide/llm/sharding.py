@@ -7,6 +7,7 @@ is, so when the corpus grows only the shards that overflow change their names.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain, count
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -46,9 +47,12 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, size: Column |
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, size: Column | None = None) -> None:
     """Write each shard of `assign_shards` as one Parquet file under `folder/shard=<name>`, which must be new.
 
-    An input column that is itself called `shard` is stored as `former_shard`.
+    An input column that is itself called `shard` is stored as `former_shard` or, if that name is taken, under the first
+    free one of `former_shard_2`, `former_shard_3` and so on.
     """
-    placed = _placed(_hashed(docs.withColumnRenamed("shard", "former_shard"), size, whole_row()), max_bytes)
+    names = chain(["former_shard"], (f"former_shard_{number}" for number in count(2)))
+    free = next(name for name in names if name not in map(str.lower, docs.columns))
+    placed = _placed(_hashed(docs.withColumnRenamed("shard", free), size, whole_row()), max_bytes)
     in_order = placed.repartition("shard").sortWithinPartitions("shard", "hash")
     in_order.select("row.*", "shard").write.partitionBy("shard").parquet(folder)
 

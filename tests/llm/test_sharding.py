@@ -5,7 +5,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.llm.sharding import assign_shards, write_shards
+from pagetide.llm import queries
+from pagetide.llm.sharding import SHARD_BYTES, assign_shards, write_shards
 from tests.llm.support import ODD_DOCUMENTS, frame, runs_python
 from tests.support import assert_same_rows, rows_of
 
@@ -48,6 +49,21 @@ def test_odd_rows_are_placed_and_survive_being_written(spark, odd, tmp_path):
     assert rows_of(written.drop("shard")) == rows_of(odd)
 
 
+def test_a_corpus_can_be_sharded_again_and_again(spark, tmp_path):
+    docs = frame(spark, [(number, "x" * 300) for number in range(8)])
+    for turn in range(3):
+        write_shards(docs, str(tmp_path / str(turn)), 10 * LIMIT)
+        docs = spark.read.parquet(str(tmp_path / str(turn)))
+    assert docs.columns[3:] == ["former_shard", "former_shard_2", "shard"] and docs.count() == 8
+
+
+def test_the_query_splits_a_corpus_that_outgrows_one_shard(spark, tmp_path):
+    docs = spark.range(100).selectExpr("id AS doc_id", "repeat('x', 1000000) AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = dict(rows_of(queries.document_shards(spark, str(tmp_path)), "shard", "shard_bytes"))
+    assert sizes.keys() == {"b0", "b1"} and sum(sizes.values()) == 10**8 and max(sizes.values()) <= SHARD_BYTES
+
+
 def test_an_empty_table_and_an_impossible_limit(empty):
     assert assign_shards(empty).collect() == []
     with pytest.raises(ValueError, match="max_bytes"):
