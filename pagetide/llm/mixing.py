@@ -47,7 +47,8 @@ def plan_mix(
 
     `size` is by default the number of words. Within a size class, inclusion odds are in proportion to `propensity`,
     such as a quality score; by default it is the size, and a value that isn't positive counts as 1. Draws depend only
-    on `seed` and the row, so reruns agree. A document of size 0 gets only its certain copies.
+    on `seed` and the row, so reruns agree. A document of size 0 gets only its certain copies. Of rows with equal keys,
+    that of the smaller id is drawn first; repeated rows have equal keys, so a sample may end among them.
 
     Returns `doc_id`, `size`, `source_size`, `target`, `taken` (size times copies), `source`, `copies`, `inclusion`
     (the chance of the sampled copy) and `document`, by which `apply_mix` finds the row.

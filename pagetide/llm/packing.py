@@ -58,7 +58,8 @@ def pack_batches(
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most `buckets` ascending lengths that leave the least padding when every sequence is padded to the next one.
 
-    `histogram` gives the number of sequences of each length. The dynamic program adds one bucket at a time.
+    `histogram` gives the number of sequences of each length. The dynamic program adds one bucket at a time. Of
+    equally good choices it takes one that depends on the histogram alone, so reruns agree.
     """
     lengths = sorted(histogram)
     shorter = list(accumulate((histogram[length] for length in lengths), initial=0))

@@ -53,6 +53,18 @@ def test_the_sample_has_a_fixed_size_and_follows_unequal_inclusion_odds(spark):
     assert Counter(number % 2 for number in first) == pytest.approx({0: 1_500, 1: 600}, abs=60)
 
 
+def test_the_sample_is_the_head_of_a_plain_ranking_by_pareto_keys(spark):
+    docs = frame(spark, [(number, "three words here", "a") for number in range(500)])
+    plan = plan_mix(docs, weights(spark, a=1), budget=2.3, propensity=F.col("doc_id") % 4 + 1, seed=9)
+    rows = rows_of(plan.withColumn("drawn", F.xxhash64(F.lit(9), "document")), "doc_id", "copies", "drawn")
+
+    def pareto_key(row):
+        uniform = row[2] % 2**64 / 2**64
+        return uniform / (1 - uniform) / (row[0] % 4 + 1)
+
+    assert [copies for _, copies, _ in sorted(rows, key=pareto_key)] == [3] * 150 + [2] * 350
+
+
 def test_odd_rows_are_planned_and_taken_whole(odd):
     plan = plan_mix(odd, cycling_weights(odd, (1, 2, 3)))
     planned = plan.collect()
