@@ -65,32 +65,28 @@ def prepare_facts(
 ) -> dict[str, DataFrame]:
     """Add the catalog's new pages to the warehouse, read their ids back, and return the named facts, ready to write.
 
-    The reports are computed into scratch space while the dimension is being extended, since only their last step
-    needs the ids.
+    The hits are counted into scratch space while the dimension is being extended, since only the last step needs ids.
     """
 
     def extend_dimension() -> Lookup:
         append_new_pages(warehouse, reports.catalog.rows, reports.site)
         return star_schema.page_ids(warehouse.pages())
 
-    def make_reports() -> dict[str, DataFrame]:
-        shared = reports.sharing_work()
+    ids, counted = concurrently(warehouse.spark, call, [extend_dimension, reports.sharing_work]).values()
 
-        def make(name: str) -> DataFrame:
-            return scratch.save(star_schema.stored_columns(name, FACT_REPORTS[name](shared)))
+    def make(name: str) -> DataFrame:
+        return star_schema.fact_rows(name, FACT_REPORTS[name](counted), ids, run_date)
 
-        return concurrently(warehouse.spark, make, names)
-
-    ids, made = concurrently(warehouse.spark, call, [extend_dimension, make_reports]).values()
-    return {name: star_schema.fact_rows(name, rows, ids, run_date) for name, rows in made.items()}
+    return concurrently(warehouse.spark, make, names)
 
 
 def write_facts(warehouse: Warehouse, facts: dict[str, DataFrame], days: Collection[date]) -> None:
     """Store the facts for `days`. The one that moves the mark goes last, so a load that stops earlier is redone."""
+    saved = concurrently(warehouse.spark, lambda name: scratch.save(facts[name]), facts)
     others = [name for name in facts if name != schemas.MARK_FACT]
-    concurrently(warehouse.spark, lambda name: warehouse.write_fact(name, facts[name], days), others)
+    concurrently(warehouse.spark, lambda name: warehouse.write_fact(name, saved[name], days), others)
     if schemas.MARK_FACT in facts:
-        warehouse.write_fact(schemas.MARK_FACT, facts[schemas.MARK_FACT], days)
+        warehouse.write_fact(schemas.MARK_FACT, saved[schemas.MARK_FACT], days)
     log.info("Wrote %s for %d days", ", ".join(facts), len(days))
 
 

@@ -39,12 +39,6 @@ def page_ids(dimension: DataFrame) -> Lookup:
     return Lookup.of(dimension.select("page_id", "page_title"))
 
 
-def stored_columns(fact: str, report_rows: DataFrame) -> DataFrame:
-    """A report cut down to its title and the columns that the named fact keeps."""
-    kept = (name for name in schemas.FACTS[fact].names if name in report_rows.columns)
-    return report_rows.select("page_title", *kept)
-
-
 def fact_rows(fact: str, report_rows: DataFrame, ids: Lookup, date_added: date | Column) -> DataFrame:
     """A report as rows of the named fact: one for every page stored under the row's title, so possibly none."""
     resolved = ids.attach(report_rows, "page_title").withColumn("date_added", F.lit(date_added))

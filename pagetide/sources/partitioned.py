@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -54,13 +54,13 @@ class PartitionedTable:
         stages = decided_stages(self.spark, self.path)
         rows = self._read_files(partitions)
         for stage in stages:
-            staged = self._staged(stage) if partitions is None else self._staged(stage).where(self.within(partitions))
-            rows = rows.where(~self.within(self._listed_in(stage))).unionByName(staged)
+            staged = self.staged(stage) if partitions is None else self.staged(stage).where(self.within(partitions))
+            rows = rows.where(~self.within(self._replaced_by(stage))).unionByName(staged)
         return rows
 
     def partitions(self) -> set[Partition]:
         """The partitions that have been written to the folder, even if they are empty now."""
-        return self._listed_in(self.path).union(*map(self._listed_in, decided_stages(self.spark, self.path)))
+        return self._in_place().union(*map(self._replaced_by, decided_stages(self.spark, self.path)))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to."""
@@ -100,14 +100,21 @@ class PartitionedTable:
         sizes = F.collect_set(F.struct(self.column)).alias("filled"), F.count("*").alias("rows")
         rows.select(*self.schema.names).observe(written, *sizes).write.parquet(f"{path}/rows")
         filled = {partition for (partition,) in written.get["filled"]}
-        for partition in {*filled, *partitions}:
-            files.make_folder(self.spark, f"{path}/{self._name(partition)}")
-        are_small = written.get["rows"] <= SMALL_PARTITION_ROWS * min(len(filled), 10)
-        return Stage(self.spark, path, partial(self._swap_in, self._staged(path), are_small, {*partitions} - filled))
+        files.write_line(self.spark, f"{path}/partitions", " ".join(map(self._name, {*filled, *partitions})))
+        are_small = written.get["rows"] <= SMALL_PARTITION_ROWS
+        return Stage(self.spark, path, partial(self._swap_in, self.staged(path), are_small, {*partitions} - filled))
+
+    def staged(self, stage: str) -> DataFrame:
+        """The rows that wait in the stage of this path."""
+        return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
     def finish_rewrites(self) -> None:
         """Copy into place what a stopped job had decided. Every write begins with this."""
-        finish_stages(self.spark, self.path, lambda at: self._count_and_swap_in(self._staged(at), self._listed_in(at)))
+
+        def copy_into_place(stage: str) -> None:
+            self._count_and_swap_in(self.staged(stage), self._replaced_by(stage))
+
+        finish_stages(self.spark, self.path, copy_into_place)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store `changes` in place of the rows with the same keys, null matching null. `changes` is read repeatedly."""
@@ -119,7 +126,7 @@ class PartitionedTable:
         self.rewrite(stored.join(changed, same_key, "left_anti").unionByName(changes.select(*self.schema.names)))
 
     def _read_files(self, partitions: Collection[Partition] | None) -> DataFrame:
-        stored = self._listed_in(self.path)
+        stored = self._in_place()
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
             return no_rows(self.spark, self.schema)
@@ -127,9 +134,6 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _staged(self, stage: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
-
     def _count_and_swap_in(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         sizes = dict(rows.groupBy(self.column).count().collect())
         self._swap_in(rows, max(sizes.values(), default=0) <= SMALL_PARTITION_ROWS, {*partitions} - sizes.keys())
@@ -152,7 +156,7 @@ class PartitionedTable:
         def write_nothing(partition: Partition) -> None:
             no_rows(self.spark, self.schema).drop(self.column).write.parquet(self._folder(partition), "overwrite")
 
-        concurrently(self.spark, write_nothing, partitions and partitions & self._listed_in(self.path))
+        concurrently(self.spark, write_nothing, partitions and partitions & self._in_place())
 
     def _name(self, partition: Partition) -> str:
         return f"{self.column}={_NULL_PARTITION if partition is None else partition}"
@@ -160,10 +164,16 @@ class PartitionedTable:
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self._name(partition)}"
 
-    def _listed_in(self, folder: str) -> set[Partition]:
+    def _in_place(self) -> set[Partition]:
+        return self._named(files.names_in(self.spark, self.path))
+
+    def _replaced_by(self, stage: str) -> set[Partition]:
+        return self._named(files.read_line(self.spark, f"{stage}/partitions").split())
+
+    def _named(self, names: Iterable[str]) -> set[Partition]:
         parse = date.fromisoformat if isinstance(self.schema[self.column].dataType, DateType) else int
-        names = (name.partition("=") for name in files.names_in(self.spark, folder))
-        return {None if text == _NULL_PARTITION else parse(text) for column, _, text in names if column == self.column}
+        parts = (name.partition("=") for name in names)
+        return {None if text == _NULL_PARTITION else parse(text) for column, _, text in parts if column == self.column}
 
 
 @dataclass(frozen=True)
@@ -177,7 +187,7 @@ class CopyOnWriteTable(PartitionedTable):
         super().append(self.original.where(self.within(untouched)).unionByName(rows.select(*self.schema.names)))
 
     def _read_files(self, partitions: Collection[Partition] | None) -> DataFrame:
-        changed = self._listed_in(self.path)
+        changed = self._in_place()
         untouched = ~self.within(changed) if partitions is None else self.within(set(partitions) - changed)
         return super()._read_files(partitions).unionByName(self.original.where(untouched))
 

@@ -73,7 +73,7 @@ def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table and return that, free of its lineage and with its size known to Spark."""
     spark = rows.sparkSession
     path = new_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -33,10 +33,6 @@ class Load:
     export_folder: str | None = None
     before_write: Callable[[str], None] = csv_files.announce
 
-    def stage_export(self) -> Stage:
-        """Write the export where no reader looks yet."""
-        return csv_files.stage_bundle(self.facts, self.export_folder, self.before_write)
-
 
 class Warehouse(Protocol):
     """What a load needs of its target. Only one load may write to a warehouse at a time."""
@@ -164,19 +160,20 @@ class ParquetWarehouse:
         self.tables[name].replace(rows, days)
 
     def publish(self, load: Load) -> None:
-        """Facts and export are staged side by side, and one record in the journal decides them all.
+        """The facts are staged, then the export of just those rows, and one record in the journal decides them all.
 
         That record also ends a hold on the mark. The fact that carries the mark is copied into place last, for the sake
         of tools that read the folders as plain Parquet.
         """
 
-        def stage(part: str) -> Stage:
-            if part not in load.facts:
-                return load.stage_export()
-            load.before_write(part)
-            return self.tables[part].stage(load.facts[part], load.days)
+        def stage(name: str) -> Stage:
+            load.before_write(name)
+            return self.tables[name].stage(load.facts[name], load.days)
 
-        stages = concurrently(self.spark, stage, [*load.facts, "export"] if load.export_folder else load.facts)
+        stages = concurrently(self.spark, stage, load.facts)
+        if load.export_folder:
+            staged = {name: self.tables[name].staged(stage.path) for name, stage in stages.items()}
+            stages["export"] = csv_files.stage_bundle(staged, load.export_folder, load.before_write)
         decide_together(self.spark, stages.values(), f"{self._journal}/{self.version():08d}_commit_{uuid4().hex}")
         last = stages.pop(schemas.MARK_FACT)
         concurrently(self.spark, Stage.complete, stages.values())
