@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _BINS = 32
 # The L2 penalty on a leaf's value.
 _PENALTY = 1.0
+_SMALL_RESIDUAL = 0.2
 
 
 @dataclass(frozen=True)
@@ -74,13 +75,17 @@ def fit_trees(
         return BoostedTrees(prior, [])
     points = np.ascontiguousarray(points)
     edges = np.quantile(points, np.arange(_BINS - 1) / (_BINS - 1), axis=0, method="lower").T
-    bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, points.T)])
+    bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, points.T)]).astype(np.uint8)
 
     random, fitted, log_odds = np.random.default_rng(0), [], np.full(len(labels), prior)
     for _ in range(trees):
         seen = np.sort(random.permutation(len(edges))[: max(1, round(len(edges) * feature_share))])
         chances = 1 / (1 + np.exp(-log_odds))
-        tree = _grow(bins[:, seen], edges[seen], labels - chances, chances * (1 - chances), depth)
+        # A row that is nearly right already takes part only now and then, and counts for more when it does.
+        turnout = np.minimum(np.abs(labels - chances) / _SMALL_RESIDUAL, 1)
+        rows = np.flatnonzero(random.random(len(labels)) < turnout)
+        residuals, curvatures = (values[rows] / turnout[rows] for values in (labels - chances, chances * (1 - chances)))
+        tree = _grow(bins[rows][:, seen], edges[seen], residuals, curvatures, depth)
         fitted.append(Tree(seen[tree.features], tree.thresholds, rate * tree.leaves))
         log_odds += fitted[-1].values(points)
     return BoostedTrees(prior, fitted)

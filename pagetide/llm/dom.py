@@ -1,14 +1,17 @@
-"""A page as a table of nodes: its body and block elements, with the runs of visible text as leaves."""
+"""A page as a table of nodes: its body, its blocks, their runs of visible text, and named inline parts of those."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from pagetide.llm.element_names import Names
+
 # What a node is, by its tag. A container is any block element that isn't listed.
-CONTAINER, CELL, PARAGRAPH, TITLE, HEADING, LIST, TEXT = range(7)
+CONTAINER, CELL, PARAGRAPH, TITLE, HEADING, LIST, TEXT, INLINE = range(8)
 _KINDS = {
     **dict.fromkeys("table tbody td tfoot th thead tr".split(), CELL),
     **dict.fromkeys("blockquote caption figcaption figure p pre".split(), PARAGRAPH),
@@ -21,6 +24,7 @@ _KINDS = {
         CONTAINER,
     ),
 }
+_LANDMARKS = ("article", "main")
 # Elements that have no end tag, and those whose content a reader doesn't see as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -33,35 +37,12 @@ _ENDED_BY = {
     **dict.fromkeys(["td", "th"], {"td", "th"}),
     "tr": {"td", "th", "tr"},
 }
-
-# Words in tags, classes, ids and roles that speak for main text, and those that speak against it. The stems count
-# even inside a longer word, as in `commentlist`.
-CONTENT_WORDS = ("body", "main", "post", "prose", "story", "text")
-CONTENT_STEMS = ("article", "content", "entry")
-CLUTTER_WORDS = tuple(
-    "ad adbox ads adsense adslot adunit alert aside dialog foot form legal meta nav notice pager rail search share "
-    "side tags topnav".split()
-)
-CLUTTER_STEMS = tuple(
-    "advert banner breadcrumb byline comment complementary consent contentinfo cookie copyright discussion disqus "
-    "footer gdpr header login masthead menu modal navbar navigation newsletter pagination popup promo recommend "
-    "related replies reply respond responses sharing sidebar signup social sponsor subscribe teaser toolbar topbar "
-    "trending widget".split()
-)
-_CONTENT = re.compile(f"^(?:{'|'.join(CONTENT_WORDS)})$|{'|'.join(CONTENT_STEMS)}")
-_CLUTTER = re.compile(f"^(?:{'|'.join(CLUTTER_WORDS)})$|{'|'.join(CLUTTER_STEMS)}")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Of the named inline elements around a piece of text, the innermost so many can drop it.
+_INLINE_DEPTH = 4
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def _count_hints(names: str) -> tuple[int, int]:
-    """How many words of an element's names speak for main text, and how many against."""
-    words = set(map(str.lower, _WORD.findall(names)))
-    clutter = {word for word in words if _CLUTTER.search(word)}
-    return sum(bool(_CONTENT.search(word)) for word in words - clutter), len(clutter)
-
-
 class Node(NamedTuple):
     """One row of a page's table. Nodes are in page order, and name each other by row number."""
 
@@ -70,11 +51,13 @@ class Node(NamedTuple):
     kind: int
     # Nodes with the same tag and class have the same number here. It is 0 where the two say nothing.
     style: int = 0
-    content_words: int = 0
-    clutter_words: int = 0
+    # The place of the element's names in the page's `names`.
+    names: int = 0
     # Whether the tag or role itself says `article` or `main`.
     landmark: bool = False
-    # These three count only a text's own characters.
+    # 1 to 6 for a heading.
+    level: int = 0
+    # These three count only the characters of a text or of an inline part itself.
     characters: int = 0
     link_characters: int = 0
     stops: int = 0
@@ -85,37 +68,49 @@ class _Open(NamedTuple):
     block: int
     unseen: bool
     link: bool
+    # The named inline elements that are open, each as its serial number and the place of its names.
+    inlines: tuple[tuple[int, int], ...] = ()
 
 
 class PageReader(HTMLParser):
-    """Reads one page into `nodes`, and into `texts` by row number. Unclosed and stray tags are tolerated.
+    """Reads one page into `nodes`, and into `texts` and `inline_texts` by row number.
 
-    A line break is white space, but an empty line ends a text.
+    Unclosed and stray tags are tolerated. A line break is white space, but an empty line ends a text.
     """
 
     def __init__(self, html: str):
         super().__init__()
         self.nodes = [Node(parent=0, depth=0, kind=CONTAINER)]
         self.texts: dict[int, str] = {}
+        self.inline_texts: dict[int, str] = {}
+        # The distinct `Names` of the page's elements, as plain tuples, with their places.
+        self.names: dict[tuple[str, ...], int] = {Names(): 0}
         self._open = [_Open("", 0, unseen=False, link=False)]
         self._open_tags: Counter[str] = Counter()
         self._block_tags = {0: ""}
         self._styles: dict[tuple[str, str | None], int] = {("div", None): 0, ("td", None): 0}
-        self._hints: dict[str, tuple[int, int]] = {}
-        self._run: list[str] = []
-        self._link_characters = 0
+        self._inline_count = 0
+        self._run: list[tuple[str, _Open]] = []
+        # The pieces of each text that has inline parts, with the nodes that each lies in.
+        self._pieces: dict[int, list[tuple[str, list[int]]]] = {}
         self._line_is_blank = True
         # The base class may raise on two things that a browser takes for a comment and a replacement character.
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
         self.close()
         self._end_run()
 
+    def text_with(self, node: int, is_kept: Callable[[int], bool]) -> str:
+        """The text of a node, without the inline parts that aren't kept."""
+        if node not in self._pieces:
+            return self.texts[node]
+        return _tidied(piece for piece, inlines in self._pieces[node] if all(map(is_kept, inlines)))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
             if tag == "hr" or tag == "br" and self._line_is_blank:
                 self._end_run()
             elif tag == "br":
-                self._run.append(" ")
+                self._run.append((" ", self._open[-1]))
                 self._line_is_blank = True
             return
         if tag in ("html", "body"):
@@ -123,25 +118,30 @@ class PageReader(HTMLParser):
         if tag in _KINDS:
             self._end_implied(tag)
         outer, attributes = self._open[-1], dict(attrs)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"] or "")
         unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
-        names = " ".join([tag, *(value for name, value in attrs if value and name in ("class", "id", "role"))])
-        if names not in self._hints:
-            self._hints[names] = _count_hints(names)
-        (content, clutter), block, link = self._hints[names], outer.block, outer.link
+        names = (tag, attributes.get("role") or "", attributes.get("class") or "", attributes.get("id") or "")
+        block, link, inlines = outer.block, outer.link, outer.inlines
 
-        # A custom element is a block where its name marks it as clutter.
-        if (tag in _KINDS or "-" in tag and clutter) and not unseen:
+        # A custom element is a block unless it stands in running text.
+        is_custom = "-" in tag
+        stands_alone = is_custom and self.nodes[block].kind == CONTAINER and self._line_is_blank
+        if (tag in _KINDS or stands_alone) and not unseen:
             self._end_run()
             style = self._styles.setdefault((tag, attributes.get("class")), len(self._styles))
-            landmark = not {tag, attributes.get("role")}.isdisjoint(("article", "main"))
+            landmark = tag in _LANDMARKS or attributes.get("role") in _LANDMARKS
             depth, kind = self.nodes[block].depth + 1, _KINDS.get(tag, CONTAINER)
-            self.nodes.append(Node(block, depth, kind, style, content, clutter, landmark))
+            level = int(tag[1]) if kind in (TITLE, HEADING) else 0
+            self.nodes.append(Node(block, depth, kind, style, self._place_of(names), landmark, level))
             block = len(self.nodes) - 1
             self._block_tags[block] = tag
         else:
-            link = link or "href" in attributes or tag == "label" or clutter > 0
-        self._open.append(_Open(tag, block, unseen, link))
+            link = link or "href" in attributes or tag == "label"
+            # In code, names mark syntax.
+            if (is_custom or any(names[1:])) and not self._open_tags["pre"] + self._open_tags["code"]:
+                self._inline_count += 1
+                inlines = (*inlines[1 - _INLINE_DEPTH :], (self._inline_count, self._place_of(names)))
+        self._open.append(_Open(tag, block, unseen, link, inlines))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -158,9 +158,11 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
         if not inside.unseen:
-            self._run.append(data)
+            self._run.append((data, inside))
             self._line_is_blank = self._line_is_blank and data.isspace()
-            self._link_characters += len(data) if inside.link else 0
+
+    def _place_of(self, names: tuple[str, ...]) -> int:
+        return self.names.setdefault(names, len(self.names))
 
     def _end_implied(self, tag: str) -> None:
         ended = _ENDED_BY.get(tag, ())
@@ -172,12 +174,30 @@ class PageReader(HTMLParser):
             self.handle_endtag(current)
 
     def _end_run(self) -> None:
-        if not self._run:
+        run, self._run, self._line_is_blank = self._run, [], True
+        if not run or not (text := _tidied(piece for piece, _ in run)):
             return
-        if text := " ".join("".join(self._run).split()):
-            block, links = self._open[-1].block, min(self._link_characters, len(text))
-            stops = text.count(".") + text.count(",") + text.count("。")
-            self.texts[len(self.nodes)] = text
-            depth = self.nodes[block].depth + 1
-            self.nodes.append(Node(block, depth, TEXT, characters=len(text), link_characters=links, stops=stops))
-        self._run, self._link_characters = [], 0
+        node = self._add_leaf(self._open[-1].block, TEXT, text, run)
+        self.texts[node] = text
+
+        parts: dict[tuple[int, int], list[tuple[str, _Open]]] = {}
+        for piece, inside in run:
+            for inline in inside.inlines:
+                parts.setdefault(inline, []).append((piece, inside))
+        nodes = {}
+        for inline, own in parts.items():
+            self.inline_texts[len(self.nodes)] = part = _tidied(piece for piece, _ in own)
+            nodes[inline] = self._add_leaf(node, INLINE, part, own, names=inline[1])
+        if parts:
+            self._pieces[node] = [(piece, [nodes[inline] for inline in inside.inlines]) for piece, inside in run]
+
+    def _add_leaf(self, parent: int, kind: int, text: str, run: list[tuple[str, _Open]], names: int = 0) -> int:
+        links = min(sum(len(piece) for piece, inside in run if inside.link), len(text))
+        stops = text.count(".") + text.count(",") + text.count("。")
+        depth = self.nodes[parent].depth + 1
+        self.nodes.append(Node(parent, depth, kind, 0, names, characters=len(text), link_characters=links, stops=stops))
+        return len(self.nodes) - 1
+
+
+def _tidied(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())

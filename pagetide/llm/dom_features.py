@@ -7,7 +7,11 @@ from itertools import chain
 
 import numpy as np
 
-from pagetide.llm.dom import CELL, CONTAINER, HEADING, LIST, PARAGRAPH, TEXT, TITLE, Node
+from pagetide.llm.dom import CELL, CONTAINER, HEADING, INLINE, LIST, PARAGRAPH, TEXT, TITLE, Node
+from pagetide.llm.element_names import NameFeatures
+
+# A name draws suspicion with a token whose share of main text is below the first, and is promising above the second.
+_SUSPECT_SHARE, _PROMISING_SHARE = 0.25, 0.75
 
 
 class Forest:
@@ -53,24 +57,31 @@ def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def node_features(forest: Forest) -> np.ndarray:
-    """One row of features per node. A text takes the tag and the siblings of the element that it stands in."""
-    nodes, root = forest.nodes, forest.root
-    element = np.where(nodes.kind == TEXT, forest.parent, forest.index)
+def node_features(forest: Forest, names: np.ndarray) -> np.ndarray:
+    """One row of features per node, given a row of `NameFeatures` for each.
+
+    A text, and an inline part of one, takes the tag and the siblings of the block that it stands in.
+    """
+    nodes, root, named = forest.nodes, forest.root, NameFeatures(*names.T)
+    is_inline = nodes.kind == INLINE
+    element, box = forest.nearest(nodes.kind < TEXT), forest.nearest(nodes.kind <= CELL)
     parent = forest.parent[element]
-    box = forest.nearest(nodes.kind <= CELL)
-    characters, links = forest.subtree_sum(nodes.characters), forest.subtree_sum(nodes.link_characters)
+    characters, links, stops = (
+        np.where(is_inline, own, forest.subtree_sum(own * ~is_inline))
+        for own in (nodes.characters, nodes.link_characters, nodes.stops)
+    )
     prose, texts = characters - links, forest.subtree_sum(nodes.kind == TEXT)
     has_title = forest.subtree_sum(nodes.kind == TITLE) > 0
     has_landmark = forest.subtree_sum(nodes.landmark) > 0
+    opening_level = np.roll(nodes.level, -1) * (forest.size > 1)
 
     element_kinds = (CONTAINER, CELL, PARAGRAPH, TITLE, HEADING, LIST)
-    tags = [nodes.kind == TEXT, *(nodes.kind[element] == kind for kind in element_kinds)]
+    tags = [nodes.kind == TEXT, is_inline, *(nodes.kind[element] == kind for kind in element_kinds)]
     densities = [
         characters,
         _ratio(links, characters),
         _ratio(prose, forest.size),
-        _ratio(forest.subtree_sum(nodes.stops), characters),
+        _ratio(stops, characters),
         _ratio(prose, prose[root]),
         has_title,
     ]
@@ -85,23 +96,43 @@ def node_features(forest: Forest) -> np.ndarray:
         texts[box],
         np.bincount(forest.parent, nodes.kind == CONTAINER, len(root))[forest.parent[box]],
         has_title[box],
+        opening_level[box],
     ]
-    clutter, content = forest.nearest(nodes.clutter_words > 0), forest.nearest(nodes.content_words > 0)
+    is_suspect = np.minimum.reduce([named.markup, named.class_least, named.id_least]) < _SUSPECT_SHARE
+    is_promising = ~is_suspect & (np.maximum.reduce([named.markup, named.class_best, named.id_best]) > _PROMISING_SHARE)
     # A wrapper such as `with-sidebar` holds the article itself, so its name says nothing against what is inside.
     wrapper = (has_title | has_landmark & ~has_title[root]) & (prose > prose[root] / 2) | (texts == texts[root])
-    shunned = forest.nearest((nodes.clutter_words > 0) & ~wrapper) != root
-    core = _core(forest, box, shunned, in_content=content != root, has_title=has_title)
+    suspect, promising = forest.nearest(is_suspect & ~wrapper), forest.nearest(is_promising)
+    core = _core(forest, box, shunned=suspect != root, in_content=promising != root, has_title=has_title)
+    # Every node knows how the nearest suspect around it is named and built, so that a subtree is judged as a whole.
+    suspect_traits = [
+        *names.T,
+        nodes.kind,
+        opening_level,
+        _ratio(links, characters),
+        _ratio(prose, texts),
+        _ratio(prose, prose[root]),
+        prose,
+        forest.subtree_sum(nodes.kind == CONTAINER),
+        has_title,
+        suspect[forest.parent] != root,
+    ]
     attributes = [
-        nodes.content_words[element],
-        nodes.clutter_words[element],
-        nodes.content_words[box],
-        np.sign(content - clutter),
-        shunned,
-        ~forest.holds(clutter, core),
+        is_promising[element],
+        is_suspect[element],
+        is_suspect & is_inline,
+        (suspect != root) & (nodes.kind[suspect] != HEADING) & (nodes.kind[suspect] != TITLE),
+        is_promising[box],
+        named.markup[box],
+        np.bincount(forest.parent, is_suspect, len(root))[box],
+        np.sign(promising - suspect),
+        suspect != root,
+        ~forest.holds(forest.nearest(is_suspect), core),
         forest.nearest(nodes.landmark > 0) != root,
         has_landmark[root],
+        *(np.where(suspect != root, trait[suspect], -1) for trait in suspect_traits),
     ]
-    places = _places(forest, core, box, has_title)
+    places = _places(forest, core, box, has_title, is_promising)
     return np.column_stack([*tags, *densities, *siblings, *attributes, *places]).astype(np.float32)
 
 
@@ -110,17 +141,20 @@ def _core(
 ) -> np.ndarray:
     """For each node, the point to measure from: the container that directly holds its page's most promising prose."""
     nodes = forest.nodes
-    promise = (nodes.characters - nodes.link_characters) * np.where(shunned, 0.001, 1) * np.where(in_content, 3, 1)
+    prose = (nodes.characters - nodes.link_characters) * (nodes.kind == TEXT)
+    promise = prose * np.where(shunned, 0.001, 1) * np.where(in_content, 3, 1)
     promise *= np.where(forest.nearest(nodes.landmark > 0) != forest.root, 10, 1)
     headed = np.bincount(box, nodes.kind == TITLE, len(box)) > 0
     return forest.page_best(np.bincount(box, promise, len(box)) * np.where(headed, 5, np.where(has_title, 2, 1)))
 
 
-def _places(forest: Forest, core: np.ndarray, box: np.ndarray, has_title: np.ndarray) -> list[np.ndarray]:
+def _places(
+    forest: Forest, core: np.ndarray, box: np.ndarray, has_title: np.ndarray, is_promising: np.ndarray
+) -> list[np.ndarray]:
     """Depth, and where each node lies in relation to its page's core."""
     nodes, index, parent = forest.nodes, forest.index, forest.parent
     shared_ancestor = forest.nearest(forest.holds(index, core))
-    scopes = [forest.nearest(marked)[core] for marked in (has_title, nodes.landmark > 0, nodes.content_words > 0)]
+    scopes = [forest.nearest(marked)[core] for marked in (has_title, nodes.landmark > 0, is_promising)]
     return [
         nodes.depth,
         _ratio(index - forest.root, forest.size[forest.root]),

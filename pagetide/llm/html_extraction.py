@@ -6,17 +6,22 @@ and discard the element around it. Decoding picks the likeliest choice in which
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pagetide.llm.boosting import BoostedTrees, fit_trees
 from pagetide.llm.documents import each_text
-from pagetide.llm.dom import PageReader
+from pagetide.llm.dom import CELL, HEADING, TITLE, PageReader
 from pagetide.llm.dom_features import Forest, node_features
+from pagetide.llm.element_names import Names, TokenShares
 from pagetide.llm.page_layouts import example_page
 from pagetide.llm.sampling import bounded_sample
 from pagetide.sources import scratch
@@ -24,45 +29,71 @@ from pagetide.sources import scratch
 BLOCK_SEPARATOR = "\n\n"
 # Pages are scored together until they have this many nodes.
 _NODES_PER_FOREST = 8192
+# A token of names is learned if so many pages use it.
+_PAGES_PER_TOKEN = 4
+_VOTE = pa.struct({"token": pa.string(), "alone": pa.bool_(), "share": pa.float64()})
 
 
-def example_pages(spark: SparkSession, count: int = 800) -> DataFrame:
+@dataclass(frozen=True)
+class Extractor:
+    """What the tokens of element names say about main text, and two sets of trees that err in different places.
+
+    `trees` judge a node by itself. `step_trees` judge it given that its parent holds main text, and so have learned
+    only from the nodes at which clutter can begin.
+    """
+
+    token_shares: TokenShares
+    trees: BoostedTrees
+    step_trees: BoostedTrees
+
+    def log_odds(self, pages: Sequence[PageReader], forest: Forest) -> np.ndarray:
+        """For each node, the mean of its own log odds and those of the weakest step on the way down to it."""
+        features = _features(pages, forest, self.token_shares)
+        weakest = self.step_trees.log_odds(features)
+        for level in forest.levels:
+            weakest[level] = np.minimum(weakest[level], weakest[forest.parent[level]])
+        return (self.trees.log_odds(features) + weakest) / 2
+
+
+def example_pages(spark: SparkSession, count: int = 2400) -> DataFrame:
     """Generated pages with their `html` and main `text`, to fit on where too few pages were labelled by hand."""
 
     @F.arrow_udf("array<string>")
     def page(numbers: pa.Array) -> pa.Array:
         return pa.array([list(example_page(number)) for number in numbers.to_pylist()], pa.list_(pa.string()))
 
-    return spark.range(count).select(page("id").alias("page")).selectExpr("page[0] AS html", "page[1] AS text")
+    pages = spark.range(count).select(page("id").alias("page"))
+    return scratch.save(pages.selectExpr("page[0] AS html", "page[1] AS text"))
 
 
-def fit_extractor(labelled: DataFrame, max_nodes: int = 60_000, trees: int = 48, depth: int = 5) -> BoostedTrees:
+def fit_extractor(
+    labelled: DataFrame, max_nodes: int = 150_000, max_tokens: int = 5_000, trees: int = 90, depth: int = 6
+) -> Extractor:
     """Learn from pages with their `html` and their main `text`, whose blocks are joined by `BLOCK_SEPARATOR`.
 
-    The trees are fitted on at most `max_nodes` nodes, chosen by hash. A model without examples keeps all visible text.
+    Tokens are counted over all pages, and the `max_tokens` that most pages use are kept. The trees are fitted on at
+    most `max_nodes` nodes, chosen by hash. A model without examples keeps all visible text.
     """
+    labelled = labelled.select("html", "text")
+    shares = _token_shares(labelled, max_tokens)
 
     def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            main_texts = each_text(batch["text"])
-            for pages, forest in _forests(each_text(batch["html"])):
-                is_main = np.zeros(len(forest.root))
-                for page, root, main_text in zip(pages, forest.roots, main_texts):
-                    blocks = set(main_text.split(BLOCK_SEPARATOR))
-                    is_main[[root + node for node, text in page.texts.items() if text in blocks]] = 1
-                examples = np.column_stack([forest.subtree_sum(is_main) > 0, node_features(forest)])
-                yield pa.record_batch({"example": [example.tobytes() for example in examples]})
-
-    nodes = labelled.select("html", "text").mapInArrow(label_nodes, "example binary")
-    nodes, node_count = scratch.save_and_measure(nodes, F.count("*"))
+        for pages, forest, is_main in _labelled_forests(batches):
+            is_step = is_main[forest.parent] | (forest.index == forest.root)
+            examples = np.column_stack([is_main, is_step, _features(pages, forest, shares)])
+            yield pa.record_batch({"example": [example.tobytes() for example in examples]})
+
+    nodes, node_count = scratch.save_and_measure(labelled.mapInArrow(label_nodes, "example binary"), F.count("*"))
     sample = [row.example for row in bounded_sample(nodes, node_count, "example", max_nodes).collect()]
     if not sample:
-        return BoostedTrees(prior=0.0, trees=[])
+        return Extractor(shares, *[BoostedTrees(prior=0.0, trees=[])] * 2)
     examples = np.frombuffer(b"".join(sample), np.float32).reshape(len(sample), -1)
-    return fit_trees(examples[:, 1:], examples[:, 0], trees, depth, feature_share=0.5)
+    labels, steps, features = examples[:, 0], examples[:, 1] > 0, examples[:, 2:]
+    fit = partial(fit_trees, trees=trees, depth=depth, rate=0.2, feature_share=0.35)
+    return Extractor(shares, fit(features, labels), fit(features[steps], labels[steps]))
 
 
-def main_text(html: Column | str, model: BoostedTrees) -> Column:
+def main_text(html: Column | str, model: Extractor) -> Column:
     """The kept blocks of a whole page, in page order and joined by `BLOCK_SEPARATOR`.
 
     Character references are decoded, and white space within a block becomes one space. A null page, or one without
@@ -71,23 +102,21 @@ def main_text(html: Column | str, model: BoostedTrees) -> Column:
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
-        extracted = []
-        for pages, forest in _forests(each_text(htmls)):
-            kept = decode(forest, model.log_odds(node_features(forest))).tolist()
-            for page, root in zip(pages, forest.roots.tolist()):
-                extracted.append(BLOCK_SEPARATOR.join(text for node, text in page.texts.items() if kept[root + node]))
-        return pa.array(extracted, pa.string())
+        return pa.array(_extracted(each_text(htmls), model), pa.string())
 
     return extract(html)
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """For every row, repeated ones too, its `page_id`, `url` and `main_text` as `text`. Nothing is shuffled."""
     return pages.select("page_id", "url", main_text("html", model).alias("text"))
 
 
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
-    """Which nodes to keep: of all choices in which no kept node has a dropped parent, that with the most log odds."""
+    """Which nodes to keep: of all choices in which no kept node has a dropped parent, that with the most log odds.
+
+    A subtree that gains exactly nothing is kept.
+    """
     gains = log_odds.astype(float)
     for level in reversed(forest.levels):
         np.add.at(gains, forest.parent[level], np.maximum(gains[level], 0))
@@ -97,6 +126,66 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return kept
 
 
+def _extracted(htmls: Iterable[str], model: Extractor) -> Iterator[str]:
+    for pages, forest in _forests(htmls):
+        kept = decode(forest, model.log_odds(pages, forest)).tolist()
+        for page, root in zip(pages, forest.roots.tolist()):
+            is_kept = kept[root : root + len(page.nodes)].__getitem__
+            blocks = (page.text_with(node, is_kept) for node in filter(is_kept, page.texts))
+            yield BLOCK_SEPARATOR.join(filter(None, blocks))
+
+
+def _token_shares(labelled: DataFrame, max_tokens: int) -> TokenShares:
+    """For a token that hardly ever stands alone, both shares are that of all its uses."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pages, forest, is_main in _labelled_forests(batches):
+            votes = [one for page, root in zip(pages, forest.roots) for one in _votes(page, is_main[root:])]
+            yield pa.RecordBatch.from_struct_array(pa.array(votes, _VOTE))
+
+    alone = F.when(F.col("alone"), F.col("share"))
+    share = F.when(F.count(alone) >= _PAGES_PER_TOKEN, F.avg(alone)).otherwise(F.avg("share"))
+    votes = labelled.mapInArrow(vote, from_arrow_type(_VOTE))
+    shares = F.array(F.round(share, 1), F.round(F.avg("share"), 1))
+    tokens = votes.groupBy("token").agg(shares.alias("shares"), F.count("*").alias("votes"))
+    commonest = tokens.where(F.col("votes") >= _PAGES_PER_TOKEN).orderBy(F.desc("votes"), "token").limit(max_tokens)
+    return dict(commonest.select("token", "shares").collect())
+
+
+def _votes(page: PageReader, is_main: np.ndarray) -> Iterator[tuple[str, bool, float]]:
+    """One vote on each use of a token, however many elements make it. Headings and cells are named by their subject."""
+    tokens, labels = [Names(*names).tokens() for names in page.names], defaultdict(list)
+    for node, label in zip(page.nodes, is_main):
+        for use in tokens[node.names] if node.kind not in (TITLE, HEADING, CELL) else ():
+            labels[use].append(label)
+    return ((*use, sum(own) / len(own)) for use, own in labels.items())
+
+
+def _features(pages: Sequence[PageReader], forest: Forest, shares: TokenShares) -> np.ndarray:
+    distinct = {}
+    places = [[distinct.setdefault(names, len(distinct)) for names in page.names] for page in pages]
+    firsts = np.repeat(np.cumsum([0, *map(len, places[:-1])]), [len(page.nodes) for page in pages])
+    described = np.array([Names(*names).described(shares) for names in distinct])
+    return node_features(forest, described[np.concatenate(places)[firsts + forest.nodes.names]])
+
+
+def _labelled_forests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[PageReader], Forest, np.ndarray]]:
+    """Pages, and whether each of their nodes is or holds main text."""
+    for batch in batches:
+        main_texts = each_text(batch["text"])
+        for pages, forest in _forests(each_text(batch["html"])):
+            is_main = np.concatenate([_main_leaves(page, text) for page, text in zip(pages, main_texts)])
+            yield pages, forest, forest.subtree_sum(is_main) > 0
+
+
+def _main_leaves(page: PageReader, main_text: str) -> np.ndarray:
+    blocks, is_main = set(main_text.split(BLOCK_SEPARATOR)) - {""}, np.zeros(len(page.nodes), bool)
+    quoted = {node for node, text in page.inline_texts.items() if text in main_text}
+    is_main[[node for node in page.texts if page.text_with(node, quoted.__contains__) in blocks]] = True
+    is_main[[node for node in quoted if is_main[page.nodes[node].parent]]] = True
+    return is_main
+
+
 def _forests(htmls: Iterable[str]) -> Iterator[tuple[list[PageReader], Forest]]:
     pages, nodes = [], 0
     for html in htmls:

@@ -1,36 +1,47 @@
 """Training pages for the HTML extractor: articles of filler words, set in common page layouts.
 
 Labelling pages by hand is slow, and in these pages the main text is known by construction. A page names its parts with
-semantic tags, with class names, or not at all, so that the model must also learn to go by structure.
+semantic tags, with classes and ids, or not at all, so that the model must also learn to go by structure. And since an
+article can be about cookies, market shares or related work, its own blocks often bear words that clutter is named with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from random import Random
-
-from pagetide.llm.dom import CLUTTER_STEMS, CLUTTER_WORDS
-
-# For each part of a page: its semantic tags, and the class names that sites give it.
-_MARKUP = {
-    "article": ("article", "post entry story article content article-body main-content"),
-    "main": ("main", "main content container page primary wrapper"),
-    "body": ("div section", "entry-content article-text story-body text inner section"),
-    "heading": ("header", "entry-header post-title headline"),
-    "header": ("header", "header masthead site-header topbar top"),
-    "menu": ("nav", "nav menu navbar main-menu breadcrumbs links"),
-    "sidebar": ("aside", "sidebar side-column widget rail extra"),
-    "related": ("aside nav div", "related related-posts share tags recommended more"),
-    "advert": ("div aside p", "ad advert sponsored promo banner ad-slot"),
-    "notice": ("div dialog p", "cookie-notice consent notice alert popup"),
-    "byline": ("div p footer", "byline post-meta"),
-    "form": ("form", "newsletter signup search subscribe"),
-    "comments": ("section div", "comments discussion responses comment-list"),
-    "comment": ("article div li", "comment comment-body reply item"),
-    "footer": ("footer", "footer site-footer legal copyright bottom"),
-    "wrapper": ("div", "page container row layout with-sidebar site"),
+from string import ascii_lowercase
+
+# For each part of a page: its semantic tags, its role, and the words that sites name it with.
+_CONTENT = {
+    "article": ("article", "article", "post entry story article content hentry"),
+    "main": ("main", "main", "main content container page primary wrapper"),
+    "body": ("div section", "", "content text body prose copy inner section"),
+    "heading": ("header", "", "title headline intro hero"),
+    "wrapper": ("div", "", "page container row layout grid site"),
+}
+_CLUTTER = {
+    "header": ("header", "banner", "header masthead topbar branding logo toolbar"),
+    "menu": ("nav nav menu", "navigation", "nav menu navbar navigation topnav breadcrumb breadcrumbs pagination pager"),
+    "sidebar": ("aside", "complementary", "sidebar side aside widget widgets rail"),
+    "related": ("aside nav div", "", "related share sharing social tags recommended recommendations trending teaser"),
+    "advert": ("div aside p", "", "ad ad ads advert adverts advertisement adslot sponsor sponsored promo banner"),
+    "notice": ("div dialog p", "dialog", "cookie cookies consent gdpr notice alert popup modal overlay"),
+    "byline": ("div p footer", "", "byline meta author bio"),
+    "form": ("form", "search", "newsletter signup search subscribe subscription login"),
+    "comments": ("section div", "", "comments comments commentlist discussion responses replies disqus respond"),
+    "comment": ("article div li", "", "comment comment reply"),
+    "footer": ("footer", "contentinfo", "footer footer foot legal copyright colophon"),
 }
-_NAMED_IN_ANY_CASE = ("advert", "notice", "byline")
+_MARKUP = _CONTENT | _CLUTTER
+# Those of the words for clutter that are everyday words too, and so turn up in the subjects of articles.
+_EVERYDAY_WORDS = (
+    "alert author banner bio branding consent cookie cookies copyright discussion foot header legal logo menu "
+    "navigation notice rail recommendations related responses search share sharing side social subscription tags"
+).split()
+# Words that sites put before and after the name of any part.
+_PREFIXES = "site main page post article entry content inline top bottom user js".split()
+_SUFFIXES = "box wrapper wrap container block area section inner list item bar slot body content text".split()
+_NAMED_IN_ANY_CASE = ("advert", "advert", "notice", "byline")
 
 
 def example_page(number: int) -> tuple[str, str]:
@@ -45,9 +56,12 @@ class _Layout:
     def __init__(self, random: Random):
         self.random = random
         self.naming = random.choice(["tags", "tags", "classes", "classes", "mixed", "none", "none"])
-        self.has_classes = self.chance(0.6)
+        self.has_classes, self.class_stem = self.chance(0.6), self.topic()
         self.paragraph_tag = random.choice(["p"] * 7 + ["div"])
         self.paragraph_frame = random.choice(["{}"] * 11 + ['<div class="block">{}</div>'])
+        self.misleads = random.choice([0, 0.3, 0.7])
+        self.has_own_box = self.naming == "none" or self.chance(0.8)
+        self.flat_comments = self.chance(0.2)
         self.main_text: list[str] = []
 
     def chance(self, probability: float) -> bool:
@@ -64,15 +78,54 @@ class _Layout:
         words = (f"{self.random.getrandbits(self.random.randint(12, 32)):x}" for _ in range(count))
         return " ".join(word + "." * self.chance(stops) for word in words)
 
+    def topic(self) -> str:
+        """A word that no other page uses."""
+        return "".join(self.random.choices(ascii_lowercase, k=7))
+
+    def word_for(self, *parts: str) -> str:
+        return self.random.choice(_MARKUP[self.random.choice(parts)][2].split())
+
+    def label(self, *parts: str) -> str:
+        """A class or id that says what a part is."""
+        words, attribute = [self.word_for(*parts)], "id" if self.chance(0.25) else "class"
+        for _ in range(self.random.choice([0, 0, 0, 0, 1, 1, 1, 2])):
+            place, choices = self.random.choice([(0, _PREFIXES), (2, _SUFFIXES), (2, [self.word_for(*parts)])])
+            is_own = self.chance(0.4 if attribute == "class" or parts[0] in _NAMED_IN_ANY_CASE else 0.05)
+            words.insert(place, self.topic() if is_own else self.random.choice(choices))
+        name = "-".join(words)
+        if self.chance(0.1):
+            return f' class="{name}" id="{self.topic()}-{name}"'
+        further = f" {self.topic()}" * (attribute == "class" and self.chance(0.2))
+        return f' {attribute}="{name}{further}"'
+
+    def misleading_label(self, may_stand_alone: bool = False) -> str:
+        """On some pages, a name for a block of the article that is made of its subject or its state."""
+        if not self.chance(self.misleads):
+            return ""
+        words = [self.random.choice(_EVERYDAY_WORDS)]
+        words += [self.topic() for _ in range(self.random.randint(1 - may_stand_alone, 2))]
+        state = f"{self.random.choice(['has', 'with', 'no', 'category', 'tag'])}-{self.word_for(*_CLUTTER)}"
+        subject = "-".join(self.random.sample(words, len(words)))
+        classes = [f' class="{name}"' for name in (subject, f"{self.word_for('body', 'article')} {state}")]
+        return self.random.choice([f' id="{subject}"'] * 3 + classes + classes[:may_stand_alone] * 2)
+
+    def empty_label(self) -> str:
+        """A class that says nothing."""
+        words = [self.random.choice(_PREFIXES), self.topic(), self.random.choice(_SUFFIXES)]
+        return f' class="{"-".join(words[self.random.randint(0, 1) : self.random.randint(2, 3)])}"'
+
     def part(self, name: str, inner: str, named: bool = False) -> str:
-        tags, classes = (choices.split() for choices in _MARKUP[name])
+        tags, role, _ = _MARKUP[name]
         naming = self.random.choice(["tags", "classes", "none"]) if self.naming == "mixed" else self.naming
-        tag = self.random.choice(tags) if naming == "tags" else "div"
+        tag = self.random.choice(tags.split()) if naming == "tags" else "div"
         if naming == "none" and not named:
-            label = f' class="c{list(_MARKUP).index(name)}"' * self.has_classes
+            label = f' class="{self.class_stem}{list(_MARKUP).index(name)}"' * self.has_classes
+        elif tag not in ("div", "section", "p") and self.chance(0.7):
+            label = ""
         else:
-            telling = tag not in ("div", "section", "p") and self.chance(0.7)
-            label = "" if telling else f' class="{self.random.choice(classes)}"'
+            label = f' role="{role}"' if role and self.chance(0.1) else self.label(name)
+        if name in ("article", "body", "wrapper") and self.chance(0.6):
+            label = self.misleading_label() or (self.empty_label() if self.chance(0.15) else label)
         return f"<{tag}{label}>{inner}</{tag}>"
 
     def link(self, most_words: int = 3) -> str:
@@ -88,10 +141,12 @@ class _Layout:
         return f"<p>{text}</p>" if self.chance(0.65) else text
 
     def caption(self) -> str:
-        return f"<h3>{self.words(1, 3, stops=0)}</h3>" * self.chance(0.6)
+        tag = self.random.choice(["h2", "h3", "h3", "h3", "h4", "h4"])
+        return f"<{tag}>{self.words(1, 3, stops=0)}</{tag}>" * self.chance(0.6)
 
     def menu(self) -> str:
-        return self.part("menu", self.links())
+        links = self.links()
+        return links if links.startswith("<ul>") and self.chance(0.2) else self.part("menu", links)
 
     def header(self) -> str:
         name = self.random.choice(["<div>{}</div>", "<div>{}</div>", "{}", "<h1>{}</h1>"])
@@ -114,16 +169,21 @@ class _Layout:
         """Clutter amid the article, which only its name gives away."""
         if self.chance(0.5):
             return self.aside(self.random.choice(_NAMED_IN_ANY_CASE), named=True)
-        return f'<div class="{self.random.choice(CLUTTER_WORDS + CLUTTER_STEMS)}">{self.caption()}{self.blurb()}</div>'
+        if self.chance(0.2):
+            return f"<ul{self.label('related', 'menu')}>{self.several(lambda: f'<li>{self.link(8)}', 5, 2)}</ul>"
+        return f"<div{self.label(*_CLUTTER)}>{self.caption()}{self.blurb()}</div>"
 
     def form(self) -> str:
-        fields = f"{self.blurb(25) * self.chance(0.6)}<label>{self.words(1, 3)}</label><input><button>go</button>"
-        return self.part("form", f"<form>{fields}</form>") if self.chance(0.4) else f"<form>{fields}</form>"
+        prompts = self.some_of(0.6, lambda: self.blurb(25), lambda: f"<label>{self.words(1, 3)}</label>")
+        form = f"<form>{prompts}<input><button>go</button></form>"
+        return self.part("form", self.caption() + form) if self.chance(0.5) else form
 
     def comment(self) -> str:
         author = self.random.choice(["<div>{}</div>", "<p>{}</p>", "<b>{}</b> ", ""])
         author = author.format(self.link(2) if self.chance(0.3) else self.words(1, 4, stops=0))
         opinion = self.several(lambda: f"<p>{self.words(8, 160)}</p>", 2)
+        if self.flat_comments:
+            return opinion
         return self.part("comment", author + opinion + self.link(1) * self.chance(0.3))
 
     def comments(self, named: bool = False) -> str:
@@ -134,51 +194,86 @@ class _Layout:
         return self.part("footer", self.blurb(40) + self.some_of(0.4, self.links, self.blurb))
 
     def block(self, tag: str, least: int, most: int, stops: float = 0.12) -> str:
-        """A block of the main text, sometimes with a link in it."""
-        pieces = [self.words(least, most, stops)]
-        linked = most > 10 and self.chance(0.15)
-        pieces += [self.words(1, 5), self.words(1, 10)] * linked
-        self.main_text.append(" ".join(pieces))
-        inner = '{} <a href="/">{}</a> {}'.format(*pieces) if linked else pieces[0]
-        return f"<{tag}>{inner}</{tag}>"
+        """A block of the main text, sometimes with a link, a marked phrase or an advert in it."""
+        inner = text = self.words(least, most, stops)
+        if most > 10 and self.chance(0.3):
+            phrase, rest = self.words(1, 15), self.words(1, 30) * self.chance(0.8)
+            marks = [self.empty_label(), self.empty_label(), self.label("body"), self.misleading_label()]
+            kept = ['<a href="/">{}</a>'] * 3 + [f"<span{mark}>{{}}</span>" for mark in marks]
+            advert = self.label("advert", "advert", "advert", "notice", "related")
+            frame = self.random.choice([*kept, f"<span{advert}>{{}}</span>", f'<a href="/"{advert}>{{}}</a>'])
+            inner, text = f"{text} {frame.format(phrase)} {rest}", f"{text} {phrase * (frame in kept)} {rest}"
+        self.main_text.append(" ".join(text.split()))
+        label = self.misleading_label(may_stand_alone=True) if tag in ("h1", "h2", "h3", "td") else ""
+        if " id=" in label and self.chance(0.3):
+            label, inner = "", f"<span{label}>{inner}</span>"
+        return f"<{tag}{label or self.empty_label() * self.chance(0.08)}>{inner}</{tag}>"
+
+    def cited(self, tag: str) -> str:
+        """A block of the main text that is one link."""
+        self.main_text.append(self.words(2, 14, stops=0.05))
+        return f'<{tag}><a href="/">{self.main_text[-1]}</a></{tag}>'
 
     def paragraph(self) -> str:
         least, stops = 1 if self.chance(0.25) else 15, 0.12 * self.chance(0.9)
         return self.paragraph_frame.format(self.block(self.paragraph_tag, least, 160, stops))
 
     def row(self) -> str:
-        return f"<tr>{self.several(lambda: self.block('td', 1, 6), 3, 2)}</tr>"
+        cells = self.several(lambda: self.block("td", 1, 6), 3, 2)
+        return f"<tr{self.misleading_label(may_stand_alone=True)}>{cells}</tr>"
+
+    def box(self) -> str:
+        """A part of the article that is set off from the rest: a note, a question and its answer, a list."""
+        lead = self.block(self.random.choice(["summary", "h4", "p"]), 1, 10) if self.chance(0.5) else ""
+        kinds = [self.paragraph] * 4 + [self.items, self.box]
+        return f"<div{self.empty_label() * self.chance(0.6)}>{lead}{self.several(self.random.choice(kinds), 3)}</div>"
+
+    def items(self) -> str:
+        return f"<ul>{self.several(lambda: self.block('li', 1, 25), 5, 2)}</ul>"
 
     def passage(self) -> str:
         return self.paragraph() + self.some_of(
             0.05,
             lambda: self.block("h2", 1, 8, stops=0) + self.paragraph(),
             lambda: self.block("h3", 1, 8) + self.paragraph(),
-            lambda: f"<ul>{self.several(lambda: self.block('li', 1, 25), 5, 2)}</ul>",
+            self.items,
+            lambda: self.box() if self.has_own_box else "",
             lambda: f"<blockquote>{self.block('p', 4, 60)}</blockquote>",
             lambda: self.block(self.random.choice(["pre", "blockquote"]), 3, 60),
             lambda: f"<table>{self.several(self.row, 3)}</table>",
+            lambda: f"<figure{self.misleading_label()}><img>{self.block('figcaption', 3, 25)}</figure>",
+            lambda: self.cited("p") if self.has_own_box else "",
+            lambda: f"<ul>{self.several(lambda: self.cited('li'), 5)}</ul>" if self.has_own_box else "",
             self.inset,
             self.inset,
             self.related,
         )
 
     def section(self) -> str:
-        heading = self.block("h2", 1, 8, stops=0) if self.chance(0.6) else ""
-        inner = heading + self.several(self.passage, 4)
-        label = f' class="part{self.random.randint(0, 2)}"' * self.has_classes
-        return f"<section>{inner}</section>" if self.naming == "tags" else f"<div{label}>{inner}</div>"
+        heading = self.block("h2" if self.chance(0.8) else "h3", 1, 8, stops=0) if self.chance(0.75) else ""
+        inner = heading + self.several(self.passage, self.random.choice([1, 3, 5]))
+        label = heading and self.misleading_label() or f' class="part{self.random.randint(0, 2)}"' * self.has_classes
+        if heading and self.chance(self.misleads / 4):
+            label = f' id="{self.random.choice(_EVERYDAY_WORDS)}"'
+        tag = "section" if self.naming == "tags" else "div"
+        return f"<{tag}{label}>{inner}</{tag}>"
 
     def article(self) -> str:
-        title = self.block("h1" if self.chance(0.9) else "h2", 1, 10, stops=0.05) if self.chance(0.85) else ""
+        title_tag = "h1" if self.chance(0.85) else self.random.choice(["h2", "h2", "h3"])
+        title = self.block(title_tag, 1, 10, stops=0.05) if self.chance(0.85) else ""
         if self.chance(0.3):
-            title = self.part("heading", title + self.aside("byline", named=True) * self.chance(0.5))
-        if self.chance(0.2):
-            body = self.several(self.passage, 2, 0)
-            body += self.several(lambda: self.section() + self.some_of(0.2, self.inset), 4, 2)
+            title += self.aside("byline", named=True) * self.chance(0.5)
+            headed = f'<div class="{self.word_for("article")}-header">{title}</div>'
+            title = headed if self.chance(0.3) else self.part("heading", title)
+        if self.chance(0.3 if self.has_own_box else 0.6):
+            body = self.several(self.passage, self.random.choice([0, 4]), 0)
+            body += self.several(lambda: self.section() + self.some_of(0.2, self.inset, self.paragraph), 4)
+        elif self.chance(0.1):
+            body = self.several(self.passage, 2) + self.part("body", self.several(self.passage, 8, 2))
         else:
             body = self.several(self.passage, self.random.choice([1, 4, 8, 16]))
         body = self.part("body", body) if self.chance(0.3) else body
+        title += self.part("menu", self.links(), named=True) * self.chance(0.1)
         return title + body + self.some_of(0.12, self.related, self.form, self.inset, lambda: self.comments(named=True))
 
     def page(self) -> str:
@@ -187,12 +282,15 @@ class _Layout:
 
         top = self.some_of(0.7, self.header, self.menu, strays)
         article = "" if self.naming in ("tags", "classes") and self.chance(0.08) else self.article()
-        middle = self.part("article", article) if self.naming == "none" or self.chance(0.9) else article
+        middle = self.part("article", article) if self.has_own_box else article
         middle += self.some_of(0.35, self.comments, self.related, self.form, strays)
         middle = self.part("main", middle) if self.chance(0.4) else middle
+        if article and self.has_own_box and self.naming == "classes" and self.chance(0.1):
+            middle = f'<div class="{self.word_for("sidebar")}-{self.topic()}">{middle}</div>'
         columns = [self.some_of(0.25, self.sidebar), middle, self.some_of(0.4, self.sidebar)]
         if self.chance(0.08):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            above, below = (f"<tr><td>{self.words(1, 8)}</td></tr>" * self.chance(0.6) for _ in range(2))
+            columns = [f"<table>{above}<tr>", *(f"<td>{column}</td>" for column in columns), f"</tr>{below}</table>"]
         middle = self.part("wrapper", "".join(columns)) if self.chance(0.35) else "".join(columns)
         body = top + middle + self.some_of(0.85, self.footer) + self.some_of(0.4, strays)
         body = self.part(self.random.choice(["wrapper"] * 5 + ["form"]), body) if self.chance(0.3) else body

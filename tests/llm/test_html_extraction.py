@@ -1,10 +1,13 @@
 """The extractor keeps the article and nothing else, also on layouts that it has never seen."""
 
+import re
+from html import unescape
 from itertools import product
 
 import numpy as np
 import pytest
 
+from pagetide.llm import queries
 from pagetide.llm.dom import PageReader
 from pagetide.llm.dom_features import Forest
 from pagetide.llm.html_extraction import decode, example_pages, extract_main_text, fit_extractor
@@ -38,6 +41,27 @@ LAYOUTS = {
         <section class="comments">{TALK}</section></article>""",
     "page in a form": f"""<form id="page"><div class="nav">{LINKS}</div><div class="story">{STORY}</div></form>""",
 }
+MORE = [prose(number, 35 + number) for number in range(20, 25)]
+BODY = "".join(f"<p>{text}</p>" for text in MORE)
+# Markup inside an article whose names or links resemble clutter, with the blocks that it adds to the main text.
+LOOKALIKES = {
+    f'<div class="commentary-body">{BODY}</div>': MORE,
+    f'<div class="subscriber-content">{BODY}</div>': MORE,
+    f'<div class="post-body has-ads tag-cookies">{BODY}</div>': MORE,
+    f'<section id="related-work"><h2>Related work</h2><p>{MORE[0]}<p>{MORE[1]}</section>': ["Related work", *MORE[:2]],
+    f'<section id="social-impact"><h2>Social impact</h2><p>{MORE[0]}</section>': ["Social impact", MORE[0]],
+    f'<h2 id="market-share">Market share</h2><p>{MORE[0]}': ["Market share", MORE[0]],
+    f'<h2 class="subheader">Next</h2><p>{MORE[0]}': ["Next", MORE[0]],
+    '<table><tr class="header"><th>Year<th>Sum<tr class="odd"><td>2024<td>7</table>': ["Year", "Sum", "2024", "7"],
+    f'<p><a href="/a">Read the whole study here</a><p>{MORE[0]}': ["Read the whole study here", MORE[0]],
+    '<h2>Sources</h2><ul><li><a href="/a">A study of rivers</a><li><a href="/b">Notes on lakes</a></ul>': [
+        "Sources",
+        "A study of rivers",
+        "Notes on lakes",
+    ],
+    f'<p>{MORE[0]} <span class="ad">Buy <b>boots</b> now</span> {MORE[1]}': [f"{MORE[0]} {MORE[1]}"],
+    f'<p>{MORE[0]} <span class="highlight">Mind this</span> {MORE[1]}': [f"{MORE[0]} Mind this {MORE[1]}"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +78,26 @@ def test_hand_written_layouts(spark, model):
     assert dict(zip(LAYOUTS, extracted(spark, model, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, "\n\n".join(ARTICLE))
 
 
+@pytest.mark.parametrize("lead", [0, 1, 4])
+@pytest.mark.parametrize("framed", [False, True])
+def test_names_that_resemble_clutter_cost_no_article_text(spark, model, framed, lead):
+    page = f"<nav><ul>{LINKS}</ul></nav>{{}}<footer>{NOISE}</footer>" if framed else "{}"
+    with_prose = [inner for inner in LOOKALIKES if lead or "<p>" in inner]
+    htmls = [page.format(f"<article>{TITLE}{''.join(PARAGRAPHS[:lead])}{inner}</article>") for inner in with_prose]
+    found = [text.split("\n\n") for text in extracted(spark, model, htmls)]
+    assert dict(zip(with_prose, found)) == {inner: ARTICLE[: lead + 1] + LOOKALIKES[inner] for inner in with_prose}
+
+
+def test_the_words_of_a_site_are_learned_from_its_labelled_pages(spark):
+    def page(number):
+        inset = f'<p class="{"reklam" if number % 2 else "ingress"}">{NOISE}</p>'
+        blocks = ARTICLE if number % 2 else [*ARTICLE[:2], NOISE, *ARTICLE[2:]]
+        return f"<article>{TITLE}{PARAGRAPHS[0]}{inset}{''.join(PARAGRAPHS[1:])}</article>", "\n\n".join(blocks)
+
+    own = fit_extractor(spark.createDataFrame(map(page, range(40)), ["html", "text"]), trees=20, depth=3)
+    assert extracted(spark, own, [page(0)[0], page(1)[0]]) == [page(0)[1], page(1)[1]]
+
+
 def test_held_out_generated_pages(spark, model):
     htmls, truths = zip(*map(example_page, range(10_000, 10_300)))
     found, wanted = ({*"\n\n".join(texts).split("\n\n")} for texts in (extracted(spark, model, htmls), truths))
@@ -105,9 +149,14 @@ def test_odd_rows_and_an_empty_table(spark, model):
 
 
 @pytest.mark.samples
-def test_sample_pages_give_their_article_element(spark, model):
-    pages = spark.read.parquet(f"{sample_folder('sf0.1')}/pages.parquet")
-    articles = pages.selectExpr("page_id", "regexp_extract(html, '(?s)<article>.*</article>', 0)").collect()
-    found = dict(rows_of(extract_main_text(pages, model), "page_id", "text"))
-    exact = [found[page_id] == "\n\n".join(PageReader(article).texts.values()) for page_id, article in articles]
-    assert np.mean(exact) >= 0.995
+def test_sample_pages_give_their_article_element(spark):
+    def article_by_patterns(html):
+        blocks = re.split(r"</?(?:p|h1|h2|li)>", re.search("(?s)<article>.*</article>", html)[0])
+        texts = (" ".join(unescape(re.sub("<[^>]*>", "", block.replace("<br>", " "))).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
+
+    folder = sample_folder("sf0.1")
+    found = {page_id: rest for page_id, _, *rest in queries.page_main_texts(spark, folder).collect()}
+    pages = rows_of(spark.read.parquet(f"{folder}/pages.parquet"), "page_id", "html")
+    truths = {page_id: article_by_patterns(html) for page_id, html in pages}
+    assert found == {page_id: [text, len(text)] for page_id, text in truths.items()}
