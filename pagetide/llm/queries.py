@@ -25,11 +25,13 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
+# An unruled URL can be like allowed and blocked ones in equal measure, so it is only blocked if the trees are sure.
+BLOCK_ABOVE = 0.9
 
 
-def is_held_out() -> Column:
-    """Whether a document belongs to the quarter whose labels are never learned from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+def is_held_out(key: str = "doc_id") -> Column:
+    """Whether a row belongs to the quarter whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
 
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
@@ -45,10 +47,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed: by the rules, or else by trees that learned from the URLs they decide."""
+    """Whether each page's URL is allowed: by the rules, or else by trees that learned from the URLs they decide.
+
+    The trees don't learn from pages that are `held_out`, where their `block_chance` can be checked against the rules.
+    """
     pages = read_table(spark, folder, "pages")
-    model = url_filter.fit_url_model(url_filter.labelled_by_rules(pages, URL_RULES))
-    return url_filter.judge_urls(pages, URL_RULES, model)
+    model = url_filter.fit_url_model(url_filter.labelled_by_rules(pages.where(~is_held_out("page_id")), URL_RULES))
+    return url_filter.judge_urls(pages, URL_RULES, model, BLOCK_ABOVE).withColumn("held_out", is_held_out("page_id"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

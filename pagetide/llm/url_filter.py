@@ -5,7 +5,7 @@ Rules, features and trees are all built-in expressions, so no URL leaves the JVM
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -16,12 +16,24 @@ from pyspark.sql import functions as F
 from pagetide.llm.boosting import BoostedTrees, fit_trees
 from pagetide.llm.sampling import bounded_sample
 from pagetide.operators.joins import Lookup
+from pagetide.session import concurrently
 from pagetide.sources import scratch
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# The suffixes of a host that statistics are kept for, with their number of labels.
-_SUFFIXES = {"top_level": 1, "domain": 2, "subdomain": 3}
+# Statistics are kept for these keys: so many last labels of the host, with one of the starts of the path.
+_KEYS = {
+    "top_level": (1, 0),
+    "domain": (2, 0),
+    "subdomain": (3, 0),
+    "top_level_folder": (1, 1),
+    "domain_folder": (2, 1),
+    "domain_branch": (2, 2),
+}
+# Nothing, the first folder, and that folder with the next character.
+_PATH_STARTS = ("^", "^/?[^/]*", "(?s)^/?[^/]*/?.?")
+# One example in so many is shown to the trees as if some of its keys had never been seen.
+_STRANGER_ODDS = 3
 
 
 @dataclass(frozen=True)
@@ -49,14 +61,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and the label counts of every kind of host suffix."""
+    """The trees, the label counts of every kind of key, and the share of all labelled URLs that is blocked."""
 
     trees: BoostedTrees
-    suffix_counts: Mapping[str, Lookup]
+    key_counts: Mapping[str, Lookup]
+    base_rate: float
 
     def with_block_chance(self, urls: DataFrame) -> DataFrame:
         """Rows of `url`, `host` and `path` with their `block_chance`."""
-        described, names = _with_features(urls, self.suffix_counts, F.lit(None))
+        described, names = _with_features(urls, self.key_counts, self.base_rate, lambda *_: F.lit(1))
         chance = 1 / (1 + F.exp(-self.trees.log_odds_column(names)))
         return described.select(*urls.columns, chance.alias("block_chance"))
 
@@ -64,18 +77,21 @@ class UrlModel:
 def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, trees: int = 30, depth: int = 3) -> UrlModel:
     """Learn from rows of `url` and boolean `blocked`. Null labels are ignored, and a URL labelled both ways is blocked.
 
-    Suffix statistics cover every labelled URL. The trees are fitted on at most `max_examples` of them, chosen by hash.
-    The URLs are split in two halves, and each learns from the statistics of the other, so none sees its own label.
+    The statistics of host suffixes, alone and with the start of the path, cover every labelled URL. The trees are
+    fitted on at most `max_examples` of them, chosen by hash. The URLs are split in two halves, and each learns from
+    the statistics of the other, so none sees its own label. Some have keys hidden from them, which teaches the trees
+    what to make of a host or folder that they have never seen.
     """
     known = labelled.where(F.col("blocked").isNotNull()).groupBy("url").agg(F.max("blocked").alias("blocked"))
     halved = _with_parts(known).withColumn("half", F.pmod(F.hash("url"), F.lit(2)))
-    known, known_count = scratch.save_and_measure(halved, F.count("*"))
-    counts = {kind: Lookup.of(_count_labels(known, kind)) for kind in _SUFFIXES}
+    known, totals = scratch.save_and_observe(halved, F.count("*").alias("seen"), F.count_if("blocked").alias("blocked"))
+    base_rate = (totals["blocked"] + 1) / (totals["seen"] + 2)
+    counts = concurrently(labelled.sparkSession, lambda kind: Lookup.of(_count_labels(known, kind)), _KEYS)
 
-    sample = bounded_sample(known, known_count, "url", max_examples)
-    described, names = _with_features(sample, counts, F.col("half"))
+    sample = bounded_sample(known, totals["seen"], "url", max_examples)
+    described, names = _with_features(sample, counts, base_rate, _weight_in_training)
     examples = np.array(sorted(described.select("blocked", *names).collect()), float).reshape(-1, len(names) + 1)
-    return UrlModel(fit_trees(examples[:, 1:], examples[:, 0], trees, depth), counts)
+    return UrlModel(fit_trees(examples[:, 1:], examples[:, 0], trees, depth), counts, base_rate)
 
 
 def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -149,33 +165,41 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
-def _suffix(kind: str) -> Column:
-    return F.substring_index("host", ".", -_SUFFIXES[kind])
+def _key(kind: str) -> Column:
+    labels, path_start = _KEYS[kind]
+    return F.xxhash64(F.substring_index("host", ".", -labels), F.regexp_extract("path", _PATH_STARTS[path_start], 0))
 
 
 def _count_labels(known: DataFrame, kind: str) -> DataFrame:
-    """Per suffix, how many URLs of each half were `seen` and how many of them are `blocked`."""
+    """Per key, how many URLs of each half were `seen` and how many of them are `blocked`."""
     counts = []
     for half in (0, 1):
         own = F.col("half") == half
         counts += [F.count_if(own).alias(f"seen_{half}"), F.count_if(own & F.col("blocked")).alias(f"blocked_{half}")]
-    return known.groupBy(_suffix(kind).alias("suffix")).agg(*counts)
+    return known.groupBy(_key(kind).alias("key")).agg(*counts)
 
 
-def _with_features(urls: DataFrame, counts: Mapping[str, Lookup], left_out: Column) -> tuple[DataFrame, list[str]]:
-    """`urls` with a column for each feature, and their names. Block rates ignore the half that is `left_out`."""
+def _weight_in_training(kind: str, half: int) -> Column:
+    """The other half counts twice, as both will later. A stranger loses one of its keys and all that narrow it."""
+    labels, path_start = _KEYS[kind]
+    wider = [place for place, own in enumerate(_KEYS.values()) if own[0] <= labels and own[1] <= path_start]
+    hidden = F.pmod(F.hash("url", "host"), F.lit(_STRANGER_ODDS * len(_KEYS))).isin(wider)
+    return F.when(hidden | (F.col("half") == half), 0).otherwise(2)
 
-    def counted(what: str) -> Column:
-        return sum(F.when(left_out == half, 0).otherwise(F.zeroifnull(f"{what}_{half}")) for half in (0, 1))
 
+def _with_features(
+    urls: DataFrame, counts: Mapping[str, Lookup], base_rate: float, weight: Callable[[str, int], Column]
+) -> tuple[DataFrame, list[str]]:
+    """`urls` with a column for each feature, and their names. The counts of each kind and half have their `weight`."""
     lexical = _lexical_features()
     names = list(lexical)
     for kind, lookup in counts.items():
-        statistics = {
-            f"{kind}_block_rate": (counted("blocked") + 1) / (counted("seen") + 2),
-            f"{kind}_examples": F.zeroifnull("seen_0") + F.zeroifnull("seen_1"),
-        }
-        attached = lookup.attach(urls.withColumn("suffix", _suffix(kind)), "suffix", how="left")
+        seen, blocked = (
+            sum(weight(kind, half) * F.zeroifnull(f"{what}_{half}") for half in (0, 1)) for what in ("seen", "blocked")
+        )
+        # Rates are drawn towards the base rate by two examples, and so equal it for a key that was never seen.
+        statistics = {f"{kind}_block_rate": (blocked + 2 * base_rate) / (seen + 2), f"{kind}_examples": seen}
+        attached = lookup.attach(urls.withColumn("key", _key(kind)), "key", how="left")
         urls = attached.withColumns(statistics).drop(*lookup.rows.columns)
         names += statistics
     return urls.withColumns(lexical), names

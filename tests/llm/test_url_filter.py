@@ -1,16 +1,20 @@
 """Rules decide the URLs that they fit, and trees learn to decide the rest."""
 
+import re
+from collections import Counter
+from math import log2
 from random import Random
 
 import numpy as np
 import pytest
 
+from pagetide.llm import queries, url_filter
 from pagetide.llm.boosting import fit_trees
 from pagetide.llm.queries import URL_RULES
 from pagetide.llm.sampling import bounded_sample
 from pagetide.llm.url_filter import Rule, entropy, fit_url_model, judge_urls, labelled_by_rules
 from tests.llm.support import PAGE, frame, runs_python, with_clashing_columns
-from tests.support import evaluate, rows_of
+from tests.support import evaluate, rows_of, sample_folder
 
 # Made-up URLs with their host, path, rule and verdict.
 CASES = {
@@ -63,6 +67,62 @@ def test_trees_learn_lexical_signs_and_bad_suffixes(spark):
     assert np.mean(np.equal(verdicts, [blocked for _, blocked in examples[1_500:]])) >= 0.98
 
 
+def test_the_lexical_features_equal_their_plain_definitions(spark):
+    def bits(text):
+        return -sum(count / len(text) * log2(count / len(text)) for count in Counter(text).values())
+
+    def digits(text):
+        return len(re.findall("[0-9]", text)) / max(len(text), 1)
+
+    def by_hand(url, host, path):
+        query, last = url.partition("#")[0].partition("?")[2], path.rpartition("/")[2]
+        folders, parameters = (len(list(filter(None, parts))) for parts in (path.split("/"), query.split("&")))
+        counts = [*map(len, (url, host, path, query)), host.count("."), folders, host.count("-")]
+        extension = len(last.rpartition(".")[2]) if "." in last else 0
+        return [*counts, digits(url), digits(host), bits(url), bits(host), parameters, query.count("="), extension]
+
+    urls = [*CASES, "https://a-1.b-22.test/x//y.tar.gz?a=1&&b=2=3&c#d=4"]
+    parts = url_filter._with_parts(frame(spark, enumerate(urls), PAGE))
+    described = parts.select("url", "host", "path", *url_filter._lexical_features().values())
+    for url, host, path, *found in described.collect():
+        assert found == pytest.approx(by_hand(url, host, path))
+
+
+def test_the_first_split_is_the_best_of_all():
+    random = np.random.default_rng(5)
+    points = random.integers(0, 9, (400, 4)).astype(float)
+    labels = random.random(400) < 0.2 + 0.05 * points[:, 2] + 0.15 * (points[:, 0] > 5)
+    model = fit_trees(points, labels, trees=1, depth=1)
+    chance = 1 / (1 + np.exp(-model.prior))
+
+    def gain(split):
+        sides = [labels[(points[:, split[0]] > split[1]) == above] for above in (False, True)]
+        return sum((side - chance).sum() ** 2 / (len(side) * chance * (1 - chance) + 1) for side in sides)
+
+    assert (*model.trees[0].features, *model.trees[0].thresholds) == max(np.ndindex(4, 9), key=gain)
+
+
+def test_hosts_never_seen_get_about_the_base_rate(spark):
+    random = Random(6)
+
+    def url(host):
+        return f"http://{host}/{random.choice('abc')}/{random.randrange(10**4, 10**5)}"
+
+    hosts = ["ab.cd", "ba.cd", "ab.dc", "ba.dc"]
+    model = fit_url_model(labelled(spark, [(url(host), host == "ab.cd") for host in hosts * 1_500]))
+    judged = judge_urls(frame(spark, enumerate(map(url, ["ef.gh"] * 200 + hosts)), PAGE), [], model)
+    *strangers, bad, _, _, good = (chance for _, chance in rows_of(judged, "page_id", "block_chance"))
+    assert np.mean(strangers) == pytest.approx(0.25, abs=0.06) and good < 0.02 and bad > 0.98
+
+
+@pytest.mark.samples
+def test_the_query_gets_held_out_urls_right_and_spares_most_unruled_ones(spark):
+    judged = queries.url_verdicts(spark, sample_folder("sf0.1")).toPandas()
+    unseen, unruled = judged[judged.held_out & judged.rule.notna()], judged[judged.rule.isna()]
+    assert len(unseen) > 200 and np.mean((unseen.block_chance > 0.5) == (unseen.verdict == "block")) >= 0.95
+    assert np.mean(unruled.verdict == "block") < 0.35
+
+
 def test_trees_give_the_same_log_odds_in_sql_and_in_arrays(spark):
     points = np.random.default_rng(4).normal(size=(1_500, 3)).round(1)
     labels = (points[:, 0] > 0.5) ^ (points[:, 1] > -0.3)
