@@ -67,7 +67,7 @@ def statistics(text: str) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Gaussian:
+class Gaussian:
     """One class. The Cholesky factor of its covariance is inverted once, so a distance takes one matrix product."""
 
     mean: np.ndarray
@@ -75,7 +75,7 @@ class _Gaussian:
     log_weight: float
 
     @classmethod
-    def of(cls, examples: float, mean: np.ndarray, covariance: np.ndarray) -> _Gaussian:
+    def of(cls, examples: float, mean: np.ndarray, covariance: np.ndarray) -> Gaussian:
         factor = np.linalg.cholesky(covariance)
         return cls(mean, np.linalg.inv(factor), np.log(examples) - np.log(factor.diagonal()).sum())
 
@@ -88,8 +88,8 @@ class _Gaussian:
 class QualityModel:
     """The two classes. Without a bad example every text scores 1; with only bad examples every text scores 0."""
 
-    good: _Gaussian | None
-    bad: _Gaussian | None
+    good: Gaussian | None
+    bad: Gaussian | None
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """For each row of `statistics`, the probability that its text is good."""
@@ -130,7 +130,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrink
     within = sum(count * covariance for count, _, covariance in classes.values()) / examples
     variances = np.diag(np.maximum(overall.diagonal(), 1e-6))
     fitted = {
-        label: _Gaussian.of(count, mean, _blend(_blend(covariance, within, pooling), variances, shrinkage))
+        label: Gaussian.of(count, mean, _blend(_blend(covariance, within, pooling), variances, shrinkage))
         for label, (count, mean, covariance) in classes.items()
     }
     return QualityModel(good=fitted.get(1), bad=fitted.get(0))
