@@ -1,56 +1,62 @@
 """Classes of similar documents, found by joining MinHash bands and verified on whole shingle sets.
 
 1. Documents with the same shingles are reduced to one, so copies cost nothing further.
-2. Signatures are cut into bands, and those that agree in a band meet in a bucket. No bucket is ever capped: a large
-   one is cut into parts of bounded size, and every two parts meet in a tile that any task can take.
-3. In a large bucket, near copies of one central set form a core, whose members don't have to meet each other.
-4. Tiles are screened on signatures. Only documents that still have a partner are read again and verified.
-5. A tile reports one row per linked document, never its pairs. These rows span the same components as all links do.
+2. Signatures are cut into bands, and those that agree in a band meet in a bucket, where they are screened. No bucket is
+   ever capped (see `candidates`).
+3. Only documents that still have a partner are read again, each a single time, and verified (see `confirmation`).
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pagetide.llm.cores import find_cores
-from pagetide.llm.documents import identity, per_text, with_texts
+from pagetide.llm.candidates import Screen, alike_in_buckets, node_number
+from pagetide.llm.confirmation import confirm_links
+from pagetide.llm.documents import identity, per_text
+from pagetide.llm.exact_links import LinkTest
 from pagetide.llm.minhash import MinHasher
-from pagetide.llm.tiles import BAND_BITS, TILE, TileComparison
 from pagetide.operators.components import smallest_connected
 from pagetide.operators.joins import Lookup, salted_join, stack
 from pagetide.sources import scratch
 
-# Shingle sets are verified in chunks of about this size. Signatures are small, so they are screened in larger blocks.
-CHUNK_DOCUMENTS = 128
-CHUNK_SHINGLES = 500_000
-CHUNKS_PER_BLOCK = 4
-
 _SKETCH = pa.struct({"set_hash": pa.binary(), "size": pa.int64(), "signature": pa.binary()})
 
 
-def similarity_classes(docs: DataFrame, comparison: TileComparison, count_links: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class BandSearch:
+    """Finds the pairs that share a band of `band_rows` values, pass the `screen` and reach the `threshold`."""
+
+    hasher: MinHasher
+    threshold: float
+    band_rows: int
+    screen: Screen
+
+    def __post_init__(self):
+        if not 1 <= self.band_rows <= self.hasher.permutations:
+            raise ValueError("A band needs at least one value, and can't have more than the signature.")
+
+
+def similarity_classes(docs: DataFrame, search: BandSearch, count_links: bool = True) -> DataFrame:
     """For every row its `doc_id`, `class_id`, `n_links`, whether it is the `representative`, and its `document`.
 
-    Two rows are linked if the comparison finds them similar or they have the same shingles. A class is all that links
+    Two rows are linked if the search finds them similar or they have the same shingles. A class is all that links
     connect, and is named after its smallest id. `n_links` counts the other rows that a row is linked to directly.
     Without `count_links`, fewer pairs have to be compared, and `linked` only says whether there is any such row.
     """
-    bands = comparison.hasher.permutations // max(comparison.band_rows, 1)
-    if not (0 < comparison.threshold <= 1 and 1 <= comparison.band_rows <= 8 and 1 <= bands <= 1 << BAND_BITS):
-        raise ValueError("The threshold must lie in (0, 1], with 1 to 256 bands of 1 to 8 signature values each.")
-    sketches = scratch.save(_sketches(docs, comparison.hasher))
+    test = LinkTest(search.hasher.shingles, search.threshold)
+    sketches = scratch.save(_sketches(docs, search.hasher))
     sets = scratch.save(
         sketches.groupBy(*_SKETCH.names)
         .agg(F.min("document").alias("document"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", node_number())
     )
-    links = _links(_bucket_members(sets, bands, comparison.band_rows), sets, docs, comparison, count_links)
+    links = confirm_links(alike_in_buckets(_shared_buckets(sets, search), search.screen), sets, docs, test, count_links)
     roots = smallest_connected(links.select("document", "root")).withColumnRenamed("node", "document")
 
     known = stack([sets.select("document", "set_hash", "copies"), links.select("document", "links"), roots])
@@ -71,22 +77,6 @@ def similarity_classes(docs: DataFrame, comparison: TileComparison, count_links:
     return classed if count_links else classed.withColumn("linked", F.col("n_links") > 0).drop("n_links")
 
 
-def _links(
-    members: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison, count_links: bool
-) -> DataFrame:
-    """A row of `document`, `root` and `links` for every core and tile in which a set is linked to others."""
-    small, large = _shared_buckets(members)
-    chunked = _evenly_chunked(small.attach(members, "bucket"))
-    if not large.size_bytes:
-        return _compared(chunked, sets.withColumn("core", F.lit(None).cast("long")), docs, comparison)
-
-    crowded = scratch.save(large.attach(members, "bucket"))
-    cores = find_cores(crowded, sets, docs, comparison, all_linked=count_links)
-    chunked = stack([chunked, _chunked_around_cores(crowded, cores)])
-    compared = _compared(chunked, sets.join(cores.select("node", "core"), "node", "left"), docs, comparison)
-    return stack([compared, cores.select(*compared.columns)])
-
-
 def _sketches(docs: DataFrame, hasher: MinHasher) -> DataFrame:
     """One byte of each MinHash value is kept. Bytes that agree by chance can add a candidate, but never lose one."""
 
@@ -97,78 +87,11 @@ def _sketches(docs: DataFrame, hasher: MinHasher) -> DataFrame:
     return docs.select(identity(), per_text(sketch, _SKETCH)("text").alias("sketch")).select("document", "sketch.*")
 
 
-def _bucket_members(sets: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Every `node` in the `bucket` of each of its bands, with the `load` it puts on a chunk and a `ticket` for ties."""
-    keys = ", ".join(
-        f"shiftleft(xxhash64(substring(signature, {band * band_rows + 1}, {band_rows})), {BAND_BITS}) | {band}"
-        for band in range(bands)
-    )
-    load = f"greatest(size, {CHUNK_SHINGLES // CHUNK_DOCUMENTS}) AS load"
-    return sets.selectExpr("node", load, "xxhash64(set_hash) AS ticket", f"explode(array({keys})) AS bucket")
-
-
-def _chunks_for(load: Column) -> Column:
-    return F.ceil(load / CHUNK_SHINGLES)
-
-
-def _chunk_among(chunks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), chunks)
-
-
-def _shared_buckets(members: DataFrame) -> tuple[Lookup, Lookup]:
-    """The `chunks` of each bucket with several members: of those that fit into one block, and of the crowded ones."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), _chunks_for(F.sum("load")).alias("chunks"))
-    shared, fits = Lookup.of(sizes.where(F.col("members") > 1).drop("members")), F.col("chunks") <= CHUNKS_PER_BLOCK
-    return replace(shared, rows=shared.rows.where(fits)), Lookup.of(shared.rows.where(~fits))
-
-
-def _evenly_chunked(members: DataFrame) -> DataFrame:
-    """Each member with its own `chunk`, and the number of `chunks` that it has to meet: all of its bucket."""
-    return members.select("bucket", "node", "chunks", _chunk_among("chunks").alias("chunk"))
-
-
-def _chunked_around_cores(members: DataFrame, cores: DataFrame) -> DataFrame:
-    """Like `_evenly_chunked`, but a bucket's largest core gets the last blocks and meets only the `outer` chunks."""
-    members = members.select("bucket", "node", "load").join(cores.select("node", "core"), "node", "left")
-    loads = members.groupBy("bucket", "core").agg(F.sum("load").alias("load"))
-    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
-    layouts = loads.groupBy("bucket").agg(
-        largest["core"].alias("largest"),
-        _chunks_for(F.zeroifnull(largest["load"])).alias("inner"),
-        _chunks_for(F.sum("load") - F.zeroifnull(largest["load"])).alias("outer"),
-    )
-    unsettled = Lookup.of(layouts.where(F.col("outer") > 0)).attach(members, "bucket")
-    inside = F.col("core") == F.col("largest")
-    first_inner = F.ceil(F.col("outer") / CHUNKS_PER_BLOCK) * CHUNKS_PER_BLOCK
-    return unsettled.select(
-        "bucket",
-        "node",
-        F.when(inside, F.col("outer")).otherwise(first_inner + F.col("inner")).alias("chunks"),
-        F.when(inside, first_inner + _chunk_among("inner")).otherwise(_chunk_among("outer")).alias("chunk"),
-    )
-
-
-def _in_tiles(rows: DataFrame, part: Column) -> DataFrame:
-    """Bring each row, which lies in `part` of its bucket, to the tile where that meets the `other` part."""
-    tiled = rows.withColumns({"part": part, "low": F.least(part, "other"), "high": F.greatest(part, "other")})
-    # A tile's work is not in proportion to its bytes, so Spark must not merge partitions that look small.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "part")
-
-
-def _compared(members: DataFrame, sets: DataFrame, docs: DataFrame, comparison: TileComparison) -> DataFrame:
-    shortlist = scratch.save(_screened(members, sets, comparison))
-    return scratch.save(_verified(shortlist, docs, comparison))
-
-
-def _screened(members: DataFrame, sets: DataFrame, comparison: TileComparison) -> DataFrame:
-    signed = members.join(sets.drop("set_hash"), "node").drop("node")
-    meetings = signed.withColumn("other", F.expr(f"explode(sequence(0, (chunks - 1) div {CHUNKS_PER_BLOCK}))"))
-    tiles = _in_tiles(meetings.drop("chunks"), F.expr(f"chunk div {CHUNKS_PER_BLOCK}"))
-    return tiles.mapInArrow(comparison.shortlist, tiles.schema).drop("part", "low", "high")
-
-
-def _verified(shortlist: DataFrame, docs: DataFrame, comparison: TileComparison) -> DataFrame:
-    tiles = _in_tiles(with_texts(shortlist, docs), F.col("chunk"))
-    document = tiles.schema["document"].dataType.simpleString()
-    return tiles.mapInArrow(comparison.verify, f"document {document}, root {document}, links long")
+def _shared_buckets(sets: DataFrame, search: BandSearch) -> DataFrame:
+    """Every `node`, with its `signature`, in the `bucket` of each of its bands that has further `members`."""
+    width = search.band_rows
+    starts = range(1, search.hasher.permutations - width + 2, width)
+    keys = ", ".join(f"xxhash64({start}, substring(signature, {start}, {width}))" for start in starts)
+    placed = sets.selectExpr("node", f"explode(array({keys})) AS bucket")
+    shared = Lookup.of(placed.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
+    return shared.attach(placed, "bucket").join(sets.select("node", "signature"), "node")

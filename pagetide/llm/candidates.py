@@ -27,6 +27,14 @@ CROWDED_BUCKET = 32
 BLOCK_SIGNATURES = 512
 
 
+def node_number() -> Column:
+    """A `node` for each row, which is stable once it is saved.
+
+    The hash is one to one on 64-bit numbers. It breaks the order of the input, in which chains would merge slowly.
+    """
+    return F.xxhash64(F.monotonically_increasing_id()).alias("node")
+
+
 def alike_in_buckets(members: DataFrame, screen: Screen) -> DataFrame:
     """The clusters of rows with a `bucket`, its number of `members`, a `node` and a `signature` of one-byte values."""
     crowded = (F.col("members") > CROWDED_BUCKET).alias("crowded")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from pagetide.llm.band_join import similarity_classes
-from pagetide.llm.documents import per_text
+from pagetide.llm.band_join import BandSearch, similarity_classes
+from pagetide.llm.documents import each_text, per_text
 from pagetide.llm.minhash import MinHasher
-from pagetide.llm.tiles import TileComparison
 
 # A pair's likeness falls this many standard errors short of its similarity less than once in a million times.
 _STANDARD_ERRORS = 6
@@ -25,6 +29,31 @@ def fingerprint(text: Column | str = "text", hasher: MinHasher | None = None) ->
     return per_text(lambda whole: hasher.signature(hasher.shingles(whole)), pa.list_(pa.int32()))(text)
 
 
+def with_fingerprints_in_order(rows: DataFrame, hasher: MinHasher | None = None, **texts: str) -> DataFrame:
+    """`rows` with each of some text columns replaced by its fingerprint, given as `new_name="text column"`.
+
+    `next_fingerprint` is the first of these for the following row of the same partition, or null on its last row. So
+    revisions that are sorted side by side can be compared without hashing a text twice, and without another shuffle.
+    """
+    hasher, signature = hasher or MinHasher(), pa.list_(pa.int32())
+    added = [*texts, "next_fingerprint"]
+    passed_on = rows.drop(*texts.values(), *added).schema
+
+    def hashed(batch: pa.RecordBatch) -> list[pa.Array]:
+        sets = (map(hasher.shingles, each_text(batch[name])) for name in texts.values())
+        signatures = [pa.array(list(map(hasher.signature, column)), signature) for column in sets]
+        return [*(batch[name] for name in passed_on.names), *signatures]
+
+    def shifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, following in pairwise(chain(map(hashed, filter(len, batches)), [None])):
+            last = following[len(passed_on)][:1] if following else pa.nulls(1, signature)
+            nexts = pa.concat_arrays([columns[len(passed_on)][1:], last])
+            yield pa.record_batch([*columns, nexts], [*passed_on.names, *added])
+
+    fields = (StructField(name, from_arrow_type(signature)) for name in added)
+    return rows.mapInArrow(shifted, StructType([*passed_on, *fields]))
+
+
 def as_text(column: str) -> Column:
     """A column of fingerprints with each as one string, for formats that have no arrays."""
     return F.concat_ws(",", F.col(column).cast("array<string>"))
@@ -52,5 +81,5 @@ def near_copies(
         plausible = (signatures[left] == signatures[right]).sum(axis=1) >= needed
         return left[plausible], right[plausible]
 
-    classes = similarity_classes(docs, TileComparison(hasher, threshold, band_rows, alike))
+    classes = similarity_classes(docs, BandSearch(hasher, threshold, band_rows, alike))
     return classes.select("doc_id", "class_id", "n_links")

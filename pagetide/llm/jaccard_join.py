@@ -12,14 +12,10 @@ from math import comb
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pagetide.llm.band_join import similarity_classes
-from pagetide.llm.documents import identity, whole_row, with_rows
+from pagetide.llm.band_join import BandSearch, similarity_classes
+from pagetide.llm.documents import only_representatives
 from pagetide.llm.minhash import MinHasher
-from pagetide.llm.tiles import TileComparison
-from pagetide.operators.joins import Sieve, stack
-from pagetide.sources import scratch
 
 PERMUTATIONS = 160
 BAND_ROWS = 5
@@ -69,7 +65,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
     A text of fewer than `shingle_words` words is linked only to texts of the same words. Null, empty and blank texts
     form one class. Repeated rows are linked to each other and get the same result.
     """
-    return similarity_classes(docs, _comparison(threshold, shingle_words, tolerance)).drop("document")
+    return similarity_classes(docs, _search(threshold, shingle_words, tolerance)).drop("document")
 
 
 def drop_near_duplicates(
@@ -79,14 +75,10 @@ def drop_near_duplicates(
 
     Rows that a sieve shows to have no link are kept where they lie, and only the others are shuffled.
     """
-    classes = similarity_classes(docs, _comparison(threshold, shingle_words, tolerance), count_links=False)
-    linked = scratch.save(classes.where("linked").select("document", "representative").distinct())
-    rows, sieve = docs.select(identity(), whole_row()), Sieve.of(linked, "document")
-    judged = with_rows(linked, sieve.passing(rows, "document"), "left")
-    kept = [sieve.stopped(rows, "document"), judged.where(F.coalesce("representative", F.lit(True)))]
-    return stack(part.select("row") for part in kept).select("row.*")
+    classes = similarity_classes(docs, _search(threshold, shingle_words, tolerance), count_links=False)
+    return only_representatives(docs, classes.where("linked"))
 
 
-def _comparison(threshold: float, shingle_words: int, tolerance: float) -> TileComparison:
+def _search(threshold: float, shingle_words: int, tolerance: float) -> BandSearch:
     hasher, screen = MinHasher(PERMUTATIONS, shingle_words), BayesianScreen(threshold, tolerance, PERMUTATIONS)
-    return TileComparison(hasher, threshold, BAND_ROWS, screen)
+    return BandSearch(hasher, threshold, BAND_ROWS, screen)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from pagetide.llm.candidates import alike_in_buckets, passes
+from pagetide.llm.candidates import alike_in_buckets, node_number, passes
 from pagetide.llm.confirmation import confirm_links
 from pagetide.llm.documents import identity, only_representatives, per_text
 from pagetide.llm.exact_links import LinkTest
@@ -147,10 +147,8 @@ def _sketches(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         keys = values * drawn[: len(values)]
         return xxh3_128_digest(shingles), len(shingles), keys.view(np.int64), (keys >> 56).astype(np.uint8).tobytes()
 
-    # This hash maps 64-bit numbers one to one, so nodes stay unique but lose the order of the input.
-    node = F.xxhash64(F.monotonically_increasing_id()).alias("node")
     sketched = docs.select(identity(), per_text(sketch, _SKETCH)("text").alias("sketch"))
-    return sketched.select("document", "sketch.*", node)
+    return sketched.select("document", "sketch.*", node_number())
 
 
 def _retained(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:

@@ -17,21 +17,21 @@ from pyspark.sql import functions as F
 from pagetide.operators.joins import Lookup
 
 TILE = ("group", "low", "high")
+# No group is cut into blocks of fewer rows than this just to keep tasks busy.
+_SMALLEST_BLOCK = 128
 _PAIRS_PER_SLAB = 1 << 16
 
 
 def in_tiles(members: DataFrame, share: Column, order: str) -> DataFrame:
     """Copy the rows so that any two of a `group` meet in exactly one tile, unless both are `settled`.
 
-    Rows are told apart by `node`, and each fills its `share` of a block. A task gets whole tiles, sorted by `block` and
-    then by `order`. `members` is read twice.
+    Rows are told apart by `node`, and each fills its `share` of a block. A group that holds much of all rows is cut
+    finer, into as many tiles as its share of the tasks. A task gets whole tiles, sorted by `block` and then by `order`.
+    `members` is read twice.
     """
-
-    def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least(share, F.lit(1))).otherwise(0)))
-
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled, outer, inner = F.col("settled"), F.col("outer"), F.col("inner")
-    layouts = members.groupBy("group").agg(blocks(~settled).alias("outer"), blocks(settled).alias("inner"))
+    layouts = _layouts(members, F.least(share, F.lit(1)), tasks)
     divided = Lookup.of(layouts.where((outer != 1) | (inner != 0)))
     laid_out = divided.attach(members, "group", how="left").fillna({"outer": 1, "inner": 0}).where(outer > 0)
 
@@ -39,10 +39,25 @@ def in_tiles(members: DataFrame, share: Column, order: str) -> DataFrame:
     block = F.when(settled, outer + F.pmod(ticket, inner)).otherwise(F.pmod(ticket, outer))
     others = F.explode(F.sequence(F.lit(0), F.when(settled, outer).otherwise(outer + inner) - 1))
     met = laid_out.withColumn("block", block).withColumn("other", others)
-    tiled = met.selectExpr(*members.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
-    # A tile's work is not in proportion to its bytes, so Spark must not merge partitions that look small.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "block", order)
+    tiled = met.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    # A group's tiles are dealt to the tasks in turn, where hashing would give some task several of them.
+    task = F.expr(f"int(pmod(hash(group) + low * (`outer` + `inner`) - low * (low + 1) div 2 + high, {tasks}))")
+    dealt = tiled.repartitionById(tasks, task).select(*members.columns, "block", "low", "high")
+    return dealt.sortWithinPartitions(*TILE, "block", order)
+
+
+def _layouts(members: DataFrame, share: Column, tasks: int) -> DataFrame:
+    """The number of blocks for the `outer` members of each group, and for the settled `inner` ones."""
+    sides = {"outer": ~F.col("settled"), "inner": F.col("settled")}
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(chosen).alias(f"{side}_rows") for side, chosen in sides.items()),
+        *(F.sum(F.when(chosen, share)).alias(f"{side}_load") for side, chosen in sides.items()),
+    )
+    own_tasks = tasks * F.col("rows") / sizes.agg(F.sum("rows")).scalar()
+    block_rows = F.greatest(F.col("rows") / F.sqrt(2 * own_tasks), F.lit(_SMALLEST_BLOCK))
+    blocks = (F.ceil(F.greatest(f"{side}_load", F.col(f"{side}_rows") / block_rows)).alias(side) for side in sides)
+    return sizes.select("group", *blocks)
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

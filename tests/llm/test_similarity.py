@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetide.llm import band_join, queries, sql
-from pagetide.llm.fingerprints import fingerprint, likeness, near_copies
+from pagetide.llm import candidates, confirmation, queries, sql
+from pagetide.llm.fingerprints import fingerprint, likeness, near_copies, with_fingerprints_in_order
 from pagetide.llm.jaccard_join import (
     BAND_ROWS,
     PERMUTATIONS,
@@ -61,9 +61,23 @@ def corpus():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("chunk_documents", [3, 128])
-def test_the_join_is_exact_however_buckets_are_cut(spark, corpus, monkeypatch, chunk_documents):
-    monkeypatch.setattr(band_join, "CHUNK_DOCUMENTS", chunk_documents)
+def cut_into_blocks_of(patch, size):
+    patch.setattr(candidates, "CROWDED_BUCKET", size)
+    patch.setattr(candidates, "BLOCK_SIGNATURES", 4 * size)
+    patch.setattr(confirmation, "LARGE_GROUP", size)
+    patch.setattr(confirmation, "BLOCK_SETS", size)
+
+
+def recorded(patch, module, name):
+    """The results of a function's calls during the test."""
+    results, function = [], getattr(module, name)
+    patch.setattr(module, name, lambda *arguments: results.append(function(*arguments)) or results[-1])
+    return results
+
+
+@pytest.mark.parametrize("block", [3, 128])
+def test_the_join_is_exact_however_buckets_are_cut(spark, corpus, monkeypatch, block):
+    cut_into_blocks_of(monkeypatch, block)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     try:
         joined = rows_of(jaccard_join(frame(spark, corpus)))
@@ -72,8 +86,25 @@ def test_the_join_is_exact_however_buckets_are_cut(spark, corpus, monkeypatch, c
     assert joined == [(*row, row[0] == row[1]) for row in compare_all_pairs(corpus)]
 
 
+def test_a_link_is_counted_once_however_many_groups_hold_it(spark, corpus, monkeypatch):
+    monkeypatch.setattr(confirmation, "_MERGING_PASSES", 0)
+    assert rows_of(jaccard_join(frame(spark, corpus)), *LINKS) == list(compare_all_pairs(corpus))
+
+
+def test_the_pages_of_a_template_are_fetched_once_and_meet_as_their_changes(spark, monkeypatch):
+    random, template = Random(5), prose(72, 300)
+    rows = [(page, with_changed_words(template, random.sample(range(300), 5), f"p{page}w")) for page in range(600)]
+    fetched, tiled = (recorded(monkeypatch, confirmation, name) for name in ("with_texts", "in_tiles"))
+
+    joined = rows_of(jaccard_join(frame(spark, rows)), *LINKS)
+    assert joined == list(compare_all_pairs(rows)) and 0 < sum(links for *_, links in joined) < len(rows)
+    assert [texts.count() for texts in fetched] == [len(rows)]
+    texts, meetings, most_changes = tiled[0].agg(F.count("text"), F.count("*"), F.max("size")).first()
+    assert (texts, meetings) == (0, 4 * len(rows)) and most_changes <= 55
+
+
 def test_dropping_around_cores_keeps_the_first_of_each_class(spark, corpus, monkeypatch):
-    monkeypatch.setattr(band_join, "CHUNK_DOCUMENTS", 3)
+    cut_into_blocks_of(monkeypatch, 3)
     kept = rows_of(drop_near_duplicates(frame(spark, corpus)), "doc_id")
     assert kept == sorted({(class_id,) for _, class_id, _ in compare_all_pairs(corpus)})
 
@@ -87,32 +118,25 @@ def test_unlinked_rows_stay_when_an_overfull_sieve_lets_them_through(spark, corp
 def test_a_large_group_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
     texts = [f"{prose(70, 200)} ending{number % 300}" for number in range(330)]
     rows = list(enumerate([*texts, with_changed_words(texts[0], [20, 60, 100])]))
-    tiled, in_tiles = [], band_join._in_tiles
-    monkeypatch.setattr(band_join, "CHUNK_DOCUMENTS", 3)
-    monkeypatch.setattr(band_join, "_in_tiles", lambda members, part: tiled.append(members) or in_tiles(members, part))
+    screened, verified = (recorded(monkeypatch, module, "in_tiles") for module in (candidates, confirmation))
+    cut_into_blocks_of(monkeypatch, 3)
 
     assert rows_of(jaccard_join(frame(spark, rows)), *LINKS) == list(compare_all_pairs(rows))
-    assert sum(members.count() for members in tiled) < len(rows) * PERMUTATIONS // BAND_ROWS
+    assert sum(members.count() for members in screened + verified) < len(rows) * PERMUTATIONS // BAND_ROWS
 
 
 @pytest.mark.parametrize("join", [jaccard_join, drop_near_duplicates])
 def test_edited_copies_of_a_lost_original_form_a_core(spark, monkeypatch, join):
     rows = [(place, with_changed_words(prose(71, 120), [place])) for place in range(5, 115)]
-    found, find_cores = [], band_join.find_cores
-
-    def recording(*arguments, **named):
-        found.append(find_cores(*arguments, **named))
-        return found[-1]
-
-    monkeypatch.setattr(band_join, "CHUNK_DOCUMENTS", 3)
-    monkeypatch.setattr(band_join, "find_cores", recording)
+    found = recorded(monkeypatch, confirmation, "_with_cores")
+    cut_into_blocks_of(monkeypatch, 3)
 
     result = join(frame(spark, rows))
     if join is jaccard_join:
         assert rows_of(result, *LINKS) == list(compare_all_pairs(rows))
     else:
         assert rows_of(result, "doc_id") == [(5,)]
-    assert found[0].count() == len(rows)
+    assert [cores.count() for _, cores in found] == [len(rows)]
 
 
 def test_fingerprint_bands_find_the_same_classes(spark, corpus):
@@ -164,6 +188,18 @@ def test_fingerprints_of_odd_rows_cover_whole_texts(odd, empty):
     assert empty.select(fingerprint()).collect() == []
 
 
+def test_each_row_gets_the_fingerprint_of_the_next_across_batches(spark, odd, empty):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        ordered = odd.withColumns({"expected": fingerprint(), "next_fingerprint": F.lit(1)}).coalesce(1)
+        rows = with_fingerprints_in_order(ordered, hash="text").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = [row.expected for row in rows]
+    assert [(row.hash, row.next_fingerprint) for row in rows] == list(zip(expected, [*expected[1:], None]))
+    assert len(rows) == len(ODD_DOCUMENTS) and with_fingerprints_in_order(empty, own="text").collect() == []
+
+
 @pytest.mark.samples
 @pytest.mark.parametrize(
     ("query", "statement"),
