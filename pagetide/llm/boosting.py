@@ -74,8 +74,8 @@ def fit_trees(
     if positives in (0, len(labels)):
         return BoostedTrees(prior, [])
     points = np.ascontiguousarray(points)
-    edges = np.quantile(points, np.arange(_BINS - 1) / (_BINS - 1), axis=0, method="lower").T
-    bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, points.T)]).astype(np.uint8)
+    edges = np.array([np.quantile(values, np.arange(_BINS - 1) / (_BINS - 1), method="lower") for values in points.T])
+    bins = np.column_stack([np.searchsorted(own, values).astype(np.uint8) for own, values in zip(edges, points.T)])
 
     random, fitted, log_odds = np.random.default_rng(0), [], np.full(len(labels), prior)
     for _ in range(trees):

@@ -29,6 +29,7 @@ from pagetide.sources import scratch
 BLOCK_SEPARATOR = "\n\n"
 # Pages are scored together until they have this many nodes.
 _NODES_PER_FOREST = 8192
+_SAMPLE_PIECES = 16
 # A token of names is learned if so many pages use it.
 _PAGES_PER_TOKEN = 4
 _VOTE = pa.struct({"token": pa.string(), "alone": pa.bool_(), "share": pa.float64()})
@@ -84,10 +85,9 @@ def fit_extractor(
             yield pa.record_batch({"example": [example.tobytes() for example in examples]})
 
     nodes, node_count = scratch.save_and_measure(labelled.mapInArrow(label_nodes, "example binary"), F.count("*"))
-    sample = [row.example for row in bounded_sample(nodes, node_count, "example", max_nodes).collect()]
-    if not sample:
+    if not node_count:
         return Extractor(shares, *[BoostedTrees(prior=0.0, trees=[])] * 2)
-    examples = np.frombuffer(b"".join(sample), np.float32).reshape(len(sample), -1)
+    examples = _fetched(bounded_sample(nodes, node_count, "example", max_nodes))
     labels, steps, features = examples[:, 0], examples[:, 1] > 0, examples[:, 2:]
     fit = partial(fit_trees, trees=trees, depth=depth, rate=0.2, feature_share=0.35)
     return Extractor(shares, fit(features, labels), fit(features[steps], labels[steps]))
@@ -135,6 +135,13 @@ def _extracted(htmls: Iterable[str], model: Extractor) -> Iterator[str]:
             yield BLOCK_SEPARATOR.join(filter(None, blocks))
 
 
+def _fetched(sample: DataFrame) -> np.ndarray:
+    """The examples as a matrix. They come a piece at a time, since collecting holds several copies of what it moves."""
+    pieces = sample.repartition(_SAMPLE_PIECES)
+    examples = sorted(row.example for row in pieces.toLocalIterator())
+    return np.frombuffer(b"".join(examples), np.float32).reshape(len(examples), -1)
+
+
 def _token_shares(labelled: DataFrame, max_tokens: int) -> TokenShares:
     """For a token that hardly ever stands alone, both shares are that of all its uses."""
 
