@@ -135,8 +135,10 @@ def _merge_retries(spark: SparkSession, args: Namespace) -> None:
 
 
 def _expire_users(spark: SparkSession, args: Namespace) -> None:
-    """Erase the ids of users who haven't come back from a store made by 'land'."""
-    retention.expire_inactive_users(landing.HitStore(spark, args.store), _run_date(args), args.retention_days)
+    """Erase the ids of users who haven't come back from a store made by 'land' or 'merge-retries'."""
+    merged = MergedHitStore(spark, args.store)
+    store = merged if merged.exists() else landing.HitStore(spark, args.store)
+    retention.expire_inactive_users(store, _run_date(args), args.retention_days)
 
 
 def _summarise_users(spark: SparkSession, args: Namespace) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.times import midnight
 from pagetide.jobs.landing import HitStore
+from pagetide.jobs.retried_hits import MergedHitStore
 from pagetide.operators.joins import Lookup
 from pagetide.sources import scratch
 from pagetide.sources.partitioned import days_of
@@ -17,14 +18,17 @@ RETENTION_DAYS = 60
 _IDENTIFIERS = ("user_id", "session_id")
 
 
-def expire_inactive_users(store: HitStore, run_date: date, retention_days: int = RETENTION_DAYS) -> DataFrame:
+def expire_inactive_users(
+    store: HitStore | MergedHitStore, run_date: date, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
     """Erase the user and session ids that are past keeping, and return each `event_date` with its `changed_hits`.
 
     A hit is old if it happened before the day that lies `retention_days` before `run_date`. Ids are erased from all
     hits of a user who has only old ones, and from old hits without a user. One recent hit keeps a user's whole history.
 
     Only days that change are rewritten, and their earlier files are gone afterwards. A second run erases nothing more,
-    a stopped one can be started again, and landing the original hits once more doesn't bring their ids back.
+    and a stopped one can be started again. Landing the original hits once more doesn't bring their ids back, but
+    merging them as retries does, until the next run.
     """
     if retention_days < 0:
         raise ValueError("The retention period can't be negative.")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,20 @@ class MergedHitStore:
         restored = F.col("restored_from").isNotNull().alias("restored")
         return declare_unique(stored.select(*HITS.names, "last_received_ts", restored))
 
+    def exists(self) -> bool:
+        """Whether anything was ever merged into the folder."""
+        return bool(self._index.partitions())
+
+    def everything(self) -> DataFrame:
+        """All hits as they are stored."""
+        return self._hits.read()
+
+    def revise(self, days: Collection[date | None], revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the hits of some days by what a function makes of them. It must leave ids and dates as they are."""
+        self._hits.finish_rewrites()
+        if days:
+            self._hits.rewrite(revised(self._hits.read(days)), days)
+
     def _stored_with_ids_of(self, arrived: DataFrame, ranges: DataFrame) -> DataFrame | None:
         """The stored rows of the hits that arrived, or None if the index shows that there can't be any."""
         days = days_of(self._index.read().join(ranges, "id_range", "left_semi"))

@@ -16,7 +16,7 @@ _BUCKETS_NOTE = "_buckets_"
 
 
 class SqlTables:
-    """`dim_pages` and the four facts under `folder`, known to SQL as `database.name`.
+    """`dim_pages` and the four facts under `folder`, known to SQL as `database.name`. Use one database per folder.
 
     All five are bucketed by `page_id` and sorted by it, so a task joins one bucket of a fact to the same bucket of the
     dimension. `buckets` is therefore the number of tasks in such a join; aim at a gigabyte of the largest fact each.

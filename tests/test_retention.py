@@ -6,6 +6,7 @@ import pytest
 
 from pagetide.jobs.landing import HitStore
 from pagetide.jobs.retention import expire_inactive_users
+from pagetide.jobs.retried_hits import MergedHitStore
 from pagetide.operators import joins
 from tests.support import hit, rows_of, stored_files, table
 
@@ -37,6 +38,14 @@ def test_only_users_without_a_recent_hit_lose_their_ids(spark, tmp_path, monkeyp
     assert expire_inactive_users(store, MONDAY + 10 * DAY, 10).isEmpty() and stored_files(tmp_path) == after
 
 
+def test_merged_hits_lose_their_ids_but_not_their_arrivals(spark, tmp_path):
+    store, first = MergedHitStore(spark, str(tmp_path)), hit()
+    retried = {**first, "delivery_id": 1, "received_ts": first["received_ts"] + DAY}
+    store.merge(table(spark, "hit_retries", [first, retried]))
+    expire_inactive_users(store, MONDAY + 61 * DAY)
+    assert rows_of(store.read(), "user_id", "session_id", "last_received_ts") == [(None, None, retried["received_ts"])]
+
+
 def test_two_feeds_may_use_the_same_id(spark, tmp_path):
     store = HitStore(spark, str(tmp_path))
     store.land(*(table(spark, "hits", [hit(event_id=1, user_id=user)] * 2) for user in (1, 2)))
