@@ -7,9 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from pagetide.llm import token_counts
+from pagetide.llm import queries, token_counts
 from pagetide.sources import scratch
-from tests.llm.support import CLASHING, DOCUMENT, frame, prose, with_changed_words, with_clashing_columns, words_of
+from tests.llm.support import (
+    CLASHING,
+    DOCUMENT,
+    ODD_DOCUMENTS,
+    frame,
+    prose,
+    with_changed_words,
+    with_clashing_columns,
+    words_of,
+)
+from tests.support import rows_of
 
 CLEAN = [(number, prose(number, 150), "ab"[number % 4 == 0]) for number in range(100, 160)]
 # These texts are corrupted on purpose.
@@ -48,6 +58,16 @@ def test_planted_faults_go_stage_by_stage_among_odd_rows(spark, odd, folder):
     assert sum(row.length for row in packed) == sum(len(words_of(row.text)) + 1 for row in kept[-1])
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_takes_the_odd_rows_itself(spark, odd, folder, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd, folder).collect()
+    if name == "packing":
+        assert sum(row.length for row in result) == sum(len(words_of(text)) + 1 for _, text, _ in ODD_DOCUMENTS)
+    else:
+        assert set() < set(result) <= set(odd.collect())
+        assert name == "mix_sources" or len(result) == len({"".join(words_of(row.text)) for row in odd.collect()})
+
+
 def test_a_whole_run_gives_the_sources_their_weights(spark, folder):
     sources = {doc_id: source for doc_id, _, source in CLEAN}
     assert Counter(sources[row.doc_id] for row in corpus_pipeline.run(spark, folder).collect()) == {"a": 20, "b": 40}
@@ -55,3 +75,10 @@ def test_a_whole_run_gives_the_sources_their_weights(spark, folder):
 
 def test_an_empty_table_stays_empty(spark, empty, folder):
     assert list(stage_results(spark, empty, folder)) == [[]] * len(corpus_pipeline.STAGES)
+
+
+def test_the_counting_and_packing_queries_cover_every_word(spark, folder):
+    words = [(doc_id, len(words_of(text))) for doc_id, text, _ in CORPUS]
+    assert rows_of(queries.document_token_counts(spark, folder), "doc_id", "n_tokens") == words
+    packed = rows_of(queries.training_batches(spark, folder), "doc_id", "length")
+    assert packed == [(doc_id, count + 1) for doc_id, count in words]
