@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return rows of their input, with every column as it came. Null texts are empty, a null id or source is a value like
-any other, and an empty table stays empty.
+any other, and an empty table stays empty. Texts of any length are judged whole, and packing cuts them into sequences.
 """
 
 from __future__ import annotations
