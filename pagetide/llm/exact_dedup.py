@@ -47,21 +47,27 @@ def drop_exact_copies(docs: DataFrame, content: Column | None = None, preference
 
 
 def _marked(docs: DataFrame, content: Column | None, preference: Column | None, *carried: Column) -> DataFrame:
-    hashed = docs.select(
-        "doc_id",
-        F.coalesce(F.col("text") if content is None else content, F.lit("")).cast("binary").alias("content"),
-        (F.lit(0) if preference is None else preference).alias("preference"),
-        *carried,
-    ).withColumn("hash", content_hash(F.col("content")))
-    counts = scratch.save(hashed.groupBy("hash").count().where(F.col("count") > 1))
-    repeated, crowded = Sieve.of(counts, "hash"), Sieve.of(counts.where(F.col("count") > SMALL_GROUP_ROWS), "hash")
-
-    # A sieve treats all rows of a hash alike, so what it lets through by mistake only takes a longer way.
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "doc_id",
+            F.coalesce(F.col("text") if content is None else content, F.lit("")).cast("binary").alias("content"),
+            (F.lit(0) if preference is None else preference).alias("preference"),
+            *carried,
+        ).withColumn("hash", content_hash(F.col("content")))
+
+    hashes = scratch.save(hashed(docs).select("doc_id", "hash"))
+    counts = scratch.save(hashes.groupBy("hash").count().where(F.col("count") > 1))
+    # Sifting by id, before any content is made, spares every text without a copy a second hashing.
+    repeated = Sieve.of(Sieve.of(counts, "hash").passing(hashes, "hash"), "doc_id")
+    crowded = Sieve.of(counts.where(F.col("count") > SMALL_GROUP_ROWS), "hash")
+
+    # All rows of a repeated hash go the same way, so what a sieve lets through by mistake only takes a longer one.
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    suspects = repeated.passing(hashed, "hash")
+    rows = docs.select("doc_id", whole_row())
+    suspects, unique = (hashed(sift(rows, "doc_id").select("row.*")) for sift in (repeated.passing, repeated.stopped))
     return stack(
         [
-            repeated.stopped(hashed, "hash").withColumns(alone),
+            unique.withColumns(alone),
             _compared_in_one_task(crowded.stopped(suspects, "hash")),
             _compared_across_tasks(crowded.passing(suspects, "hash")),
         ]
