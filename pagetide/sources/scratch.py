@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -71,10 +71,19 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
 
 def save(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table and return that, free of its lineage and with its size known to Spark."""
-    spark = rows.sparkSession
+    return _written(rows, new_path(rows.sparkSession, "table"))
+
+
+def save_only_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """`save` what `work` returns, and free the space of every table that it saved on the way."""
     path = new_path(spark, "table")
+    with short_lived(spark):
+        return _written(work(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_and_observe(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, float]]:
