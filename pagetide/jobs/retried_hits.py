@@ -38,7 +38,7 @@ class MergedHitStore:
     def merge(self, deliveries: DataFrame) -> None:
         """Update known hits and insert new ones. Deliveries may come in any order, and any of them again.
 
-        Only days on which a stored hit changes are rewritten. Other days are appended to, or not touched.
+        A day is only rewritten if one of its stored hits changes, or if appends have left it with many small files.
         """
         with scratch.short_lived(self.spark):
             arrived = scratch.save(merge_deliveries(deliveries))
@@ -49,6 +49,7 @@ class MergedHitStore:
                 self._hits.append(arrived)
             else:
                 self._update_and_insert(arrived, known)
+            self._hits.compact(days_of(ranges))
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
         """All hits, or those of some days, with their `last_received_ts` and whether a retry `restored` a field."""

@@ -19,6 +19,9 @@ Partition = date | int | None
 
 # Up to this many rows, a partition is not worth splitting among tasks.
 SMALL_PARTITION_ROWS = 100_000
+# A partition is fragmented if it has more files or folders than this, and they are smaller than this on average.
+MAX_SMALL_PIECES = 32
+SMALL_PIECE_BYTES = 2 * 1024 * 1024
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -125,6 +128,20 @@ class PartitionedTable:
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
         self.rewrite(stored.join(changed, same_key, "left_anti").unionByName(changes.select(*self.schema.names)))
 
+    def compact(self, partitions: Collection[Partition], **changed: Column) -> None:
+        """Rewrite those of `partitions` that are fragmented into few files, with any `changed` columns.
+
+        Done after each write, this keeps the number of pieces in proportion to the bytes instead of the writes. It
+        copies less than `SMALL_PIECE_BYTES` for each piece that it merges, so large writes are never copied.
+        """
+        if fragmented := set(filter(self._is_fragmented, partitions)):
+            self.rewrite(self.read(fragmented).withColumns(changed), fragmented)
+
+    def _is_fragmented(self, partition: Partition) -> bool:
+        folder = self._folder(partition)
+        pieces = sum(not name.startswith(("_", ".")) for name in files.names_in(self.spark, folder))
+        return pieces > MAX_SMALL_PIECES and files.size_of(self.spark, folder) < pieces * SMALL_PIECE_BYTES
+
     def _read_files(self, partitions: Collection[Partition] | None) -> DataFrame:
         stored = self._in_place()
         wanted = stored if partitions is None else stored.intersection(partitions)
@@ -176,6 +193,33 @@ class PartitionedTable:
         return {None if text == _NULL_PARTITION else parse(text) for column, _, text in parts if column == self.column}
 
 
+@dataclass(frozen=True)
+class SubdividedTable(PartitionedTable):
+    """A table whose partitions have a folder for each value of the column `part`, which can be replaced by itself."""
+
+    part: str = field(kw_only=True)
+
+    def overwrite_parts(self, rows: DataFrame) -> set[Partition]:
+        """Replace each part that `rows` has rows for, and return the partitions that these are in."""
+        self.finish_rewrites()
+        written, filled = Observation(), F.collect_set(F.struct(self.column)).alias("filled")
+        dealt = self._rebalanced(rows.select(*self.schema.names)).observe(written, filled)
+        ordered = dealt.sortWithinPartitions(self.column, self.part, *self.sort_by)
+        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.column, self.part).parquet(self.path, "overwrite")
+        return {partition for (partition,) in written.get["filled"]}
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Partitions are written one by one, since a dynamic overwrite would leave the parts that get no rows."""
+
+        def write_partition(partition: Partition) -> None:
+            own = rows.where(self.within([partition])).select(*self.schema.names).drop(self.column)
+            writer = own.sortWithinPartitions(self.part, *self.sort_by).write.option("partitionOverwriteMode", "static")
+            writer.partitionBy(self.part).parquet(self._folder(partition), mode)
+
+        concurrently(self.spark, write_partition, self.partitions_of(rows))
+
+
 @dataclass(frozen=True)
 class CopyOnWriteTable(PartitionedTable):
     """A table that starts out as the rows of `original`, and stores only the partitions that change."""

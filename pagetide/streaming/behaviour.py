@@ -33,14 +33,14 @@ class ViewToGoal(StreamJob):
     @property
     def _events(self) -> Log:
         columns = schema(event_id=LONG, user_id=LONG, event_ts=TIMESTAMP, event_name=TEXT, page_title=TEXT, day=DATE)
-        return Log(self.table("views_and_goals", columns))
+        return self.log("views_and_goals", columns)
 
     @property
     def _links(self) -> Log:
         columns = schema(
             goal_event_id=LONG, goal=TEXT, view_event_id=LONG, viewed_title=TEXT, seconds_before=DOUBLE, day=DATE
         )
-        return Log(self.table("links", columns))
+        return self.log("links", columns)
 
     def process(self, hits: DataFrame, batch: int) -> None:
         wanted = _timely_with_user(hits).where(is_view() | is_named(*self.site.goals))

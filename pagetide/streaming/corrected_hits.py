@@ -11,7 +11,7 @@ from pagetide.functions.events import is_dated
 from pagetide.operators.joins import stack
 from pagetide.operators.traffic import correct_traffic
 from pagetide.sources.schemas import DATE, HITS, TEXT, schema
-from pagetide.streaming.job import StreamJob
+from pagetide.streaming.job import StreamJob, with_received_date
 from pagetide.streaming.state import Log
 
 CORRECTED_HITS = StructType([*HITS, *schema(source=TEXT, medium=TEXT, channel=TEXT)])
@@ -23,17 +23,17 @@ class CorrectedHits(StreamJob):
 
     @property
     def _store(self) -> Log:
-        return Log(self.table("store", CORRECTED_HITS, "event_date"))
+        return self.log("store", CORRECTED_HITS, "event_date")
 
     @property
     def _quarantine(self) -> Log:
-        return Log(self.table("quarantine", QUARANTINED_HITS, "received_date"))
+        return self.log("quarantine", QUARANTINED_HITS, "received_date")
 
     def process(self, hits: DataFrame, batch: int) -> None:
         with self.unseen(hits, batch, *hits.drop("event_id").columns) as new_hits:
             corrected = correct_traffic(new_hits, SESSION, self.site)
             self._store.add(corrected.where(is_dated()), batch)
-            self._quarantine.add(corrected.where(~is_dated()), batch)
+            self._quarantine.add(with_received_date(corrected.where(~is_dated())), batch)
 
     def result(self) -> DataFrame:
         """The hits of both tables, with `quarantined` telling them apart."""

@@ -1,9 +1,9 @@
-"""What all streaming jobs share: their source, their folder, the removal of copies, and how they are started."""
+"""What all streaming jobs share: their source, their folder, the removal of copies and retries, and their start."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pagetide.functions.times import interval, time_slot
+from pagetide.operators.joins import Sieve
+from pagetide.operators.ordering import top_per_group
 from pagetide.settings import Site
-from pagetide.sources import files
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources import files, scratch
+from pagetide.sources.partitioned import PartitionedTable, SubdividedTable
 from pagetide.sources.schemas import DATE, HITS, LONG, schema
-from pagetide.streaming.state import Log, stamped_table
+from pagetide.streaming.state import BATCH, Log, stamped
 
 # This bounds the work that a failure costs. No result depends on it.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
@@ -40,6 +42,11 @@ def is_too_late() -> Column:
     return F.col("received_ts") > F.col("event_ts") + interval(MAX_LATENESS)
 
 
+def with_received_date(hits: DataFrame) -> DataFrame:
+    """`hits` with the day of their arrival, under which those that are set aside are filed."""
+    return hits.withColumn("received_date", F.to_date("received_ts"))
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. What a lost executor held is computed again."""
@@ -86,19 +93,36 @@ class StreamJob(ABC):
 
     def table(self, name: str, columns: StructType, divided_by: str = "day") -> PartitionedTable:
         """One of the job's stamped tables."""
-        return stamped_table(self.spark, f"{self.folder}/{name}", columns, divided_by)
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", stamped(columns), divided_by)
+
+    def log(self, name: str, columns: StructType, divided_by: str = "day", sort_by: Sequence[str] = ()) -> Log:
+        """One of the job's tables that are only added to."""
+        path = f"{self.folder}/{name}"
+        return Log(SubdividedTable(self.spark, path, stamped(columns), divided_by, sort_by, part=BATCH))
 
     @contextmanager
     def unseen(self, hits: DataFrame, batch: int, *columns: Column | str) -> Iterator[DataFrame]:
         """`event_id` and the given columns, once for each hit of a batch that no earlier batch had.
 
-        Copies share their `received_ts`, so only the stored ids from the batch's own span of arrival times are read.
+        Copies and retries are passed over alike: a hit counts as it was first delivered. (`RetriedHits` is the job that
+        also takes lost fields from retries.) However late a retry comes, it has its hit's `event_ts`, so only the
+        stored ids from the hours in which the batch's hits happened are read.
         """
-        seen = Log(self.table("seen_hits", schema(event_id=LONG, second=LONG, received_date=DATE), "received_date"))
-        second = time_slot(F.col("received_ts"), timedelta(seconds=1)).alias("second")
-        arrived = hits.select("event_id", second, F.to_date("received_ts").alias("received_date"), *columns)
-        days, first, last = arrived.agg(F.collect_set("received_date"), F.min("second"), F.max("second")).first()
-        earlier = seen.before(batch, days).where(F.col("second").between(first, last)).select("event_id")
-        with held(arrived.distinct().join(earlier, "event_id", "left_anti")) as new_hits:
-            yield new_hits
-            seen.add(new_hits, batch)
+        seen = self.log("seen_hits", schema(event_id=LONG, hour=LONG, hour_date=DATE), "hour_date", ["hour"])
+        place = time_slot(F.col("event_ts"), timedelta(hours=1)).alias("hour"), F.to_date("event_ts").alias("hour_date")
+        arrived = _first_deliveries(hits, *place, *columns)
+        days, hours = hits.select(*place).agg(F.collect_set("hour_date"), F.collect_set("hour")).first()
+        with scratch.short_lived(self.spark):
+            if seen.table.partitions().intersection(days):
+                earlier = seen.before(batch, days).where(f"hour IN ({', '.join(map(str, hours))})").select("event_id")
+                arrived = arrived.join(Sieve.of(hits, "event_id").passing(earlier, "event_id"), "event_id", "left_anti")
+            with held(arrived) as new_hits:
+                yield new_hits
+                seen.add(new_hits, batch)
+
+
+def _first_deliveries(hits: DataFrame, *columns: Column | str) -> DataFrame:
+    """Values decide between deliveries of one instant, nulls last. Each task reduces a stuck id before the shuffle."""
+    deliveries = hits.select("event_id", F.col("received_ts").alias("_arrival"), *columns)
+    in_order = [F.asc_nulls_last(name) for name in deliveries.columns[1:]]
+    return top_per_group(deliveries, ["event_id"], in_order, 1).drop("_arrival", "position")

@@ -10,33 +10,33 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pagetide.operators.joins import stack
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.partitioned import PartitionedTable, SubdividedTable
 from pagetide.sources.schemas import LONG
 
 BATCH = "batch_id"
 
 
-def stamped_table(spark: SparkSession, path: str, columns: StructType, divided_by: str) -> PartitionedTable:
-    """A table whose rows also say which batch wrote them."""
-    return PartitionedTable(spark, path, StructType([*columns, StructField(BATCH, LONG)]), divided_by)
+def stamped(columns: StructType) -> StructType:
+    """The columns of a table whose rows also say which batch wrote them."""
+    return StructType([*columns, StructField(BATCH, LONG)])
 
 
 @dataclass(frozen=True)
 class Log:
-    """A stamped table that is only added to. Within each day, every batch has a folder of its own."""
+    """A stamped table that is only added to. Within each day, a batch has its own folder until these grow many."""
 
-    table: PartitionedTable
+    table: SubdividedTable
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, in place of those that an earlier attempt at it left."""
-        stamped = rows.withColumn(BATCH, F.lit(batch)).select(*self.table.schema.names)
-        writer = stamped.hint("rebalance", self.table.column).write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.table.column, BATCH).parquet(self.table.path, "overwrite")
+        days = self.table.overwrite_parts(rows.withColumn(BATCH, F.lit(batch)))
+        # Only the latest batch can be replayed, so all earlier ones may share a stamp, and with it a folder.
+        self.table.compact(days, **{BATCH: F.greatest(BATCH, F.lit(batch - 1))})
 
     def before(self, batch: int, days: Collection[date] | None = None) -> DataFrame:
         """What earlier batches stored, on some days or on all."""

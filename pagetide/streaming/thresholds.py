@@ -68,6 +68,7 @@ class ThresholdJob(StreamJob):
             reached = members.where(F.col("position") == self.threshold)
             self._announced.append(self.described(reached.withColumnRenamed("received_ts", "reached_ts")))
             self._waiting.rewrite(members.join(self._announced.read(touched), keys, "left_anti"), touched)
+        self._announced.compact(touched)
 
     def _earliest(self, members: DataFrame) -> DataFrame:
         arrivals = members.groupBy(*self.GROUP.names, "member").agg(F.min("received_ts").alias("received_ts"))

@@ -17,7 +17,7 @@ from pagetide.operators.joins import stack
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.reports import PAGE_DAY
 from pagetide.sources.schemas import DATE, DOUBLE, HITS, LONG, TEXT, TIMESTAMP, schema
-from pagetide.streaming.job import StreamJob, held, is_too_late
+from pagetide.streaming.job import StreamJob, held, is_too_late, with_received_date
 from pagetide.streaming.state import Log, Totals
 
 
@@ -39,7 +39,7 @@ class PageMetrics(StreamJob):
 
     @property
     def _users(self) -> Log:
-        return Log(self.table("page_users", schema(page_title=TEXT, event_date=DATE, user_id=LONG), "event_date"))
+        return self.log("page_users", schema(page_title=TEXT, event_date=DATE, user_id=LONG), "event_date")
 
     def process(self, hits: DataFrame, batch: int) -> None:
         columns = [stripped_title(self.site), "event_date", "user_id", "event_name", "engagement_seconds"]
@@ -68,7 +68,7 @@ class ChannelTraffic(StreamJob):
 
     @property
     def _too_late(self) -> Log:
-        return Log(self.table("too_late", StructType([*HITS, *schema(received_date=DATE)]), "received_date"))
+        return self.log("too_late", StructType([*HITS, *schema(received_date=DATE)]), "received_date")
 
     def process(self, hits: DataFrame, batch: int) -> None:
         measured = [metrics.count("hit_count"), metrics.page_views(), metrics.conversions(self.site)]
@@ -80,7 +80,7 @@ class ChannelTraffic(StreamJob):
                 *(metric.value.alias(metric.name) for metric in measured),
             )
             self._hourly.add(amounts, batch)
-            self._too_late.add(new_hits.where(is_too_late()), batch)
+            self._too_late.add(with_received_date(new_hits.where(is_too_late())), batch)
 
     def result(self) -> DataFrame:
         return self._hourly.read()
