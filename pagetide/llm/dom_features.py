@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 from pagetide.llm.dom import CELL, CONTAINER, HEADING, INLINE, LIST, PARAGRAPH, TEXT, TITLE, Node
-from pagetide.llm.element_names import NameFeatures
+from pagetide.llm.element_names import NameFeatures, Names
 
 # A name draws suspicion with a token whose share of main text is below the first, and is promising above the second.
 _SUSPECT_SHARE, _PROMISING_SHARE = 0.25, 0.75
@@ -57,6 +57,24 @@ def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+def without_frame_names(forest: Forest, names: np.ndarray, worst_words: np.ndarray) -> np.ndarray:
+    """The nodes' `NameFeatures`, without the classes and ids that only draw suspicion by a word that frames the page.
+
+    Page builders call every block a `widget` or the like. If the elements with such a word hold the title and most of
+    the prose between them, it tells nothing apart on that page. `worst_words` numbers each node's word.
+    """
+    nodes, named = forest.nodes, NameFeatures(*names.T)
+    is_suspect = np.minimum(named.class_least, named.id_least) < _SUSPECT_SHARE
+    word_around = worst_words[forest.nearest(is_suspect)]
+    _, kin = np.unique(forest.root * (worst_words.max() + 1) + word_around, return_inverse=True)
+    prose = (nodes.characters - nodes.link_characters) * (nodes.kind == TEXT)
+    hold_most = np.bincount(kin, prose)[kin] > np.bincount(forest.root, prose)[forest.root] / 2
+    is_frame = is_suspect & hold_most & (np.bincount(kin, nodes.kind == TITLE)[kin] > 0)
+    plain = names.copy()
+    plain[is_frame, 1:] = Names().described({})[1:]
+    return plain
+
+
 def node_features(forest: Forest, names: np.ndarray) -> np.ndarray:
     """One row of features per node, given a row of `NameFeatures` for each.
 
@@ -133,7 +151,25 @@ def node_features(forest: Forest, names: np.ndarray) -> np.ndarray:
         *(np.where(suspect != root, trait[suspect], -1) for trait in suspect_traits),
     ]
     places = _places(forest, core, box, has_title, is_promising)
-    return np.column_stack([*tags, *densities, *siblings, *attributes, *places]).astype(np.float32)
+    headline = _headline(forest, core, prose)
+    return np.column_stack([*tags, *densities, *siblings, *attributes, *places, *headline]).astype(np.float32)
+
+
+def _headline(forest: Forest, core: np.ndarray, prose: np.ndarray) -> list[np.ndarray]:
+    """For the last title before the core's prose, and the nodes in and around it, its length and what lies between.
+
+    A title in a banner above the article is the article's, unless it is as short as the name of a site, or another
+    heading follows before the prose.
+    """
+    nodes, index = forest.nodes, forest.index
+    is_text, in_heading = nodes.kind == TEXT, nodes.level[forest.parent] > 0
+    opening = forest.page_best((is_text & ~in_heading & forest.holds(core, index)).astype(int))
+    title = forest.page_best(index * ((nodes.kind == TITLE) & (index < opening)))
+    concerned = (title != forest.root) & (forest.holds(index, title) | forest.holds(title, index))
+    headings, links = np.cumsum(nodes.level > 0), np.cumsum(nodes.link_characters * is_text)
+    is_last_heading = headings[opening] == headings[title]
+    traits = [prose[title] * is_last_heading, is_last_heading, links[opening] - links[title]]
+    return [np.where(concerned, trait, -1) for trait in traits]
 
 
 def _core(

@@ -37,6 +37,11 @@ class Names(NamedTuple):
         markup = min((shares[token][0] for token in self._wholes() if token in shares), default=NEUTRAL)
         return NameFeatures(markup, *_make_up(self._own_classes(), shares), *_make_up(self.id, shares))
 
+    def worst_word(self, shares: TokenShares) -> str:
+        """Of the known words in its classes and id, the one that speaks most against main text; empty without any."""
+        known = (word for word in _words(f"{self._own_classes()} {self.id}") if word in shares)
+        return min(known, key=lambda word: (shares[word][0], word), default="")
+
     def _wholes(self) -> list[str]:
         return [f"<{self.tag}>"] * (self.tag in _TELLING_TAGS) + [f"[{role}]" for role in self.role.lower().split()]
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pagetide.llm.boosting import BoostedTrees, fit_trees
 from pagetide.llm.documents import each_text
 from pagetide.llm.dom import CELL, HEADING, TITLE, PageReader
-from pagetide.llm.dom_features import Forest, node_features
+from pagetide.llm.dom_features import Forest, node_features, without_frame_names
 from pagetide.llm.element_names import Names, TokenShares
 from pagetide.llm.page_layouts import example_page
 from pagetide.llm.sampling import bounded_sample
@@ -173,7 +173,9 @@ def _features(pages: Sequence[PageReader], forest: Forest, shares: TokenShares)
     places = [[distinct.setdefault(names, len(distinct)) for names in page.names] for page in pages]
     firsts = np.repeat(np.cumsum([0, *map(len, places[:-1])]), [len(page.nodes) for page in pages])
     described = np.array([Names(*names).described(shares) for names in distinct])
-    return node_features(forest, described[np.concatenate(places)[firsts + forest.nodes.names]])
+    _, worst_words = np.unique([Names(*names).worst_word(shares) for names in distinct], return_inverse=True)
+    of_node = np.concatenate(places)[firsts + forest.nodes.names]
+    return node_features(forest, without_frame_names(forest, described[of_node], worst_words[of_node]))
 
 
 def _labelled_forests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[PageReader], Forest, np.ndarray]]:

@@ -62,6 +62,8 @@ class _Layout:
         self.misleads = random.choice([0, 0.3, 0.7])
         self.has_own_box = self.naming == "none" or self.chance(0.8)
         self.flat_comments = self.chance(0.2)
+        self.title_stands_apart = self.has_own_box and self.chance(0.12)
+        self.is_built_of_frames = self.has_own_box and self.naming != "none" and self.chance(0.15)
         self.main_text: list[str] = []
 
     def chance(self, probability: float) -> bool:
@@ -104,11 +106,17 @@ class _Layout:
             return ""
         words = [self.random.choice(_EVERYDAY_WORDS)]
         words += [self.topic() for _ in range(self.random.randint(1 - may_stand_alone, 2))]
-        state = f"{self.random.choice(['has', 'with', 'no', 'category', 'tag'])}-{self.word_for(*_CLUTTER)}"
         subject = "-".join(self.random.sample(words, len(words)))
-        classes = [f' class="{name}"' for name in (subject, f"{self.word_for('body', 'article')} {state}")]
+        classes = [f' class="{subject}"', self.state_label()]
         return self.random.choice([f' id="{subject}"'] * 3 + classes + classes[:may_stand_alone] * 2)
 
+    def state_label(self) -> str:
+        """The class of an article's body, followed by some that say what it has or is filed under."""
+        leads = self.random.choices(["has", "with", "no", "category", "tag"], k=self.random.randint(1, 2))
+        states = " ".join(f"{lead}-{self.word_for(*_CLUTTER)}" for lead in leads)
+        body = "-".join([self.word_for("article"), self.word_for("body")][self.random.randint(0, 1) :])
+        return f' class="{body} {states}"'
+
     def empty_label(self) -> str:
         """A class that says nothing."""
         words = [self.random.choice(_PREFIXES), self.topic(), self.random.choice(_SUFFIXES)]
@@ -153,6 +161,40 @@ class _Layout:
         name = name.format(self.link() if self.chance(0.6) else self.words(1, 3, stops=0))
         return self.part("header", name + self.some_of(0.5, self.menu, lambda: self.blurb(15)))
 
+    def hero(self) -> str:
+        """The article's title, in a band across the page that may hold the menu too."""
+        title = self.block("h1", 3, 12, stops=0.05)
+        for _ in range(self.random.choice([0, 0, 1, 3])):
+            title = self.part("wrapper", title)
+        inner = self.some_of(0.25, self.menu) + title + self.some_of(0.25, lambda: self.aside("byline", named=True))
+        if self.chance(0.3):
+            return f'<div class="{self.random.choice(["", "page-", "hero-", "top-"])}banner">{inner}</div>'
+        return self.part(self.random.choice(["header", "heading"]), inner)
+
+    def dialog(self) -> str:
+        """A notice that can be longer than the article."""
+        terms = self.caption() + self.several(lambda: f"{self.caption()}<p>{self.words(20, 160)}</p>", 7, 2)
+        for _ in range(self.random.randint(0, 2)):
+            terms = f"<div{self.empty_label() * self.chance(0.6)}>{terms}</div>"
+        role = ' role="dialog"' * self.chance(0.4)
+        return f"<div{role}{self.empty_label() if role and self.chance(0.5) else self.label('notice')}>{terms}</div>"
+
+    def frames(self, title: str) -> str:
+        """An article as page builders write it: every block in boxes of its own, all of them named alike."""
+        word = self.word_for("sidebar", "body", "wrapper")
+
+        def framed(inner: str) -> str:
+            for suffix in ("-container", f" {self.topic()}")[: 1 + self.has_classes]:
+                inner = f'<div class="{self.class_stem}-{word}{suffix}">{inner}</div>'
+            return inner
+
+        def band() -> str:
+            heading = framed(self.block("h2", 1, 8, stops=0)) if self.chance(0.4) else ""
+            inner = heading + self.several(lambda: framed(self.several(self.passage, 2)), 3)
+            return self.part("wrapper", inner) if self.chance(0.5) else inner
+
+        return framed(title) + self.several(band, self.random.choice([1, 3]))
+
     def related(self) -> str:
         return self.part("related", self.caption() + self.links(10))
 
@@ -260,7 +302,9 @@ class _Layout:
 
     def article(self) -> str:
         title_tag = "h1" if self.chance(0.85) else self.random.choice(["h2", "h2", "h3"])
-        title = self.block(title_tag, 1, 10, stops=0.05) if self.chance(0.85) else ""
+        title = self.block(title_tag, 1, 10, stops=0.05) if self.chance(0.85) and not self.title_stands_apart else ""
+        if self.is_built_of_frames and title.startswith("<h1"):
+            return self.frames(title)
         if self.chance(0.3):
             title += self.aside("byline", named=True) * self.chance(0.5)
             headed = f'<div class="{self.word_for("article")}-header">{title}</div>'
@@ -268,8 +312,9 @@ class _Layout:
         if self.chance(0.3 if self.has_own_box else 0.6):
             body = self.several(self.passage, self.random.choice([0, 4]), 0)
             body += self.several(lambda: self.section() + self.some_of(0.2, self.inset, self.paragraph), 4)
-        elif self.chance(0.1):
-            body = self.several(self.passage, 2) + self.part("body", self.several(self.passage, 8, 2))
+        elif self.chance(0.2):
+            lead, rest = self.several(self.passage, 4), self.several(self.passage, 8, 2)
+            body = lead + (f"<div{self.state_label()}>{rest}</div>" if self.chance(0.4) else self.part("body", rest))
         else:
             body = self.several(self.passage, self.random.choice([1, 4, 8, 16]))
         body = self.part("body", body) if self.chance(0.3) else body
@@ -278,10 +323,13 @@ class _Layout:
 
     def page(self) -> str:
         def strays() -> str:
-            return self.some_of(0.3, lambda: self.aside("advert"), lambda: self.aside("notice"))
+            short = self.some_of(0.3, lambda: self.aside("advert"), lambda: self.aside("notice"))
+            return short + self.some_of(0.04, self.dialog)
 
         top = self.some_of(0.7, self.header, self.menu, strays)
-        article = "" if self.naming in ("tags", "classes") and self.chance(0.08) else self.article()
+        has_article = self.naming not in ("tags", "classes") or self.chance(0.92)
+        top += self.hero() if has_article and self.title_stands_apart else ""
+        article = self.article() if has_article else ""
         middle = self.part("article", article) if self.has_own_box else article
         middle += self.some_of(0.35, self.comments, self.related, self.form, strays)
         middle = self.part("main", middle) if self.chance(0.4) else middle

@@ -12,6 +12,7 @@ from pagetide.llm.dom import PageReader
 from pagetide.llm.dom_features import Forest
 from pagetide.llm.html_extraction import decode, example_pages, extract_main_text, fit_extractor
 from pagetide.llm.page_layouts import example_page
+from tests.llm.site_layouts import COVERED, UNSEEN, filled
 from tests.llm.support import PAGE, frame, prose, with_clashing_columns
 from tests.support import rows_of, sample_folder
 
@@ -78,6 +79,12 @@ def test_hand_written_layouts(spark, model):
     assert dict(zip(LAYOUTS, extracted(spark, model, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, "\n\n".join(ARTICLE))
 
 
+@pytest.mark.parametrize("layouts", [COVERED, UNSEEN], ids=["covered", "unseen"])
+def test_pages_of_common_kinds_of_site_are_exact(spark, model, layouts):
+    htmls, articles = zip(*(filled(layout, seed) for layout in layouts.values() for seed in range(20)))
+    assert [text.split("\n\n") for text in extracted(spark, model, htmls)] == list(articles)
+
+
 @pytest.mark.parametrize("lead", [0, 1, 4])
 @pytest.mark.parametrize("framed", [False, True])
 def test_names_that_resemble_clutter_cost_no_article_text(spark, model, framed, lead):
