@@ -104,9 +104,9 @@ class StreamJob(ABC):
     def unseen(self, hits: DataFrame, batch: int, *columns: Column | str) -> Iterator[DataFrame]:
         """`event_id` and the given columns, once for each hit of a batch that no earlier batch had.
 
-        Copies and retries are passed over alike: a hit counts as it was first delivered. (`RetriedHits` is the job that
-        also takes lost fields from retries.) However late a retry comes, it has its hit's `event_ts`, so only the
-        stored ids from the hours in which the batch's hits happened are read.
+        Copies and retries are passed over alike: a hit counts as it was first delivered. Only the stored ids from the
+        hours in which the batch's hits happened are read, so a retry may be of any age, but must keep its hit's
+        `event_ts`. `RetriedHits` is the job for retries that don't, or whose fields should fill gaps.
         """
         seen = self.log("seen_hits", schema(event_id=LONG, hour=LONG, hour_date=DATE), "hour_date", ["hour"])
         place = time_slot(F.col("event_ts"), timedelta(hours=1)).alias("hour"), F.to_date("event_ts").alias("hour_date")

@@ -13,7 +13,7 @@ from pagetide.operators import joins, metrics, ordering
 from pagetide.operators.components import smallest_connected
 from pagetide.operators.joins import Lookup, Sieve
 from pagetide.operators.reports import declare_unique, report
-from pagetide.sources import scratch
+from pagetide.sources import files, scratch
 from tests.support import hit, rows_of, table
 
 
@@ -115,3 +115,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
 def test_a_cluster_gets_no_machine_local_scratch_space(master):
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_KEY):
         scratch._temporary_folder(master)
+
+
+def test_only_the_result_of_a_piece_of_work_stays_in_scratch_space(spark):
+    on_the_way = []
+
+    def work():
+        numbers = scratch.save(spark.range(3))
+        on_the_way.extend(numbers.inputFiles())
+        return numbers.where("id > 0")
+
+    assert rows_of(scratch.save_only_result(spark, work)) == [(1,), (2,)]
+    assert on_the_way and not any(files.exists(spark, path) for path in on_the_way)
