@@ -54,6 +54,7 @@ OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: catch up and stop)"},
     "--save": {"help": "write the result to this new Parquet folder (default: show its first rows)"},
     "--store": {"required": True, "help": "folder that an earlier command wrote"},
+    "--before": {"type": date.fromisoformat, "help": "only the days before this one (default: all hits)"},
     "--retention-days": {"type": int, "default": retention.RETENTION_DAYS, "help": "how long ids are kept"},
     "--range": {"type": date.fromisoformat, "nargs": 2, "action": "append", "required": True, "help": "two days"},
     "--buckets": {"type": int, "default": BUCKETS, "help": "number of buckets in tables that are new"},
@@ -64,9 +65,14 @@ OPTIONS = {
 }
 
 
+def _hit_store(spark: SparkSession, folder: str) -> MergedHitStore | landing.HitStore:
+    merged = MergedHitStore(spark, folder)
+    return merged if merged.exists() else landing.HitStore(spark, folder)
+
+
 def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
     data = Dataset(spark, args.data)
-    hits = landing.HitStore(spark, args.landed).read() if args.landed else data.hits
+    hits = _hit_store(spark, args.landed).read().select(*schemas.HITS.names) if args.landed else data.hits
     outlets = csv_files.read_outlet_sheet(spark, args.outlet_sheet) if args.outlet_sheet else data.outlets
     return Inputs(hits, data.snapshots, outlets, data.site)
 
@@ -134,11 +140,14 @@ def _merge_retries(spark: SparkSession, args: Namespace) -> None:
     MergedHitStore(spark, args.output).merge(Dataset(spark, args.data).deliveries)
 
 
+def _settle_retries(spark: SparkSession, args: Namespace) -> None:
+    """Write the amendments of a store of merged hits into their days, which makes these quicker to read."""
+    MergedHitStore(spark, args.store).settle(args.before)
+
+
 def _expire_users(spark: SparkSession, args: Namespace) -> None:
     """Erase the ids of users who haven't come back from a store made by 'land' or 'merge-retries'."""
-    merged = MergedHitStore(spark, args.store)
-    store = merged if merged.exists() else landing.HitStore(spark, args.store)
-    retention.expire_inactive_users(store, _run_date(args), args.retention_days)
+    retention.expire_inactive_users(_hit_store(spark, args.store), _run_date(args), args.retention_days)
 
 
 def _summarise_users(spark: SparkSession, args: Namespace) -> None:
@@ -229,6 +238,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]]
     "campaigns": (_campaigns, [*_HIT_INPUTS, "--output"]),
     "land": (_land, ["--data", "--output"]),
     "merge-retries": (_merge_retries, ["--data", "--output"]),
+    "settle-retries": (_settle_retries, ["--store", "--before"]),
     "expire-users": (_expire_users, ["--store", "--run-date", "--retention-days"]),
     "summarise-users": (_summarise_users, ["--data", "--output"]),
     "reach": (_reach, ["--data", "--store", "--range", "--save"]),

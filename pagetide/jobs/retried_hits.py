@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import DateRange
-from pagetide.operators.joins import Sieve
 from pagetide.operators.reports import declare_unique
 from pagetide.operators.retries import MERGED_HITS, merge_again, merge_deliveries
 from pagetide.sources import scratch
+from pagetide.sources.amended import AmendedTable
 from pagetide.sources.partitioned import PartitionedTable, days_of
 from pagetide.sources.schemas import DATE, HITS, LONG, schema
 
@@ -28,28 +28,28 @@ class MergedHitStore:
     lost. The index finds that day at any age. Where ids grow with time it is a thousandth of their number, and for
     random ids it has one entry per hit. It is extended before the hits are written, so a crash can only leave it with
     an entry too many.
+
+    Every batch brings a few retries for each of the last days. These are kept as amendments (see `sources.amended`), so
+    a batch writes in proportion to what it brings, not to the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._hits = PartitionedTable(spark, f"{folder}/hits", MERGED_HITS, sort_by=["event_id"])
+        settled = PartitionedTable(spark, f"{folder}/hits", MERGED_HITS, sort_by=["event_id"])
+        self._hits = AmendedTable(settled, f"{folder}/amendments", "event_id")
         self._index = PartitionedTable(spark, f"{folder}/id_index", _INDEX, "month", sort_by=["id_range"])
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Update known hits and insert new ones. Deliveries may come in any order, and any of them again.
-
-        A day is only rewritten if one of its stored hits changes, or if appends have left it with many small files.
-        """
+        """Update known hits and insert new ones. Deliveries may come in any order, and any of them again."""
         with scratch.short_lived(self.spark):
             arrived = scratch.save(merge_deliveries(deliveries))
-            ranges = scratch.save(_index_entries(arrived))
-            known = self._stored_with_ids_of(arrived, ranges)
-            self._extend_index(ranges)
-            if known is None:
-                self._hits.append(arrived)
-            else:
-                self._update_and_insert(arrived, known)
-            self._hits.compact(days_of(ranges))
+            ends = F.min("id_range").alias("first"), F.max("id_range").alias("last")
+            entries, span = scratch.save_and_observe(_index_entries(arrived), *ends)
+            indexed = self._index.read().where(F.col("id_range").between(span["first"], span["last"]))
+            stored_days = days_of(indexed.join(entries, "id_range", "left_semi"))
+            self._extend_index(scratch.save(entries.subtract(indexed)))
+            unknown = self._update_known(arrived, stored_days) if stored_days else arrived
+            self._hits.insert(unknown, days_of(entries))
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
         """All hits, or those of some days, with their `last_received_ts` and whether a retry `restored` a field."""
@@ -65,34 +65,29 @@ class MergedHitStore:
         """All hits as they are stored."""
         return self._hits.read()
 
+    def settle(self, before: date | None = None) -> None:
+        """Rewrite all days that have amendments, or only those `before` a day, which leaves out the undated hits.
+
+        Reading a settled day takes no join, and its files in `hits` are complete for tools that read plain Parquet.
+        """
+        amended = self._hits.pending()
+        self._hits.settle({day for day in amended if before is None or day is not None and day < before})
+
     def revise(self, days: Collection[date | None], revised: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the hits of some days by what a function makes of them. It must leave ids and dates as they are."""
-        self._hits.finish_rewrites()
-        if days:
-            self._hits.rewrite(revised(self._hits.read(days)), days)
-
-    def _stored_with_ids_of(self, arrived: DataFrame, ranges: DataFrame) -> DataFrame | None:
-        """The stored rows of the hits that arrived, or None if the index shows that there can't be any."""
-        days = days_of(self._index.read().join(ranges, "id_range", "left_semi"))
-        if not days:
-            return None
-        likely = Sieve.of(arrived, "event_id").passing(self._hits.read(days), "event_id")
-        return scratch.save(likely.join(arrived, "event_id", "left_semi"))
-
-    def _extend_index(self, ranges: DataFrame) -> None:
-        if months := self._index.partitions_of(ranges.subtract(self._index.read())):
-            self._index.rewrite(self._index.read(months).union(ranges.where(self._index.within(months))).distinct())
-
-    def _update_and_insert(self, arrived: DataFrame, known: DataFrame) -> None:
-        """A hit whose date is restored leaves one day and enters another in the same change."""
+        self._hits.revise(days, revised)
+
+    def _extend_index(self, entries: DataFrame) -> None:
+        if months := self._index.partitions_of(entries):
+            self._index.append(entries)
+            self._index.compact(months)
+
+    def _update_known(self, arrived: DataFrame, stored_days: Collection[date | None]) -> DataFrame:
+        """Amend the stored hits to which `arrived` adds anything, and return the hits that aren't stored."""
+        known = scratch.save(self._hits.look_up(arrived, stored_days).select(*MERGED_HITS.names))
         retried = arrived.join(known, "event_id", "left_semi")
-        updated = scratch.save(merge_again(known.unionByName(retried)).subtract(known))
-        changing = days_of(updated.unionByName(known.join(updated, "event_id", "left_semi")))
-        inserted, on_changing_day = arrived.join(known, "event_id", "left_anti"), self._hits.within(changing)
-        if changing:
-            unchanged = self._hits.read(changing).join(updated, "event_id", "left_anti")
-            self._hits.rewrite(unchanged.unionByName(updated).unionByName(inserted.where(on_changing_day)), changing)
-        self._hits.append(inserted.where(~on_changing_day))
+        self._hits.amend(known, scratch.save(merge_again(known.unionByName(retried)).subtract(known)))
+        return arrived.join(known, "event_id", "left_anti")
 
 
 def _index_entries(hits: DataFrame) -> DataFrame:

@@ -95,6 +95,10 @@ class PartitionedTable:
         """Like `replace`, as one change. This suits rows that are made from stored ones, and can't be made again."""
         self.stage(rows, partitions).complete()
 
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Empty the partitions, as one change."""
+        self.rewrite(no_rows(self.spark, self.schema), partitions)
+
     def stage(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> Stage:
         """Prepare a `rewrite`, which changes nothing until its stage is decided."""
         self.finish_rewrites()

@@ -9,7 +9,7 @@ from pagetide import cli
 from pagetide.settings import SETTINGS_KEY
 from pagetide.sources.csv_files import read_bundle
 from pagetide.sources.dataset import Dataset
-from tests.support import hit, rows_of, snapshot, write_tables
+from tests.support import hit, rows_of, snapshot, views, write_tables
 
 SETTINGS = """
 [[sites]]
@@ -77,6 +77,19 @@ def test_merged_hits_are_loaded_published_and_queried_in_sql(spark, run, tmp_pat
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "page_title", "page_views") == [("Boots", 1)]
 
 
+def test_a_load_sees_what_retries_restored_before_it_is_settled(spark, run, tmp_path):
+    anonymous = views(20, user_id=None, page_title="Boots | Shop", full_page_url="shop.test/boots")
+    write_tables(tmp_path / "first", hits=anonymous)
+    write_tables(tmp_path / "again", hit_retries=[{**anonymous[0], "delivery_id": 1, "user_id": 7}])
+    for feed in ("first", "again"):
+        run(f"merge-retries --data @/{feed} --output @/merged")
+    run("backfill --data @/data --landed @/merged --warehouse @/warehouse --start 2024-02-05 --end 2024-02-05")
+    assert rows_of(Dataset(spark, str(tmp_path / "warehouse")).table("traffic_all"), "total_users") == [(1,)]
+
+    run("settle-retries --store @/merged --before 2024-02-06")
+    assert spark.read.parquet(str(tmp_path / "merged" / "hits")).where("user_id = 7").count() == 1
+
+
 def test_users_are_counted_from_summaries_and_erased_when_they_expire(spark, run, tmp_path):
     run("summarise-users --data @/data --output @/users")
     run("reach --data @/data --store @/users --range 2024-02-01 2024-02-29 --save @/reach")

@@ -46,6 +46,17 @@ def test_merged_hits_lose_their_ids_but_not_their_arrivals(spark, tmp_path):
     assert rows_of(store.read(), "user_id", "session_id", "last_received_ts") == [(None, None, retried["received_ts"])]
 
 
+def test_an_id_that_a_retry_restored_is_erased_from_the_amendments_too(spark, tmp_path):
+    store, undated = MergedHitStore(spark, str(tmp_path)), hit(user_id=None, event_date=None)
+    recent = [hit(50 * DAY, event_date=day) for day in [MONDAY, None] * 20]
+    store.merge(table(spark, "hit_retries", [undated, *recent]))
+    store.merge(table(spark, "hit_retries", [{**undated, "delivery_id": 1, "user_id": -1, "event_date": MONDAY}]))
+
+    assert rows_of(expire_inactive_users(store, MONDAY + 61 * DAY)) == [(MONDAY, 1)]
+    every_file = spark.read.schema("user_id long").parquet(*map(str, stored_files(tmp_path)))
+    assert every_file.where("user_id = -1").isEmpty() and store.read().count() == 41
+
+
 def test_two_feeds_may_use_the_same_id(spark, tmp_path):
     store = HitStore(spark, str(tmp_path))
     store.land(*(table(spark, "hits", [hit(event_id=1, user_id=user)] * 2) for user in (1, 2)))

@@ -88,6 +88,21 @@ def test_a_retry_reads_and_rewrites_only_its_own_day_and_a_replay_writes_nothing
     assert stored_files(tmp_path) == after
 
 
+def test_a_few_retries_leave_the_files_of_busy_days_alone_until_these_are_settled(spark, store, tmp_path):
+    firsts = [hit(number % 2 * DAY, user_id=None) for number in range(60)]
+    retries = [retry(firsts[0], 1, user_id=5), retry(firsts[1], 2, user_id=6, event_date=None)]
+    merge(store, *firsts)
+    before = stored_files(tmp_path / "hits")
+    merge(store, *retries)
+    amended = stored_files(tmp_path)
+    merge(store, *retries)
+    assert stored_files(tmp_path / "hits") == before and stored_files(tmp_path) == amended
+
+    store.settle(before=TUESDAY)
+    assert rows_of(spark.read.parquet(str(tmp_path / "hits")).dropna(subset="user_id"), "user_id") == [(5,)]
+    assert_same_rows(rows_of(store.read()), merge_by_hand(firsts + retries))
+
+
 @pytest.mark.parametrize("lost_write", ["overwrite", "append"])
 def test_a_hit_that_gains_its_date_is_stored_once_even_after_a_crash(store, monkeypatch, lost_write):
     undated, write = hit(event_date=None), PartitionedTable._write
