@@ -37,6 +37,10 @@ _ENDED_BY = {
     **dict.fromkeys(["td", "th"], {"td", "th"}),
     "tr": {"td", "th", "tr"},
 }
+# Attributes that say what a block is on sites whose classes are generated.
+_LIKE_CLASSES = ("itemprop", "data-component", "data-module", "data-role", "data-testid")
+# A longer `aria-label` describes the content of a block rather than naming it.
+_LABEL_WORDS = 2
 # Of the named inline elements around a piece of text, the innermost so many can drop it.
 _INLINE_DEPTH = 4
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -132,7 +136,8 @@ class PageReader(HTMLParser):
             landmark = tag in _LANDMARKS or attributes.get("role") in _LANDMARKS
             depth, kind = self.nodes[block].depth + 1, _KINDS.get(tag, CONTAINER)
             level = int(tag[1]) if kind in (TITLE, HEADING) else 0
-            self.nodes.append(Node(block, depth, kind, style, self._place_of(names), landmark, level))
+            place = self._place_of(_with_labels(names, attributes) if attributes else names)
+            self.nodes.append(Node(block, depth, kind, style, place, landmark, level))
             block = len(self.nodes) - 1
             self._block_tags[block] = tag
         else:
@@ -199,5 +204,14 @@ class PageReader(HTMLParser):
         return len(self.nodes) - 1
 
 
+def _with_labels(names: tuple[str, ...], attributes: dict[str, str | None]) -> tuple[str, ...]:
+    """A block's names with those that further attributes give it. A label can state a subject, as an id can."""
+    tag, role, classes, ids = names
+    label = (attributes.get("aria-label") or "").split()
+    if 0 < len(label) <= _LABEL_WORDS:
+        ids = f"{ids} {'-'.join(label)}"
+    return tag, role, " ".join([classes, *filter(None, map(attributes.get, _LIKE_CLASSES))]), ids
+
+
 def _tidied(pieces: Iterable[str]) -> str:
     return " ".join("".join(pieces).split())

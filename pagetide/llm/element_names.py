@@ -14,6 +14,20 @@ _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TELLING_TAGS = frozenset("article aside dialog footer form header main menu nav section".split())
 # The share that stands in for a token that was never learned, and for a name that isn't there.
 NEUTRAL = 0.5
+# Other English forms of some tokens, and their German, French and Spanish equivalents.
+_OTHER_FORMS = {
+    "advert": "advertisements advertising werbung anzeige anzeigen publicite publicidad anuncio anuncios",
+    "comment": "kommentar commentaire comentario",
+    "comments": "kommentare commentaires comentarios",
+    "footer": "fusszeile",
+    "header": "kopfzeile entete cabecera",
+    "promo": "promos",
+    "related": "verwandte connexes relacionados relacionadas",
+    "share": "teilen partager compartir",
+    "sidebar": "seitenleiste",
+}
+_USUAL_FORM = {form: token for token, forms in _OTHER_FORMS.items() for form in forms.split()}
+_LONGEST_FIRST_PART = 16
 
 # For each known token, the share of elements that hold main text where it is a whole name, and wherever it occurs.
 TokenShares = Mapping[str, Sequence[float]]
@@ -39,11 +53,12 @@ class Names(NamedTuple):
 
     def worst_word(self, shares: TokenShares) -> str:
         """Of the known words in its classes and id, the one that speaks most against main text; empty without any."""
-        known = (word for word in _words(f"{self._own_classes()} {self.id}") if word in shares)
+        known = (word for word in _read(f"{self._own_classes()} {self.id}", shares) if word in shares)
         return min(known, key=lambda word: (shares[word][0], word), default="")
 
     def _wholes(self) -> list[str]:
-        return [f"<{self.tag}>"] * (self.tag in _TELLING_TAGS) + [f"[{role}]" for role in self.role.lower().split()]
+        roles = self.role.lower().replace("alertdialog", "dialog").split()
+        return [f"<{self.tag}>"] * (self.tag in _TELLING_TAGS) + [f"[{role}]" for role in roles]
 
     def _own_classes(self) -> str:
         """The tag of a custom element is chosen as freely as a class."""
@@ -74,9 +89,29 @@ def _words(name: str) -> list[str]:
     return [word.lower() for word in _TOKEN.findall(name)]
 
 
+def _read(name: str, shares: TokenShares) -> list[str]:
+    return [token for word in _words(name) for token in _as_learned(word, shares)]
+
+
+def _as_learned(word: str, shares: TokenShares) -> tuple[str, ...]:
+    """The learned tokens that a word stands for, or else the word itself.
+
+    It is only split if nothing is left over: `commentbox` is two tokens run together, but `commentary` stays unknown.
+    """
+    for whole in (word, _USUAL_FORM.get(word)):
+        if whole in shares:
+            return (whole,)
+    for cut in range(min(len(word) - 2, _LONGEST_FIRST_PART), 1, -1):
+        if word[:cut] in shares:
+            for last in (word[cut:], word[cut:].removesuffix("s")):
+                if last in shares:
+                    return word[:cut], last
+    return (word,)
+
+
 def _make_up(attribute: str, shares: TokenShares) -> tuple[float, ...]:
     names = []
-    for words in filter(None, map(_words, attribute.split())):
+    for words in filter(None, (_read(name, shares) for name in attribute.split())):
         alone, anywhere = zip(*(shares.get(word, (NEUTRAL, NEUTRAL)) for word in words))
         unknown = sum(word not in shares for word in words)
         names.append((min(alone), min(anywhere), sum(alone) / len(alone), alone[0], alone[-1], unknown))

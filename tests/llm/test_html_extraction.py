@@ -95,6 +95,22 @@ def test_names_that_resemble_clutter_cost_no_article_text(spark, model, framed,
     assert dict(zip(with_prose, found)) == {inner: ARTICLE[: lead + 1] + LOOKALIKES[inner] for inner in with_prose}
 
 
+@pytest.mark.parametrize("is_main", [False, True], ids=["clutter", "article"])
+def test_names_are_read_in_compounds_other_languages_and_further_attributes(spark, model, is_main):
+    clutter = [
+        *(f'class="{name}"' for name in "adbox cookiebanner relatedposts commentsarea werbung commentaires".split()),
+        *('aria-label="Advertisement"', 'data-testid="ad-container"', 'itemprop="comment"', 'role="alertdialog"'),
+    ]
+    article = [
+        *(f'class="{name}"' for name in "commentary footnotes sidenote postbody railway adoption inhalt".split()),
+        *('aria-label="Chart of ad spending"', 'itemprop="articleBody"', 'data-share-url="/x" aria-label data-role'),
+    ]
+    names, lead, rest = article if is_main else clutter, "".join(PARAGRAPHS[:3]), PARAGRAPHS[3]
+    htmls = [f"<article>{TITLE}{lead}<div {name}><p>{NOISE}</p></div>{rest}</article>" for name in names]
+    expected = "\n\n".join([*ARTICLE[:4], *[NOISE] * is_main, ARTICLE[4]])
+    assert dict(zip(names, extracted(spark, model, htmls))) == dict.fromkeys(names, expected)
+
+
 def test_the_words_of_a_site_are_learned_from_its_labelled_pages(spark):
     def page(number):
         inset = f'<p class="{"reklam" if number % 2 else "ingress"}">{NOISE}</p>'
