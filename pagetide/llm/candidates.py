@@ -25,6 +25,8 @@ Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.nda
 # A bucket with more members gets a leader, and so many signatures fill a block. No result depends on either.
 CROWDED_BUCKET = 32
 BLOCK_SIGNATURES = 512
+# Pooled buckets are few and large, so their blocks hold this many times as much.
+_POOLED_BLOCKS = 8
 
 
 def node_number() -> Column:
@@ -35,8 +37,12 @@ def node_number() -> Column:
     return F.xxhash64(F.monotonically_increasing_id()).alias("node")
 
 
-def alike_in_buckets(members: DataFrame, screen: Screen) -> DataFrame:
-    """The clusters of rows with a `bucket`, its number of `members`, a `node` and a `signature` of one-byte values."""
+def alike_in_buckets(members: DataFrame, screen: Screen, overlapping: bool = False) -> DataFrame:
+    """The clusters of rows with a `bucket`, its number of `members`, a `node` and a `signature` of one-byte values.
+
+    Buckets are `overlapping` if even loosely related rows share dozens of them. They are then pooled, so that such rows
+    don't meet again in each.
+    """
     crowded = (F.col("members") > CROWDED_BUCKET).alias("crowded")
     described = members.select(F.col("bucket").alias("group"), "node", "signature", crowded)
     counts = F.count("*").alias("all"), F.count_if("crowded").alias("crowded")
@@ -45,8 +51,10 @@ def alike_in_buckets(members: DataFrame, screen: Screen) -> DataFrame:
     if not rows["crowded"]:
         return _screened(uncrowded, screen) if rows["all"] else signed.select("node", "group")
     led = scratch.save(_beside_leaders(signed.where("crowded"), screen))
+    if overlapping:
+        led = _pooled(led)
     followers = led.where("settled").select("node", F.col("leader").alias("group"))
-    return followers.union(_screened(stack([uncrowded, led]), screen))
+    return followers.union(_screened(stack([uncrowded, led]), screen, _POOLED_BLOCKS if overlapping else 1))
 
 
 def passes(screen: Screen, one: Column | str, other: Column | str) -> Column:
@@ -74,7 +82,31 @@ def _beside_leaders(crowded: DataFrame, screen: Screen) -> DataFrame:
     return led.select("group", "node", "signature", F.col("best.node").alias("leader"), settled)
 
 
-def _screened(members: DataFrame, screen: Screen) -> DataFrame:
+def _pooled(led: DataFrame) -> DataFrame:
+    """The buckets under one head as a single group that it leads, wherever that holds fewer pairs than they do.
+
+    Whoever is settled in any of them follows the head, and so need not meet the other followers.
+    """
+    headed = _heads(led.where("settled").select("node", "leader")).attach(led, "leader")
+    pooled = scratch.save(headed.groupBy("head", "node", "signature").agg(F.bool_or("settled").alias("settled")))
+    rows = F.count("*").cast("double")
+    costs = (rows * rows).alias("pairs"), (rows * F.count_if(~F.col("settled"))).alias("meetings")
+    apart = headed.groupBy("head", "group").agg(*costs).drop("group")
+    savings = apart.union(pooled.groupBy("head").agg(*costs).selectExpr("head", "-pairs", "-meetings"))
+    worthwhile = savings.groupBy("head").agg(F.least(F.sum("pairs"), F.sum("meetings")).alias("saved"))
+    pools = Lookup.of(worthwhile.where("saved > 0").select("head"))
+    merged = pools.restrict(pooled, "head").withColumns({"group": F.col("head"), "leader": F.col("head")})
+    return scratch.save(stack([pools.attach(headed, "head", how="left_anti"), merged])) if pools.size_bytes else led
+
+
+def _heads(followers: DataFrame) -> Lookup:
+    """Each `leader` with its `head`: the most followed of those that share a follower with it, itself included."""
+    ranked = Lookup.of(followers.groupBy("leader").count()).attach(followers, "leader")
+    rivals = ranked.withColumn("rival", F.max(F.struct("count", "leader")).over(Window.partitionBy("node")))
+    return Lookup.of(rivals.groupBy("leader").agg(F.max("rival")["leader"].alias("head")))
+
+
+def _screened(members: DataFrame, screen: Screen, block_scale: int = 1) -> DataFrame:
     def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_tiles(batches):
             signatures, roots = _as_matrix(rows["signature"]), np.arange(len(rows))
@@ -84,5 +116,6 @@ def _screened(members: DataFrame, screen: Screen) -> DataFrame:
             clustered = pa.record_batch({"node": rows["node"], "group": rows["node"].take(roots)})
             yield clustered.filter(np.bincount(roots)[roots] > 1)
 
-    tiles = in_tiles(members.select("group", "node", "signature", "settled"), F.lit(1 / BLOCK_SIGNATURES), "node")
+    share = F.lit(1 / (BLOCK_SIGNATURES * block_scale))
+    tiles = in_tiles(members.select("group", "node", "signature", "settled"), share, "node")
     return tiles.mapInArrow(clusters, "node long, group long")

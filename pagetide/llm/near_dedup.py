@@ -9,7 +9,8 @@ without walking most lists, by prefix filtering and skip merging (Li, Lu and Lu,
 2. A set merges the short lists of its prefix. In the sorted result, a partner has collided often enough exactly if
    skipping that many entries ahead still finds it. Only these partners have their remaining collisions counted.
 3. Long lists, which a prefix holds only in a large family of similar texts, are never merged. Their members count
-   collisions with the list's leader, and those that are retained need not meet each other.
+   collisions with the list's leader, and those that are retained need not meet each other. The lists of one family
+   are pooled, so the others meet once rather than in every list.
 
 What is retained is confirmed on whole shingle sets, so no link is false.
 """
@@ -38,7 +39,9 @@ from pagetide.sources import scratch
 # No result depends on these. Lists up to this length are merged, and a partner must collide so often in the prefix.
 SHORT_LIST = 32
 PREFIX_COLLISIONS = 4
+# So much fits the processor's cache.
 _SHINGLES_PER_SLAB = 1024
+_PAIRS_PER_SLAB = 2048
 
 _SKETCH = pa.struct(
     {"set_hash": pa.binary(), "size": pa.int64(), "keys": pa.list_(pa.int64()), "signature": pa.binary()}
@@ -157,7 +160,7 @@ def _retained(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
     in_prefix = min(PREFIX_COLLISIONS, needed)
 
     def enough_collisions(signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        retained = np.count_nonzero(signatures[left] == signatures[right], axis=1) >= needed
+        retained = _collisions(signatures, left, right) >= needed
         return left[retained], right[retained]
 
     signed = scratch.save(_prefixes(sketches, needed, in_prefix).join(sketches.select("node", "signature"), "node"))
@@ -169,7 +172,17 @@ def _retained(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
         .where(passes(enough_collisions, "signature", "partner"))
     )
     both_ends = merged.select(F.explode(F.array("node", "group")).alias("node"), "group")
-    return both_ends.union(alike_in_buckets(posted.where(~is_short), enough_collisions))
+    return both_ends.union(alike_in_buckets(posted.where(~is_short), enough_collisions, overlapping=True))
+
+
+def _collisions(signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of row numbers, the coordinates in which the two signatures agree."""
+    counts = np.empty(len(left), np.uint16)
+    for start in range(0, len(left), _PAIRS_PER_SLAB):
+        slab = slice(start, start + _PAIRS_PER_SLAB)
+        agree = signatures.take(left[slab], axis=0) == signatures.take(right[slab], axis=0)
+        counts[slab] = agree.view(np.uint8).sum(axis=1, dtype=np.uint16)
+    return counts
 
 
 def _prefixes(sketches: DataFrame, needed: int, in_prefix: int) -> DataFrame:

@@ -79,6 +79,21 @@ def test_a_common_passage_stays_out_of_the_prefixes(spark):
     assert near_dedup._prefixes(scratch.save(near_dedup._sketches(docs, FOUR_WORDS)), FOUR_WORDS.needed, 4).isEmpty()
 
 
+def test_a_loose_family_is_not_screened_in_every_list_and_loses_no_pair(spark, monkeypatch):
+    random, tiled, in_tiles = Random(6), [], candidates.in_tiles
+    texts = [with_changed_words(prose(51, 300), random.sample(range(300), 14), f"m{mark}x") for mark in range(400)]
+    monkeypatch.setattr(candidates, "in_tiles", lambda rows, *rest: tiled.append(rows) or in_tiles(rows, *rest))
+    sketches = scratch.save(near_dedup._sketches(frame(spark, list(enumerate(texts))), FOUR_WORDS))
+    nodes, keys = map(np.array, zip(*rows_of(sketches, "node", "keys")))
+    clusters = {node: set() for node in nodes}
+    for node, group in near_dedup._retained(sketches, FOUR_WORDS).collect():
+        clusters[node].add(group)
+
+    colliding = np.argwhere(np.tril((keys[:, None] == keys).sum(axis=2) >= FOUR_WORDS.needed, -1))
+    assert len(colliding) > 100 and all(clusters[one] & clusters[other] for one, other in nodes[colliding])
+    assert tiled[0].count() < 5 * len(texts)
+
+
 def test_odd_rows_and_an_empty_table(odd, empty):
     assert_same_rows(rows_of(mark_near_duplicates(odd, FOUR_WORDS)), compare_all_pairs(ODD_DOCUMENTS))
     assert mark_near_duplicates(empty).collect() == []
