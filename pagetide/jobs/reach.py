@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType
 from pagetide.functions.events import is_dated
 from pagetide.functions.times import DateRange
 from pagetide.operators import sketches, user_sets
+from pagetide.session import small_tasks
 from pagetide.settings import Site
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.schemas import DATE, LONG, TEXT, schema
@@ -45,7 +46,8 @@ class ExactReachStore:
         daily_sets = user_sets.daily_user_sets(hits)
         if days & self._table.partitions():
             daily_sets = user_sets.merged_sets(daily_sets.unionByName(self._table.read(days)))
-        self._table.rewrite(daily_sets)
+        with small_tasks(hits.sparkSession):
+            self._table.rewrite(daily_sets)
 
     def reach(self, page_sets: DataFrame, ranges: Sequence[DateRange], label: str = "campaign") -> DataFrame:
         """The users of each set of pages in each range, as `user_sets.reach` gives them. Other days aren't read."""

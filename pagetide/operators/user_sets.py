@@ -9,13 +9,20 @@ bytes, where one of Spark's fixed bitmaps would take 4 KB.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.times import DateRange
 from pagetide.functions.urls import page_url
 from pagetide.operators.joins import Lookup, stack
+from pagetide.sources import scratch
+
+# About so many stored words are counted together. No result depends on it.
+WORDS_PER_BLOCK = 2_000_000
 
 
 def daily_user_sets(hits: DataFrame) -> DataFrame:
@@ -34,29 +41,68 @@ def reach(daily_sets: DataFrame, page_sets: DataFrame, label: str, ranges: Seque
     """The `total_users` of each set of pages in each range, beside the `summed_users` of its URLs and days.
 
     `page_sets` lists a `page_url` under a `label`, and may repeat rows. Every non-null label gets a row for every
-    range, and so does the null label, which stands for all pages. The ranges are columns until the very end, so the
-    bitmaps are read and shuffled no more often for several of them than for one.
+    range, and so does the null label, which stands for all pages.
+
+    A popular page is in many sets, so its bitmaps are never copied for each. Instead, the users of a range are cut
+    into blocks, each block meets the list entries of its pages, and the counts of the blocks add up.
     """
     spans = list(dict.fromkeys(ranges))
     if not spans:
         raise ValueError("Name at least one range of days.")
-    lists = Lookup.of(page_sets.select(label, "page_url").where(F.col(label).isNotNull()).distinct())
-    labelled = stack([lists.attach(daily_sets, "page_url"), daily_sets])
-
-    def merged(number: int, span: DateRange) -> tuple[Column, Column]:
-        bits = F.when(span.covers(), F.col("bits"))
-        return F.bit_or(bits).alias(f"bits_{number}"), F.sum(F.bit_count(bits)).alias(f"summed_{number}")
-
-    def counted(number: int, span: DateRange) -> Column:
-        return F.struct(
-            F.lit(span.start).alias("start_date"),
-            F.lit(span.end).alias("end_date"),
-            F.zeroifnull(F.sum(F.bit_count(f"bits_{number}"))).alias("total_users"),
-            F.zeroifnull(F.sum(f"summed_{number}")).alias("summed_users"),
-        )
-
-    words = labelled.groupBy(label, "word").agg(*(column for span in enumerate(spans) for column in merged(*span)))
-    all_pages = page_sets.sparkSession.range(1, numPartitions=1).select()
-    even_if_unseen = stack([words, lists.rows.select(label), all_pages])
-    totals = even_if_unseen.groupBy(label).agg(F.array(*(counted(*span) for span in enumerate(spans))).alias("ranges"))
-    return totals.select(label, F.inline("ranges"))
+    lists = scratch.save(page_sets.select(F.col(label).alias("label"), "page_url").dropna(subset="label").distinct())
+    pages = Lookup.of(lists.select("page_url").distinct().withColumn("page", F.monotonically_increasing_id()))
+    covering = F.array(*(F.when(span.covers(), number) for number, span in enumerate(spans)))
+    in_spans = daily_sets.withColumn("span", F.explode(covering)).dropna(subset="span")
+    users = F.sum(F.bit_count("bits")).alias("summed_users")
+
+    bitmaps = _in_blocks(pages.attach(in_spans, "page_url"), len(spans))
+    visited = scratch.save(bitmaps.groupBy("span", "block", "page").agg(users))
+    entries = Lookup.of(pages.attach(lists, "page_url").select("label", "page")).attach(visited, "page")
+    all_pages = in_spans.groupBy("span", "word").agg(F.bit_count(F.bit_or("bits")).alias("total_users"), users)
+    labels = stack([lists.select("label").distinct(), page_sets.sparkSession.range(1, numPartitions=1).select()])
+    even_if_unseen = labels.withColumn("span", F.explode(F.lit(list(range(len(spans))))))
+
+    parts = stack([_users_by_block(bitmaps, entries), entries, all_pages, even_if_unseen])
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("total_users", "summed_users"))
+    return parts.groupBy("label", "span").agg(*totals).select(
+        F.col("label").alias(label),
+        F.lit([span.start for span in spans])[F.col("span")].alias("start_date"),
+        F.lit([span.end for span in spans])[F.col("span")].alias("end_date"),
+        "total_users",
+        "summed_users",
+    )
+
+
+def _in_blocks(bitmaps: DataFrame, span_count: int) -> DataFrame:
+    """The words of each `span`, dealt into as many blocks as they fill. A user is in one `block` of a span."""
+    words = dict(bitmaps.groupBy("span").count().collect())
+    blocks = F.lit([ceil(words.get(span, 1) / WORDS_PER_BLOCK) for span in range(span_count)])[F.col("span")]
+    return bitmaps.select("span", F.pmod(F.xxhash64("word"), blocks).alias("block"), "page", "word", "bits")
+
+
+def _users_by_block(bitmaps: DataFrame, entries: DataFrame) -> DataFrame:
+    """The `total_users` of each `label` in each block. Every entry's `page` has a bitmap in its block."""
+
+    def count_users(block: pa.Table, listed: pa.Table) -> pa.Table:
+        pages, page = np.unique(block["page"].to_numpy(), return_inverse=True)
+        words, word = np.unique(block["word"].to_numpy(), return_inverse=True)
+        cells, cell = np.unique(page * len(words) + word, return_inverse=True)
+        bits, union = np.zeros(len(cells), np.int64), np.zeros(len(words), np.int64)
+        np.bitwise_or.at(bits, cell, block["bits"].to_numpy())
+        starts, places = np.searchsorted(cells, np.arange(len(pages) + 1) * len(words)), cells % len(words)
+
+        sets = listed.group_by(["label", "span"], use_threads=False).aggregate([("page", "list")])
+        totals = np.zeros(len(sets), np.int64)
+        for number, own in enumerate(sets["page_list"]):
+            runs = [slice(starts[at], starts[at + 1]) for at in np.searchsorted(pages, own.values.to_numpy())]
+            for run in runs:
+                union[places[run]] |= bits[run]
+            # A word is cleared once it is counted, which also leaves the union empty for the next set.
+            for run in runs:
+                totals[number] += int.from_bytes(union[places[run]].tobytes()).bit_count()
+                union[places[run]] = 0
+        return sets.select(["label", "span"]).append_column("total_users", pa.array(totals))
+
+    counted = f"label {entries.schema['label'].dataType.simpleString()}, span int, total_users long"
+    listings = entries.select("span", "block", "label", "page").groupBy("span", "block")
+    return bitmaps.groupBy("span", "block").cogroup(listings).applyInArrow(count_users, counted)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+# The compressed bytes that a task takes on within `small_tasks`. No result depends on it.
+TASK_BYTES = 32 * 1024 * 1024
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 DEFAULT_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -42,6 +46,28 @@ def is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut the jobs that run in the block into tasks of `TASK_BYTES`, unless the session asks for smaller ones.
+
+    Spark sizes tasks by compressed bytes, and hits take over ten times as much in memory as in Parquet. At its default
+    sizes, a task that sorts or groups them needs more than a gigabyte, or spills.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    current = {key: spark.conf.get(key, None) for key in _TASK_SIZES}
+    larger = {key: size for key, size in current.items() if size is None or as_bytes(size) > TASK_BYTES}
+    for key in larger:
+        spark.conf.set(key, TASK_BYTES)
+    try:
+        yield
+    finally:
+        for key, size in larger.items():
+            if size is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, size)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run `action` for every item at once, so that one job's last tasks don't leave the cluster idle.
 
