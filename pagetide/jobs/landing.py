@@ -12,10 +12,10 @@ from pagetide.functions.events import arrived_late, is_dated
 from pagetide.functions.times import DateRange
 from pagetide.functions.titles import stripped_title
 from pagetide.operators import metrics
-from pagetide.operators.joins import stack
+from pagetide.operators.joins import Sieve, stack
 from pagetide.operators.metrics import Metric
 from pagetide.operators.reports import PAGE_DAY, declare_unique, report
-from pagetide.session import concurrently
+from pagetide.session import concurrently, small_tasks
 from pagetide.settings import Site
 from pagetide.sources import schemas, scratch
 from pagetide.sources.partitioned import PartitionedTable
@@ -34,7 +34,9 @@ class HitStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         # A session's hits repeat most of their values, so side by side they compress and pre-aggregate well.
-        self._store = PartitionedTable(spark, f"{folder}/hits", schemas.HITS, sort_by=["session_id", "event_ts"])
+        self._store = PartitionedTable(
+            spark, f"{folder}/hits", schemas.HITS, sort_by=["session_id", "event_ts"], stragglers=arrived_late
+        )
         self._quarantine = PartitionedTable(spark, f"{folder}/undated_hits", schemas.HITS)
 
     def land(self, *feeds: DataFrame) -> None:
@@ -43,13 +45,11 @@ class HitStore:
         Feeds that are landed together may number their hits independently, so copies are sought within each alone.
         """
         targets = {True: self._store, False: self._quarantine}
-
-        def append_unseen(dated: bool) -> None:
-            table, delivered = targets[dated], [hits.where(is_dated() if dated else ~is_dated()) for hits in feeds]
-            stored_ids = table.read(table.partitions_of(stack(delivered))).select("event_id")
-            table.append(stack(hits.distinct() for hits in delivered).join(stored_ids, "event_id", "left_anti"))
-
-        concurrently(self.spark, append_unseen, targets)
+        with small_tasks(self.spark), scratch.short_lived(self.spark):
+            days = self._store.partitions_of(stack(feeds))
+            stored = stack(table.read(days) for table in targets.values())
+            unseen = stack(_unseen(hits, stored) for hits in feeds)
+            concurrently(self.spark, lambda dated: targets[dated].append(unseen.where(is_dated() == dated)), targets)
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
         """The dated hits, or those of some days without touching the others."""
@@ -72,6 +72,15 @@ class HitStore:
                 table.finish_rewrites()
 
 
+def _unseen(hits: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct hits whose id their table lacks. Nearly all ids occur once, and those hits aren't shuffled."""
+    repeats = Sieve.of_repeats([hits, stored], "event_id")
+    known = repeats.passing(stored, "event_id").select("event_id", is_dated().alias("dated"))
+    suspects = repeats.passing(hits, "event_id").distinct().withColumn("dated", is_dated())
+    cleared = suspects.join(known, known.columns, "left_anti").drop("dated").hint("rebalance", "event_date")
+    return repeats.stopped(hits, "event_id").unionByName(scratch.save(cleared))
+
+
 class DailyPageFigures:
     """A stored table of views and users by page and day."""
 

@@ -159,6 +159,12 @@ class Sieve:
         words, passed = scratch.save_and_measure(filled, F.sum((F.bit_count("_bits") / 64) ** 4))
         return cls(words if passed < SIEVE_WORDS / 2 else None)
 
+    @classmethod
+    def of_repeats(cls, tables: Iterable[DataFrame], key: str) -> Sieve:
+        """The filter that holds every `key` that occurs more than once in all tables together."""
+        counts = stack(rows.select(key) for rows in tables).groupBy(key).count()
+        return cls.of(counts.where(F.col("count") > 1), key)
+
     def passing(self, large: DataFrame, key: str) -> DataFrame:
         """The rows of `large` whose key may be held."""
         return self._sift(large, key, passes=True)
