@@ -11,6 +11,7 @@ from pagetide.functions.times import midnight
 from pagetide.jobs.landing import HitStore
 from pagetide.jobs.retried_hits import MergedHitStore
 from pagetide.operators.joins import Lookup
+from pagetide.session import small_tasks
 from pagetide.sources import scratch
 from pagetide.sources.partitioned import days_of
 
@@ -32,7 +33,12 @@ def expire_inactive_users(
     """
     if retention_days < 0:
         raise ValueError("The retention period can't be negative.")
-    is_old, anonymous = F.col("event_ts") < midnight(run_date - timedelta(retention_days)), F.isnull("user_id")
+    with small_tasks(store.spark):
+        return _expire(store, run_date - timedelta(retention_days))
+
+
+def _expire(store: HitStore | MergedHitStore, first_kept_day: date) -> DataFrame:
+    is_old, anonymous = F.col("event_ts") < midnight(first_kept_day), F.isnull("user_id")
     stored = store.everything()
     users = stored.where(~anonymous).groupBy("user_id").agg(F.bool_and(is_old).alias("gone"))
     expired = Lookup.of(users.where("gone").select("user_id"))
