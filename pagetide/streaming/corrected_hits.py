@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.attribution import SESSION
-from pagetide.functions.events import is_dated
+from pagetide.functions.events import arrived_late, is_dated
 from pagetide.operators.joins import stack
 from pagetide.operators.traffic import correct_traffic
 from pagetide.sources.schemas import DATE, HITS, TEXT, schema
@@ -23,7 +23,7 @@ class CorrectedHits(StreamJob):
 
     @property
     def _store(self) -> Log:
-        return self.log("store", CORRECTED_HITS, "event_date")
+        return self.log("store", CORRECTED_HITS, "event_date", stragglers=arrived_late)
 
     @property
     def _quarantine(self) -> Log:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pagetide.functions.times import interval, time_slot
-from pagetide.operators.joins import Sieve
+from pagetide.operators.joins import SIEVE_WORDS, Sieve
 from pagetide.operators.ordering import top_per_group
+from pagetide.session import small_tasks
 from pagetide.settings import Site
 from pagetide.sources import files, scratch
 from pagetide.sources.partitioned import PartitionedTable, SubdividedTable
@@ -25,6 +26,8 @@ from pagetide.streaming.state import BATCH, Log, stamped
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 # Jobs that work by event time take hits that arrive up to this long after they happened.
 MAX_LATENESS = timedelta(hours=24)
+# The columns by which `unseen` tells deliveries apart.
+DELIVERY = ("event_id", "event_ts", "received_ts")
 
 
 def hit_stream(
@@ -64,6 +67,8 @@ class StreamJob(ABC):
 
     # The columns of the files that the job reads.
     INPUT = HITS
+    # Those that `process` needs. Spark can't leave out the others by itself once a batch is handed over.
+    USED: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str, site: Site):
         self.spark = spark
@@ -80,25 +85,39 @@ class StreamJob(ABC):
 
     def start(self, hits: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger such as `processingTime="5 minutes"`."""
-        writer = hits.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+
+        def process(rows: DataFrame, batch: int) -> None:
+            with small_tasks(self.spark):
+                self.process(rows, batch)
+
+        writer = hits.select(*self.USED).writeStream.foreachBatch(process).trigger(**trigger)
+        with small_tasks(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, hits: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        query = self.start(hits, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with small_tasks(self.spark):
+            query = self.start(hits, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def table(self, name: str, columns: StructType, divided_by: str = "day") -> PartitionedTable:
         """One of the job's stamped tables."""
         return PartitionedTable(self.spark, f"{self.folder}/{name}", stamped(columns), divided_by)
 
-    def log(self, name: str, columns: StructType, divided_by: str = "day", sort_by: Sequence[str] = ()) -> Log:
+    def log(
+        self,
+        name: str,
+        columns: StructType,
+        divided_by: str = "day",
+        sort_by: Sequence[str] = (),
+        stragglers: Callable[[], Column] | None = None,
+    ) -> Log:
         """One of the job's tables that are only added to."""
         path = f"{self.folder}/{name}"
-        return Log(SubdividedTable(self.spark, path, stamped(columns), divided_by, sort_by, part=BATCH))
+        return Log(SubdividedTable(self.spark, path, stamped(columns), divided_by, sort_by, stragglers, part=BATCH))
 
     @contextmanager
     def unseen(self, hits: DataFrame, batch: int, *columns: Column | str) -> Iterator[DataFrame]:
@@ -107,22 +126,29 @@ class StreamJob(ABC):
         Copies and retries are passed over alike: a hit counts as it was first delivered. Only the stored ids from the
         hours in which the batch's hits happened are read, so a retry may be of any age, but must keep its hit's
         `event_ts`. `RetriedHits` is the job for retries that don't, or whose fields should fill gaps.
+
+        Ids are counted first, so a hit that comes only once is neither sorted, shuffled nor cached.
         """
         seen = self.log("seen_hits", schema(event_id=LONG, hour=LONG, hour_date=DATE), "hour_date", ["hour"])
         place = time_slot(F.col("event_ts"), timedelta(hours=1)).alias("hour"), F.to_date("event_ts").alias("hour_date")
-        arrived = _first_deliveries(hits, *place, *columns)
-        days, hours = hits.select(*place).agg(F.collect_set("hour_date"), F.collect_set("hour")).first()
+        deliveries = hits.select("event_id", F.col("received_ts").alias("_arrival"), *place, *columns)
+        days, hours, count = deliveries.agg(F.collect_set("hour_date"), F.collect_set("hour"), F.count("*")).first()
+        in_hours = f"hour IN ({', '.join(map(str, hours))})" if hours else "false"
         with scratch.short_lived(self.spark):
-            if seen.table.partitions().intersection(days):
-                earlier = seen.before(batch, days).where(f"hour IN ({', '.join(map(str, hours))})").select("event_id")
-                arrived = arrived.join(Sieve.of(hits, "event_id").passing(earlier, "event_id"), "event_id", "left_anti")
-            with held(arrived) as new_hits:
-                yield new_hits
-                seen.add(new_hits, batch)
-
-
-def _first_deliveries(hits: DataFrame, *columns: Column | str) -> DataFrame:
+            earlier = seen.before(batch, days).where(in_hours).select("event_id")
+            # The hours of a small batch can hold far more ids than it has itself.
+            if count <= SIEVE_WORDS and seen.table.partitions().intersection(days):
+                earlier = Sieve.of(hits, "event_id").passing(earlier, "event_id")
+            repeats = Sieve.of_repeats([hits, earlier], "event_id")
+            firsts = _first_deliveries(repeats.passing(deliveries, "event_id"))
+            cleared = firsts.join(repeats.passing(earlier, "event_id"), "event_id", "left_anti")
+            single = repeats.stopped(deliveries, "event_id").drop("_arrival")
+            new_hits = single.unionByName(scratch.save(cleared.hint("rebalance", "hour_date")))
+            yield new_hits
+            seen.add(new_hits, batch)
+
+
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Values decide between deliveries of one instant, nulls last. Each task reduces a stuck id before the shuffle."""
-    deliveries = hits.select("event_id", F.col("received_ts").alias("_arrival"), *columns)
     in_order = [F.asc_nulls_last(name) for name in deliveries.columns[1:]]
     return top_per_group(deliveries, ["event_id"], in_order, 1).drop("_arrival", "position")

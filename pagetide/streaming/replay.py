@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import time
+from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.session import concurrently, small_tasks
 from pagetide.sources import files
 from pagetide.streaming.job import MAX_BYTES_PER_BATCH, StreamJob, hit_stream
 
@@ -20,19 +22,39 @@ def replay(
     The job is stopped after every delivery and restarted from its saved progress for the next. Spark takes files by
     their time of modification, so each gets its own, and the order holds wherever a delivery is cut into batches.
     """
-    inbox, outbox = f"{job.folder}/inbox", f"{job.folder}/outbox-{uuid4().hex}"
-    names = _write_in_order(hits, outbox, max(deliveries, len(hits.inputFiles())))
-    stream, began = hit_stream(job.spark, inbox, max_bytes_per_batch, job.INPUT), int(time.time()) - len(names)
-    for delivery in range(deliveries):
-        for number in range(len(names) * delivery // deliveries, len(names) * (delivery + 1) // deliveries):
-            files.publish(job.spark, f"{outbox}/{names[number]}", f"{inbox}/{names[number]}", began + number)
+    spark, inbox, outbox = job.spark, f"{job.folder}/inbox", f"{job.folder}/outbox-{uuid4().hex}"
+    periods, files_each = _periods(hits, deliveries), max(1, len(hits.inputFiles()) // deliveries)
+
+    def prepare(number: int) -> list[str]:
+        return _write_delivery(hits.where(periods[number]), f"{outbox}/{number}", files_each, max_bytes_per_batch)
+
+    with small_tasks(spark):
+        prepared = concurrently(spark, prepare, range(len(periods))).values()
+    stream, clock = hit_stream(spark, inbox, max_bytes_per_batch, job.INPUT), int(time.time()) - sum(map(len, prepared))
+    for paths in prepared:
+        for path in paths:
+            files.publish(spark, path, f"{inbox}/{path.rpartition('/')[2]}", clock)
+            clock += 1
         job.catch_up(stream)
     return job.result()
 
 
-def _write_in_order(hits: DataFrame, folder: str, count: int) -> list[str]:
-    """Write consecutive ranges of `received_ts` as files, and list them in order. One instant may fill several."""
-    ranged = hits.withColumn("origin", F.spark_partition_id()).repartitionByRange(count, "received_ts", "origin")
-    ranged.drop("origin").write.parquet(folder)
-    written = (name for name in files.names_in(hits.sparkSession, folder) if name.endswith(".parquet"))
-    return sorted(written, key=lambda name: (len(name), name))
+def _periods(hits: DataFrame, count: int) -> list[Column]:
+    """Filters for consecutive ranges of `received_ts` with about equally many hits. Nulls are in the first."""
+    arrival, shares = F.col("received_ts"), [number / count for number in range(1, count)]
+    # As text, the cuts come back unchanged in any time zone.
+    cuts = shares and hits.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0]
+    by_then = [arrival.isNull() | (arrival <= F.lit(cut).cast("timestamp_ntz")) for cut in cuts or []]
+    return [~earlier & reached for earlier, reached in pairwise([F.lit(False), *by_then, F.lit(True)])]
+
+
+def _write_delivery(hits: DataFrame, folder: str, count: int, max_bytes_per_batch: int) -> list[str]:
+    """Write hits as files, and list those in order. Only more than a batch has to be sorted, into `count` files."""
+    spark, written = hits.sparkSession, f"{folder}/unsorted"
+    hits.write.parquet(written)
+    if files.size_of(spark, written) > max_bytes_per_batch:
+        written = f"{folder}/sorted"
+        ranged = hits.withColumn("origin", F.spark_partition_id()).repartitionByRange(count, "received_ts", "origin")
+        ranged.drop("origin").write.parquet(written)
+    names = (name for name in files.names_in(spark, written) if name.endswith(".parquet"))
+    return [f"{written}/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
