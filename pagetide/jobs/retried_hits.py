@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.events import arrived_late, is_dated
 from pagetide.functions.times import DateRange
+from pagetide.operators.joins import Sieve
 from pagetide.operators.reports import declare_unique
 from pagetide.operators.retries import MERGED_HITS, merge_again, merge_deliveries
+from pagetide.session import small_tasks
 from pagetide.sources import scratch
 from pagetide.sources.amended import AmendedTable
 from pagetide.sources.partitioned import PartitionedTable, days_of
@@ -35,14 +38,14 @@ class MergedHitStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        settled = PartitionedTable(spark, f"{folder}/hits", MERGED_HITS, sort_by=["event_id"])
+        settled = PartitionedTable(spark, f"{folder}/hits", MERGED_HITS, sort_by=["event_id"], stragglers=_is_stray)
         self._hits = AmendedTable(settled, f"{folder}/amendments", "event_id")
         self._index = PartitionedTable(spark, f"{folder}/id_index", _INDEX, "month", sort_by=["id_range"])
 
     def merge(self, deliveries: DataFrame) -> None:
         """Update known hits and insert new ones. Deliveries may come in any order, and any of them again."""
-        with scratch.short_lived(self.spark):
-            arrived = scratch.save(merge_deliveries(deliveries))
+        with small_tasks(self.spark), scratch.short_lived(self.spark):
+            arrived = merge_deliveries(deliveries, _saved_by_day)
             ends = F.min("id_range").alias("first"), F.max("id_range").alias("last")
             entries, span = scratch.save_and_observe(_index_entries(arrived), *ends)
             indexed = self._index.read().where(F.col("id_range").between(span["first"], span["last"]))
@@ -85,9 +88,19 @@ class MergedHitStore:
     def _update_known(self, arrived: DataFrame, stored_days: Collection[date | None]) -> DataFrame:
         """Amend the stored hits to which `arrived` adds anything, and return the hits that aren't stored."""
         known = scratch.save(self._hits.look_up(arrived, stored_days).select(*MERGED_HITS.names))
-        retried = arrived.join(known, "event_id", "left_semi")
+        ids = Sieve.of(known, "event_id")
+        likely = _saved_by_day(ids.passing(arrived, "event_id"))
+        retried = likely.join(known, "event_id", "left_semi")
         self._hits.amend(known, scratch.save(merge_again(known.unionByName(retried)).subtract(known)))
-        return arrived.join(known, "event_id", "left_anti")
+        return ids.stopped(arrived, "event_id").unionByName(likely.join(known, "event_id", "left_anti"))
+
+
+def _is_stray() -> Column:
+    return ~is_dated() | arrived_late()
+
+
+def _saved_by_day(hits: DataFrame) -> DataFrame:
+    return scratch.save(hits.hint("rebalance", "event_date"))
 
 
 def _index_entries(hits: DataFrame) -> DataFrame:

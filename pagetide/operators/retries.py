@@ -10,6 +10,8 @@ and merging a delivery a second time changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -24,13 +26,16 @@ MERGED_HITS = StructType([*HITS, *schema(delivery_id=LONG, last_received_ts=TIME
 _FIELDS = [name for name in HITS.names if name not in ("event_id", "received_ts")]
 
 
-def merge_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row of `MERGED_HITS` per `event_id` of hits that have a `delivery_id`."""
+def merge_deliveries(deliveries: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """One row of `MERGED_HITS` per `event_id` of hits that have a `delivery_id`.
+
+    The few rows that took merging go through `keep`, with which a caller that reads the result often can save them.
+    """
     alone = {"last_received_ts": F.col("received_ts"), "restored_from": F.lit(None).cast(_ORIGINS)}
     rows = deliveries.withColumns(alone).select(*MERGED_HITS.names)
     # Nearly all hits come once. Counting ids first lets those pass without being sorted or shuffled.
-    repeated = Sieve.of(deliveries.groupBy("event_id").count().where(F.col("count") > 1), "event_id")
-    return repeated.stopped(rows, "event_id").unionByName(merge_again(repeated.passing(rows, "event_id")))
+    repeated = Sieve.of_repeats([deliveries], "event_id")
+    return repeated.stopped(rows, "event_id").unionByName(keep(merge_again(repeated.passing(rows, "event_id"))))
 
 
 def merge_again(merged: DataFrame) -> DataFrame:

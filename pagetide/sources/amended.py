@@ -21,6 +21,8 @@ from pagetide.sources.schemas import LONG, schema
 
 # A partition is settled when it has one amendment for so many rows, so at most that many are copied for each change.
 ROWS_PER_AMENDMENT = 8
+# The keys of up to this many amendments are broadcast, so that reading doesn't shuffle the settled rows.
+BROADCAST_AMENDMENTS = 1_000_000
 
 _MARKS = schema(revision=LONG, moved_away=BooleanType())
 
@@ -38,9 +40,12 @@ class AmendedTable:
 
     def look_up(self, wanted: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """The current rows of `partitions` that have a key of `wanted`. Others are set aside where they lie."""
-        sieve = Sieve.of(wanted, self._key)
+        # Keys are matched by themselves first, since all that are wanted may be too many for a sieve.
+        stored = stack(table.read(partitions).select(self._key) for table in (self._settled, self._amendments))
+        found = scratch.save(stored.join(scratch.save(wanted.select(self._key)), self._key, "left_semi"))
+        sieve = Sieve.of(found, self._key)
         likely = self._current(partitions, lambda rows: sieve.passing(rows, self._key))
-        return likely.join(wanted, self._key, "left_semi")
+        return likely.join(found, self._key, "left_semi")
 
     def insert(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Add rows with new keys, and merge the small files that this leaves in any of `partitions`."""
@@ -90,12 +95,16 @@ class AmendedTable:
             self._settled.rewrite(revised(self._settled.read(partitions)), partitions)
 
     def _current(self, partitions: Collection[Partition] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        amended, settled = set(self.pending(partitions)), narrow(self._settled.read(partitions))
+        pending = self.pending(partitions)
+        amended, settled = set(pending), narrow(self._settled.read(partitions))
         if not amended:
             return settled
         place, in_amended = [self._column, self._key], self._settled.within(amended)
         entries = narrow(self._amendments.read(amended))
-        unchanged = join_matching_nulls(settled.where(in_amended), entries.select(*place), place, "left_anti")
+        replaced = entries.select(*place)
+        if sum(pending.values()) <= BROADCAST_AMENDMENTS:
+            replaced = F.broadcast(replaced)
+        unchanged = join_matching_nulls(settled.where(in_amended), replaced, place, "left_anti")
         recency = F.row_number().over(Window.partitionBy(*place).orderBy(F.desc("revision")))
         latest = entries.withColumn("recency", recency).where("recency = 1 AND NOT moved_away")
         return stack([settled.where(~in_amended), unchanged, latest.select(*self._settled.schema.names)])
