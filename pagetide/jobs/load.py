@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Iterable
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date, timedelta
 from operator import call
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from pagetide.functions.times import DateRange
 from pagetide.operators import star_schema, upkeep
 from pagetide.operators.joins import Lookup
+from pagetide.operators.reports import with_repeats_flagged
 from pagetide.operators.site_reports import SiteReports
-from pagetide.session import concurrently
+from pagetide.session import concurrently, small_tasks
 from pagetide.settings import Site
 from pagetide.sources import csv_files, schemas, scratch
 from pagetide.sources.dataset import Inputs
@@ -60,6 +62,12 @@ def append_new_pages(warehouse: Warehouse, catalog: DataFrame, site: Site) -> in
     return count
 
 
+def reports_to_load(inputs: Inputs, window: DateRange) -> SiteReports:
+    """The reports of a window. One pass over the ids alone finds the copies, for the catalog and all four facts."""
+    with small_tasks(inputs.hits.sparkSession):
+        return SiteReports(replace(inputs, hits=with_repeats_flagged(inputs.hits.where(window.covers()))), window)
+
+
 def prepare_facts(
     reports: SiteReports, warehouse: Warehouse, run_date: date, names: Iterable[str] = FACT_REPORTS
 ) -> dict[str, DataFrame]:
@@ -72,7 +80,8 @@ def prepare_facts(
         append_new_pages(warehouse, reports.catalog.rows, reports.site)
         return star_schema.page_ids(warehouse.pages())
 
-    ids, counted = concurrently(warehouse.spark, call, [extend_dimension, reports.sharing_work]).values()
+    with small_tasks(warehouse.spark):
+        ids, counted = concurrently(warehouse.spark, call, [extend_dimension, reports.sharing_work]).values()
 
     def make(name: str) -> DataFrame:
         return star_schema.fact_rows(name, FACT_REPORTS[name](counted), ids, run_date)
@@ -108,7 +117,7 @@ def incremental_load(
     """
     window = next_window(warehouse, run_date)
     if window.days:
-        facts = prepare_facts(SiteReports(inputs, window), warehouse, run_date)
+        facts = prepare_facts(reports_to_load(inputs, window), warehouse, run_date)
         warehouse.publish(Load(facts, window.days, export_folder, before_write))
     else:
         warehouse.finish_publishing()
@@ -137,7 +146,7 @@ def backfill(
     if start > mark:
         raise SkippedDaysError(f"The days from {mark} on are not loaded yet, so a backfill can't start on {start}.")
     remaining = sorted(set(window.days) - days_of(warehouse.fact(schemas.MARK_FACT, window.days)))
-    reports = SiteReports(inputs, window) if remaining else None
+    reports = reports_to_load(inputs, window) if remaining else None
     with warehouse.holding_mark(mark) if end >= mark else nullcontext():
         for first in range(0, len(remaining), days_per_part):
             days = remaining[first : first + days_per_part]
@@ -158,7 +167,7 @@ def fill_gaps(archive: Inputs, warehouse: Warehouse) -> None:
         window = DateRange(start, end)
         if archived_days.isdisjoint(window.days):
             continue
-        facts = prepare_facts(SiteReports(archive, window), warehouse, min(end + timedelta(days=1), mark))
+        facts = prepare_facts(reports_to_load(archive, window), warehouse, min(end + timedelta(days=1), mark))
         warehouse.publish(Load({name: _on_free_days(warehouse, name, rows, window) for name, rows in facts.items()}))
         log.info("Filled the gap from %s to %s", start, end)
 

@@ -173,14 +173,18 @@ class Sieve:
         """The rows of `large` whose key is certainly not held."""
         return self._sift(large, key, passes=False)
 
-    def _sift(self, large: DataFrame, key: str, passes: bool) -> DataFrame:
+    def flag(self, large: DataFrame, key: str, name: str) -> DataFrame:
+        """`large` with a column `name` that says whether the row's key may be held."""
         if self.words is None:
-            return large.where(F.lit(passes))
+            return large.withColumn(name, F.lit(True))
         word, bits = _place_in_sieve(key)
         # A semi join would be pushed below the key's projection, and compute the key once for every bit.
         probed = large.join(F.broadcast(self.words), word == F.col("_word"), "left")
         held = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
-        return probed.where(held if passes else ~held).drop(*self.words.columns)
+        return probed.withColumn(name, held).drop(*self.words.columns)
+
+    def _sift(self, large: DataFrame, key: str, passes: bool) -> DataFrame:
+        return self.flag(large, key, "_held").where("_held" if passes else "NOT _held").drop("_held")
 
 
 def _place_in_sieve(key: str) -> tuple[Column, Column]:

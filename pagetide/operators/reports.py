@@ -18,7 +18,7 @@ from pagetide.functions.events import is_dated
 from pagetide.functions.text import any_of
 from pagetide.functions.times import DateRange
 from pagetide.operators import metrics
-from pagetide.operators.joins import Lookup
+from pagetide.operators.joins import Lookup, Sieve
 from pagetide.operators.metrics import Metric
 from pagetide.settings import Site
 
@@ -27,6 +27,7 @@ SESSION_ORIGIN = (*PAGE_DAY, SESSION.source, SESSION.medium, "page_referrer", SE
 CONVERSION_ORIGIN = (*PAGE_DAY, CONVERSION.source, CONVERSION.medium, "page_referrer", CONVERSION.channel)
 
 _UNIQUE = "pagetide.unique"
+_MAY_REPEAT = "_may_repeat"
 
 
 def declare_unique(hits: DataFrame) -> DataFrame:
@@ -38,8 +39,20 @@ def _are_unique(hits: DataFrame) -> bool:
     return hits.schema["event_id"].metadata.get(_UNIQUE, False)
 
 
+def with_repeats_flagged(hits: DataFrame) -> DataFrame:
+    """Count the ids of `hits` now, so that reports can sum all hits without a copy before they shuffle them."""
+    return hits if _are_unique(hits) else Sieve.of_repeats([hits], "event_id").flag(hits, "event_id", _MAY_REPEAT)
+
+
+def are_flagged(hits: DataFrame) -> bool:
+    """Whether `hits` come from `with_repeats_flagged`."""
+    return _MAY_REPEAT in hits.columns
+
+
 def hit_identity(hits: DataFrame) -> Column:
     """What the copies of a hit have in common. It is null for hits that are known to have none."""
+    if are_flagged(hits):
+        return F.when(F.col(_MAY_REPEAT), F.col("event_id"))
     return F.lit(None).cast("long") if _are_unique(hits) else F.col("event_id")
 
 
@@ -72,13 +85,22 @@ def report(
     amounts = [metric.value for metric in measured if not metric.is_distinct]
     if amounts and not _are_unique(hits):
         identity = F.when(any_of(amount != 0 for amount in amounts), F.col("event_id"))
-        rows = hits.select(*columns, identity.alias("_identity")).distinct()
+        rows = _without_copies(hits, columns, identity, [metric.name for metric in measured if not metric.is_distinct])
     else:
         rows = hits.select(*columns)
     aggregates = (replace(metric, value=F.col(metric.name)).aggregate() for metric in measured)
     return rows.groupBy(*rows.columns[: len(dimensions)]).agg(*aggregates)
 
 
+def _without_copies(hits: DataFrame, columns: Sequence[Column | str], identity: Column, sums: list[str]) -> DataFrame:
+    """The `columns` once for each `identity`. Alike hits that are known to have no copy share a row of their `sums`."""
+    if not are_flagged(hits):
+        return hits.select(*columns, identity.alias("_identity")).distinct()
+    rows = hits.select(*columns, F.when(F.col(_MAY_REPEAT), identity).alias("_identity"), _MAY_REPEAT)
+    alike = rows.groupBy(*rows.columns).agg(F.when(F.col(_MAY_REPEAT), 1).otherwise(F.count("*")).alias("_times"))
+    return alike.withColumns({name: F.col(name) * F.col("_times") for name in sums})
+
+
 def sum_by(rows: DataFrame, keys: Sequence[Column | str], *measures: str) -> DataFrame:
     """Sum a report's measures at a coarser grain, keeping their names."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))

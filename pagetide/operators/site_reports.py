@@ -45,7 +45,7 @@ class SiteReports:
         self._outlets = inputs.outlets
         self.site = inputs.site
         self.catalog = Lookup.of(site_catalog(hits, inputs.snapshots, self.site))
-        self._tallies = _tallies_of(hits, self.catalog, self.site)
+        self._tallies = Tallies(hits, self.site, self.catalog)
 
     def _from(self, tallies: Tallies) -> SiteReports:
         other = copy(self)
@@ -55,7 +55,7 @@ class SiteReports:
     def on_days(self, days: list[date]) -> SiteReports:
         """The reports for some of the days, with the catalog still that of all."""
         hits = self._tallies.hits.where(F.col("event_date").isin(days))
-        return self._from(_tallies_of(hits, self.catalog, self.site))
+        return self._from(Tallies(hits, self.site, self.catalog))
 
     def sharing_work(self) -> SiteReports:
         """The same reports, with the hits counted now and once for all of them."""
@@ -99,10 +99,6 @@ class SiteReports:
         return traffic.media_referrals(by_outlet, self.site)
 
 
-def _tallies_of(hits: DataFrame, titles: Lookup, site: Site) -> Tallies:
-    return Tallies(hits, site, lambda rows: titles.restrict(rows, "page_title"))
-
-
 def multi_site_acquisition(inputs: Inputs, sites: tuple[Site, ...]) -> DataFrame:
     """The acquisition reports of several sites. Each has its own catalog, so no site affects another."""
     reports = concurrently(inputs.hits.sparkSession, lambda site: SiteReports(replace(inputs, site=site)), sites)
@@ -124,7 +120,7 @@ def campaign_reports(inputs: Inputs, campaign_pages: DataFrame) -> dict[str, Dat
     """
     site, labels = inputs.site, ["campaign"]
     titles = Lookup.of(campaign_titles(campaign_pages, inputs.snapshots))
-    tallies = _tallies_of(inputs.hits.where(is_dated()), titles, site).shared()
+    tallies = Tallies(inputs.hits.where(is_dated()), site, titles).shared()
 
     def per_campaign(rows: DataFrame) -> DataFrame:
         return titles.attach(rows, "page_title")
