@@ -16,9 +16,10 @@ from pagetide.operators.joins import Lookup
 from pagetide.operators.ordering import top_per_group
 from pagetide.operators.pages import is_site_page
 from pagetide.settings import Site
+from pagetide.sources import scratch
 from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.schemas import BOOLEAN, DATE, LONG, TEXT, TIMESTAMP, schema
-from pagetide.streaming.job import StreamJob, held
+from pagetide.streaming.job import StreamJob
 
 
 class ThresholdJob(StreamJob):
@@ -57,22 +58,26 @@ class ThresholdJob(StreamJob):
     def process(self, hits: DataFrame, batch: int) -> None:
         """Groups are announced before their members are let go, so a replay finds each in one table or the other."""
         keys = self.GROUP.names
-        arrived = self.members(hits).dropna(subset=[*keys, "member"])
-        announced = self._announced.read(self._announced.partitions_of(arrived)).select(*keys)
-        with held(self._earliest(arrived).drop("position").join(announced, keys, "left_anti")) as new:
-            touched = self._waiting.partitions_of(new)
+        arrived = self.members(hits).dropna(subset=[*keys, "member"]).select(*self._waiting.schema.names)
+        with scratch.short_lived(self.spark):
+            # Most hits belong to the few groups that were announced long ago, and go no further than this.
+            announced = Lookup.of(self._announced.read(self._announced.partitions_of(arrived)).select(*keys))
+            touched = self._waiting.partitions_of(announced.attach(arrived, *keys, how="left_anti"))
             if not touched:
                 return
-            old = self._waiting.read(touched).join(announced, keys, "left_anti")
-            members = self._earliest(old.unionByName(new))
-            reached = members.where(F.col("position") == self.threshold)
-            self._announced.append(self.described(reached.withColumnRenamed("received_ts", "reached_ts")))
-            self._waiting.rewrite(members.join(self._announced.read(touched), keys, "left_anti"), touched)
+            waiting = announced.attach(self._waiting.read(touched).unionByName(arrived), *keys, how="left_anti")
+            members = scratch.save(self._earliest(waiting))
+            reached = Lookup.of(members.where(F.col("position") == self.threshold))
+            self._announced.append(self.described(reached.rows.withColumnRenamed("received_ts", "reached_ts")))
+            self._waiting.rewrite(reached.select(*keys).attach(members, *keys, how="left_anti"), touched)
         self._announced.compact(touched)
 
     def _earliest(self, members: DataFrame) -> DataFrame:
-        arrivals = members.groupBy(*self.GROUP.names, "member").agg(F.min("received_ts").alias("received_ts"))
-        return top_per_group(arrivals, self.GROUP.names, ["received_ts", "member"], self.threshold)
+        """A hash leads the group's columns, because titles that begin alike are slow to sort by."""
+        keys = self.GROUP.names
+        arrivals = members.groupBy(*keys, "member").agg(F.min("received_ts").alias("received_ts"))
+        hashed = arrivals.withColumn("_hash", F.xxhash64(*keys))
+        return top_per_group(hashed, ["_hash", *keys], ["received_ts", "member"], self.threshold).drop("_hash")
 
 
 class MediaAlerts(ThresholdJob):
@@ -104,6 +109,7 @@ class MediaAlerts(ThresholdJob):
 class PageDiscovery(ThresholdJob):
     """Announces each title and URL that reaches the site's view threshold, and whether the dimension lacks the page."""
 
+    USED = ("event_id", "received_ts", "event_date", "event_name", "page_title", "full_page_url")
     GROUP = schema(raw_title=TEXT, page_url=TEXT, bucket=LONG)
     DIVIDED_BY = "bucket"
     DETAILS = schema(is_new=BOOLEAN)
