@@ -15,7 +15,8 @@ from pagetide.functions.titles import is_content_page, stripped_title
 from pagetide.operators import metrics
 from pagetide.operators.joins import stack
 from pagetide.operators.ordering import top_per_group
-from pagetide.operators.reports import PAGE_DAY
+from pagetide.operators.reports import PAGE_DAY, sum_by
+from pagetide.sources import scratch
 from pagetide.sources.schemas import DATE, DOUBLE, HITS, LONG, TEXT, TIMESTAMP, schema
 from pagetide.streaming.job import StreamJob, held, is_too_late, with_received_date
 from pagetide.streaming.state import Log, Totals
@@ -79,7 +80,8 @@ class ChannelTraffic(StreamJob):
                 corrected_channel(self.site),
                 *(metric.value.alias(metric.name) for metric in measured),
             )
-            self._hourly.add(amounts, batch)
+            hourly = self._hourly
+            hourly.add(scratch.save(sum_by(amounts, ["day", *hourly.keys], *hourly.measures)), batch)
             self._too_late.add(with_received_date(new_hits.where(is_too_late())), batch)
 
     def result(self) -> DataFrame:
