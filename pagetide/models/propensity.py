@@ -15,6 +15,7 @@ from pagetide.functions.titles import stripped_title
 from pagetide.functions.urls import without_query
 from pagetide.models.classifier import with_probability
 from pagetide.operators.sessions import session_outline
+from pagetide.session import small_tasks
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
@@ -43,11 +44,12 @@ def conversion_propensity(hits: DataFrame, site: Site, score_from: date) -> Data
     """
     signals = _signals(site)
     outline = session_outline(hits, site, F.min(hit_order(*_FIRST_HIT)).alias("first_hit"))
-    sessions = scratch.save(
-        outline.select("session_id", "converted", "started_ts", "first_hit.*").select(
-            "session_id", "converted", "started_ts", *(value.alias(name) for name, value in signals.items())
-        )
+    described = outline.select("session_id", "converted", "started_ts", "first_hit.*").select(
+        "session_id", "converted", "started_ts", *(value.alias(name) for name, value in signals.items())
     )
+    # To find first hits, a task sorts all that it reads by session.
+    with small_tasks(hits.sparkSession):
+        sessions = scratch.save(described)
     hasher = FeatureHasher(inputCols=list(signals), outputCol="features", numFeatures=FEATURE_BUCKETS)
     featured = hasher.transform(sessions)
     is_past = F.col("started_ts") < midnight(score_from)
