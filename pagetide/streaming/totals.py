@@ -18,7 +18,7 @@ from pagetide.operators.ordering import top_per_group
 from pagetide.operators.reports import PAGE_DAY, sum_by
 from pagetide.sources import scratch
 from pagetide.sources.schemas import DATE, DOUBLE, HITS, LONG, TEXT, TIMESTAMP, schema
-from pagetide.streaming.job import StreamJob, held, is_too_late, with_received_date
+from pagetide.streaming.job import DELIVERY, StreamJob, held, is_too_late, with_received_date
 from pagetide.streaming.state import Log, Totals
 
 
@@ -29,6 +29,7 @@ class PageMetrics(StreamJob):
     stored in `BUCKETS` parts by title, and a few late hits rewrite only their own.
     """
 
+    USED = (*DELIVERY, *PAGE_DAY, "user_id", "event_name", "engagement_seconds")
     BUCKETS = 8
 
     @property
@@ -45,7 +46,8 @@ class PageMetrics(StreamJob):
     def process(self, hits: DataFrame, batch: int) -> None:
         columns = [stripped_title(self.site), "event_date", "user_id", "event_name", "engagement_seconds"]
         with self.unseen(hits.dropna(subset=PAGE_DAY), batch, *columns) as new_hits:
-            visitors = new_hits.select(*PAGE_DAY, "user_id").dropna().distinct()
+            # The join sorts by the first column, and a number is far quicker to sort by than a title.
+            visitors = new_hits.select("user_id", *PAGE_DAY).dropna().distinct()
             known = self._users.before(batch, self._users.table.partitions_of(new_hits))
             with held(visitors.join(known, visitors.columns, "left_anti")) as new_users:
                 amounts = {metric.name: metric.value for metric in (metrics.page_views(), metrics.engagement_seconds())}
