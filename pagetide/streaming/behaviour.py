@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 from pagetide.functions.events import is_named, is_view
 from pagetide.functions.times import interval, seconds_between, time_slot
 from pagetide.operators import metrics
-from pagetide.operators.joins import salted_join, stack
+from pagetide.operators.joins import Sieve, salted_join, stack
+from pagetide.sources import scratch
 from pagetide.sources.partitioned import PartitionedTable, days_of
 from pagetide.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema
-from pagetide.streaming.job import StreamJob, is_too_late
+from pagetide.streaming.job import DELIVERY, StreamJob, is_too_late
 from pagetide.streaming.state import BATCH, Log
 
 
@@ -28,6 +29,7 @@ class ViewToGoal(StreamJob):
     A pair is appended by the batch that brings the later of its two hits. Every goal is also appended on its own.
     """
 
+    USED = (*DELIVERY, "user_id", "event_name", "page_title")
     LOOKBACK = timedelta(minutes=30)
 
     @property
@@ -68,7 +70,10 @@ class ViewToGoal(StreamJob):
             viewed,
             time_slot(viewed, self.LOOKBACK).alias("slot"),
         )
-        met = salted_join(views, goals, ["user_id", "slot"])
+        # Few views come near a goal, and the others are set aside where they lie.
+        meeting = F.xxhash64("user_id", "slot").alias("meeting")
+        near = Sieve.of(goals.select(meeting), "meeting").passing(views.select("*", meeting), "meeting")
+        met = salted_join(scratch.save(near.drop("meeting")), goals, ["user_id", "slot"])
         paired = met.where(viewed.between(reached - interval(self.LOOKBACK), reached))
         return paired.withColumn("seconds_before", seconds_between(viewed, reached).cast("double"))
 
@@ -87,6 +92,7 @@ class UserVisits(StreamJob):
     from its earliest hit on, since no visit that ended before can change.
     """
 
+    USED = (*DELIVERY, "user_id", "event_name", "engagement_seconds")
     IDLE_TIME = timedelta(minutes=30)
     _SUMS = schema(hit_count=LONG, page_views=LONG, engagement_seconds=LONG)
 
