@@ -97,6 +97,7 @@ class ChannelTraffic(StreamJob):
 class TrendingPages(StreamJob):
     """Keeps each page's views in 24-hour windows that start every six hours."""
 
+    USED = (*DELIVERY, "event_name", "page_title")
     WINDOW, STEP = timedelta(hours=24), timedelta(hours=6)
     LIST_LENGTH = 5
 
@@ -110,7 +111,7 @@ class TrendingPages(StreamJob):
         step = slot_start(F.col("event_ts"), self.STEP).alias("step")
         starts = (F.col("step") - interval(back * self.STEP) for back in range(self.WINDOW // self.STEP))
         with self.unseen(views, batch, stripped_title(self.site), step) as new_views:
-            by_step = new_views.groupBy("page_title", "step").agg(F.count("*").alias("page_views"))
+            by_step = scratch.save(new_views.groupBy("page_title", "step").agg(F.count("*").alias("page_views")))
             by_window = by_step.withColumn("window_start", F.explode(F.array(*starts)))
             self._counts.add(by_window.withColumn("day", F.to_date("window_start")), batch)
 
