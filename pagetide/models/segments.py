@@ -10,6 +10,7 @@ from pagetide.models.clustering import with_cluster
 from pagetide.operators import metrics
 from pagetide.operators.metrics import Metric
 from pagetide.operators.reports import report
+from pagetide.session import small_tasks
 from pagetide.settings import Site
 from pagetide.sources import scratch
 
@@ -28,7 +29,9 @@ def audience_segments(hits: DataFrame, site: Site, segment_count: int = 5) -> Da
 
     Habits are compared by their standardised logarithms, so that no unit and no single heavy user decides the split.
     """
-    users = scratch.save(user_habits(hits, site))
+    # To find copies, a task holds an entry for nearly every hit that it reads.
+    with small_tasks(hits.sparkSession):
+        users = scratch.save(user_habits(hits, site))
     logs = [F.log1p(name) for name in HABITS]
     moments = users.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
