@@ -87,21 +87,27 @@ def _pooled(led: DataFrame) -> DataFrame:
 
     Whoever is settled in any of them follows the head, and so need not meet the other followers.
     """
-    headed = _heads(led.where("settled").select("node", "leader")).attach(led, "leader")
-    pooled = scratch.save(headed.groupBy("head", "node", "signature").agg(F.bool_or("settled").alias("settled")))
+    # A member is in dozens of buckets under the same few leaders, so it is reduced to those before any join.
+    ties = scratch.save(led.groupBy("leader", "node", "signature").agg(F.count_if("settled").alias("follows")))
+    heads = _heads(ties.where("follows > 0").drop("signature"))
+    settled = (F.max("follows") > 0).alias("settled")
+    pooled = scratch.save(heads.attach(ties, "leader").groupBy("head", "node", "signature").agg(settled))
     rows = F.count("*").cast("double")
     costs = (rows * rows).alias("pairs"), (rows * F.count_if(~F.col("settled"))).alias("meetings")
-    apart = headed.groupBy("head", "group").agg(*costs).drop("group")
+    apart = heads.attach(led.groupBy("leader", "group").agg(*costs), "leader").select("head", "pairs", "meetings")
     savings = apart.union(pooled.groupBy("head").agg(*costs).selectExpr("head", "-pairs", "-meetings"))
     worthwhile = savings.groupBy("head").agg(F.least(F.sum("pairs"), F.sum("meetings")).alias("saved"))
     pools = Lookup.of(worthwhile.where("saved > 0").select("head"))
+    if not pools.size_bytes:
+        return led
     merged = pools.restrict(pooled, "head").withColumns({"group": F.col("head"), "leader": F.col("head")})
-    return scratch.save(stack([pools.attach(headed, "head", how="left_anti"), merged])) if pools.size_bytes else led
+    unpooled = Lookup.of(pools.attach(heads.rows, "head", how="left_anti"))
+    return scratch.save(stack([unpooled.restrict(led, "leader"), merged]))
 
 
 def _heads(followers: DataFrame) -> Lookup:
     """Each `leader` with its `head`: the most followed of those that share a follower with it, itself included."""
-    ranked = Lookup.of(followers.groupBy("leader").count()).attach(followers, "leader")
+    ranked = Lookup.of(followers.groupBy("leader").agg(F.sum("follows").alias("count"))).attach(followers, "leader")
     rivals = ranked.withColumn("rival", F.max(F.struct("count", "leader")).over(Window.partitionBy("node")))
     return Lookup.of(rivals.groupBy("leader").agg(F.max("rival")["leader"].alias("head")))
 

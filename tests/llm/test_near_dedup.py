@@ -8,6 +8,7 @@ import pytest
 from pagetide.llm import candidates, confirmation, near_dedup, queries, sql
 from pagetide.llm.near_dedup import NearDuplicates, mark_near_duplicates, without_near_duplicates
 from pagetide.llm.overlaps import Postings
+from pagetide.operators.joins import Lookup
 from pagetide.sources import scratch
 from tests.llm.support import CLASHING, ODD_DOCUMENTS, frame, prose, sql_over_documents, with_changed_words
 from tests.support import assert_same_rows, assert_same_table, rows_of, sample_folder
@@ -94,6 +95,22 @@ def test_a_loose_family_is_not_screened_in_every_list_and_loses_no_pair(spark, m
     assert tiled[0].count() < 5 * len(texts)
 
 
+def test_a_member_of_many_buckets_is_joined_with_its_leader_once(spark, monkeypatch):
+    joined, attach = [], Lookup.attach
+
+    def attach_and_count(self, large, *keys, **options):
+        rows = attach(self, large, *keys, **options)
+        if keys == ("leader",):
+            joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Lookup, "attach", attach_and_count)
+    columns = "id div 100 AS group", "id % 100 AS node", "X'00' AS signature", "0L AS leader"
+    pooled = candidates._pooled(spark.range(5000).selectExpr(*columns, "id % 100 < 90 AS settled"))
+    assert rows_of(pooled, "group", "node", "settled") == [(0, node, node < 90) for node in range(100)]
+    assert max(joined) <= 100
+
+
 def test_odd_rows_and_an_empty_table(odd, empty):
     assert_same_rows(rows_of(mark_near_duplicates(odd, FOUR_WORDS)), compare_all_pairs(ODD_DOCUMENTS))
     assert mark_near_duplicates(empty).collect() == []
